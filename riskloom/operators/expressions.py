@@ -1,0 +1,46 @@
+"""Two aids for plans in which one pass serves rows of different sorts."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from typing import TypeVar
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+Option = TypeVar("Option")
+
+
+def group_equal(options: Mapping[str, Option]) -> list[tuple[list[str], Option]]:
+    """Each distinct option with the names that share it."""
+    groups: list[tuple[list[str], Option]] = []
+    for name, option in options.items():
+        sharing = next((names for names, other in groups if other is option or other == option), None)
+        if sharing is None:
+            groups.append(([name], option))
+        else:
+            sharing.append(name)
+    return groups
+
+
+def choose(selector: str, options: Mapping[str, Option], build: Callable[[Option], Column] = F.lit) -> Column:
+    """`build(option)` for the option that the `selector` column names.
+
+    Equal options share a branch, so a single option gives no CASE at all. The result is undefined on
+    rows that name none of them.
+    """
+    *others, (_, commonest) = sorted(group_equal(options), key=lambda group: len(group[0]))
+    chosen = build(commonest)
+    for names, option in others:
+        chosen = F.when(F.col(selector).isin(names), build(option)).otherwise(chosen)
+    return chosen
+
+
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    The optimizer pushes a later filter below a projection by copying the projected expression into it,
+    which would parse a document once more per condition. It does not move filters below a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline_outer(F.array(values)))

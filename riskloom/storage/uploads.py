@@ -1,0 +1,97 @@
+"""The store that uploaded reports are loaded into."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.adapters import ALL_ADAPTERS
+from riskloom.adapters.spec import Adapter
+from riskloom.functions.text import or_default
+from riskloom.operators.ingest import ingest
+from riskloom.operators.joins import unseen
+from riskloom.schemas import CHECK, FINDING, UNRATED_RISK
+from riskloom.sources.arrivals import id_range
+from riskloom.storage.store import Commit, Store, Table
+
+log = logging.getLogger(__name__)
+
+_FILE = {"upload_id": "bigint", "adapter": "string", "category": "string", "product": "string"}
+_RECORD = {**_FILE, "layout": "string", "record_no": "int"}
+_FOLDERS = ("category", "adapter")
+
+FINDINGS = Table("findings", {**_RECORD, **FINDING.columns}, _FOLDERS)
+CHECKS = Table("checks", {**_RECORD, **CHECK.columns, "risk_assigned": "boolean"}, _FOLDERS)
+REJECTS = Table("rejects", {**_RECORD, "label": "string", "reason": "string", "content": "string"}, _FOLDERS)
+RECEIPTS = Table(
+    "receipts", {"upload_id": "bigint", "file_name": "string", "received_at": "timestamp", "verdict": "string"}
+)
+# Uploaders choose adapter names freely, so refused files are not put in a folder for each.
+QUARANTINE = Table(
+    "quarantine",
+    {
+        **RECEIPTS.columns,
+        "refusal": "string",
+        "declared_adapter": "string",
+        "product": "string",
+        "media_type": "string",
+        "body": "string",
+    },
+)
+
+
+class UploadStore(Store):
+    """Findings, checks, dropped records, and a receipt or a quarantine row for every file handled."""
+
+    def load(
+        self,
+        uploads: DataFrame,
+        adapters: Sequence[Adapter] = ALL_ADAPTERS,
+        catalog: DataFrame | None = None,
+        registered_only: bool = True,
+    ) -> None:
+        """Load the uploads that are not yet recorded as handled; refused ones are not tried again."""
+        commit = self.stage(uploads, adapters, catalog, registered_only)
+        if commit is None:
+            log.info("no new uploads for %s", self.root)
+        else:
+            commit.publish()
+            log.info("published commit %d of %s; its quarantine table lists refused files", commit.number, self.root)
+
+    def stage(
+        self,
+        uploads: DataFrame,
+        adapters: Sequence[Adapter] = ALL_ADAPTERS,
+        catalog: DataFrame | None = None,
+        registered_only: bool = True,
+    ) -> Commit | None:
+        """Write what `load` would without recording it, so that it can be inspected and then published."""
+        uploads = self._new(uploads)
+        if uploads is None:
+            return None
+        rows = ingest(uploads, adapters, catalog, registered_only).withColumns(
+            {
+                "declared_adapter": F.col("adapter"),
+                "risk": or_default("risk", UNRATED_RISK),
+                "risk_assigned": F.isnull("risk"),
+            }
+        )
+        filled = {adapter.rules.kind.table for adapter in adapters}
+        tables = [*(table for table in (FINDINGS, CHECKS) if table.name in filled), REJECTS, RECEIPTS, QUARANTINE]
+        commit = self.begin()
+        commit.write_together(tables, rows, gather=len(adapters) > 1)
+        return commit
+
+    def verdicts(self) -> DataFrame:
+        """The lasting record of handled uploads: one row each, accepted or refused."""
+        return self.read(RECEIPTS).union(self.read(QUARANTINE).select(*RECEIPTS.columns))
+
+    def _new(self, uploads: DataFrame) -> DataFrame | None:
+        if not self.published_commits():
+            return uploads
+        nearby = self.verdicts().where(id_range(uploads, "upload_id"))
+        new = unseen(uploads, nearby.join(uploads, "upload_id", "left_semi"), ["upload_id"])
+        return None if new.select("upload_id").isEmpty() else new
