@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.adapters import BOUNTY_CSV
@@ -92,7 +92,7 @@ def triage_reports(pages: DataFrame, details: DataFrame | None, only_pending: bo
             "outcome": outcome,
         }
     )
-    return reports.select("program_slug", *CSV_HEADERS, "from_detail", "report_key", "outcome")
+    return reports.select("program_slug", *CSV_HEADERS, "from_detail", "report_key", "scope", "outcome")
 
 
 def funnel(triaged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -123,7 +123,7 @@ def export_reports(
         log.warning("filtering by workflow state needs report details, so they are read after all")
     details = read_table(spark, data_dir, "bounty_details") if use_details or only_pending else None
 
-    triaged = materialize(triage_reports(pages, details, only_pending))
+    triaged = materialize(triage_reports(pages, details, only_pending).drop("scope"))
     counts = funnel(triaged).first().asDict()
     if details is None:
         counts["failed_details"] = 0

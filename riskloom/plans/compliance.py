@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.evidence import control_title
@@ -42,10 +44,19 @@ def control_records(records: DataFrame) -> DataFrame:
     return titled.select(*CONTROL_KEY, "scan_id", "status_rank").dropna()
 
 
-def latest_result() -> Column:
-    """Aggregate dated control records to the last scan's time and id, and its `status` at its worst."""
-    last = F.max(F.struct(*SCAN_ORDER, F.expr("-status_rank AS badness")))
-    return last.withField("status", status_name(-last["badness"])).dropFields("badness")
+def latest_results(records: DataFrame, scans: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each control's last scan on each host, its worst `status` there, and when it last failed.
+
+    `within` names columns of `scans` that split the results further. Only maxima are taken, so the
+    records may be a stream, in any order and with repeats.
+    """
+    dated = control_records(records).join(scans.select(*SCAN_ORDER, *within), "scan_id")
+    latest = dated.groupBy(*within, *CONTROL_KEY).agg(
+        F.max(F.struct(*SCAN_ORDER, F.expr("-status_rank AS badness"))).alias("last"),
+        F.max(F.when(status_name("status_rank") == "FAILED", F.col("scanned_at"))).alias("last_failed_at"),
+    )
+    status = status_name(F.expr("-last.badness")).alias("status")
+    return latest.select(*within, *CONTROL_KEY, status, "last.scan_id", "last.scanned_at", "last_failed_at")
 
 
 def status_periods(records: DataFrame, scans: DataFrame) -> DataFrame:
@@ -86,8 +97,7 @@ def current_statuses(records: DataFrame, scans: DataFrame) -> DataFrame:
 
 def pass_rates(records: DataFrame, scans: DataFrame) -> DataFrame:
     """For each site and month, the share of controls that passed when last checked, and the rate before."""
-    dated = control_records(records).join(scans.withColumn("scan_month", utc_month("scanned_at")), "scan_id")
-    month_ends = dated.groupBy("site", "scan_month", *CONTROL_KEY).agg(latest_result()["status"].alias("status"))
+    month_ends = latest_results(records, scans.withColumn("scan_month", utc_month("scanned_at")), ["site", "scan_month"])
     months = month_ends.groupBy("site", "scan_month").agg(
         F.expr("count_if(status = 'PASSED') AS passed_count"),
         F.expr("count_if(status = 'FAILED') AS failed_count"),
@@ -132,9 +142,8 @@ def scorecards(network_records: DataFrame, audit_records: DataFrame, scans: Data
     findings = sightings(latest_records(network_records, scans)).groupBy("host").agg(
         *(F.expr(f"count_if(risk_rank = {rank}) AS open_{risk.lower()}") for rank, risk in enumerate(RISKS, 1))
     )
-    results = control_records(audit_records).join(scans, "scan_id").groupBy(*CONTROL_KEY).agg(latest_result().alias("last"))
-    controls = results.groupBy("host").agg(
-        F.expr("count(*) AS control_count"), F.expr("count_if(last.status = 'FAILED') AS failed_controls")
+    controls = latest_results(audit_records, scans).groupBy("host").agg(
+        F.expr("count(*) AS control_count"), F.expr("count_if(status = 'FAILED') AS failed_controls")
     )
     return hosts.join(findings, "host", "left").join(controls, "host", "left").fillna(0)
 

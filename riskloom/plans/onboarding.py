@@ -1,0 +1,122 @@
+"""Help with onboarding a tool: a field mapping proposed from the files it has sent.
+
+Every field of a tool is profiled over all its values, and scored for each output field by what the
+values look like and by what the field is called.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskloom.functions.identifiers import CVE_PATTERN
+from riskloom.functions.labels import INFORMATIONAL_LABELS, RESULT_STATUSES, SEVERITY_RISKS
+from riskloom.functions.text import matches
+from riskloom.operators.ordered import first_rows
+from riskloom.schemas import CHECK, FINDING, PROSE_FIELDS, RISKS, SOURCE_FIELDS, STATUSES
+from riskloom.sources.leaves import field_values
+from riskloom.sources.tables import read_tables
+
+MIN_CONFIDENCE = 0.45
+
+
+@dataclass(frozen=True)
+class Clues:
+    """What an output field's source is usually called, and how its values look and how much that tells."""
+
+    names: str
+    values: str
+    weight_of_values: float
+
+
+CLUES = {
+    "cve": Clues("cve|vuln.*id|advisory", f"(?i) *{CVE_PATTERN} *", 0.7),
+    "risk": Clues("risk|severity|rating|impact|critical", "(?i)" + "|".join([*SEVERITY_RISKS, *INFORMATIONAL_LABELS]), 0.7),
+    "host": Clues(
+        "host|address|target|server|system|asset|point|url|image", r"(\w+://)?[\w-]++(\.[\w-]++)*+(?<![0-9]\.[0-9])([:/]\S*)?", 0.4
+    ),
+    "port": Clues(r"(?<![a-z])port|line\z", "[0-9]{1,5}", 0.4),
+    "name": Clues("name|title|issue|summary|check.?id", r"(?=.*\p{L})[^\n]{4,120}", 0.4),
+    "description": Clues("descr|detail|note|background|message", r"(?s).{60,}", 0.4),
+    "remediation": Clues("fix|solution|remed|recommend|advice|step|mitigat", r"(?s).*\w.*", 0.2),
+    "evidence": Clues("evidence|output|proof|result|value|request", r"(?s).*\w\W+\w.*", 0.3),
+    "vpr_score": Clues("score|vpr|cvss|priority", r"10(\.0+)?|[0-9]\.[0-9]+", 0.6),
+    "status": Clues("status|result|outcome", "(?i)" + "|".join([*STATUSES, *RESULT_STATUSES]), 0.7),
+}
+
+
+def profile_fields(values: DataFrame) -> DataFrame:
+    """For each field: how many of its values fit each output field's clues, and what cleaning they need."""
+    # Values repeat a lot, so each distinct one is tested once and weighted.
+    distinct = values.groupBy("adapter", "file_format", "source_field", "value").count()
+
+    def share(test: Column) -> Column:
+        return F.zeroifnull(F.try_divide(F.sum(F.when(test, F.col("count"))), F.expr("sum(count * int(value IS NOT NULL))")))
+
+    value = F.col("value")
+    return distinct.groupBy("adapter", "file_format", "source_field").agg(
+        *(share(matches(value, clues.values)).alias(f"fits_{target}") for target, clues in CLUES.items()),
+        F.bool_or(F.isnull(value)).alias("has_nulls"),
+        F.bool_or(value.contains("\n")).alias("has_line_feeds"),
+        F.bool_or(value.contains("://")).alias("has_urls"),
+        F.bool_or(value != F.upper(value)).alias("has_lower_case"),
+        F.bool_or(~F.upper(value).isin(*RISKS, *STATUSES)).alias("has_other_labels"),
+    )
+
+
+def suggest_mappings(uploads: DataFrame) -> DataFrame:
+    """For each tool and format: its `kind` of data, and a source and transformations for each output field.
+
+    The kind is 'Compliance' if a status is found, else 'VAPT' if a risk is, else 'unknown': such files
+    report no findings. `source_field` is null where no field is convincing.
+    """
+    tool = ["adapter", "file_format"]
+    proposals = profile_fields(field_values(uploads)).select("*", F.inline(F.array(F.greatest(*map(_proposal, CLUES)))))
+    convincing = proposals.where(F.col("confidence") >= MIN_CONFIDENCE)
+    chosen = first_rows(convincing, [*tool, "target_field"], [F.desc("confidence"), "source_field"], 1, "choice")
+    chosen = chosen.select(*tool, "target_field", "source_field", "confidence", _transformations().alias("transformations"))
+
+    # A tool has at most one row per output field here; one whose fields all failed is kept by its own row.
+    candidates = chosen.unionByName(proposals.select(*tool), allowMissingColumns=True)
+    source = "IF(target_field IS NULL, NULL, struct(target_field, struct(source_field, confidence, transformations)))"
+    tools = candidates.groupBy(*tool).agg(F.expr(f"map_from_entries(collect_list({source})) AS sources"))
+    is_audit = F.map_contains_key("sources", "status")
+    kind = F.when(is_audit, CHECK.plugin_type).when(F.map_contains_key("sources", "risk"), FINDING.plugin_type)
+    targets = F.when(is_audit, F.lit(list(CHECK.columns))).otherwise(F.lit(list(FINDING.columns)))
+    rows = tools.select("*", kind.otherwise("unknown").alias("kind"), F.explode(targets).alias("target_field"))
+    rows = rows.withColumn("source", F.expr("sources[target_field]")).select(*tool, "kind", "target_field", "source.*")
+    return rows.fillna({"transformations": "use the default"})
+
+
+def field_mapping_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose mappings for all tools without an adapter of their own.
+
+    For those that the catalog already maps, `declared_field` allows a comparison; it is not used otherwise.
+    """
+    uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
+    suggestions = suggest_mappings(uploads.join(catalog.where("source_headers IS NULL"), "adapter", "left_anti"))
+    declared = catalog.select("adapter", "source_headers.*").unpivot("adapter", list(SOURCE_FIELDS), "target_field", "declared_field")
+    return suggestions.join(declared, ["adapter", "target_field"], "left").select(*suggestions.columns, "declared_field")
+
+
+def _proposal(target: str) -> Column:
+    clues = CLUES[target]
+    named = F.regexp_like("source_field", F.lit(f"(?i){clues.names}")).cast("double")
+    confidence = clues.weight_of_values * F.col(f"fits_{target}") + (1 - clues.weight_of_values) * named
+    return F.struct(F.round(confidence, 3).alias("confidence"), F.lit(target).alias("target_field"))
+
+
+def _transformations() -> Column:
+    target = F.col("target_field")
+    is_label = target.isin("risk", "status")
+    steps = {
+        "upper-case": is_label & F.col("has_lower_case"),
+        "map or drop other labels": is_label & F.col("has_other_labels"),
+        "take the host from the URL": (target == "host") & F.col("has_urls"),
+        "parse as an integer, else 0": target == "port",
+        "mark line breaks": target.isin(*PROSE_FIELDS) & F.col("has_line_feeds"),
+        "fill nulls with the default": ~is_label & F.col("has_nulls"),
+    }
+    return F.concat_ws("; ", *(F.when(needed, step) for step, needed in steps.items()))

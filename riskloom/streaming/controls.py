@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.labels import status_name
-from riskloom.plans.compliance import CONTROL_KEY, control_records, latest_result
+from riskloom.plans.compliance import CONTROL_KEY, latest_results
 from riskloom.sources.tables import read_table, stream_table
 from riskloom.storage.store import Store, Table
 from riskloom.streaming.runner import start_upserts
@@ -27,11 +25,8 @@ CONTROL_STATE = Table(
 
 
 def start_control_state(records: DataFrame, scans: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each control's latest result. The state is two maxima, so order and repeats cannot affect it."""
-    dated = control_records(records).join(scans.select("scan_id", "scanned_at"), "scan_id")
-    failed_at = F.when(status_name("status_rank") == "FAILED", F.col("scanned_at"))
-    state = dated.groupBy(*CONTROL_KEY).agg(latest_result().alias("last"), F.max(failed_at).alias("last_failed_at"))
-    return start_upserts(state.select("*", "last.*").select(*CONTROL_STATE.columns), store, CONTROL_STATE, every)
+    """Keep each control's latest result. A late scan never overrides a newer one."""
+    return start_upserts(latest_results(records, scans), store, CONTROL_STATE, every)
 
 
 def stream_control_state(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
