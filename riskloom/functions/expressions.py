@@ -1,8 +1,8 @@
-"""Two aids for plans in which one pass serves rows of different sorts."""
+"""Aids for large expressions: choosing among alternatives, and computing a costly value only once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 Option = TypeVar("Option")
 
 
+def is_one_of(expression: str, names: Iterable[str]) -> Column:
+    """Whether a SQL expression equals one of some names from the code; one call into the JVM, unlike `isin`."""
+    listed = ", ".join(map(repr, names))
+    return F.expr(f"{expression} IN ({listed})" if listed else "false")
+
+
 def group_equal(options: Mapping[str, Option]) -> list[tuple[list[str], Option]]:
     """Each distinct option with the names that share it."""
     groups: list[tuple[list[str], Option]] = []
@@ -32,10 +38,15 @@ def choose(selector: str, options: Mapping[str, Option], build: Callable[[Option
     *others, (_, commonest) = sorted(group_equal(options), key=lambda group: len(group[0]))
     chosen = build(commonest)
     for names, option in others:
-        chosen = F.when(F.col(selector).isin(names), build(option)).otherwise(chosen)
+        chosen = F.when(is_one_of(selector, names), build(option)).otherwise(chosen)
     return chosen
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

@@ -27,7 +27,10 @@ def or_empty(text: ColumnOrName) -> Column:
 def first_filled(*texts: ColumnOrName, default: str | None = None) -> Column:
     """The first text that is neither null nor empty, else `default`."""
     empty = F.lit("")
-    return F.coalesce(*(F.nullif(text, empty) for text in texts), F.lit(default))
+    *earlier, last = texts
+    # An empty last text is as good as an empty default, and leaving it untested computes it only once.
+    last = last if default == "" else F.nullif(last, empty)
+    return F.coalesce(*(F.nullif(text, empty) for text in earlier), last, F.lit(default))
 
 
 def replace_all(text: ColumnOrName, old: str, new: str | Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.adapters import CONTAINER_JSON, DEPENDENCY_JSON
 from riskloom.learning.common import Outcome, classify, presence_vector, split_of
+from riskloom.operators.parallelism import fan_out
 from riskloom.sources.tables import read_tables
 
 TOKEN_SLOTS = 2**16
@@ -22,7 +23,8 @@ def detect_adapters(uploads: DataFrame, catalog: DataFrame) -> Outcome:
     Container and dependency scans share a format and count as one.
     """
     chosen = F.when(F.col("adapter") == DEPENDENCY_JSON.name, CONTAINER_JSON.name).otherwise(F.col("adapter"))
-    labelled = uploads.where("body != ''").join(catalog.select("adapter", chosen.alias("known")), "adapter", "left")
+    files = fan_out(uploads.where("body != ''"), "upload_id")
+    labelled = files.join(catalog.select("adapter", chosen.alias("known")), "adapter", "left")
     examples = labelled.select(
         "upload_id",
         "known",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.labels import risk_name, risk_rank
 from riskloom.learning.common import Outcome, classify, presence_vector, split_of, term_slot, words
-from riskloom.plans.packages import all_entries, read_reports
+from riskloom.plans.packages import all_entries
 from riskloom.schemas import UNRATED_RISK
+from riskloom.sources.tables import read_package_reports
 
 WORD_SLOTS = 2**13
 
@@ -38,6 +39,6 @@ def predict_severities(reports: DataFrame) -> Outcome:
 
 def learn_missing_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every vulnerability in the build reports, and log the accuracy beside the baseline's."""
-    reports = read_reports(spark, data_dir, "vulnerability_id", "title", "description")
+    reports = read_package_reports(spark, data_dir, "vulnerability_id", "title", "description")
     predictions = predict_severities(reports).reported("severity model")
     return predictions.toDF("vulnerability_id", "split", "known_risk", "predicted_risk")

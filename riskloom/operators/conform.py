@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.labels import drop_reason
 from riskloom.functions.network import port_number
 from riskloom.functions.text import LINE_BREAK, first_filled, mark_line_breaks, null_text
-from riskloom.operators.expressions import choose, evaluate_once
+from riskloom.functions.expressions import choose, evaluate_once, is_one_of
 from riskloom.schemas import NULL_DEFAULTS, PROSE_FIELDS, RecordKind
 
 Fields = Mapping[str, Column]
@@ -37,7 +37,7 @@ def conform(records: DataFrame, fields: Fields, rules: Rules, keep: Sequence[str
     `fields` gives the raw text of each field; one left out is null. No record is lost: `reason` is null
     for those to keep and says why for those to drop.
     """
-    return conform_mixed(records, fields, {"": rules}, keep)
+    return Conformer(fields, {"": rules}).apply(records, keep)
 
 
 def kept(conformed: DataFrame) -> DataFrame:
@@ -45,36 +45,37 @@ def kept(conformed: DataFrame) -> DataFrame:
     return conformed.where("reason IS NULL").drop("label", "reason")
 
 
-def conform_mixed(
-    records: DataFrame, fields: Fields, rules: Mapping[str, Rules], keep: Sequence[str]
-) -> DataFrame:
+class Conformer:
     """`conform` for records of several tools, each under the rules that its `handler` column names."""
 
-    def by_tool(setting: Callable[[Rules], object], build: Callable = F.lit) -> Column:
-        return choose("handler", {name: setting(rule) for name, rule in rules.items()}, build)
-
-    absent = null_text()
-    raw = {name: fields.get(name, absent) for rule in rules.values() for name in rule.kind.columns}
-    label = F.col("raw_label")
-    level = by_tool(lambda rule: rule.read_label, lambda read_label: read_label(label))
-    is_valid = by_tool(lambda rule: rule.kind.labels, lambda labels: level.isin(*labels))
-    line_break = by_tool(lambda rule: rule.line_break)
-
-    def conformed(name: str) -> Column:
+    def __init__(self, fields: Fields, rules: Mapping[str, Rules]):
+        absent = null_text()
+        self._rules = rules
+        self._raw = {name: fields.get(name, absent) for rule in rules.values() for name in rule.kind.columns}
+
+        label, level = F.col("raw_label"), F.col("level")
+        self._label = self._by_tool(lambda rule: rule.kind.label_field, self._raw.get)
+        self._level = self._by_tool(lambda rule: rule.read_label, lambda read_label: read_label(label))
+        is_valid = self._by_tool(lambda rule: rule.kind.labels, lambda labels: is_one_of("level", labels))
+        self._output = [
+            *(self._conformed(name, level).alias(name) for name in self._raw),
+            first_filled(label).alias("label"),
+            F.when(is_valid, None).otherwise(drop_reason(label)).alias("reason"),
+        ]
+
+    def apply(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
+        labelled = evaluate_once(records.withColumn("raw_label", self._label), level=self._level)
+        return labelled.select(*keep, *self._output)
+
+    def _conformed(self, name: str, level: Column) -> Column:
+        raw = self._raw[name]
         if name == "port":
-            return port_number(raw[name])
-        if name not in NULL_DEFAULTS:
-            return by_tool(
-                lambda rule: rule.kind.label_field == name,
-                lambda is_label: level if is_label else F.upper(raw[name]),
-            )
-        text = mark_line_breaks(raw[name], line_break) if name in PROSE_FIELDS else raw[name]
-        return F.coalesce(text, by_tool(lambda rule: rule.defaults.get(name, NULL_DEFAULTS[name])))
-
-    labelled = evaluate_once(records, raw_label=by_tool(lambda rule: rule.kind.label_field, raw.get))
-    return labelled.select(
-        *keep,
-        *(conformed(name).alias(name) for name in raw),
-        first_filled(label).alias("label"),
-        F.when(is_valid, None).otherwise(drop_reason(label)).alias("reason"),
-    )
+            return port_number(raw)
+        if name in ("risk", "status"):
+            return self._by_tool(lambda rule: rule.kind.label_field == name, {True: level, False: F.upper(raw)}.get)
+        if name in PROSE_FIELDS:
+            raw = mark_line_breaks(raw, self._by_tool(lambda rule: rule.line_break))
+        return F.coalesce(raw, self._by_tool(lambda rule: rule.defaults.get(name, NULL_DEFAULTS[name])))
+
+    def _by_tool(self, setting: Callable[[Rules], object], build: Callable = F.lit) -> Column:
+        return choose("handler", {name: setting(rule) for name, rule in self._rules.items()}, build)

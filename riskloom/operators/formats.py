@@ -6,22 +6,22 @@ One instance serves all adapters that read its format; a row's `handler` column
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.adapters.spec import Adapter, CsvReader, JsonReader, XmlReader
+from riskloom.adapters.spec import Adapter, CsvReader, JsonLayout, JsonReader, XmlReader
+from riskloom.functions.expressions import choose, group_equal, with_value
 from riskloom.functions.text import first_filled, null_text, or_default
 from riskloom.operators.conform import Fields
-from riskloom.operators.expressions import choose, group_equal
 from riskloom.schemas import SOURCE_FIELDS
 from riskloom.sources import csv_text, json_text, xml_text
 
 
 class FileFormat(ABC):
-    """`open` feeds the column `opened`, `records` is exploded, and `read` feeds the column `record`."""
+    """The steps from a file's body to the raw fields of its records."""
 
     name: ClassVar[str]
 
@@ -31,11 +31,10 @@ class FileFormat(ABC):
             adapter.name: reader for adapter in adapters for reader in adapter.readers if reader.format == self.name
         }
         self.opened = f"{self.name}_file"
-        self.record = f"{self.name}_record"
 
     @abstractmethod
     def open(self, body: Column) -> Column:
-        """What must be known of a file to judge it; null if it is broken."""
+        """What must be known of a file to judge it, or null if it is broken; becomes the column `opened`."""
 
     def layout(self) -> Column:
         """The name of the file's layout; null if it has none that its adapter knows."""
@@ -46,28 +45,21 @@ class FileFormat(ABC):
         return F.expr("CAST(array() AS array<string>)")
 
     def carried(self) -> dict[str, Column]:
-        """Small facts about a file that each of its records needs."""
+        """Small facts about a file that are needed to read each of its records."""
         return {}
 
     @abstractmethod
     def records(self) -> Column:
         """The array of an accepted file's records."""
 
-    def read(self, record: Column) -> Column:
-        """A record in the form that `fields` takes its values from."""
-        return record
-
     @abstractmethod
-    def fields(self) -> Fields:
-        """The raw text of a record's fields; all null on records of other formats."""
+    def values(self, record: Column) -> Column:
+        """The raw text of a record's fields, as an array in the order of `SOURCE_FIELDS`."""
 
     @abstractmethod
     def content(self, record: Column) -> Column:
         """A record as text, for the reject table."""
 
-    def _handled_by(self, names: Iterable[str]) -> Column:
-        return F.col("handler").isin(*names) & F.isnotnull(self.record)
-
 
 class CsvFormat(FileFormat):
     name = "csv"
@@ -78,33 +70,30 @@ class CsvFormat(FileFormat):
         return F.when(~csv_text.is_broken(body), names)
 
     def missing_columns(self) -> Column:
-        required = {
-            name: (reader.headers, self._required_fields(name, reader)) for name, reader in self.readers.items()
-        }
+        required = {name: (reader.headers, self._required(name, reader)) for name, reader in self.readers.items()}
         return F.array_except(choose("handler", required, lambda option: _required_headers(*option)), self.opened)
 
     def carried(self) -> dict[str, Column]:
-        headers = choose("handler", {name: reader.headers for name, reader in self.readers.items()}, _headers)
-        places = F.transform(headers, lambda header: F.array_position(self.opened, header).cast("int") - 1)
-        return {"csv_places": places}
+        headers = choose("handler", {name: reader.headers for name, reader in self.readers.items()}, _field_headers)
+        return {"places": F.transform(headers, lambda header: F.array_position(self.opened, header).cast("int") - 1)}
 
     def records(self) -> Column:
         return F.filter(csv_text.lines("body"), lambda _, index: index > 0)
 
-    def read(self, record: Column) -> Column:
-        return csv_text.cells(record)
+    def values(self, record: Column) -> Column:
+        picked = csv_text.cells_at(record, "places")
 
-    def fields(self) -> Fields:
-        cells = {
-            field: F.expr(f"get({self.record}, csv_places[{index}])") for index, field in enumerate(SOURCE_FIELDS)
-        }
-        derivations = group_equal({name: reader.derive for name, reader in self.readers.items() if reader.derive})
-        return _merge_fields(((self._handled_by(names), derive(cells)) for names, derive in derivations), cells)
+        def with_derived(derive) -> Column:
+            if derive is None:
+                return picked
+            return with_value(picked, lambda values: _as_array((cells := _as_fields(values)) | derive(cells)))
+
+        return choose("handler", {name: reader.derive for name, reader in self.readers.items()}, with_derived)
 
     def content(self, record: Column) -> Column:
         return record
 
-    def _required_fields(self, name: str, reader: CsvReader) -> list[str]:
+    def _required(self, name: str, reader: CsvReader) -> list[str]:
         fields = reader.headers or self.adapters[name].rules.kind.columns
         return [field for field in fields if field not in reader.optional]
 
@@ -124,34 +113,30 @@ class JsonFormat(FileFormat):
         return choose("handler", self.readers, first_fitting)
 
     def records(self) -> Column:
-        document = F.col(self.opened)
-
-        def by_layout(reader: JsonReader) -> Column:
-            layouts = {layout.name: layout for layout in reader.layouts}
-            return choose("layout", layouts, lambda layout: layout.records(document))
+        return self._by_layout(lambda layout: layout.records, lambda records: records(F.col(self.opened)))
 
-        return choose("handler", self.readers, by_layout)
-
-    def fields(self) -> Fields:
-        record = F.col(self.record)
-        return _merge_fields(
-            (self._handled_by(names) & F.col("layout").isin(layouts), read_fields(record))
-            for names, reader in group_equal(self.readers)
-            for layouts, read_fields in group_equal({layout.name: layout.fields for layout in reader.layouts})
-        )
+    def values(self, record: Column) -> Column:
+        return self._by_layout(lambda layout: layout.fields, lambda fields: _as_array(fields(record)))
 
     def content(self, record: Column) -> Column:
         return F.to_json(record["node"])
 
+    def _by_layout(self, part: Callable[[JsonLayout], Callable], build: Callable[[Callable], Column]) -> Column:
+        def of_reader(reader: JsonReader) -> Column:
+            return choose("layout", {layout.name: part(layout) for layout in reader.layouts}, build)
+
+        return choose("handler", self.readers, of_reader)
+
 
 class XmlFormat(FileFormat):
     name = "xml"
 
     def open(self, body: Column) -> Column:
-        # Python functions are called on all rows, CASE or not, so each is given its own files only.
+        # Spark calls a Python function on all rows, even inside a CASE, so each is given its own files only.
+        is_xml = F.col("format") == self.name
         return F.coalesce(
             *(
-                xml_text.records(F.when(F.col("handler").isin(names), body), reader.tag, _paths(reader))
+                xml_text.records(F.when(is_xml & F.col("handler").isin(names), body), reader.tag, _paths(reader))
                 for names, reader in group_equal(self.readers)
             )
         )
@@ -159,14 +144,12 @@ class XmlFormat(FileFormat):
     def records(self) -> Column:
         return F.col(self.opened)
 
-    def fields(self) -> Fields:
-        def first_texts(reader: XmlReader) -> Fields:
-            texts = {path: F.get(self.record, index) for index, path in enumerate(_paths(reader))}
-            return {field: first_filled(*map(texts.get, paths), default="") for field, paths in reader.paths.items()}
+    def values(self, record: Column) -> Column:
+        def first_texts(reader: XmlReader) -> Column:
+            texts = {path: F.get(record, index) for index, path in enumerate(_paths(reader))}
+            return _as_array({name: first_filled(*map(texts.get, paths), default="") for name, paths in reader.paths.items()})
 
-        return _merge_fields(
-            (self._handled_by(names), first_texts(reader)) for names, reader in group_equal(self.readers)
-        )
+        return choose("handler", self.readers, first_texts)
 
     def content(self, record: Column) -> Column:
         paths = choose("handler", self.readers, lambda reader: F.lit(list(_paths(reader))))
@@ -179,22 +162,22 @@ def formats_of(adapters: Sequence[Adapter]) -> dict[str, FileFormat]:
     return {file_format.name: file_format for file_format in formats if file_format.readers}
 
 
-def _merge_fields(cases: Iterable[tuple[Column, Fields]], otherwise: Fields | None = None) -> Fields:
-    merged = dict(otherwise or {})
-    for condition, fields in cases:
-        for name, value in fields.items():
-            case = F.when(condition, value)
-            merged[name] = case.otherwise(merged[name]) if name in merged else case
-    return merged
+def _as_array(fields: Fields) -> Column:
+    absent = null_text()
+    return F.array(*(fields.get(name, absent) for name in SOURCE_FIELDS))
+
+
+def _as_fields(values: Column) -> dict[str, Column]:
+    return {name: F.get(values, index) for index, name in enumerate(SOURCE_FIELDS)}
 
 
-def _headers(declared: dict[str, str] | None) -> Column:
+def _field_headers(declared: Mapping[str, str] | None) -> Column:
     if declared is None:
         return F.array(*(f"source_headers.{field}" for field in SOURCE_FIELDS))
-    return F.array(*(F.lit(declared[field]) if field in declared else null_text() for field in SOURCE_FIELDS))
+    return _as_array({field: F.lit(header) for field, header in declared.items()})
 
 
-def _required_headers(declared: dict[str, str] | None, fields: list[str]) -> Column:
+def _required_headers(declared: Mapping[str, str] | None, fields: Sequence[str]) -> Column:
     if declared is None:
         return F.array(*(or_default(f"source_headers.{field}", f"<none mapped to {field}>") for field in fields))
     return F.lit([declared[field] for field in fields])

@@ -2,23 +2,25 @@
 
     route -> screen -> split into records -> conform
 
-All adapters and formats share one scan of the file bodies, each file is parsed once, and nothing is
-shuffled. The steps keep no state, so they run on a stream as they do on a table.
+All adapters and formats share one scan of the file bodies, each file is parsed once, and no step needs
+a shuffle. The steps keep no state, so they run on a stream as they do on a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.adapters import ALL_ADAPTERS, BY_NAME
 from riskloom.adapters.spec import Adapter
+from riskloom.functions.expressions import choose, evaluate_once, is_one_of
 from riskloom.functions.text import null_text, translate_value
-from riskloom.operators.conform import Fields, conform_mixed
-from riskloom.operators.expressions import choose, evaluate_once
+from riskloom.operators.conform import Conformer, Fields
 from riskloom.operators.formats import formats_of
+from riskloom.operators.parallelism import fan_out
 from riskloom.schemas import SOURCE_FIELDS
 
 ACCEPTED = "accepted"
@@ -33,123 +35,162 @@ REFUSALS = {
 }
 
 
-def route(
-    uploads: DataFrame,
-    adapters: Sequence[Adapter] = ALL_ADAPTERS,
-    catalog: DataFrame | None = None,
-    registered_only: bool = True,
-) -> DataFrame:
-    """Add each upload's `category`, the `handler` that reads it and the `format` it is read as.
+class Ingest:
+    """The pass for a set of adapters. Each method takes uploads and includes the steps before it.
 
-    `handler` is null for an unknown adapter and `format` for a media type that is not admitted; no file
-    is opened. The `catalog` of registered adapters supplies categories and header mappings; with
-    `registered_only`, even a built-in adapter needs a row there.
+    The `catalog` of registered adapters supplies categories and header mappings. With `registered_only`,
+    even a built-in adapter needs a row there.
     """
-    named = [adapter for adapter in adapters if not adapter.from_catalog]
-    declared = F.col("adapter")
-    handler = F.when(declared.isin([adapter.name for adapter in named]), declared)
-    if catalog is None:
-        categories = {adapter.name: adapter.category for adapter in named}
-        uploads = uploads.withColumn("category", translate_value(declared, categories).cast("string"))
-    else:
-        uploads = uploads.join(catalog, "adapter", "left")
-        mapped = {adapter.rules.kind.plugin_type: adapter.name for adapter in adapters if adapter.from_catalog}
-        has_own_code = declared.isin([*BY_NAME, *(adapter.name for adapter in named)]) & F.isnull("source_headers")
-        handler = F.when(has_own_code, handler).otherwise(translate_value("plugin_type", mapped) if mapped else None)
-        if registered_only:
-            handler = F.when(F.isnotnull("plugin_type"), handler)
-    gates = {
-        adapter.name: [(reader.format, reader.media_types, reader.any_case) for reader in adapter.readers]
-        for adapter in adapters
-    }
-    admitted_as = F.when(F.isnotnull("handler"), choose("handler", gates, _admitted_format))
-    return uploads.withColumn("handler", handler).withColumn("format", admitted_as)
-
-
-def screen(routed: DataFrame, adapters: Sequence[Adapter] = ALL_ADAPTERS) -> DataFrame:
-    """Open each routed file and add its `verdict`, its `layout` and, if it is refused, the `refusal`."""
-    formats = formats_of(adapters)
-    body, read_as = F.col("body"), F.col("format")
-    opened = evaluate_once(
-        routed, **{form.opened: form.open(F.when(read_as == name, body)) for name, form in formats.items()}
-    )
-    inspected = evaluate_once(
-        opened,
-        layout=choose("format", formats, lambda form: form.layout()),
-        missing_columns=choose("format", formats, lambda form: form.missing_columns()),
-    )
-    verdict = (
-        F.when(F.isnull("handler"), "unknown_adapter")
-        .when(F.isnull("format"), "media_type")
-        .when(choose("format", formats, lambda form: F.isnull(form.opened)), "broken")
-        .when(F.expr("size(missing_columns) > 0"), "missing_columns")
-        .when(F.isnull("layout"), "unknown_layout")
-        .otherwise(ACCEPTED)
-    )
-    names = F.expr("IF(verdict = 'missing_columns', ': ' || array_join(missing_columns, ', '), '')")
-    refusal = F.concat(translate_value("verdict", REFUSALS), names)
-    return inspected.withColumn("verdict", verdict).withColumn("refusal", refusal).drop("missing_columns")
-
-
-def split_records(screened: DataFrame, adapters: Sequence[Adapter] = ALL_ADAPTERS) -> DataFrame:
-    """One row for each screened file (`record_no` 0) and one for each record of an accepted file.
-
-    `raw_fields` reads the records' fields. Only a refused file keeps its `body`.
-    """
-    formats = formats_of(adapters)
-    accepted_as = F.expr(f"IF(verdict = '{ACCEPTED}', format, NULL)")
-    arrays = (
-        F.coalesce(F.when(accepted_as == name, form.records()), F.array()).alias(name)
-        for name, form in formats.items()
-    )
-    files = screened.withColumns(
-        {
-            "records": F.arrays_zip(*arrays),
-            "body": F.expr(f"IF(verdict = '{ACCEPTED}', NULL, body)"),
-            **{name: column for form in formats.values() for name, column in form.carried().items()},
-        }
-    )
-    rows = files.selectExpr("*", "posexplode_outer(array_prepend(records, NULL)) AS (record_no, record)")
-    rows = rows.drop("records", "source_headers", *(form.opened for form in formats.values()))
-    return rows.withColumns({form.record: form.read(F.col(f"record.{name}")) for name, form in formats.items()})
 
+    def __init__(
+        self, adapters: Sequence[Adapter] = ALL_ADAPTERS, catalog: DataFrame | None = None, registered_only: bool = True
+    ):
+        self.adapters = tuple(adapter for adapter in adapters if catalog is not None or not adapter.from_catalog)
+        self.catalog = catalog
+        self.registered_only = registered_only
+
+    def route(self, uploads: DataFrame) -> DataFrame:
+        """Add each upload's `category`, the `handler` that reads it and the `format` it is read as.
+
+        `handler` is null for an unknown adapter and `format` for a media type that is not admitted. No
+        file is opened.
+        """
+        categories = {adapter.name: adapter.category for adapter in self.adapters if not adapter.from_catalog}
+        handler = F.when(is_one_of("adapter", categories), F.col("adapter"))
+        if self.catalog is None:
+            uploads = uploads.withColumn("category", translate_value("adapter", categories).cast("string"))
+        else:
+            uploads = uploads.join(self.catalog, "adapter", "left")
+            mapped = {adapter.rules.kind.plugin_type: adapter.name for adapter in self.adapters if adapter.from_catalog}
+            by_mapping = translate_value("plugin_type", mapped) if mapped else null_text()
+            has_own_code = is_one_of("adapter", {**BY_NAME, **categories}) & F.isnull("source_headers")
+            handler = F.when(has_own_code, handler).otherwise(by_mapping)
+            if self.registered_only:
+                handler = F.when(F.isnotnull("plugin_type"), handler)
+        return uploads.withColumn("handler", handler).withColumn("format", self._columns(uploads).admitted_format)
+
+    def screen(self, uploads: DataFrame) -> DataFrame:
+        """Open each file and add its `verdict`, its `layout` and, if it is refused, the `refusal` in words."""
+        columns = self._columns(uploads)
+        routed = self.route(fan_out(uploads, "upload_id") if len(self.adapters) > 1 else uploads)
+        inspected = evaluate_once(evaluate_once(routed, **columns.opened), **columns.inspection)
+        judged = inspected.withColumn("verdict", columns.verdict).withColumn("refusal", columns.refusal)
+        return judged.drop("missing_columns")
+
+    def split(self, uploads: DataFrame) -> DataFrame:
+        """One row for each file (`record_no` 0) and one for each record of an accepted file.
+
+        `raw_fields` reads the records' fields. Only a refused file keeps its `body`.
+        """
+        columns = self._columns(uploads)
+        files = self.screen(uploads).withColumns(columns.unpacked)
+        rows = files.selectExpr("*", "posexplode_outer(array_prepend(records, NULL)) AS (record_no, record)")
+        return evaluate_once(rows, raw=columns.values).drop("records", "source_headers", *columns.opened)
+
+    def run(self, uploads: DataFrame) -> DataFrame:
+        """Conform the records too. Every file and every record gives one row, whose `table` says what it is.
+
+        A file goes to 'receipts' or, if refused, to 'quarantine'; a record to 'findings', 'checks' or, if
+        dropped, to 'rejects'. The uploads' own columns are on all rows.
+        """
+        columns = self._columns(uploads)
+        keep = [*uploads.columns, "category", "handler", "verdict", "refusal", "layout", "record_no", "record"]
+        conformed = columns.conformer.apply(self.split(uploads), keep)
+        return conformed.withColumns(columns.destination).drop("handler", "record")
+
+    def _columns(self, uploads: DataFrame) -> _PassColumns:
+        return _columns_for(uploads.sparkSession.sparkContext.applicationId, self.adapters)
+
+
+def raw_fields() -> Fields:
+    """The raw text of each field on a row of `Ingest.split`."""
+    return {name: F.expr(f"get(raw, {index})") for index, name in enumerate(SOURCE_FIELDS)}
+
+
+@lru_cache(maxsize=32)
+def _columns_for(application_id: str, adapters: tuple[Adapter, ...]) -> _PassColumns:
+    """Building the expressions takes thousands of calls into the JVM, so an application does it once."""
+    return _PassColumns(adapters)
+
+
+class _PassColumns:
+    def __init__(self, adapters: Sequence[Adapter]):
+        self.adapters = adapters
+        self.formats = formats_of(adapters)
+
+    @cached_property
+    def admitted_format(self) -> Column:
+        def first_admitting(gates) -> Column:
+            return F.coalesce(
+                *(
+                    F.when(is_one_of("lower(media_type)" if any_case else "media_type", media_types), name)
+                    for name, media_types, any_case in gates
+                )
+            )
+
+        gates = {
+            adapter.name: [(reader.format, reader.media_types, reader.any_case) for reader in adapter.readers]
+            for adapter in self.adapters
+        }
+        return F.when(F.isnotnull("handler"), choose("handler", gates, first_admitting))
+
+    @cached_property
+    def opened(self) -> dict[str, Column]:
+        body = F.col("body")
+        return {form.opened: F.when(is_one_of("format", [name]), form.open(body)) for name, form in self.formats.items()}
+
+    @cached_property
+    def inspection(self) -> dict[str, Column]:
+        return {
+            "layout": choose("format", self.formats, lambda form: form.layout()),
+            "missing_columns": choose("format", self.formats, lambda form: form.missing_columns()),
+        }
 
-def raw_fields(adapters: Sequence[Adapter] = ALL_ADAPTERS) -> Fields:
-    """The raw text of each field on a row of `split_records`."""
-    by_format = [form.fields() for form in formats_of(adapters).values()]
-    absent = null_text()
-    return {name: F.coalesce(*(fields.get(name, absent) for fields in by_format)) for name in SOURCE_FIELDS}
-
+    @cached_property
+    def verdict(self) -> Column:
+        return (
+            F.when(F.isnull("handler"), "unknown_adapter")
+            .when(F.isnull("format"), "media_type")
+            .when(choose("format", self.formats, lambda form: F.isnull(form.opened)), "broken")
+            .when(F.expr("size(missing_columns) > 0"), "missing_columns")
+            .when(F.isnull("layout"), "unknown_layout")
+            .otherwise(ACCEPTED)
+        )
 
-def ingest(
-    uploads: DataFrame,
-    adapters: Sequence[Adapter] = ALL_ADAPTERS,
-    catalog: DataFrame | None = None,
-    registered_only: bool = True,
-) -> DataFrame:
-    """Run the whole pass. Every file and every record gives one row, whose `table` says what it is.
+    @cached_property
+    def refusal(self) -> Column:
+        names = F.expr("IF(verdict = 'missing_columns', ': ' || array_join(missing_columns, ', '), '')")
+        return F.concat(translate_value("verdict", REFUSALS), names)
+
+    @cached_property
+    def unpacked(self) -> dict[str, Column]:
+        """Zipping the formats' arrays, of which at most one is filled, lets one explode serve them all."""
+        arrays = (
+            F.coalesce(F.when(F.expr(f"verdict = '{ACCEPTED}' AND format = '{name}'"), form.records()), F.array())
+            for name, form in self.formats.items()
+        )
+        return {
+            "records": F.arrays_zip(*(array.alias(name) for name, array in zip(self.formats, arrays))),
+            "body": F.expr(f"IF(verdict = '{ACCEPTED}', NULL, body)"),
+            **{name: column for form in self.formats.values() for name, column in form.carried().items()},
+        }
 
-    A file goes to 'receipts' or, if refused, to 'quarantine'; a record to 'findings', 'checks' or, if
-    dropped, to 'rejects'. The uploads' own columns are on all rows.
-    """
-    rows = split_records(screen(route(uploads, adapters, catalog, registered_only), adapters), adapters)
-    keep = [*uploads.columns, "category", "handler", "verdict", "refusal", "layout", "record_no", "record"]
-    conformed = conform_mixed(rows, raw_fields(adapters), {a.name: a.rules for a in adapters}, keep)
-    table = (
-        F.when(F.expr(f"verdict != '{ACCEPTED}'"), "quarantine")
-        .when(F.expr("record_no = 0"), "receipts")
-        .when(F.isnotnull("reason"), "rejects")
-        .otherwise(choose("handler", {adapter.name: adapter.rules.kind.table for adapter in adapters}))
-    )
-    content = F.coalesce(*(form.content(F.col(f"record.{name}")) for name, form in formats_of(adapters).items()))
-    return conformed.withColumns({"content": content, "table": table}).drop("handler", "record")
-
-
-def _admitted_format(gates: Sequence[tuple[str, tuple[str, ...], bool]]) -> Column:
-    declared = F.col("media_type")
-    return F.coalesce(
-        *(
-            F.when((F.lower(declared) if any_case else declared).isin(*media_types), name)
-            for name, media_types, any_case in gates
+    @cached_property
+    def values(self) -> Column:
+        values = choose("format", self.formats, lambda form: form.values(F.col(f"record.{form.name}")))
+        return F.when(F.expr("record_no > 0"), values)
+
+    @cached_property
+    def conformer(self) -> Conformer:
+        return Conformer(raw_fields(), {adapter.name: adapter.rules for adapter in self.adapters})
+
+    @cached_property
+    def destination(self) -> dict[str, Column]:
+        table = (
+            F.when(F.expr(f"verdict != '{ACCEPTED}'"), "quarantine")
+            .when(F.expr("record_no = 0"), "receipts")
+            .when(F.isnotnull("reason"), "rejects")
+            .otherwise(choose("handler", {adapter.name: adapter.rules.kind.table for adapter in self.adapters}))
         )
-    )
+        content = F.coalesce(*(form.content(F.col(f"record.{name}")) for name, form in self.formats.items()))
+        return {"content": content, "table": table}

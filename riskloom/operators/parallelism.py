@@ -1,0 +1,20 @@
+"""Keeping all cores busy on inputs that are small on disk but costly to parse."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+MEGABYTE = 1024**2
+
+
+def fan_out(documents: DataFrame, key: str) -> DataFrame:
+    """Spread documents over all cores if their scan would leave most cores idle.
+
+    Spark gives a scan task at least four megabytes, and reports compress about tenfold. Inputs large
+    enough to fill the cluster, and those too small to repay a shuffle, are returned as they are.
+    """
+    if documents.isStreaming:
+        return documents
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    size = int(str(documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return documents.repartition(cores, key) if MEGABYTE / 2 < size < 2 * MEGABYTE * cores else documents

@@ -2,75 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.network import scope_host
 from riskloom.functions.text import first_filled, or_empty
-from riskloom.operators.expressions import evaluate_once
+from riskloom.functions.expressions import evaluate_once, with_value
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordered import along, latest_rows, position, previous, running_total
-from riskloom.sources.json_text import document, elements, is_filled_object, text_at
+from riskloom.operators.parallelism import fan_out
+from riskloom.sources.json_text import document, is_filled_object
 from riskloom.sources.tables import read_table, read_tables
 
 PAGE_SIZE = 100
 
-ReportFields = Callable[[str], Mapping[str, Column]]
+REPORT_SCHEMA = """struct<
+    id string, local_id string, title string, scope string, criticity string, cvss struct<criticity string>,
+    description string, description_html string, remediation_link string, bug_type struct<remediation_link string>,
+    workflow_state string, status struct<workflow_state string>, workflow struct<state string>,
+    ask_for_fix_verification_status string>"""
+PAGE_SCHEMA = f"struct<items array<{REPORT_SCHEMA}>, pagination struct<total bigint>>"
 
+# The key under which a listed report's detail is requested: its id, else its local id, else ''.
+REPORT_KEY = "coalesce(IF(summary.id IN ('0', ''), NULL, summary.id), summary.local_id, '')"
 
-def open_answers(answers: DataFrame) -> DataFrame:
-    """Replace each `body` by the parsed `answer` and whether it is `usable`: a non-empty JSON object."""
-    opened = evaluate_once(answers, answer=document("body")).drop("body")
-    return opened.withColumn("usable", is_filled_object("answer"))
 
+def open_answers(answers: DataFrame, key: str, schema: str) -> DataFrame:
+    """Replace each `body` by its parsed `answer`. That of a failed request, no non-empty object, is null."""
+    parsed = with_value(document("body"), lambda node: F.when(is_filled_object(node), F.try_variant_get(node, "$", schema)))
+    return evaluate_once(fan_out(answers, key), answer=parsed).drop("body")
 
-def report_key(summary: str) -> Column:
-    """The key under which a report's detail is requested: its id, else its local id, else ''."""
-    return first_filled(F.nullif(text_at(summary, "id"), F.lit("0")), text_at(summary, "local_id"), default="")
+
+def open_pages(pages: DataFrame) -> DataFrame:
+    return open_answers(pages, "request_id", PAGE_SCHEMA)
+
+
+def usable_details(details: DataFrame) -> DataFrame:
+    return open_answers(details.where("report_key != ''"), "fetch_id", REPORT_SCHEMA).where("answer IS NOT NULL")
 
 
 def listed_reports(pages: DataFrame) -> DataFrame:
     """One row for each report on each page, with its `item_no`, its `report_key` and its `summary`."""
-    items = open_answers(pages).select(
-        "request_id", "program_slug", "fetched_at", F.posexplode(elements("answer", "items")).alias("item_no", "summary")
+    items = open_pages(pages).selectExpr("*", "posexplode(answer.items) AS (place, summary)")
+    return items.selectExpr(
+        "request_id", "program_slug", "fetched_at", "place + 1 AS item_no", f"{REPORT_KEY} AS report_key", "summary"
     )
-    return items.withColumns({"item_no": F.expr("item_no + 1"), "report_key": report_key("summary")})
 
 
-def usable_details(details: DataFrame) -> DataFrame:
-    return open_answers(details.where("report_key != ''")).where("usable")
+def described_reports(pages: DataFrame, details: DataFrame | None, paths: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The listed reports with, for each name in `paths`, the first non-empty of those fields, else ''.
 
+    Fields come from a report's latest usable detail, which replaces the summary whole: what it lacks is
+    not filled in. A report without one is described by its summary, and its `fetch_id` is null.
+    """
 
-def described_reports(pages: DataFrame, details: DataFrame | None, fields: ReportFields) -> DataFrame:
-    """The listed reports with `fields` read from their latest usable detail, else from their summary.
+    def fields(report: str, prefix: str = "") -> dict[str, Column]:
+        return {
+            prefix + name: first_filled(*(f"{report}.{path}" for path in choices), default="")
+            for name, choices in paths.items()
+        }
 
-    A detail replaces the summary whole: what it lacks is not filled in. `fetch_id` is null without one.
-    Fields are extracted before the join, so no document is shuffled.
-    """
-    from_summary = fields("summary")
-    reports = listed_reports(pages).withColumns(dict(from_summary)).drop("summary")
+    reports = listed_reports(pages).withColumns(fields("summary")).drop("summary")
     if details is None:
         return reports.withColumn("fetch_id", F.lit(None).cast("bigint"))
-    fetched = usable_details(details).select(
-        "report_key", "fetch_id", *(value.alias(f"detail_{name}") for name, value in fields("answer").items())
-    )
+    fetched = usable_details(details).withColumns(fields("answer", "detail_")).drop("answer", "fetched_at")
     paired = lookup(reports, latest_rows(fetched, ["report_key"], ["fetch_id"]), ["report_key"], "left")
-    chosen = {name: F.nvl2("fetch_id", f"detail_{name}", name) for name in from_summary}
+    chosen = {name: F.expr(f"nvl2(fetch_id, detail_{name}, {name})") for name in paths}
     return paired.withColumns(chosen).select(*reports.columns, "fetch_id")
 
 
 def bounty_report_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reports on all pages, each with the fetch that holds its detail and with its title."""
     pages, details = read_tables(spark, data_dir, "bounty_pages", "bounty_details")
-    reports = described_reports(pages, details, lambda report: {"title": or_empty(text_at(report, "title"))})
+    reports = described_reports(pages, details, {"title": ["title"]})
     return reports.select("request_id", "item_no", "program_slug", "report_key", "fetch_id", "title")
 
 
 def scope_hosts(pages: DataFrame) -> DataFrame:
     """Each scope as written, the host it reduces to, and the number of listed reports with it."""
-    scopes = listed_reports(pages).select(or_empty(text_at("summary", "scope")).alias("scope"))
+    scopes = listed_reports(pages).select(or_empty("summary.scope").alias("scope"))
     return scopes.groupBy("scope").agg(scope_host("scope").alias("host"), F.count("*").alias("report_count"))
 
 
@@ -81,12 +93,11 @@ def bounty_scope_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def program_totals(pages: DataFrame) -> DataFrame:
     """Pages, failed pages, listed reports and distinct reports of each program, and of all together."""
-    items = open_answers(pages).select(
-        "program_slug", "usable", F.posexplode_outer(elements("answer", "items")).alias("place", "summary")
-    )
-    by_key = items.groupBy("program_slug", first_filled(report_key("summary")).alias("report_key")).agg(
+    items = open_pages(pages).selectExpr("program_slug", "answer IS NULL AS failed", "answer.items")
+    items = items.selectExpr("*", "posexplode_outer(items) AS (place, summary)")
+    by_key = items.groupBy("program_slug", F.expr(f"nullif({REPORT_KEY}, '') AS report_key")).agg(
         F.expr("count_if(coalesce(place, 0) = 0) AS page_count"),
-        F.expr("count_if(NOT usable) AS failed_pages"),
+        F.expr("count_if(failed) AS failed_pages"),
         F.expr("count(place) AS report_count"),
     )
     totals = [
@@ -109,12 +120,8 @@ def walk_pages(pages: DataFrame) -> DataFrame:
     ('total_reached'), or where the next page did not land ('failed').
     """
     on_grid = pages.where(f"page_offset >= 0 AND page_offset % {PAGE_SIZE} = 0")
-    landed = open_answers(on_grid).where("usable").select(
-        "program_slug",
-        "page_offset",
-        "request_id",
-        F.zeroifnull(F.array_size(elements("answer", "items"))).alias("items"),
-        F.try_variant_get("answer", "$.pagination.total", "bigint").alias("total"),
+    landed = open_pages(on_grid).where("answer IS NOT NULL").selectExpr(
+        "program_slug", "page_offset", "request_id", "coalesce(array_size(answer.items), 0) AS items", "answer.pagination.total"
     )
     walked = along(
         latest_rows(landed, ["program_slug", "page_offset"], ["request_id"]),

@@ -17,7 +17,6 @@ from riskloom.operators.conform import kept
 from riskloom.plans.bounty import described_reports
 from riskloom.schemas import FINDING, ddl
 from riskloom.sources.files import CSV_DIALECT, read_csv_export
-from riskloom.sources.json_text import first_texts
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.storage.store import Table, stored
 from riskloom.storage.workspace import materialize, new_folder
@@ -71,7 +70,7 @@ def triage_reports(pages: DataFrame, details: DataFrame | None, only_pending: bo
     `only_pending` skips all reports but those whose detail says they are accepted and await the
     verification of their fix.
     """
-    reports = described_reports(pages, details, lambda report: first_texts(report, REPORT_PATHS))
+    reports = described_reports(pages, details, REPORT_PATHS)
     pending = F.expr("fetch_id IS NOT NULL AND lower(state) = 'accepted' AND verification = 'PENDING'")
     risk = criticality_risk("criticality")
     outcome = (

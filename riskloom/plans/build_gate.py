@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordered import Measure, along, running_max, running_total
-from riskloom.plans.packages import all_entries, rated_entries, read_reports
+from riskloom.plans.packages import all_entries, rated_entries
 from riskloom.schemas import RISKS, URGENT_RISKS
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_package_reports, read_table
 
 END_OF_TIME = 2**63 - 1
 
@@ -46,7 +46,7 @@ def gate_builds(reports: DataFrame, exemptions: DataFrame) -> DataFrame:
 
 def build_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block builds on critical or high vulnerabilities and warn on the rest, unless they are exempt."""
-    reports = read_reports(spark, data_dir, "vulnerability_id", "pkg_name")
+    reports = read_package_reports(spark, data_dir, "vulnerability_id", "pkg_name")
     return gate_builds(reports, read_table(spark, data_dir, "exemptions"))
 
 
@@ -78,7 +78,7 @@ def exemption_uses(reports: DataFrame, exemptions: DataFrame) -> DataFrame:
 
 def exemption_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track accepted risks, so that unused and lapsed ones can be cleared out."""
-    reports = read_reports(spark, data_dir, "vulnerability_id", "pkg_name")
+    reports = read_package_reports(spark, data_dir, "vulnerability_id", "pkg_name")
     return exemption_uses(reports, read_table(spark, data_dir, "exemptions"))
 
 

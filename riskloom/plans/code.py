@@ -11,8 +11,7 @@ from riskloom.functions.evidence import block_file, block_line, cited_blocks
 from riskloom.functions.labels import is_risk
 from riskloom.functions.network import port_number
 from riskloom.functions.text import or_default
-from riskloom.operators.expressions import evaluate_once
-from riskloom.operators.ingest import raw_fields, route, screen, split_records
+from riskloom.operators.ingest import Ingest, raw_fields
 from riskloom.operators.ordered import first_rows
 from riskloom.plans.tool_loads import uploads_of
 from riskloom.schemas import NULL_DEFAULTS
@@ -22,13 +21,13 @@ from riskloom.sources.tables import read_table
 
 def cited_locations(uploads: DataFrame) -> DataFrame:
     """Every file and line in the evidence of the CSV tool's findings, numbered within each finding."""
-    fields = raw_fields([CODE_CSV])
-    records = evaluate_once(_records(uploads, CODE_CSV), **{name: fields[name] for name in ("risk", "name", "evidence")})
-    blocks = records.where(is_risk("risk")).select("*", F.posexplode(cited_blocks("evidence")).alias("place", "block"))
+    fields = raw_fields()
+    findings = _records(uploads, CODE_CSV).where(is_risk(fields["risk"]))
+    blocks = findings.select("*", F.posexplode(cited_blocks(fields["evidence"])).alias("place", "block"))
     return blocks.select(
         "upload_id",
         "product",
-        or_default("name", NULL_DEFAULTS["name"]).alias("name"),
+        or_default(fields["name"], NULL_DEFAULTS["name"]).alias("name"),
         F.expr("place + 1 AS location_no"),
         block_file("block").alias("file_path"),
         block_line("block").alias("line_no"),
@@ -68,5 +67,4 @@ def code_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(uploads: DataFrame, adapter: Adapter) -> DataFrame:
-    screened = screen(route(uploads_of(uploads, adapter), [adapter]), [adapter])
-    return split_records(screened, [adapter]).where("record_no > 0")
+    return Ingest([adapter]).split(uploads_of(uploads, adapter)).where("record_no > 0")

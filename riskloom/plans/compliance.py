@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.evidence import control_title
 from riskloom.functions.labels import status_name, status_rank
 from riskloom.functions.times import utc_month
-from riskloom.operators.expressions import evaluate_once
+from riskloom.functions.expressions import evaluate_once
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordered import along, following, number_rows, previous, running_total
 from riskloom.plans.lifecycle import latest_records, sightings

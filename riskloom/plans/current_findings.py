@@ -39,7 +39,7 @@ def merge_scans(store: Store, records: DataFrame, scans: DataFrame) -> None:
     so merging a batch again, after a stop or not, changes nothing.
     """
     nearby = id_range(scans, "scan_id")
-    records = records.where(nearby)
+    records = records.where(nearby).join(scans, "scan_id", "left_semi")
     merged = store.read(MERGED_SCANS)
     with store.begin() as commit:
         commit.write(MERGED_SCANS, host_scans(records, scans).join(merged.where(nearby), ["host", "scan_id"], "left_anti"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.identifiers import score_on_scale
 from riskloom.functions.times import utc_month
-from riskloom.operators.expressions import evaluate_once
+from riskloom.functions.expressions import evaluate_once
 from riskloom.plans.exposure import with_valid_cve
 from riskloom.plans.network import rated_records
 from riskloom.sources.tables import read_table, read_tables

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.identifiers import canonical_cve
 from riskloom.functions.labels import risk_name
 from riskloom.operators.components import linked_groups
-from riskloom.operators.expressions import evaluate_once
+from riskloom.functions.expressions import evaluate_once
 from riskloom.operators.joins import lookup
 from riskloom.operators.set_cover import greedy_cover
 from riskloom.plans.lifecycle import latest_records
 from riskloom.plans.network import rated_records
-from riskloom.plans.packages import rated_entries, read_reports
-from riskloom.sources.tables import read_table, read_tables
+from riskloom.plans.packages import rated_entries
+from riskloom.sources.tables import read_package_reports, read_table, read_tables
 from riskloom.storage.workspace import materialize
 
 
@@ -42,7 +42,7 @@ def cve_reach(records: DataFrame, reports: DataFrame) -> DataFrame:
 
 def cve_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each CVE reaches across network hosts and built products."""
-    reports = read_reports(spark, data_dir, "vulnerability_id", "pkg_name")
+    reports = read_package_reports(spark, data_dir, "vulnerability_id", "pkg_name")
     return cve_reach(read_table(spark, data_dir, "vuln_rows"), reports)
 
 

@@ -11,7 +11,8 @@ from riskloom.functions.labels import severity_risk
 from riskloom.functions.network import url_host, url_port
 from riskloom.functions.text import capture
 from riskloom.operators.conform import Rules, conform, kept
-from riskloom.operators.expressions import evaluate_once
+from riskloom.functions.expressions import evaluate_once
+from riskloom.operators.parallelism import fan_out
 from riskloom.schemas import FINDING
 from riskloom.sources import json_text
 from riskloom.sources.tables import read_table
@@ -95,7 +96,7 @@ def feed_status_routing(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 def severity_vocabulary(lines: DataFrame) -> DataFrame:
     """Each agent's severity words, what they map to and how often they occur. Unknown words pass through."""
-    reported = open_lines(lines).where("route = 'vulnerability'")
+    reported = open_lines(fan_out(lines, "line_id")).where("route = 'vulnerability'")
     labels = reported.selectExpr("line_id", "agent", "lower(message.severity) AS label").distinct()
     mapped = severity_risk("label")
     informational = F.col("label").isin(*INFORMATIONAL_SEVERITIES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.adapters import BOUNTY_CSV, CODE_CSV, VULN_CSV
 from riskloom.adapters.network import EXPORT_HEADERS
-from riskloom.operators.expressions import choose, evaluate_once
+from riskloom.functions.expressions import choose, evaluate_once
 from riskloom.sources import csv_text
 from riskloom.sources.tables import read_table
 from riskloom.storage.workspace import materialize

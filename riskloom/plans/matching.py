@@ -16,7 +16,7 @@ from riskloom.adapters import CODE_CSV, CODE_JSON, CONTAINER_JSON, DEPENDENCY_JS
 from riskloom.functions.identifiers import canonical_cve
 from riskloom.functions.labels import is_risk, risk_name, risk_rank
 from riskloom.functions.text import ColumnOrName, capture, first_filled
-from riskloom.operators.ingest import ingest
+from riskloom.operators.ingest import Ingest
 from riskloom.operators.joins import lookup
 from riskloom.plans.bounty_export import triage_reports
 from riskloom.schemas import NULL_DEFAULTS
@@ -92,7 +92,7 @@ def cross_tool_finding_match(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, catalog, network, web, pages, details = read_tables(
         spark, data_dir, "uploads", "adapters", "vuln_rows", "web_rows", "bounty_pages", "bounty_details"
     )
-    uploaded = ingest(uploads, FINDING_ADAPTERS, catalog).where("table = 'findings'")
+    uploaded = Ingest(FINDING_ADAPTERS, catalog).run(uploads).where("table = 'findings'")
     reports = triage_reports(pages, details, only_pending=False)
     sources = [
         uploaded.selectExpr("adapter AS tool", "product", "host", "cve", "name", "risk"),

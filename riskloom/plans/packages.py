@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.identifiers import version_key
 from riskloom.functions.labels import is_risk, risk_name, risk_rank
 from riskloom.operators.ordered import along, position
-from riskloom.sources.tables import package_report_schema, read_table
+from riskloom.sources.tables import read_package_reports, read_table
 
 BUILD_ORDER = ("scanned_at", "report_id")
 
 
-def read_reports(spark: SparkSession, data_dir: str, *entry_fields: str) -> DataFrame:
-    """`package_reports` with only the severity and these fields in each entry."""
-    return read_table(spark, data_dir, "package_reports", package_report_schema("severity", *entry_fields))
-
-
 def all_entries() -> Column:
     """A report's entries under all its targets, as one array that is never null."""
     return F.coalesce(F.flatten(F.array_compact("results.vulnerabilities")), F.array())
@@ -69,4 +64,4 @@ def rank_upgrades(reports: DataFrame) -> DataFrame:
 
 def upgrade_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each product which packages to upgrade first, and to which version."""
-    return rank_upgrades(read_reports(spark, data_dir, "vulnerability_id", "pkg_name", "fixed_version"))
+    return rank_upgrades(read_package_reports(spark, data_dir, "vulnerability_id", "pkg_name", "fixed_version"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.adapters import BOUNTY_CSV, CHECK_ADAPTERS, CODE_CSV, CODE_JSON, FINDING_ADAPTERS
-from riskloom.operators.ingest import ACCEPTED, ingest, route, screen
+from riskloom.operators.ingest import ACCEPTED, Ingest
 from riskloom.operators.validation import validate_checks, validate_findings
 from riskloom.schemas import CHECK, FINDING
 from riskloom.sources.tables import read_tables
@@ -18,7 +18,7 @@ from riskloom.storage.workspace import materialize
 def admitted_media_types(uploads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each declared pair of adapter and media type, its number of files, and whether it is admitted."""
     declared = uploads.groupBy("adapter", "media_type").agg(F.count("*").alias("file_count"))
-    return route(declared, catalog=catalog).selectExpr(*declared.columns, "format IS NOT NULL AS admitted")
+    return Ingest(catalog=catalog).route(declared).selectExpr(*declared.columns, "format IS NOT NULL AS admitted")
 
 
 def media_type_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def upload_screening(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Give every upload a verdict without loading it, and write the refused ones to a quarantine table."""
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
     refused = F.col("verdict") != ACCEPTED
-    screened = screen(route(uploads, catalog=catalog)).withColumns(
+    screened = Ingest(catalog=catalog).screen(uploads).withColumns(
         {"declared_adapter": F.col("adapter"), "body": F.when(refused, F.col("body"))}
     )
     screened = materialize(screened.select(*QUARANTINE.columns))
@@ -41,7 +41,7 @@ def upload_screening(spark: SparkSession, data_dir: str, store_dir: str | None =
 def rejected_records(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write every record that is dropped from an accepted file to a reject table; return label and reason."""
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
-    rejects = ingest(uploads, catalog=catalog).where("table = 'rejects'").select(*REJECTS.columns)
+    rejects = Ingest(catalog=catalog).run(uploads).where("table = 'rejects'").select(*REJECTS.columns)
     return stored(spark, store_dir, REJECTS, rejects).select("upload_id", "adapter", "label", "reason")
 
 
@@ -60,13 +60,13 @@ def reconcile(ingested: DataFrame) -> DataFrame:
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that no record of an accepted file goes unaccounted for."""
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
-    return reconcile(ingest(uploads, catalog=catalog))
+    return reconcile(Ingest(catalog=catalog).run(uploads))
 
 
 def findings_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the acceptance checks on the findings of each adapter."""
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
-    findings = ingest(uploads, FINDING_ADAPTERS, catalog, registered_only=False).where("table = 'findings'")
+    findings = Ingest(FINDING_ADAPTERS, catalog, registered_only=False).run(uploads).where("table = 'findings'")
     return validate_findings(
         findings.select("adapter", *FINDING.columns),
         by=["adapter"],
@@ -78,5 +78,5 @@ def findings_contract_validation(spark: SparkSession, data_dir: str) -> DataFram
 def compliance_contract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the acceptance checks on the compliance checks of each adapter."""
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
-    checks = ingest(uploads, CHECK_ADAPTERS, catalog, registered_only=False).where("table = 'checks'")
+    checks = Ingest(CHECK_ADAPTERS, catalog, registered_only=False).run(uploads).where("table = 'checks'")
     return validate_checks(checks.select("adapter", *CHECK.columns), by=["adapter"])

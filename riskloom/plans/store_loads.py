@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.adapters import FINDING_ADAPTERS
-from riskloom.adapters.spec import Adapter
-from riskloom.operators.ingest import ingest
+from riskloom.operators.ingest import Ingest
 from riskloom.schemas import CHECK, FINDING, URGENT_RISKS
 from riskloom.sources.arrivals import arrival_batches
 from riskloom.sources.tables import read_tables
@@ -36,7 +33,7 @@ def load_all(spark: SparkSession, data_dir: str, store_dir: str | None = None) -
     """Load every new upload. Built-in adapters work without a catalog row, under no category."""
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
     store = UploadStore(spark, store_dir)
-    store.load(uploads, catalog=catalog, registered_only=False)
+    store.load(uploads, Ingest(catalog=catalog, registered_only=False))
     return store
 
 
@@ -69,26 +66,24 @@ def store_incremental_load(
     The last run is abandoned between writing its rows and recording them, and is then started again.
     """
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
-    store = UploadStore(spark, store_dir)
+    store, ingest = UploadStore(spark, store_dir), Ingest(catalog=catalog)
     *earlier, last = arrival_batches(uploads, batches)
     for batch in earlier:
-        store.load(batch, catalog=catalog)
-    store.stage(last, catalog=catalog)
+        store.load(batch, ingest)
+    store.stage(last, ingest)
 
     restarted = UploadStore(spark, store.root)
-    restarted.load(last, catalog=catalog)
+    restarted.load(last, ingest)
     return upload_tallies(restarted)
 
 
-def merge_current_reports(
-    store: Store, uploads: DataFrame, catalog: DataFrame, adapters: Sequence[Adapter] = FINDING_ADAPTERS
-) -> None:
+def merge_current_reports(store: Store, uploads: DataFrame, ingest: Ingest) -> None:
     """Let the newest accepted upload of each product and tool replace the stored report, if it is newer.
 
     Only the pairs that change are written, and their earlier findings leave the table with that commit.
     """
     columns = CURRENT_REPORTS.columns
-    arrived = ingest(uploads, adapters, catalog).where("table IN ('receipts', 'findings')")
+    arrived = ingest.run(uploads).where("table IN ('receipts', 'findings')")
     standing = store.read(CURRENT_REPORTS).where("record_no = 0")
     rivals = arrived.selectExpr(*columns, "false AS stored").union(standing.selectExpr(*columns, "true AS stored"))
     newest_first = Window.partitionBy(*CURRENT_REPORTS.key).orderBy(
@@ -110,5 +105,5 @@ def reupload_replace_merge(
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
     store = Store(spark, store_dir)
     for batch in arrival_batches(uploads, batches):
-        merge_current_reports(store, batch, catalog)
+        merge_current_reports(store, batch, Ingest(FINDING_ADAPTERS, catalog))
     return current_report_findings(store)

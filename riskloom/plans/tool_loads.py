@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom import adapters
 from riskloom.adapters.spec import Adapter
+from riskloom.operators.ingest import Ingest
 from riskloom.schemas import FINDING
 from riskloom.sources.tables import read_table
 from riskloom.storage.uploads import CHECKS, FINDINGS, UploadStore
@@ -94,7 +95,7 @@ def mapped_compliance_csv_ingest(spark: SparkSession, data_dir: str, store_dir:
 def _load(spark: SparkSession, data_dir: str, store_dir: str | None, adapter: Adapter, *origin: str) -> DataFrame:
     catalog = read_table(spark, data_dir, "adapters") if adapter.from_catalog else None
     store = UploadStore(spark, store_dir)
-    store.load(uploads_of(read_table(spark, data_dir, "uploads"), adapter, catalog), [adapter], catalog)
+    store.load(uploads_of(read_table(spark, data_dir, "uploads"), adapter, catalog), Ingest([adapter], catalog))
     kind = adapter.rules.kind
     if kind is FINDING:
         rows = store.read(FINDINGS)

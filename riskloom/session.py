@@ -12,6 +12,8 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 JOB_SETTINGS = {
     # Split a hot join key even where that costs the following aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so beyond this size fused operators run slower than separate ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A JSON object that repeats a key is well-formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams accept rows however late they are, so their state must be able to outgrow the heap.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import with_value
 from riskloom.functions.text import ColumnOrName, or_empty, replace_all, strip
 
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
@@ -31,8 +32,13 @@ def lines(body: ColumnOrName) -> Column:
 
 def cells(record: ColumnOrName) -> Column:
     """The values of one record. An empty cell is null whether it is quoted or not."""
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_QUOTED}[^,]*+),"))
-    return F.transform(written, _cell_value)
+    return F.transform(_written_cells(record), _cell_value)
+
+
+def cells_at(record: ColumnOrName, places: ColumnOrName) -> Column:
+    """The values at an array of places, counted from 0; null where the record has no such cell."""
+    picked = with_value(_written_cells(record), lambda written: F.transform(places, lambda place: F.get(written, place)))
+    return F.transform(picked, _cell_value)
 
 
 def header(body: ColumnOrName) -> Column:
@@ -40,6 +46,10 @@ def header(body: ColumnOrName) -> Column:
     return F.transform(cells(F.regexp_extract(body, rf"\A{_RECORD}", 1)), or_empty)
 
 
+def _written_cells(record: ColumnOrName) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_QUOTED}[^,]*+),"))
+
+
 def _cell_value(cell: Column) -> Column:
     inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
     return (

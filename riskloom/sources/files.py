@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.adapters.spec import Adapter, CsvReader
-from riskloom.functions.text import null_text, translate_value
-from riskloom.operators.conform import conform
-from riskloom.operators.ingest import ingest
+from riskloom.functions.expressions import evaluate_once
+from riskloom.functions.text import null_text, strip, translate_value
+from riskloom.operators.conform import Rules, conform
+from riskloom.operators.ingest import Ingest
 from riskloom.schemas import SchemaError
 from riskloom.session import apply_job_settings
+from riskloom.sources import json_text
 
 MEDIA_TYPES = {"csv": "text/csv", "json": "application/json", "xml": "application/xml"}
 
@@ -56,7 +58,7 @@ def read_reports(spark: SparkSession, paths: Paths, adapter: Adapter, media_type
     `UploadStore.load` would quarantine it and go on.
     """
     kind = adapter.rules.kind
-    rows = ingest(files_as_uploads(spark, paths, adapter.name, media_type=media_type), [adapter])
+    rows = Ingest([adapter]).run(files_as_uploads(spark, paths, adapter.name, media_type=media_type))
     fail = F.raise_error(F.concat_ws(": ", "file_name", "refusal"))
     wanted = F.when(F.col("table") == "quarantine", fail).otherwise(F.col("table") == kind.table)
     return rows.where(wanted).select(*kind.columns)
@@ -80,3 +82,16 @@ def read_csv_export(spark: SparkSession, paths: Paths, adapter: Adapter, line_en
         for field, header in reader.headers.items()
     }
     return conform(records, reader.fields(cells), adapter.rules)
+
+
+def read_json_lines(spark: SparkSession, paths: Paths, sources: Mapping[str, str], rules: Rules) -> DataFrame:
+    """The conformed records, as `conform` gives them, of files with one JSON object per line.
+
+    `sources` gives the dotted path of each field. Spark splits such files, so one large file is read in
+    parallel. A line that is no JSON object is dropped with the reason 'unreadable'.
+    """
+    lines = apply_job_settings(spark).read.text(paths).where(strip("value") != "")
+    nodes = evaluate_once(lines, node=json_text.document("value"))
+    fields = {field: json_text.text_at("node", path) for field, path in sources.items()}
+    reason = F.when(json_text.is_object("node"), F.col("reason")).otherwise("unreadable")
+    return conform(nodes, fields, rules, ["node"]).withColumn("reason", reason).drop("node")

@@ -86,6 +86,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_package_reports(spark: SparkSession, data_dir: str, *entry_fields: str) -> DataFrame:
+    """`package_reports` with only the severity and these fields in each entry."""
+    return read_table(spark, data_dir, "package_reports", package_report_schema("severity", *entry_fields))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """One landed table as a stream of the files that appear in it."""
     reader = apply_job_settings(spark).readStream.schema(schema or SCHEMAS[name])

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.adapters import ALL_ADAPTERS
-from riskloom.adapters.spec import Adapter
 from riskloom.functions.text import or_default
-from riskloom.operators.ingest import ingest
+from riskloom.operators.ingest import Ingest
 from riskloom.operators.joins import unseen
 from riskloom.schemas import CHECK, FINDING, UNRATED_RISK
 from riskloom.sources.arrivals import id_range
@@ -46,43 +43,31 @@ QUARANTINE = Table(
 class UploadStore(Store):
     """Findings, checks, dropped records, and a receipt or a quarantine row for every file handled."""
 
-    def load(
-        self,
-        uploads: DataFrame,
-        adapters: Sequence[Adapter] = ALL_ADAPTERS,
-        catalog: DataFrame | None = None,
-        registered_only: bool = True,
-    ) -> None:
+    def load(self, uploads: DataFrame, ingest: Ingest) -> None:
         """Load the uploads that are not yet recorded as handled; refused ones are not tried again."""
-        commit = self.stage(uploads, adapters, catalog, registered_only)
+        commit = self.stage(uploads, ingest)
         if commit is None:
             log.info("no new uploads for %s", self.root)
         else:
             commit.publish()
-            log.info("published commit %d of %s; its quarantine table lists refused files", commit.number, self.root)
+            log.info("published commit %d of %s; refused files are in its quarantine", commit.number, self.root)
 
-    def stage(
-        self,
-        uploads: DataFrame,
-        adapters: Sequence[Adapter] = ALL_ADAPTERS,
-        catalog: DataFrame | None = None,
-        registered_only: bool = True,
-    ) -> Commit | None:
+    def stage(self, uploads: DataFrame, ingest: Ingest) -> Commit | None:
         """Write what `load` would without recording it, so that it can be inspected and then published."""
         uploads = self._new(uploads)
         if uploads is None:
             return None
-        rows = ingest(uploads, adapters, catalog, registered_only).withColumns(
+        rows = ingest.run(uploads).withColumns(
             {
                 "declared_adapter": F.col("adapter"),
                 "risk": or_default("risk", UNRATED_RISK),
                 "risk_assigned": F.isnull("risk"),
             }
         )
-        filled = {adapter.rules.kind.table for adapter in adapters}
+        filled = {adapter.rules.kind.table for adapter in ingest.adapters}
         tables = [*(table for table in (FINDINGS, CHECKS) if table.name in filled), REJECTS, RECEIPTS, QUARANTINE]
         commit = self.begin()
-        commit.write_together(tables, rows, gather=len(adapters) > 1)
+        commit.write_together(tables, rows, gather=len(ingest.adapters) > 1)
         return commit
 
     def verdicts(self) -> DataFrame:

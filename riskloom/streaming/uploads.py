@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.operators.ingest import Ingest
 from riskloom.sources.arrivals import arrival_batches
 from riskloom.sources.tables import read_tables, stream_table
 from riskloom.storage.uploads import CHECKS, FINDINGS, QUARANTINE, UploadStore
@@ -14,10 +15,10 @@ from riskloom.streaming.runner import start_batches
 
 
 def start_upload_ingest(
-    uploads: DataFrame, catalog: DataFrame, store: UploadStore, every: str | None = None
+    uploads: DataFrame, ingest: Ingest, store: UploadStore, every: str | None = None
 ) -> StreamingQuery:
     """Load each micro-batch in one commit. The store skips uploads it has handled, so none is doubled."""
-    return start_batches(uploads, lambda batch: store.load(batch, catalog=catalog), store, "uploads", every)
+    return start_batches(uploads, lambda batch: store.load(batch, ingest), store, "uploads", every)
 
 
 def store_summary(store: UploadStore) -> DataFrame:
@@ -38,9 +39,9 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -
     The uploads land in the order in which they arrived, and the stream stops and resumes between batches.
     """
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
-    store = UploadStore(spark)
+    store, ingest = UploadStore(spark), Ingest(catalog=catalog)
     landing = new_folder(spark, "landing")
     for batch in arrival_batches(uploads, batches):
         batch.write.mode("append").parquet(f"{landing}/uploads.parquet")
-        start_upload_ingest(stream_table(spark, landing, "uploads"), catalog, store).awaitTermination()
+        start_upload_ingest(stream_table(spark, landing, "uploads"), ingest, store).awaitTermination()
     return store_summary(store)

@@ -51,8 +51,24 @@ def data_dir(request):
 
 
 @pytest.fixture
-def tiny_tasks(spark):
+def with_settings(spark):
+    """Change session settings for the length of one test."""
+    earlier = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def tiny_tasks(with_settings):
     """Make every group count as too large for one task, so that operators take their splitting paths."""
-    spark.conf.set(ROWS_PER_TASK, "9")
-    yield
-    spark.conf.unset(ROWS_PER_TASK)
+    with_settings({ROWS_PER_TASK: "9"})
