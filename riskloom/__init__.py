@@ -1 +1,17 @@
 """Riskloom turns the exports of security tools into conformed findings and checks, on Spark."""
+
+from riskloom.ingest.core import Ingest
+from riskloom.ingest.files import read_csv_export, read_json_lines, read_reports
+from riskloom.ingest.store import UploadStore
+from riskloom.session import build_session
+from riskloom.sources.files import files_as_uploads
+
+__all__ = [
+    "Ingest",
+    "UploadStore",
+    "build_session",
+    "files_as_uploads",
+    "read_csv_export",
+    "read_json_lines",
+    "read_reports",
+]

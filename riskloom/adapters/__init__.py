@@ -1,4 +1,4 @@
-"""One declaration per tool. `riskloom.operators.ingest` runs any set of them in a single pass."""
+"""One declaration per tool. `riskloom.ingest.core` runs any set of them in a single pass."""
 
 from __future__ import annotations
 

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 
 from riskloom import learning, plans, streaming
 from riskloom.adapters import ALL_ADAPTERS, BY_NAME
-from riskloom.operators.ingest import Ingest
+from riskloom.ingest.core import Ingest
+from riskloom.ingest.store import QUARANTINE, UploadStore
 from riskloom.plans.bounty_export import export_reports
 from riskloom.session import build_session
 from riskloom.sources.files import files_as_uploads
 from riskloom.sources.tables import SCHEMAS
-from riskloom.storage.uploads import QUARANTINE, UploadStore
 
 ROWS_SHOWN = 20
 

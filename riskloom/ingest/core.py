@@ -18,8 +18,8 @@ from riskloom.adapters import ALL_ADAPTERS, BY_NAME
 from riskloom.adapters.spec import Adapter
 from riskloom.functions.expressions import choose, evaluate_once, is_one_of
 from riskloom.functions.text import null_text, translate_value
+from riskloom.ingest.formats import formats_of
 from riskloom.operators.conform import Conformer, Fields
-from riskloom.operators.formats import formats_of
 from riskloom.operators.parallelism import fan_out
 from riskloom.schemas import SOURCE_FIELDS
 
@@ -80,7 +80,8 @@ class Ingest:
     def split(self, uploads: DataFrame) -> DataFrame:
         """One row for each file (`record_no` 0) and one for each record of an accepted file.
 
-        `raw_fields` reads the records' fields. Only a refused file keeps its `body`.
+        `raw_fields` reads a record's fields, and `record` holds it whole under the name of its format.
+        Only a refused file keeps its `body`.
         """
         columns = self._columns(uploads)
         files = self.screen(uploads).withColumns(columns.unpacked)
@@ -136,8 +137,8 @@ class _PassColumns:
 
     @cached_property
     def opened(self) -> dict[str, Column]:
-        body = F.col("body")
-        return {form.opened: F.when(is_one_of("format", [name]), form.open(body)) for name, form in self.formats.items()}
+        body, read_as = F.col("body"), F.col("format")
+        return {form.opened: F.when(read_as == name, form.open(body)) for name, form in self.formats.items()}
 
     @cached_property
     def inspection(self) -> dict[str, Column]:

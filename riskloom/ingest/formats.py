@@ -147,7 +147,9 @@ class XmlFormat(FileFormat):
     def values(self, record: Column) -> Column:
         def first_texts(reader: XmlReader) -> Column:
             texts = {path: F.get(record, index) for index, path in enumerate(_paths(reader))}
-            return _as_array({name: first_filled(*map(texts.get, paths), default="") for name, paths in reader.paths.items()})
+            return _as_array(
+                {name: first_filled(*map(texts.get, paths), default="") for name, paths in reader.paths.items()}
+            )
 
         return choose("handler", self.readers, first_texts)
 

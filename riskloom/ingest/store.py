@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import or_default
-from riskloom.operators.ingest import Ingest
+from riskloom.ingest.core import Ingest
 from riskloom.operators.joins import unseen
 from riskloom.schemas import CHECK, FINDING, UNRATED_RISK
 from riskloom.sources.arrivals import id_range

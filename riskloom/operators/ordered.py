@@ -133,10 +133,11 @@ def _along_ranges(
         *(measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items())
     )
     group = Window.partitionBy("group_key")
+    ranges = group.orderBy("range_no")
     carries = summaries.select(
         *piece,
         F.count("*").over(group).alias("piece_count"),
-        *(measure.carry(name, group.orderBy("range_no")).alias(f"carried_{name}") for name, measure in measures.items()),
+        *(measure.carry(name, ranges).alias(f"carried_{name}") for name, measure in measures.items()),
     )
     # Only the first and last group of a range can reach into another, so this has two rows per range at most.
     seams = F.broadcast(carries.where("piece_count > 1"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +43,9 @@ def greedy_cover(coverage: DataFrame, choice: str, steps: int) -> DataFrame:
         for pick, gain in islice(picks, steps - len(plan)):
             remaining -= gain
             plan.append((len(plan) + 1, pick, gain, remaining))
-    schema = f"step_no int, {choice} string, cleared_count bigint, remaining_count bigint"
-    return coverage.sparkSession.createDataFrame(plan, schema)
+    types = {"step_no": pa.int32(), choice: pa.string(), "cleared_count": pa.int64(), "remaining_count": pa.int64()}
+    table = pa.Table.from_pylist([dict(zip(types, step)) for step in plan], pa.schema(types))
+    return coverage.sparkSession.createDataFrame(table)
 
 
 def _certain_picks(

@@ -20,7 +20,8 @@ WEB_COVERAGE = f"""
 SELECT web_host AS host, coalesce(issues, 0) AS scanner_issues, coalesce(reports, 0) AS bounty_reports,
     CASE WHEN reports IS NULL THEN 'scanner_only' WHEN issues IS NULL THEN 'bounty_only' ELSE 'both' END AS coverage
 FROM (
-    SELECT lower({scope_host("host")}) AS web_host, count(DISTINCT name) FILTER (upper(severity) IN {sql.LEVELS}) AS issues
+    SELECT lower({scope_host("host")}) AS web_host,
+        count(DISTINCT name) FILTER (upper(severity) IN {sql.LEVELS}) AS issues
     FROM web_rows GROUP BY 1)
 FULL JOIN (
     SELECT lower(host) AS web_host, count(DISTINCT nullif(cve, '')) AS reports FROM ({UNFILTERED_EXPORT}) GROUP BY 1)

@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import evaluate_once, with_value
 from riskloom.functions.network import scope_host
 from riskloom.functions.text import first_filled, or_empty
-from riskloom.functions.expressions import evaluate_once, with_value
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordered import along, latest_rows, position, previous, running_total
 from riskloom.operators.parallelism import fan_out
@@ -31,8 +31,11 @@ REPORT_KEY = "coalesce(IF(summary.id IN ('0', ''), NULL, summary.id), summary.lo
 
 def open_answers(answers: DataFrame, key: str, schema: str) -> DataFrame:
     """Replace each `body` by its parsed `answer`. That of a failed request, no non-empty object, is null."""
-    parsed = with_value(document("body"), lambda node: F.when(is_filled_object(node), F.try_variant_get(node, "$", schema)))
-    return evaluate_once(fan_out(answers, key), answer=parsed).drop("body")
+
+    def unless_failed(node: Column) -> Column:
+        return F.when(is_filled_object(node), F.try_variant_get(node, "$", schema))
+
+    return evaluate_once(fan_out(answers, key), answer=with_value(document("body"), unless_failed)).drop("body")
 
 
 def open_pages(pages: DataFrame) -> DataFrame:
@@ -121,7 +124,9 @@ def walk_pages(pages: DataFrame) -> DataFrame:
     """
     on_grid = pages.where(f"page_offset >= 0 AND page_offset % {PAGE_SIZE} = 0")
     landed = open_pages(on_grid).where("answer IS NOT NULL").selectExpr(
-        "program_slug", "page_offset", "request_id", "coalesce(array_size(answer.items), 0) AS items", "answer.pagination.total"
+        *("program_slug", "page_offset", "request_id"),
+        "coalesce(array_size(answer.items), 0) AS items",
+        "answer.pagination.total",
     )
     walked = along(
         latest_rows(landed, ["program_slug", "page_offset"], ["request_id"]),

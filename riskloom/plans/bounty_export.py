@@ -13,10 +13,11 @@ from riskloom.adapters import BOUNTY_CSV
 from riskloom.functions.labels import criticality_risk
 from riskloom.functions.network import scope_host
 from riskloom.functions.text import mark_line_breaks, shorten
+from riskloom.ingest.files import read_csv_export
 from riskloom.operators.conform import kept
 from riskloom.plans.bounty import described_reports
 from riskloom.schemas import FINDING, ddl
-from riskloom.sources.files import CSV_DIALECT, read_csv_export
+from riskloom.sources.files import CSV_DIALECT
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.storage.store import Table, stored
 from riskloom.storage.workspace import materialize, new_folder

@@ -36,8 +36,9 @@ LISTED = f"""(
 
 _PAIRED = f"""(
     SELECT r.*, d.fetch_id, coalesce(d.answer, r.summary) AS source
-    FROM {LISTED} r LEFT JOIN (
-        SELECT * FROM {DETAILS} QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY report_key)) d USING (report_key))"""
+    FROM {LISTED} r
+    LEFT JOIN (SELECT * FROM {DETAILS} QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY report_key)) d
+    USING (report_key))"""
 
 _RISK = f"""CASE {sql.stripped(f"lower({_text('criticity', 'cvss.criticity')})")}
     WHEN 'c' THEN 'CRITICAL' WHEN 'critical' THEN 'CRITICAL' WHEN 'h' THEN 'HIGH' WHEN 'high' THEN 'HIGH'
@@ -52,11 +53,15 @@ _EXPORT_COLUMNS = f"""
     {_prose("remediation_link", "bug_type.remediation_link", "description_html", "description")} AS solution,
     '' AS plugin_output, '' AS vpr_score"""
 
-REPORT_LISTING = f"SELECT request_id, item_no, program_slug, report_key, fetch_id, {_text('title')} AS title FROM {_PAIRED}"
+REPORT_LISTING = f"""
+SELECT request_id, item_no, program_slug, report_key, fetch_id, {_text("title")} AS title FROM {_PAIRED}
+"""
 
 PENDING_EXPORT = f"SELECT {_EXPORT_COLUMNS} FROM {_PAIRED} WHERE risk IS NOT NULL AND {_PENDING}"
 
-UNFILTERED_EXPORT = f"SELECT {_EXPORT_COLUMNS}, fetch_id IS NOT NULL AS from_detail FROM {_PAIRED} WHERE risk IS NOT NULL"
+UNFILTERED_EXPORT = f"""
+SELECT {_EXPORT_COLUMNS}, fetch_id IS NOT NULL AS from_detail FROM {_PAIRED} WHERE risk IS NOT NULL
+"""
 
 SUMMARY_EXPORT = f"SELECT {_EXPORT_COLUMNS} FROM (SELECT *, summary AS source FROM {LISTED}) WHERE risk IS NOT NULL"
 
@@ -98,7 +103,8 @@ WITH RECURSIVE landed AS (
         NULL::VARCHAR AS stop_reason
     FROM bounty_pages
     UNION ALL
-    SELECT w.program_slug, pages_used + if(size > 0, 1, 0), collected + coalesce(size, 0), if(size > 0, total, announced),
+    SELECT w.program_slug, pages_used + if(size > 0, 1, 0), collected + coalesce(size, 0),
+        if(size > 0, total, announced),
         CASE WHEN size IS NULL THEN 'failed' WHEN size = 0 THEN 'empty_page'
             WHEN collected + size >= coalesce(total, 0) THEN 'total_reached' END
     FROM walk w LEFT JOIN landed p ON p.program_slug = w.program_slug AND p.page_offset = 100 * w.pages_used

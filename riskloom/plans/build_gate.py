@@ -8,9 +8,11 @@ single sweep.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.text import ColumnOrName
+from riskloom.operators.joins import lookup
 from riskloom.operators.ordered import Measure, along, running_max, running_total
 from riskloom.plans.packages import all_entries, rated_entries
 from riskloom.schemas import RISKS, URGENT_RISKS
@@ -18,6 +20,10 @@ from riskloom.sources.tables import read_package_reports, read_table
 
 END_OF_TIME = 2**63 - 1
 
+# Inside a struct one null equals another, so "any package" is a scope like the others.
+SCOPE = "struct(product, vulnerability_id, pkg_name)"
+ANY_PACKAGE_SCOPE = "struct(product, vulnerability_id, string(NULL) AS pkg_name)"
+
 
 def gate_builds(reports: DataFrame, exemptions: DataFrame) -> DataFrame:
     """Each report's blocking, warning and exempt entries, and its verdict: 'block', 'warn' or 'pass'."""
@@ -27,7 +33,7 @@ def gate_builds(reports: DataFrame, exemptions: DataFrame) -> DataFrame:
         F.expr("count_if(urgent) AS exempt_urgent"), F.expr("count(*) AS exempt_count")
     )
 
-    def entries_with(risks):
+    def entries_with(risks: tuple[str, ...]) -> Column:
         return F.size(F.filter(all_entries()["severity"], lambda severity: F.upper(severity).isin(*risks)))
 
     totals = reports.select(
@@ -82,24 +88,20 @@ def exemption_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return exemption_uses(reports, read_table(spark, data_dir, "exemptions"))
 
 
-def _scope(package: str) -> str:
-    # In a struct a null package equals another, so "any package" is a scope like the others.
-    return f"struct(product, vulnerability_id, {package} AS pkg_name)"
-
-
-def _uses(reports: DataFrame, exemptions: DataFrame, *detail) -> DataFrame:
+def _uses(reports: DataFrame, exemptions: DataFrame, *detail: ColumnOrName) -> DataFrame:
     """The reports, or with `detail` their entries, in each scope for which there is an exemption."""
-    scoped = rated_entries(reports).selectExpr("*", f"explode(array({_scope('pkg_name')}, {_scope('string(NULL)')})) AS scope")
-    wanted = exemptions.selectExpr(f"{_scope('pkg_name')} AS scope")
-    return scoped.join(wanted, "scope", "left_semi").select("scope", "report_id", "scanned_at", *detail).distinct()
+    scoped = rated_entries(reports).withColumn("scope", F.expr(f"explode(array({SCOPE}, {ANY_PACKAGE_SCOPE}))"))
+    exempted = lookup(scoped, exemptions.selectExpr(f"{SCOPE} AS scope").distinct(), ["scope"], "left_semi")
+    return exempted.select("scope", "report_id", "scanned_at", *detail).distinct()
 
 
 def _sweep(uses: DataFrame, exemptions: DataFrame, **measures: Measure) -> DataFrame:
     """Measure along each scope's timeline, on which a period's start is `step` 1 and its end -1."""
+    end = f"coalesce(unix_micros(valid_until), {END_OF_TIME})"
     edges = exemptions.where("valid_until IS NULL OR valid_until > valid_from").selectExpr(
-        f"{_scope('pkg_name')} AS scope",
+        f"{SCOPE} AS scope",
         "exemption_id",
-        f"stack(2, unix_micros(valid_from), 1, coalesce(unix_micros(valid_until), {END_OF_TIME}), -1) AS (instant, step)",
+        f"stack(2, unix_micros(valid_from), 1, {end}, -1) AS (instant, step)",
         "false AS is_use",
     )
     uses = uses.selectExpr("*", "unix_micros(scanned_at) AS instant", "0 AS step", "true AS is_use")

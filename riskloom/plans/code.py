@@ -11,7 +11,7 @@ from riskloom.functions.evidence import block_file, block_line, cited_blocks
 from riskloom.functions.labels import is_risk
 from riskloom.functions.network import port_number
 from riskloom.functions.text import or_default
-from riskloom.operators.ingest import Ingest, raw_fields
+from riskloom.ingest.core import Ingest, raw_fields
 from riskloom.operators.ordered import first_rows
 from riskloom.plans.tool_loads import uploads_of
 from riskloom.schemas import NULL_DEFAULTS
@@ -43,8 +43,8 @@ def matched_locations(uploads: DataFrame) -> DataFrame:
     """The file and line at which each of the JSON tool's results starts."""
     return _records(uploads, CODE_JSON).select(
         "product",
-        text_at("json_record.node", "path").alias("file_path"),
-        port_number(text_at("json_record.node", "start.line")).alias("line_no"),
+        text_at("record.json.node", "path").alias("file_path"),
+        port_number(text_at("record.json.node", "start.line")).alias("line_no"),
     )
 
 

@@ -27,7 +27,8 @@ def port(cell: str) -> str:
 
 
 def cve_id(cell: str) -> str:
-    return f"CASE WHEN regexp_full_match(upper({cell}), ' *CVE-[0-9]{{4}}-[0-9]{{4,}} *') THEN trim(upper({cell}), ' ') END"
+    spelled = f"trim(upper({cell}), ' ')"
+    return f"CASE WHEN regexp_full_match({spelled}, 'CVE-[0-9]{{4}}-[0-9]{{4,}}') THEN {spelled} END"
 
 
 def score(cell: str) -> str:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.evidence import control_title
+from riskloom.functions.expressions import evaluate_once
 from riskloom.functions.labels import status_name, status_rank
 from riskloom.functions.times import utc_month
-from riskloom.functions.expressions import evaluate_once
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordered import along, following, number_rows, previous, running_total
 from riskloom.plans.lifecycle import latest_records, sightings
@@ -44,6 +44,12 @@ def control_records(records: DataFrame) -> DataFrame:
     return titled.select(*CONTROL_KEY, "scan_id", "status_rank").dropna()
 
 
+def control_results(records: DataFrame, scans: DataFrame) -> DataFrame:
+    """One row for each control, host and known scan, with the `rank` of its worst status there."""
+    results = control_records(records).groupBy(*CONTROL_KEY, "scan_id").agg(F.min("status_rank").alias("rank"))
+    return results.join(scans.select(*SCAN_ORDER), "scan_id")
+
+
 def latest_results(records: DataFrame, scans: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each control's last scan on each host, its worst `status` there, and when it last failed.
 
@@ -61,10 +67,9 @@ def latest_results(records: DataFrame, scans: DataFrame, within: Sequence[str] =
 
 def status_periods(records: DataFrame, scans: DataFrame) -> DataFrame:
     """One row for each run of scans in which a control kept its status on a host."""
-    results = control_records(records).groupBy(*CONTROL_KEY, "scan_id").agg(F.min("status_rank").alias("rank"))
-    results = results.join(scans.select(*SCAN_ORDER), "scan_id")
     # A control has at most one result per scan on a host.
     timeline = {"keys": CONTROL_KEY, "order": SCAN_ORDER, "longest": scans.count()}
+    results = control_results(records, scans)
     results = along(results, **timeline, rank_before=previous("rank"), next_at=following("scanned_at"))
     results = along(results, **timeline, period_no=running_total(F.expr("int(NOT rank <=> rank_before)")))
     return results.groupBy(*CONTROL_KEY, F.expr("int(period_no) AS period_no")).agg(
@@ -87,17 +92,21 @@ def current_statuses(records: DataFrame, scans: DataFrame) -> DataFrame:
 
     Ordering the statuses by their last result gives both, so no history has to be sorted.
     """
-    results = control_records(records).groupBy(*CONTROL_KEY, "scan_id").agg(F.min("status_rank").alias("rank"))
-    per_status = results.join(scans, "scan_id").groupBy(*CONTROL_KEY, "rank").agg(F.max(F.struct(*SCAN_ORDER)).alias("last"))
+    per_status = control_results(records, scans).groupBy(*CONTROL_KEY, "rank").agg(
+        F.max(F.struct(*SCAN_ORDER)).alias("last")
+    )
+    # The list has one element for each of the three statuses at most.
     newest_first = F.sort_array(F.collect_list(F.struct("last", "rank")), asc=False)["rank"]
     return per_status.groupBy(*CONTROL_KEY).agg(
-        status_name(F.get(newest_first, 0)).alias("status"), status_name(F.get(newest_first, 1)).alias("previous_status")
+        status_name(F.get(newest_first, 0)).alias("status"),
+        status_name(F.get(newest_first, 1)).alias("previous_status"),
     )
 
 
 def pass_rates(records: DataFrame, scans: DataFrame) -> DataFrame:
     """For each site and month, the share of controls that passed when last checked, and the rate before."""
-    month_ends = latest_results(records, scans.withColumn("scan_month", utc_month("scanned_at")), ["site", "scan_month"])
+    scans = scans.withColumn("scan_month", utc_month("scanned_at"))
+    month_ends = latest_results(records, scans, within=["site", "scan_month"])
     months = month_ends.groupBy("site", "scan_month").agg(
         F.expr("count_if(status = 'PASSED') AS passed_count"),
         F.expr("count_if(status = 'FAILED') AS failed_count"),

@@ -31,7 +31,8 @@ FROM (
         passed_count / count(*) AS pass_rate
     FROM (
         SELECT *, date_trunc('month', scanned_at)::DATE AS scan_month FROM {RESULTS}
-        QUALIFY row_number() OVER (PARTITION BY site, scan_month, host, control ORDER BY scanned_at DESC, scan_id DESC) = 1)
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY site, scan_month, host, control ORDER BY scanned_at DESC, scan_id DESC))
     GROUP BY site, scan_month)
 """
 
@@ -56,6 +57,7 @@ SELECT *, {_OPEN_COUNTS}, (SELECT count(*) FROM controls c WHERE c.host = h.host
 FROM (
     SELECT host, last(site ORDER BY scanned_at, scan_id) AS site, min(scanned_at) AS first_seen,
         max(scanned_at) AS last_seen
-    FROM (SELECT host, scan_id FROM vuln_rows UNION SELECT host, scan_id FROM audit_rows) JOIN {sql.SCANS} USING (scan_id)
+    FROM (SELECT host, scan_id FROM vuln_rows UNION SELECT host, scan_id FROM audit_rows)
+    JOIN {sql.SCANS} USING (scan_id)
     WHERE host IS NOT NULL GROUP BY host) h
 """

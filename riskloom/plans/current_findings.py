@@ -41,11 +41,13 @@ def merge_scans(store: Store, records: DataFrame, scans: DataFrame) -> None:
     nearby = id_range(scans, "scan_id")
     records = records.where(nearby).join(scans, "scan_id", "left_semi")
     merged = store.read(MERGED_SCANS)
+    unmerged = host_scans(records, scans).join(merged.where(nearby), ["host", "scan_id"], "left_anti")
     with store.begin() as commit:
-        commit.write(MERGED_SCANS, host_scans(records, scans).join(merged.where(nearby), ["host", "scan_id"], "left_anti"))
+        commit.write(MERGED_SCANS, unmerged)
         visits = commit.read(MERGED_SCANS)
-        newest = last_scans(merged.join(visits, "host", "left_semi").union(visits))
-        known = store.read(CURRENT_FINDINGS).join(visits, "host", "left_semi")
+        hosts = visits.select("host").distinct()
+        newest = last_scans(lookup(merged, hosts, ["host"], "left_semi").unionByName(visits))
+        known = lookup(store.read(CURRENT_FINDINGS), hosts, ["host"], "left_semi")
         arrived = sightings(records).join(visits, ["host", "scan_id"])
         commit.write(CURRENT_FINDINGS, _changed_findings(known, arrived, newest))
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import evaluate_once
 from riskloom.functions.identifiers import canonical_cve
 from riskloom.functions.labels import risk_name
 from riskloom.operators.components import linked_groups
-from riskloom.functions.expressions import evaluate_once
 from riskloom.operators.joins import lookup
 from riskloom.operators.set_cover import greedy_cover
 from riskloom.plans.lifecycle import latest_records
@@ -30,9 +30,12 @@ def cve_reach(records: DataFrame, reports: DataFrame) -> DataFrame:
     in_builds = rated_entries(reports).selectExpr(
         "vulnerability_id", "risk_rank", "stack(2, 'product', product, 'package', pkg_name)"
     )
-    places = with_valid_cve(on_hosts.union(in_builds)).groupBy("cve", "kind", "place").agg(F.min("risk_rank").alias("rank"))
+    sighted = with_valid_cve(on_hosts.union(in_builds))
+    places = sighted.groupBy("cve", "kind", "place").agg(F.min("risk_rank").alias("rank"))
     return places.groupBy("cve").agg(
-        *(F.expr(f"count(place) FILTER (WHERE kind = '{kind}') AS {kind}_count") for kind in ("host", "product", "package")),
+        F.expr("count(place) FILTER (WHERE kind = 'host') AS host_count"),
+        F.expr("count(place) FILTER (WHERE kind = 'product') AS product_count"),
+        F.expr("count(place) FILTER (WHERE kind = 'package') AS package_count"),
         risk_name(F.min("rank")).alias("worst_risk"),
         F.expr(
             "CASE WHEN every(kind = 'host') THEN 'network' WHEN any(kind = 'host') THEN 'both' ELSE 'packages' END"

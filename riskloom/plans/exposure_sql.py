@@ -15,7 +15,8 @@ FROM (
 WHERE id IS NOT NULL GROUP BY id
 """
 
-_CHECK_CVES = f"SELECT DISTINCT check_id AS member, {sql.cve_id('cve')} AS link FROM {sql.RATED_RECORDS} WHERE member NOTNULL"
+_CHECK_CVES = f"""
+    SELECT DISTINCT check_id AS member, {sql.cve_id("cve")} AS link FROM {sql.RATED_RECORDS} WHERE member IS NOT NULL"""
 
 CHECK_FAMILIES = f"""
 {sql.linked_groups(_CHECK_CVES)}

@@ -57,7 +57,12 @@ def episodes(records: DataFrame, scans: DataFrame) -> DataFrame:
     # Neither a host nor a finding has more rows here than there are scans.
     scan_count = scans.count()
     visits = along(
-        host_scans(records, scans), ["host"], SCAN_ORDER, scan_count, visit_no=position(), next_at=following("scanned_at")
+        host_scans(records, scans),
+        keys=["host"],
+        order=SCAN_ORDER,
+        longest=scan_count,
+        visit_no=position(),
+        next_at=following("scanned_at"),
     )
     seen = sightings(records).drop("score").join(visits, ["host", "scan_id"])
     seen = along(seen, FINDING_KEY, ["visit_no"], scan_count, sighting_no=position())
@@ -75,9 +80,9 @@ def episodes(records: DataFrame, scans: DataFrame) -> DataFrame:
 
 def numbered_episodes(records: DataFrame, scans: DataFrame) -> DataFrame:
     """`episodes` with an `episode_no` per finding; above 1, the finding has come back."""
-    return along(episodes(records, scans), FINDING_KEY, ["opened_at", "first_scan_id"], scans.count(), episode_no=position()).withColumn(
-        "episode_no", F.expr("int(episode_no)")
-    )
+    order = ["opened_at", "first_scan_id"]
+    numbered = along(episodes(records, scans), FINDING_KEY, order, scans.count(), episode_no=position())
+    return numbered.withColumn("episode_no", F.expr("int(episode_no)"))
 
 
 def finding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +122,25 @@ def scan_to_scan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_changes(*read_tables(spark, data_dir, "vuln_rows", "scans"))
 
 
+def reratings(records: DataFrame, scans: DataFrame) -> DataFrame:
+    """Each scan that rates a finding differently from the last scan that held it, and whether it got worse."""
+    seen = sightings(records).drop("score").join(scans.select(*SCAN_ORDER), "scan_id")
+    seen = along(seen, FINDING_KEY, SCAN_ORDER, scans.count(), previous_rank=previous("risk_rank"))
+    return seen.where("risk_rank != previous_rank").select(
+        *FINDING_KEY,
+        "scan_id",
+        "scanned_at",
+        risk_name("previous_rank").alias("previous_risk"),
+        risk_name("risk_rank").alias("risk"),
+        F.expr("risk_rank < previous_rank AS escalated"),
+    )
+
+
+def risk_reratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the changes of a finding's risk, which its deadline and episode, fixed at opening, do not show."""
+    return reratings(*read_tables(spark, data_dir, "vuln_rows", "scans"))
+
+
 def overdue(records: DataFrame, scans: DataFrame) -> DataFrame:
     """The open episodes whose deadline lies before the newest scan. Reopening restarts the clock."""
     now = scans.select(F.max("scanned_at")).scalar()
@@ -140,7 +164,8 @@ def fix_times(all_episodes: DataFrame) -> DataFrame:
     # Quantiles are read off running counts, since an exact percentile aggregate holds its whole group in memory.
     ranked = along(durations, group, ["days"], reached=running_total("closed"))
     totals = ranked.groupBy(*group).agg(F.expr("sum(closed) AS closed_count"), F.expr("sum(open) AS open_count"))
-    return ranked.join(totals, group).groupBy(*totals.columns).agg(
+    # There are four totals per calendar month.
+    return ranked.join(F.broadcast(totals), group).groupBy(*totals.columns).agg(
         F.expr("try_divide(sum(days * closed), closed_count) AS mean_days"),
         F.expr("min(days) FILTER (WHERE 2 * reached >= closed_count) AS median_days"),
         F.expr("min(days) FILTER (WHERE 10 * reached >= 9 * closed_count) AS p90_days"),
@@ -154,8 +179,8 @@ def time_to_fix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_backlog(all_episodes: DataFrame, scans: DataFrame) -> DataFrame:
     """Episodes opened, closed and left open in every week that the scans span, for each risk."""
-    span = scans.agg(F.sequence(utc_week(F.min("scanned_at")), utc_week(F.max("scanned_at")), F.expr("INTERVAL 7 DAYS")))
-    calendar = span.toDF("weeks").select(F.explode("weeks").alias("week_start"))
+    mondays = F.sequence(utc_week(F.min("scanned_at")), utc_week(F.max("scanned_at")), F.expr("INTERVAL 7 DAYS"))
+    calendar = scans.agg(mondays.alias("mondays")).select(F.explode("mondays").alias("week_start"))
     calendar = calendar.withColumn("risk", F.explode(F.lit(list(RISKS)))).selectExpr("*", "0 AS opened", "0 AS closed")
     moves = all_episodes.selectExpr("risk", "stack(2, opened_at, 1, 0, closed_at, 0, 1) AS (moved_at, opened, closed)")
     moves = moves.where("moved_at IS NOT NULL").select(utc_week("moved_at"), "risk", "opened", "closed")

@@ -43,6 +43,13 @@ LEFT JOIN counts n ON n.host = v.host AND n.scan_id = v.scan_id
 LEFT JOIN counts p ON p.host = v.host AND p.scan_id = v.previous_scan_id
 """
 
+RERATINGS = f"""
+SELECT host, port, name, scan_id, scanned_at,
+    lag(risk) OVER (PARTITION BY host, port, name ORDER BY scanned_at, scan_id) AS previous_risk, risk,
+    {sql.rank("risk")} < {sql.rank("previous_risk")} AS escalated
+FROM {_SIGHTINGS} QUALIFY risk <> previous_risk
+"""
+
 OVERDUE = f"""
 SELECT host, port, name, risk, opened_at, due_at, (epoch_us(newest) - epoch_us(due_at)) // {sql.DAY} AS days_overdue
 FROM (

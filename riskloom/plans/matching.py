@@ -16,7 +16,7 @@ from riskloom.adapters import CODE_CSV, CODE_JSON, CONTAINER_JSON, DEPENDENCY_JS
 from riskloom.functions.identifiers import canonical_cve
 from riskloom.functions.labels import is_risk, risk_name, risk_rank
 from riskloom.functions.text import ColumnOrName, capture, first_filled
-from riskloom.operators.ingest import Ingest
+from riskloom.ingest.core import Ingest
 from riskloom.operators.joins import lookup
 from riskloom.plans.bounty_export import triage_reports
 from riskloom.schemas import NULL_DEFAULTS
@@ -45,8 +45,8 @@ def title_key(name: ColumnOrName) -> Column:
 def address_names(web_records: DataFrame) -> DataFrame:
     """The addresses that only ever served one host, with its name. Shared addresses identify nothing."""
     served = web_records.select("host_ip", "host").distinct().select("host_ip", host_key("host").alias("name"))
-    names = served.groupBy(F.col("host_ip").alias("asset")).agg(F.min("name").alias("alias"), F.max("name").alias("other"))
-    return names.where("alias = other").drop("other")
+    names = served.groupBy("host_ip").agg(F.min("name").alias("first"), F.max("name").alias("last"))
+    return names.where("first = last").selectExpr("host_ip AS asset", "first AS alias")
 
 
 def match_findings(findings: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -60,9 +60,10 @@ def match_findings(findings: DataFrame, aliases: DataFrame) -> DataFrame:
     reported = findings.where(is_risk("risk")).groupBy("tool", "product", "host", "cve", "name").agg(
         F.min(risk_rank("risk")).alias("rank"), F.count("*").alias("sightings")
     )
+    product = F.concat(F.lit("product:"), "product")
     keyed = reported.withColumns(
         {
-            "asset": F.when(tool.isin(*PRODUCT_TOOLS), F.concat(F.lit("product:"), "product")).otherwise(host_key("host")),
+            "asset": F.when(tool.isin(*PRODUCT_TOOLS), product).otherwise(host_key("host")),
             "cve": canonical_cve("cve"),
             "title": F.when(tool.isin(*PACKAGE_TOOLS), title_key("cve")).otherwise(title_key("name")),
         }
@@ -71,7 +72,8 @@ def match_findings(findings: DataFrame, aliases: DataFrame) -> DataFrame:
     keyed = materialize(keyed.drop("alias", "product", "host")).where("asset IS NOT NULL")
 
     titled = keyed.groupBy("asset", "title").agg(F.min("cve").alias("cve_of_title"))
-    resolved = lookup(keyed, titled, ["asset", "title"], "left").withColumn("weakness", F.coalesce("cve", "cve_of_title", "title"))
+    resolved = lookup(keyed, titled, ["asset", "title"], "left")
+    resolved = resolved.withColumn("weakness", F.coalesce("cve", "cve_of_title", "title"))
     per_tool = resolved.where("weakness IS NOT NULL").groupBy("asset", "weakness", "tool").agg(
         F.min("name").alias("name"), F.min("rank").alias("rank"), F.sum("sightings").alias("sightings")
     )

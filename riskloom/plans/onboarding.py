@@ -31,19 +31,21 @@ class Clues:
     weight_of_values: float
 
 
+_RISK_WORD = "(?i)" + "|".join([*SEVERITY_RISKS, *INFORMATIONAL_LABELS])
+_STATUS_WORD = "(?i)" + "|".join([*STATUSES, *RESULT_STATUSES])
+_HOST_OR_URL = r"(\w+://)?[\w-]++(\.[\w-]++)*+([:/]\S*)?"
+
 CLUES = {
     "cve": Clues("cve|vuln.*id|advisory", f"(?i) *{CVE_PATTERN} *", 0.7),
-    "risk": Clues("risk|severity|rating|impact|critical", "(?i)" + "|".join([*SEVERITY_RISKS, *INFORMATIONAL_LABELS]), 0.7),
-    "host": Clues(
-        "host|address|target|server|system|asset|point|url|image", r"(\w+://)?[\w-]++(\.[\w-]++)*+(?<![0-9]\.[0-9])([:/]\S*)?", 0.4
-    ),
+    "risk": Clues("risk|severity|rating|impact|critical", _RISK_WORD, 0.7),
+    "host": Clues("host|address|target|server|system|asset|end.?point|url|image", _HOST_OR_URL, 0.4),
     "port": Clues(r"(?<![a-z])port|line\z", "[0-9]{1,5}", 0.4),
     "name": Clues("name|title|issue|summary|check.?id", r"(?=.*\p{L})[^\n]{4,120}", 0.4),
     "description": Clues("descr|detail|note|background|message", r"(?s).{60,}", 0.4),
-    "remediation": Clues("fix|solution|remed|recommend|advice|step|mitigat", r"(?s).*\w.*", 0.2),
-    "evidence": Clues("evidence|output|proof|result|value|request", r"(?s).*\w\W+\w.*", 0.3),
+    "remediation": Clues("fix|solution|remed|recommend|advice|step|mitigat", r"(?s)\W*+\w.*", 0.2),
+    "evidence": Clues("evidence|output|proof|result|value|request", r"(?s)\W*+\w++\W++\w.*", 0.3),
     "vpr_score": Clues("score|vpr|cvss|priority", r"10(\.0+)?|[0-9]\.[0-9]+", 0.6),
-    "status": Clues("status|result|outcome", "(?i)" + "|".join([*STATUSES, *RESULT_STATUSES]), 0.7),
+    "status": Clues("status|result|outcome", _STATUS_WORD, 0.7),
 }
 
 
@@ -51,9 +53,10 @@ def profile_fields(values: DataFrame) -> DataFrame:
     """For each field: how many of its values fit each output field's clues, and what cleaning they need."""
     # Values repeat a lot, so each distinct one is tested once and weighted.
     distinct = values.groupBy("adapter", "file_format", "source_field", "value").count()
+    filled = F.expr("sum(count) FILTER (WHERE value IS NOT NULL)")
 
     def share(test: Column) -> Column:
-        return F.zeroifnull(F.try_divide(F.sum(F.when(test, F.col("count"))), F.expr("sum(count * int(value IS NOT NULL))")))
+        return F.zeroifnull(F.sum(F.when(test, F.col("count"))) / filled)
 
     value = F.col("value")
     return distinct.groupBy("adapter", "file_format", "source_field").agg(
@@ -76,7 +79,7 @@ def suggest_mappings(uploads: DataFrame) -> DataFrame:
     proposals = profile_fields(field_values(uploads)).select("*", F.inline(F.array(F.greatest(*map(_proposal, CLUES)))))
     convincing = proposals.where(F.col("confidence") >= MIN_CONFIDENCE)
     chosen = first_rows(convincing, [*tool, "target_field"], [F.desc("confidence"), "source_field"], 1, "choice")
-    chosen = chosen.select(*tool, "target_field", "source_field", "confidence", _transformations().alias("transformations"))
+    chosen = chosen.withColumn("transformations", _transformations())
 
     # A tool has at most one row per output field here; one whose fields all failed is kept by its own row.
     candidates = chosen.unionByName(proposals.select(*tool), allowMissingColumns=True)
@@ -97,8 +100,10 @@ def field_mapping_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
     suggestions = suggest_mappings(uploads.join(catalog.where("source_headers IS NULL"), "adapter", "left_anti"))
-    declared = catalog.select("adapter", "source_headers.*").unpivot("adapter", list(SOURCE_FIELDS), "target_field", "declared_field")
-    return suggestions.join(declared, ["adapter", "target_field"], "left").select(*suggestions.columns, "declared_field")
+    headers = catalog.select("adapter", "source_headers.*")
+    declared = headers.unpivot("adapter", list(SOURCE_FIELDS), "target_field", "declared_field")
+    compared = suggestions.join(declared, ["adapter", "target_field"], "left")
+    return compared.select(*suggestions.columns, "declared_field")
 
 
 def _proposal(target: str) -> Column:

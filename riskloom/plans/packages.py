@@ -44,7 +44,8 @@ def rank_upgrades(reports: DataFrame) -> DataFrame:
 
     `upgrade_to` is the highest of the versions that fix something, so moving to it fixes everything.
     """
-    latest = reports.groupBy("product", "category").agg(F.max_by("report_id", F.struct(*BUILD_ORDER)).alias("report_id"))
+    newest_id = F.max_by("report_id", F.struct(*BUILD_ORDER))
+    latest = reports.groupBy("product", "category").agg(newest_id.alias("report_id"))
     fixable = rated_entries(reports.join(latest, "report_id", "left_semi")).where(
         "pkg_name != '' AND vulnerability_id != '' AND fixed_version != ''"
     )

@@ -25,7 +25,8 @@ SELECT *, (row_number() OVER (PARTITION BY product ORDER BY {sql.rank("worst_ris
     AS priority_no
 FROM (
     SELECT product, pkg_name,
-        last(fixed_version ORDER BY regexp_extract_all(fixed_version, '[0-9]+')::HUGEINT[], fixed_version) AS upgrade_to,
+        last(fixed_version ORDER BY regexp_extract_all(fixed_version, '[0-9]+')::HUGEINT[], fixed_version)
+            AS upgrade_to,
         count(DISTINCT vulnerability_id) AS fix_count, {sql.worst("severity")} AS worst_risk
     FROM {RATED_ENTRIES}
     WHERE pkg_name <> '' AND vulnerability_id <> '' AND fixed_version <> '' AND report_id IN (

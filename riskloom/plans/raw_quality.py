@@ -36,7 +36,7 @@ def rule_violations(records: DataFrame) -> DataFrame:
         "cve": malformed_cve(),
         "vpr_score": malformed_score(),
     }
-    cells = (F.when(test, F.struct(F.lit(name).alias("field_name"), F.col(name).alias("cell"))) for name, test in broken.items())
+    cells = (F.when(test, F.expr(f"struct('{name}' AS field_name, {name} AS cell)")) for name, test in broken.items())
     violations = records.select("scan_id", "record_no", F.inline(F.array(*cells)))
     return violations.where("field_name IS NOT NULL").distinct()
 
@@ -87,4 +87,5 @@ def raw_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_table(reports: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-    return reduce(DataFrame.union, (report.select(F.lit(table).alias("source_table"), "*") for table, report in reports))
+    named = (report.select(F.lit(table).alias("source_table"), "*") for table, report in reports)
+    return reduce(DataFrame.union, named)

@@ -64,9 +64,10 @@ class ScanHistory:
             commit.write_together([self.table, self.rejects], self._conform(fresh.distinct()))
 
     def set_aside_unmatched(self, store: Store, records: DataFrame, scans: DataFrame) -> None:
-        orphans = records.join(scans, "scan_id", "left_anti")
-        content = F.to_json(F.struct(*self.cells.values())).alias("content")
-        store.replace(self.unmatched, orphans.select(*RECORD_KEY, F.lit("unknown_scan").alias("reason"), content).distinct())
+        orphans = records.join(scans, "scan_id", "left_anti").withColumns(
+            {"reason": F.lit("unknown_scan"), "content": F.to_json(F.struct(*self.cells.values()))}
+        )
+        store.replace(self.unmatched, orphans.select(*self.unmatched.columns).distinct())
 
     def _conform(self, records: DataFrame) -> DataFrame:
         cells = {field: F.col(column) for field, column in self.cells.items()}
@@ -82,10 +83,14 @@ class ScanHistory:
 
 
 FINDING_HISTORY = ScanHistory("finding_history", VULN_CSV, EXPORT_HEADERS)
-CHECK_HISTORY = ScanHistory("check_history", COMPLIANCE_CSV, {field: name.lower() for field, name in AUDIT_HEADERS.items()})
+CHECK_HISTORY = ScanHistory(
+    "check_history", COMPLIANCE_CSV, {field: header.lower() for field, header in AUDIT_HEADERS.items()}
+)
 
 
-def scheduled_scan_load(spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 2) -> DataFrame:
+def scheduled_scan_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 2
+) -> DataFrame:
     """Load network scans in the batches in which they arrived, and return the history of findings."""
     records, scans = read_tables(spark, data_dir, "vuln_rows", "scans")
     store = Store(spark, store_dir)

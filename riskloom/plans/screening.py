@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.adapters import BOUNTY_CSV, CHECK_ADAPTERS, CODE_CSV, CODE_JSON, FINDING_ADAPTERS
-from riskloom.operators.ingest import ACCEPTED, Ingest
+from riskloom.ingest.core import ACCEPTED, Ingest
+from riskloom.ingest.store import QUARANTINE, REJECTS
+from riskloom.operators.joins import lookup
 from riskloom.operators.validation import validate_checks, validate_findings
 from riskloom.schemas import CHECK, FINDING
-from riskloom.sources.tables import read_tables
+from riskloom.sources.tables import read_table, read_tables
 from riskloom.storage.store import stored
-from riskloom.storage.uploads import QUARANTINE, REJECTS
 from riskloom.storage.workspace import materialize
 
 
@@ -38,6 +39,25 @@ def upload_screening(spark: SparkSession, data_dir: str, store_dir: str | None =
     return screened.selectExpr("upload_id", "declared_adapter AS adapter", "verdict")
 
 
+def repeated_files(uploads: DataFrame) -> DataFrame:
+    """Each upload that repeats an earlier one of the same product and adapter, with that original.
+
+    Files are compared by their SHA-256 digest, so no body is shuffled. Files without content are left out.
+    """
+    same_file = ["product", "adapter", "digest"]
+    files = uploads.where("body != ''").withColumn("digest", F.sha2("body", 256))
+    files = materialize(files.select(*same_file, "upload_id", "received_at"))
+    originals = files.groupBy(*same_file).agg(F.expr("min(struct(received_at, upload_id)) AS original"))
+    return lookup(files, originals, same_file).where("upload_id != original.upload_id").selectExpr(
+        "upload_id", "product", "adapter", "original.upload_id AS original_upload_id"
+    )
+
+
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find reports that were sent again under a new id, whose findings the store therefore holds twice."""
+    return repeated_files(read_table(spark, data_dir, "uploads"))
+
+
 def rejected_records(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write every record that is dropped from an accepted file to a reject table; return label and reason."""
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")

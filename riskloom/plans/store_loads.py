@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.adapters import FINDING_ADAPTERS
-from riskloom.operators.ingest import Ingest
+from riskloom.ingest.core import Ingest
+from riskloom.ingest.store import CHECKS, FINDINGS, UploadStore
 from riskloom.schemas import CHECK, FINDING, URGENT_RISKS
 from riskloom.sources.arrivals import arrival_batches
 from riskloom.sources.tables import read_tables
 from riskloom.storage.store import Store, Table
-from riskloom.storage.uploads import CHECKS, FINDINGS, UploadStore
 
 # The current report of each product and tool: its findings, and a row with record_no 0 for the report
 # itself, which keeps the place of a report that found nothing.

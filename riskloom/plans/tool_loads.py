@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from riskloom import adapters
 from riskloom.adapters.spec import Adapter
-from riskloom.operators.ingest import Ingest
+from riskloom.ingest.core import Ingest
+from riskloom.ingest.store import CHECKS, FINDINGS, UploadStore
 from riskloom.schemas import FINDING
 from riskloom.sources.tables import read_table
-from riskloom.storage.uploads import CHECKS, FINDINGS, UploadStore
 
 
 def uploads_of(uploads: DataFrame, adapter: Adapter, catalog: DataFrame | None = None) -> DataFrame:

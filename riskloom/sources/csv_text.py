@@ -37,8 +37,11 @@ def cells(record: ColumnOrName) -> Column:
 
 def cells_at(record: ColumnOrName, places: ColumnOrName) -> Column:
     """The values at an array of places, counted from 0; null where the record has no such cell."""
-    picked = with_value(_written_cells(record), lambda written: F.transform(places, lambda place: F.get(written, place)))
-    return F.transform(picked, _cell_value)
+
+    def pick(written: Column) -> Column:
+        return F.transform(places, lambda place: F.get(written, place))
+
+    return F.transform(with_value(_written_cells(record), pick), _cell_value)
 
 
 def header(body: ColumnOrName) -> Column:

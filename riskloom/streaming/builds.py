@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.labels import is_risk
+from riskloom.operators.joins import lookup
 from riskloom.operators.ordered import first_rows
 from riskloom.plans.packages import BUILD_ORDER, all_entries
 from riskloom.sources.tables import package_report_schema, stream_table
@@ -37,9 +38,11 @@ def merge_reports(store: Store, reports: DataFrame) -> None:
     key = list(BUILD_COMPARISONS.key)
     rated = F.filter(all_entries(), lambda entry: is_risk(entry["severity"]) & (entry["vulnerability_id"] != ""))
     arrived = reports.select(*key, *BUILD_ORDER, F.array_distinct(rated["vulnerability_id"]).alias("ids"))
-    known = store.read(BUILD_COMPARISONS).join(reports, key, "left_semi").select(*key, F.inline("builds"))
+    affected = lookup(store.read(BUILD_COMPARISONS), reports.select(*key).distinct(), key, "left_semi")
+    known = affected.select(*key, F.inline("builds"))
     latest = first_rows(arrived.union(known).distinct(), key, [F.desc(name) for name in BUILD_ORDER], 2, "recency")
-    paired = latest.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*BUILD_ORDER, "ids")), asc=False).alias("builds"))
+    builds = F.sort_array(F.collect_list(F.struct(*BUILD_ORDER, "ids")), asc=False)
+    paired = latest.groupBy(*key).agg(builds.alias("builds"))
     sets = paired.selectExpr("*", "builds[0].ids AS now", "coalesce(get(builds, 1).ids, array()) AS before")
     comparisons = sets.selectExpr(
         *key,

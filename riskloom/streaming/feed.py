@@ -12,6 +12,9 @@ from riskloom.sources.tables import stream_table
 from riskloom.storage.store import Store, Table
 from riskloom.streaming.runner import start_upserts
 
+# A session setting such as '30 days', for feeds that are known not to redeliver a line after that long.
+COPY_HORIZON = "spark.riskloom.copyHorizon"
+
 LATE_AFTER = HOUR
 RUN_GAP = 30 * MINUTE
 
@@ -126,4 +129,12 @@ def stream_agent_runs(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 def _once(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(["line_id"])
+    """Drop copies of lines seen before: ever, or within the interval that `COPY_HORIZON` names.
+
+    The horizon bounds the state. It runs on processing time, so a line is never dropped for being late.
+    """
+    horizon = lines.sparkSession.conf.get(COPY_HORIZON, None)
+    if horizon is None:
+        return lines.dropDuplicates(["line_id"])
+    stamped = lines.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", horizon)
+    return stamped.dropDuplicatesWithinWatermark(["line_id"]).drop("processed_at")

@@ -23,7 +23,8 @@ SELECT agent, min(emitted_at) AS run_start, max(emitted_at) AS run_end, count(*)
 FROM (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY agent ORDER BY emitted_at) AS run
     FROM (
-        SELECT *, emitted_at > lag(emitted_at) OVER (PARTITION BY agent ORDER BY emitted_at) + INTERVAL 30 MINUTE AS starts
+        SELECT *,
+            emitted_at > lag(emitted_at) OVER (PARTITION BY agent ORDER BY emitted_at) + INTERVAL 30 MINUTE AS starts
         FROM {LINES}))
 GROUP BY agent, run
 """
@@ -40,7 +41,8 @@ SELECT product, category, report_id, previous_report_id, len(ids) AS open_count,
     len(ids) - len(list_intersect(ids, earlier)) AS introduced_count,
     len(earlier) - len(list_intersect(ids, earlier)) AS resolved_count
 FROM (
-    SELECT product, category, report_id, coalesce(found, []) AS ids, lead(report_id) OVER newest_first AS previous_report_id,
+    SELECT product, category, report_id, coalesce(found, []) AS ids,
+        lead(report_id) OVER newest_first AS previous_report_id,
         coalesce(lead(found) OVER newest_first, []) AS earlier
     FROM {REPORTS} LEFT JOIN (
         SELECT report_id, list(DISTINCT vulnerability_id) AS found

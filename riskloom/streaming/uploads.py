@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators.ingest import Ingest
+from riskloom.ingest.core import Ingest
+from riskloom.ingest.store import CHECKS, FINDINGS, QUARANTINE, UploadStore
 from riskloom.sources.arrivals import arrival_batches
 from riskloom.sources.tables import read_tables, stream_table
-from riskloom.storage.uploads import CHECKS, FINDINGS, QUARANTINE, UploadStore
 from riskloom.storage.workspace import new_folder
 from riskloom.streaming.runner import start_batches
 

@@ -11,15 +11,18 @@ import json
 from random import Random
 from xml.sax.saxutils import escape
 
+from riskloom.sources.tables import SCHEMAS
 from tests.helpers import at
 
 RISKS = ["Critical", "HIGH", "high", "Medium", "MEDIUM", "low", "LOW", "CRITICAL", "None", "High ", "Note", "", None]
 STATUSES = ["PASSED", "FAILED", "WARNING", "failed", "Passed", "FAILED", "ERROR", "None", "", None]
-HOSTS = ["gateway.edge-shared.example"] * 4 + ["a.example", "A.example", "10.0.0.1", " pad ", "é", "😀", "\uffee", "", None]
+HOT_HOST = "gateway.edge-shared.example"
+HOSTS = [*[HOT_HOST] * 4, "a.example", "A.example", "10.0.0.1", " pad ", "é", "😀", "\uffee", "", None]
 PORTS = ["443", "443", " 22 ", "+22", "0022", "-1", "70000", "443.0", "22\n", "\t22", "٤٤٣", "9" * 20, "n/a", "", None]
 NAMES = ["Weak cipher", "Weak cipher", "weak cipher", "Open redirect", "😀 flood", "\uffee", "", None]
 CVES = [*(f"CVE-2099-{n}" for n in range(1000, 1012)), " cve-2099-1000 ", "CVE-2099-1001\n", "CVE-99-1", "", None]
 SCORES = ["7.5", "10", "0", "3.25", "11.5", "7,5", "N/A", ".5", "5.", "5\n", "", None]
+VERSIONS = ["1.9.4", "1.10.0", "1.10", "1.010", "1.10.2-r2", "1.9.4, 2.0.1", f"1.{'9' * 25}", "latest", "", None]
 TEXTS = [
     "plain",
     "two\nlines",
@@ -58,7 +61,7 @@ EVIDENCE = [
     "line: 5",
     None,
 ]
-URLS = ["https://a.example:8443/x", "a.example/y?t=1:30", "HTTP://A.example", f"http://b:{'9' * 20}", "https://", "", None]
+URLS = ["https://a.example:8443/x", "a.example/y?t=1:30", "HTTP://A.example", f"b:{'9' * 20}", "http://", "", None]
 SCOPES = [*URLS, " https:\\/\\/c.example\\/ ", "*.a.example", "App für d.example (beta)", "htthttps://p://e.example"]
 NO_OBJECTS = [None, "", " \n", "[]", "7", '"text"', "null", '{"cut": "of', '{"a": 1} x', '{"a": 1}]', "{}, {}"]
 
@@ -78,18 +81,35 @@ BUILT_IN = {
     "benchmark_csv": "Compliance",
     "multi_format": "VA",
 }
-OWN_HEADERS = {"risk": "Level", "host": "End-Point", "name": 'A "b", c', "description": "Notes (x)", "remediation": "a.b"}
+OWN_HEADERS = {"risk": "Level", "host": "End-Point", "name": 'A "b", c', "description": "Is (x)", "remediation": "a.b"}
 MAPPED = {
-    "mapped full/1": ("DAST", {**OWN_HEADERS, "cve": "Id", "port": "Port", "evidence": "Notes (x)", "vpr_score": "Pts"}),
+    "mapped full/1": ("DAST", {**OWN_HEADERS, "cve": "Id", "port": "Port", "evidence": "Is (x)", "vpr_score": "Pts"}),
     "mapped_short": ("VA", {**OWN_HEADERS, "name": None}),
     "mapped_policy": ("Compliance", {**OWN_HEADERS, "port": "Port", "status": "State"}),
 }
 
+# The values under each header of each tool's CSV files.
+EXPORT_COLUMNS = dict(zip(EXPORT, POOLS))
+CSV_COLUMNS = {
+    "vuln_csv": EXPORT_COLUMNS,
+    "bounty_csv": EXPORT_COLUMNS,
+    "code_csv": {**EXPORT_COLUMNS, "Plugin Output": EVIDENCE},
+    "compliance_csv": {**EXPORT_COLUMNS, "Risk": STATUSES, "Description": AUDIT_TEXTS},
+    "benchmark_csv": {
+        "Benchmark": ["Base (a) (db01)", "Base (a) x", "(x))", "()", "Base (db\n01)", "Base (a)\n", None],
+        "Rule Title": NAMES,
+        "Result": ["Pass", "Fail", "Manual", "pass", None],
+        "Severity": RISKS,
+    },
+    "multi_format": dict(zip([*FIELDS[:-1], "VPR-Score"], POOLS)),
+}
+MAPPED_COLUMNS = dict(zip(OWN_HEADERS.values(), [RISKS, HOSTS, NAMES, TEXTS, TEXTS]))
+MAPPED_COLUMNS |= {"Id": CVES, "Port": PORTS, "Pts": SCORES, "State": STATUSES}
+
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     maker = Maker(seed)
-    tables = ("adapters", "uploads", "scans", "vuln_rows", "audit_rows", "web_rows", "package_reports")
-    return {name: getattr(maker, name)() for name in (*tables, "exemptions", "feed_lines", "bounty_pages", "bounty_details")}
+    return {name: getattr(maker, name)() for name in SCHEMAS}
 
 
 class Maker(Random):
@@ -100,6 +120,9 @@ class Maker(Random):
         """Like `draw`, with a few keys left out."""
         return {name: value for name, value in self.draw(**pools).items() if self.random() < 0.85}
 
+    def mostly(self, value):
+        return value if self.random() < 0.9 else None
+
     def several(self, make) -> list | None:
         size = self.choice([None, 0, 1, 2, 4, 6, 8])
         return None if size is None else [make() for _ in range(size)]
@@ -115,48 +138,53 @@ class Maker(Random):
         return self.sample(rows, len(rows))
 
     def records(self, count: int, **pools) -> list[dict]:
-        return self.redelivered([{"scan_id": self.randrange(42), "record_no": n, **self.draw(**pools)} for n in range(count)])
+        rows = [{"scan_id": self.randrange(42), "record_no": number, **self.draw(**pools)} for number in range(count)]
+        return self.redelivered(rows)
 
     def adapters(self):
         entries = {**{name: (category, None) for name, category in BUILT_IN.items()}, **MAPPED}
         return [
-            {"adapter": name, "plugin_type": kind if kind == "Compliance" else "VAPT", "category": kind, "source_headers": own}
-            for name, (kind, own) in entries.items()
+            {
+                "adapter": name,
+                "plugin_type": "Compliance" if category == "Compliance" else "VAPT",
+                "category": category,
+                "source_headers": headers,
+            }
+            for name, (category, headers) in entries.items()
         ]
 
     def scans(self):
-        pools = {"site": "xxyz", "scan_kind": ["vulnerability", "web"], "cadence": ["daily", "weekly", "monthly", "Daily", None]}
-        return [{"scan_id": n, "scanned_at": self.day(), "received_at": self.day(), **self.draw(**pools)} for n in range(40)]
+        def scan(number):
+            plan = self.draw(site="xxyz", scan_kind="vw", cadence=["daily", "weekly", "monthly", "Daily", None])
+            return {"scan_id": number, "scanned_at": self.day(), "received_at": self.day(), **plan}
+
+        return [*map(scan, range(40)), {**scan(99), "scanned_at": at(days=105)}]
 
     def vuln_rows(self):
         cells = dict(zip([*FIELDS[:6], "solution", "plugin_output", "vpr_score"], POOLS))
-        rows = self.records(1500, cvss=SCORES, **cells)
-        return [{**row, "check_id": None if row["record_no"] % 9 == 0 else str(row["record_no"] // 2 % 400)} for row in rows]
+        return self.records(1500, check_id=[*map(str, range(400)), *[None] * 40], cvss=SCORES, **cells)
 
     def audit_rows(self):
         return self.records(900, host=HOSTS, port=PORTS, risk=STATUSES, description=AUDIT_TEXTS, solution=TEXTS)
 
     def web_rows(self):
-        prose = dict.fromkeys(["issue_background", "issue_detail", "remediation_background", "remediation_detail"], TEXTS)
+        prose = {f"{topic}_{part}": TEXTS for topic in ("issue", "remediation") for part in ("background", "detail")}
         hosts = [*SCOPES, *(f"https://w{n}.example" for n in range(90))]
         addresses = [None, "", *(f"10.1.0.{n}" for n in range(90))]
         return self.records(120, name=NAMES, severity=RISKS, host=hosts, host_ip=addresses, request=TEXTS, **prose)
 
     def package_reports(self):
-        versions = ["1.9.4", "1.10.0", "1.10", "1.010", "1.10.2-r2", "1.9.4, 2.0.1", f"1.{'9' * 25}", "latest", "", None]
-
         def entry():
-            fields = self.draw(
-                vulnerability_id=CVES[9:], pkg_name=NAMES, fixed_version=versions, severity=RISKS, title=NAMES, description=TEXTS
-            )
-            return fields if self.random() < 0.95 else None
+            fields = self.draw(vulnerability_id=CVES[9:], pkg_name=NAMES, fixed_version=VERSIONS, severity=RISKS)
+            return self.mostly(fields | self.draw(title=NAMES, description=TEXTS))
 
         def result():
-            return {"target": self.choice(HOSTS), "vulnerabilities": self.several(entry)} if self.random() < 0.9 else None
+            return self.mostly({"target": self.choice(HOSTS), "vulnerabilities": self.several(entry)})
 
         def report(number):
             times = {"scanned_at": self.day(), "received_at": self.day()}
-            return {"report_id": number, "results": self.several(result), **times, **self.draw(product="ppppqrst", category="AB")}
+            origin = self.draw(product="ppppqrst", category="AB")
+            return {"report_id": number, "results": self.several(result), **times, **origin}
 
         return self.redelivered([report(number) for number in range(70)])
 
@@ -210,7 +238,7 @@ class Maker(Random):
 
     def bounty_pages(self):
         def page(number):
-            items = self.several(lambda: self.bounty_report() if self.random() < 0.95 else None)
+            items = self.several(lambda: self.mostly(self.bounty_report()))
             body = self.answer(self.some(items=[items], pagination=[self.some(total=[0, 5, 12, 40, 40, 40, None])]))
             place = self.draw(program_slug="aaaabcdefghijklm", page_offset=[0, 0, 0, 100, 100, 200, 300, 50, -100])
             return {"request_id": number, "fetched_at": self.minute(), "body": body, **place}
@@ -218,11 +246,11 @@ class Maker(Random):
         return [page(number) for number in range(150)]
 
     def bounty_details(self):
-        keys = [*map(str, range(20)), "#1", ""]
-        return [
-            {"fetch_id": n, "report_key": self.choice(keys), "fetched_at": self.minute(), "body": self.answer(self.bounty_report())}
-            for n in range(90)
-        ]
+        def detail(number):
+            request = {"report_key": self.choice([*map(str, range(20)), "#1", ""]), "fetched_at": self.minute()}
+            return {"fetch_id": number, "body": self.answer(self.bounty_report()), **request}
+
+        return [detail(number) for number in range(90)]
 
     def uploads(self):
         def upload(number):
@@ -230,9 +258,9 @@ class Maker(Random):
             media_types, body = self.report_file(adapter)
             if self.random() < 0.15:
                 body = self.choice([body[: len(body) // 2].rstrip("\r"), body + " junk", "\u00a0\n", *NO_OBJECTS[:7]])
-            media_type = self.choice(media_types if self.random() < 0.9 else ["TEXT/CSV", "csv", "json", "text/xml", None])
-            origin = {"adapter": adapter, "product": self.choice("ppq"), "file_name": "report", "received_at": self.day()}
-            return {"upload_id": number, "media_type": media_type, "body": body, **origin}
+            media_type = self.choice(self.mostly(media_types) or ["TEXT/CSV", "csv", "json", "text/xml", None])
+            file = {"file_name": "report", "media_type": media_type, "body": body, "received_at": self.day()}
+            return {"upload_id": number, "adapter": adapter, "product": self.choice("ppq"), **file}
 
         return [upload(number) for number in range(500)]
 
@@ -240,24 +268,14 @@ class Maker(Random):
         if adapter == "web_xml":
             return ["text/xml", "XML", "Application/X-Xml"], self.xml_file()
         if adapter.endswith("_json") or (adapter == "multi_format" and self.random() < 0.6):
-            text = json.dumps(self.json_report(adapter), indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
-            return ["application/json", "json"], text
-        export = dict(zip(EXPORT, POOLS))
-        benchmarks = ["Base (a) (db01)", "Base (a) x", "(x))", "()", "Base (db\n01)", "Base (a)\n", None]
-        own = [*OWN_HEADERS.values(), "Id", "Port", "Pts", "State"]
-        columns = {
-            "vuln_csv": export,
-            "bounty_csv": export,
-            "code_csv": {**export, "Plugin Output": EVIDENCE},
-            "compliance_csv": {**export, "Risk": STATUSES, "Description": AUDIT_TEXTS},
-            "benchmark_csv": {"Benchmark": benchmarks, "Rule Title": NAMES, "Result": ["Pass", "Fail", "Manual", "pass", None], "Severity": RISKS},
-            "multi_format": dict(zip([*FIELDS[:-1], "VPR-Score"], POOLS)),
-        }
-        return ["text/csv"], self.csv_file(columns.get(adapter, dict(zip(own, [RISKS, HOSTS, NAMES, TEXTS, TEXTS, CVES, PORTS, SCORES, STATUSES]))))
+            style = self.draw(indent=[None, 1], ensure_ascii=[True, False])
+            return ["application/json", "json"], json.dumps(self.json_report(adapter), **style)
+        return ["text/csv"], self.csv_file(CSV_COLUMNS.get(adapter, MAPPED_COLUMNS))
 
     def csv_file(self, pools: dict[str, list]) -> str:
         columns = self.sample(list(pools.items()), len(pools) - (self.random() < 0.15))
-        columns += self.choice([[], [("Extra", TEXTS)], [("", TEXTS), (columns[0][0], TEXTS), ("extra", TEXTS), ("Extra", TEXTS)]])
+        extras = self.choice([[], ["Extra"], ["", columns[0][0], "extra", "Extra"]])
+        columns += [(name, TEXTS) for name in extras]
         spell = self.choice([str] * 7 + [str.upper, " {}\u00a0".format])
         rows = [[spell(name) for name, _ in columns]]
         for record in self.several(lambda: [self.choice(pool) for _, pool in columns]) or []:
@@ -276,19 +294,25 @@ class Maker(Random):
 
         def match():
             edges = {edge: [self.some(line=[1, 2, 70000, 0, -3, None]), None] for edge in ("start", "end")}
-            return self.some(check_id=NAMES, path=["a.py", "b\n.py", "", None], extra=[self.some(message=TEXTS, fix=TEXTS), "x"], **edges)
+            extra = [self.some(message=TEXTS, fix=TEXTS), "x"]
+            return self.some(check_id=NAMES, path=["a.py", "b\n.py", "", None], extra=extra, **edges)
 
         def entry():
             location = self.some(image=HOSTS, dependency=[{"package": self.some(name=NAMES)}, None, "x"])
-            upper = self.some(VulnerabilityID=CVES[-4:], Severity=RISKS, PkgName=NAMES[-3:], Title=TEXTS, Description=TEXTS[-4:], FixedVersion=["1.2\n", "", None])
-            lower = self.some(id=CVES[-3:], cve=CVES, severity=RISKS, name=NAMES[-3:], message=NAMES[-3:], description=TEXTS, solution=["No solution provided", *TEXTS[-3:]])
-            return {**upper, **lower, "location": location} if self.random() < 0.95 else self.choice([None, "text"])
+            fields = (
+                self.some(VulnerabilityID=CVES[-4:], id=CVES[-3:], cve=CVES, Severity=RISKS, severity=RISKS)
+                | self.some(PkgName=NAMES[-3:], name=NAMES[-3:], message=NAMES[-3:], location=[location])
+                | self.some(Title=TEXTS, Description=TEXTS[-4:], description=TEXTS)
+                | self.some(FixedVersion=["1.2\n", "", None], solution=["No solution provided", *TEXTS[-3:]])
+            )
+            return self.mostly(fields) or self.choice([None, "text"])
 
         if adapter == "multi_format":
             return self.choice([self.several(named), {"items": self.several(named)}, {"items": {}}, {"entries": []}])
         if adapter == "code_json":
             return self.some(results=[self.several(match)])
-        modern = {"Results": self.several(lambda: self.some(Target=HOSTS, Vulnerabilities=[self.several(entry)]) or None)}
+        targets = self.several(lambda: self.mostly(self.some(Target=HOSTS, Vulnerabilities=[self.several(entry)])))
+        modern = {"Results": targets}
         legacy = {"vulnerabilities": self.several(entry)}
         return self.choice([modern, modern, legacy, {**modern, **legacy}, {"results": []}])
 
@@ -296,15 +320,18 @@ class Maker(Random):
         def element(tag, text, attributes=""):
             if text is None:
                 return ""
-            content = self.choice([escape(text), f"<![CDATA[{text}]]>", f"{escape(text)}<b>child</b>tail", f"<!--c-->{escape(text)}"])
+            plain = escape(text)
+            content = self.choice([plain, f"<![CDATA[{text}]]>", f"{plain}<b>child</b>tail", f"<!--c-->{plain}"])
             return f"<{tag}{attributes}>{content}</{tag}>"
 
         def issue():
-            texts = self.draw(severity=RISKS, name=NAMES, issueBackground=TEXTS, issueDetail=TEXTS, remediationBackground=TEXTS, remediationDetail=TEXTS)
-            parts = [element(*item) for item in texts.items()]
+            prose = {topic + part: TEXTS for topic in ("issue", "remediation") for part in ("Background", "Detail")}
+            parts = [element(*item) for item in self.draw(severity=RISKS, name=NAMES, **prose).items()]
             parts.append(element("host", self.choice(HOSTS[-4:]), self.choice(["", ' ip="10.0.0.9"'])))
-            parts += [f"<requestresponse>{element('request', self.choice(TEXTS))}</requestresponse>" for _ in range(self.randrange(3))]
+            for _ in range(self.randrange(3)):
+                parts.append(f"<requestresponse>{element('request', self.choice(TEXTS))}</requestresponse>")
             return f"<issue>{''.join(parts)}{self.choice(['', '<name>second</name>'])}</issue>"
 
-        prolog = self.choice(["", '<?xml version="1.0" encoding="UTF-8"?>\n', "<!DOCTYPE issues [<!ELEMENT issues ANY>]>"])
+        doctype = "<!DOCTYPE issues [<!ELEMENT issues ANY>]>"
+        prolog = self.choice(["", '<?xml version="1.0" encoding="UTF-8"?>\n', doctype])
         return f"{prolog}<issues>{''.join(self.several(issue) or [])}<old>{issue()}</old></issues>"

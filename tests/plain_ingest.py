@@ -143,7 +143,8 @@ def csv_sources(entry: dict) -> tuple[dict, tuple]:
     if adapter == "multi_format":
         return dict(zip(FINDING, FINDING)), ("risk",)
     if adapter == "compliance_csv":
-        sources = {"host": "Host", "port": "Port", "status": "Risk", "description": "Description", "remediation": "Solution"}
+        sources = {name: name.title() for name in ("host", "port", "description")}
+        sources |= {"status": "Risk", "remediation": "Solution"}
     elif adapter == "benchmark_csv":
         sources = {"host": "Benchmark", "name": "Rule Title", "status": "Result", "risk": "Severity"}
     else:
@@ -194,6 +195,10 @@ def pick(node, paths: str) -> str:
     return next((value for path in paths.split() if (value := dig(node, path))), "")
 
 
+def picks(node, sources: dict) -> dict:
+    return {name: pick(node, paths) for name, paths in sources.items()}
+
+
 def json_records(body: str, entry: dict):
     try:
         report = json.loads(body)
@@ -216,8 +221,8 @@ def json_records(body: str, entry: dict):
 def code_match(node) -> dict:
     first, last, path = dig(node, "start.line") or 0, dig(node, "end.line") or 0, pick(node, "path")
     sources = {"name": "check_id", "description": "extra.message", "remediation": "extra.fix", "path": "path"}
-    fixed = {"risk": "MEDIUM", "host": "semgrep", "port": str(first), "evidence": f"Line {first} - {last} in file : {path}"}
-    return {name: pick(node, paths) for name, paths in sources.items()} | fixed
+    fixed = {"risk": "MEDIUM", "host": "semgrep", "evidence": f"Line {first} - {last} in file : {path}"}
+    return picks(node, sources) | fixed | {"port": str(first)}
 
 
 def flat_entry(node) -> dict:
@@ -229,13 +234,13 @@ def flat_entry(node) -> dict:
         "description": "Description description",
     }
     fix = re.sub(r"\A(No solution provided)?\Z", "No fix available", pick(node, "FixedVersion solution"))
-    return {name: pick(node, paths) for name, paths in sources.items()} | {"remediation": fix}
+    return picks(node, sources) | {"remediation": fix}
 
 
 def nested_entry(target, node) -> dict:
     sources = {"cve": "VulnerabilityID", "risk": "Severity", "name": "PkgName", "description": "Description Title"}
     fix = "Upgrade to version " + version if (version := pick(node, "FixedVersion")) else "No fix available"
-    return {name: pick(node, paths) for name, paths in sources.items()} | {"host": pick(target, "Target"), "remediation": fix}
+    return picks(node, sources) | {"host": pick(target, "Target"), "remediation": fix}
 
 
 def xml_records(body: str, entry: dict):
@@ -256,4 +261,4 @@ def xml_records(body: str, entry: dict):
         "evidence": "requestresponse.request.text",
     }
     issues = [as_dict(element) for element in root if element.tag == "issue"]
-    return "xml", [{name: pick(issue, paths) for name, paths in sources.items()} for issue in issues]
+    return "xml", [picks(issue, sources) for issue in issues]

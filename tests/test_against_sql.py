@@ -34,7 +34,7 @@ from riskloom.plans import (
 from riskloom.streaming import bounty as bounty_stream
 from riskloom.streaming import builds, controls, results_sql
 from riskloom.streaming import feed as feed_stream
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, run_sql
 
 # These take another path once a group outgrows a task.
 SPLITTING_JOBS = {
@@ -54,6 +54,7 @@ SPLITTING_JOBS = {
 JOBS = {
     **SPLITTING_JOBS,
     screening.media_type_gate: screening_sql.ADMITTED_MEDIA_TYPES,
+    screening.duplicate_uploads: screening_sql.REPEATED_FILES,
     scheduled.scheduled_scan_load: scheduled_sql.FINDING_HISTORY,
     scheduled.scheduled_audit_load: scheduled_sql.CHECK_HISTORY,
     scheduled.web_csv_conform: scheduled_sql.WEB_FINDINGS,
@@ -77,6 +78,7 @@ JOBS = {
     network.urgent_exposed_services: network_sql.EXPOSED_SERVICES,
     network.dashboard_cube: network_sql.RISK_CUBE,
     current_findings.current_findings_upsert: lifecycle_sql.CURRENT_FINDINGS,
+    lifecycle.risk_reratings: lifecycle_sql.RERATINGS,
     lifecycle.overdue_findings: lifecycle_sql.OVERDUE,
     lifecycle.weekly_open_backlog: lifecycle_sql.WEEKLY_BACKLOG,
     lifecycle.top_findings_per_host: lifecycle_sql.MOST_URGENT,
@@ -100,6 +102,10 @@ def test_job_matches_its_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, JOBS[job])
 
 
+def test_awkward_tables_give_every_job_something_to_return(awkward_dir):
+    assert [job.__name__ for job, query in JOBS.items() if len(run_sql(awkward_dir, query)[1]) < 4] == []
+
+
 @pytest.mark.parametrize("job", SPLITTING_JOBS)
 def test_splitting_large_groups_changes_nothing(spark, awkward_dir, tiny_tasks, job):
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, JOBS[job])

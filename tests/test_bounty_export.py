@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from riskloom.plans.bounty_export import export_reports
-from tests.helpers import assert_rows, at, write_tables
+from tests.helpers import assert_rows, write_tables
 
 PENDING = {"workflow_state": "Accepted", "ask_for_fix_verification_status": "PENDING"}
 
@@ -17,12 +17,12 @@ PENDING = {"workflow_state": "Accepted", "ask_for_fix_verification_status": "PEN
 @pytest.fixture
 def landed(spark, tmp_path):
     lists = {"shop": [1, 2, 3, 4], "blog": [5]}
-    details = {1: {**PENDING, "criticity": "h"}, 2: {**PENDING, "criticity": "info"}, 3: {"criticity": "c"}}
+    details = {"1": {**PENDING, "criticity": "h"}, "2": {**PENDING, "criticity": "info"}, "3": {"criticity": "c"}}
     pages = [
-        {"request_id": ids[0], "program_slug": program, "body": json.dumps({"items": [{"id": n, "criticity": "l"} for n in ids]})}
-        for program, ids in lists.items()
+        {"program_slug": program, "body": json.dumps({"items": [{"id": key, "criticity": "l"} for key in keys]})}
+        for program, keys in lists.items()
     ]
-    answers = [{"fetch_id": n, "report_key": str(n), "fetched_at": at(), "body": json.dumps(body)} for n, body in details.items()]
+    answers = [{"fetch_id": int(key), "report_key": key, "body": json.dumps(body)} for key, body in details.items()]
     return write_tables(tmp_path / "landed", bounty_pages=pages, bounty_details=answers)
 
 
@@ -40,7 +40,8 @@ def test_files_have_the_exact_header_and_read_back_in_python(spark, awkward_dir)
 def test_filtering_reads_details_even_when_told_not_to(spark, landed):
     export = export_reports(spark, landed, programs=["shop"], use_details=False)
     assert_rows(export.rows.select("risk"), [("HIGH",)])
-    assert export.counts == {"listed": 4, "exported": 1, "skipped_status": 2, "skipped_criticality": 1, "failed_details": 1}
+    skipped = {"skipped_status": 2, "skipped_criticality": 1, "failed_details": 1}
+    assert export.counts == {"listed": 4, "exported": 1, **skipped}
 
 
 def test_nothing_left_writes_no_file_and_says_so(spark, landed, tmp_path, caplog):

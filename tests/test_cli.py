@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskloom import cli
-from riskloom.storage.uploads import FINDINGS, UploadStore
+from riskloom.ingest.store import FINDINGS, UploadStore
 from tests.helpers import assert_rows
 
 

@@ -9,10 +9,11 @@ from pyspark.errors import SparkRuntimeException
 
 from riskloom.adapters import BOUNTY_CSV, CODE_CSV, CODE_JSON, COMPLIANCE_CSV, CONTAINER_JSON, VULN_CSV, WEB_XML
 from riskloom.adapters.spec import Adapter, XmlReader
+from riskloom.ingest.core import Ingest
+from riskloom.ingest.files import read_csv_export, read_json_lines, read_reports
 from riskloom.operators.conform import Rules
-from riskloom.operators.ingest import Ingest
 from riskloom.schemas import CHECK, FINDING, SchemaError
-from riskloom.sources.files import files_as_uploads, read_csv_export, read_json_lines, read_reports
+from riskloom.sources.files import files_as_uploads
 from tests.helpers import assert_rows
 
 HEADER = "CVE,Risk,Host,Port,Name,Description,Solution,Plugin Output,VPR Score\n"
@@ -49,7 +50,7 @@ def test_report_without_findings_keeps_the_columns(spark, report):
     ("adapter", "name", "content", "message"),
     [
         (VULN_CSV, "scan.json", "{}", "does not admit the media type"),
-        (BOUNTY_CSV, "export.csv", "CVE,Risk,Host,Port,Name,Description,VPR Score\n", "missing: solution, plugin_output"),
+        (BOUNTY_CSV, "export.csv", "CVE,Risk,Host,Port,Name,Description\n", "solution, plugin_output, vpr_score"),
         (CONTAINER_JSON, "image.json", '{"results": []}', "no layout"),
         (WEB_XML, "web.xml", "<issues></issues> trailing", "not well-formed"),
         (WEB_XML, "web.xml", '<!DOCTYPE r [<!ENTITY e SYSTEM "file:///etc/hostname">]><r>&e;</r>', "not well-formed"),
@@ -93,7 +94,8 @@ def test_a_declared_adapter_runs_beside_the_built_in_ones(spark, report):
     reader = XmlReader("rule", {"name": ("title",), "status": ("result/@state",)})
     policy = Adapter("policy_xml", "Compliance", (reader,), Rules(CHECK, defaults={"host": "fleet"}))
     own = report("own.xml", '<audit><rule><title>Lockout</title><result state="passed"/></rule></audit>')
-    web = report("web.xml", '<!DOCTYPE r [<!ENTITY n "XSS">]><r><issue><name>&n;</name><severity>Low</severity></issue></r>')
+    issue = "<issue><name>&n;</name><severity>Low</severity></issue>"
+    web = report("web.xml", f'<!DOCTYPE issues [<!ENTITY n "XSS">]><issues>{issue}</issues>')
     uploads = files_as_uploads(spark, own, policy.name).union(files_as_uploads(spark, web, WEB_XML.name))
     records = Ingest([policy, WEB_XML, VULN_CSV]).run(uploads).where("record_no > 0")
     expected = [("checks", "fleet", "Lockout", None, "PASSED"), ("findings", "", "XSS", "LOW", None)]

@@ -15,7 +15,7 @@ from tests.helpers import at
 AUDIT = "1.1 Root login: [a]: [FAILED]\n\nWhy.\nMore.\n\nActual Value:\n\n  yes\n"
 
 CASES = {
-    text.strip: {"  a b\t\r\n": "a b", " ": "", None: None},
+    text.strip: {"\u00a0 a b\t\r\n": "a b", " ": "", None: None},
     text.mark_line_breaks: {"a\r\nb\n": "a\r<br/>b<br/>"},
     partial(text.shorten, limit=3): {"abc": "abc", "😀😀😀😀": "😀😀😀...", "": ""},
     partial(text.matches, pattern="a|b"): {"a": True, "ab": False, "a\n": False},
@@ -38,11 +38,11 @@ CASES = {
     identifiers.canonical_cve: {" cve-2099-12345 ": "CVE-2099-12345", "CVE-2099-123": None, "CVE-2099-1234\n": None},
     identifiers.score_on_scale: {"7.5": 7.5, "10": 10.0, "10.1": None, "7,5": None, "1e0": None},
     evidence.control_title: {AUDIT: "1.1 Root login: [a]", "No tag\nx: [y]": None},
-    evidence.control_explanation: {AUDIT: "Why.\nMore.\n\n", "one\ntwo": None, "a\n\nActual Value: 1": "Actual Value: 1"},
+    evidence.control_explanation: {AUDIT: "Why.\nMore.\n\n", "a\nb": None, "a\n\nActual Value: 1": "Actual Value: 1"},
     evidence.control_value: {AUDIT: "yes<br/>", "Actual Value: inline": None},
     evidence.first_cited_line: {"File: a\nLine: 18\n---\nLine: 25": 18, "line: 3": 0, None: 0},
-    csv_text.is_broken: {'a,"b"': False, 'a,"b': True, "﻿ \n": True, None: True},
-    csv_text.header: {'﻿\r\n"a\nb",,c\r\nd': ["a\nb", "", "c"]},
+    csv_text.is_broken: {'a,"b"': False, 'a,"b': True, "\ufeff \n": True, None: True},
+    csv_text.header: {'\ufeff\r\n"a\nb",,c\r\nd': ["a\nb", "", "c"]},
     csv_text.lines: {'h\r\n\n"a\n\nb",c\n \nlast': ["h", '"a\n\nb",c', "last"]},
     csv_text.cells: {',"",a\\,"x,""y""", b ,5" disk': [None, None, "a\\", 'x,"y"', " b ", '5" disk']},
     partial(json_text.document, schema="map<string, int>"): {

@@ -13,6 +13,8 @@ from riskloom.plans import compliance_sql, lifecycle_sql, packages_sql
 from riskloom.sources.tables import read_table, read_tables
 from tests.helpers import assert_rows, rows_of, run_sql
 
+SPLIT_BY_ID = "CASE WHEN known IS NULL THEN 'unlabelled' WHEN id[-1] IN ('0', '1') THEN 'test' ELSE 'train' END"
+
 
 def held_out(outcome) -> pd.DataFrame:
     return outcome.predictions.where("split = 'test'").toPandas()
@@ -59,7 +61,7 @@ def test_test_scores_do_not_reach_the_model(spark, sample_dir):
 
 def test_every_vulnerability_is_labelled_and_rated(spark, data_dir):
     query = f"""
-        SELECT id, CASE WHEN known IS NULL THEN 'unlabelled' WHEN id[-1] IN ('0', '1') THEN 'test' ELSE 'train' END, known
+        SELECT id, {SPLIT_BY_ID}, known
         FROM (
             SELECT id, first(level ORDER BY votes DESC, {sql.rank("level")}) FILTER (level IN {sql.LEVELS}) AS known
             FROM (
@@ -72,7 +74,7 @@ def test_every_vulnerability_is_labelled_and_rated(spark, data_dir):
 
 def test_every_check_is_labelled_and_scored(spark, data_dir):
     query = f"""
-        SELECT id, CASE WHEN known IS NULL THEN 'unlabelled' WHEN id[-1] IN ('0', '1') THEN 'test' ELSE 'train' END, known
+        SELECT id, {SPLIT_BY_ID}, known
         FROM (
             SELECT check_id AS id, avg(score) FILTER (score <= 10) AS known
             FROM (SELECT *, {sql.score("vpr_score")} AS score FROM {sql.RATED_RECORDS}) WHERE id NOTNULL GROUP BY id)"""
@@ -82,7 +84,7 @@ def test_every_check_is_labelled_and_scored(spark, data_dir):
 
 def test_every_file_is_labelled_and_routed(spark, data_dir):
     query = """
-        SELECT upload_id, CASE WHEN a.adapter IS NULL THEN 'unlabelled' WHEN upload_id % 5 = 0 THEN 'test' ELSE 'train' END,
+        SELECT upload_id, if(a.adapter IS NULL, 'unlabelled', if(upload_id % 5 = 0, 'test', 'train')),
             replace(a.adapter, 'dependency_json', 'container_json')
         FROM uploads u LEFT JOIN adapters a ON a.adapter = u.adapter WHERE body <> ''"""
     routed = adapter_detection.learn_adapter_detection(spark, data_dir).where("predicted_adapter IS NOT NULL")

@@ -26,13 +26,14 @@ def test_findings_are_linked_by_asset_and_weakness(spark):
         ],
         "tool string, product string, host string, cve string, name string, risk string",
     )
-    served = [("https://shop.example", "10.0.0.1"), ("https://shop.example", "10.0.0.2"), ("https://b.example", "10.0.0.2")]
+    served = [("https://shop.example", "10.0.0.1"), ("https://shop.example", "10.0.0.2"), ("b.example", "10.0.0.2")]
     aliases = matching.address_names(spark.createDataFrame(served, "host string, host_ip string"))
     matches = matching.match_findings(findings, aliases)
     assert_rows(
         matches.select("asset", "weakness", "tool", "tool_count", "is_primary"),
         [
-            *(("shop.example", "CVE-2099-1000", tool, 4, tool == "web") for tool in ("network", "web", "bounty", "agent")),
+            ("shop.example", "CVE-2099-1000", "web", 4, True),
+            *(("shop.example", "CVE-2099-1000", tool, 4, False) for tool in ("network", "bounty", "agent")),
             ("10.0.0.2", "CVE-2099-1000", "agent", 1, True),
             ("shop.example", "open redirect", "web", 1, True),
             ("product:shop", "CVE-2099-2000", "container_json", 2, False),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import accumulate, combinations, product
+from itertools import accumulate, combinations, pairwise, product
 from random import Random
 
 import pytest
@@ -33,7 +33,8 @@ def test_measures_cross_the_ranges_of_a_hot_key(spark, tiny_tasks):
             zip(values, [None, *values], [*values[1:], None], accumulate(values), accumulate(values, max))
         )
     ]
-    rows = spark.createDataFrame([row[:3] for row in random.sample(expected, len(expected))], "key string, place int, n int")
+    shuffled = [row[:3] for row in random.sample(expected, len(expected))]
+    rows = spark.createDataFrame(shuffled, "key string, place int, n int")
     measures = {
         "before": ordered.previous("n"),
         "after": ordered.following("n"),
@@ -51,8 +52,9 @@ def test_numbering_has_no_gaps_across_ranges(spark, with_settings):
 
 def test_components_of_a_long_chain_and_a_star(spark, tiny_tasks):
     chain = Random(0).sample(range(120), 120)
-    edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(400, 440)), (7, 7), (900, 900), (801, 800), (800, 801)]
-    expected = [*((node, 0) for node in chain), *((node, 400) for node in [500, *range(400, 440)]), (800, 800), (801, 800)]
+    star = range(400, 440)
+    edges = [*pairwise(chain), *((star[-1], leaf) for leaf in star), (900, 900), (801, 800), (800, 801)]
+    expected = [(node, min(component)) for component in (chain, star, [800, 801]) for node in component]
     assert_rows(connected_components(spark.createDataFrame(edges, "node bigint, other bigint")), expected)
 
 
@@ -82,7 +84,7 @@ def plain_greedy(pairs, steps):
 def test_cover_is_plain_greedy_despite_overlaps_and_ties(spark, monkeypatch):
     monkeypatch.setattr(set_cover, "SHORTLIST", 4)
     random = Random(0)
-    pairs = [(random.choice("abcdefghijk😀￮'"), random.randrange(40)) for _ in range(110)]
+    pairs = [(random.choice("abcdefghijk😀\uffee'"), random.randrange(40)) for _ in range(110)]
     plan = set_cover.greedy_cover(spark.createDataFrame(pairs, "fix string, item int"), "fix", steps=25)
     assert_rows(plan, plain_greedy(pairs, 25))
 

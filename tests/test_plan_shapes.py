@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.adapters import CONTAINER_JSON, VULN_CSV
-from riskloom.operators.ingest import Ingest
+from riskloom.ingest.core import Ingest
 from riskloom.operators.joins import lookup
 from riskloom.plans import build_gate, lifecycle, network, screening
 from riskloom.sources.tables import read_tables

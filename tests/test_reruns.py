@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.adapters import CONTAINER_JSON, VULN_CSV
-from riskloom.operators.ingest import Ingest
+from riskloom.ingest.core import Ingest
+from riskloom.ingest.store import FINDINGS, QUARANTINE, REJECTS, UploadStore
 from riskloom.plans import feed, lifecycle_sql, scheduled_sql, store_loads
 from riskloom.plans.current_findings import CURRENT_FINDINGS, merge_scans
 from riskloom.plans.scheduled import FINDING_HISTORY
 from riskloom.sources.arrivals import arrival_batches
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.storage.store import Commit, Store
-from riskloom.storage.uploads import FINDINGS, QUARANTINE, REJECTS, UploadStore
 from tests.helpers import assert_matches_sql, assert_rows, at, rows_of, write_tables
 
 HEADER = "CVE,Risk,Host,Port,Name,Description,Solution,Plugin Output,VPR Score\n"
@@ -89,7 +89,8 @@ def test_history_takes_partial_late_and_repeated_deliveries(spark, awkward_dir):
     FINDING_HISTORY.set_aside_unmatched(store, records, scans)
     assert_matches_sql(store.read(FINDING_HISTORY.table), awkward_dir, scheduled_sql.FINDING_HISTORY)
 
-    sizes = [store.read(table).count() for table in (FINDING_HISTORY.table, FINDING_HISTORY.rejects, FINDING_HISTORY.unmatched)]
+    tables = (FINDING_HISTORY.table, FINDING_HISTORY.rejects, FINDING_HISTORY.unmatched)
+    sizes = [store.read(table).count() for table in tables]
     assert all(sizes)
     assert sum(sizes) == records.distinct().count()
 

@@ -46,9 +46,19 @@ def test_stream_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path,
     assert_matches_sql(result, awkward_dir, query)
 
 
+def test_a_horizon_for_copies_drops_no_late_line(spark, tmp_path, with_settings):
+    with_settings({feed.COPY_HORIZON: "1 hour"})
+    line = {"agent": "a", "received_at": at(days=9), "payload": '{"severity": "low"}'}
+    for delivery, days in enumerate([[9], [9, 0]]):
+        lines = [{"line_id": day, "emitted_at": at(days=day), **line} for day in days]
+        write_rows(tmp_path / "feed_lines.parquet" / f"{delivery}.parquet", "feed_lines", lines)
+        counts = feed.stream_hourly_risk_counts(spark, str(tmp_path), str(tmp_path / "store"))
+    assert_rows(counts, [(at(days=9), "LOW", 1, 0), (at(), "LOW", 1, 1)])
+
+
 def test_a_late_line_joins_two_runs_of_a_running_stream(spark, tmp_path):
     def land(*minutes):
-        lines = [{"line_id": minute, "agent": "a", "emitted_at": at(minutes=minute), "payload": "{}"} for minute in minutes]
+        lines = [{"line_id": n, "agent": "a", "emitted_at": at(minutes=n), "payload": "{}"} for n in minutes]
         write_rows(tmp_path / "incoming.parquet", "feed_lines", lines)
         (tmp_path / "incoming.parquet").rename(tmp_path / "feed_lines.parquet" / f"{minutes[0]}.parquet")
         query.processAllAvailable()

@@ -8,12 +8,20 @@ from itertools import groupby
 
 import pytest
 
+from riskloom.adapters import BY_NAME
+from riskloom.ingest.core import ACCEPTED, REFUSALS
 from riskloom.plans import code, headers, screening, store_loads, tool_loads
 from riskloom.streaming.uploads import stream_upload_ingest
 from tests.helpers import assert_rows, read_rows
 from tests.plain_ingest import EXPORT, csv_rows, integer, load_all, normalised
 
 
+def test_awkward_uploads_reach_every_verdict_and_adapter(awkward_dir):
+    files = load_all(awkward_dir)
+    assert {file.verdict for file in files} == {ACCEPTED, *REFUSALS}
+    assert {file.adapter for file in files if file.kept} > set(BY_NAME)
+
+
 @pytest.mark.parametrize(
     ("job", "adapter"),
     [
@@ -91,7 +99,8 @@ def test_streamed_uploads_fill_all_stores(spark, data_dir):
         labels = [("findings", row[1]) for row in file.findings] + [("compliance", row[-1]) for row in file.checks]
         for store, label in labels if file.verdict == "accepted" else [("quarantine", file.verdict)]:
             uploads[store, file.adapter, label].append(file.upload_id)
-    assert_rows(stream_upload_ingest(spark, data_dir), [(*key, len(ids), len(set(ids))) for key, ids in uploads.items()])
+    expected = [(*key, len(ids), len(set(ids))) for key, ids in uploads.items()]
+    assert_rows(stream_upload_ingest(spark, data_dir), expected)
 
 
 def test_screening(spark, data_dir):
@@ -105,7 +114,8 @@ def test_rejected_records(spark, data_dir):
             return "missing"
         return "informational" if re.fullmatch("none|note|info(rmation(al)?)?", label.lower()) else "invalid"
 
-    expected = [(f.upload_id, f.adapter, label, reason(label)) for f in load_all(data_dir) for label in f.dropped_labels]
+    files = load_all(data_dir)
+    expected = [(file.upload_id, file.adapter, label, reason(label)) for file in files for label in file.dropped_labels]
     assert_rows(screening.rejected_records(spark, data_dir), expected)
 
 
@@ -199,7 +209,8 @@ def test_hotspots(spark, data_dir):
     for file in load_all(data_dir):
         for record in file.kept if file.adapter.startswith("code_") else []:
             is_json = file.adapter == "code_json"
-            for path, line in [(record["path"], int(record["port"]))] if is_json else cited_places(record.get("evidence")):
+            places = [(record["path"], int(record["port"]))] if is_json else cited_places(record.get("evidence"))
+            for path, line in places:
                 if path and line >= 1:
                     flags[file.product][path].add((line, file.adapter))
     expected = []
