@@ -23,8 +23,7 @@ LOCATION_FORMAT = "Line %s - %s in file : %s"
 RESULT_PATHS = {"name": ("check_id",), "description": ("extra.message",), "remediation": ("extra.fix",)}
 
 
-def _result_fields(record: Column) -> Fields:
-    node = record["node"]
+def _result_fields(node: Column, parent: Column) -> Fields:
     first, last = (or_default(text_at(node, f"{edge}.line"), "0") for edge in ("start", "end"))
     return {
         **first_texts(node, RESULT_PATHS),

@@ -23,8 +23,7 @@ def _without_port(cells: Fields) -> Fields:
     return {"port": F.lit("0")}
 
 
-def _named_fields(record: Column) -> Fields:
-    node = record["node"]
+def _named_fields(node: Column, parent: Column) -> Fields:
     return {field: text_at(node, field) for field in FINDING.columns}
 
 

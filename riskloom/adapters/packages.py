@@ -36,18 +36,17 @@ LEGACY_PATHS = {
 }
 
 
-def _modern_fields(record: Column) -> Fields:
-    node = record["node"]
+def _modern_fields(node: Column, target: Column) -> Fields:
     upgrade = F.concat(F.lit(UPGRADE_TO), first_filled(text_at(node, "FixedVersion")))
     return {
         **first_texts(node, MODERN_PATHS),
-        "host": or_empty(record["parent"]),
+        "host": or_empty(target),
         "remediation": or_default(upgrade, NO_FIX),
     }
 
 
-def _legacy_fields(record: Column) -> Fields:
-    fields = first_texts(record["node"], LEGACY_PATHS)
+def _legacy_fields(node: Column, parent: Column) -> Fields:
+    fields = first_texts(node, LEGACY_PATHS)
     solution = fields["remediation"]
     return {**fields, "remediation": F.when(solution.isin("", NO_SOLUTION), NO_FIX).otherwise(solution)}
 

@@ -39,13 +39,14 @@ class CsvReader:
 class JsonLayout:
     """One shape of JSON report: how to recognise it, find its records and read a record's fields.
 
-    `records` returns an array of structs of a record's `node` and a `parent` text that it inherits.
+    `records` returns an array of structs of a record's `node` and a `parent` text that it inherits;
+    `fields` is given those two.
     """
 
     name: str
     fits: Callable[[Column], Column]
     records: Callable[[Column], Column]
-    fields: Callable[[Column], Fields]
+    fields: Callable[[Column, Column], Fields]
 
 
 @dataclass(frozen=True)

@@ -63,8 +63,9 @@ def capture(text: ColumnOrName, pattern: str) -> Column:
 
 def shorten(text: ColumnOrName, limit: int) -> Column:
     """Cut a text of more than `limit` code points to that length and mark the cut with '...'."""
-    mark = F.when(F.length(text) > limit, "...").otherwise("")
-    return F.concat(F.left(text, F.lit(limit)), mark)
+    # Counting code points reads the whole text, so the byte length rules most texts out first.
+    too_long = (F.octet_length(text) > limit) & (F.length(text) > limit)
+    return F.coalesce(F.when(too_long, F.concat(F.left(text, F.lit(limit)), F.lit("..."))), text)
 
 
 def join_paragraphs(*texts: ColumnOrName) -> Column:

@@ -116,7 +116,11 @@ class JsonFormat(FileFormat):
         return self._by_layout(lambda layout: layout.records, lambda records: records(F.col(self.opened)))
 
     def values(self, record: Column) -> Column:
-        return self._by_layout(lambda layout: layout.fields, lambda fields: _as_array(fields(record)))
+        def read(node: Column) -> Column:
+            parent = record["parent"]
+            return self._by_layout(lambda layout: layout.fields, lambda fields: _as_array(fields(node, parent)))
+
+        return with_value(record["node"], read)
 
     def content(self, record: Column) -> Column:
         return F.to_json(record["node"])

@@ -48,6 +48,11 @@ def sightings(records: DataFrame) -> DataFrame:
     )
 
 
+def dated_sightings(records: DataFrame, scans: DataFrame) -> DataFrame:
+    """The `sightings` in known scans, with the scan's time instead of the score."""
+    return sightings(records).drop("score").join(scans.select(*SCAN_ORDER), "scan_id")
+
+
 def episodes(records: DataFrame, scans: DataFrame) -> DataFrame:
     """One row for each unbroken run of a host's scans that hold a finding.
 
@@ -93,28 +98,21 @@ def finding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_changes(records: DataFrame, scans: DataFrame) -> DataFrame:
     """For each scan of each host, how many findings are new, fixed and persisting since its previous scan."""
-    visits = along(
-        host_scans(records, scans),
-        keys=["host"],
-        order=SCAN_ORDER,
-        longest=scans.count(),
-        previous_scan_id=previous("scan_id"),
-        next_scan_id=following("scan_id"),
-    )
-    # A sighting is entered in its own scan and in the host's next one, where it meets its successor.
-    entries = sightings(records).join(visits, ["host", "scan_id"]).selectExpr(
-        *FINDING_KEY, "stack(2, scan_id, true, next_scan_id, false) AS (scan_id, is_own)"
-    )
-    compared = entries.groupBy(*FINDING_KEY, "scan_id").agg(
-        F.expr("bool_or(is_own) AS now"), F.expr("bool_or(NOT is_own) AS before")
+    # Neither a host nor a finding has more rows here than there are scans.
+    timeline = {"order": SCAN_ORDER, "longest": scans.count()}
+    seen = along(dated_sightings(records, scans), FINDING_KEY, **timeline, last_held_by=previous("scan_id"))
+    origins = seen.groupBy("host", "scan_id", "last_held_by").count()
+    visits = along(host_scans(records, scans), ["host"], **timeline, previous_scan_id=previous("scan_id"))
+    counts = visits.join(origins, ["host", "scan_id"], "left").groupBy(*visits.columns).agg(
+        F.expr("coalesce(sum(count), 0) AS held"),
+        F.expr("coalesce(sum(count) FILTER (WHERE last_held_by = previous_scan_id), 0) AS persisting_count"),
     )
-    counts = compared.groupBy("host", "scan_id").agg(
-        F.expr("count_if(NOT before) AS new_count"),
-        F.expr("count_if(NOT now) AS fixed_count"),
-        F.expr("count_if(now AND before) AS persisting_count"),
+    return along(counts, ["host"], **timeline, held_before=previous("held")).selectExpr(
+        *("host", "scan_id", "previous_scan_id"),
+        "held - persisting_count AS new_count",
+        "coalesce(held_before, 0) - persisting_count AS fixed_count",
+        "persisting_count",
     )
-    changes = visits.select("host", "scan_id", "previous_scan_id").join(counts, ["host", "scan_id"], "left")
-    return changes.fillna(0, ["new_count", "fixed_count", "persisting_count"])
 
 
 def scan_to_scan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +122,7 @@ def scan_to_scan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reratings(records: DataFrame, scans: DataFrame) -> DataFrame:
     """Each scan that rates a finding differently from the last scan that held it, and whether it got worse."""
-    seen = sightings(records).drop("score").join(scans.select(*SCAN_ORDER), "scan_id")
+    seen = dated_sightings(records, scans)
     seen = along(seen, FINDING_KEY, SCAN_ORDER, scans.count(), previous_rank=previous("risk_rank"))
     return seen.where("risk_rank != previous_rank").select(
         *FINDING_KEY,

@@ -33,8 +33,9 @@ def rated_records(records: DataFrame) -> DataFrame:
 
 def number_by_severity(records: DataFrame) -> DataFrame:
     """Every rated record once, numbered from CRITICAL to LOW and then in the order of the exports."""
-    findings = rated_records(records).select("scan_id", "record_no", "risk", "host", "name").distinct()
-    return number_rows(findings, [risk_rank("risk"), "scan_id", "record_no"], "sort_no")
+    order = ["risk_rank", "scan_id", "record_no"]
+    numbered = number_rows(rated_records(records).select(*order, "host", "name").distinct(), order, "sort_no")
+    return numbered.select("sort_no", "scan_id", "record_no", risk_name("risk_rank").alias("risk"), "host", "name")
 
 
 def severity_ordered_findings(spark: SparkSession, data_dir: str) -> DataFrame:

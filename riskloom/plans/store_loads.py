@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.adapters import FINDING_ADAPTERS
+from riskloom.adapters import ALL_ADAPTERS, BY_NAME, FINDING_ADAPTERS
 from riskloom.ingest.core import Ingest
 from riskloom.ingest.store import CHECKS, FINDINGS, UploadStore
-from riskloom.schemas import CHECK, FINDING, URGENT_RISKS
+from riskloom.schemas import CHECK, FINDING, URGENT_RISKS, RecordKind
 from riskloom.sources.arrivals import arrival_batches
 from riskloom.sources.tables import read_tables
 from riskloom.storage.store import Store, Table
@@ -29,24 +29,31 @@ CURRENT_REPORTS = Table(
 )
 
 
-def load_all(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> UploadStore:
-    """Load every new upload. Built-in adapters work without a catalog row, under no category."""
-    uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
-    store = UploadStore(spark, store_dir)
-    store.load(uploads, Ingest(catalog=catalog, registered_only=False))
-    return store
+def load_kind(store: UploadStore, uploads: DataFrame, catalog: DataFrame, kind: RecordKind) -> None:
+    """Load the new uploads of all tools that report this kind, and quarantine those of unknown tools.
+
+    The other kind's files are left for its own load, which may use the same store. A built-in adapter
+    works without a catalog row, under no category.
+    """
+    adapters = [adapter for adapter in ALL_ADAPTERS if adapter.rules.kind is kind]
+    built_for_other = [name for name, adapter in BY_NAME.items() if adapter not in adapters]
+    registered_for_other = catalog.where(F.col("plugin_type") != kind.plugin_type)
+    uploads = uploads.where(~F.col("adapter").isin(built_for_other)).join(registered_for_other, "adapter", "left_anti")
+    store.load(uploads, Ingest(adapters, catalog, registered_only=False))
 
 
 def findings_store_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load all uploads and return the stored findings of every tool, with their origin."""
-    findings = load_all(spark, data_dir, store_dir).read(FINDINGS)
-    return findings.select("upload_id", "adapter", "category", "product", *FINDING.columns)
+    """Load all vulnerability reports and return the stored findings of every tool, with their origin."""
+    store = UploadStore(spark, store_dir)
+    load_kind(store, *read_tables(spark, data_dir, "uploads", "adapters"), FINDING)
+    return store.read(FINDINGS).select("upload_id", "adapter", "category", "product", *FINDING.columns)
 
 
 def compliance_store_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load all uploads and return the stored checks, in which an unrated check has the risk MEDIUM."""
-    checks = load_all(spark, data_dir, store_dir).read(CHECKS)
-    return checks.select("upload_id", "adapter", "product", *CHECK.columns, "risk_assigned")
+    """Load all compliance reports and return the stored checks, in which an unrated check has the risk MEDIUM."""
+    store = UploadStore(spark, store_dir)
+    load_kind(store, *read_tables(spark, data_dir, "uploads", "adapters"), CHECK)
+    return store.read(CHECKS).select("upload_id", "adapter", "product", *CHECK.columns, "risk_assigned")
 
 
 def upload_tallies(store: UploadStore) -> DataFrame:

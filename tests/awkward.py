@@ -162,6 +162,7 @@ class Maker(Random):
 
     def vuln_rows(self):
         cells = dict(zip([*FIELDS[:6], "solution", "plugin_output", "vpr_score"], POOLS))
+        cells["host"] = [*HOSTS * 10, *(f"seldom{number}.example" for number in range(30))]
         return self.records(1500, check_id=[*map(str, range(400)), *[None] * 40], cvss=SCORES, **cells)
 
     def audit_rows(self):

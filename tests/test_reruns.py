@@ -15,6 +15,7 @@ from riskloom.sources.arrivals import arrival_batches
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.storage.store import Commit, Store
 from tests.helpers import assert_matches_sql, assert_rows, at, rows_of, write_tables
+from tests.plain_ingest import load_all
 
 HEADER = "CVE,Risk,Host,Port,Name,Description,Solution,Plugin Output,VPR Score\n"
 
@@ -63,6 +64,13 @@ def test_built_in_adapter_without_a_catalog_row_has_no_category(spark, tmp_path)
     assert_rows(store_loads.findings_store_load(spark, data_dir).select("category", "host"), [(None, "a")])
 
 
+def test_both_kinds_can_share_a_store(spark, awkward_dir, tmp_path):
+    assert not store_loads.compliance_store_load(spark, awkward_dir, str(tmp_path)).isEmpty()
+    assert not store_loads.findings_store_load(spark, awkward_dir, str(tmp_path)).isEmpty()
+    recorded = UploadStore(spark, str(tmp_path)).verdicts().select("upload_id", "verdict")
+    assert_rows(recorded, [(file.upload_id, file.verdict) for file in load_all(awkward_dir)])
+
+
 @pytest.mark.parametrize("order", [[(1, 2), (3, 4, 5)], [(5, 4), (3,), (1, 2), (3,)]])
 def test_current_reports_do_not_depend_on_batch_order(spark, tmp_path, order):
     uploads = uploads_table(
