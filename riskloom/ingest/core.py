@@ -20,7 +20,7 @@ from riskloom.functions.expressions import choose, evaluate_once, is_one_of
 from riskloom.functions.text import null_text, translate_value
 from riskloom.ingest.formats import formats_of
 from riskloom.operators.conform import Conformer, Fields
-from riskloom.operators.parallelism import fan_out
+from riskloom.operators.sizing import broadcast_if_small, fan_out
 from riskloom.schemas import SOURCE_FIELDS
 
 ACCEPTED = "accepted"
@@ -29,7 +29,7 @@ ACCEPTED = "accepted"
 REFUSALS = {
     "unknown_adapter": "no such adapter is registered",
     "media_type": "the adapter does not admit the media type",
-    "broken": "the file is blank or not well-formed",
+    "broken": "the file is blank, not well-formed or too large to parse",
     "missing_columns": "required columns are missing",
     "unknown_layout": "the document has no layout that the adapter knows",
 }
@@ -60,7 +60,7 @@ class Ingest:
         if self.catalog is None:
             uploads = uploads.withColumn("category", translate_value("adapter", categories).cast("string"))
         else:
-            uploads = uploads.join(self.catalog, "adapter", "left")
+            uploads = uploads.join(broadcast_if_small(self.catalog), "adapter", "left")
             mapped = {adapter.rules.kind.plugin_type: adapter.name for adapter in self.adapters if adapter.from_catalog}
             by_mapping = translate_value("plugin_type", mapped) if mapped else null_text()
             has_own_code = is_one_of("adapter", {**BY_NAME, **categories}) & F.isnull("source_headers")

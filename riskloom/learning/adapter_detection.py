@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.adapters import CONTAINER_JSON, DEPENDENCY_JSON
 from riskloom.learning.common import Outcome, classify, presence_vector, split_of
-from riskloom.operators.parallelism import fan_out
+from riskloom.operators.sizing import broadcast_if_small, fan_out
 from riskloom.sources.tables import read_tables
 
 TOKEN_SLOTS = 2**16
@@ -24,7 +24,7 @@ def detect_adapters(uploads: DataFrame, catalog: DataFrame) -> Outcome:
     """
     chosen = F.when(F.col("adapter") == DEPENDENCY_JSON.name, CONTAINER_JSON.name).otherwise(F.col("adapter"))
     files = fan_out(uploads.where("body != ''"), "upload_id")
-    labelled = files.join(catalog.select("adapter", chosen.alias("known")), "adapter", "left")
+    labelled = files.join(broadcast_if_small(catalog).select("adapter", chosen.alias("known")), "adapter", "left")
     examples = labelled.select(
         "upload_id",
         "known",

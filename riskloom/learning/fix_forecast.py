@@ -13,7 +13,7 @@ from riskloom.functions.text import or_default
 from riskloom.functions.times import DAY, elapsed
 from riskloom.learning.common import Outcome, in_fixed_order, split_of
 from riskloom.operators.joins import lookup
-from riskloom.plans.lifecycle import FINDING_KEY, host_scans, last_scans, numbered_episodes
+from riskloom.plans.lifecycle import FINDING_KEY, episodes, host_scans, last_scans
 from riskloom.sources.tables import read_tables
 from riskloom.storage.workspace import materialize
 
@@ -28,7 +28,7 @@ def label_episodes(records: DataFrame, scans: DataFrame) -> DataFrame:
     """Episodes with the model's `INPUTS` and `fixed_in_time`, unknown until the host was watched long enough."""
     watched = last_scans(host_scans(records, scans)).selectExpr("host", "scanned_at AS watched_until")
     opening_scans = scans.selectExpr("scan_id AS first_scan_id", "site", "cadence")
-    rows = lookup(numbered_episodes(records, scans), watched, ["host"]).join(opening_scans, "first_scan_id")
+    rows = lookup(episodes(records, scans, numbered=True), watched, ["host"]).join(opening_scans, "first_scan_id")
     fixed = or_default(elapsed("opened_at", "closed_at") <= HORIZON, False)
     rows = rows.withColumn("fixed_in_time", F.when(elapsed("opened_at", "watched_until") >= HORIZON, fixed))
     rows = rows.withColumns(
@@ -39,22 +39,22 @@ def label_episodes(records: DataFrame, scans: DataFrame) -> DataFrame:
 
 def forecast_fixes(records: DataFrame, scans: DataFrame) -> Outcome:
     """Give every episode a `fix_probability` by logistic regression on `INPUTS`."""
-    episodes = materialize(label_episodes(records, scans))
+    labelled = materialize(label_episodes(records, scans))
     hasher = FeatureHasher(inputCols=list(INPUTS), outputCol="features", numFeatures=INPUT_SLOTS)
     # Episodes with equal inputs and outcome become one weighted example, so iterations do not reread them.
-    examples = episodes.groupBy("split", *INPUTS, F.expr("double(fixed_in_time) AS label")).count()
+    examples = labelled.groupBy("split", *INPUTS, F.expr("double(fixed_in_time) AS label")).count()
     examples = materialize(hasher.transform(examples))
     train, test = (examples.where(F.col("split") == name) for name in ("train", "test"))
 
     size, outcomes, only_outcome = train.agg(F.count("*"), F.count_distinct("label"), F.max("label")).first()
     if outcomes < 2:
         constant = F.lit(only_outcome if size else 0.5)
-        return Outcome(episodes.drop(*INPUTS).withColumn("fix_probability", constant), {"roc_auc": None})
+        return Outcome(labelled.drop(*INPUTS).withColumn("fix_probability", constant), {"roc_auc": None})
 
     estimator = LogisticRegression(weightCol="count", regParam=0.001, standardization=False, maxIter=20)
     model = estimator.fit(in_fixed_order(train, size, *INPUTS, "label"))
     probability = F.round(vector_to_array("probability")[1], 4).alias("fix_probability")
-    predictions = model.transform(hasher.transform(episodes)).select(*episodes.drop(*INPUTS).columns, probability)
+    predictions = model.transform(hasher.transform(labelled)).select(*labelled.drop(*INPUTS).columns, probability)
     area = None if test.isEmpty() else BinaryClassificationEvaluator(weightCol="count").evaluate(model.transform(test))
     return Outcome(predictions, {"roc_auc": area})
 

@@ -12,7 +12,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.joins import member_pairs
+from riskloom.operators.joins import lookup, member_pairs
+from riskloom.operators.ordered import along, position
 from riskloom.storage.workspace import materialize
 
 HASHES_PER_BAND = 8
@@ -20,6 +21,9 @@ HASHES_PER_BAND = 8
 # The chance of overlooking a pair exactly at the threshold. It falls steeply above it.
 MISS_RATE = 0.002
 
+# Once a bucket holds more sets than this, buckets are split further before any pairs are formed.
+CROWDED = 100
+
 
 def similar_pairs(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """Pairs with a Jaccard similarity of at least `threshold`, from rows of `owner` and `item`.
@@ -33,7 +37,7 @@ def similar_pairs(memberships: DataFrame, threshold: float, min_size: int = 1) -
     owners = materialize(owners.where(F.col("set_id.size") >= min_size))
     items = materialize(memberships.join(owners, "owner").select("set_id", "item").distinct())
 
-    proposed = _proposals(items, threshold).where(F.expr("set_a.size / set_b.size") >= threshold)
+    proposed = candidate_pairs(items, threshold).where(F.expr("set_a.size / set_b.size") >= threshold)
     overlaps = (
         proposed.join(items.toDF("set_a", "item"), "set_a")
         .join(items.toDF("set_b", "item"), ["set_b", "item"])
@@ -51,13 +55,27 @@ def similar_pairs(memberships: DataFrame, threshold: float, min_size: int = 1) -
     return pairs.toDF("owner_a", "owner_b", "shared_count", "similarity")
 
 
-def _proposals(items: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets that agree in a whole band, the smaller set first."""
+def candidate_pairs(items: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets (`set_id`, `item`) that agree in a whole band, the smaller set first."""
     agreement = threshold**HASHES_PER_BAND
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-agreement)) if agreement < 1 else 1
     hashed = items.selectExpr("set_id", "xxhash64(item) AS item", f"explode(sequence(1, {bands})) AS band")
     minima = (F.min(F.xxhash64("item", "band", F.lit(row))) for row in range(HASHES_PER_BAND))
     buckets = hashed.groupBy("set_id", "band").agg(F.xxhash64(*minima)).drop("band")
     buckets = materialize(buckets.toDF("member", "group"))
+    if not buckets.groupBy("group").count().where(F.col("count") > CROWDED).isEmpty():
+        split = buckets.join(_rarest_items(items, threshold).toDF("member", "item"), "member")
+        buckets = materialize(split.selectExpr("member", "xxhash64(group, item) AS group"))
     shared = buckets.groupBy("group").count().where("count > 1").selectExpr("group AS group_a", "group AS group_b")
     return member_pairs(shared, buckets).toDF("set_a", "set_b").distinct()
+
+
+def _rarest_items(items: DataFrame, threshold: float) -> DataFrame:
+    """So many of each set's rarest items that any two similar sets must share one of them.
+
+    Splitting buckets by these loses no pair, and parts sets that only have a common base.
+    """
+    counted = lookup(items, items.groupBy("item").count(), ["item"])
+    ranked = along(counted, ["set_id"], ["count", "item"], rarity=position())
+    size = F.col("set_id.size")
+    return ranked.where((size - F.col("rarity") + 1) / size >= threshold).select("set_id", "item")

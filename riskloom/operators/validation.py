@@ -31,7 +31,7 @@ def validate_findings(
     Raises `SchemaError` unless the other columns are exactly those of a finding. The two conditions
     exempt rows whose `cve` is a report number, and rows whose `port` is a source line.
     """
-    require_columns(findings.drop(*by), FINDING.columns)
+    require_columns(findings.drop(*by).dtypes, FINDING.columns)
     violations = {
         "null_rows": _any_null(FINDING.columns),
         "bad_risk": _outside("risk", RISKS),
@@ -45,7 +45,7 @@ def validate_findings(
 
 def validate_checks(checks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Like `validate_findings` for checks. `nonzero_ports` and `statuses` inform but fail nothing."""
-    require_columns(checks.drop(*by), CHECK.columns)
+    require_columns(checks.drop(*by).dtypes, CHECK.columns)
     violations = {
         "null_rows": _any_null(name for name in CHECK.columns if name != "risk"),
         "bad_status": _outside("status", STATUSES),

@@ -12,7 +12,7 @@ from riskloom.functions.network import scope_host
 from riskloom.functions.text import first_filled, or_empty
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordered import along, latest_rows, position, previous, running_total
-from riskloom.operators.parallelism import fan_out
+from riskloom.operators.sizing import fan_out
 from riskloom.sources.json_text import document, is_filled_object
 from riskloom.sources.tables import read_table, read_tables
 

@@ -13,7 +13,7 @@ from riskloom.functions.labels import status_name, status_rank
 from riskloom.functions.times import utc_month
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordered import along, following, number_rows, previous, running_total
-from riskloom.plans.lifecycle import latest_records, sightings
+from riskloom.plans.lifecycle import latest_records, most_scans, sightings
 from riskloom.plans.network import SCAN_ORDER
 from riskloom.schemas import RISKS
 from riskloom.sources.tables import read_tables
@@ -67,8 +67,7 @@ def latest_results(records: DataFrame, scans: DataFrame, within: Sequence[str] =
 
 def status_periods(records: DataFrame, scans: DataFrame) -> DataFrame:
     """One row for each run of scans in which a control kept its status on a host."""
-    # A control has at most one result per scan on a host.
-    timeline = {"keys": CONTROL_KEY, "order": SCAN_ORDER, "longest": scans.count()}
+    timeline = {"keys": CONTROL_KEY, "order": SCAN_ORDER, "longest": most_scans(records, scans)}
     results = control_results(records, scans)
     results = along(results, **timeline, rank_before=previous("rank"), next_at=following("scanned_at"))
     results = along(results, **timeline, period_no=running_total(F.expr("int(NOT rank <=> rank_before)")))

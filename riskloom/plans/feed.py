@@ -12,7 +12,7 @@ from riskloom.functions.labels import severity_risk
 from riskloom.functions.network import url_host, url_port
 from riskloom.functions.text import capture
 from riskloom.operators.conform import Rules, conform, kept
-from riskloom.operators.parallelism import fan_out
+from riskloom.operators.sizing import fan_out
 from riskloom.schemas import FINDING
 from riskloom.sources import json_text
 from riskloom.sources.tables import read_table

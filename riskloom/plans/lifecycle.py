@@ -16,6 +16,7 @@ from riskloom.functions.times import DAY, elapsed, shifted, utc_month, utc_week,
 from riskloom.operators.ordered import along, first_rows, following, position, previous, running_total
 from riskloom.plans.network import SCAN_ORDER, rated_records
 from riskloom.schemas import RISKS
+from riskloom.session import rows_per_task
 from riskloom.sources.tables import read_tables
 
 FINDING_KEY = ("host", "port", "name")
@@ -30,6 +31,17 @@ def host_scans(records: DataFrame, scans: DataFrame) -> DataFrame:
     return reached.join(scans, "scan_id").select("host", "scan_id", "scanned_at")
 
 
+def most_scans(records: DataFrame, scans: DataFrame) -> int:
+    """An upper bound on the scans of one host, and so on the length of any history on that host.
+
+    The number of all scans is cheap to get and usually small enough; only otherwise are the hosts' counted.
+    """
+    scan_count = scans.count()
+    if scan_count <= rows_per_task(scans.sparkSession):
+        return scan_count
+    return host_scans(records, scans).groupBy("host").count().agg(F.max("count")).first()[0] or 0
+
+
 def last_scans(visits: DataFrame) -> DataFrame:
     """The latest of each host's `host_scans`."""
     return visits.groupBy("host").agg(F.max(F.struct(*SCAN_ORDER)).alias("last")).select("host", "last.*")
@@ -53,53 +65,41 @@ def dated_sightings(records: DataFrame, scans: DataFrame) -> DataFrame:
     return sightings(records).drop("score").join(scans.select(*SCAN_ORDER), "scan_id")
 
 
-def episodes(records: DataFrame, scans: DataFrame) -> DataFrame:
+def episodes(records: DataFrame, scans: DataFrame, numbered: bool = False) -> DataFrame:
     """One row for each unbroken run of a host's scans that hold a finding.
 
     `risk` is the one it opened with, in scan `first_scan_id`. `closed_at` is the time of the host's next
-    scan, or null while the episode is open.
+    scan, or null while the episode is open. `numbered` adds `episode_no`; above 1, the finding came back.
     """
-    # Neither a host nor a finding has more rows here than there are scans.
-    scan_count = scans.count()
-    visits = along(
-        host_scans(records, scans),
-        keys=["host"],
-        order=SCAN_ORDER,
-        longest=scan_count,
-        visit_no=position(),
-        next_at=following("scanned_at"),
-    )
+    longest = most_scans(records, scans)
+    visits = host_scans(records, scans)
+    visits = along(visits, ["host"], SCAN_ORDER, longest, visit_no=position(), next_at=following("scanned_at"))
     seen = sightings(records).drop("score").join(visits, ["host", "scan_id"])
-    seen = along(seen, FINDING_KEY, ["visit_no"], scan_count, sighting_no=position())
+    seen = along(seen, FINDING_KEY, ["visit_no"], longest, sighting_no=position())
     # The number of scans that missed the finding is constant within a run and rises between runs.
-    runs = seen.groupBy(*FINDING_KEY, F.expr("visit_no - sighting_no AS misses"))
-    return runs.agg(
+    runs = seen.groupBy(*FINDING_KEY, F.expr("visit_no - sighting_no AS misses")).agg(
         risk_name(F.min_by("risk_rank", "visit_no")).alias("risk"),
         F.expr("min(scanned_at) AS opened_at"),
         F.expr("max(scanned_at) AS last_seen"),
         F.expr("max_by(next_at, visit_no) AS closed_at"),
         F.expr("count(*) AS scan_count"),
         F.expr("min_by(scan_id, visit_no) AS first_scan_id"),
-    ).drop("misses")
-
-
-def numbered_episodes(records: DataFrame, scans: DataFrame) -> DataFrame:
-    """`episodes` with an `episode_no` per finding; above 1, the finding has come back."""
-    order = ["opened_at", "first_scan_id"]
-    numbered = along(episodes(records, scans), FINDING_KEY, order, scans.count(), episode_no=position())
-    return numbered.withColumn("episode_no", F.expr("int(episode_no)"))
+    )
+    if numbered:
+        runs = along(runs, FINDING_KEY, ["misses"], longest, episode_no=position())
+        runs = runs.withColumn("episode_no", F.expr("int(episode_no)"))
+    return runs.drop("misses")
 
 
 def finding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct when each finding was opened, verified as fixed and reopened."""
-    numbered = numbered_episodes(*read_tables(spark, data_dir, "vuln_rows", "scans"))
+    numbered = episodes(*read_tables(spark, data_dir, "vuln_rows", "scans"), numbered=True)
     return numbered.select(*FINDING_KEY, "episode_no", "risk", "opened_at", "last_seen", "closed_at", "scan_count")
 
 
 def scan_changes(records: DataFrame, scans: DataFrame) -> DataFrame:
     """For each scan of each host, how many findings are new, fixed and persisting since its previous scan."""
-    # Neither a host nor a finding has more rows here than there are scans.
-    timeline = {"order": SCAN_ORDER, "longest": scans.count()}
+    timeline = {"order": SCAN_ORDER, "longest": most_scans(records, scans)}
     seen = along(dated_sightings(records, scans), FINDING_KEY, **timeline, last_held_by=previous("scan_id"))
     origins = seen.groupBy("host", "scan_id", "last_held_by").count()
     visits = along(host_scans(records, scans), ["host"], **timeline, previous_scan_id=previous("scan_id"))
@@ -123,7 +123,7 @@ def scan_to_scan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reratings(records: DataFrame, scans: DataFrame) -> DataFrame:
     """Each scan that rates a finding differently from the last scan that held it, and whether it got worse."""
     seen = dated_sightings(records, scans)
-    seen = along(seen, FINDING_KEY, SCAN_ORDER, scans.count(), previous_rank=previous("risk_rank"))
+    seen = along(seen, FINDING_KEY, SCAN_ORDER, most_scans(records, scans), previous_rank=previous("risk_rank"))
     return seen.where("risk_rank != previous_rank").select(
         *FINDING_KEY,
         "scan_id",

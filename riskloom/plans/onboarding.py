@@ -15,6 +15,7 @@ from riskloom.functions.identifiers import CVE_PATTERN
 from riskloom.functions.labels import INFORMATIONAL_LABELS, RESULT_STATUSES, SEVERITY_RISKS
 from riskloom.functions.text import matches
 from riskloom.operators.ordered import first_rows
+from riskloom.operators.sizing import broadcast_if_small
 from riskloom.schemas import CHECK, FINDING, PROSE_FIELDS, RISKS, SOURCE_FIELDS, STATUSES
 from riskloom.sources.leaves import field_values
 from riskloom.sources.tables import read_tables
@@ -99,7 +100,8 @@ def field_mapping_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     For those that the catalog already maps, `declared_field` allows a comparison; it is not used otherwise.
     """
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
-    suggestions = suggest_mappings(uploads.join(catalog.where("source_headers IS NULL"), "adapter", "left_anti"))
+    built_in = broadcast_if_small(catalog).where("source_headers IS NULL")
+    suggestions = suggest_mappings(uploads.join(built_in, "adapter", "left_anti"))
     headers = catalog.select("adapter", "source_headers.*")
     declared = headers.unpivot("adapter", list(SOURCE_FIELDS), "target_field", "declared_field")
     compared = suggestions.join(declared, ["adapter", "target_field"], "left")

@@ -12,9 +12,13 @@ from riskloom.operators.joins import lookup
 from riskloom.operators.validation import validate_checks, validate_findings
 from riskloom.schemas import CHECK, FINDING
 from riskloom.sources.tables import read_table, read_tables
-from riskloom.storage.store import stored
+from riskloom.storage.store import Table, stored
 from riskloom.storage.workspace import materialize
 
+# These are rewritten whole by each run, so they are kept apart from the tables that loads add to.
+REFUSED_FILES = Table("screening_quarantine", QUARANTINE.columns)
+DROPPED_RECORDS = Table("screening_rejects", REJECTS.columns)
+
 
 def admitted_media_types(uploads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each declared pair of adapter and media type, its number of files, and whether it is admitted."""
@@ -34,8 +38,8 @@ def upload_screening(spark: SparkSession, data_dir: str, store_dir: str | None =
     screened = Ingest(catalog=catalog).screen(uploads).withColumns(
         {"declared_adapter": F.col("adapter"), "body": F.when(refused, F.col("body"))}
     )
-    screened = materialize(screened.select(*QUARANTINE.columns))
-    stored(spark, store_dir, QUARANTINE, screened.where(refused))
+    screened = materialize(screened.select(*REFUSED_FILES.columns))
+    stored(spark, store_dir, REFUSED_FILES, screened.where(refused))
     return screened.selectExpr("upload_id", "declared_adapter AS adapter", "verdict")
 
 
@@ -61,8 +65,8 @@ def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write every record that is dropped from an accepted file to a reject table; return label and reason."""
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
-    rejects = Ingest(catalog=catalog).run(uploads).where("table = 'rejects'").select(*REJECTS.columns)
-    return stored(spark, store_dir, REJECTS, rejects).select("upload_id", "adapter", "label", "reason")
+    rejects = Ingest(catalog=catalog).run(uploads).where("table = 'rejects'").select(*DROPPED_RECORDS.columns)
+    return stored(spark, store_dir, DROPPED_RECORDS, rejects).select("upload_id", "adapter", "label", "reason")
 
 
 def reconcile(ingested: DataFrame) -> DataFrame:

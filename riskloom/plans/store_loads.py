@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.adapters import ALL_ADAPTERS, BY_NAME, FINDING_ADAPTERS
 from riskloom.ingest.core import Ingest
 from riskloom.ingest.store import CHECKS, FINDINGS, UploadStore
+from riskloom.operators.sizing import broadcast_if_small
 from riskloom.schemas import CHECK, FINDING, URGENT_RISKS, RecordKind
 from riskloom.sources.arrivals import arrival_batches
 from riskloom.sources.tables import read_tables
@@ -37,7 +38,7 @@ def load_kind(store: UploadStore, uploads: DataFrame, catalog: DataFrame, kind:
     """
     adapters = [adapter for adapter in ALL_ADAPTERS if adapter.rules.kind is kind]
     built_for_other = [name for name, adapter in BY_NAME.items() if adapter not in adapters]
-    registered_for_other = catalog.where(F.col("plugin_type") != kind.plugin_type)
+    registered_for_other = broadcast_if_small(catalog).where(F.col("plugin_type") != kind.plugin_type)
     uploads = uploads.where(~F.col("adapter").isin(built_for_other)).join(registered_for_other, "adapter", "left_anti")
     store.load(uploads, Ingest(adapters, catalog, registered_only=False))
 

@@ -13,6 +13,7 @@ from riskloom import adapters
 from riskloom.adapters.spec import Adapter
 from riskloom.ingest.core import Ingest
 from riskloom.ingest.store import CHECKS, FINDINGS, UploadStore
+from riskloom.operators.sizing import broadcast_if_small
 from riskloom.schemas import FINDING
 from riskloom.sources.tables import read_table
 
@@ -22,7 +23,7 @@ def uploads_of(uploads: DataFrame, adapter: Adapter, catalog: DataFrame | None =
     if not adapter.from_catalog:
         return uploads.where(F.col("adapter") == adapter.name)
     served = catalog.where(F.isnotnull("source_headers") & (F.col("plugin_type") == adapter.rules.kind.plugin_type))
-    return uploads.join(served, "adapter", "left_semi")
+    return uploads.join(broadcast_if_small(served), "adapter", "left_semi")
 
 
 def vuln_csv_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 Columns = Mapping[str, str]
 
 # Both lists run from worst to best.
@@ -92,10 +90,7 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
-def require_columns(rows: DataFrame, columns: Columns) -> DataFrame:
-    """Return `rows` if its column names, order and types are exactly `columns`. No job is run."""
-    found = rows.dtypes
-    if found != list(columns.items()):
-        described = ", ".join(f"`{name}` {data_type}" for name, data_type in found)
-        raise SchemaError(f"expected the columns ({ddl(columns)}) but found ({described})")
-    return rows
+def require_columns(found: Sequence[tuple[str, str]], expected: Columns) -> None:
+    """Raise `SchemaError` unless a DataFrame's `dtypes` have exactly the expected names, order and types."""
+    if list(found) != list(expected.items()):
+        raise SchemaError(f"expected the columns ({ddl(expected)}) but found ({ddl(dict(found))})")

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from riskloom.functions.expressions import with_value
 from riskloom.functions.text import ColumnOrName, or_empty, replace_all, strip
 
+# The quoted part of a cell, if it has one: a quote opens it only at the cell's start.
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
+# A whole cell, in which a carriage return is data unless it begins a line end.
 _CELL = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
+# What may precede a record: a byte-order mark and blank lines, provided that something follows.
 _NO_DATA = r"(?:\A\x{FEFF})?+(?U:[^\S\n]*+\n)*+(?!(?U)\s*+\z)"
 _RECORD = rf"{_NO_DATA}({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 

@@ -16,6 +16,7 @@ MEDIA_TYPES = {"csv": "text/csv", "json": "application/json", "xml": "applicatio
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

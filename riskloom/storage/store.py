@@ -116,7 +116,7 @@ class Commit:
         self._keyed_tables: list[Table] = []
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        rows = require_columns(rows, table.columns)
+        require_columns(rows.dtypes, table.columns)
         if table.partition_by:
             rows = gather_by(rows, table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(self._folder(f"table={table.name}"))
@@ -128,11 +128,13 @@ class Commit:
 
         This must be the commit's first write. Rows that reach only a few folders need no `gather`.
         """
+        types = dict(rows.dtypes)
         owners: dict[str, list[str]] = {}
         for table in tables:
-            require_columns(rows.select(*table.columns), table.columns)
+            require_columns([(column, types[column]) for column in table.columns if column in types], table.columns)
             for column in table.columns:
                 owners.setdefault(column, []).append(f"'{table.name}'")
+        # A row is null in the columns of the other tables, which costs next to nothing in Parquet.
         values = (f"IF(table IN ({', '.join(names)}), `{name}`, NULL) AS `{name}`" for name, names in owners.items())
         rows = rows.selectExpr("table", *values)
         folders = ["table", *dict.fromkeys(column for table in tables for column in table.partition_by)]

@@ -216,7 +216,7 @@ class Maker(Random):
     def bounty_report(self) -> dict:
         states = ["accepted", "Accepted", "ACCEPTED", "closed", "", None]
         levels = ["c", " High\u00a0", "M", "low", "med", "info", "", None]
-        prose = [*TEXTS, "😀\n" * 900, "x" * 5000]
+        prose = [*TEXTS, '\0"\0', "😀\n" * 900, "x" * 5000]
         return self.some(
             id=[*range(25), 0, "", None],
             local_id=["#1", "#2", "7", "", None],

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import ordered, set_cover
+from riskloom.operators import ordered, set_cover, similarity
 from riskloom.operators.components import connected_components
 from riskloom.operators.joins import member_pairs
 from riskloom.operators.similarity import similar_pairs
@@ -110,6 +110,18 @@ def test_similar_sets_with_many_copies(spark, tiny_tasks):
     assert_rows(found, plain_similar_pairs(pairs, 0.8, 5))
 
 
+def test_sets_that_only_share_a_base_are_not_compared(spark, monkeypatch):
+    candidates = []
+    propose = similarity.candidate_pairs
+    monkeypatch.setattr(similarity, "candidate_pairs", lambda *args: candidates.append(propose(*args)) or candidates[0])
+    sets = {f"host {number}": [*range(9), 1000 + number, 2000 + number, 3000 + number] for number in range(900)}
+    sets["relative"] = [*sets["host 7"], 10, 11, 12]
+    pairs = [(owner, item) for owner, items in sets.items() for item in items]
+    found = similar_pairs(spark.createDataFrame(pairs, "owner string, item int"), 0.8)
+    assert_rows(found, [("host 7", "relative", 12, 0.8)])
+    assert candidates[0].count() == 1
+
+
 def test_similar_hosts(spark, data_dir):
     _, pairs = run_sql(data_dir, f"SELECT host, name FROM {sql.RATED_RECORDS} WHERE host NOTNULL AND name NOTNULL")
     wanted, found = plain_similar_pairs(pairs, 0.8, 5), rows_of(similar_host_pairs(spark, data_dir))
