@@ -85,7 +85,7 @@ def _load_files(options: argparse.Namespace) -> int:
 
     refused = store.read(QUARANTINE).join(uploads, "upload_id", "left_semi")
     count = refused.count()
-    print(f"{uploads.count() - count} files accepted, {count} refused")
+    print(f"{uploads.count() - count} accepted, {count} refused")
     for file in refused.select("file_name", "refusal").take(ROWS_SHOWN):
         print(f"{file.file_name}: {file.refusal}")
     return 1 if count else 0

@@ -14,7 +14,7 @@ from riskloom.schemas import RISKS
 from riskloom.sources.tables import read_table
 from riskloom.storage.workspace import materialize
 
-# Few enough for the regression to be solved in closed form, in one pass.
+# Few enough for the regression to be fitted in a single pass over the checks.
 WORD_SLOTS = 2**9
 
 MEASURES = ("cvss", "lacks_cvss", *(f"share_{risk}" for risk in RISKS))

@@ -31,7 +31,7 @@ def files_as_uploads(
     """One `uploads` row for each file under `paths`. Without `media_type`, the extension decides.
 
     The id is a hash of a file's path, size and time, so loading a folder again adds only what changed.
-    A file that is not UTF-8 gets no body and is refused as broken.
+    A file that is not UTF-8 gets no body and is refused as broken. Spark does not list files of zero bytes.
     """
     files = apply_job_settings(spark).read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     by_extension = translate_value(F.lower(F.substring_index("path", ".", -1)), MEDIA_TYPES)

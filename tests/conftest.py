@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,7 +16,7 @@ from tests.helpers import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving and a half-hour offset shows any result that is not in UTC.
@@ -45,9 +47,24 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def data_dir(sample_dir, awkward_dir, empty_dir):
+    """A test that takes `data_dir` is called once with each of these folders, by `pytest_pyfunc_call`."""
+    return [sample_dir, awkward_dir, empty_dir]
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Make those calls side by side, since a job on small tables spends most of its time on one core."""
+    if "data_dir" not in pyfuncitem.funcargs:
+        return None
+    arguments = {name: pyfuncitem.funcargs[name] for name in inspect.signature(pyfuncitem.obj).parameters}
+    with ThreadPoolExecutor() as pool:
+        calls = [pool.submit(pyfuncitem.obj, **arguments | {"data_dir": folder}) for folder in arguments["data_dir"]]
+    for folder, call in zip(arguments["data_dir"], calls):
+        if error := call.exception():
+            error.add_note(f"on the tables in {folder}")
+            raise error
+    return True
 
 
 @pytest.fixture

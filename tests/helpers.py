@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -39,12 +40,18 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+@cache
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect(config={"threads": 2})
+    for name in SCHEMAS:
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    return connection
+
+
+@cache
 def run_sql(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        result = connection.sql(query)
-        return result.columns, result.fetchall()
+    result = _database(data_dir).sql(query)
+    return result.columns, result.fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

@@ -12,6 +12,8 @@ from xml.etree import ElementTree
 
 from tests.helpers import read_rows
 
+csv.field_size_limit(2**31 - 1)
+
 RISKS = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 STATUSES = ("PASSED", "FAILED", "WARNING")
 FINDING = ("cve", "risk", "host", "port", "name", "description", "remediation", "evidence", "vpr_score")
@@ -122,7 +124,6 @@ def csv_rows(body: str | None) -> list[list[str]] | None:
     text = (body or "").removeprefix("\ufeff")
     if not text.strip() or text.count('"') % 2:
         return None
-    csv.field_size_limit(len(text) + 1)
     return [row for row in csv.reader(io.StringIO(text, newline="")) if row]
 
 

@@ -34,7 +34,7 @@ def test_load_reports_refused_files_and_can_be_repeated(spark, tmp_path, capsys)
     for _ in range(2):
         assert cli.main(["load", str(reports), "--adapter", "multi_format", "--store", str(tmp_path / "store")]) == 1
         output = capsys.readouterr().out
-        assert "1 files accepted, 1 refused" in output
+        assert "1 accepted, 1 refused" in output
         assert "bad.csv: required columns are missing: risk" in output
     assert_rows(UploadStore(spark, str(tmp_path / "store")).read(FINDINGS).select("host", "port"), [("db", 5432)])
 

@@ -11,6 +11,7 @@ import pytest
 from riskloom.adapters import BY_NAME
 from riskloom.ingest.core import ACCEPTED, REFUSALS
 from riskloom.plans import code, headers, screening, store_loads, tool_loads
+from riskloom.storage.workspace import new_folder
 from riskloom.streaming.uploads import stream_upload_ingest
 from tests.helpers import assert_rows, read_rows
 from tests.plain_ingest import EXPORT, csv_rows, integer, load_all, normalised
@@ -63,10 +64,11 @@ def test_catalog_mappings(spark, data_dir):
     assert_rows(tool_loads.mapped_compliance_csv_ingest(spark, data_dir), checks)
 
 
-def test_findings_store_is_the_same_after_a_second_run(spark, data_dir, tmp_path):
+def test_findings_store_is_the_same_after_a_second_run(spark, data_dir):
     expected = [(f.upload_id, f.adapter, f.category, f.product, *row) for f in load_all(data_dir) for row in f.findings]
+    store_dir = new_folder(spark, "test")
     for _ in range(2):
-        assert_rows(store_loads.findings_store_load(spark, data_dir, str(tmp_path)), expected)
+        assert_rows(store_loads.findings_store_load(spark, data_dir, store_dir), expected)
 
 
 def test_compliance_store_rates_unrated_checks(spark, data_dir):
