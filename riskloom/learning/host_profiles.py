@@ -28,10 +28,12 @@ def cluster_hosts(statuses: DataFrame, clusters: int = 8) -> DataFrame:
         F.collect_set(F.when(F.isnotnull("control"), term_slot("control", 16 * CONTROL_SLOTS))).alias("terms"),
     )
     profiles = materialize(presence_vector(profiles, "terms", CONTROL_SLOTS))
-    size = profiles.count()
-    if size:
-        model = KMeans(k=clusters, seed=SEED, predictionCol="cluster_id").fit(in_fixed_order(profiles, size, "host"))
-        assigned = model.transform(profiles)
+    shapes = profiles.groupBy("features").agg(F.count("*").alias("weight"), F.min("host").alias("host"))
+    size = shapes.count()
+    if size > 1:
+        # KMeans fails if it starts from fewer than k distinct centres, hence the smaller k and more steps.
+        means = KMeans(k=min(clusters, size), initSteps=5, seed=SEED, weightCol="weight", predictionCol="cluster_id")
+        assigned = means.fit(in_fixed_order(shapes, size, "host")).transform(profiles)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     return _with_distances(assigned.drop("features"), failures.dropna())

@@ -50,7 +50,7 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def data_dir(sample_dir, awkward_dir, empty_dir):
     """A test that takes `data_dir` is called once with each of these folders, by `pytest_pyfunc_call`."""
-    return [sample_dir, awkward_dir, empty_dir]
+    return [sample_dir, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), awkward_dir, empty_dir]
 
 
 def pytest_pyfunc_call(pyfuncitem):

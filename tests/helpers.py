@@ -50,7 +50,7 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 @cache
 def run_sql(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
-    result = _database(data_dir).sql(query)
+    result = _database(data_dir).cursor().sql(query)
     return result.columns, result.fetchall()
 
 

@@ -11,7 +11,7 @@ from riskloom.learning import adapter_detection, fix_forecast, host_profiles, sc
 from riskloom.plans import common_sql as sql
 from riskloom.plans import compliance_sql, lifecycle_sql, packages_sql
 from riskloom.sources.tables import read_table, read_tables
-from tests.helpers import assert_rows, rows_of, run_sql
+from tests.helpers import assert_rows, at, rows_of, run_sql, write_tables
 
 SPLIT_BY_ID = "CASE WHEN known IS NULL THEN 'unlabelled' WHEN id[-1] IN ('0', '1') THEN 'test' ELSE 'train' END"
 
@@ -121,6 +121,39 @@ def test_distances_are_to_the_cluster_means(spark, data_dir):
         assert list(clusters.squared_distance[members.index]) == pytest.approx(list(distances), abs=1e-9)
 
 
+@pytest.mark.parametrize("profiles", [1, 2, 5, 8, 9])
+def test_few_profiles_get_a_cluster_each(spark, profiles):
+    statuses = spark.range(300).selectExpr(
+        "string(id) AS host", f"string(IF(id < {profiles}, id, 0)) AS control", "'FAILED' AS status"
+    )
+    assert host_profiles.cluster_hosts(statuses).select("cluster_id").distinct().count() == min(profiles, 8)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_models_cope_with_a_few_rows_that_say_nothing(spark, tmp_path, size):
+    levels = ["Low", "High", None][:size]
+    entries = [{"vulnerability_id": f"id-{2 + n}", "severity": level} for n, level in enumerate(levels)]
+    record = {"scan_id": 1, "host": "h", "name": "n", "risk": "Low"}
+    folder = write_tables(
+        tmp_path,
+        package_reports=[{"report_id": 1, "results": [{"vulnerabilities": entries}]}],
+        scans=[{"scan_id": n, "site": "s", "scanned_at": at(days=20 * n)} for n in (1, 2, 3)],
+        vuln_rows=[
+            *({**record, "check_id": str(2 + n), "port": str(n), "vpr_score": str(n)} for n in range(size)),
+            *({**record, "scan_id": n} for n in (2, 3)),
+        ],
+        adapters=[{"adapter": "a"}, {"adapter": "b"}],
+        uploads=[{"upload_id": 1 + n, "adapter": "abc"[n], "body": "1"} for n in range(size)],
+    )
+    for job, valid in {
+        severity.learn_missing_severity: "predicted_risk IN ('LOW', 'HIGH')",
+        scores.learn_missing_score: "predicted_score BETWEEN 0 AND 2",
+        fix_forecast.learn_fix_within_month: "fix_probability BETWEEN 0 AND 1",
+        adapter_detection.learn_adapter_detection: "predicted_adapter IN ('a', 'b')",
+    }.items():
+        assert job(spark, folder).where(valid).count() == size
+
+
 def test_clusters_explain_much_of_the_variance_and_repeat(spark, large_dir, with_settings):
     vectors, clusters = clustered_vectors(spark, large_dir)
     assert clusters.squared_distance.sum() < 0.55 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
