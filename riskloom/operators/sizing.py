@@ -1,10 +1,12 @@
-"""Choices that depend on an input's size, which for a table is the size of its files. No job is run."""
+"""Choices that depend on an input's size, which for a table is the size of its files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import rows_per_task
+
 MEGABYTE = 1024**2
 
 
@@ -25,5 +27,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _size(table) <= MEGABYTE else table
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow rows, and mark them for broadcast if one task may hold them.
+
+    Spark would size a small batch by the large table that it was filtered from.
+    """
+    return F.broadcast(rows) if rows.count() <= rows_per_task(rows.sparkSession) else rows
+
+
 def _size(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

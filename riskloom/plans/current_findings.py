@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.labels import risk_name
 from riskloom.operators.joins import lookup
+from riskloom.operators.sizing import broadcast_if_few
 from riskloom.plans.lifecycle import FINDING_KEY, host_scans, last_scans, sightings
 from riskloom.sources.arrivals import arrival_batches, id_range
 from riskloom.sources.tables import read_tables
@@ -39,6 +40,7 @@ def merge_scans(store: Store, records: DataFrame, scans: DataFrame) -> None:
     so merging a batch again, after a stop or not, changes nothing.
     """
     nearby = id_range(scans, "scan_id")
+    scans = broadcast_if_few(scans)
     records = records.where(nearby).join(scans, "scan_id", "left_semi")
     merged = store.read(MERGED_SCANS)
     unmerged = host_scans(records, scans).join(merged.where(nearby), ["host", "scan_id"], "left_anti")

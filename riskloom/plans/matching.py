@@ -54,7 +54,7 @@ def match_findings(findings: DataFrame, aliases: DataFrame) -> DataFrame:
 
     Returns one row for each weakness of an asset and each tool that reports it. Linked rows share a
     `match_id`, and exactly one of them, that with the worst risk, `is_primary`. Findings that name no
-    asset or no weakness cannot be linked and are left out.
+    asset or no weakness are counted in rows where that column is null, which are linked to nothing.
     """
     tool = F.col("tool")
     reported = findings.where(is_risk("risk")).groupBy("tool", "product", "host", "cve", "name").agg(
@@ -69,18 +69,19 @@ def match_findings(findings: DataFrame, aliases: DataFrame) -> DataFrame:
         }
     )
     keyed = lookup(keyed, aliases, ["asset"], "left").withColumn("asset", F.coalesce("alias", "asset"))
-    keyed = materialize(keyed.drop("alias", "product", "host")).where("asset IS NOT NULL")
+    keyed = materialize(keyed.drop("alias", "product", "host"))
 
     titled = keyed.groupBy("asset", "title").agg(F.min("cve").alias("cve_of_title"))
     resolved = lookup(keyed, titled, ["asset", "title"], "left")
     resolved = resolved.withColumn("weakness", F.coalesce("cve", "cve_of_title", "title"))
-    per_tool = resolved.where("weakness IS NOT NULL").groupBy("asset", "weakness", "tool").agg(
+    per_tool = resolved.groupBy("asset", "weakness", "tool").agg(
         F.min("name").alias("name"), F.min("rank").alias("rank"), F.sum("sightings").alias("sightings")
     )
+    identity = "struct(asset, weakness, IF(asset IS NULL OR weakness IS NULL, tool, NULL) AS only_for)"
     # A match has one row per tool.
-    match = Window.partitionBy("asset", "weakness")
-    return per_tool.select(
-        F.md5(F.concat_ws("\n", "asset", "weakness")).alias("match_id"),
+    match = Window.partitionBy("match_id")
+    return per_tool.withColumn("match_id", F.md5(F.to_json(F.expr(identity)))).select(
+        "match_id",
         *("asset", "weakness", "tool", "name"),
         risk_name("rank").alias("risk"),
         "sightings",

@@ -17,6 +17,7 @@ from riskloom.functions.text import first_filled, join_paragraphs, or_default
 from riskloom.functions.times import utc_date
 from riskloom.operators.conform import Rules, conform, kept
 from riskloom.operators.joins import unseen
+from riskloom.operators.sizing import broadcast_if_few
 from riskloom.schemas import FINDING, UNRATED_RISK
 from riskloom.sources.arrivals import arrival_batches, id_range
 from riskloom.sources.tables import read_table, read_tables
@@ -56,6 +57,7 @@ class ScanHistory:
     def load(self, store: Store, records: DataFrame, scans: DataFrame) -> None:
         """Add the records of these scans that the store does not hold yet, each under its scan's day."""
         nearby = id_range(scans, "scan_id")
+        scans = broadcast_if_few(scans)
         days = scans.select("scan_id", "site", utc_date("scanned_at").alias("scan_date"))
         fresh = records.where(nearby).select(*RECORD_KEY, *self.cells.values()).join(days, "scan_id")
         held = store.read(self.table).select(*RECORD_KEY).union(store.read(self.rejects).select(*RECORD_KEY))
@@ -64,7 +66,9 @@ class ScanHistory:
             commit.write_together([self.table, self.rejects], self._conform(fresh.distinct()))
 
     def set_aside_unmatched(self, store: Store, records: DataFrame, scans: DataFrame) -> None:
-        orphans = records.join(scans, "scan_id", "left_anti").withColumns(
+        """Replace the `unmatched` table. The ids are checked first, so usually no record is read whole."""
+        unknown = records.select("scan_id").distinct().join(scans, "scan_id", "left_anti")
+        orphans = records.where(id_range(unknown, "scan_id")).join(scans, "scan_id", "left_anti").withColumns(
             {"reason": F.lit("unknown_scan"), "content": F.to_json(F.struct(*self.cells.values()))}
         )
         store.replace(self.unmatched, orphans.select(*self.unmatched.columns).distinct())

@@ -22,6 +22,7 @@ def test_findings_are_linked_by_asset_and_weakness(spark):
             ("dependency_json", "shop", "deps.lock", "CVE-2099-2000", "libx", "HIGH"),
             ("dependency_json", "shop", "deps.lock", "", "libx", "HIGH"),
             ("network", None, "unknown", "CVE-2099-1000", "SQL injection", "High"),
+            ("agent", None, None, "CVE-2099-1000", "SQL injection", "High"),
             ("network", None, "shop.example", None, "Unknown Vulnerability", "High"),
         ],
         "tool string, product string, host string, cve string, name string, risk string",
@@ -38,6 +39,10 @@ def test_findings_are_linked_by_asset_and_weakness(spark):
             ("shop.example", "open redirect", "web", 1, True),
             ("product:shop", "CVE-2099-2000", "container_json", 2, False),
             ("product:shop", "CVE-2099-2000", "dependency_json", 2, True),
+            ("product:shop", None, "dependency_json", 1, True),
+            (None, "CVE-2099-1000", "network", 1, True),
+            (None, "CVE-2099-1000", "agent", 1, True),
+            ("shop.example", None, "network", 1, True),
         ],
     )
 
