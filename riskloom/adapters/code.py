@@ -20,6 +20,7 @@ from riskloom.sources.json_text import first_texts, is_object, records, text_at
 ANALYSER_HOST = "semgrep"
 LOCATION_FORMAT = "Line %s - %s in file : %s"
 
+# Where a result keeps each text field.
 RESULT_PATHS = {"name": ("check_id",), "description": ("extra.message",), "remediation": ("extra.fix",)}
 
 

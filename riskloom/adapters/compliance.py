@@ -18,6 +18,7 @@ AUDIT_HEADERS = {
     "remediation": "Solution",
 }
 
+# A benchmark audit names the host only inside the benchmark's label.
 BENCHMARK_HEADERS = {"host": "Benchmark", "name": "Rule Title", "status": "Result", "risk": "Severity"}
 
 

@@ -44,7 +44,7 @@ class UploadStore(Store):
     """Findings, checks, dropped records, and a receipt or a quarantine row for every file handled."""
 
     def load(self, uploads: DataFrame, ingest: Ingest) -> None:
-        """Load the uploads that are not yet recorded as handled; refused ones are not tried again."""
+        """Load the uploads, one row per id, that are not yet recorded; refused ones are not tried again."""
         commit = self.stage(uploads, ingest)
         if commit is None:
             log.info("no new uploads for %s", self.root)

@@ -27,3 +27,5 @@ FULL JOIN (
     SELECT lower(host) AS web_host, count(DISTINCT nullif(cve, '')) AS reports FROM ({UNFILTERED_EXPORT}) GROUP BY 1)
 USING (web_host) WHERE web_host <> ''
 """
+
+HOST_FINDING_NAMES = f"SELECT DISTINCT host, name FROM {sql.RATED_RECORDS} WHERE host IS NOT NULL AND name IS NOT NULL"

@@ -1,6 +1,7 @@
 """What the reports on CVEs return, as DuckDB SQL."""
 
 from riskloom.plans import common_sql as sql
+from riskloom.plans.lifecycle_sql import VISITS
 from riskloom.plans.packages_sql import RATED_ENTRIES
 
 CVE_REACH = f"""
@@ -26,3 +27,8 @@ FROM groups JOIN (
         count(DISTINCT host) AS host_count
     FROM groups JOIN {sql.RATED_RECORDS} ON member = check_id GROUP BY head) USING (head)
 """
+
+SOLVABLE_EXPOSURES = f"""
+SELECT solution, host, {sql.cve_id("cve")} AS id FROM {sql.RATED_RECORDS} JOIN {VISITS} USING (host, scan_id)
+WHERE next_at IS NULL AND solution <> '' AND id IS NOT NULL
+"""

@@ -23,15 +23,18 @@ SELECT host, port, name, last(risk ORDER BY scanned_at, scan_id) AS risk, min(sc
 FROM {_SIGHTINGS} GROUP BY host, port, name
 """
 
-EPISODES = f"""
+EPISODES_WITH_FIRST_SCAN = f"""
 SELECT host, port, name, episode_no, first(risk ORDER BY scanned_at, scan_id) AS risk, min(scanned_at) AS opened_at,
-    max(scanned_at) AS last_seen, last(next_at ORDER BY scanned_at, scan_id) AS closed_at, count(*) AS scan_count
+    max(scanned_at) AS last_seen, last(next_at ORDER BY scanned_at, scan_id) AS closed_at, count(*) AS scan_count,
+    first(scan_id ORDER BY scanned_at, scan_id) AS first_scan_id
 FROM (
     SELECT *, (sum(opens::INT) OVER (PARTITION BY host, port, name ORDER BY scanned_at, scan_id))::INT AS episode_no
     FROM (SELECT *, NOT {_HELD_BEFORE} AS opens FROM {_SIGHTINGS} s))
 GROUP BY host, port, name, episode_no
 """
 
+EPISODES = f"SELECT * EXCLUDE (first_scan_id) FROM ({EPISODES_WITH_FIRST_SCAN})"
+
 SCAN_CHANGES = f"""
 WITH counts AS (
     SELECT host, scan_id, count(*) AS held, count(*) FILTER (old) AS old

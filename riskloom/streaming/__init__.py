@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
-Each module has a `start_…` function, which takes a stream and a store and returns the running query,
-and a job `(spark, data_dir, store_dir)`, which works off what has landed and returns the stored result.
-Starting again with the same store resumes where the last run stopped. Rows count however late they
-come, so there are no event-time watermarks, and state is kept in RocksDB.
+Each `start_…` function takes a stream and a store and returns the running query; starting it again with
+the same store resumes where the last run stopped. The job `(spark, data_dir)` beside it works off what
+has landed and returns the stored result. Rows count however late they come, so there are no event-time
+watermarks, and state is kept in RocksDB.
 """

@@ -7,19 +7,13 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.plans import common_sql as sql
 from riskloom.plans import estimates
+from riskloom.plans.estimates_sql import HOSTS_PER_CVE, SORTED_SCORES, VALUE_COUNTS
 from tests.helpers import assert_matches_sql, at, rows_of, run_sql
 
 
 def test_host_counts_are_exact_for_small_groups(spark, data_dir):
-    query = f"""
-        SELECT id AS cve, scan_month, count(DISTINCT host) AS host_estimate
-        FROM (
-            SELECT {sql.cve_id("cve")} AS id, date_trunc('month', scanned_at)::DATE AS scan_month, host
-            FROM {sql.RATED_RECORDS} JOIN {sql.SCANS} USING (scan_id))
-        WHERE id IS NOT NULL AND host IS NOT NULL GROUP BY id, ROLLUP (scan_month)"""
-    assert_matches_sql(estimates.approx_hosts_per_cve(spark, data_dir), data_dir, query)
+    assert_matches_sql(estimates.approx_hosts_per_cve(spark, data_dir), data_dir, HOSTS_PER_CVE)
 
 
 def test_large_host_counts_are_close_and_ignore_repeats(spark):
@@ -33,11 +27,7 @@ def test_large_host_counts_are_close_and_ignore_repeats(spark):
 
 
 def test_quantiles_lie_within_their_rank_error(spark, data_dir):
-    query = f"""
-        SELECT site, upper(risk), list(score ORDER BY score)
-        FROM (SELECT *, {sql.score("vpr_score")} AS score FROM {sql.RATED_RECORDS}) JOIN scans USING (scan_id)
-        WHERE score <= 10 GROUP BY 1, 2"""
-    groups = {(site, risk): scores for site, risk, scores in run_sql(data_dir, query)[1]}
+    groups = {(site, risk): scores for site, risk, scores in run_sql(data_dir, SORTED_SCORES)[1]}
     found = rows_of(estimates.approx_score_quantiles(spark, data_dir))
     assert sorted(row[:3] for row in found) == sorted((*key, len(scores)) for key, scores in groups.items())
     for site, risk, size, *quantiles in found:
@@ -47,11 +37,8 @@ def test_quantiles_lie_within_their_rank_error(spark, data_dir):
 
 
 def test_noisiest_values(spark, data_dir):
-    query = """
-        SELECT column_name, cell, count(*), (SELECT count(*) FROM vuln_rows)
-        FROM (UNPIVOT vuln_rows ON host, name, cve INTO NAME column_name VALUE cell) GROUP BY 1, 2"""
     found = {(column, cell): size for column, cell, size in rows_of(estimates.approx_noisiest_values(spark, data_dir))}
-    for column, cell, size, total in run_sql(data_dir, query)[1]:
+    for column, cell, size, total in run_sql(data_dir, VALUE_COUNTS)[1]:
         if (estimate := found.pop((column, cell), None)) is None:
             assert size < 0.005 * total
         else:

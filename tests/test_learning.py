@@ -7,14 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.learning import adapter_detection, fix_forecast, host_profiles, scores, severity
+from riskloom.learning import adapter_detection, fix_forecast, host_profiles, labels_sql, scores, severity
 from riskloom.plans import common_sql as sql
-from riskloom.plans import compliance_sql, lifecycle_sql, packages_sql
 from riskloom.sources.tables import read_table, read_tables
 from tests.helpers import assert_rows, at, rows_of, run_sql, write_tables
 
-SPLIT_BY_ID = "CASE WHEN known IS NULL THEN 'unlabelled' WHEN id[-1] IN ('0', '1') THEN 'test' ELSE 'train' END"
-
 
 def held_out(outcome) -> pd.DataFrame:
     return outcome.predictions.where("split = 'test'").toPandas()
@@ -60,52 +57,27 @@ def test_test_scores_do_not_reach_the_model(spark, sample_dir):
 
 
 def test_every_vulnerability_is_labelled_and_rated(spark, data_dir):
-    query = f"""
-        SELECT id, {SPLIT_BY_ID}, known
-        FROM (
-            SELECT id, first(level ORDER BY votes DESC, {sql.rank("level")}) FILTER (level IN {sql.LEVELS}) AS known
-            FROM (
-                SELECT vulnerability_id AS id, upper(severity) AS level, count(*) AS votes
-                FROM ({packages_sql.UNNESTED_REPORTS}) WHERE id <> '' GROUP BY 1, 2)
-            GROUP BY id)"""
     rated = severity.learn_missing_severity(spark, data_dir).where(f"predicted_risk IN {sql.LEVELS}")
-    assert_rows(rated.drop("predicted_risk"), run_sql(data_dir, query)[1])
+    assert_rows(rated.drop("predicted_risk"), run_sql(data_dir, labels_sql.KNOWN_RISKS)[1])
 
 
 def test_every_check_is_labelled_and_scored(spark, data_dir):
-    query = f"""
-        SELECT id, {SPLIT_BY_ID}, known
-        FROM (
-            SELECT check_id AS id, avg(score) FILTER (score <= 10) AS known
-            FROM (SELECT *, {sql.score("vpr_score")} AS score FROM {sql.RATED_RECORDS}) WHERE id NOTNULL GROUP BY id)"""
     scored = scores.learn_missing_score(spark, data_dir).where("predicted_score BETWEEN 0 AND 10")
-    assert_rows(scored.drop("predicted_score"), run_sql(data_dir, query)[1])
+    assert_rows(scored.drop("predicted_score"), run_sql(data_dir, labels_sql.KNOWN_SCORES)[1])
 
 
 def test_every_file_is_labelled_and_routed(spark, data_dir):
-    query = """
-        SELECT upload_id, if(a.adapter IS NULL, 'unlabelled', if(upload_id % 5 = 0, 'test', 'train')),
-            replace(a.adapter, 'dependency_json', 'container_json')
-        FROM uploads u LEFT JOIN adapters a ON a.adapter = u.adapter WHERE body <> ''"""
     routed = adapter_detection.learn_adapter_detection(spark, data_dir).where("predicted_adapter IS NOT NULL")
-    assert_rows(routed.drop("predicted_adapter"), run_sql(data_dir, query)[1])
+    assert_rows(routed.drop("predicted_adapter"), run_sql(data_dir, labels_sql.KNOWN_ADAPTERS)[1])
 
 
 def test_every_episode_is_labelled_and_forecast(spark, data_dir):
-    query = f"""
-        SELECT host, port, name, episode_no, CASE WHEN watched >= opened_at + INTERVAL 30 DAY
-            THEN coalesce(closed_at <= opened_at + INTERVAL 30 DAY, false) END
-        FROM ({lifecycle_sql.EPISODES})
-        JOIN (SELECT host, max(scanned_at) AS watched FROM {lifecycle_sql.VISITS} GROUP BY host) USING (host)"""
-    forecast = fix_forecast.learn_fix_within_month(spark, data_dir).where(
-        "fix_probability BETWEEN 0 AND 1 AND (split = 'unlabelled') = isnull(fixed_in_time)"
-    )
-    assert_rows(forecast.drop("split", "fix_probability"), run_sql(data_dir, query)[1])
+    forecast = fix_forecast.learn_fix_within_month(spark, data_dir).where("fix_probability BETWEEN 0 AND 1")
+    assert_rows(forecast.drop("fix_probability"), run_sql(data_dir, labels_sql.KNOWN_FIXES)[1])
 
 
 def clustered_vectors(spark, data_dir):
-    query = f"SELECT host, control, status = 'FAILED' FROM ({compliance_sql.STATUS_PERIODS}) WHERE valid_to IS NULL"
-    current = pd.DataFrame(run_sql(data_dir, query)[1], columns=["host", "control", "failed"]).astype({"failed": float})
+    current = pd.DataFrame(run_sql(data_dir, labels_sql.CURRENT_FAILURES)[1], columns=["host", "control", "failed"]).astype({"failed": float})
     vectors = current.pivot(index="host", columns="control", values="failed").fillna(0)
     clusters = host_profiles.host_profile_clusters(spark, data_dir).toPandas().set_index("host").sort_index()
     return vectors, clusters

@@ -14,10 +14,10 @@ from riskloom.operators.components import connected_components
 from riskloom.operators.joins import member_pairs
 from riskloom.operators.similarity import similar_pairs
 from riskloom.operators.validation import validate_checks, validate_findings
-from riskloom.plans import common_sql as sql
 from riskloom.plans.assets import similar_host_pairs
+from riskloom.plans.assets_sql import HOST_FINDING_NAMES
 from riskloom.plans.exposure import greedy_patch_plan
-from riskloom.plans.lifecycle_sql import VISITS
+from riskloom.plans.exposure_sql import SOLVABLE_EXPOSURES
 from riskloom.schemas import CHECK, FINDING, SchemaError, ddl
 from tests.helpers import assert_rows, rows_of, run_sql
 
@@ -90,10 +90,7 @@ def test_cover_is_plain_greedy_despite_overlaps_and_ties(spark, monkeypatch):
 
 
 def test_patch_plan(spark, data_dir):
-    query = f"""
-        SELECT solution, host, {sql.cve_id("cve")} AS id FROM {sql.RATED_RECORDS} JOIN {VISITS} USING (host, scan_id)
-        WHERE next_at IS NULL AND solution <> '' AND id IS NOT NULL"""
-    assert_rows(greedy_patch_plan(spark, data_dir), plain_greedy(run_sql(data_dir, query)[1], 25))
+    assert_rows(greedy_patch_plan(spark, data_dir), plain_greedy(run_sql(data_dir, SOLVABLE_EXPOSURES)[1], 25))
 
 
 def plain_similar_pairs(pairs, threshold, min_size):
@@ -123,7 +120,7 @@ def test_sets_that_only_share_a_base_are_not_compared(spark, monkeypatch):
 
 
 def test_similar_hosts(spark, data_dir):
-    _, pairs = run_sql(data_dir, f"SELECT host, name FROM {sql.RATED_RECORDS} WHERE host NOTNULL AND name NOTNULL")
+    _, pairs = run_sql(data_dir, HOST_FINDING_NAMES)
     wanted, found = plain_similar_pairs(pairs, 0.8, 5), rows_of(similar_host_pairs(spark, data_dir))
     assert len(found) == len(set(found)) >= 0.99 * len(wanted)
     assert {pair for pair in wanted if pair[-1] == 1} <= set(found) <= wanted
