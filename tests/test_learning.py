@@ -77,7 +77,8 @@ def test_every_episode_is_labelled_and_forecast(spark, data_dir):
 
 
 def clustered_vectors(spark, data_dir):
-    current = pd.DataFrame(run_sql(data_dir, labels_sql.CURRENT_FAILURES)[1], columns=["host", "control", "failed"]).astype({"failed": float})
+    columns, rows = run_sql(data_dir, labels_sql.CURRENT_FAILURES)
+    current = pd.DataFrame(rows, columns=columns).astype({"failed": float})
     vectors = current.pivot(index="host", columns="control", values="failed").fillna(0)
     clusters = host_profiles.host_profile_clusters(spark, data_dir).toPandas().set_index("host").sort_index()
     return vectors, clusters
