@@ -14,6 +14,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so beyond this size fused operators run slower than separate ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The first use of ICU's case mappings builds a table of all code points, which costs every JVM several seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # A JSON object that repeats a key is well-formed; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams accept rows however late they are, so their state must be able to outgrow the heap.
