@@ -1,21 +1,17 @@
 """Groups of things that are connected by chains of shared values.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020): every node merges into the neighbour with the smallest hash. Each step
-removes a constant share of the nodes, however long the chains are, and is made of aggregations and
-joins. A remainder that is counted to be small is finished by union-find.
+component analysis", 2020): every node merges into the neighbour with the smallest hash, until no edge
+is left. The steps remove a constant share of the nodes, however long the chains are, and are made of
+aggregations and joins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import lookup
-from riskloom.session import rows_per_task
 from riskloom.storage.workspace import materialize
 
 
@@ -32,44 +28,32 @@ def linked_groups(rows: DataFrame, member: str, link: str, name: str) -> DataFra
     return lookup(rows, groups, [member], "left").withColumn(name, F.coalesce(name, member))
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` with an edge (`node`, `other`) to another, the `smallest` node of its component."""
-    edges = materialize(edges.where("node != other").distinct())
-    if edges.count() <= rows_per_task(edges.sparkSession):
-        return materialize(_union_find(edges))
-
-    neighbours = edges.selectExpr("explode(array(node, other)) AS end", "array(node, other) AS ends")
-    neighbours = neighbours.selectExpr("end AS node", "explode(ends) AS near")
+    edges = _distinct_edges(edges)
+    steps = []
+    while not steps or not edges.isEmpty():
+        # Each order serves two steps, so that a star merges whole even if its centre's hash is not the smallest.
+        leaders = materialize(_leaders(edges, seed=len(steps) // 2))
+        steps.append(leaders)
+        moved = lookup(edges, leaders, ["node"]).selectExpr("other AS node", "leader AS other")
+        edges = _distinct_edges(lookup(moved, leaders, ["node"]).selectExpr("leader AS node", "other"))
+
+    labelled = steps.pop()
+    for leaders in reversed(steps):
+        onward = lookup(leaders, labelled.toDF("leader", "last_leader"), ["leader"], "left")
+        labelled = onward.selectExpr("node", "coalesce(last_leader, leader) AS leader")
+    labelled = materialize(labelled)
+    smallest = labelled.groupBy("leader").agg(F.min("node").alias("smallest"))
+    return lookup(labelled, smallest, ["leader"]).select("node", "smallest")
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ordered = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+    return materialize(ordered.where("node != other").distinct())
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    ends = edges.selectExpr("array(node, other) AS ends").selectExpr("explode(ends) AS node", "ends")
     lowest = F.min(F.struct(F.xxhash64("near", F.lit(seed)), "near"))["near"]
-    leaders = materialize(neighbours.groupBy("node").agg(lowest.alias("leader")))
-
-    contracted = (
-        edges.join(leaders, "node")
-        .join(leaders.toDF("other", "other_leader"), "other")
-        .selectExpr("least(leader, other_leader) AS node", "greatest(leader, other_leader) AS other")
-    )
-    merged = connected_components(contracted, seed + 1).toDF("leader", "component")
-    labelled = leaders.join(merged, "leader", "left").selectExpr("node", "coalesce(component, leader) AS component")
-    smallest = labelled.groupBy("component").agg(F.min("node").alias("smallest"))
-    return materialize(lookup(labelled, smallest, ["component"]).select("node", "smallest"))
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(*batch.to_pydict().values()):
-                smaller, larger = sorted(map(root, ends))
-                parents[larger] = smaller
-        if parents:
-            nodes = list(parents)
-            yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=batch.schema)
-
-    return edges.coalesce(1).mapInArrow(label_nodes, edges.schema).toDF("node", "smallest")
+    return ends.selectExpr("node", "explode(ends) AS near").groupBy("node").agg(lowest.alias("leader"))
