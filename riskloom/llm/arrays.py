@@ -52,6 +52,10 @@ class Ragged(NamedTuple):
     def row(self, number: int) -> np.ndarray:
         return self.values[self.bounds[number] : self.bounds[number + 1]]
 
+    def take(self, numbers: np.ndarray) -> Ragged:
+        lengths = self.bounds[numbers + 1] - self.bounds[numbers]
+        return Ragged.of_lengths(self.values[ranges(self.bounds[numbers], lengths)], lengths)
+
     def where(self, wanted: np.ndarray) -> Ragged:
         places = np.flatnonzero(wanted)
         return Ragged(self.values[places], np.searchsorted(places, self.bounds))
@@ -76,6 +80,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_slices(values: np.ndarray) -> list[slice]:
+    """The runs of equal values."""
+    firsts = np.flatnonzero(run_starts(values)).tolist()
+    return list(map(slice, firsts, [*firsts[1:], len(values)]))
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each `width` consecutive values."""
     covered = 1

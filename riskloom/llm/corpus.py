@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrays import run_slices
 from riskloom.operators.sizing import broadcast_if_few
 from riskloom.sources.tables import read_table
 from riskloom.storage.workspace import materialize
@@ -52,11 +53,10 @@ def with_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut rows into runs of about `size` bytes; a text is never cut."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + 16
-    firsts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    return run_slices((np.cumsum(lengths) - lengths) // size)
 
 
 def map_texts(

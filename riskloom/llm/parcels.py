@@ -17,10 +17,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import mix, run_starts
+from riskloom.llm.arrays import mix, run_slices, run_starts
 from riskloom.llm.corpus import with_small_batches
 
 # A task needs about thirty times this much memory. Larger bundles make fuller parcels, so raise it with the corpus.
@@ -37,7 +37,7 @@ def in_bundles(docs: DataFrame, size: Column, bundle_bytes: int) -> tuple[DataFr
 
 def bundle_count(docs: DataFrame, size: Column, bundle_bytes: int) -> int:
     total = docs.agg(F.sum(size + 64)).first()[0] or 0
-    return max(math.ceil(total / bundle_bytes), _shuffle_partitions(docs))
+    return max(math.ceil(total / bundle_bytes), shuffle_partitions(docs))
 
 
 def deal(docs: DataFrame, count: int) -> DataFrame:
@@ -46,7 +46,7 @@ def deal(docs: DataFrame, count: int) -> DataFrame:
     return with_small_batches(bundled).repartition(count, "bundle")
 
 
-def delivered(parcels: DataFrame, count: int):
+def delivered(parcels: DataFrame, count: int) -> GroupedData:
     """Parcels grouped by their receiver, partitioned like the bundles of `deal`."""
     return parcels.repartition(count, "receiver").groupBy("receiver")
 
@@ -57,16 +57,11 @@ def one_row_per_id(bundle: pa.Table, tie_break: str) -> pa.Table:
     return ordered.filter(run_starts(ordered["doc_id"].to_numpy())).combine_chunks()
 
 
-def receiver_slices(receivers: np.ndarray) -> list[slice]:
-    firsts = np.flatnonzero(run_starts(receivers)).tolist()
-    return list(map(slice, firsts, [*firsts[1:], len(receivers)]))
-
-
 def pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     """One parcel for each run of equal `receivers`. Bytes are laid out by place in the record, which packs tighter."""
     compressor = zstandard.ZstdCompressor(level=1)
     planes = records.view(np.uint8).reshape(len(records), records.itemsize).T
-    parts = receiver_slices(receivers)
+    parts = run_slices(receivers)
     return pa.table(
         {
             "receiver": pa.array([receivers[part.start] for part in parts], pa.int32()),
@@ -144,5 +139,5 @@ class Tally:
         return pack(bucket, senders, answers)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
