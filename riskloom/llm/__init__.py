@@ -10,3 +10,10 @@ Each takes a DataFrame of documents with a `doc_id` and a `text`. Unless its doc
 
 Nothing else in the library imports this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -38,9 +38,9 @@ def find_contamination(
     Containment is the share of the item's distinct word shingles that the document holds, ignoring case and
     punctuation. A pair at the threshold is missed with a chance of at most `miss_rate`, one above it with less.
 
-    The items are indexed and broadcast in lots of about `index_bytes` of text, and the corpus is read once for each
-    lot but never shuffled. A null text, or one with fewer words than a shingle, matches nothing. Rows that share an id
-    count with their best containment, and rows without one are left out.
+    The items are indexed and sent to the tasks in lots of about `index_bytes` of text, and the corpus is read once
+    for each lot but never shuffled. A null text, or one with fewer words than a shingle, matches nothing. Rows that
+    share an id count with their best containment, and rows without one are left out.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("need 0 < threshold <= 1 and 0 < miss_rate < 1")
@@ -49,10 +49,8 @@ def find_contamination(
 
     def search(lot: int) -> DataFrame:
         indexed = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(lots)) == lot).distinct().toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(indexed, shingle_size, threshold, miss_rate))
-        matches = materialize(map_texts(id_and_text(docs), lambda batch: index.value.search(batch), MATCHES))
-        index.unpersist()
-        return matches
+        index = ItemIndex(indexed, shingle_size, threshold, miss_rate)
+        return materialize(map_texts(id_and_text(docs), index.search, MATCHES))
 
     matches = reduce(DataFrame.union, map(search, range(lots)))
     return matches.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
