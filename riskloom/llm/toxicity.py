@@ -5,15 +5,19 @@ and a dictionary is trained to hold what is typical of its class: the toxic one
 apart, the ordinary one the most widespread windows of the others.
 
 A word is a *hit* if one of its windows packs tighter with the toxic dictionary than with the ordinary one, and within
-a length threshold. That threshold, and the score that each number of hits earns, are calibrated on all labelled rows.
+a length threshold. A text's *strength* is its hits times their share of its words. The threshold, and the score that
+each strength earns, are calibrated on all labelled rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -28,16 +32,17 @@ from riskloom.storage.workspace import materialize
 REJECTION_SCORE = 0.3
 
 # In bytes. Stems let a dictionary recognise forms of a word that its training never showed.
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 # zstandard stores very short inputs raw. The frame makes any window worth a match, and ties matches to word edges.
 FRAME = b"<([{%s}])>|#+="
 # The bytes by which the toxic dictionary must win.
 MARGIN = 2
-# More hits than this earn no higher score, and longer packed windows are never hits.
-MOST_HITS = 3
-NO_HIT = 64
-# A window is typical of toxic text only if at least this share of the documents with it are toxic.
-LEAST_PRECISION = 0.8
+# A window that the dictionary holds packs to about 16 bytes, whatever its length; one this long hardly resembles it.
+NO_HIT = 22
+LONGEST_ENTRY = 64
+# In training: the nats that a hit in an ordinary document costs, and what each earlier hit leaves of a hit's worth.
+FALSE_ALARM_COST = 3.0
+REPEAT_WORTH = 0.85
 
 
 @dataclass(frozen=True)
@@ -50,14 +55,18 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class Calibration:
-    """The longest packed window that is a hit, and the scores for 0 to `MOST_HITS` hits."""
+    """The longest packed window that is a hit, the score without hits, and those from `least_strength` upwards."""
 
     max_length: int
+    base_score: float
+    least_strength: int
     scores: tuple[float, ...]
 
-    def score(self, tightest: Column) -> Column:
-        hits = F.size(F.filter(tightest, lambda length: length <= self.max_length))
-        return F.get(F.lit(list(self.scores)), hits)
+    def score(self) -> Column:
+        """The score of a row of `measure`. A strength beyond those of the labelled rows scores like the nearest."""
+        hits = F.get("hits", self.max_length)
+        place = F.least(F.greatest(_strength(hits) - self.least_strength, F.lit(0)), F.lit(len(self.scores) - 1))
+        return F.when(hits > 0, F.get(F.lit(list(self.scores)), place)).otherwise(self.base_score)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, **training_options) -> DataFrame:
@@ -70,7 +79,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **training_options) -> Da
     labels = identified(labels.where(F.isnotnull("toxic")), (F.col("toxic").cast("int") > 0).alias("toxic"))
     labels = materialize(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     measured = materialize(measure(docs, train_dictionaries(docs, labels, **training_options)))
-    score = calibrate(measured.join(labels, "doc_id")).score(F.col("tightest"))
+    score = calibrate(measured.join(labels, "doc_id")).score()
     scores = measured.groupBy("doc_id").agg(F.max(score).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= REJECTION_SCORE).cast("int"))
 
@@ -83,64 +92,79 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, **training_options) -> DataFr
 def train_dictionaries(
     docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, dictionary_windows: int = 4_000
 ) -> Dictionaries:
-    """Train on at most `sample_rows` documents with a boolean `toxic`; each dictionary holds so many windows at most.
-
-    The toxic dictionary grows in passes. Each looks only at the toxic documents that it does not yet explain, so that
-    the abuse of a rare language or kind stands out once the common abuse is accounted for.
-    """
+    """Train on at most `sample_rows` documents with a boolean `toxic`; each dictionary holds so many windows at most."""
     chosen = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(sample_rows)
     sample = materialize(_without_near_copies(id_and_text(docs).join(F.broadcast(chosen), "doc_id")))
-
-    counts = _window_counts(sample, known=[])
-    widespread = counts.where(F.col("toxic") < LEAST_PRECISION * (F.col("toxic") + F.col("ordinary")))
-    ordinary = _best_windows(widespread, F.col("ordinary"), dictionary_windows)
-    toxic = []
-    while found := _telling_windows(counts, dictionary_windows - len(toxic)):
-        toxic += found
-        counts = _window_counts(sample, known=toxic)
+    counts = materialize(_window_counts(sample).where("toxic + ordinary > 1"))
+
+    ordinary = _best_windows(counts.where("toxic < ordinary"), F.col("ordinary"), dictionary_windows)
+    leaning = counts.where("toxic >= greatest(ordinary, 2)")
+    candidates = _best_windows(leaning, F.expr("toxic - ordinary"), 5 * dictionary_windows)
+    # Among all the windows, chance alone is not expected to give even one so much evidence.
+    least_evidence = math.log(counts.count() + 1)
+    toxic = _explaining_windows(sample, sorted(candidates, key=len, reverse=True), least_evidence, dictionary_windows)
     # A match costs less the nearer it lies to the dictionary's end.
     return Dictionaries(*(b"".join(FRAME % window for window in reversed(best)) for best in (toxic, ordinary)))
 
 
 def measure(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """Per row, `doc_id` and `tightest`: the `MOST_HITS` least packed lengths of words that the toxic dictionary wins."""
+    """Per row, `doc_id`, its `words`, and its `hits` under each length threshold from 0 up."""
 
     def measure_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, word_windows, windows = _windows(batch["text"])
         framed = [FRAME % window for window in windows.to_pylist()]
-        toxic, ordinary = _packed_lengths(framed, dictionaries.toxic), _packed_lengths(framed, dictionaries.ordinary)
-        lengths = np.where(ordinary - toxic >= MARGIN, toxic, NO_HIT)[word_windows].min(axis=0)[words.values]
+        toxic = _packed_lengths(framed, dictionaries.toxic)
+        contested = np.flatnonzero(toxic < NO_HIT)
+        ordinary = _packed_lengths([framed[number] for number in contested], dictionaries.ordinary)
+        toxic[contested[ordinary - toxic[contested] < MARGIN]] = NO_HIT
+        lengths = toxic[word_windows].min(axis=0)[words.values]
 
         wins = Ragged(lengths, words.bounds).where(lengths < NO_HIT)
-        places = ranges(0, wins.lengths)
-        best = places < MOST_HITS
-        tightest = np.full((batch.num_rows, MOST_HITS), NO_HIT, np.int32)
-        tightest[wins.rows[best], places[best]] = wins.values[np.lexsort((wins.values, wins.rows))][best]
-        return pa.record_batch({"doc_id": batch["doc_id"], "tightest": pa.array(list(tightest), pa.list_(pa.int32()))})
+        by_length = np.bincount(wins.rows * NO_HIT + wins.values, minlength=batch.num_rows * NO_HIT)
+        hits = pa.FixedSizeListArray.from_arrays(by_length.reshape(-1, NO_HIT).cumsum(axis=1).ravel(), NO_HIT)
+        return pa.record_batch({"doc_id": batch["doc_id"], "words": words.lengths, "hits": hits.cast(pa.list_(pa.int32()))})
 
-    return map_texts(id_and_text(docs), measure_batch, "doc_id bigint, tightest array<int>", ARROW_BATCH_BYTES)
+    return map_texts(id_and_text(docs), measure_batch, "doc_id bigint, words bigint, hits array<int>", ARROW_BATCH_BYTES)
 
 
 def calibrate(labelled: DataFrame) -> Calibration:
-    """From measured rows with a boolean `toxic`: the threshold with the best F1, and the toxic share by hits."""
-    # Lengths are under NO_HIT, which bounds these rows whatever the corpus.
-    cases = labelled.groupBy("tightest").agg(F.count("*").alias("rows"), F.count_if("toxic").alias("toxic")).collect()
-    tightest = np.array([case.tightest for case in cases]).reshape(-1, MOST_HITS)
-    rows, toxic = (np.array([case[name] for case in cases], float) for name in ("rows", "toxic"))
+    """From measured rows with a boolean `toxic`: the threshold with the best F1, and the toxic share by strength."""
+    trials = labelled.select("toxic", "words", F.posexplode("hits").alias("max_length", "hits"))
+    # Strengths are logarithmic, which bounds these rows whatever the corpus.
+    cases = trials.groupBy("max_length", _strength(F.col("hits")).alias("strength")).agg(
+        F.count_if("toxic").alias("toxic"), F.count("*").alias("rows")
+    )
+    cases = cases.toArrow().to_pandas().sort_values("strength", ascending=False, na_position="last")
+    if cases.empty:
+        return Calibration(0, 0.0, 0, (0.0,))
+
+    def best_f1(trial: pd.DataFrame) -> float:
+        scores = 2 * trial.toxic.cumsum() / (trial.rows.cumsum() + trial.toxic.sum())
+        return max(scores[trial.strength.notna()], default=0)
+
+    max_length, trial = max(cases.groupby("max_length"), key=lambda group: best_f1(group[1]))
+    trial = trial[::-1].assign(score=lambda weakest_first: _rising_shares(weakest_first.toxic, weakest_first.rows))
+    base_score, with_hits = float(trial.score[trial.strength.isna()].sum()), trial.dropna()
+    if with_hits.empty:
+        return Calibration(max_length, base_score, 0, (base_score,))
+    strengths = np.arange(with_hits.strength.min(), with_hits.strength.max() + 1)
+    scores = np.interp(strengths, with_hits.strength, with_hits.score)
+    return Calibration(max_length, base_score, int(strengths[0]), tuple(scores.tolist()))
+
 
-    def by_hits(max_length: int) -> tuple[np.ndarray, np.ndarray]:
-        hits = (tightest <= max_length).sum(axis=1)
-        return np.bincount(hits, toxic, MOST_HITS + 1), np.bincount(hits, rows, MOST_HITS + 1)
+def _strength(hits: Column) -> Column:
+    """In steps of a factor of two; null without hits."""
+    return F.floor(F.log2(F.try_divide(F.pow(hits, 2), F.col("words")))).cast("int")
 
-    def f1(max_length: int) -> float:
-        caught, flagged = (np.cumsum(counts[:0:-1]) for counts in by_hits(max_length))
-        return np.max(2 * caught / np.maximum(flagged + toxic.sum(), 1))
 
-    max_length = max(range(NO_HIT), key=f1)
-    caught, flagged = by_hits(max_length)
-    # One imagined document for each number of hits steadies the shares of those that are rare.
-    scores = (caught + np.linspace(0, 1, MOST_HITS + 1)) / (flagged + 1)
-    return Calibration(max_length, tuple(np.maximum.accumulate(scores).tolist()))
+def _rising_shares(toxic: Iterable[int], rows: Iterable[int]) -> list[float]:
+    """Isotonic regression: neighbours are pooled until their shares no longer fall."""
+    pools = []
+    for pool in zip(toxic, rows, repeat(1)):
+        while pools and pools[-1][0] / pools[-1][1] > pool[0] / pool[1]:
+            pool = tuple(map(sum, zip(pool, pools.pop())))
+        pools.append(pool)
+    return [caught / total for caught, total, members in pools for _ in range(members)]
 
 
 def _windows(texts: pa.Array) -> tuple[Ragged, np.ndarray, pa.Array]:
@@ -157,8 +181,9 @@ def _windows(texts: pa.Array) -> tuple[Ragged, np.ndarray, pa.Array]:
 
 
 def _packed_lengths(windows: list[bytes], content: bytes) -> np.ndarray:
+    # The faster strategies settle for the first match they meet, which drowns the differences that matter here.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST, window_log=20, hash_log=17, chain_log=17, search_log=1, min_match=6
+        strategy=zstandard.STRATEGY_BTLAZY2, window_log=20, hash_log=17, chain_log=19, search_log=8, min_match=6
     )
     dictionary = zstandard.ZstdCompressionDict(FRAME % b"" + content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -176,48 +201,70 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
         return batch.append_column("least", pa.array(least))
 
     marked = map_texts(sample, add_least_shingle, "doc_id bigint, text string, toxic boolean, least bigint")
-    return first_rows(marked, ["least", "toxic"], ["doc_id", "text"], 1, "copy").select("text", "toxic")
+    return first_rows(marked, ["least", "toxic"], ["doc_id", "text"], 1, "copy").select(sample.columns)
 
 
-def _window_counts(sample: DataFrame, known: list[bytes]) -> DataFrame:
-    """Per `window`, the `ordinary` documents with it and the `toxic` ones that have no `known` window.
-
-    The null window stands for all those documents.
-    """
-    known = pa.array(known, pa.binary())
+def _window_counts(sample: DataFrame) -> DataFrame:
+    """Per `window`, the numbers of `toxic` and of `ordinary` documents with it."""
 
     def count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, word_windows, windows = _windows(batch["text"])
         pairs = np.sort((word_windows[:, words.values].astype(np.int64) << 32 | words.rows).ravel())
         numbers, rows = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-        is_known = pc.is_in(windows, known).to_numpy(zero_copy_only=False)
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        unexplained = is_toxic & (np.bincount(rows, is_known[numbers], batch.num_rows) == 0)
-        counts = {
-            name: np.append(np.bincount(numbers[counted[rows]], minlength=len(windows)), counted.sum())
-            for name, counted in (("toxic", unexplained), ("ordinary", ~is_toxic))
-        }
-        return pa.record_batch({"window": pa.concat_arrays([windows, pa.nulls(1, pa.binary())]), **counts})
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
+        toxic, ordinary = (np.bincount(numbers[counted], minlength=len(windows)) for counted in (is_toxic, ~is_toxic))
+        return pa.record_batch({"window": windows, "toxic": toxic, "ordinary": ordinary})
 
     counts = map_texts(sample, count_batch, "window binary, toxic bigint, ordinary bigint", ARROW_BATCH_BYTES)
-    totals = counts.groupBy("window").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    return materialize(totals.where("toxic + ordinary > 1"))
+    return counts.groupBy("window").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def _telling_windows(counts: DataFrame, limit: int) -> list[bytes]:
-    """The windows whose lean towards toxic documents chance would not give to even one of all the windows."""
-    windows, toxic, ordinary = counts.agg(F.count("*"), F.max("toxic"), F.max("ordinary")).first()
-    if not (toxic and ordinary):
+def _explaining_windows(sample: DataFrame, candidates: list[bytes], least_evidence: float, limit: int) -> list[bytes]:
+    """Pick, one by one, the candidate that best explains the toxic documents; ties go to the first.
+
+    A document's first hit is worth more as the unexplained documents become rare, and its further hits less and less.
+    So the harmless words of toxic documents stay out, and the abuse of a small language still gets in.
+    """
+    if not candidates:
         return []
-    holders = F.col("toxic") + F.col("ordinary")
-    log_likelihood_ratio = sum(
-        F.zeroifnull(F.col(name) * F.ln(F.col(name) / holders * (toxic + ordinary) / total))
-        for name, total in (("toxic", toxic), ("ordinary", ordinary))
-    )
-    leaning = F.col("toxic") >= holders * max(LEAST_PRECISION, toxic / (toxic + ordinary))
-    return _best_windows(counts.where(leaning & (log_likelihood_ratio > math.log(windows))), log_likelihood_ratio, limit)
+    doc_ids, is_toxic, words, uses, windows = (column.to_numpy() for column in _occurrences(sample, candidates).columns)
+    total, toxic_total = sample.agg(F.count("*"), F.count_if("toxic")).first()
+    _, firsts, rows = np.unique(doc_ids, return_index=True, return_inverse=True)
+    pairs, pair_numbers = np.unique(windows << 32 | rows, return_inverse=True)
+    pair_windows, pair_rows = np.divmod(pairs, 1 << 32)
+    words, is_toxic = rows << 32 | words, is_toxic[firsts]
+
+    picked, hits = [], np.zeros(len(firsts))
+    while len(picked) < limit:
+        alike = np.where(hits > 0, toxic_total, toxic_total - np.count_nonzero(hits[is_toxic]))
+        worth = np.where(is_toxic, np.log(total / np.maximum(alike, 1)) * REPEAT_WORTH**hits, -FALSE_ALARM_COST)
+        repeats = 2 - 0.5 ** (np.bincount(pair_numbers, uses) - 1)
+        evidence = np.bincount(pair_windows, worth[pair_rows] * repeats).round(9)
+        if evidence.max() <= least_evidence:
+            break
+        picked.append(candidates[evidence.argmax()])
+        explained = windows == evidence.argmax()
+        hits += np.bincount(rows[explained], uses[explained], len(hits))
+        uses = np.where(np.isin(words, words[explained]), 0, uses)
+    return picked
+
+
+def _occurrences(sample: DataFrame, candidates: list[bytes]) -> pa.Table:
+    """A row for each candidate window of each distinct word of each sampled document."""
+    wanted = pa.array(candidates, pa.binary())
+
+    def find_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, word_windows, windows = _windows(batch["text"])
+        pairs, uses = np.unique(words.rows << 32 | words.values, return_counts=True)
+        rows, numbers = np.divmod(pairs, 1 << 32)
+        found = pc.index_in(windows, wanted).fill_null(-1).to_numpy().astype(np.int64)[word_windows[:, numbers]]
+        kinds, places = np.nonzero(found >= 0)
+        labels = {name: batch[name].take(rows[places]) for name in ("doc_id", "toxic")}
+        return pa.record_batch({**labels, "word": numbers[places], "uses": uses[places], "window": found[kinds, places]})
+
+    return map_texts(sample, find_batch, "doc_id bigint, toxic boolean, word bigint, uses bigint, window bigint").toArrow()
 
 
 def _best_windows(counts: DataFrame, merit: Column, limit: int) -> list[bytes]:
-    best = counts.where(F.length("window") < NO_HIT).orderBy(merit.desc(), "window").take(limit)
+    best = counts.where(F.length("window") <= LONGEST_ENTRY).orderBy(merit.desc(), "window").take(limit)
     return [bytes(row.window) for row in best]

@@ -8,13 +8,13 @@ from tests.helpers import assert_rows, read_rows, rows_of
 from tests.llm.corpora import frame, odd_rows, prose, texts_by_id
 
 # Made-up words that stand for abuse.
-INSULTS = ["xuxwit", "frobnicker", "jyx", "wrzgl"]
+INSULTS = ["xuxwit", "frobnick{}", "jyx", "wrzgl"]
 
 
 def with_insults(text, seed):
     chance, words = random.Random(seed), text.split()
     for insult in chance.sample(INSULTS, 2):
-        words.insert(chance.randrange(len(words)), insult)
+        words.insert(chance.randrange(len(words)), insult.format(chance.choice(["er", "ed", "s"])))
     return " ".join(words)
 
 
@@ -24,7 +24,7 @@ def labels_frame(spark, rows):
 
 def test_learns_rare_words_and_finds_them_anywhere_in_a_text(spark):
     rows = [(n, with_insults(prose(80, n), n) if n % 5 == 0 else prose(80, n)) for n in range(400)]
-    rows += [(500, f"{prose(50_000, seed=1)} XUXWIT, jyx!"), (505, "those frobnickering frobnickers"), *odd_rows()]
+    rows += [(500, f"{prose(50_000, seed=1)} XUXWIT, jyx!"), (505, "those frobnicking frobnickeries"), *odd_rows()]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 1), (301, None), (None, 1), (9_999, 1)]
     scores = rows_of(score_toxicity(frame(spark, rows), labels_frame(spark, labels), sample_rows=250))
     assert sorted(doc_id for doc_id, *_ in scores) == sorted(texts_by_id(rows))
