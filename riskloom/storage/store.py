@@ -10,7 +10,9 @@ deleted, which also makes the layout safe on object stores. A store has one writ
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,9 +23,10 @@ from riskloom.schemas import Columns, ddl, require_columns
 from riskloom.storage.workspace import new_folder
 
 PUBLISHED = "_PUBLISHED"
-SNAPSHOT = "_SNAPSHOT"
+# `_REPLACES=findings.3.1` says that the commit holds all that the table's commits from 3 on did, merged once.
+REPLACES = "_REPLACES"
 
-# A keyed table is compacted once a read would have to merge this many commits.
+# So many commits of a table are merged into one.
 COMPACT_AFTER = 16
 
 
@@ -48,7 +51,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The published content of a table; before its first write, no rows of its columns."""
-        commits = self._live_commits(table)
+        commits = list(self._live_commits(table))
         rows = self._scan(table, commits)
         if table.key and len(commits) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc("commit"))
@@ -74,6 +77,24 @@ class Store:
         """Rewrite a table's content as one commit, after which its older files are no longer read."""
         self.replace(table, self.read(table))
 
+    def tidy(self, table: Table) -> None:
+        """Merge a table's commits where they have piled up.
+
+        Without a key, only the latest commits that were merged equally often are merged again. So a row is
+        rewritten a logarithmic number of times, and a read opens a logarithmic number of folders.
+        """
+        while len(commits := self._live_commits(table)) >= COMPACT_AFTER:
+            latest = list(commits)[-COMPACT_AFTER:]
+            if table.key:
+                self.compact(table)
+            elif commits[latest[0]] == commits[latest[-1]]:
+                merged = self.begin()
+                merged.write(table, self._scan(table, latest).select(*table.columns))
+                self._mark(merged.number, f"{REPLACES}={table.name}.{latest[0]}.{commits[latest[0]] + 1}")
+                self._mark(merged.number, PUBLISHED)
+            else:
+                return
+
     def published_commits(self) -> list[int]:
         return sorted(self._commits_with(PUBLISHED))
 
@@ -83,10 +104,18 @@ class Store:
         latest = max(self.published_commits(), default=0)
         return [self._folder(number, f"table={table.name}") for number in sorted(unused) if number < latest]
 
-    def _live_commits(self, table: Table) -> list[int]:
-        written = self._commits_with(f"table={table.name}") & self._commits_with(PUBLISHED)
-        base = max(self._commits_with(f"table={table.name}/{SNAPSHOT}") & written, default=0)
-        return sorted(number for number in written if number >= base)
+    def _live_commits(self, table: Table) -> dict[int, int]:
+        """The commits that make up a table, oldest first, each with the number of merges behind it."""
+        folder, replaces = f"table={table.name}", f"{REPLACES}={table.name}."
+        live, first_replaced = {}, math.inf
+        for number, names in sorted(self._entries(f"{{{PUBLISHED},{folder},{REPLACES}=*}}").items(), reverse=True):
+            if {PUBLISHED, folder} <= names:
+                marks = [name.removeprefix(replaces).split(".") for name in names if name.startswith(replaces)]
+                first, merges = map(int, marks[0]) if marks else (number, 0)
+                if number < first_replaced:
+                    live[number] = merges
+                first_replaced = min(first_replaced, first)
+        return dict(reversed(live.items()))
 
     def _scan(self, table: Table, commits: Sequence[int]) -> DataFrame:
         schema = ddl({**table.columns, "commit": "bigint"})
@@ -94,14 +123,25 @@ class Store:
             # The limit tells the optimizer that there are no rows, so joins with them fall away.
             return self.spark.createDataFrame([], schema).limit(0)
         folders = [self._folder(number, f"table={table.name}") for number in commits]
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
+        # A table that is written together with others lies in their subfolders, which mean nothing to it.
+        layout = {"basePath": self.root} if table.partition_by or table.key else {"recursiveFileLookup": True}
+        return self.spark.read.schema(schema).options(**layout).parquet(*folders)
 
     def _folder(self, commit: int | str, entry: str) -> str:
         return f"{self.root}/commit={commit}/{entry}"
 
     def _commits_with(self, entry: str) -> set[int]:
-        found = self._files.globStatus(self._path(self._folder("*", entry))) or []
-        return {int(re.findall(r"/commit=([0-9]+)", status.getPath().toString())[-1]) for status in found}
+        return set(self._entries(entry))
+
+    def _entries(self, pattern: str) -> dict[int, set[str]]:
+        """By commit, the names in its folder that fit a glob pattern. The listing crosses from the JVM as one text."""
+        jvm, found = self.spark._jvm, self._files.globStatus(self._path(self._folder("*", pattern)))
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        entries = defaultdict(set)
+        for number, name in re.findall(r"/commit=([0-9]+)/?([^/,]*)[,}]", listing):
+            entries[int(number)].add(name)
+        return entries
 
     def _mark(self, commit: int, marker: str) -> None:
         self._files.create(self._path(self._folder(commit, marker)), False).close()
@@ -113,15 +153,14 @@ class Commit:
     def __init__(self, store: Store, number: int):
         self.store = store
         self.number = number
-        self._keyed_tables: list[Table] = []
+        self._tables: list[Table] = []
 
     def write(self, table: Table, rows: DataFrame) -> None:
         require_columns(rows.dtypes, table.columns)
         if table.partition_by:
             rows = gather_by(rows, table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(self._folder(f"table={table.name}"))
-        if table.key:
-            self._keyed_tables.append(table)
+        self._tables.append(table)
 
     def write_together(self, tables: Sequence[Table], rows: DataFrame, gather: bool = True) -> None:
         """Fill several tables in one pass, each row going to the one that its `table` column names.
@@ -139,22 +178,24 @@ class Commit:
         rows = rows.selectExpr("table", *values)
         folders = ["table", *dict.fromkeys(column for table in tables for column in table.partition_by)]
         (gather_by(rows, folders) if gather else rows).write.partitionBy(*folders).parquet(self._folder(""))
+        self._tables += tables
 
     def supersede(self, *tables: Table) -> None:
         """Declare that what this commit has written is the tables' whole content."""
         for table in tables:
-            self.store._mark(self.number, f"table={table.name}/{SNAPSHOT}")
+            self.store._files.mkdirs(self.store._path(self._folder(f"table={table.name}")))
+            self.store._mark(self.number, f"{REPLACES}={table.name}.0.0")
 
     def read(self, table: Table) -> DataFrame:
         """The rows that this commit has written to a table."""
-        written = self.store._commits_with(f"table={table.name}") & {self.number}
-        return self.store._scan(table, list(written)).select(*table.columns)
+        is_written = self.store._files.exists(self.store._path(self._folder(f"table={table.name}")))
+        return self.store._scan(table, [self.number] * is_written).select(*table.columns)
 
     def publish(self) -> None:
         self.store._mark(self.number, PUBLISHED)
-        for table in self._keyed_tables:
-            if len(self.store._live_commits(table)) >= COMPACT_AFTER:
-                self.store.compact(table)
+        if self.number >= COMPACT_AFTER:
+            for table in self._tables:
+                self.store.tidy(table)
 
     def _folder(self, entry: str) -> str:
         return self.store._folder(self.number, entry)

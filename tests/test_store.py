@@ -52,6 +52,18 @@ def test_upserts_replace_by_key_and_are_compacted(spark, store, monkeypatch):
     assert len(store.unused_folders(STATE)) == 3
 
 
+def test_appended_commits_are_merged_in_tiers(spark, store, monkeypatch):
+    monkeypatch.setattr(storage, "COMPACT_AFTER", 2)
+    plain = Table("plain", {"id": "bigint"})
+    for number in range(5):
+        with store.begin() as commit:
+            rows = notes(spark, range(number, number + 1), "a").selectExpr("*", "explode(array('log', 'plain')) AS table")
+            commit.write_together([LOG, plain], rows)
+    for table in (LOG, plain):
+        assert_rows(store.read(table).select("id"), [(number,) for number in range(5)])
+        assert len({path.partition("/table=")[0] for path in store.read(table).inputFiles()}) == 2
+
+
 def test_replacing_with_nothing_empties_a_table(spark, store):
     store.write(LOG, notes(spark, range(2), "old"))
     store.replace(LOG, notes(spark, range(0), "new"))
