@@ -58,7 +58,7 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 def capture(text: ColumnOrName, pattern: str) -> Column:
     """Group 1 of the first match. No match gives null, so it can be told from an empty capture."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.regexp_extract(text, pattern, 1))
 
 
 def shorten(text: ColumnOrName, limit: int) -> Column:
