@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,22 +27,58 @@ CSV_DIALECT = {
 Paths = str | Sequence[str]
 
 
+def read_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """`path`, `size_bytes`, `modified_at`, a `file_id` hashed from these, and `body` of each file under `paths`.
+
+    A file that is empty or not UTF-8 has a null body.
+    """
+    scan = apply_job_settings(spark).read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    empty = _empty_files(scan)
+    files = scan.union(spark.createDataFrame(empty, scan.schema)) if empty else scan
+    return files.selectExpr(
+        "path",
+        "length AS size_bytes",
+        "modificationTime AS modified_at",
+        "xxhash64(path, length, modificationTime) AS file_id",
+        "try_validate_utf8(string(content)) AS body",
+    )
+
+
 def files_as_uploads(
     spark: SparkSession, paths: Paths, adapter: str, product: str = "", media_type: str | None = None
 ) -> DataFrame:
     """One `uploads` row for each file under `paths`. Without `media_type`, the extension decides.
 
-    The id is a hash of a file's path, size and time, so loading a folder again adds only what changed.
-    A file that is not UTF-8 gets no body and is refused as broken. Spark does not list files of zero bytes.
+    The id is the file's `file_id`, so loading a folder again adds only what changed. A file that is empty
+    or not UTF-8 is refused as broken.
     """
-    files = apply_job_settings(spark).read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     by_extension = translate_value(F.lower(F.substring_index("path", ".", -1)), MEDIA_TYPES)
-    return files.select(
-        F.xxhash64("path", "length", "modificationTime").alias("upload_id"),
+    return read_files(spark, paths).select(
+        F.col("file_id").alias("upload_id"),
         F.lit(adapter).alias("adapter"),
         F.lit(product).alias("product"),
         F.col("path").alias("file_name"),
         (F.lit(media_type) if media_type else by_extension).alias("media_type"),
-        F.col("modificationTime").alias("received_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        F.col("modified_at").alias("received_at"),
+        "body",
     )
+
+
+def _empty_files(scan: DataFrame) -> list[tuple]:
+    """The rows that a scan lacks. Spark lists files of zero bytes, but reads none of them."""
+    spark = scan.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("uri"))
+    unread = listed.join(scan.selectExpr("_metadata.file_path AS uri"), "uri", "left_anti")
+
+    def status_of(uri: str):
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+
+    # These are some of the paths that the scan's own listing holds in this process already.
+    statuses = [status_of(row.uri) for row in unread.collect()]
+    return [
+        (status.getPath().toString(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC), 0, None)
+        for status in statuses
+        if status.getLen() == 0
+    ]

@@ -54,6 +54,7 @@ def test_report_without_findings_keeps_the_columns(spark, report):
         (CONTAINER_JSON, "image.json", '{"results": []}', "no layout"),
         (WEB_XML, "web.xml", "<issues></issues> trailing", "not well-formed"),
         (WEB_XML, "web.xml", '<!DOCTYPE r [<!ENTITY e SYSTEM "file:///etc/hostname">]><r>&e;</r>', "not well-formed"),
+        (CONTAINER_JSON, "crashed.json", "", "blank"),
         (VULN_CSV, "latin.csv", HEADER.encode() + b",High,h\xf6st\n", "not well-formed"),
     ],
 )
