@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from riskloom.functions.text import or_default, or_empty
 from riskloom.operators.conform import Fields, Rules
 from riskloom.schemas import FINDING, UNRATED_RISK
 from riskloom.sources.csv_text import stripped_snake_name
-from riskloom.sources.json_text import first_texts, is_object, records, text_at
+from riskloom.sources.json_text import Records, first_texts, text_at
 
 # JSON results name no host, so they are filed under the analyser's name, with this evidence line.
 ANALYSER_HOST = "semgrep"
@@ -39,7 +37,7 @@ def _line_as_port(cells: Fields) -> Fields:
     return {"port": first_cited_line(cells["evidence"]).cast("string")}
 
 
-RESULTS = JsonLayout("results", fits=is_object, records=partial(records, key="results"), fields=_result_fields)
+RESULTS = JsonLayout("results", Records("results", needs="object"), _result_fields)
 
 CODE_JSON = Adapter("code_json", "SAST", (JsonReader(layouts=(RESULTS,)),), Rules(FINDING))
 

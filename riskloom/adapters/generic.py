@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from riskloom.functions.text import or_default
 from riskloom.operators.conform import Fields, Rules
 from riskloom.schemas import CHECK, FINDING, UNRATED_RISK
 from riskloom.sources.csv_text import dashless_snake_name
-from riskloom.sources.json_text import is_array, records, text_at
+from riskloom.sources.json_text import Records, text_at
 
 
 def _risk_or_unrated(risk: Column) -> Column:
@@ -52,8 +50,8 @@ MULTI_FORMAT = Adapter(
         ),
         JsonReader(
             layouts=(
-                JsonLayout("array", is_array, records, _named_fields),
-                JsonLayout("items", partial(is_array, key="items"), partial(records, key="items"), _named_fields),
+                JsonLayout("array", Records(), _named_fields),
+                JsonLayout("items", Records("items"), _named_fields),
             )
         ),
     ),

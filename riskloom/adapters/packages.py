@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from riskloom.adapters.spec import Adapter, JsonLayout, JsonReader
 from riskloom.functions.text import first_filled, or_default, or_empty
 from riskloom.operators.conform import Fields, Rules
 from riskloom.schemas import FINDING
-from riskloom.sources.json_text import first_texts, has_key, nested_records, records, text_at
+from riskloom.sources.json_text import Records, first_texts, text_at
 
 # Remediation texts: the two that are written, and the placeholder that legacy reports carry.
 UPGRADE_TO = "Upgrade to version "
@@ -51,19 +49,8 @@ def _legacy_fields(node: Column, parent: Column) -> Fields:
     return {**fields, "remediation": F.when(solution.isin("", NO_SOLUTION), NO_FIX).otherwise(solution)}
 
 
-LEGACY = JsonLayout(
-    name="legacy",
-    fits=partial(has_key, key="vulnerabilities"),
-    records=partial(records, key="vulnerabilities"),
-    fields=_legacy_fields,
-)
-
-MODERN = JsonLayout(
-    name="modern",
-    fits=partial(has_key, key="Results"),
-    records=partial(nested_records, outer="Results", inner="Vulnerabilities", inherit="Target"),
-    fields=_modern_fields,
-)
+LEGACY = JsonLayout("legacy", Records("vulnerabilities", needs="key"), _legacy_fields)
+MODERN = JsonLayout("modern", Records("Results", inner="Vulnerabilities", inherit="Target", needs="key"), _modern_fields)
 
 PACKAGE_REPORT = JsonReader(layouts=(LEGACY, MODERN))
 

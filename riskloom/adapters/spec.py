@@ -10,6 +10,7 @@ from pyspark.sql import Column
 
 from riskloom.operators.conform import Fields, Rules
 from riskloom.sources.csv_text import exact_name
+from riskloom.sources.json_text import Records
 
 
 @dataclass(frozen=True)
@@ -37,15 +38,10 @@ class CsvReader:
 
 @dataclass(frozen=True)
 class JsonLayout:
-    """One shape of JSON report: how to recognise it, find its records and read a record's fields.
-
-    `records` returns an array of structs of a record's `node` and a `parent` text that it inherits;
-    `fields` is given those two.
-    """
+    """One shape of JSON report. `fields` is given a record's node and the text that it inherits."""
 
     name: str
-    fits: Callable[[Column], Column]
-    records: Callable[[Column], Column]
+    records: Records
     fields: Callable[[Column, Column], Fields]
 
 

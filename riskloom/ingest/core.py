@@ -2,8 +2,9 @@
 
     route -> screen -> split into records -> conform
 
-All adapters and formats share one scan of the file bodies, each file is parsed once, and no step needs
-a shuffle. The steps keep no state, so they run on a stream as they do on a table.
+All CSV and JSON adapters share one scan of the file bodies. XML has its own, so that no other file waits
+for a Python worker. Each file is parsed once, and no step needs a shuffle. The steps keep no state, so
+they run on a stream as they do on a table.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ ACCEPTED = "accepted"
 REFUSALS = {
     "unknown_adapter": "no such adapter is registered",
     "media_type": "the adapter does not admit the media type",
-    "broken": "the file is blank, not well-formed or too large to parse",
+    "broken": "the file is blank or not well-formed",
     "missing_columns": "required columns are missing",
     "unknown_layout": "the document has no layout that the adapter knows",
 }
@@ -39,15 +40,21 @@ class Ingest:
     """The pass for a set of adapters. Each method takes uploads and includes the steps before it.
 
     The `catalog` of registered adapters supplies categories and header mappings. With `registered_only`,
-    even a built-in adapter needs a row there.
+    even a built-in adapter needs a row there. With `only_layout`, accepted files of another layout give no
+    rows at all, so they are left for a later load.
     """
 
     def __init__(
-        self, adapters: Sequence[Adapter] = ALL_ADAPTERS, catalog: DataFrame | None = None, registered_only: bool = True
+        self,
+        adapters: Sequence[Adapter] = ALL_ADAPTERS,
+        catalog: DataFrame | None = None,
+        registered_only: bool = True,
+        only_layout: str | None = None,
     ):
         self.adapters = tuple(adapter for adapter in adapters if catalog is not None or not adapter.from_catalog)
         self.catalog = catalog
         self.registered_only = registered_only
+        self.only_layout = only_layout
 
     def route(self, uploads: DataFrame) -> DataFrame:
         """Add each upload's `category`, the `handler` that reads it and the `format` it is read as.
@@ -73,8 +80,10 @@ class Ingest:
         """Open each file and add its `verdict`, its `layout` and, if it is refused, the `refusal` in words."""
         columns = self._columns(uploads)
         routed = self.route(fan_out(uploads, "upload_id") if len(self.adapters) > 1 else uploads)
-        inspected = evaluate_once(evaluate_once(routed, **columns.opened), **columns.inspection)
+        inspected = evaluate_once(columns.open(routed), **columns.inspection)
         judged = inspected.withColumn("verdict", columns.verdict).withColumn("refusal", columns.refusal)
+        if self.only_layout:
+            judged = judged.where((F.col("verdict") != ACCEPTED) | (F.col("layout") == self.only_layout))
         return judged.drop("missing_columns")
 
     def split(self, uploads: DataFrame) -> DataFrame:
@@ -140,6 +149,21 @@ class _PassColumns:
         body, read_as = F.col("body"), F.col("format")
         return {form.opened: F.when(read_as == name, form.open(body)) for name, form in self.formats.items()}
 
+    def open(self, routed: DataFrame) -> DataFrame:
+        """Add the `opened` columns, on a separate branch of the plan for each format that calls Python."""
+        apart = [form for form in self.formats.values() if form.calls_python and len(self.formats) > 1]
+        if not apart:
+            return evaluate_once(routed, **self.opened)
+        together = {form.opened: self.opened[form.opened] for form in self.formats.values() if form not in apart}
+        is_apart = is_one_of("coalesce(format, '')", (form.name for form in apart))
+        opened = evaluate_once(routed.where(~is_apart), **together)
+        for form in apart:
+            # Unlike the format, the adapter is a stored column, so the scan can skip by it.
+            files = routed.where(is_one_of("adapter", form.readers) & (F.col("format") == form.name))
+            branch = evaluate_once(files, **{form.opened: self.opened[form.opened]})
+            opened = opened.unionByName(branch, allowMissingColumns=True)
+        return opened
+
     @cached_property
     def inspection(self) -> dict[str, Column]:
         return {

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 from typing import ClassVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.adapters.spec import Adapter, CsvReader, JsonLayout, JsonReader, XmlReader
-from riskloom.functions.expressions import choose, group_equal, with_value
+from riskloom.adapters.spec import Adapter, CsvReader, JsonReader, XmlReader
+from riskloom.functions.expressions import choose, with_value
 from riskloom.functions.text import first_filled, null_text, or_default
 from riskloom.operators.conform import Fields
 from riskloom.schemas import SOURCE_FIELDS
@@ -24,6 +25,7 @@ class FileFormat(ABC):
     """The steps from a file's body to the raw fields of its records."""
 
     name: ClassVar[str]
+    calls_python: ClassVar[bool] = False
 
     def __init__(self, adapters: Sequence[Adapter]):
         self.adapters = {adapter.name: adapter for adapter in adapters}
@@ -102,46 +104,39 @@ class JsonFormat(FileFormat):
     name = "json"
 
     def open(self, body: Column) -> Column:
-        return json_text.document(body)
+        def read(reader: JsonReader) -> Column:
+            return json_text.report(body, {layout.name: layout.records for layout in reader.layouts})
 
-    def layout(self) -> Column:
-        document = F.col(self.opened)
-
-        def first_fitting(reader: JsonReader) -> Column:
-            return F.coalesce(*(F.when(layout.fits(document), layout.name) for layout in reader.layouts))
+        return choose("handler", self.readers, read)
 
-        return choose("handler", self.readers, first_fitting)
+    def layout(self) -> Column:
+        return F.col(f"{self.opened}.layout")
 
     def records(self) -> Column:
-        return self._by_layout(lambda layout: layout.records, lambda records: records(F.col(self.opened)))
+        return F.col(f"{self.opened}.records")
 
     def values(self, record: Column) -> Column:
-        def read(node: Column) -> Column:
-            parent = record["parent"]
-            return self._by_layout(lambda layout: layout.fields, lambda fields: _as_array(fields(node, parent)))
+        def read(reader: JsonReader, node: Column) -> Column:
+            by_layout = {layout.name: layout.fields for layout in reader.layouts}
+            return choose("layout", by_layout, lambda fields: _as_array(fields(node, record["parent"])))
 
-        return with_value(record["node"], read)
+        return with_value(record["node"], lambda node: choose("handler", self.readers, lambda reader: read(reader, node)))
 
     def content(self, record: Column) -> Column:
         return F.to_json(record["node"])
 
-    def _by_layout(self, part: Callable[[JsonLayout], Callable], build: Callable[[Callable], Column]) -> Column:
-        def of_reader(reader: JsonReader) -> Column:
-            return choose("layout", {layout.name: part(layout) for layout in reader.layouts}, build)
-
-        return choose("handler", self.readers, of_reader)
-
 
 class XmlFormat(FileFormat):
     name = "xml"
+    calls_python = True
 
     def open(self, body: Column) -> Column:
-        # Spark calls a Python function on all rows, even inside a CASE, so each is given its own files only.
-        is_xml = F.col("format") == self.name
+        # All readers state one schema. Spark calls a Python function even inside a CASE, so each gets only its files.
+        paths = list(dict.fromkeys(path for reader in self.readers.values() for path in chain(*reader.paths.values())))
         return F.coalesce(
             *(
-                xml_text.records(F.when(is_xml & F.col("handler").isin(names), body), reader.tag, _paths(reader))
-                for names, reader in group_equal(self.readers)
+                xml_text.records(F.when(F.col("handler") == name, body), reader.tag, paths, self._valid_labels(name))
+                for name, reader in self.readers.items()
             )
         )
 
@@ -150,16 +145,19 @@ class XmlFormat(FileFormat):
 
     def values(self, record: Column) -> Column:
         def first_texts(reader: XmlReader) -> Column:
-            texts = {path: F.get(record, index) for index, path in enumerate(_paths(reader))}
-            return _as_array(
-                {name: first_filled(*map(texts.get, paths), default="") for name, paths in reader.paths.items()}
-            )
+            texts = {name: first_filled(*map(record.getField, paths), default="") for name, paths in reader.paths.items()}
+            return _as_array(texts)
 
         return choose("handler", self.readers, first_texts)
 
     def content(self, record: Column) -> Column:
-        paths = choose("handler", self.readers, lambda reader: F.lit(list(_paths(reader))))
-        return F.to_json(F.map_from_arrays(paths, record))
+        return record.getField(xml_text.WHOLE_ELEMENT)
+
+    def _valid_labels(self, name: str) -> dict[str, tuple[str, ...]]:
+        """The labels, by their path, with which a record is sure to be kept, so that its content is not needed."""
+        rules = self.adapters[name].rules
+        label_paths = self.readers[name].paths.get(rules.kind.label_field, ())
+        return dict.fromkeys(label_paths[:1], rules.kind.labels) if rules.read_label is F.upper else {}
 
 
 def formats_of(adapters: Sequence[Adapter]) -> dict[str, FileFormat]:
@@ -187,7 +185,3 @@ def _required_headers(declared: Mapping[str, str] | None, fields: Sequence[str])
     if declared is None:
         return F.array(*(or_default(f"source_headers.{field}", f"<none mapped to {field}>") for field in fields))
     return F.lit([declared[field] for field in fields])
-
-
-def _paths(reader: XmlReader) -> tuple[str, ...]:
-    return tuple(dict.fromkeys(path for paths in reader.paths.values() for path in paths))

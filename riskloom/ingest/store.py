@@ -11,7 +11,7 @@ from riskloom.functions.text import or_default
 from riskloom.ingest.core import Ingest
 from riskloom.operators.joins import unseen
 from riskloom.schemas import CHECK, FINDING, UNRATED_RISK
-from riskloom.sources.arrivals import id_range
+from riskloom.sources.arrivals import value_range
 from riskloom.storage.store import Commit, Store, Table
 
 log = logging.getLogger(__name__)
@@ -77,6 +77,7 @@ class UploadStore(Store):
     def _new(self, uploads: DataFrame) -> DataFrame | None:
         if not self.published_commits():
             return uploads
-        nearby = self.verdicts().where(id_range(uploads, "upload_id"))
+        # The ids of files on disk are hashes, which only their times can narrow down.
+        nearby = self.verdicts().where(value_range(uploads, "upload_id", "received_at"))
         new = unseen(uploads, nearby.join(uploads, "upload_id", "left_semi"), ["upload_id"])
         return None if new.select("upload_id").isEmpty() else new

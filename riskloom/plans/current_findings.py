@@ -9,7 +9,7 @@ from riskloom.functions.labels import risk_name
 from riskloom.operators.joins import lookup
 from riskloom.operators.sizing import broadcast_if_few
 from riskloom.plans.lifecycle import FINDING_KEY, host_scans, last_scans, sightings
-from riskloom.sources.arrivals import arrival_batches, id_range
+from riskloom.sources.arrivals import arrival_batches, value_range
 from riskloom.sources.tables import read_tables
 from riskloom.storage.store import Store, Table
 
@@ -39,7 +39,7 @@ def merge_scans(store: Store, records: DataFrame, scans: DataFrame) -> None:
     Only findings that change are written. They are published together with the record of merged scans,
     so merging a batch again, after a stop or not, changes nothing.
     """
-    nearby = id_range(scans, "scan_id")
+    nearby = value_range(scans, "scan_id")
     scans = broadcast_if_few(scans)
     records = records.where(nearby).join(scans, "scan_id", "left_semi")
     merged = store.read(MERGED_SCANS)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.adapters import COMPLIANCE_CSV, VULN_CSV
@@ -16,10 +17,10 @@ from riskloom.functions.labels import is_risk
 from riskloom.functions.text import first_filled, join_paragraphs, or_default
 from riskloom.functions.times import utc_date
 from riskloom.operators.conform import Rules, conform, kept
-from riskloom.operators.joins import unseen
-from riskloom.operators.sizing import broadcast_if_few
+from riskloom.operators.ordered import first_rows
 from riskloom.schemas import FINDING, UNRATED_RISK
-from riskloom.sources.arrivals import arrival_batches, id_range
+from riskloom.session import rows_per_task
+from riskloom.sources.arrivals import arrival_batches, id_batches, value_range
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.storage.store import Store, Table, stored
 
@@ -55,27 +56,37 @@ class ScanHistory:
         return Table(f"{self.name}_unmatched", {**RECORD_KEY, "reason": "string", "content": "string"})
 
     def load(self, store: Store, records: DataFrame, scans: DataFrame) -> None:
-        """Add the records of these scans that the store does not hold yet, each under its scan's day."""
-        nearby = id_range(scans, "scan_id")
-        scans = broadcast_if_few(scans)
+        """Add the records of these scans that the store does not hold yet, each under its scan's day.
+
+        The scans are taken in lots small enough to broadcast, so the records' texts are shuffled only once.
+        """
+        lots = math.ceil(scans.count() / rows_per_task(store.spark))
+        for lot in id_batches(scans, "scan_id", lots):
+            with store.begin() as commit:
+                commit.write_together([self.table, self.rejects], self.new_rows(store, records, lot), gather=False)
+
+    def new_rows(self, store: Store, records: DataFrame, lot: DataFrame) -> DataFrame:
+        """The conformed records of one lot of scans that are not stored yet, each once and ordered by day."""
+        nearby, scans = value_range(lot, "scan_id"), F.broadcast(lot)
         days = scans.select("scan_id", "site", utc_date("scanned_at").alias("scan_date"))
-        fresh = records.where(nearby).select(*RECORD_KEY, *self.cells.values()).join(days, "scan_id")
         held = store.read(self.table).select(*RECORD_KEY).union(store.read(self.rejects).select(*RECORD_KEY))
-        fresh = unseen(fresh, held.where(nearby).join(scans, "scan_id", "left_semi"), list(RECORD_KEY))
-        with store.begin() as commit:
-            commit.write_together([self.table, self.rejects], self._conform(fresh.distinct()))
+        # Stored keys travel with the records and sort before their copies, which drops those without a join.
+        rivals = records.withColumn("is_new", F.lit(True)).unionByName(held, allowMissingColumns=True)
+        place = ["scan_date", *RECORD_KEY]
+        ranged = rivals.where(nearby).join(days, "scan_id").repartitionByRange(*place)
+        return self._conform(first_rows(ranged, place, ["is_new"], 1, "copy").where("is_new"), _cells_of(records))
 
     def set_aside_unmatched(self, store: Store, records: DataFrame, scans: DataFrame) -> None:
         """Replace the `unmatched` table. The ids are checked first, so usually no record is read whole."""
         unknown = records.select("scan_id").distinct().join(scans, "scan_id", "left_anti")
-        orphans = records.where(id_range(unknown, "scan_id")).join(scans, "scan_id", "left_anti").withColumns(
-            {"reason": F.lit("unknown_scan"), "content": F.to_json(F.struct(*self.cells.values()))}
+        orphans = records.where(value_range(unknown, "scan_id")).join(scans, "scan_id", "left_anti").withColumns(
+            {"reason": F.lit("unknown_scan"), "content": F.to_json(_cells_of(records))}
         )
         store.replace(self.unmatched, orphans.select(*self.unmatched.columns).distinct())
 
-    def _conform(self, records: DataFrame) -> DataFrame:
+    def _conform(self, records: DataFrame, all_cells: Column) -> DataFrame:
         cells = {field: F.col(column) for field, column in self.cells.items()}
-        records = records.withColumn("cells", F.struct(*self.cells.values()))
+        records = records.withColumn("cells", all_cells)
         keep = [*RECORD_KEY, "site", "scan_date", "cells"]
         return conform(records, self.adapter.readers[0].fields(cells), self.adapter.rules, keep).withColumns(
             {
@@ -86,6 +97,10 @@ class ScanHistory:
         )
 
 
+def _cells_of(records: DataFrame) -> Column:
+    return F.struct(*(column for column in records.columns if column not in RECORD_KEY))
+
+
 FINDING_HISTORY = ScanHistory("finding_history", VULN_CSV, EXPORT_HEADERS)
 CHECK_HISTORY = ScanHistory(
     "check_history", COMPLIANCE_CSV, {field: header.lower() for field, header in AUDIT_HEADERS.items()}

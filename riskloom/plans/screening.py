@@ -11,7 +11,7 @@ from riskloom.ingest.store import QUARANTINE, REJECTS
 from riskloom.operators.joins import lookup
 from riskloom.operators.validation import validate_checks, validate_findings
 from riskloom.schemas import CHECK, FINDING
-from riskloom.sources.tables import read_table, read_tables
+from riskloom.sources.tables import read_tables
 from riskloom.storage.store import Table, stored
 from riskloom.storage.workspace import materialize
 
@@ -43,13 +43,15 @@ def upload_screening(spark: SparkSession, data_dir: str, store_dir: str | None =
     return screened.selectExpr("upload_id", "declared_adapter AS adapter", "verdict")
 
 
-def repeated_files(uploads: DataFrame) -> DataFrame:
-    """Each upload that repeats an earlier one of the same product and adapter, with that original.
+def repeated_files(uploads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each accepted upload that repeats an earlier accepted one of the same product and adapter, with that original.
 
-    Files are compared by their SHA-256 digest, so no body is shuffled. Files without content are left out.
+    Files are compared by their SHA-256 digest, so no body is shuffled. A refused file was never stored, so it is
+    neither a duplicate nor an original.
     """
     same_file = ["product", "adapter", "digest"]
-    files = uploads.where("body != ''").withColumn("digest", F.sha2("body", 256))
+    accepted = Ingest(catalog=catalog).screen(uploads).where(F.col("verdict") == ACCEPTED)
+    files = accepted.withColumn("digest", F.sha2("body", 256))
     files = materialize(files.select(*same_file, "upload_id", "received_at"))
     originals = files.groupBy(*same_file).agg(F.expr("min(struct(received_at, upload_id)) AS original"))
     return lookup(files, originals, same_file).where("upload_id != original.upload_id").selectExpr(
@@ -59,7 +61,7 @@ def repeated_files(uploads: DataFrame) -> DataFrame:
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reports that were sent again under a new id, whose findings the store therefore holds twice."""
-    return repeated_files(read_table(spark, data_dir, "uploads"))
+    return repeated_files(*read_tables(spark, data_dir, "uploads", "adapters"))
 
 
 def rejected_records(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

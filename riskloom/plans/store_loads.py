@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.adapters import ALL_ADAPTERS, BY_NAME, FINDING_ADAPTERS
-from riskloom.ingest.core import Ingest
+from riskloom.adapters import ALL_ADAPTERS, FINDING_ADAPTERS
+from riskloom.ingest.core import ACCEPTED, Ingest
 from riskloom.ingest.store import CHECKS, FINDINGS, UploadStore
-from riskloom.operators.sizing import broadcast_if_small
+from riskloom.operators.ordered import latest_rows
+from riskloom.operators.sizing import broadcast_if_few, broadcast_if_small
 from riskloom.schemas import CHECK, FINDING, URGENT_RISKS, RecordKind
 from riskloom.sources.arrivals import arrival_batches
 from riskloom.sources.tables import read_tables
 from riskloom.storage.store import Store, Table
+from riskloom.storage.workspace import materialize
 
 # The current report of each product and tool: its findings, and a row with record_no 0 for the report
 # itself, which keeps the place of a report that found nothing.
@@ -33,14 +35,13 @@ CURRENT_REPORTS = Table(
 def load_kind(store: UploadStore, uploads: DataFrame, catalog: DataFrame, kind: RecordKind) -> None:
     """Load the new uploads of all tools that report this kind, and quarantine those of unknown tools.
 
-    The other kind's files are left for its own load, which may use the same store. A built-in adapter
-    works without a catalog row, under no category.
+    The other kind's files are left for its own load, which may use the same store. Findings are filed by their
+    category, so their adapter must be in the catalog. A built-in compliance adapter works without a row there.
     """
     adapters = [adapter for adapter in ALL_ADAPTERS if adapter.rules.kind is kind]
-    built_for_other = [name for name, adapter in BY_NAME.items() if adapter not in adapters]
     registered_for_other = broadcast_if_small(catalog).where(F.col("plugin_type") != kind.plugin_type)
-    uploads = uploads.where(~F.col("adapter").isin(built_for_other)).join(registered_for_other, "adapter", "left_anti")
-    store.load(uploads, Ingest(adapters, catalog, registered_only=False))
+    uploads = uploads.join(registered_for_other, "adapter", "left_anti")
+    store.load(uploads, Ingest(adapters, catalog, registered_only=kind is FINDING))
 
 
 def findings_store_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -88,18 +89,16 @@ def store_incremental_load(
 def merge_current_reports(store: Store, uploads: DataFrame, ingest: Ingest) -> None:
     """Let the newest accepted upload of each product and tool replace the stored report, if it is newer.
 
-    Only the pairs that change are written, and their earlier findings leave the table with that commit.
+    The winners are chosen on one narrow row per file, so a superseded report is never split into records. Only
+    the pairs that change are written, and their earlier findings leave the table with that commit.
     """
-    columns = CURRENT_REPORTS.columns
-    arrived = ingest.run(uploads).where("table IN ('receipts', 'findings')")
-    standing = store.read(CURRENT_REPORTS).where("record_no = 0")
-    rivals = arrived.selectExpr(*columns, "false AS stored").union(standing.selectExpr(*columns, "true AS stored"))
-    newest_first = Window.partitionBy(*CURRENT_REPORTS.key).orderBy(
-        F.desc("received_at"), F.desc("upload_id"), F.desc("stored")
-    )
-    # Spark applies the rank limit in every task before the shuffle, so superseded reports never reach it.
-    winners = rivals.withColumn("rank", F.rank().over(newest_first)).where("rank = 1 AND NOT stored")
-    store.write(CURRENT_REPORTS, winners.select(*columns))
+    report = [*CURRENT_REPORTS.key, "upload_id", "received_at"]
+    arrived = ingest.screen(uploads).where(F.col("verdict") == ACCEPTED).selectExpr(*report, "false AS stored")
+    standing = store.read(CURRENT_REPORTS).where("record_no = 0").selectExpr(*report, "true AS stored")
+    newest = latest_rows(arrived.union(standing), CURRENT_REPORTS.key, ["received_at", "upload_id", "stored"])
+    winners = broadcast_if_few(materialize(newest.where("NOT stored").select("upload_id")))
+    rows = ingest.run(uploads.join(winners, "upload_id", "left_semi")).where("table IN ('receipts', 'findings')")
+    store.write(CURRENT_REPORTS, rows.select(*CURRENT_REPORTS.columns))
 
 
 def current_report_findings(store: Store) -> DataFrame:

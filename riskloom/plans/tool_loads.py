@@ -43,14 +43,12 @@ def benchmark_csv_ingest(spark: SparkSession, data_dir: str, store_dir: str | No
 
 def container_json_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Findings from container scans that list vulnerabilities under targets."""
-    findings = _load(spark, data_dir, store_dir, adapters.CONTAINER_JSON, "layout")
-    return findings.where("layout = 'modern'").drop("layout")
+    return _load(spark, data_dir, store_dir, adapters.CONTAINER_JSON, layout="modern")
 
 
 def container_legacy_json_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Findings from container scans in the older, flat layout."""
-    findings = _load(spark, data_dir, store_dir, adapters.CONTAINER_JSON, "layout")
-    return findings.where("layout = 'legacy'").drop("layout")
+    return _load(spark, data_dir, store_dir, adapters.CONTAINER_JSON, layout="legacy")
 
 
 def dependency_json_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -93,13 +91,18 @@ def mapped_compliance_csv_ingest(spark: SparkSession, data_dir: str, store_dir:
     return _load(spark, data_dir, store_dir, adapters.MAPPED_CHECKS, "adapter")
 
 
-def _load(spark: SparkSession, data_dir: str, store_dir: str | None, adapter: Adapter, *origin: str) -> DataFrame:
+def _load(
+    spark: SparkSession, data_dir: str, store_dir: str | None, adapter: Adapter, *origin: str, layout: str | None = None
+) -> DataFrame:
     catalog = read_table(spark, data_dir, "adapters") if adapter.from_catalog else None
     store = UploadStore(spark, store_dir)
-    store.load(uploads_of(read_table(spark, data_dir, "uploads"), adapter, catalog), Ingest([adapter], catalog))
+    uploads = uploads_of(read_table(spark, data_dir, "uploads"), adapter, catalog)
+    store.load(uploads, Ingest([adapter], catalog, only_layout=layout))
     kind = adapter.rules.kind
     if kind is FINDING:
         rows = store.read(FINDINGS)
     else:
         rows = store.read(CHECKS).withColumn("risk", F.expr("IF(risk_assigned, NULL, risk)"))
+    if layout:
+        rows = rows.where(F.col("layout") == layout)
     return uploads_of(rows, adapter, catalog).select("upload_id", *origin, *kind.columns)

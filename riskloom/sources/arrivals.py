@@ -2,31 +2,59 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# From after the first number up to and including the second; None leaves that side open.
+Bounds = tuple[int | None, int | None]
+
 
 def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:
     """`count` consecutive stretches of `received_at` of about equal size, which hold every row once.
 
     Each batch is a range filter, so a table that is stored in arrival order is read only once in all.
     """
-    shares = [step / count for step in range(1, count)]
-    limits = rows.agg(F.percentile_approx(F.unix_micros("received_at"), [*shares, 1.0])).first()[0]
-    cuts = [F.timestamp_micros(F.lit(limit)) for limit in (limits or [0] * count)[:-1]]
-    batches = []
-    for after, until in pairwise([None, *cuts, None]):
-        batch = rows if after is None else rows.where(F.col("received_at") > after)
-        batches.append(batch if until is None else batch.where(F.col("received_at") <= until))
-    return batches
+    return [rows.where(arrived_within(*period)) for period in arrival_periods(rows, count)]
+
+
+def arrival_periods(rows: DataFrame, count: int) -> list[Bounds]:
+    """The bounds of `arrival_batches` in microseconds."""
+    return _equal_parts(rows, F.unix_micros("received_at"), count)
+
+
+def arrived_within(after: int | None, until: int | None) -> Column:
+    return _within(F.col("received_at"), (after, until), lambda micros: F.timestamp_micros(F.lit(micros)))
+
 
+def id_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Like `arrival_batches`, by the ids in `column`."""
+    return [rows.where(_within(F.col(column), bounds, F.lit)) for bounds in _equal_parts(rows, F.col(column), count)]
 
-def id_range(batch: DataFrame, column: str) -> Column:
-    """The condition that `column` lies between its least and greatest value in `batch`.
 
-    Ids grow over time, so this lets Parquet skip nearly all of a long table when a batch is looked up.
+def value_range(batch: DataFrame, *columns: str) -> Column:
+    """The condition that each column is null or lies between its least and greatest value in `batch`.
+
+    Ids and arrival times grow, so this lets Parquet skip nearly all of a long table when a batch is looked up.
     """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(lowest), F.lit(highest))
+    limits = batch.agg(*(F.array(F.min(column), F.max(column)).alias(column) for column in columns))
+    # Arrow hands over timestamps as instants, where a Row's local times can be ambiguous.
+    (ranges,) = limits.toArrow().to_pylist()
+    within = (F.isnull(column) | F.col(column).between(*map(F.lit, ends)) for column, ends in ranges.items())
+    return reduce(operator.and_, within)
+
+
+def _equal_parts(rows: DataFrame, number: Column, count: int) -> list[Bounds]:
+    shares = [step / count for step in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(number, shares, max(10_000, 100 * count))).first()[0] if shares else []
+    return list(pairwise([None, *(cuts or [0] * len(shares)), None]))
+
+
+def _within(value: Column, bounds: Bounds, as_value: Callable[[int], Column]) -> Column:
+    after, until = bounds
+    above = F.lit(True) if after is None else value > as_value(after)
+    return above if until is None else above & (value <= as_value(until))

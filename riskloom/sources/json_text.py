@@ -1,30 +1,97 @@
 """JSON documents held in a text column.
 
-Documents are parsed to VARIANT: its paths are case-sensitive, it tells a null key from an absent one,
-and a field of an unexpected type spoils only itself.
+Records are parsed to VARIANT: its paths are case-sensitive, it tells a null key from an absent one,
+and a field of an unexpected type spoils only itself. A VARIANT holds 128 MiB at most, so the levels
+above a report's records are read with a stated schema instead, which also skips all unread keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import with_value
 from riskloom.functions.text import ColumnOrName, first_filled, null_text
 
+WHITE_SPACE = " \t\r\n"
 
-def document(text: ColumnOrName, schema: str = "variant") -> Column:
-    """The value of a JSON text as `schema`; null unless the text is exactly one such value.
+# Strict JSON with no limit on lengths. VARIANTs are built recursively, so deeper nesting would overflow the stack.
+PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": "3000",
+    "columnNameOfCorruptRecord": "fault",
+}
 
-    Spark's parser stops after the first value and would accept `{} junk`. The text is therefore parsed
-    as the first element of an array whose second is the text's own hash, which the parser reaches only
-    if nothing stands in between.
+
+@dataclass(frozen=True)
+class Records:
+    """Where a report keeps its records, and what a document `needs` to count as such a report.
+
+    They are the elements of the array under `key`, or of the document itself. With `inner`, each of those
+    elements has its own array of records, which `inherit` one of its texts. A document may need that array,
+    only the key with any value, or only to be an object.
+    """
+
+    key: str | None = None
+    inner: str | None = None
+    inherit: str | None = None
+    needs: Literal["array", "key", "object"] = "array"
+
+    @property
+    def schema(self) -> str:
+        if self.inner:
+            return f"array<struct<`{self.inherit}` variant, `{self.inner}` array<variant>>>"
+        return "array<variant>"
+
+    def flattened(self, elements: Column) -> Column:
+        """From a value of `schema`: each record as its `node` and the text that it inherits from its `parent`."""
+        if not self.inner:
+            return _as_records(elements, null_text())
+        groups = F.transform(elements, lambda group: _as_records(group[self.inner], _as_text(group[self.inherit])))
+        return F.flatten(F.array_compact(groups))
+
+
+def report(text: ColumnOrName, layouts: Mapping[str, Records]) -> Column:
+    """The first `layout` that fits a report of any size, or null, and its `records`; null if the text is broken.
+
+    A stated schema refuses a value of another type just as it does broken text. Only such files are
+    looked at again as a whole `document`, which tells the two apart.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    intact = F.filter(F.array(sealed), lambda pair: F.try_variant_get(pair, "$[1]", "string") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", schema)
+    keyed = {name: records for name, records in layouts.items() if records.key}
+    bare = {name: records for name, records in layouts.items() if not records.key}
+
+    def by_schema(value: Column, seal: Column) -> Column:
+        readings = [F.when(value.startswith("{"), _object_report(value, seal, keyed))] if keyed else []
+        if bare:
+            elements = _sole_value(value, seal, "[%s]", "array<variant>")
+            found = _if_present(elements, lambda array: _first_fitting(bare, lambda _: (F.lit(True), array)))
+            readings.append(F.when(value.startswith("["), found))
+        return F.coalesce(*readings)
+
+    def by_document(node: Column) -> Column:
+        def locate(records: Records) -> tuple[Column, Column]:
+            path = f"$.{records.key}" if records.key else "$"
+            tests = {"array": (path, "array<struct<>>"), "key": (path, "variant"), "object": ("$", "struct<>")}
+            fits = F.isnotnull(F.try_variant_get(node, *tests[records.needs]))
+            return fits, F.try_variant_get(node, path, records.schema)
+
+        return _first_fitting(layouts, locate)
+
+    trimmed = F.ltrim(text, F.lit(WHITE_SPACE))
+    typed = with_value(trimmed, lambda value: with_value(F.xxhash64(value), lambda seal: by_schema(value, seal)))
+    return F.coalesce(typed, _if_present(document(text), by_document))
+
+
+def document(text: ColumnOrName, schema: str = "variant") -> Column:
+    """The value of a JSON text as `schema`; null unless the text is exactly one such value."""
+    return F.try_variant_get(_sole_value(text, F.xxhash64(text), "%s", "variant"), "$", schema)
 
 
 def text_at(node: ColumnOrName, path: str) -> Column:
@@ -40,42 +107,80 @@ def first_texts(node: ColumnOrName, paths: Mapping[str, tuple[str, ...]]) -> dic
     }
 
 
-def elements(node: ColumnOrName, key: str | None = None) -> Column:
-    """The elements of the array under `key`, or of the node itself; null if that is no array."""
-    return F.try_variant_get(node, f"$.{key}" if key else "$", "array<variant>")
+def is_object(node: ColumnOrName) -> Column:
+    return F.isnotnull(F.try_variant_get(node, "$", "struct<>"))
 
 
-def records(node: ColumnOrName, key: str | None = None) -> Column:
-    """`elements` in the form that `nested_records` gives them, with no parent."""
-    return _as_records(elements(node, key), null_text())
+def is_filled_object(node: ColumnOrName) -> Column:
+    """Whether the node is an object with at least one key."""
+    members = F.try_variant_get(node, "$", "map<string, struct<>>")
+    return F.coalesce(F.size(members) > 0, F.lit(False))
 
 
-def nested_records(node: ColumnOrName, outer: str, inner: str, inherit: str) -> Column:
-    """The elements of `outer[].inner[]`, each as its `node` and the `inherit` text of its `parent`."""
-    schema = f"array<struct<`{inherit}` string, `{inner}` array<variant>>>"
-    parents = F.try_variant_get(node, f"$.{outer}", schema)
-    groups = F.transform(parents, lambda parent: _as_records(parent[inner], parent[inherit]))
-    return F.flatten(F.array_compact(groups))
+def _sole_value(text: ColumnOrName, seal: Column, seal_form: str, schema: str) -> Column:
+    """A JSON text as `schema`; null unless it is exactly one value that fits it.
 
+    Spark's parser stops after the first value and would accept `{} junk`. The text is therefore parsed
+    between two seals, numbers that it cannot contain. They end up beside it only if it is one value.
+    """
+    mark = _filled_in(seal_form, seal)
+    sealed = F.concat(F.lit('{"trio":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
 
-def _as_records(nodes: Column, parent: Column) -> Column:
-    return F.transform(nodes, lambda node: F.struct(node.alias("node"), parent.alias("parent")))
+    def middle(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed["trio"], place) for place in range(3))
+        intact = first.cast("string").contains(seal.cast("string")) & last.cast("string").contains(seal.cast("string"))
+        return F.when(F.isnull(parsed["fault"]) & intact, value)
 
+    return with_value(F.from_json(sealed, f"trio array<{schema}>, fault string", PARSER_OPTIONS), middle)
 
-def is_array(node: ColumnOrName, key: str | None = None) -> Column:
-    return F.isnotnull(F.try_variant_get(node, f"$.{key}" if key else "$", "array<struct<>>"))
 
+def _object_report(text: Column, seal: Column, layouts: Mapping[str, Records]) -> Column:
+    """`report` for a text that starts with a brace.
 
-def has_key(node: ColumnOrName, key: str) -> Column:
-    """Whether the node is an object with this key, whatever its value."""
-    return F.isnotnull(F.try_variant_get(node, f"$.{key}", "variant"))
+    A stated schema reads an absent key as it does a null one. So each key is first given a placeholder
+    that holds the seal, which the document's own value, if there is one, then replaces.
+    """
+    placeholders = (
+        _filled_in(f'"{records.key}":' + (f'[{{"{records.inherit}":%s}}]' if records.inner else "[%s]"), seal)
+        for records in layouts.values()
+    )
+    comma = F.when(text.rlike(rf"\A\{{[{WHITE_SPACE}]*+\}}"), "").otherwise(",")
+    completed = F.concat(F.lit("{"), F.concat_ws(",", *placeholders), comma, F.substr(text, F.lit(2)))
+    fields = ", ".join(f"`{records.key}` {records.schema}" for records in layouts.values())
 
+    def locate(members: Column, records: Records) -> tuple[Column, Column]:
+        elements = members[records.key]
+        first = F.get(elements, 0)[records.inherit] if records.inner else F.get(elements, 0)
+        has_key = ~F.try_variant_get(first, "$", "bigint").eqNullSafe(seal)
+        tests = {"array": has_key & F.isnotnull(elements), "key": has_key, "object": F.lit(True)}
+        return tests[records.needs], F.when(has_key, elements)
 
-def is_object(node: ColumnOrName) -> Column:
-    return F.isnotnull(F.try_variant_get(node, "$", "struct<>"))
+    parsed = _sole_value(completed, seal, '{"_seal":%s}', f"struct<_seal variant, {fields}>")
+    return _if_present(parsed, lambda members: _first_fitting(layouts, lambda records: locate(members, records)))
 
 
-def is_filled_object(node: ColumnOrName) -> Column:
-    """Whether the node is an object with at least one key."""
-    members = F.try_variant_get(node, "$", "map<string, struct<>>")
-    return F.coalesce(F.size(members) > 0, F.lit(False))
+def _first_fitting(layouts: Mapping[str, Records], locate) -> Column:
+    """`locate` gives, for one layout's `Records`, whether the document fits and the array that holds them."""
+    located = {name: locate(records) for name, records in layouts.items()}
+    fitting = (
+        F.when(fits, F.struct(F.lit(name).alias("layout"), layouts[name].flattened(elements).alias("records")))
+        for name, (fits, elements) in located.items()
+    )
+    return F.coalesce(*fitting, F.expr("named_struct('layout', NULL, 'records', NULL)"))
+
+
+def _if_present(value: Column, use) -> Column:
+    return with_value(value, lambda known: F.when(F.isnotnull(known), use(known)))
+
+
+def _filled_in(form: str, number: Column) -> Column:
+    before, after = form.split("%s")
+    return F.concat(F.lit(before), number.cast("string"), F.lit(after))
+
+
+def _as_text(node: Column) -> Column:
+    return F.try_variant_get(node, "$", "string")
+
+
+def _as_records(nodes: Column, parent: Column) -> Column:
+    return F.transform(nodes, lambda node: F.struct(node.alias("node"), parent.alias("parent")))

@@ -7,19 +7,27 @@ it faithfully. The standard library's parser is fed through Arrow and resolves n
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping, Sequence
+from functools import cache
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHOLE_ELEMENT = "."
 
-def records(body: Column, tag: str, paths: tuple[str, ...]) -> Column:
-    """For each `tag` element directly under the root, the texts at `paths`; null for a broken file.
 
-    A path such as `a/b` or `a/@name` follows the first child of each name. What is absent gives ''.
+def records(body: Column, tag: str, paths: Sequence[str], known_good: Mapping[str, Collection[str]]) -> Column:
+    """A struct for each `tag` element directly under the root, with a text field per path; null for a broken file.
+
+    A path such as `a/b` or `a/@name` follows the first child of each name. What is absent gives ''. The field
+    `WHOLE_ELEMENT` holds the element as XML. As writing it is costly, it is null for a record whose upper-cased
+    text at some path is among the `known_good` values of that path.
     """
-    routes = [(path.partition("/@")[0].split("/"), path.partition("/@")[2]) for path in paths]
+    routes = {path: (path.partition("/@")[0].split("/"), path.partition("/@")[2]) for path in paths}
+    names = [*paths, WHOLE_ELEMENT]
 
     def text_at(element, steps, attribute):
         for step in steps:
@@ -28,16 +36,75 @@ def records(body: Column, tag: str, paths: tuple[str, ...]) -> Column:
                 return ""
         return (element.get(attribute) if attribute else element.text) or ""
 
+    def read_record(element):
+        texts = {path: text_at(element, *route) for path, route in routes.items()}
+        if not any(texts[path].upper() in values for path, values in known_good.items()):
+            element.tail = None
+            try:
+                texts[WHOLE_ELEMENT] = ElementTree.tostring(element, "unicode")
+            except RecursionError:
+                texts[WHOLE_ELEMENT] = "".join(element.itertext())
+        return texts
+
     def read_file(text):
         try:
-            root = ElementTree.fromstring(text)
+            return list(map(read_record, ElementTree.fromstring(text).findall(tag)))
         except ElementTree.ParseError:
             return None
-        return [[text_at(element, *route) for route in routes] for element in root.findall(tag)]
 
-    @F.arrow_udf("array<array<string>>")
+    @F.arrow_udf(f"array<struct<{', '.join(f'`{name}` string' for name in names)}>>")
     def read_xml(bodies: pa.Array) -> pa.Array:
         files = [read_file(text.as_py()) if text.is_valid else None for text in bodies]
-        return pa.array(files, pa.list_(pa.list_(pa.string())))
+        return pa.array(files, pa.list_(pa.struct(dict.fromkeys(names, pa.string()))))
 
     return read_xml(body)
+
+
+def leaves(body: Column) -> Column:
+    """The `path` and `value` of every attribute and of every element without child elements; null for a broken file.
+
+    Names are as written, prefixes included, and joined by '/' from the root on; an attribute's is `@name`. `record`
+    is the longest path above the value of which some element in the file has several.
+    """
+
+    def read_file(text):
+        found, repeated, open_elements, pieces = [], set(), [("", set())], None
+
+        def enter(name, attributes):
+            nonlocal pieces
+            parent, siblings = open_elements[-1]
+            path = f"{parent}/{name}" if parent else name
+            if name in siblings:
+                repeated.add(path)
+            siblings.add(name)
+            open_elements.append((path, set()))
+            found.extend((f"{path}/@{key}", value) for key, value in attributes.items())
+            pieces = []
+
+        def leave(name):
+            nonlocal pieces
+            path, _ = open_elements.pop()
+            if pieces is not None:
+                found.append((path, "".join(pieces)))
+            pieces = None
+
+        @cache
+        def record_of(path):
+            return max((above for above in repeated if path.startswith(f"{above}/")), key=len, default=None)
+
+        parser = expat.ParserCreate()
+        parser.buffer_text = True
+        parser.StartElementHandler, parser.EndElementHandler = enter, leave
+        parser.CharacterDataHandler = lambda piece: pieces is None or pieces.append(piece)
+        try:
+            parser.Parse(text, True)
+        except expat.ExpatError:
+            return None
+        return [(record_of(path), path, value) for path, value in found]
+
+    @F.arrow_udf("array<struct<record string, path string, value string>>")
+    def read_leaves(bodies: pa.Array) -> pa.Array:
+        leaf = pa.struct(dict.fromkeys(["record", "path", "value"], pa.string()))
+        return pa.array([read_file(text.as_py() or "") for text in bodies], pa.list_(leaf))
+
+    return read_leaves(body)

@@ -54,7 +54,6 @@ SPLITTING_JOBS = {
 JOBS = {
     **SPLITTING_JOBS,
     screening.media_type_gate: screening_sql.ADMITTED_MEDIA_TYPES,
-    screening.duplicate_uploads: screening_sql.REPEATED_FILES,
     scheduled.scheduled_scan_load: scheduled_sql.FINDING_HISTORY,
     scheduled.scheduled_audit_load: scheduled_sql.CHECK_HISTORY,
     scheduled.web_csv_conform: scheduled_sql.WEB_FINDINGS,

@@ -11,7 +11,9 @@ from riskloom.adapters import CONTAINER_JSON, VULN_CSV
 from riskloom.ingest.core import Ingest
 from riskloom.operators.joins import lookup
 from riskloom.plans import build_gate, lifecycle, network, screening
+from riskloom.plans.scheduled import FINDING_HISTORY
 from riskloom.sources.tables import read_tables
+from riskloom.storage.store import Store
 
 
 @pytest.fixture
@@ -25,13 +27,24 @@ def plan_of(capsys, with_settings):
     return explain
 
 
-def test_all_adapters_share_one_scan_and_one_parse(spark, sample_dir, plan_of):
+def test_csv_and_json_share_one_scan_that_passes_no_python(spark, sample_dir, plan_of):
     uploads, catalog = read_tables(spark, sample_dir, "uploads", "adapters")
-    plan = plan_of(Ingest(catalog=catalog).run(uploads).where("table = 'findings' AND risk = 'HIGH'"))
-    assert plan.count("uploads.parquet") == plan.count("parseJson") == plan.count("ArrowEvalPython") == 1
+    ingested = Ingest(catalog=catalog).run(uploads)
+    plan = plan_of(ingested.where("table = 'findings' AND risk = 'HIGH'"))
+    others, xml = plan.split("ArrowEvalPython")
+    assert others.count("uploads.parquet") == xml.count("uploads.parquet") == 1 and "EqualTo(adapter,web_xml)" in xml
+    assert plan.count("from_json") == plan_of(ingested).count("from_json")
     assert not re.search(r"\bExchange", plan)
 
 
+def test_scheduled_records_are_shuffled_once_also_beside_stored_ones(spark, sample_dir, plan_of):
+    records, scans = read_tables(spark, sample_dir, "vuln_rows", "scans")
+    store = Store(spark)
+    FINDING_HISTORY.load(store, records, scans.where("scan_id % 2 = 0"))
+    assert len(re.findall(r"\bExchange", plan_of(FINDING_HISTORY.new_rows(store, records, scans)))) == 1
+    assert store.read(FINDING_HISTORY.rejects).where("content LIKE '%check_id%protocol%'").count() > 0
+
+
 def test_only_xml_needs_python(spark, sample_dir, plan_of):
     (uploads,) = read_tables(spark, sample_dir, "uploads")
     assert "Python" not in plan_of(Ingest([VULN_CSV, CONTAINER_JSON]).run(uploads))
