@@ -1,55 +1,80 @@
-"""Bug-bounty list pages matched with the details that were fetched soon after them."""
+"""Bug-bounty list pages matched with the details that were fetched soon after them.
+
+Either side may come however late, so a join of the streams would hold both for ever. Their keys and times
+are kept in tables partitioned by week instead, and a micro-batch reads only the weeks around its own rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import HOUR, SECOND, elapsed, whole_units
+from riskloom.operators.joins import unseen
 from riskloom.plans.bounty import listed_reports, usable_details
 from riskloom.sources.tables import stream_table
-from riskloom.storage.store import Store
-from riskloom.streaming.runner import start
+from riskloom.storage.store import Store, Table
+from riskloom.storage.workspace import materialize
+from riskloom.streaming.runner import start_batches
 
 LONGEST_WAIT = HOUR
+WEEK = 7 * 24 * HOUR
 
-MATCH_LOG = "detail_matches"
-MATCH_SCHEMA = "request_id bigint, item_no int, report_key string, fetch_id bigint, wait_seconds bigint"
-REPORT = ["request_id", "item_no", "report_key"]
-
+REPORT = {"request_id": "bigint", "item_no": "int", "report_key": "string"}
+FETCHED = {"fetched_at": "timestamp", "week": "bigint"}
 
-def start_detail_join(pages: DataFrame, details: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Log each listed report as it arrives, and each detail fetched within `LONGEST_WAIT` of its page.
-
-    An outer join of streams needs a watermark, which would drop late rows. The join is therefore inner,
-    and `detail_matches` finds the reports that are still waiting.
-    """
-    reports = listed_reports(pages).selectExpr(*REPORT, "fetched_at AS listed_at")
-    # With the period in the join key, a report that is listed again and again is spread over many tasks
-    # and meets only the details of two periods.
-    period = whole_units(F.unix_micros("listed_at"), LONGEST_WAIT)
-    waiting = reports.where("report_key != ''").withColumn("period", F.explode(F.array(period, period + 1)))
-    fetched = usable_details(details).select(
-        "report_key", "fetch_id", "fetched_at", whole_units(F.unix_micros("fetched_at"), LONGEST_WAIT).alias("period")
-    )
-    wait = elapsed("listed_at", "fetched_at")
-    matches = waiting.join(fetched, ["report_key", "period"]).where(wait.between(0, LONGEST_WAIT))
-    log = matches.select(*REPORT, "fetch_id", whole_units(wait, SECOND).alias("wait_seconds")).unionByName(
-        reports.select(*REPORT), allowMissingColumns=True
-    )
-    return start(log.writeStream.format("parquet").option("path", f"{store.root}/{MATCH_LOG}"), store, MATCH_LOG, every)
+LISTED_REPORTS = Table("listed_reports", {**REPORT, **FETCHED}, partition_by=("week",))
+FETCHED_DETAILS = Table("fetched_details", {"fetch_id": "bigint", "report_key": "string", **FETCHED}, ("week",))
+DETAIL_MATCHES = Table(
+    "detail_matches", {**REPORT, "fetch_id": "bigint", "wait_seconds": "bigint"}, key=("request_id", "item_no")
+)
 
 
-def detail_matches(store: Store) -> DataFrame:
-    """Every report with each of its timely details, or with nulls if it has none so far."""
-    log = store.spark.read.schema(MATCH_SCHEMA).parquet(f"{store.root}/{MATCH_LOG}")
-    return log.where("fetch_id IS NULL").select(*REPORT).join(log.where("fetch_id IS NOT NULL"), REPORT, "left")
+def start_detail_join(pages: DataFrame, details: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep `DETAIL_MATCHES`: every listed report with each detail fetched within `LONGEST_WAIT`, else with nulls."""
+    reports = listed_reports(pages).select(*REPORT, "fetched_at")
+    fetched = usable_details(details).select("fetch_id", "report_key", "fetched_at")
+    arrivals = reports.unionByName(fetched, allowMissingColumns=True).withColumn("week", _units(WEEK))
+    return start_batches(arrivals, lambda batch: _absorb(store, batch), store, DETAIL_MATCHES.name, every)
 
 
 def stream_bounty_detail_join(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Work off the landed pages and details, and return `detail_matches`."""
+    """Work off the landed pages and details, and return the matches."""
     store = Store(spark, store_dir)
     pages, details = (stream_table(spark, data_dir, name) for name in ("bounty_pages", "bounty_details"))
     start_detail_join(pages, details, store).awaitTermination()
-    return detail_matches(store)
+    return store.read(DETAIL_MATCHES)
+
+
+def _absorb(store: Store, arrivals: DataFrame) -> None:
+    """Record what is new, and match again the reports that are new or have a new detail. A replay finds neither."""
+    arrivals = materialize(arrivals)
+    reach = F.explode(F.array(_units(WEEK, -LONGEST_WAIT), _units(WEEK, LONGEST_WAIT)))
+    nearby = F.col("week").isin([week for (week,) in arrivals.select(reach).distinct().collect()])
+    reports, details = (store.read(table).where(nearby) for table in (LISTED_REPORTS, FETCHED_DETAILS))
+    new_reports = unseen(arrivals.where("fetch_id IS NULL").select(reports.columns), reports, ["request_id"])
+    new_details = unseen(arrivals.where("fetch_id IS NOT NULL").select(details.columns), details, ["fetch_id"])
+
+    affected = new_reports.union(_with_details(reports, new_details, "left_semi"))
+    matches = _with_details(affected, details.union(new_details), "left").select(
+        *REPORT, "fetch_id", whole_units(elapsed("fetched_at", "answered_at"), SECOND).alias("wait_seconds")
+    )
+    with store.begin() as commit:
+        commit.write(LISTED_REPORTS, new_reports)
+        commit.write(FETCHED_DETAILS, new_details)
+        commit.write(DETAIL_MATCHES, matches)
+
+
+def _with_details(reports: DataFrame, details: DataFrame, how: str) -> DataFrame:
+    # With the period in the join key, a report that is listed again and again is spread over many tasks
+    # and meets only the details of two periods.
+    periods = F.explode(F.array(_units(LONGEST_WAIT), _units(LONGEST_WAIT) - 1))
+    answers = details.select("fetch_id", "report_key", "fetched_at", periods)
+    answers = answers.toDF("fetch_id", "answered_key", "answered_at", "period")
+    same_key = (F.col("report_key") == F.col("answered_key")) & (_units(LONGEST_WAIT) == F.col("period"))
+    return reports.join(answers, same_key & elapsed("fetched_at", "answered_at").between(0, LONGEST_WAIT), how)
+
+
+def _units(length: int, shift: int = 0) -> Column:
+    return whole_units(F.unix_micros("fetched_at") + shift, length)

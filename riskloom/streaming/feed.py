@@ -1,4 +1,8 @@
-"""Running summaries of the agents' feed. A line counts once, however often it is delivered."""
+"""Running summaries of the agents' feed. A line counts once, however late or often it is delivered.
+
+The stream holds no state. One ledger in the store records the lines seen, and a micro-batch reads only the part
+of it that lies in its own range of ids. New lines are parsed once, and update all summaries in the ledger's commit.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.times import HOUR, MINUTE, elapsed, period_start
-from riskloom.plans.feed import feed_findings, open_lines
+from riskloom.operators.joins import unseen
+from riskloom.plans.feed import conform_messages, open_lines
+from riskloom.sources.arrivals import value_range
 from riskloom.sources.tables import stream_table
 from riskloom.storage.store import Store, Table
-from riskloom.streaming.runner import start_upserts
-
-# A session setting such as '30 days', for feeds that are known not to redeliver a line after that long.
-COPY_HORIZON = "spark.riskloom.copyHorizon"
+from riskloom.storage.workspace import materialize
+from riskloom.streaming.runner import start_batches
 
 LATE_AFTER = HOUR
 RUN_GAP = 30 * MINUTE
 
+SEEN_LINES = Table("seen_lines", {"line_id": "bigint"})
+
 HOURLY_COUNTS = Table(
     "hourly_counts",
     {"hour_start": "timestamp", "risk": "string", "line_count": "bigint", "late_count": "bigint"},
@@ -52,59 +58,38 @@ AGENT_ACTIVITY = Table(
 )
 
 
-def start_hourly_counts(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Count findings by the hour in which they were emitted, and those of them that came over an hour late."""
-    findings = feed_findings(lines, ["line_id", "emitted_at", "received_at"]).select(
-        "line_id",
-        period_start("emitted_at", HOUR).alias("hour_start"),
-        "risk",
-        (elapsed("emitted_at", "received_at") > LATE_AFTER).alias("late"),
-    )
-    counts = _once(findings).groupBy(*HOURLY_COUNTS.key).agg(
-        F.count("*").alias("line_count"), F.count_if("late").alias("late_count")
-    )
-    return start_upserts(counts, store, HOURLY_COUNTS, every)
+def start_feed_summaries(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Keep `HOURLY_COUNTS`, `CRITICAL_ALERTS` and `AGENT_ACTIVITY` up to date."""
+    return start_batches(lines, lambda batch: absorb_lines(store, batch), store, SEEN_LINES.name, every)
 
 
-def stream_hourly_risk_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Bring the hourly counts per risk up to date and return them."""
-    store = Store(spark, store_dir)
-    start_hourly_counts(stream_table(spark, data_dir, "feed_lines"), store).awaitTermination()
-    return store.read(HOURLY_COUNTS)
+def absorb_lines(store: Store, lines: DataFrame) -> None:
+    """Add the lines that the ledger does not know to it and to all summaries. A replay changes nothing."""
+    seen = store.read(SEEN_LINES).where(value_range(lines, "line_id"))
+    opened = open_lines(unseen(lines.distinct(), seen, ["line_id"]))
+    known = ["line_id", "agent", "emitted_at", "received_at", "route"]
+    new = materialize(conform_messages(opened, known).select(*known, "reason", "risk", *CRITICAL_ALERTS.key))
+    findings = new.where("route = 'vulnerability' AND reason IS NULL")
+    with store.begin() as commit:
+        commit.write(SEEN_LINES, new.select("line_id").sortWithinPartitions("line_id"))
+        commit.write(HOURLY_COUNTS, _hourly_counts(store, findings))
+        commit.write(CRITICAL_ALERTS, _critical_alerts(store, findings))
+        commit.write(AGENT_ACTIVITY, _agent_activity(store, new))
 
 
-def start_critical_alerts(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep one alert per critical finding. An earlier sighting that comes late corrects it and adds none."""
-    critical = feed_findings(lines, ["line_id", "emitted_at"]).where("risk = 'CRITICAL'")
-    alerts = _once(critical.select("line_id", "emitted_at", *CRITICAL_ALERTS.key)).groupBy(*CRITICAL_ALERTS.key).agg(
-        F.expr("min(struct(emitted_at, line_id)).line_id AS first_line_id"),
-        F.expr("min(emitted_at) AS first_seen"),
-        F.expr("max(emitted_at) AS last_seen"),
-        F.expr("count(*) AS sightings"),
-    )
-    return start_upserts(alerts, store, CRITICAL_ALERTS, every)
+def stream_hourly_risk_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Bring the summaries up to date; return the findings per hour and risk, and how many came over an hour late."""
+    return _caught_up(spark, data_dir, store_dir).read(HOURLY_COUNTS)
 
 
 def stream_first_critical_alerts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Bring the alerts on critical findings up to date and return them."""
-    store = Store(spark, store_dir)
-    start_critical_alerts(stream_table(spark, data_dir, "feed_lines"), store).awaitTermination()
-    return store.read(CRITICAL_ALERTS)
-
+    """Bring the summaries up to date; return one alert per critical finding, which a late sighting only corrects."""
+    return _caught_up(spark, data_dir, store_dir).read(CRITICAL_ALERTS)
 
-def start_agent_activity(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Summarise each agent's lines in slots of `RUN_GAP`, too short for a run to end and another to begin.
 
-    Unlike a session window this spreads a busy agent over many tasks, and never has to retract a row.
-    """
-    opened = open_lines(lines).selectExpr("line_id", "agent", "emitted_at", "route = 'unreadable' AS unreadable")
-    slots = _once(opened).groupBy("agent", period_start("emitted_at", RUN_GAP).alias("slot")).agg(
-        F.expr("min(emitted_at) AS first_at"),
-        F.expr("max(emitted_at) AS last_at"),
-        F.expr("count(*) AS line_count"),
-        F.expr("count_if(unreadable) AS unreadable_count"),
-    )
-    return start_upserts(slots, store, AGENT_ACTIVITY, every)
+def stream_agent_runs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Bring the summaries up to date; return the agents' scan runs."""
+    return agent_runs(_caught_up(spark, data_dir, store_dir).read(AGENT_ACTIVITY))
 
 
 def agent_runs(activity: DataFrame) -> DataFrame:
@@ -121,20 +106,39 @@ def agent_runs(activity: DataFrame) -> DataFrame:
     ).drop("run")
 
 
-def stream_agent_runs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Bring the agents' activity up to date and return their scan runs."""
+def _caught_up(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
     store = Store(spark, store_dir)
-    start_agent_activity(stream_table(spark, data_dir, "feed_lines"), store).awaitTermination()
-    return agent_runs(store.read(AGENT_ACTIVITY))
+    start_feed_summaries(stream_table(spark, data_dir, "feed_lines"), store).awaitTermination()
+    return store
+
+
+def _hourly_counts(store: Store, findings: DataFrame) -> DataFrame:
+    is_late = elapsed("emitted_at", "received_at") > LATE_AFTER
+    rows = findings.select(period_start("emitted_at", HOUR), "risk", F.lit(1), is_late.cast("int"))
+    return _merged(store, HOURLY_COUNTS, rows, "sum(line_count)", "sum(late_count)")
 
 
-def _once(lines: DataFrame) -> DataFrame:
-    """Drop copies of lines seen before: ever, or within the interval that `COPY_HORIZON` names.
+def _critical_alerts(store: Store, findings: DataFrame) -> DataFrame:
+    rows = findings.where("risk = 'CRITICAL'").select(*CRITICAL_ALERTS.key, "line_id", "emitted_at", "emitted_at", F.lit(1))
+    first_line = "min(struct(first_seen, first_line_id)).first_line_id"
+    return _merged(store, CRITICAL_ALERTS, rows, first_line, "min(first_seen)", "max(last_seen)", "sum(sightings)")
+
+
+def _agent_activity(store: Store, lines: DataFrame) -> DataFrame:
+    """Summarise each agent's lines in slots of `RUN_GAP`, too short for a run to end and another to begin.
 
-    The horizon bounds the state. It runs on processing time, so a line is never dropped for being late.
+    Unlike a session window this spreads a busy agent over many tasks, and never has to retract a row.
     """
-    horizon = lines.sparkSession.conf.get(COPY_HORIZON, None)
-    if horizon is None:
-        return lines.dropDuplicates(["line_id"])
-    stamped = lines.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", horizon)
-    return stamped.dropDuplicatesWithinWatermark(["line_id"]).drop("processed_at")
+    slot, unreadable = period_start("emitted_at", RUN_GAP), F.expr("int(route = 'unreadable')")
+    rows = lines.select("agent", slot, "emitted_at", "emitted_at", F.lit(1), unreadable)
+    return _merged(store, AGENT_ACTIVITY, rows, "min(first_at)", "max(last_at)", "sum(line_count)", "sum(unreadable_count)")
+
+
+def _merged(store: Store, table: Table, rows: DataFrame, *aggregates: str) -> DataFrame:
+    """The new content of the keys that `rows` touch. The `aggregates` combine rows in the table's own form."""
+
+    def combined(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*table.key).agg(*map(F.expr, aggregates)).toDF(*table.columns)
+
+    added = combined(rows.toDF(*table.columns))
+    return combined(added.union(store.read(table).join(added, list(table.key), "left_semi")))

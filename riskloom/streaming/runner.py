@@ -5,36 +5,40 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.storage.store import Store, Table
 
-STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
-    """Start a query that runs `every` interval, such as '1 minute', or else stops once it has caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{store.root}/_progress/{name}").trigger(**trigger)
-    settings = store.spark.conf
-    if settings.get(STATE_PARTITIONS, None) is not None:
-        return writer.start()
-    # Streams do not coalesce partitions, so Spark's default of 200 is replaced by the cluster's size.
-    settings.set(STATE_PARTITIONS, store.spark.sparkContext.defaultParallelism)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(STATE_PARTITIONS)
+# A stream keeps for good the number of state partitions that it first starts with, so it is stated, not derived.
+STATE_PARTITIONS = "spark.riskloom.statePartitions"
+DEFAULT_STATE_PARTITIONS = "32"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame], None], store: Store, name: str, every: str | None
 ) -> StreamingQuery:
-    """Pass each micro-batch to `handle`, which must tolerate getting the last one again after a stop."""
+    """Pass each micro-batch to `handle`, which must tolerate getting the last one again after a stop.
+
+    The query runs `every` interval, such as '1 minute', or else stops once it has caught up.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
-    return start(writer, store, name, every)
+    return writer.option("checkpointLocation", f"{store.root}/_progress/{name}").trigger(**trigger).start()
 
 
 def start_upserts(aggregate: DataFrame, store: Store, table: Table, every: str | None) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregate into a keyed table. A replay writes the same rows."""
-    return start_batches(aggregate, lambda changed: store.write(table, changed), store, table.name, every)
+    """Upsert the changed rows of a streaming aggregate into a keyed table. A replay writes the same rows.
+
+    Its state has `STATE_PARTITIONS` partitions, else as many as the session's owner has set for shuffles.
+    """
+    settings = store.spark.conf
+    own = settings.get(SHUFFLE_PARTITIONS, None)
+    settings.set(SHUFFLE_PARTITIONS, settings.get(STATE_PARTITIONS, own or DEFAULT_STATE_PARTITIONS))
+    try:
+        return start_batches(aggregate, lambda changed: store.write(table, changed), store, table.name, every)
+    finally:
+        if own is None:
+            settings.unset(SHUFFLE_PARTITIONS)
+        else:
+            settings.set(SHUFFLE_PARTITIONS, own)

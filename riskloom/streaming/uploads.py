@@ -8,17 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.ingest.core import Ingest
 from riskloom.ingest.store import CHECKS, FINDINGS, QUARANTINE, UploadStore
-from riskloom.sources.arrivals import arrival_batches
+from riskloom.sources.arrivals import arrival_periods, arrived_within
 from riskloom.sources.tables import read_tables, stream_table
-from riskloom.storage.workspace import new_folder
 from riskloom.streaming.runner import start_batches
 
 
 def start_upload_ingest(
-    uploads: DataFrame, ingest: Ingest, store: UploadStore, every: str | None = None
+    uploads: DataFrame, ingest: Ingest, store: UploadStore, every: str | None = None, name: str = "uploads"
 ) -> StreamingQuery:
     """Load each micro-batch in one commit. The store skips uploads it has handled, so none is doubled."""
-    return start_batches(uploads, lambda batch: store.load(batch, ingest), store, "uploads", every)
+    return start_batches(uploads, lambda batch: store.load(batch, ingest), store, name, every)
 
 
 def store_summary(store: UploadStore) -> DataFrame:
@@ -33,15 +32,17 @@ def store_summary(store: UploadStore) -> DataFrame:
     )
 
 
-def stream_upload_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Replay archived uploads through the stream into a new store, and return `store_summary`.
+def stream_upload_ingest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Work off a backlog of uploads where it lies, oldest first, and return `store_summary`.
 
-    The uploads land in the order in which they arrived, and the stream stops and resumes between batches.
+    The stream is started for one period of arrival after another and stops after each. Its progress is kept per
+    period, so a later call resumes; if the table has grown and the periods differ, the store skips what it has.
     """
     uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
-    store, ingest = UploadStore(spark), Ingest(catalog=catalog)
-    landing = new_folder(spark, "landing")
-    for batch in arrival_batches(uploads, batches):
-        batch.write.mode("append").parquet(f"{landing}/uploads.parquet")
-        start_upload_ingest(stream_table(spark, landing, "uploads"), ingest, store).awaitTermination()
+    store, ingest = UploadStore(spark, store_dir), Ingest(catalog=catalog)
+    for after, until in arrival_periods(uploads, batches):
+        arrived = stream_table(spark, data_dir, "uploads").where(arrived_within(after, until))
+        start_upload_ingest(arrived, ingest, store, name=f"uploads-{after}-{until}").awaitTermination()
     return store_summary(store)

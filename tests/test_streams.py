@@ -46,8 +46,7 @@ def test_stream_resumes_without_losing_or_doubling(spark, awkward_dir, tmp_path,
     assert_matches_sql(result, awkward_dir, query)
 
 
-def test_a_horizon_for_copies_drops_no_late_line(spark, tmp_path, with_settings):
-    with_settings({feed.COPY_HORIZON: "1 hour"})
+def test_a_late_line_counts_and_a_late_copy_does_not(spark, tmp_path):
     line = {"agent": "a", "received_at": at(days=9), "payload": '{"severity": "low"}'}
     for delivery, days in enumerate([[9], [9, 0]]):
         lines = [{"line_id": day, "emitted_at": at(days=day), **line} for day in days]
@@ -66,7 +65,7 @@ def test_a_late_line_joins_two_runs_of_a_running_stream(spark, tmp_path):
 
     (tmp_path / "feed_lines.parquet").mkdir()
     store = Store(spark)
-    query = feed.start_agent_activity(stream_table(spark, str(tmp_path), "feed_lines"), store, every="100 milliseconds")
+    query = feed.start_feed_summaries(stream_table(spark, str(tmp_path), "feed_lines"), store, every="100 milliseconds")
     try:
         assert land(0, 60).count() == 2
         assert_rows(land(30), [("a", at(), at(minutes=60), 3, 0)])

@@ -13,7 +13,7 @@ from riskloom.ingest.core import ACCEPTED, REFUSALS
 from riskloom.plans import code, headers, screening, store_loads, tool_loads
 from riskloom.storage.workspace import new_folder
 from riskloom.streaming.uploads import stream_upload_ingest
-from tests.helpers import assert_rows, read_rows
+from tests.helpers import assert_rows, at, read_rows, write_tables
 from tests.plain_ingest import EXPORT, csv_rows, integer, load_all, normalised
 
 
@@ -102,7 +102,29 @@ def test_streamed_uploads_fill_all_stores(spark, data_dir):
         for store, label in labels if file.verdict == "accepted" else [("quarantine", file.verdict)]:
             uploads[store, file.adapter, label].append(file.upload_id)
     expected = [(*key, len(ids), len(set(ids))) for key, ids in uploads.items()]
-    assert_rows(stream_upload_ingest(spark, data_dir), expected)
+    store_dir = new_folder(spark, "test")
+    stream_upload_ingest(spark, data_dir, store_dir)
+    assert_rows(stream_upload_ingest(spark, data_dir, store_dir, batches=1), expected)
+
+
+def test_duplicates_are_among_the_accepted_uploads(spark, data_dir):
+    bodies = {upload["upload_id"]: upload["body"] for upload in read_rows(data_dir, "uploads")}
+    originals, expected = {}, []
+    for file in sorted(load_all(data_dir), key=lambda file: (file.received_at, file.upload_id)):
+        if file.verdict == "accepted":
+            original = originals.setdefault((file.product, file.adapter, bodies[file.upload_id]), file.upload_id)
+            expected += [(file.upload_id, file.product, file.adapter, original)] * (original != file.upload_id)
+    assert_rows(screening.duplicate_uploads(spark, data_dir), expected)
+
+
+def test_a_file_that_was_refused_and_sent_again_is_no_duplicate(spark, tmp_path):
+    file = {"adapter": "code_json", "product": "shop", "body": "{}"}
+    uploads = [
+        {**file, "upload_id": day, "received_at": at(days=day), "media_type": media_type}
+        for day, media_type in enumerate(["text/plain", "json", "json"])
+    ]
+    data_dir = write_tables(tmp_path, uploads=uploads, adapters=[{"adapter": "code_json", "plugin_type": "VAPT"}])
+    assert_rows(screening.duplicate_uploads(spark, data_dir), [(2, "shop", "code_json", 1)])
 
 
 def test_screening(spark, data_dir):
