@@ -59,6 +59,6 @@ def forecast_fixes(records: DataFrame, scans: DataFrame) -> Outcome:
     return Outcome(predictions, {"roc_auc": area})
 
 
-def learn_fix_within_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every episode of a finding, and log the area under the ROC curve."""
-    return forecast_fixes(*read_tables(spark, data_dir, "vuln_rows", "scans")).reported("fix forecast")
+def learn_fix_within_month(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Forecast every episode of a finding, and store the area under the ROC curve."""
+    return forecast_fixes(*read_tables(spark, data_dir, "vuln_rows", "scans")).reported("fix forecast", store_dir)

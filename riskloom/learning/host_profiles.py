@@ -6,28 +6,23 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.learning.common import in_fixed_order, presence_vector, term_slot
+from riskloom.learning.common import in_fixed_order, indexed_vectors
 from riskloom.operators.joins import lookup
 from riskloom.plans.compliance import latest_results
 from riskloom.sources.tables import read_tables
 from riskloom.storage.workspace import materialize
 
-CONTROL_SLOTS = 2**12
 SEED = 17
 
 
 def cluster_hosts(statuses: DataFrame, clusters: int = 8) -> DataFrame:
     """Assign hosts to at most `clusters` clusters by k-means on the controls they fail.
 
-    `statuses` has a `status` for each `host` and `control`. `squared_distance` is to the cluster's mean
-    over the controls themselves, not over their hashes.
+    `statuses` has a `status` for each `host` and `control`. `squared_distance` is to the mean of the cluster's hosts.
     """
     failures = materialize(statuses.selectExpr("host", "IF(status = 'FAILED', control, NULL) AS control").distinct())
-    profiles = failures.groupBy("host").agg(
-        F.count("control").alias("failed_controls"),
-        F.collect_set(F.when(F.isnotnull("control"), term_slot("control", 16 * CONTROL_SLOTS))).alias("terms"),
-    )
-    profiles = materialize(presence_vector(profiles, "terms", CONTROL_SLOTS))
+    counts = failures.groupBy("host").agg(F.count("control").alias("failed_controls"))
+    profiles = materialize(counts.join(indexed_vectors(failures, "host", "control"), "host"))
     shapes = profiles.groupBy("features").agg(F.count("*").alias("weight"), F.min("host").alias("host"))
     size = shapes.count()
     if size > 1:

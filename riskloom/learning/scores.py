@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.identifiers import MAX_SCORE, score_on_scale
-from riskloom.learning.common import Outcome, in_fixed_order, presence_vector, split_of, term_slot, words
+from riskloom.learning.common import Outcome, in_fixed_order, indexed_vectors, split_of, words
 from riskloom.plans.network import rated_records
 from riskloom.schemas import RISKS
 from riskloom.sources.tables import read_table
 from riskloom.storage.workspace import materialize
 
-# Few enough for the regression to be fitted in a single pass over the checks.
-WORD_SLOTS = 2**9
-
 MEASURES = ("cvss", "lacks_cvss", *(f"share_{risk}" for risk in RISKS))
 
 
@@ -36,8 +33,7 @@ def describe_checks(records: DataFrame) -> DataFrame:
     )
     texts = rated.select("check_id", "name", "description").distinct()
     terms = texts.select("check_id", F.explode_outer(words(F.concat_ws(" ", "name", "description"))).alias("word"))
-    bags = terms.groupBy("check_id").agg(F.collect_set(term_slot("word", 64 * WORD_SLOTS)).alias("terms"))
-    checks = measures.join(presence_vector(bags, "terms", WORD_SLOTS, "words"), "check_id")
+    checks = measures.join(indexed_vectors(materialize(terms.distinct()), "check_id", "word", "words"), "check_id")
     checks = VectorAssembler(inputCols=[*MEASURES, "words"], outputCol="features").transform(checks)
     split = split_of("known_score", F.expr("right(check_id, 1) IN ('0', '1')"))
     return checks.select("check_id", split.alias("split"), "known_score", "features")
@@ -49,7 +45,7 @@ def predict_scores(records: DataFrame) -> Outcome:
     train = checks.where("split = 'train'")
     size, mean, spread = train.agg(F.count("*"), F.avg("known_score"), F.stddev_pop("known_score")).first()
     if spread:
-        model = LinearRegression(labelCol="known_score", regParam=0.1, standardization=False, solver="normal")
+        model = LinearRegression(labelCol="known_score", regParam=0.1, standardization=False, solver="l-bfgs", maxIter=40)
         scored = model.fit(in_fixed_order(train, size, "check_id")).transform(checks)
     else:
         scored = checks.withColumn("prediction", F.lit(mean if size else MAX_SCORE / 2))
@@ -64,6 +60,6 @@ def predict_scores(records: DataFrame) -> Outcome:
     return Outcome(predictions, metrics.first().asDict())
 
 
-def learn_missing_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every check, and log the error beside that of always answering the mean."""
-    return predict_scores(read_table(spark, data_dir, "vuln_rows")).reported("score model")
+def learn_missing_score(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Score every check, and store the error beside that of always answering the mean."""
+    return predict_scores(read_table(spark, data_dir, "vuln_rows")).reported("score model", store_dir)

@@ -37,8 +37,8 @@ def predict_severities(reports: DataFrame) -> Outcome:
     return classify(examples, "vulnerability_id", estimator, fallback=UNRATED_RISK)
 
 
-def learn_missing_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every vulnerability in the build reports, and log the accuracy beside the baseline's."""
+def learn_missing_severity(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rate every vulnerability in the build reports, and store the accuracy beside the baseline's."""
     reports = read_package_reports(spark, data_dir, "vulnerability_id", "title", "description")
-    predictions = predict_severities(reports).reported("severity model")
+    predictions = predict_severities(reports).reported("severity model", store_dir)
     return predictions.toDF("vulnerability_id", "split", "known_risk", "predicted_risk")

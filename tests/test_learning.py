@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.learning import adapter_detection, fix_forecast, host_profiles, labels_sql, scores, severity
+from riskloom.learning.common import MODEL_METRICS, indexed_vectors
 from riskloom.plans import common_sql as sql
 from riskloom.sources.tables import read_table, read_tables
+from riskloom.storage.store import Store
 from tests.helpers import assert_rows, at, rows_of, run_sql, write_tables
 
 
@@ -133,3 +135,16 @@ def test_clusters_explain_much_of_the_variance_and_repeat(spark, large_dir, with
     with_settings({"spark.sql.shuffle.partitions": "7"})
     again = host_profiles.host_profile_clusters(spark, large_dir).select("host", "cluster_id")
     assert dict(rows_of(again)) == clusters.cluster_id.to_dict()
+
+
+def test_no_two_terms_share_a_place_in_the_vectors(spark):
+    pairs = spark.range(6_000).selectExpr("id % 3 AS host", "IF(id % 3 = 0, NULL, 'control ' || id) AS control").distinct()
+    vectors = [row.features for row in indexed_vectors(pairs, "host", "control").orderBy("host").collect()]
+    assert [vector.numNonzeros() for vector in vectors] == [0, 2_000, 2_000]
+    assert sum(vector.toArray() for vector in vectors).tolist() == [1] * 4_000
+
+
+def test_metrics_are_stored_beside_their_baseline(spark, sample_dir, tmp_path):
+    scores.learn_missing_score(spark, sample_dir, str(tmp_path))
+    metrics = dict(Store(spark, str(tmp_path)).read(MODEL_METRICS).where("model = 'score model'").drop("model").collect())
+    assert metrics["test_rows"] >= 30 and metrics["rmse"] < 0.8 * metrics["baseline_rmse"]
