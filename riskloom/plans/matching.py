@@ -1,39 +1,49 @@
 """Links between the findings of different tools that describe one weakness of one asset.
 
-An asset is a host name or address, or for tools that scan code and images, the product. A weakness is a
-CVE. A finding without one takes the CVE that any tool gives for the same title on that asset, and
-failing that is known by its title. Findings are linked by these keys, so no pairs are compared.
+| Finding            | Asset                              | Weakness                                    |
+| network, web       | host name or address               | CVE, else title                             |
+| static analysis    | product, file and line             | CVE, else class, such as "path traversal"   |
+| package            | product and package                | CVE, else the advisory's other id           |
+
+A finding without a CVE takes the one that other findings give for the same title on that asset, unless they
+give several. Findings are linked by these keys, so no pairs are compared.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.adapters import CODE_CSV, CODE_JSON, CONTAINER_JSON, DEPENDENCY_JSON, FINDING_ADAPTERS
 from riskloom.functions.identifiers import canonical_cve
 from riskloom.functions.labels import is_risk, risk_name, risk_rank
-from riskloom.functions.text import ColumnOrName, capture, first_filled
+from riskloom.functions.text import ColumnOrName, capture, first_filled, strip
 from riskloom.ingest.core import Ingest
 from riskloom.operators.joins import lookup
+from riskloom.operators.ordered import first_rows
 from riskloom.plans.bounty_export import triage_reports
 from riskloom.schemas import NULL_DEFAULTS
 from riskloom.sources.tables import read_tables
 from riskloom.storage.workspace import materialize
 
-# Package scanners put a package, not a weakness, in `name`; like code scanners they name no real host.
 PACKAGE_TOOLS = (CONTAINER_JSON.name, DEPENDENCY_JSON.name)
-PRODUCT_TOOLS = (*PACKAGE_TOOLS, CODE_JSON.name, CODE_CSV.name)
+CODE_TOOLS = (CODE_JSON.name, CODE_CSV.name)
+
+# A finding is the record of this number in an upload or scan, or the bounty report of this key.
+IDENTITY = ("tool", "source_id", "record_no")
+
+_LABEL = r"[\p{L}\p{M}\p{N}_-]"
 
 
 def host_key(host: ColumnOrName) -> Column:
-    """The lower-case name or address in a URL, a wildcard or prose; null if the host is not known."""
-    text = F.lower(F.trim(host))
-    dotted = capture(text, r"([a-z0-9-]++(?:\.[a-z0-9-]++)++)")
-    bare = capture(text, r"\A(?:[a-z]+://)?([a-z0-9-]+|[0-9a-f:]+)(?::[0-9]+)?(?:/|\z)")
-    return F.nullif(F.coalesce(dotted, bare), F.lit(NULL_DEFAULTS["host"]))
+    """The whole lower-case name or address in a URL, a wildcard or prose; null if the host is not known."""
+    authority = F.regexp_replace(F.lower(strip(host)), r"[a-z][a-z0-9+]*+:\\?/\\?/(?:[^\s/@]*+@)?|\\?/\S*+", "")
+    address = capture(authority, r"\A\[?+([0-9a-f]*+(?::[0-9a-f.]*+){2,})(?:\]|\z)")
+    dotted = capture(authority, rf"(?<!{_LABEL})({_LABEL}++(?:\.{_LABEL}++)++)")
+    bare = capture(authority, rf"\A({_LABEL}++)(?::[0-9]+)?\z")
+    return F.nullif(F.coalesce(address, dotted, bare), F.lit(NULL_DEFAULTS["host"]))
 
 
 def title_key(name: ColumnOrName) -> Column:
@@ -42,6 +52,11 @@ def title_key(name: ColumnOrName) -> Column:
     return first_filled(F.trim(F.regexp_replace(F.lower(located), r"[^\p{L}\p{N}]+", " ")))
 
 
+def weakness_class(name: ColumnOrName) -> Column:
+    """What a rule id `rules.web.path-traversal` and a title `Path traversal in the uploader` have in common."""
+    return title_key(F.regexp_replace(name, r"\A\S*\.(?=[^\s.]+\z)| in .*", ""))
+
+
 def address_names(web_records: DataFrame) -> DataFrame:
     """The addresses that only ever served one host, with its name. Shared addresses identify nothing."""
     served = web_records.select("host_ip", "host").distinct().select("host_ip", host_key("host").alias("name"))
@@ -50,43 +65,44 @@ def address_names(web_records: DataFrame) -> DataFrame:
 
 
 def match_findings(findings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Link findings (`tool`, `product`, `host`, `cve`, `name`, `risk`); `aliases` renames assets.
+    """Link findings with `IDENTITY`, `product`, `host`, `port`, `cve`, `name`, `evidence` and `risk`.
 
-    Returns one row for each weakness of an asset and each tool that reports it. Linked rows share a
-    `match_id`, and exactly one of them, that with the worst risk, `is_primary`. Findings that name no
-    asset or no weakness are counted in rows where that column is null, which are linked to nothing.
+    Returns each rated finding once, however often it was delivered. Linked findings share a `match_id`, and
+    exactly one of them, that with the worst risk, `is_primary`. A finding that names no asset or no weakness
+    is linked to nothing. `aliases` renames assets.
     """
-    tool = F.col("tool")
-    reported = findings.where(is_risk("risk")).groupBy("tool", "product", "host", "cve", "name").agg(
-        F.min(risk_rank("risk")).alias("rank"), F.count("*").alias("sightings")
-    )
-    product = F.concat(F.lit("product:"), "product")
-    keyed = reported.withColumns(
-        {
-            "asset": F.when(tool.isin(*PRODUCT_TOOLS), product).otherwise(host_key("host")),
-            "cve": canonical_cve("cve"),
-            "title": F.when(tool.isin(*PACKAGE_TOOLS), title_key("cve")).otherwise(title_key("name")),
-        }
+    is_code, is_package = F.col("tool").isin(*CODE_TOOLS), F.col("tool").isin(*PACKAGE_TOOLS)
+    source_file = capture("evidence", r"(?:\ALine \S+ - \S+ in file :|(?:\A|<br/>)\h*+File:)\h*+(.*?)\s*+(?:<br/>|\z)")
+    place = F.concat(first_filled(source_file), F.lit(":"), F.nullif("port", F.lit(0)).cast("string"))
+    asset = (
+        F.when(is_code, F.concat("product", F.lit(" file "), place))
+        .when(is_package, F.concat("product", F.lit(" package "), first_filled("name")))
+        .otherwise(host_key("host"))
     )
+    title = F.when(is_code, weakness_class("name")).when(is_package, title_key("cve")).otherwise(title_key("name"))
+    keys = {"asset": asset, "cve": canonical_cve("cve"), "title": title, "rank": risk_rank("risk")}
+    keyed = findings.where(is_risk("risk")).withColumns(keys).select(*IDENTITY, "name", *keys)
+    keyed = first_rows(keyed, IDENTITY, ["rank", "asset", "cve", "name"], 1, "copy")
     keyed = lookup(keyed, aliases, ["asset"], "left").withColumn("asset", F.coalesce("alias", "asset"))
-    keyed = materialize(keyed.drop("alias", "product", "host"))
+    keyed = materialize(keyed.drop("alias", "copy"))
 
-    titled = keyed.groupBy("asset", "title").agg(F.min("cve").alias("cve_of_title"))
-    resolved = lookup(keyed, titled, ["asset", "title"], "left")
+    titled = keyed.groupBy("asset", "title").agg(F.expr("IF(min(cve) = max(cve), min(cve), NULL) AS cve_of_title"))
+    resolved = lookup(keyed, titled.dropna(), ["asset", "title"], "left")
     resolved = resolved.withColumn("weakness", F.coalesce("cve", "cve_of_title", "title"))
-    per_tool = resolved.groupBy("asset", "weakness", "tool").agg(
-        F.min("name").alias("name"), F.min("rank").alias("rank"), F.sum("sightings").alias("sightings")
+    alone = F.when(F.expr("asset IS NULL OR weakness IS NULL"), F.struct(*IDENTITY))
+    resolved = materialize(resolved.withColumn("match_id", F.md5(F.to_json(F.struct("asset", "weakness", alone)))))
+
+    precedence = F.struct("rank", *IDENTITY)
+    matches = resolved.groupBy("match_id").agg(
+        F.count("*").alias("finding_count"),
+        F.size(F.collect_set("tool")).alias("tool_count"),
+        F.min(precedence).alias("primary"),
     )
-    identity = "struct(asset, weakness, IF(asset IS NULL OR weakness IS NULL, tool, NULL) AS only_for)"
-    # A match has one row per tool.
-    match = Window.partitionBy("match_id")
-    return per_tool.withColumn("match_id", F.md5(F.to_json(F.expr(identity)))).select(
-        "match_id",
-        *("asset", "weakness", "tool", "name"),
+    return lookup(resolved, matches, ["match_id"]).select(
+        *("match_id", *IDENTITY, "asset", "weakness", "name"),
         risk_name("rank").alias("risk"),
-        "sightings",
-        F.count("*").over(match).alias("tool_count"),
-        (F.row_number().over(match.orderBy("rank", "tool")) == 1).alias("is_primary"),
+        *("finding_count", "tool_count"),
+        (precedence == F.col("primary")).alias("is_primary"),
     )
 
 
@@ -97,10 +113,20 @@ def cross_tool_finding_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     uploaded = Ingest(FINDING_ADAPTERS, catalog).run(uploads).where("table = 'findings'")
     reports = triage_reports(pages, details, only_pending=False)
+    of_scan = ("string(scan_id) AS source_id", "record_no", "name")
     sources = [
-        uploaded.selectExpr("adapter AS tool", "product", "host", "cve", "name", "risk"),
-        network.selectExpr("'network_scan'", "NULL", "host", "cve", "name", "risk"),
-        web.selectExpr("'web_scan'", "NULL", "coalesce(nullif(host, ''), host_ip)", "NULL", "name", "severity"),
-        reports.selectExpr("'bounty_report'", "NULL", "scope", "NULL", "name", "risk"),
+        uploaded.selectExpr(
+            *("adapter AS tool", "string(upload_id) AS source_id", "bigint(record_no) AS record_no"),
+            *("product", "host", "port", "cve", "name", "evidence", "risk"),
+        ),
+        network.selectExpr("'network_scan' AS tool", *of_scan, "host", "cve", "risk"),
+        web.selectExpr("'web_scan' AS tool", *of_scan, "coalesce(nullif(host, ''), host_ip) AS host", "severity AS risk"),
+        reports.selectExpr(
+            "'bounty_report' AS tool",
+            # A report without any id can only be known by its content.
+            "coalesce(nullif(report_key, ''), md5(to_json(struct(program_slug, scope, name)))) AS source_id",
+            *("1L AS record_no", "scope AS host", "name", "risk"),
+        ),
     ]
-    return match_findings(reduce(DataFrame.union, sources), address_names(web))
+    findings = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sources)
+    return match_findings(findings, address_names(web))

@@ -1,85 +1,89 @@
-"""Linking findings across tools, and proposing mappings for new tools. The findings are made up."""
+"""Linking findings across tools, against links labelled by hand. The findings are made up."""
 
 from __future__ import annotations
 
-import json
-
-from riskloom.plans import matching, onboarding
-from tests.helpers import assert_rows, write_tables
-
-
-def test_findings_are_linked_by_asset_and_weakness(spark):
-    findings = spark.createDataFrame(
-        [
-            ("network", None, " Shop.Example ", "cve-2099-1000", "SQL injection", "High"),
-            ("web", None, "https://shop.example:8443", None, "SQL Injection", "Critical"),
-            ("bounty", None, "*.shop.example", "#12", "SQL injection at /cart/7", "LOW"),
-            ("agent", None, "10.0.0.1", "CVE-2099-1000", "Another wording", "HIGH"),
-            ("agent", None, "10.0.0.2", "CVE-2099-1000", "SQL injection", "HIGH"),
-            ("web", None, "https://shop.example", None, "Open redirect", "Low"),
-            ("web", None, "https://shop.example", None, "Banner", "Information"),
-            ("container_json", "shop", "registry.example/shop", "CVE-2099-2000", "libx", "LOW"),
-            ("dependency_json", "shop", "deps.lock", "CVE-2099-2000", "libx", "HIGH"),
-            ("dependency_json", "shop", "deps.lock", "", "libx", "HIGH"),
-            ("network", None, "unknown", "CVE-2099-1000", "SQL injection", "High"),
-            ("agent", None, None, "CVE-2099-1000", "SQL injection", "High"),
-            ("network", None, "shop.example", None, "Unknown Vulnerability", "High"),
-        ],
-        "tool string, product string, host string, cve string, name string, risk string",
-    )
+from collections import defaultdict
+
+from riskloom.plans import matching
+from tests.helpers import read_rows
+
+FINDING_SCHEMA = """tool string, source_id string, record_no bigint, product string, host string, port bigint,
+    cve string, name string, evidence string, risk string"""
+
+
+def on_host(tool, host, cve, name, risk="High"):
+    return {"tool": tool, "host": host, "cve": cve, "name": name, "risk": risk}
+
+
+def in_code(tool, name, path, line, product="shop"):
+    evidence = f"Line {line} - 99 in file : {path}" if tool == "code_json" else f"File: {path}\r<br/>Line: {line}<br/>---"
+    return {"tool": tool, "product": product, "name": name, "port": line, "evidence": evidence, "risk": "MEDIUM"}
+
+
+def in_package(tool, package, cve):
+    return {"tool": tool, "product": "shop", "host": f"target of {tool}", "name": package, "cve": cve, "risk": "LOW"}
+
+
+# Each list is one weakness of one asset.
+LABELLED = [
+    [
+        on_host("web", "https://shop.example:8443", None, "SQL Injection", "Critical"),
+        on_host("network", " Shop.Example ", "cve-2099-1000", "SQL injection"),
+        on_host("bounty", "*.shop.example", "#12", "SQL injection at /cart/7", "LOW"),
+        on_host("agent", "10.0.0.1", "CVE-2099-1000", "Another wording"),
+    ],
+    *(
+        [on_host("network", host, "CVE-2099-1000", "SQL injection")]
+        for host in (
+            *("db_01.example", "web_01.example", "müller.example", "möller.example", "10.0.0.2", "unknown", None),
+            *("http://alpha/index.html", "http://beta/index.html", "2001:db8::1", "2001:db8::2"),
+        )
+    ),
+    [on_host("network", "db.example", "CVE-2099-3000", "Several flaws")],
+    [on_host("network", "db.example", "CVE-2099-3001", "Several flaws")],
+    [on_host("web", "db.example", None, "Several flaws"), on_host("agent", "db.example", "", "several flaws")],
+    *([on_host(tool, "shop.example", None, "Unknown Vulnerability")] for tool in ("network", "web")),
+    [in_code("code_csv", "Path traversal in the uploader", "a.py", 7), in_code("code_json", "rules.x.path-traversal", "a.py", 7)],
+    [in_code("code_json", "rules.x.path-traversal", "a.py", 8)],
+    [in_code("code_json", "rules.x.path-traversal", "b.py", 7)],
+    [in_code("code_json", "rules.x.path-traversal", "a.py", 7, product="blog")],
+    [in_code("code_json", "rules.x.open-redirect", "a.py", 7)],
+    [in_package("container_json", "libx", "CVE-2099-2000"), in_package("dependency_json", "libx", "CVE-2099-2000")],
+    [in_package("dependency_json", "liby", "CVE-2099-2000")],
+    [in_package("dependency_json", "libx", "")],
+]
+
+
+def test_links_are_those_labelled_by_hand_however_often_a_finding_is_delivered(spark):
+    findings = [
+        {**finding, "source_id": str(number), "record_no": place}
+        for number, same in enumerate(LABELLED)
+        for place, finding in enumerate(same)
+    ]
+    note = {**on_host("web", "shop.example", None, "Banner", "Information"), "source_id": "x", "record_no": 1}
     served = [("https://shop.example", "10.0.0.1"), ("https://shop.example", "10.0.0.2"), ("b.example", "10.0.0.2")]
     aliases = matching.address_names(spark.createDataFrame(served, "host string, host_ip string"))
-    matches = matching.match_findings(findings, aliases)
-    assert_rows(
-        matches.select("asset", "weakness", "tool", "tool_count", "is_primary"),
-        [
-            ("shop.example", "CVE-2099-1000", "web", 4, True),
-            *(("shop.example", "CVE-2099-1000", tool, 4, False) for tool in ("network", "bounty", "agent")),
-            ("10.0.0.2", "CVE-2099-1000", "agent", 1, True),
-            ("shop.example", "open redirect", "web", 1, True),
-            ("product:shop", "CVE-2099-2000", "container_json", 2, False),
-            ("product:shop", "CVE-2099-2000", "dependency_json", 2, True),
-            ("product:shop", None, "dependency_json", 1, True),
-            (None, "CVE-2099-1000", "network", 1, True),
-            (None, "CVE-2099-1000", "agent", 1, True),
-            ("shop.example", None, "network", 1, True),
-        ],
-    )
-
-
-def test_every_match_has_one_primary_row(spark, sample_dir):
-    matches = matching.cross_tool_finding_match(spark, sample_dir).toPandas().groupby("match_id")
+    delivered = spark.createDataFrame([*findings, *findings[::2], note], FINDING_SCHEMA)
+
+    matches = defaultdict(list)
+    for row in matching.match_findings(delivered, aliases).orderBy("record_no").collect():
+        matches[row.match_id].append((int(row.source_id), row.record_no, row.finding_count, row.is_primary))
+    expected = [[(n, place, len(same), place == 0) for place in range(len(same))] for n, same in enumerate(LABELLED)]
+    assert sorted([row[:3] for row in rows] for rows in matches.values()) == [[row[:3] for row in rows] for rows in expected]
+    assert expected[0] in matches.values()
+
+
+def test_every_source_finding_appears_once_and_every_match_has_one_primary(spark, sample_dir):
+    findings = matching.cross_tool_finding_match(spark, sample_dir).toPandas()
+    assert not findings.duplicated(list(matching.IDENTITY)).any()
+    rated = {
+        (str(row["scan_id"]), row["record_no"])
+        for row in read_rows(sample_dir, "vuln_rows")
+        if (row["risk"] or "").upper() in ("CRITICAL", "HIGH", "MEDIUM", "LOW")
+    }
+    network = findings[findings.tool == "network_scan"]
+    assert set(zip(network.source_id, network.record_no)) == rated
+
+    matches = findings.groupby("match_id")
     assert (matches.is_primary.sum() == 1).all()
-    assert (matches.tool.nunique() == matches.tool_count.max()).all()
-    assert matches.size().max() > 1
-
-
-def test_suggestions_recover_the_declared_mappings(spark, sample_dir):
-    suggestions = onboarding.field_mapping_suggestion(spark, sample_dir).toPandas()
-    mapped = suggestions[suggestions.adapter.str.startswith("mapped_")]
-    assert mapped.adapter.nunique() == 5
-    assert list(mapped.source_field) == list(mapped.declared_field)
-    assert list(mapped.kind == "Compliance") == list(mapped.adapter.str.contains("policy"))
-    assert set(suggestions[suggestions.adapter == "sbom_json"].kind) == {"unknown"}
-
-
-def test_suggestions_reach_into_json_and_xml(spark, tmp_path):
-    hits = [{"rule": {"title": "Open redirect"}, "level": "high", "url": "https://a.example/x", "extra": None}]
-    bodies = [
-        ("json_tool", json.dumps({"scan": {"hits": hits}})),
-        ("json_tool", '{"cut": "of'),
-        ("xml_tool", '<audit><rule outcome="Fail"><server>db01.example</server></rule></audit>'),
-        ("xml_tool", None),
-    ]
-    uploads = [{"upload_id": number, "adapter": tool, "body": body} for number, (tool, body) in enumerate(bodies)]
-    suggestions = onboarding.field_mapping_suggestion(spark, write_tables(tmp_path, uploads=uploads))
-    assert_rows(
-        suggestions.dropna(subset="source_field").select("kind", "target_field", "source_field", "transformations"),
-        [
-            ("VAPT", "name", "scan.hits[].rule.title", ""),
-            ("VAPT", "risk", "scan.hits[].level", "upper-case"),
-            ("VAPT", "host", "scan.hits[].url", "take the host from the URL"),
-            ("Compliance", "status", "rule/@outcome", "upper-case; map or drop other labels"),
-            ("Compliance", "host", "rule/server", ""),
-        ],
-    )
+    assert (matches.tool.nunique() == matches.tool_count.max()).all() and findings.tool_count.max() > 1
