@@ -1,118 +1,206 @@
 """Help with onboarding a tool: a field mapping proposed from the files it has sent.
 
-Every field of a tool is profiled over all its values, and scored for each output field by what the
-values look like and by what the field is called.
+A new tool mostly sees the same hosts and weaknesses as the known ones. So each of its fields is compared with the
+columns that those have filled, by the words and by the shapes of the values; its name is a second clue. The repeated
+element whose fields fit best is the tool's record, and fields are then assigned to columns one to one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.identifiers import CVE_PATTERN
+from riskloom import adapters
 from riskloom.functions.labels import INFORMATIONAL_LABELS, RESULT_STATUSES, SEVERITY_RISKS
-from riskloom.functions.text import matches
+from riskloom.functions.text import LINE_BREAK, replace_all, strip, translate_value
+from riskloom.ingest.core import Ingest
+from riskloom.operators.joins import lookup
 from riskloom.operators.ordered import first_rows
 from riskloom.operators.sizing import broadcast_if_small
-from riskloom.schemas import CHECK, FINDING, PROSE_FIELDS, RISKS, SOURCE_FIELDS, STATUSES
+from riskloom.schemas import CHECK, FINDING, NULL_DEFAULTS, PROSE_FIELDS, RISKS, SOURCE_FIELDS, STATUSES
 from riskloom.sources.leaves import field_values
 from riskloom.sources.tables import read_tables
-
-MIN_CONFIDENCE = 0.45
-
-
-@dataclass(frozen=True)
-class Clues:
-    """What an output field's source is usually called, and how its values look and how much that tells."""
-
-    names: str
-    values: str
-    weight_of_values: float
-
-
-_RISK_WORD = "(?i)" + "|".join([*SEVERITY_RISKS, *INFORMATIONAL_LABELS])
-_STATUS_WORD = "(?i)" + "|".join([*STATUSES, *RESULT_STATUSES])
-_HOST_OR_URL = r"(\w+://)?[\w-]++(\.[\w-]++)*+([:/]\S*)?"
-
-CLUES = {
-    "cve": Clues("cve|vuln.*id|advisory", f"(?i) *{CVE_PATTERN} *", 0.7),
-    "risk": Clues("risk|severity|rating|impact|critical", _RISK_WORD, 0.7),
-    "host": Clues("host|address|target|server|system|asset|end.?point|url|image", _HOST_OR_URL, 0.4),
-    "port": Clues(r"(?<![a-z])port|line\z", "[0-9]{1,5}", 0.4),
-    "name": Clues("name|title|issue|summary|check.?id", r"(?=.*\p{L})[^\n]{4,120}", 0.4),
-    "description": Clues("descr|detail|note|background|message", r"(?s).{60,}", 0.4),
-    "remediation": Clues("fix|solution|remed|recommend|advice|step|mitigat", r"(?s)\W*+\w.*", 0.2),
-    "evidence": Clues("evidence|output|proof|result|value|request", r"(?s)\W*+\w++\W++\w.*", 0.3),
-    "vpr_score": Clues("score|vpr|cvss|priority", r"10(\.0+)?|[0-9]\.[0-9]+", 0.6),
-    "status": Clues("status|result|outcome", _STATUS_WORD, 0.7),
+from riskloom.storage.workspace import materialize
+
+MIN_CONFIDENCE = 0.33
+WEIGHT_OF_NAME = 0.35
+
+TOOL = ["tool", "file_format"]
+FIELD = [*TOOL, "path"]
+
+# The adapters whose output shows what each subject's values look like.
+SUBJECTS = {
+    adapters.VULN_CSV: "network",
+    adapters.WEB_XML: "web",
+    adapters.CODE_CSV: "code",
+    adapters.CONTAINER_JSON: "package",
+    adapters.DEPENDENCY_JSON: "package",
+    adapters.COMPLIANCE_CSV: "compliance",
 }
 
+# Words, English and German, that end the name of each column's source.
+NAME_WORDS = {
+    "cve": "cve cves cveid advisory advisoryid vulnerabilityid vulnid",
+    "risk": "risk severity rating impact criticality level schweregrad risiko",
+    "host": "host hostname ip address target server system asset machine endpoint url site image rechner ziel",
+    "port": "port portnumber portno line linenumber lineno zeile",
+    "name": "name title issue finding vulnerability rule control checkid package component titel bezeichnung",
+    "description": "description detail details notes background message synopsis explanation overview beschreibung",
+    "remediation": "remediation solution fix fixedversion recommendation advice mitigation lösung abhilfe",
+    "evidence": "evidence output proof request snippet nachweis ausgabe",
+    "vpr_score": "score vpr cvss priority bewertung",
+    "status": "status result outcome verdict ergebnis",
+}
+# Words in the names of fields that describe the scan or its handling, however like a finding's their values look.
+ASIDE_WORDS = "confidence certainty effort version scanner agent generator ticket workflow time elapsed duration ms"
 
-def profile_fields(values: DataFrame) -> DataFrame:
-    """For each field: how many of its values fit each output field's clues, and what cleaning they need."""
-    # Values repeat a lot, so each distinct one is tested once and weighted.
-    distinct = values.groupBy("adapter", "file_format", "source_field", "value").count()
-    filled = F.expr("sum(count) FILTER (WHERE value IS NOT NULL)")
+LABEL_SPELLINGS = {
+    **{spelling.lower(): label.lower() for spelling, label in (SEVERITY_RISKS | RESULT_STATUSES).items()},
+    **dict.fromkeys(INFORMATIONAL_LABELS, RISKS[-1].lower()),
+}
 
-    def share(test: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(test, F.col("count"))) / filled)
 
-    value = F.col("value")
-    return distinct.groupBy("adapter", "file_format", "source_field").agg(
-        *(share(matches(value, clues.values)).alias(f"fits_{target}") for target, clues in CLUES.items()),
-        F.bool_or(F.isnull(value)).alias("has_nulls"),
-        F.bool_or(value.contains("\n")).alias("has_line_feeds"),
-        F.bool_or(value.contains("://")).alias("has_urls"),
-        F.bool_or(value != F.upper(value)).alias("has_lower_case"),
-        F.bool_or(~F.upper(value).isin(*RISKS, *STATUSES)).alias("has_other_labels"),
-    )
+def known_values(uploads: DataFrame) -> DataFrame:
+    """The `uses` of each `value` that built-in adapters have put in a `target_field`, by `subject`; no defaults."""
+    records = Ingest(list(SUBJECTS)).run(uploads).where("table IN ('findings', 'checks')")
+    subject = translate_value("adapter", {adapter.name: subject for adapter, subject in SUBJECTS.items()})
+    texts = records.select(subject.alias("subject"), *(F.col(name).cast("string") for name in SOURCE_FIELDS))
+    values = texts.unpivot("subject", list(SOURCE_FIELDS), "target_field", "value")
+    return values.where(~F.col("value").isin(*NULL_DEFAULTS.values())).groupBy(values.columns).agg(F.count("*").alias("uses"))
 
 
-def suggest_mappings(uploads: DataFrame) -> DataFrame:
-    """For each tool and format: its `kind` of data, and a source and transformations for each output field.
+def suggest_mappings(files: DataFrame, known: DataFrame) -> DataFrame:
+    """From the `body` of each `tool`'s files and from `known_values`: one row per tool, format and output column.
 
-    The kind is 'Compliance' if a status is found, else 'VAPT' if a risk is, else 'unknown': such files
-    report no findings. `source_field` is null where no field is convincing.
+    `kind` is 'Compliance' if a status is found, else 'VAPT' if a description or CVE is, or a risk with a host, else
+    'unknown': such files report no findings. `subject` is that of the known values which fit best. `source_field` is
+    a path under `record_path`, or above it for the host, and null where no field is convincing.
     """
-    tool = ["adapter", "file_format"]
-    proposals = profile_fields(field_values(uploads)).select("*", F.inline(F.array(F.greatest(*map(_proposal, CLUES)))))
-    convincing = proposals.where(F.col("confidence") >= MIN_CONFIDENCE)
-    chosen = first_rows(convincing, [*tool, "target_field"], [F.desc("confidence"), "source_field"], 1, "choice")
-    chosen = chosen.withColumn("transformations", _transformations())
-
-    # A tool has at most one row per output field here; one whose fields all failed is kept by its own row.
-    candidates = chosen.unionByName(proposals.select(*tool), allowMissingColumns=True)
-    source = "IF(target_field IS NULL, NULL, struct(target_field, struct(source_field, confidence, transformations)))"
-    tools = candidates.groupBy(*tool).agg(F.expr(f"map_from_entries(collect_list({source})) AS sources"))
-    is_audit = F.map_contains_key("sources", "status")
-    kind = F.when(is_audit, CHECK.plugin_type).when(F.map_contains_key("sources", "risk"), FINDING.plugin_type)
-    targets = F.when(is_audit, F.lit(list(CHECK.columns))).otherwise(F.lit(list(FINDING.columns)))
-    rows = tools.select("*", kind.otherwise("unknown").alias("kind"), F.explode(targets).alias("target_field"))
-    rows = rows.withColumn("source", F.expr("sources[target_field]")).select(*tool, "kind", "target_field", "source.*")
-    return rows.fillna({"transformations": "use the default"})
+    values = field_values(files, ["tool"]).groupBy(*FIELD, "value").agg(
+        F.count("*").alias("uses"), F.max("record").alias("record")
+    )
+    values = materialize(values)
+    similar = materialize(_similarities(values.dropna(subset=["path", "value"]), materialize(known)))
+    chosen = materialize(_one_to_one(_within_record(_candidates(values, similar))))
+
+    votes = chosen.join(similar, [*FIELD, "target_field"]).groupBy(*TOOL, "subject").agg(F.sum("similarity").alias("sum"))
+    subjects = first_rows(votes, TOOL, [F.desc("sum"), "subject"], 1, "place").select(*TOOL, "subject")
+    found = chosen.groupBy(*TOOL, "record_path").agg(F.collect_list("target_field").alias("found"))
+
+    def has(*targets: str) -> Column:
+        return F.arrays_overlap("found", F.lit(list(targets)))
+
+    is_finding = has("description", "cve") | (has("risk") & has("host"))
+    kind = F.when(has("status"), CHECK.plugin_type).when(is_finding, FINDING.plugin_type)
+    targets = F.when(has("status"), F.lit(list(CHECK.columns))).otherwise(F.lit(list(FINDING.columns)))
+    tools = values.select(TOOL).distinct().join(found, TOOL, "left").join(subjects, TOOL, "left").select(
+        *TOOL,
+        kind.otherwise("unknown").alias("kind"),
+        F.when(F.isnotnull(kind), F.col("subject")).alias("subject"),
+        "record_path",
+        F.explode(targets).alias("target_field"),
+    )
+    return tools.join(chosen.drop("record_path"), [*TOOL, "target_field"], "left").selectExpr(
+        *tools.columns, "path AS source_field", "confidence", "coalesce(steps, 'use the default') AS transformations"
+    )
 
 
 def field_mapping_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose mappings for all tools without an adapter of their own.
+    """Propose mappings for the sampled tools, and for those that upload files without an adapter of their own.
 
     For those that the catalog already maps, `declared_field` allows a comparison; it is not used otherwise.
     """
-    uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
+    uploads, catalog, samples = read_tables(spark, data_dir, "uploads", "adapters", "tool_samples")
     built_in = broadcast_if_small(catalog).where("source_headers IS NULL")
-    suggestions = suggest_mappings(uploads.join(built_in, "adapter", "left_anti"))
-    headers = catalog.select("adapter", "source_headers.*")
-    declared = headers.unpivot("adapter", list(SOURCE_FIELDS), "target_field", "declared_field")
-    compared = suggestions.join(declared, ["adapter", "target_field"], "left")
-    return compared.select(*suggestions.columns, "declared_field")
+    files = samples.select("tool", "body").union(uploads.join(built_in, "adapter", "left_anti").select("adapter", "body"))
+    suggestions = suggest_mappings(files, known_values(uploads))
+    headers = catalog.selectExpr("adapter AS tool", "source_headers.*")
+    declared = headers.unpivot("tool", list(SOURCE_FIELDS), "target_field", "declared_field")
+    return suggestions.join(declared, ["tool", "target_field"], "left").select(*suggestions.columns, "declared_field")
+
+
+def _term_weights(values: DataFrame, column: Sequence[str]) -> DataFrame:
+    """The square root of each term's share in a column. Half of a value's weight is its shape, half its words."""
+    text = F.lower(strip(replace_all("value", LINE_BREAK, " ")))
+    values = values.withColumn("text", text).withColumn("text", F.coalesce(translate_value("text", LABEL_SPELLINGS), "text"))
+    words = F.regexp_extract_all("text", F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]\z)?"), 0)
+    # Prose has the order of its length for a shape, and a single token its pattern: `db01.example` is `a99.a`.
+    pattern = F.regexp_replace(F.regexp_replace(F.substring_index("text", "/", 3), r"\p{L}+", "a"), "[0-9]", "9")
+    shape = F.when(F.col("text").rlike(r"\s"), F.floor(F.log2(F.length("text"))).cast("string")).otherwise(pattern)
+    terms = values.withColumns({"words": words, "shape": F.concat(F.lit("#"), shape)}).selectExpr(
+        *column,
+        """inline(array_append(
+            transform(words, word -> struct(word AS term, uses / size(words) AS weight)),
+            struct(shape AS term, double(uses) AS weight)))""",
+    )
+    weights = terms.groupBy(*column, "term").agg(F.sum("weight").alias("weight"))
+    totals = values.groupBy(*column).agg(F.expr("2 * sum(uses) AS total"))
+    return lookup(weights, totals, column).selectExpr(*column, "term", "sqrt(weight / total) AS weight")
+
+
+def _similarities(values: DataFrame, known: DataFrame) -> DataFrame:
+    """The Bhattacharyya coefficient of each field with each known column that it shares a term with."""
+    references = _term_weights(known, ["subject", "target_field"]).withColumnRenamed("weight", "known_weight")
+    shared = _term_weights(values, FIELD).join(references, "term")
+    return shared.groupBy(*FIELD, "subject", "target_field").agg(F.expr("sum(weight * known_weight) AS similarity"))
 
 
-def _proposal(target: str) -> Column:
-    clues = CLUES[target]
-    named = F.regexp_like("source_field", F.lit(f"(?i){clues.names}")).cast("double")
-    confidence = clues.weight_of_values * F.col(f"fits_{target}") + (1 - clues.weight_of_values) * named
-    return F.struct(F.round(confidence, 3).alias("confidence"), F.lit(target).alias("target_field"))
+def _candidates(values: DataFrame, similar: DataFrame) -> DataFrame:
+    """Every field with its counts and, for each output column, its `fit` and the `steps` that it would need."""
+    value = F.col("value")
+    fields = values.dropna(subset="path").groupBy(FIELD).agg(
+        F.expr("coalesce(max(record), '') AS record"),
+        F.expr("sum(uses) AS occurrences"),
+        F.expr("sum(IF(value IS NULL, 0, uses)) AS filled"),
+        F.bool_or(value.contains("\n")).alias("has_line_feeds"),
+        F.bool_or(value.contains("://")).alias("has_urls"),
+        F.bool_or(value != F.upper(value)).alias("has_lower_case"),
+        F.bool_or(~F.upper(value).isin(*RISKS, *STATUSES)).alias("has_other_labels"),
+    )
+    name = F.when(F.col("file_format") == "csv", F.col("path")).otherwise(F.substring_index("path", "/", -1))
+    spaced = F.regexp_replace(name, r"(?<=\p{Ll})(?=\p{Lu})|(?<=\p{Lu})(?=\p{Lu}\p{Ll})", " ")
+    pairs = fields.withColumn("words", F.regexp_extract_all(F.lower(spaced), F.lit(r"\p{L}+"), 0))
+    pairs = pairs.withColumn("target_field", F.explode(F.lit(list(SOURCE_FIELDS))))
+    best = similar.groupBy(*FIELD, "target_field").agg(F.max("similarity").alias("similarity"))
+
+    clues = F.split(translate_value("target_field", NAME_WORDS), " ")
+    is_named = F.array_contains(clues, F.array_join("words", ""))
+    is_aside = F.arrays_overlap("words", F.lit(ASIDE_WORDS.split())) & ~is_named
+    naming = F.when(is_named, 1.0).when(F.arrays_overlap("words", clues), 0.6).otherwise(0.0)
+    fit = WEIGHT_OF_NAME * naming + (1 - WEIGHT_OF_NAME) * F.zeroifnull("similarity")
+    scored = pairs.join(best, [*FIELD, "target_field"], "left").withColumns({"fit": fit, "steps": _transformations()})
+    return scored.where(~is_aside & (F.col("fit") >= MIN_CONFIDENCE) & (F.col("filled") > 0))
+
+
+def _within_record(candidates: DataFrame) -> DataFrame:
+    """Keep the candidates in each tool's record, weighted by the share of the records that fill them."""
+    candidates = materialize(candidates)
+    elements = candidates.groupBy(*TOOL, F.col("record").alias("record_path")).agg(
+        F.expr("sum(fit * filled) AS evidence"), F.max("occurrences").alias("records")
+    )
+    records = first_rows(elements, TOOL, [F.desc("evidence"), "record_path"], 1, "place")
+    inside = F.expr("record_path = '' OR startswith(path, record_path || '/')")
+    inherited = F.expr("target_field = 'host' AND (record = '' OR startswith(record_path, record || '/'))")
+    # Of several levels above the record, the nearest names its host most precisely.
+    is_nearest = F.col("record") == F.max(F.when(inherited & ~inside, F.col("record"))).over(Window.partitionBy(TOOL))
+    from_above = F.expr("filled / occurrences") * F.when(is_nearest, 1).otherwise(0.1)
+    share = F.when(inside, F.expr("least(filled / records, 1)")).when(inherited, from_above)
+    weighted = candidates.join(records, TOOL).withColumn("confidence", F.round(F.col("fit") * F.pow(share, 0.2), 3))
+    return weighted.where(F.col("confidence") >= MIN_CONFIDENCE)
+
+
+def _one_to_one(candidates: DataFrame) -> DataFrame:
+    """Take each tool's candidates from the most confident down, passing over fields and columns already taken."""
+    # A column can lose no more of its candidates than there are other columns, which bounds a tool's list.
+    shortlist = first_rows(candidates, [*TOOL, "target_field"], [F.desc("confidence"), "path"], len(SOURCE_FIELDS), "place")
+    pair = F.expr("struct(-confidence AS doubt, path, target_field, confidence, steps)")
+    lists = shortlist.groupBy(*TOOL, "record_path").agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
+    taken = """inline(aggregate(pairs, slice(pairs, 1, 0), (taken, pair) -> IF(
+        exists(taken, other -> other.path = pair.path OR other.target_field = pair.target_field),
+        taken, array_append(taken, pair))))"""
+    return lists.selectExpr(*TOOL, "record_path", taken).drop("doubt")
 
 
 def _transformations() -> Column:
@@ -124,6 +212,6 @@ def _transformations() -> Column:
         "take the host from the URL": (target == "host") & F.col("has_urls"),
         "parse as an integer, else 0": target == "port",
         "mark line breaks": target.isin(*PROSE_FIELDS) & F.col("has_line_feeds"),
-        "fill nulls with the default": ~is_label & F.col("has_nulls"),
+        "fill nulls with the default": ~is_label & (F.col("filled") < F.col("occurrences")),
     }
     return F.concat_ws("; ", *(F.when(needed, step) for step, needed in steps.items()))

@@ -73,6 +73,8 @@ SCHEMAS = {
         request_id bigint, program_slug string, page_offset int, fetched_at timestamp, body string""",
     "bounty_details": """
         fetch_id bigint, report_key string, fetched_at timestamp, body string""",
+    "tool_samples": """
+        sample_id bigint, tool string, media_type string, received_at timestamp, body string""",
 }
 
 

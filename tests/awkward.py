@@ -127,6 +127,9 @@ class Maker(Random):
         size = self.choice([None, 0, 1, 2, 4, 6, 8])
         return None if size is None else [make() for _ in range(size)]
 
+    def tool_samples(self) -> list[dict]:
+        return [{"sample_id": row["upload_id"], "tool": row["adapter"], "body": row["body"]} for row in self.uploads()]
+
     def day(self):
         return at(days=self.randrange(0, 100, 7), seconds=self.choice([0, 0, -1, 86400]))
 
