@@ -13,6 +13,12 @@ from tests.awkward import awkward_tables
 from tests.helpers import write_tables
 
 
+def given_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -29,12 +35,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -50,7 +56,8 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def data_dir(sample_dir, awkward_dir, empty_dir):
     """A test that takes `data_dir` is called once with each of these folders, by `pytest_pyfunc_call`."""
-    return [sample_dir, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), awkward_dir, empty_dir]
+    with_nulls_and_repeats = filter(os.path.isdir, [given_dir("odd")])
+    return [sample_dir, given_dir("sf0.001"), *with_nulls_and_repeats, awkward_dir, empty_dir]
 
 
 def pytest_pyfunc_call(pyfuncitem):
