@@ -11,9 +11,3 @@ SELECT adapter, media_type, count(*) AS file_count,
         ELSE media_type = 'text/csv' END, false) AS admitted
 FROM uploads GROUP BY adapter, media_type
 """
-
-REPEATED_FILES = """
-SELECT upload_id, product, adapter,
-    first(upload_id) OVER (PARTITION BY product, adapter, body ORDER BY received_at, upload_id) AS original_upload_id
-FROM uploads WHERE body <> '' QUALIFY upload_id <> original_upload_id
-"""
