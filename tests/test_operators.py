@@ -50,7 +50,7 @@ def test_numbering_has_no_gaps_across_ranges(spark, with_settings):
     assert_rows(numbered, [(1000 - value, value) for value in range(1000)])
 
 
-def test_components_of_a_long_chain_and_a_star(spark, tiny_tasks):
+def test_components_of_a_long_chain_and_a_star(spark):
     chain = Random(0).sample(range(120), 120)
     star = range(400, 440)
     edges = [*pairwise(chain), *((star[-1], leaf) for leaf in star), (900, 900), (801, 800), (800, 801)]
