@@ -30,6 +30,8 @@ class Part:
 
 
 IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
+# Forty base64 characters with letters of both cases, the shape of a cloud secret key.
+RANDOM_KEY = r"(?<![\w+/])(?=[A-Za-z0-9+/]{40}(?![\w+/]))(?=[^A-Z]{0,39}[A-Z])(?=[^a-z]{0,39}[a-z])(.{40})"
 
 PARTS = (
     Part("assign", SECRET, rf"(?i:password|passwd|secret|token|api_?key){IS_SET_TO}([A-Za-z0-9+/_.=-]+)", True, 6),
@@ -38,8 +40,7 @@ PARTS = (
     Part("login", IDENTIFIER, rf"(?i:user_?name|user|login|(?:client|account|key)_?id){IS_SET_TO}([\w.@+-]{{3,}})"),
     Part("short_password", SECRET, rf"(?i:password|passwd|pwd){IS_SET_TO}([\w!@#$%^&*+/.=-]{{3,}})"),
     Part("url_password", SECRET, r"://[\w.%+-]{1,64}:([^\s@/]{3,128})(?=@)"),
-    # Forty base64 characters with letters of both cases, the shape of a cloud secret key.
-    Part("random_key", SECRET, r"(?<![\w+/])(?=[A-Za-z0-9+/]{40}(?![\w+/]))(?=[^A-Z]{0,39}[A-Z])(?=[^a-z]{0,39}[a-z])(.{40})"),
+    Part("random_key", SECRET, RANDOM_KEY),
     Part("url_host", ENDPOINT, r"://(?:[^\s@/]{1,200}@)?([\w-][\w.-]*\w(?::[0-9]{1,5})?)"),
     Part("host", ENDPOINT, rf"(?i:host|server|endpoint){IS_SET_TO}([\w-]++\.[\w.-]*\w(?::[0-9]{{1,5}})?)"),
 )
@@ -56,7 +57,7 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, max_gap: int =
     for an identifier or endpoint, and either of those for a secret. Strong parts are always reported. Weak ones are
     reported only when linked, and not where they overlap a strong part.
 
-    Null and empty texts have no findings. Rows that share a `doc_id` pool theirs, each once; rows without one have none.
+    Null and empty texts have no findings, nor have rows without `doc_id`. Rows that share one pool theirs.
     """
     found = materialize(_candidates(id_and_text(docs), parts))
 
@@ -81,7 +82,7 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, max_gap: int =
 
 
 def _candidates(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
-    """Every long enough match, with its place and the number of its scope. `version` tells a repeated id's texts apart."""
+    """Every long enough match with its place and scope. `version` tells the texts of a repeated id apart."""
     steps = F.inline(F.concat(*map(_steps, (*parts, SCOPE_BREAK))))
     matches = texts.select("doc_id", F.xxhash64("text").alias("version"), "text").select("doc_id", "version", steps)
     matches = matches.repartition("doc_id").distinct()

@@ -66,7 +66,8 @@ def add_fingerprints(rows: DataFrame, rarity: np.ndarray, text: str = "text", ot
         distinct = [
             chain for part in text_slices(encoded.dictionary) for chain in _digests(encoded.dictionary[part], rarity)
         ]
-        own, *rest = ([distinct[i] for i in numbers] for numbers in encoded.indices.to_numpy().reshape(len(columns), -1))
+        by_column = encoded.indices.to_numpy().reshape(len(columns), -1)
+        own, *rest = ([distinct[number] for number in numbers] for numbers in by_column)
         written = [pa.array(map(base64.b64encode, chains), pa.string()) for chains in (own, *rest)]
         compared = [pa.array(map(_compare, own, chains), pa.float64()) for chains in rest]
         return pa.StructArray.from_arrays(written + compared, names)
@@ -127,7 +128,8 @@ def _features(texts: Ragged, rarity: np.ndarray) -> Ragged:
 def _digests(texts: pa.Array, rarity: np.ndarray) -> list[bytes]:
     features = _features(Ragged.of_bytes(texts), rarity)
     filter_counts = -(-features.lengths // FEATURES_PER_FILTER)
-    filters = (np.cumsum(filter_counts) - filter_counts)[features.rows] + ranges(0, features.lengths) // FEATURES_PER_FILTER
+    first_filters = np.cumsum(filter_counts) - filter_counts
+    filters = first_filters[features.rows] + ranges(0, features.lengths) // FEATURES_PER_FILTER
     bits = np.zeros((filter_counts.sum(), FILTER_BITS), bool)
     for number in range(BITS_PER_FEATURE):
         bits[filters, features.values // np.uint64(FILTER_BITS**number) % np.uint64(FILTER_BITS)] = True

@@ -73,8 +73,8 @@ def _bigram_sets(passages: Column) -> Column:
 
     def bigrams(words: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
-        pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda left, right: F.xxhash64(left, right))
-        return F.array_distinct(pairs)
+        lefts, rights = F.slice(words, 1, count), F.slice(words, 2, count)
+        return F.array_distinct(F.zip_with(lefts, rights, lambda left, right: F.xxhash64(left, right)))
 
     return F.transform(F.transform(passages, lambda passage: F.regexp_extract_all(passage, F.lit(WORD), 0)), bigrams)
 

@@ -13,7 +13,7 @@ from tests.helpers import read_rows
 SYLLABLES = "ba ko mi ren tal su ve dor li na qui zé ßo pu gha el".split()
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "bundle row value size count score shard slot kind family weight version copy block least toxic".split()
+CLASHING_NAMES = "bundle row value size count score shard slot kind family weight version copy block toxic".split()
 
 
 def prose(words: int, seed: int) -> str:

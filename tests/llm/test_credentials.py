@@ -31,7 +31,7 @@ def strong_spans(text):
 
 
 def test_strong_findings_are_those_of_the_plain_patterns(spark):
-    pieces = ["token", "PassWord", "api_key", "=", ":", " ", '"', "\n", "\n\n", "🙂", "é", "abc", "AKIA", ACCESS_ID, HEX, HEX[:23]]
+    pieces = [*'=: "\n🙂é', "token", "PassWord", "api_key", "\n\n", "abc", "AKIA", ACCESS_ID, HEX, HEX[:23]]
     texts = ["".join(random.Random(seed).choices(pieces, k=40)) for seed in range(300)]
     texts += ["token:token: abcdefg", f"{HEX} " * 5_000, "ſecret=abcdefgh"]
     rows = [*enumerate(texts), (0, texts[0]), *odd_rows()]
@@ -49,7 +49,7 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
         "[one]\nuser=maria\n[two]\npwd=x1!": set(),
         f"user=maria{' ' * 252}pwd=x1!": {("login", "maria", True), ("short_password", "x1!", True)},
         f"user=maria{' ' * 253}pwd=x1!": set(),
-        "host: db.example:5432, password=longenough": {("host", "db.example:5432", True), ("assign", "longenough", True)},
+        "host: db.example:5432, password=sesame": {("host", "db.example:5432", True), ("assign", "sesame", True)},
         "sql://maria:s3c@db.example/shop": {("url_password", "s3c", True), ("url_host", "db.example", True)},
         f"{ACCESS_ID} user=maria": {("access", ACCESS_ID, False)},
     }

@@ -34,7 +34,8 @@ def brute_force(texts, target, order, prior, min_share):
             for ending in scored:
                 chance, weight = 1 / (len(vocabulary) + 2), len(vocabulary) + 2
                 for gram in ending[1:]:
-                    chance, weight = (scale * model[gram] + weight * chance) / (scale * model[gram[:-1]] + weight), prior
+                    chance = (scale * model[gram] + weight * chance) / (scale * model[gram[:-1]] + weight)
+                    weight = prior
                 bits -= math.log2(chance)
             losses.append(bits / len(scored))
         yield doc_id, doc_id in target, len(scored), *losses, losses[0] - losses[1]
@@ -55,8 +56,9 @@ def test_losses_are_those_of_the_plain_models(spark, order):
 
 
 def test_unlabelled_documents_in_the_targets_style_score_lowest(spark):
-    rows = [(n, prose(300, seed=n) if n % 2 else prose(300, seed=n).replace("a", "y").replace("o", "u")) for n in range(80)]
-    scores = dict(rows_of(cross_entropy_difference(frame(spark, rows), ids_frame(spark, range(1, 40, 2)))["doc_id", "score"]))
+    rows = [(n, prose(300, seed=n).translate({} if n % 2 else str.maketrans("ao", "yu"))) for n in range(80)]
+    scored = cross_entropy_difference(frame(spark, rows), ids_frame(spark, range(1, 40, 2)))
+    scores = dict(rows_of(scored["doc_id", "score"]))
     assert max(scores[n] for n in range(41, 80, 2)) < min(scores[n] for n in range(0, 80, 2))
 
 

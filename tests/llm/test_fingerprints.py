@@ -10,8 +10,9 @@ import pyarrow as pa
 from riskloom.llm import fingerprints
 from riskloom.llm.arrays import Ragged, hash_spans, mix
 from riskloom.llm.fingerprints import ENTROPY_CLASSES, add_fingerprints, entropy_rarity, likeness
+from riskloom.llm.jobs import document_fingerprints
 from tests.helpers import rows_of
-from tests.llm.corpora import edited, frame, odd_rows, prose
+from tests.llm.corpora import edited, frame, odd_rows, prose, table_texts
 
 RARITY = np.random.default_rng(0).permutation(ENTROPY_CLASSES)
 
@@ -45,7 +46,8 @@ def test_rarity_ranks_the_classes_by_their_windows_in_all_rows(spark):
     texts = [prose(300, seed=1), "a" * 500, None, "short"]
     counts = Counter(entropy for text in texts for entropy in entropy_classes(text or ""))
     rarity = entropy_rarity(frame(spark, list(enumerate(texts))))
-    assert np.argsort(rarity).tolist() == sorted(range(ENTROPY_CLASSES), key=lambda entropy: (counts[entropy], -entropy))
+    rarest_first = sorted(range(ENTROPY_CLASSES), key=lambda entropy: (counts[entropy], -entropy))
+    assert np.argsort(rarity).tolist() == rarest_first
 
 
 def test_likeness_follows_the_shared_text(spark):
@@ -71,3 +73,10 @@ def test_every_row_gets_the_fingerprint_of_its_text(spark):
 def test_no_documents(spark):
     docs = frame(spark, [])
     assert rows_of(add_fingerprints(docs, entropy_rarity(docs))) == []
+
+
+def test_job_gives_copies_one_fingerprint_and_tells_other_texts_apart(spark, sample_dir):
+    texts = table_texts(sample_dir)
+    pairs = {(texts[doc_id], fingerprint) for doc_id, fingerprint in rows_of(document_fingerprints(spark, sample_dir))}
+    assert len(pairs) == len(set(texts.values()))
+    assert len({fingerprint for _, fingerprint in pairs}) > 0.98 * len(pairs)

@@ -58,7 +58,8 @@ def test_each_source_gets_its_budget_in_whole_epochs_and_evenly_along_the_mix(sp
         assert [row.epoch for row in rows] == [place // documents for place in range(len(rows))]
         assert len({(row.doc_id, row.epoch) for row in rows}) == len(rows)
 
-    first, second = (list(dict.fromkeys(row.block for row in by_source[None] if row.epoch == epoch)) for epoch in (0, 1))
+    turns = list(dict.fromkeys((row.epoch, row.block) for row in by_source[None]))
+    first, second = ([block for epoch, block in turns if epoch == wanted] for wanted in (0, 1))
     assert first != second and sorted(first) == sorted(second)
     assert len(by_source["web"]) < 2_400 and by_source[None][-1].epoch == 3
 

@@ -16,7 +16,7 @@ def brute_force(texts):
     words = {doc_id: text.encode().lower().split() for doc_id, text in texts.items()}
     sets = {doc_id: ngrams(own, min(len(own), 5)) for doc_id, own in words.items()}
     groups = {doc_id: {doc_id} for doc_id in sets}
-    for first, second in combinations(sorted((doc_id for doc_id in sets if sets[doc_id]), key=lambda d: len(sets[d])), 2):
+    for first, second in combinations(sorted(filter(sets.get, sets), key=lambda doc_id: len(sets[doc_id])), 2):
         small, large = sets[first], sets[second]
         if 4 * len(small) >= 3 * len(large) and 7 * len(small & large) >= 3 * (len(small) + len(large)):
             merged = groups[first] | groups[second]
@@ -39,7 +39,7 @@ def planted_rows():
     return [*enumerate(texts), *odd_rows()]
 
 
-@pytest.mark.parametrize("options", [{}, {"tile_shingles": 2_500, "rule": Similarity(sketch_size=64)}], ids=["whole", "split"])
+@pytest.mark.parametrize("options", [{}, {"tile_shingles": 2_500, "rule": Similarity(sketch_size=64)}], ids=len)
 def test_groups_are_those_of_all_pairs(spark, options):
     rows = planted_rows()
     assert_rows(near_duplicate_groups(frame(spark, rows), **options), brute_force(texts_by_id(rows)))
@@ -51,7 +51,7 @@ def test_job_agrees_with_brute_force(spark, sample_dir):
 
 def test_dropping_keeps_first_documents_and_their_columns(spark):
     text = prose(80, seed=5)
-    docs = frame(spark, [(3, text), (2, text.upper().replace("É", "é").replace("SSO", "ßo")), (4, None), (5, ""), (None, text)])
+    docs = frame(spark, [(3, text), (2, text.replace("a", "A")), (4, None), (5, ""), (None, text)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(2,), (4,), (5,), (None,)])

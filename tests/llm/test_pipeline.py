@@ -1,5 +1,7 @@
 """The pipeline: every stage acts on its own input, and the plans that must stay in the JVM do."""
 
+import re
+
 import pytest
 
 import corpus_pipeline
@@ -29,7 +31,8 @@ def test_each_stage_takes_effect_and_changes_no_row(spark, sample_dir):
     assert [row[0] for row in unique] == [doc_id for doc_id, *_, kept in brute_force(texts_by_id(civil)) if kept]
     leaks = find_contamination(results[2], read_corpus_table(spark, sample_dir, "benchmark"))
     assert {row[0] for row in set(unique) - set(clean)} == {row[0] for row in rows_of(leaks)}
-    assert sum(len(row[1].split()) for row in mixed) == pytest.approx(0.8 * sum(len(row[1].split()) for row in clean), rel=0.05)
+    before, after = (sum(len(row[1].split()) for row in rows) for rows in (clean, mixed))
+    assert after == pytest.approx(0.8 * before, rel=0.05)
     assert [row[:-2] for row in sharded] == mixed and len({row[-2:] for row in sharded}) == len(mixed)
 
 
@@ -56,4 +59,4 @@ def test_native_jobs_run_no_python(spark, sample_dir, monkeypatch, job):
     for module in (credentials, mixing):
         monkeypatch.setattr(module, "materialize", record)
     record(job(spark, sample_dir))
-    assert not [word for plan in plans for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop") if word in plan]
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))

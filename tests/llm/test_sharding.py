@@ -58,6 +58,7 @@ def test_fewer_documents_than_shards_or_none(spark):
 def test_job_fills_forty_shards_evenly_without_gaps(spark, sample_dir):
     rows = rows_of(shard_manifest(spark, sample_dir)["doc_id", "size", "shard", "slot"])
     loads = Counter(row[2] for row in rows)
-    assert sorted(row[:2] for row in rows) == sorted((n, len(t.encode()) + 16) for n, t in table_texts(sample_dir).items())
+    sizes = [(doc_id, len(text.encode()) + 16) for doc_id, text in table_texts(sample_dir).items()]
+    assert sorted(row[:2] for row in rows) == sorted(sizes)
     assert max(loads.values()) - min(loads.values()) <= 1
     assert sorted(row[2:] for row in rows) == [(shard, slot) for shard in range(40) for slot in range(loads[shard])]
