@@ -50,7 +50,7 @@ def _legacy_fields(node: Column, parent: Column) -> Fields:
 
 
 LEGACY = JsonLayout("legacy", Records("vulnerabilities", needs="key"), _legacy_fields)
-MODERN = JsonLayout("modern", Records("Results", inner="Vulnerabilities", inherit="Target", needs="key"), _modern_fields)
+MODERN = JsonLayout("modern", Records("Results", "Vulnerabilities", inherit="Target", needs="key"), _modern_fields)
 
 PACKAGE_REPORT = JsonReader(layouts=(LEGACY, MODERN))
 

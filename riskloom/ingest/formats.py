@@ -6,7 +6,7 @@ One instance serves all adapters that read its format; a row's `handler` column
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain
 from typing import ClassVar
 
@@ -116,11 +116,14 @@ class JsonFormat(FileFormat):
         return F.col(f"{self.opened}.records")
 
     def values(self, record: Column) -> Column:
-        def read(reader: JsonReader, node: Column) -> Column:
-            by_layout = {layout.name: layout.fields for layout in reader.layouts}
-            return choose("layout", by_layout, lambda fields: _as_array(fields(node, record["parent"])))
+        def read(node: Column) -> Column:
+            def by_layout(reader: JsonReader) -> Column:
+                options = {layout.name: layout.fields for layout in reader.layouts}
+                return choose("layout", options, lambda fields: _as_array(fields(node, record["parent"])))
 
-        return with_value(record["node"], lambda node: choose("handler", self.readers, lambda reader: read(reader, node)))
+            return choose("handler", self.readers, by_layout)
+
+        return with_value(record["node"], read)
 
     def content(self, record: Column) -> Column:
         return F.to_json(record["node"])
@@ -145,8 +148,9 @@ class XmlFormat(FileFormat):
 
     def values(self, record: Column) -> Column:
         def first_texts(reader: XmlReader) -> Column:
-            texts = {name: first_filled(*map(record.getField, paths), default="") for name, paths in reader.paths.items()}
-            return _as_array(texts)
+            return _as_array(
+                {name: first_filled(*map(record.getField, paths), default="") for name, paths in reader.paths.items()}
+            )
 
         return choose("handler", self.readers, first_texts)
 

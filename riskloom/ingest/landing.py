@@ -41,7 +41,8 @@ def load_landing_folder(
     stored = stored.union(store.read(CHECKS).selectExpr("upload_id", "false")).groupBy("upload_id").agg(
         F.expr("count_if(is_finding) AS stored_findings"), F.expr("count_if(NOT is_finding) AS stored_checks")
     )
-    judged = uploads.select("upload_id", "adapter", "size_bytes").join(store.verdicts()["upload_id", "verdict"], "upload_id")
+    verdicts = store.verdicts().select("upload_id", "verdict")
+    judged = uploads.select("upload_id", "adapter", "size_bytes").join(verdicts, "upload_id")
     return judged.join(stored, "upload_id", "left").fillna(0)
 
 

@@ -36,5 +36,6 @@ def detect_adapters(uploads: DataFrame, catalog: DataFrame) -> Outcome:
 
 def learn_adapter_detection(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Suggest an adapter for every upload, to route files and flag wrong choices, and store the accuracy."""
-    predictions = detect_adapters(*read_tables(spark, data_dir, "uploads", "adapters")).reported("adapter detection", store_dir)
+    outcome = detect_adapters(*read_tables(spark, data_dir, "uploads", "adapters"))
+    predictions = outcome.reported("adapter detection", store_dir)
     return predictions.toDF("upload_id", "split", "known_adapter", "predicted_adapter")

@@ -45,7 +45,9 @@ def predict_scores(records: DataFrame) -> Outcome:
     train = checks.where("split = 'train'")
     size, mean, spread = train.agg(F.count("*"), F.avg("known_score"), F.stddev_pop("known_score")).first()
     if spread:
-        model = LinearRegression(labelCol="known_score", regParam=0.1, standardization=False, solver="l-bfgs", maxIter=40)
+        model = LinearRegression(
+            labelCol="known_score", regParam=0.1, standardization=False, solver="l-bfgs", maxIter=40
+        )
         scored = model.fit(in_fixed_order(train, size, "check_id")).transform(checks)
     else:
         scored = checks.withColumn("prediction", F.lit(mean if size else MAX_SCORE / 2))

@@ -120,7 +120,7 @@ def cross_tool_finding_match(spark: SparkSession, data_dir: str) -> DataFrame:
             *("product", "host", "port", "cve", "name", "evidence", "risk"),
         ),
         network.selectExpr("'network_scan' AS tool", *of_scan, "host", "cve", "risk"),
-        web.selectExpr("'web_scan' AS tool", *of_scan, "coalesce(nullif(host, ''), host_ip) AS host", "severity AS risk"),
+        web.selectExpr("'web_scan' AS tool", *of_scan, "nvl(nullif(host, ''), host_ip) AS host", "severity AS risk"),
         reports.selectExpr(
             "'bounty_report' AS tool",
             # A report without any id can only be known by its content.

@@ -68,7 +68,8 @@ def known_values(uploads: DataFrame) -> DataFrame:
     subject = translate_value("adapter", {adapter.name: subject for adapter, subject in SUBJECTS.items()})
     texts = records.select(subject.alias("subject"), *(F.col(name).cast("string") for name in SOURCE_FIELDS))
     values = texts.unpivot("subject", list(SOURCE_FIELDS), "target_field", "value")
-    return values.where(~F.col("value").isin(*NULL_DEFAULTS.values())).groupBy(values.columns).agg(F.count("*").alias("uses"))
+    given = values.where(~F.col("value").isin(*NULL_DEFAULTS.values()))
+    return given.groupBy(values.columns).agg(F.count("*").alias("uses"))
 
 
 def suggest_mappings(files: DataFrame, known: DataFrame) -> DataFrame:
@@ -85,8 +86,8 @@ def suggest_mappings(files: DataFrame, known: DataFrame) -> DataFrame:
     similar = materialize(_similarities(values.dropna(subset=["path", "value"]), materialize(known)))
     chosen = materialize(_one_to_one(_within_record(_candidates(values, similar))))
 
-    votes = chosen.join(similar, [*FIELD, "target_field"]).groupBy(*TOOL, "subject").agg(F.sum("similarity").alias("sum"))
-    subjects = first_rows(votes, TOOL, [F.desc("sum"), "subject"], 1, "place").select(*TOOL, "subject")
+    votes = chosen.join(similar, [*FIELD, "target_field"]).groupBy(*TOOL, "subject").sum("similarity")
+    subjects = first_rows(votes, TOOL, [F.desc("sum(similarity)"), "subject"], 1, "place").select(*TOOL, "subject")
     found = chosen.groupBy(*TOOL, "record_path").agg(F.collect_list("target_field").alias("found"))
 
     def has(*targets: str) -> Column:
@@ -114,7 +115,7 @@ def field_mapping_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     uploads, catalog, samples = read_tables(spark, data_dir, "uploads", "adapters", "tool_samples")
     built_in = broadcast_if_small(catalog).where("source_headers IS NULL")
-    files = samples.select("tool", "body").union(uploads.join(built_in, "adapter", "left_anti").select("adapter", "body"))
+    files = samples.select("tool", "body").union(uploads.join(built_in, "adapter", "left_anti")["adapter", "body"])
     suggestions = suggest_mappings(files, known_values(uploads))
     headers = catalog.selectExpr("adapter AS tool", "source_headers.*")
     declared = headers.unpivot("tool", list(SOURCE_FIELDS), "target_field", "declared_field")
@@ -124,7 +125,8 @@ def field_mapping_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
 def _term_weights(values: DataFrame, column: Sequence[str]) -> DataFrame:
     """The square root of each term's share in a column. Half of a value's weight is its shape, half its words."""
     text = F.lower(strip(replace_all("value", LINE_BREAK, " ")))
-    values = values.withColumn("text", text).withColumn("text", F.coalesce(translate_value("text", LABEL_SPELLINGS), "text"))
+    values = values.withColumn("text", text)
+    values = values.withColumn("text", F.coalesce(translate_value("text", LABEL_SPELLINGS), "text"))
     words = F.regexp_extract_all("text", F.lit(r"\p{L}+|[0-9]+(?:\.[0-9]\z)?"), 0)
     # Prose has the order of its length for a shape, and a single token its pattern: `db01.example` is `a99.a`.
     pattern = F.regexp_replace(F.regexp_replace(F.substring_index("text", "/", 3), r"\p{L}+", "a"), "[0-9]", "9")
@@ -194,7 +196,8 @@ def _within_record(candidates: DataFrame) -> DataFrame:
 def _one_to_one(candidates: DataFrame) -> DataFrame:
     """Take each tool's candidates from the most confident down, passing over fields and columns already taken."""
     # A column can lose no more of its candidates than there are other columns, which bounds a tool's list.
-    shortlist = first_rows(candidates, [*TOOL, "target_field"], [F.desc("confidence"), "path"], len(SOURCE_FIELDS), "place")
+    best_first = [F.desc("confidence"), "path"]
+    shortlist = first_rows(candidates, [*TOOL, "target_field"], best_first, len(SOURCE_FIELDS), "place")
     pair = F.expr("struct(-confidence AS doubt, path, target_field, confidence, steps)")
     lists = shortlist.groupBy(*TOOL, "record_path").agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
     taken = """inline(aggregate(pairs, slice(pairs, 1, 0), (taken, pair) -> IF(

@@ -119,7 +119,8 @@ def _hourly_counts(store: Store, findings: DataFrame) -> DataFrame:
 
 
 def _critical_alerts(store: Store, findings: DataFrame) -> DataFrame:
-    rows = findings.where("risk = 'CRITICAL'").select(*CRITICAL_ALERTS.key, "line_id", "emitted_at", "emitted_at", F.lit(1))
+    critical = findings.where("risk = 'CRITICAL'")
+    rows = critical.select(*CRITICAL_ALERTS.key, "line_id", "emitted_at", "emitted_at", F.lit(1))
     first_line = "min(struct(first_seen, first_line_id)).first_line_id"
     return _merged(store, CRITICAL_ALERTS, rows, first_line, "min(first_seen)", "max(last_seen)", "sum(sightings)")
 
@@ -131,7 +132,8 @@ def _agent_activity(store: Store, lines: DataFrame) -> DataFrame:
     """
     slot, unreadable = period_start("emitted_at", RUN_GAP), F.expr("int(route = 'unreadable')")
     rows = lines.select("agent", slot, "emitted_at", "emitted_at", F.lit(1), unreadable)
-    return _merged(store, AGENT_ACTIVITY, rows, "min(first_at)", "max(last_at)", "sum(line_count)", "sum(unreadable_count)")
+    counts = ("sum(line_count)", "sum(unreadable_count)")
+    return _merged(store, AGENT_ACTIVITY, rows, "min(first_at)", "max(last_at)", *counts)
 
 
 def _merged(store: Store, table: Table, rows: DataFrame, *aggregates: str) -> DataFrame:

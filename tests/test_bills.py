@@ -23,13 +23,15 @@ def plain_exposure(data_dir):
     for report in read_rows(data_dir, "package_reports"):
         for target in filter(None, report["results"] or []):
             for entry in filter(None, target["vulnerabilities"] or []):
-                if entry["pkg_name"] and entry["vulnerability_id"] and (risk := (entry["severity"] or "").upper()) in RISKS:
-                    advisories[entry["pkg_name"]][entry["vulnerability_id"]].append((risk, entry["fixed_version"], report["product"]))
+                package, advisory, risk = entry["pkg_name"], entry["vulnerability_id"], str(entry["severity"]).upper()
+                if package and advisory and risk in RISKS:
+                    advisories[package][advisory].append((risk, entry["fixed_version"], report["product"]))
     for product, (upload_id, names) in bills.items():
         for name in names:
             for vulnerability_id, sightings in advisories[name].items():
                 risks, fixes, products = zip(*sightings)
-                yield product, name, vulnerability_id, upload_id, min(risks, key=RISKS.index), any(fixes), product in products
+                worst = min(risks, key=RISKS.index)
+                yield product, name, vulnerability_id, upload_id, worst, any(fixes), product in products
 
 
 def test_exposure(spark, data_dir):
@@ -39,8 +41,9 @@ def test_exposure(spark, data_dir):
 def test_only_a_readable_bill_replaces_the_one_before(spark, tmp_path):
     first = '{"components": [{"name": "libx"}, {"name": "libx"}]}'
     later = {"emptied": '{"components": []}', "cut": '{"components": [', "null": '{"components": null}', "bare": "[]"}
+    bill = {"adapter": "sbom_json", "media_type": "json"}
     uploads = [
-        {"upload_id": day, "adapter": "sbom_json", "product": product, "media_type": "json", "received_at": at(days=day), "body": body}
+        {**bill, "upload_id": day, "product": product, "received_at": at(days=day), "body": body}
         for product, second in later.items()
         for day, body in enumerate([first, second])
     ]

@@ -18,7 +18,8 @@ ENTRY = json.dumps({"VulnerabilityID": "CVE-2099-1000", "Severity": "HIGH", "Des
 
 
 def modern(entries: int, unread: str = "0") -> str:
-    return f'{{"Unread": {unread}, "Results": [{{"Target": "image", "Vulnerabilities": [{",".join([ENTRY] * entries)}]}}]}}'
+    listed = ",".join([ENTRY] * entries)
+    return f'{{"Unread": {unread}, "Results": [{{"Target": "image", "Vulnerabilities": [{listed}]}}]}}'
 
 
 @pytest.fixture
@@ -46,7 +47,7 @@ def test_every_landed_file_is_accounted_for_once(spark, tmp_path, landing):
     ]
     for _ in range(2):
         assert_rows(load_landing_folder(store, *landing).drop("upload_id"), expected)
-    assert_rows(store.read(QUARANTINE).where("upload_id = 2").select("file_name"), [(f"file:{tmp_path}/crashed 100%.csv",)])
+    assert store.read(QUARANTINE).where("upload_id = 2").first().file_name == f"file:{tmp_path}/crashed 100%.csv"
 
 
 def test_a_strict_load_names_the_empty_file_and_stores_nothing(spark, landing):

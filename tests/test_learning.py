@@ -138,7 +138,7 @@ def test_clusters_explain_much_of_the_variance_and_repeat(spark, large_dir, with
 
 
 def test_no_two_terms_share_a_place_in_the_vectors(spark):
-    pairs = spark.range(6_000).selectExpr("id % 3 AS host", "IF(id % 3 = 0, NULL, 'control ' || id) AS control").distinct()
+    pairs = spark.range(6_000).selectExpr("id % 3 AS host", "IF(id % 3 = 0, NULL, string(id)) AS control").distinct()
     vectors = [row.features for row in indexed_vectors(pairs, "host", "control").orderBy("host").collect()]
     assert [vector.numNonzeros() for vector in vectors] == [0, 2_000, 2_000]
     assert sum(vector.toArray() for vector in vectors).tolist() == [1] * 4_000
@@ -146,5 +146,6 @@ def test_no_two_terms_share_a_place_in_the_vectors(spark):
 
 def test_metrics_are_stored_beside_their_baseline(spark, sample_dir, tmp_path):
     scores.learn_missing_score(spark, sample_dir, str(tmp_path))
-    metrics = dict(Store(spark, str(tmp_path)).read(MODEL_METRICS).where("model = 'score model'").drop("model").collect())
+    stored = Store(spark, str(tmp_path)).read(MODEL_METRICS)
+    metrics = dict(stored.where("model = 'score model'").drop("model").collect())
     assert metrics["test_rows"] >= 30 and metrics["rmse"] < 0.8 * metrics["baseline_rmse"]

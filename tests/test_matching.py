@@ -16,7 +16,7 @@ def on_host(tool, host, cve, name, risk="High"):
 
 
 def in_code(tool, name, path, line, product="shop"):
-    evidence = f"Line {line} - 99 in file : {path}" if tool == "code_json" else f"File: {path}\r<br/>Line: {line}<br/>---"
+    evidence = f"Line {line} - 99 in file : {path}" if tool == "code_json" else f"File: {path}\r<br/>Line: {line}"
     return {"tool": tool, "product": product, "name": name, "port": line, "evidence": evidence, "risk": "MEDIUM"}
 
 
@@ -43,7 +43,10 @@ LABELLED = [
     [on_host("network", "db.example", "CVE-2099-3001", "Several flaws")],
     [on_host("web", "db.example", None, "Several flaws"), on_host("agent", "db.example", "", "several flaws")],
     *([on_host(tool, "shop.example", None, "Unknown Vulnerability")] for tool in ("network", "web")),
-    [in_code("code_csv", "Path traversal in the uploader", "a.py", 7), in_code("code_json", "rules.x.path-traversal", "a.py", 7)],
+    [
+        in_code("code_csv", "Path traversal in the uploader", "a.py", 7),
+        in_code("code_json", "rules.x.path-traversal", "a.py", 7),
+    ],
     [in_code("code_json", "rules.x.path-traversal", "a.py", 8)],
     [in_code("code_json", "rules.x.path-traversal", "b.py", 7)],
     [in_code("code_json", "rules.x.path-traversal", "a.py", 7, product="blog")],
@@ -69,7 +72,8 @@ def test_links_are_those_labelled_by_hand_however_often_a_finding_is_delivered(s
     for row in matching.match_findings(delivered, aliases).orderBy("record_no").collect():
         matches[row.match_id].append((int(row.source_id), row.record_no, row.finding_count, row.is_primary))
     expected = [[(n, place, len(same), place == 0) for place in range(len(same))] for n, same in enumerate(LABELLED)]
-    assert sorted([row[:3] for row in rows] for rows in matches.values()) == [[row[:3] for row in rows] for rows in expected]
+    for rows, wanted in zip(sorted(matches.values()), expected, strict=True):
+        assert [row[:3] for row in rows] == [row[:3] for row in wanted]
     assert expected[0] in matches.values()
 
 

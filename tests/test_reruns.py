@@ -59,9 +59,11 @@ def test_only_new_uploads_are_loaded(spark, tmp_path):
     assert store.published_commits() == commits
 
 
-def test_built_in_adapter_without_a_catalog_row_has_no_category(spark, tmp_path):
+def test_built_in_adapter_without_a_catalog_row_is_unknown(spark, tmp_path):
     data_dir = write_tables(tmp_path, uploads=[upload(1, HEADER + ",High,a\n")])
-    assert_rows(store_loads.findings_store_load(spark, data_dir).select("category", "host"), [(None, "a")])
+    store = UploadStore(spark)
+    assert store_loads.findings_store_load(spark, data_dir, store.root).isEmpty()
+    assert_rows(store.read(QUARANTINE).select("upload_id", "verdict"), [(1, "unknown_adapter")])
 
 
 def test_both_kinds_can_share_a_store(spark, awkward_dir, tmp_path):

@@ -57,7 +57,7 @@ def test_appended_commits_are_merged_in_tiers(spark, store, monkeypatch):
     plain = Table("plain", {"id": "bigint"})
     for number in range(5):
         with store.begin() as commit:
-            rows = notes(spark, range(number, number + 1), "a").selectExpr("*", "explode(array('log', 'plain')) AS table")
+            rows = spark.range(number, number + 1).selectExpr("*", "'a' note", "explode(array('log', 'plain')) table")
             commit.write_together([LOG, plain], rows)
     for table in (LOG, plain):
         assert_rows(store.read(table).select("id"), [(number,) for number in range(5)])
