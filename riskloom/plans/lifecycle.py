@@ -18,6 +18,7 @@ from riskloom.plans.network import SCAN_ORDER, rated_records
 from riskloom.schemas import RISKS
 from riskloom.session import rows_per_task
 from riskloom.sources.tables import read_tables
+from riskloom.storage.workspace import materialize
 
 FINDING_KEY = ("host", "port", "name")
 
@@ -31,15 +32,21 @@ def host_scans(records: DataFrame, scans: DataFrame) -> DataFrame:
     return reached.join(scans, "scan_id").select("host", "scan_id", "scanned_at")
 
 
-def most_scans(records: DataFrame, scans: DataFrame) -> int:
-    """An upper bound on the scans of one host, and so on the length of any history on that host.
+def measured_host_scans(records: DataFrame, scans: DataFrame) -> tuple[DataFrame, int]:
+    """`host_scans`, and an upper bound on the scans of one host and so on the length of any history on that host.
 
-    The number of all scans is cheap to get and usually small enough; only otherwise are the hosts' counted.
+    The number of all scans is cheap to get and usually small enough. Only otherwise are the hosts' counted, and
+    then they are kept, so that the records are not read for them again.
     """
-    scan_count = scans.count()
+    visits, scan_count = host_scans(records, scans), scans.count()
     if scan_count <= rows_per_task(scans.sparkSession):
-        return scan_count
-    return host_scans(records, scans).groupBy("host").count().agg(F.max("count")).first()[0] or 0
+        return visits, scan_count
+    visits = materialize(visits)
+    return visits, visits.groupBy("host").count().agg(F.max("count")).first()[0] or 0
+
+
+def most_scans(records: DataFrame, scans: DataFrame) -> int:
+    return measured_host_scans(records, scans)[1]
 
 
 def last_scans(visits: DataFrame) -> DataFrame:
@@ -71,8 +78,7 @@ def episodes(records: DataFrame, scans: DataFrame, numbered: bool = False) -> Da
     `risk` is the one it opened with, in scan `first_scan_id`. `closed_at` is the time of the host's next
     scan, or null while the episode is open. `numbered` adds `episode_no`; above 1, the finding came back.
     """
-    longest = most_scans(records, scans)
-    visits = host_scans(records, scans)
+    visits, longest = measured_host_scans(records, scans)
     visits = along(visits, ["host"], SCAN_ORDER, longest, visit_no=position(), next_at=following("scanned_at"))
     seen = sightings(records).drop("score").join(visits, ["host", "scan_id"])
     seen = along(seen, FINDING_KEY, ["visit_no"], longest, sighting_no=position())
@@ -99,10 +105,11 @@ def finding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_changes(records: DataFrame, scans: DataFrame) -> DataFrame:
     """For each scan of each host, how many findings are new, fixed and persisting since its previous scan."""
-    timeline = {"order": SCAN_ORDER, "longest": most_scans(records, scans)}
+    visits, longest = measured_host_scans(records, scans)
+    timeline = {"order": SCAN_ORDER, "longest": longest}
     seen = along(dated_sightings(records, scans), FINDING_KEY, **timeline, last_held_by=previous("scan_id"))
     origins = seen.groupBy("host", "scan_id", "last_held_by").count()
-    visits = along(host_scans(records, scans), ["host"], **timeline, previous_scan_id=previous("scan_id"))
+    visits = along(visits, ["host"], **timeline, previous_scan_id=previous("scan_id"))
     counts = visits.join(origins, ["host", "scan_id"], "left").groupBy(*visits.columns).agg(
         F.expr("coalesce(sum(count), 0) AS held"),
         F.expr("coalesce(sum(count) FILTER (WHERE last_held_by = previous_scan_id), 0) AS persisting_count"),
