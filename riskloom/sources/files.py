@@ -24,6 +24,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Asking the file system about so many files, one by one, is quicker than a job.
+FEW_FILES = 20
+
 Paths = str | Sequence[str]
 
 
@@ -66,19 +69,20 @@ def files_as_uploads(
 
 def _empty_files(scan: DataFrame) -> list[tuple]:
     """The rows that a scan lacks. Spark lists files of zero bytes, but reads none of them."""
-    spark = scan.sparkSession
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("uri"))
-    unread = listed.join(scan.selectExpr("_metadata.file_path AS uri"), "uri", "left_anti")
+    spark, uris = scan.sparkSession, scan.inputFiles()
+    if len(uris) > FEW_FILES:
+        listed = spark.createDataFrame(pa.table({"uri": uris}))
+        listed = listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("uri"))
+        unread = listed.join(scan.selectExpr("_metadata.file_path AS uri"), "uri", "left_anti")
+        # These are some of the paths that the scan's own listing holds in this process already.
+        uris = [row.uri for row in unread.collect()]
 
     def status_of(uri: str):
         path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
         return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
 
-    # These are some of the paths that the scan's own listing holds in this process already.
-    statuses = [status_of(row.uri) for row in unread.collect()]
     return [
         (status.getPath().toString(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC), 0, None)
-        for status in statuses
+        for status in map(status_of, uris)
         if status.getLen() == 0
     ]

@@ -36,7 +36,8 @@ def landing(spark, tmp_path, sample_dir):
     return str(tmp_path), manifest, read_table(spark, sample_dir, "adapters")
 
 
-def test_every_landed_file_is_accounted_for_once(spark, tmp_path, landing):
+def test_every_landed_file_is_accounted_for_once(spark, tmp_path, monkeypatch, landing):
+    monkeypatch.setattr("riskloom.sources.files.FEW_FILES", 2)
     (tmp_path / "stray.txt").write_text("?")
     store = UploadStore(spark)
     expected = [
