@@ -9,11 +9,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import identified
-from riskloom.operators.ordered import along, first_rows, running_total
+from riskloom.operators.ordered import first_rows
 from riskloom.operators.sizing import broadcast_if_few
 from riskloom.storage.workspace import materialize
 
@@ -55,23 +55,16 @@ def mix_schedule(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     a source. Rows that share a `doc_id` count once, with their least source and size; rows without one are left out.
     """
     sizes = materialize(_document_sizes(docs))
-    weights = source_weights(sizes, recipe)
+    weights = source_weights(sizes, recipe).withColumn("blocks", F.ceil(F.col("tokens") / recipe.block_tokens))
     # Sources are joined as structs, in which nulls are equal.
-    weights = materialize(
-        weights.withColumns({"source": F.struct("source"), "blocks": F.ceil(F.col("tokens") / recipe.block_tokens)})
-    )
-    most_blocks = weights.agg(F.max("blocks")).first()[0] or 0
-    weights = broadcast_if_few(weights)
+    weights = broadcast_if_few(materialize(weights.withColumn("source", F.struct("source"))))
 
     block = F.pmod(F.xxhash64("doc_id", F.lit(recipe.seed)), F.col("blocks")).alias("block")
     placed = sizes.withColumn("source", F.struct("source")).join(weights, "source")
     placed = placed.select("doc_id", "source", "n_tokens", block)
 
     blocks = placed.groupBy("source", "block").agg(F.sum("n_tokens").alias("size")).join(weights, "source")
-    turns = blocks.withColumn("epoch", F.expr("explode(sequence(0, int(budget / tokens)))"))
-    turns = turns.withColumn("turn", F.xxhash64("source", "block", "epoch", F.lit(recipe.seed)))
-    turns = along(turns, ["source", "epoch"], ["turn", "block"], most_blocks, through=running_total("size"))
-    turns = turns.withColumn("spent", F.expr("epoch * tokens + through - size")).where("spent < budget")
+    turns = _permuted(blocks.withColumn("epoch", F.expr("explode(sequence(0, int(budget / tokens)))")), recipe.seed)
 
     in_block = Window.partitionBy("source", "block").orderBy(F.xxhash64("doc_id", F.lit(recipe.seed + 1)), "doc_id")
     placed = placed.withColumn("middle", F.sum("n_tokens").over(in_block) - F.col("n_tokens") / 2)
@@ -100,6 +93,24 @@ def source_weights(sizes: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": budget})
 
 
+def _permuted(blocks: DataFrame, seed: int) -> DataFrame:
+    """Order a source's blocks anew for each epoch; keep those within its budget, with the tokens `spent` before.
+
+    The order is cut into as many laps as a lap has blocks, so no task sums over more than the square root of them.
+    """
+    blocks = blocks.withColumn("turn", F.xxhash64("source", "block", "epoch", F.lit(seed)))
+    blocks = materialize(blocks.withColumn("lap", F.expr("pmod(turn, ceil(sqrt(blocks)))")))
+    lap = ["source", "epoch", "lap"]
+
+    def size_before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window) - F.col("size")
+
+    laps = blocks.groupBy(lap).agg(F.sum("size").alias("size"))
+    laps = laps.select(*lap, size_before(Window.partitionBy("source").orderBy("epoch", "lap")).alias("lap_start"))
+    spent = F.col("lap_start") + size_before(Window.partitionBy(lap).orderBy("turn", "block"))
+    return blocks.join(laps, lap).withColumn("spent", spent).where("spent < budget")
+
+
 def _document_sizes(docs: DataFrame) -> DataFrame:
     words = F.zeroifnull(F.regexp_count("text", F.lit(r"\S+")))
     sized = identified(docs, F.struct("source", (words.cast("bigint") + 1).alias("n_tokens")).alias("size"))

@@ -64,11 +64,10 @@ def test_each_source_gets_its_budget_in_whole_epochs_and_evenly_along_the_mix(sp
     assert len(by_source["web"]) < 2_400 and by_source[None][-1].epoch == 3
 
 
-def test_a_source_too_large_for_one_task_is_mixed_alike(spark, request):
+def test_documents_come_as_often_as_scheduled_however_they_are_partitioned(spark):
     recipe = Recipe(block_tokens=1_000)
     expected = Counter(doc_id for (doc_id,) in rows_of(mix_schedule(skewed_docs(spark), recipe).select("doc_id")))
-    request.getfixturevalue("tiny_tasks")
-    mixed = mix_documents(skewed_docs(spark), recipe)
+    mixed = mix_documents(skewed_docs(spark).repartition(5, "text"), recipe)
     assert mixed.columns == skewed_docs(spark).columns
     assert Counter(doc_id for (doc_id,) in rows_of(mixed.select("doc_id"))) == expected
 
