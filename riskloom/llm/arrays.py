@@ -86,6 +86,31 @@ def run_slices(values: np.ndarray) -> list[slice]:
     return list(map(slice, firsts, [*firsts[1:], len(values)]))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of non-negative 64-bit keys.
+
+    Numpy sorts values many times faster than it orders indices, so each key, or digit of a long key, carries its place.
+    """
+    keys, place_bits = keys.view(np.uint64), len(keys).bit_length()
+    order = places = np.arange(len(keys))
+    for shift in range(0, int(keys.max(initial=0)).bit_length(), 64 - place_bits):
+        tagged = (keys[order] >> shift if shift else keys) << place_bits
+        tagged |= places.view(np.uint64)
+        tagged.sort()
+        tagged &= (1 << place_bits) - 1
+        order = order[tagged.view(np.int64)] if shift else tagged.view(np.int64)
+    return order
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative 64-bit keys in ascending order, and each key's number among them."""
+    order = stable_order(keys)
+    ordered, numbers = keys[order], np.empty(len(keys), np.int64)
+    is_new = run_starts(ordered)
+    numbers[order] = np.cumsum(is_new) - 1
+    return ordered[is_new], numbers
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each `width` consecutive values."""
     covered = 1

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import parcels
-from riskloom.llm.arrays import Ragged, find_sorted, plain_words, ranges
+from riskloom.llm.arrays import Ragged, find_sorted, numbered, plain_words, ranges, run_slices
 from riskloom.llm.corpus import id_and_text, identified
 from riskloom.operators.sizing import broadcast_if_few
 from riskloom.storage.workspace import materialize
 
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
+# Arrays for so many tokens stay in the processor's cache.
+TOKENS_PER_SLICE = 16_384
 
 LOSSES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 
@@ -50,9 +52,10 @@ def cross_entropy_difference(
         raise ValueError("order, min_share and prior must be positive")
     marks = broadcast_if_few(materialize(identified(target_ids, F.lit(True).alias("in_target")).distinct()))
     texts = id_and_text(docs).join(marks, "doc_id", "left").fillna({"in_target": False})
-    vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(texts.where("in_target"), min_share, bundle_bytes))
-    bundles, count = parcels.in_bundles(texts, F.octet_length("text"), bundle_bytes)
-    tally = parcels.Tally(count, ("background", "target"))
+    context = docs.sparkSession.sparkContext
+    vocabulary = context.broadcast(_vocabulary(texts.where("in_target"), min_share, bundle_bytes))
+    post = parcels.Post.for_bundles_of(texts, F.octet_length("text"), bundle_bytes)
+    tally = parcels.Tally(post, ("background", "target"))
 
     def count_ngrams(number: int, rows: pa.Table) -> pa.Table:
         grams = NGrams.of(rows, vocabulary.value, order)
@@ -64,7 +67,7 @@ def cross_entropy_difference(
         grams = NGrams.of(rows, vocabulary.value, order)
         return grams.losses(tally.totals(answers, grams.keys), len(vocabulary.value) + FIRST_WORD - 1, prior)
 
-    losses = tally.apply(bundles, count_ngrams, score, LOSSES)
+    losses = tally.apply(post.deal(texts), count_ngrams, score, LOSSES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
@@ -75,8 +78,8 @@ def _vocabulary(target: DataFrame, min_share: float, bundle_bytes: int) -> np.nd
         hashes = plain_words(parcels.one_row_per_id(rows, "text")["text"]).hashes().values
         return pa.table(list(np.unique(hashes.view(np.int64), return_counts=True)), ["word", "uses"])
 
-    bundles, _ = parcels.in_bundles(target, F.octet_length("text"), bundle_bytes)
-    counts = bundles.groupBy("bundle").applyInArrow(count_words, "word bigint, uses bigint")
+    bundles = parcels.Post.for_bundles_of(target, F.octet_length("text"), bundle_bytes).deal(target)
+    counts = bundles.applyInArrow(count_words, "word bigint, uses bigint")
     counts = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")))
     least = max(2, min_share * (counts.agg(F.sum("uses")).first()[0] or 0))
     return np.sort(counts.where(F.col("uses") >= least).select("word").toArrow()["word"].to_numpy().view(np.uint64))
@@ -99,12 +102,13 @@ class NGrams(NamedTuple):
     def of(cls, bundle: pa.Table, vocabulary: np.ndarray, order: int) -> NGrams:
         docs = parcels.one_row_per_id(bundle, "text")
         words = plain_words(docs["text"]).hashes()
-        distinct, word_numbers = np.unique(words.values, return_inverse=True)
-        places, known = find_sorted(vocabulary, distinct)
+        encoded = pa.array(words.values).dictionary_encode()
+        places, known = find_sorted(vocabulary, encoded.dictionary.to_numpy())
 
         lengths = words.lengths + max(order - 1, 1)
         tokens = Ragged.of_lengths(np.full(lengths.sum(), BOUNDARY, np.uint64), lengths)
-        tokens.values[ranges(tokens.bounds[:-1], words.lengths)] = np.where(known, places + FIRST_WORD, UNKNOWN)[word_numbers]
+        word_tokens = np.where(known, places + FIRST_WORD, UNKNOWN)
+        tokens.values[ranges(tokens.bounds[:-1], words.lengths)] = word_tokens[encoded.indices.to_numpy()]
         previous = np.arange(len(tokens.values)) - 1
         previous[tokens.bounds[:-1]] = tokens.bounds[1:] - 1
 
@@ -113,7 +117,7 @@ class NGrams(NamedTuple):
         numbers = np.zeros((order + 1, len(grams)), np.int32)
         for length in range(1, order + 1):
             grams = grams[previous] * base + tokens.values
-            distinct, numbers[length] = np.unique(grams, return_inverse=True)
+            distinct, numbers[length] = numbered(grams)
             numbers[length] += sum(map(len, keys))
             keys.append(distinct)
         return cls(docs, tokens, words.lengths, previous, np.concatenate(keys), numbers)
@@ -124,32 +128,39 @@ class NGrams(NamedTuple):
 
     def losses(self, totals: np.ndarray, token_kinds: int, prior: float) -> pa.Table:
         """Each document's mean loss under both models, given the corpus's totals for `keys`."""
-        rows, in_target = self.tokens.rows, self.in_target
-
-        def in_other_documents(numbers: np.ndarray) -> np.ndarray:
-            _, pairs, uses = np.unique(rows << 32 | numbers, return_inverse=True, return_counts=True)
-            own = uses[pairs]
-            return np.array([totals["target"][numbers] - own * in_target, totals["background"][numbers] - own], float)
-
-        contexts = in_other_documents(self.numbers[0])
-        scale = contexts[0] / np.maximum(contexts[1], 1)
-        contexts[1] *= scale
-        chances, weight = 1 / token_kinds, token_kinds
-        for numbers in self.numbers[1:]:
-            counts = in_other_documents(numbers)
-            counts[1] *= scale
-            chances = (counts + weight * chances) / (contexts + weight)
-            contexts, weight = counts[:, self.previous], prior
-
-        scored_counts = self.word_counts + 1
-        bits = -np.log2(chances[:, ranges(self.tokens.bounds[:-1], scored_counts)])
-        target, background = np.add.reduceat(bits, np.cumsum(scored_counts) - scored_counts, axis=1) / scored_counts
+        parts = run_slices(self.tokens.bounds[:-1] // TOKENS_PER_SLICE)
+        target, background = np.hstack([self._mean_losses(part, totals, token_kinds, prior) for part in parts])
         return pa.table(
             {
                 "doc_id": self.docs["doc_id"],
                 "in_target": self.docs["in_target"],
-                "n_tokens": scored_counts,
+                "n_tokens": self.word_counts + 1,
                 "target_loss": target,
                 "background_loss": background,
             }
         )
+
+    def _mean_losses(self, docs: slice, totals: np.ndarray, token_kinds: int, prior: float) -> np.ndarray:
+        first, end = self.tokens.bounds[docs.start], self.tokens.bounds[docs.stop]
+        previous = Ragged(self.previous[first:end] - first, self.tokens.bounds[docs.start : docs.stop + 1] - first)
+        rows = previous.rows
+        in_target = self.docs["in_target"][docs].to_numpy()[rows]
+
+        def in_other_documents(numbers: np.ndarray, own: np.ndarray) -> np.ndarray:
+            everywhere = totals.take(numbers)
+            return np.array([everywhere["target"] - own * in_target, everywhere["background"] - own], float)
+
+        contexts = in_other_documents(self.numbers[0, first:end], previous.lengths[rows])
+        scale = contexts[0] / np.maximum(contexts[1], 1)
+        contexts[1] *= scale
+        chances, weight = 1 / token_kinds, token_kinds
+        for numbers in self.numbers[1:, first:end]:
+            _, pairs = numbered(rows << 32 | numbers)
+            counts = in_other_documents(numbers, np.bincount(pairs)[pairs])
+            counts[1] *= scale
+            chances = (counts + weight * chances) / (contexts + weight)
+            contexts, weight = counts.take(previous.values, axis=1), prior
+
+        scored_counts = self.word_counts[docs] + 1
+        bits = -np.log2(chances.take(ranges(previous.bounds[:-1], scored_counts), axis=1))
+        return np.add.reduceat(bits, np.cumsum(scored_counts) - scored_counts, axis=1) / scored_counts

@@ -14,8 +14,6 @@ Within a tile, inverted lists give the overlaps, the union's sketch filters, and
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -35,6 +33,8 @@ from riskloom.storage.workspace import materialize
 # What a document weighs in a tile beyond its shingles, which bounds the number of tiny documents there.
 DOCUMENT_WEIGHT = 64
 
+# A document in a tile. Those with equal `group` are known to be connected.
+SEAT = ("doc_id", "weight", "group")
 SET_COLUMNS = "doc_id bigint, version bigint, n_shingles bigint, set_id binary"
 
 
@@ -79,6 +79,8 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
 def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
     """Per document: its set's size and digest, the rarest retained values that others have too, and `typicality`."""
+    post = parcels.Post.for_bundles_of(texts, F.least(F.octet_length("text"), F.lit(8 * rule.sketch_size)))
+    tally = parcels.Tally(post, ("uses",), np.uint32)
 
     def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = rule.sets(batch["text"])
@@ -106,9 +108,7 @@ def _profiles(texts: DataFrame, rule: Similarity) -> DataFrame:
         described = rows.drop_columns(["sketch", "bundle"])
         return described.append_column("listed", lists).append_column("typicality", pa.array(typicality))
 
-    sketch_bytes = F.least(F.octet_length("text"), F.lit(8 * rule.sketch_size))
-    tally = parcels.Tally(parcels.bundle_count(texts, sketch_bytes, parcels.BUNDLE_BYTES), ("uses",), np.uint32)
-    bundles = parcels.deal(map_texts(texts, sketch, f"{SET_COLUMNS}, sketch binary"), tally.buckets)
+    bundles = post.deal(map_texts(texts, sketch, f"{SET_COLUMNS}, sketch binary"))
     return tally.apply(bundles, count_values, choose_rarest, f"{SET_COLUMNS}, listed array<bigint>, typicality double")
 
 
@@ -132,23 +132,21 @@ def _unsettled_meetings(members: DataFrame, links: DataFrame, tile_shingles: int
     placed = placed.withColumn("settled", F.expr("settled IS NOT NULL OR doc_id = family"))
     sides = placed.groupBy("family", "settled").agg(F.sum("weight").alias("load"))
     # Sides compare by load first, so that the documents of the smaller one travel.
-    placed = materialize(
-        lookup(placed, sides, ["family", "settled"]).selectExpr(
-            "doc_id", "weight", "if(settled, family, doc_id) AS group", "struct(load, family, settled) AS side", "listed"
-        )
-    )
+    placed = lookup(placed, sides, ["family", "settled"]).withColumn("side", F.struct("load", "family", "settled"))
+    placed = placed.withColumn("group", F.expr("IF(settled, family, doc_id)"))
+    placed = materialize(placed.select(*SEAT, "side", "listed"))
 
     postings = placed.withColumn("value", F.explode("listed")).drop("listed")
     holders = postings.selectExpr("value", "side AS visited").distinct()
     visits = lookup(postings, holders, ["value"]).where(
         "side < visited OR (side = visited AND NOT side.settled AND side.load > weight)"
     )
-    visits = visits.selectExpr("doc_id", "weight", "group", "visited AS side").distinct()
+    visits = visits.selectExpr(*SEAT, "visited AS side").distinct()
 
     cells = F.ceil(F.col("side.load") / tile_shingles)
     hosts = placed.withColumn("cell", _share_of(cells, seed=1))
     guests = visits.withColumn("cell", F.explode(F.sequence(F.lit(0), cells - 1)))
-    return tuple(rows.selectExpr("doc_id", "weight", "group", "xxhash64(side, cell) AS host") for rows in (hosts, guests))
+    return tuple(rows.selectExpr(*SEAT, "xxhash64(side, cell) AS host") for rows in (hosts, guests))
 
 
 def _link_in_tiles(
@@ -164,10 +162,9 @@ def _link_in_tiles(
     seated_hosts = lookup(hosts, splits, ["host"]).withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
     seats = materialize(seated_guests.unionByName(seated_hosts))
 
-    weight = seats.agg(F.sum("weight")).first()[0] or 0
-    tasks = max(math.ceil(weight / tile_shingles), parcels.shuffle_partitions(seats))
-    seats = seats.select("doc_id", "group", F.pmod(F.xxhash64("host", "tile"), F.lit(tasks)).alias("task")).distinct()
-    tiles = lookup(seats, contents, ["doc_id"]).repartition(tasks, "task").groupBy("task")
+    tasks = parcels.group_count(seats, F.col("weight"), tile_shingles)
+    seats = seats.selectExpr("doc_id", "group", f"int(pmod(xxhash64(host, tile), {tasks})) AS task").distinct()
+    tiles = parcels.numbered_groups(lookup(seats, contents, ["doc_id"]), "task", tasks)
     return tiles.applyInArrow(lambda rows: _spanning_edges(rows, rule), "node bigint, other bigint")
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,72 +21,73 @@ import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import mix, run_slices, run_starts
+from riskloom.llm.arrays import Ragged, mix, numbered, run_slices, run_starts
 from riskloom.llm.corpus import with_small_batches
 
-# A task needs about thirty times this much memory. Larger bundles make fuller parcels, so raise it with the corpus.
+# A task needs about forty times this much memory. Larger bundles are fewer and make fuller parcels.
 BUNDLE_BYTES = 4 * 1024**2
+# With more receivers than this, a sender's parcels would be nearly empty.
+MOST_DIRECT_RECEIVERS = 2048
+MOST_TASKS = 100_000
 
-PARCELS = "receiver int, sender int, records binary"
+PARCELS = "destination int, origin int, records binary, contents binary"
 
 
-def in_bundles(docs: DataFrame, size: Column, bundle_bytes: int) -> tuple[DataFrame, int]:
-    """Add `bundle` to documents of `size` bytes each and partition them by it; also return the number of bundles."""
-    count = bundle_count(docs, size, bundle_bytes)
-    return deal(docs, count), count
+class Delivery(NamedTuple):
+    """Records by ascending sender, each sender's in the order in which it packed them, and their `contents`."""
 
+    senders: np.ndarray
+    records: np.ndarray
+    contents: Ragged | None
 
-def bundle_count(docs: DataFrame, size: Column, bundle_bytes: int) -> int:
-    total = docs.agg(F.sum(size + 64)).first()[0] or 0
-    return max(math.ceil(total / bundle_bytes), shuffle_partitions(docs))
 
+class Post:
+    """Carries numpy records from `count` senders to as many receivers. One with a `length` has so many bytes with it.
 
-def deal(docs: DataFrame, count: int) -> DataFrame:
-    """Partition documents into `count` bundles. All steps of a query that read the result share this one shuffle."""
-    bundled = docs.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))
-    return with_small_batches(bundled).repartition(count, "bundle")
+    Where the receivers are many, parcels change once at a hub, which joins `span` senders to `span` receivers. A task
+    then makes only the square root of `count` parcels, which keeps them full.
+    """
 
+    def __init__(self, count: int):
+        self.count = count
+        self.span = 1 if count <= MOST_DIRECT_RECEIVERS else math.isqrt(count - 1) + 1
 
-def delivered(parcels: DataFrame, count: int) -> GroupedData:
-    """Parcels grouped by their receiver, partitioned like the bundles of `deal`."""
-    return parcels.repartition(count, "receiver").groupBy("receiver")
+    @classmethod
+    def for_bundles_of(cls, docs: DataFrame, size: Column, bundle_bytes: int = BUNDLE_BYTES) -> Post:
+        """With enough senders for documents of `size` bytes each."""
+        return cls(group_count(docs, size + 64, bundle_bytes))
 
+    def deal(self, docs: DataFrame) -> GroupedData:
+        """Group documents into bundles. All steps of a query that use the result share this one shuffle."""
+        bundled = docs.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int"))
+        return numbered_groups(bundled, "bundle", self.count)
 
-def one_row_per_id(bundle: pa.Table, tie_break: str) -> pa.Table:
-    """A bundle's rows by ascending `doc_id`; of those that share one, the least in `tie_break`."""
-    ordered = bundle.sort_by([("doc_id", "ascending"), (tie_break, "ascending")])
-    return ordered.filter(run_starts(ordered["doc_id"].to_numpy())).combine_chunks()
+    def pack(self, sender: int, receivers: np.ndarray, records: np.ndarray, contents: bytes = b"") -> pa.Table:
+        """The parcels for records that are ordered by their `receivers`, and for their bytes end to end."""
+        if self.span == 1:
+            return _seal(sender, receivers, records, _cut_by_length(contents, records))
+        letters = np.empty(len(records), _addressed(records.dtype))
+        letters[list(records.dtype.names)], letters["sender"], letters["receiver"] = records, sender, receivers
+        hubs = sender - sender % self.span + letters["receiver"] // self.span
+        return _seal(sender, hubs, letters, _cut_by_length(contents, records))
 
+    def delivered(self, parcels: DataFrame, dtype: np.dtype) -> GroupedData:
+        """Parcels of `dtype` records grouped by their receiver, and partitioned like the bundles of `deal`."""
 
-def pack(sender: int, receivers: np.ndarray, records: np.ndarray) -> pa.Table:
-    """One parcel for each run of equal `receivers`. Bytes are laid out by place in the record, which packs tighter."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    planes = records.view(np.uint8).reshape(len(records), records.itemsize).T
-    parts = run_slices(receivers)
-    return pa.table(
-        {
-            "receiver": pa.array([receivers[part.start] for part in parts], pa.int32()),
-            "sender": pa.array([sender] * len(parts), pa.int32()),
-            "records": pa.array((compressor.compress(planes[:, part].tobytes()) for part in parts), pa.binary()),
-        }
-    )
+        def relay(key: tuple[pa.Scalar], arrived: pa.Table) -> pa.Table:
+            _, letters, contents = _open(arrived, _addressed(dtype))
+            order = np.argsort(letters["receiver"], kind="stable")
+            return _seal(key[0].as_py(), letters["receiver"][order], letters[order], contents and contents.take(order))
 
+        if self.span > 1:
+            parcels = numbered_groups(parcels, "destination", self.span**2).applyInArrow(relay, PARCELS)
+        return numbered_groups(parcels, "destination", self.count)
 
-def unpack(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all parcels by ascending sender, and the sender of each."""
-    parcels = parcels.sort_by("sender")
-    decompressor = zstandard.ZstdDecompressor()
-    planes = [
-        np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(dtype.itemsize, -1)
-        for packed in parcels["records"].to_pylist()
-    ]
-    senders = np.repeat(parcels["sender"].to_numpy(), np.array([plane.shape[1] for plane in planes], np.int64))
-    joined = np.concatenate([np.empty((dtype.itemsize, 0), np.uint8), *planes], axis=1)
-    return np.ascontiguousarray(joined.T).reshape(-1).view(dtype), senders
-
-
-def bucket_of(keys: np.ndarray, count: int) -> np.ndarray:
-    return (mix(keys) % np.uint64(count)).astype(np.min_scalar_type(count))
+    def unpack(self, parcels: pa.Table, dtype: np.dtype) -> Delivery:
+        if self.span == 1:
+            return _open(parcels, dtype)
+        _, letters, contents = _open(parcels, _addressed(dtype))
+        return Delivery(letters["sender"], letters[list(dtype.names)], contents)
 
 
 class Tally:
@@ -95,49 +97,110 @@ class Tally:
     to whom a total that is too high costs only time.
     """
 
-    def __init__(self, buckets: int, counts: tuple[str, ...], key_type: type = np.uint64):
-        self.buckets = buckets
+    def __init__(self, post: Post, counts: tuple[str, ...], key_type: type = np.uint64):
+        self.post = post
         self.question = np.dtype([("key", key_type), *((name, np.uint32) for name in counts)])
         self.answer = np.dtype([(name, np.int64) for name in counts])
 
     def ask(self, bundle: int, keys: np.ndarray, **counts: np.ndarray) -> pa.Table:
         """The parcels that report a bundle's own counts of its distinct `keys`."""
-        receivers = bucket_of(keys, self.buckets)
+        receivers = bucket_of(keys, self.post.count)
         order = np.argsort(receivers, kind="stable")
         records = np.empty(len(keys), self.question)
         for name, values in {"key": keys, **counts}.items():
             records[name] = values[order]
-        return pack(bundle, receivers[order], records)
+        return self.post.pack(bundle, receivers[order], records)
 
     def totals(self, answers: pa.Table, keys: np.ndarray) -> np.ndarray:
         """The totals for the `keys` that the bundle asked about, in their order."""
         totals = np.empty(len(keys), self.answer)
-        totals[np.argsort(bucket_of(keys, self.buckets), kind="stable")] = unpack(answers, self.answer)[0]
+        order = np.argsort(bucket_of(keys, self.post.count), kind="stable")
+        totals[order] = self.post.unpack(answers, self.answer).records
         return totals
 
     def apply(
         self,
-        bundles: DataFrame,
+        bundles: GroupedData,
         count: Callable[[int, pa.Table], pa.Table],
         use: Callable[[int, pa.Table, pa.Table], pa.Table],
         schema: str,
     ) -> DataFrame:
         """Call `count(number, bundle)`, which asks, and then `use(number, bundle, answers)` on every bundle."""
-        questions = bundles.groupBy("bundle").applyInArrow(lambda key, rows: count(key[0].as_py(), rows), PARCELS)
-        answers = delivered(questions, self.buckets).applyInArrow(
+        questions = bundles.applyInArrow(lambda key, rows: count(key[0].as_py(), rows), PARCELS)
+        answers = self.post.delivered(questions, self.question).applyInArrow(
             lambda key, rows: self._add_up(key[0].as_py(), rows), PARCELS
         )
-        both = bundles.groupBy("bundle").cogroup(delivered(answers, self.buckets))
+        both = bundles.cogroup(self.post.delivered(answers, self.answer))
         return both.applyInArrow(lambda key, rows, replies: use(key[0].as_py(), rows, replies), schema)
 
     def _add_up(self, bucket: int, parcels: pa.Table) -> pa.Table:
-        records, senders = unpack(parcels, self.question)
-        _, key_numbers = np.unique(records["key"], return_inverse=True)
+        senders, records, _ = self.post.unpack(parcels, self.question)
+        _, key_numbers = numbered(records["key"].astype(np.uint64))
         answers = np.empty(len(records), self.answer)
         for name in self.answer.names:
             answers[name] = np.bincount(key_numbers, records[name])[key_numbers]
-        return pack(bucket, senders, answers)
+        return self.post.pack(bucket, senders, answers)
+
+
+def group_count(rows: DataFrame, weight: Column, group_weight: int) -> int:
+    """Into how many groups of about `group_weight` to cut rows; no fewer than a shuffle has partitions."""
+    total = rows.agg(F.sum(weight)).first()[0] or 0
+    return max(math.ceil(total / group_weight), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Rows grouped by an int from 0 to `count`. Tasks take the groups in turn, which is more even than by hash."""
+    return with_small_batches(rows).repartitionById(min(count, MOST_TASKS), number).groupBy(number)
+
+
+def one_row_per_id(bundle: pa.Table, tie_break: str) -> pa.Table:
+    """A bundle's rows by ascending `doc_id`; of those that share one, the least in `tie_break`."""
+    ordered = bundle.sort_by([("doc_id", "ascending"), (tie_break, "ascending")])
+    return ordered.filter(run_starts(ordered["doc_id"].to_numpy())).combine_chunks()
+
+
+def bucket_of(keys: np.ndarray, count: int) -> np.ndarray:
+    return (mix(keys) % np.uint64(count)).astype(np.min_scalar_type(count))
+
+
+def _addressed(record: np.dtype) -> np.dtype:
+    return np.dtype([*record.descr, ("sender", np.int32), ("receiver", np.int32)])
+
+
+def _cut_by_length(contents: bytes, records: np.ndarray) -> Ragged | None:
+    if "length" not in records.dtype.names:
+        return None
+    return Ragged.of_lengths(np.frombuffer(contents, np.uint8), records["length"])
+
+
+def _seal(origin: int, destinations: np.ndarray, records: np.ndarray, contents: Ragged | None) -> pa.Table:
+    """One parcel for each run of equal `destinations`. Bytes are laid out by place in the record, to pack well."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    planes = records.view(np.uint8).reshape(len(records), records.itemsize).T
+    parts = run_slices(destinations)
+
+    def packed_contents(part: slice) -> bytes | None:
+        return contents and compress(contents.values[contents.bounds[part.start] : contents.bounds[part.stop]])
+
+    return pa.table(
+        {
+            "destination": pa.array([destinations[part.start] for part in parts], pa.int32()),
+            "origin": pa.array([origin] * len(parts), pa.int32()),
+            "records": pa.array((compress(planes[:, part].copy()) for part in parts), pa.binary()),
+            "contents": pa.array(map(packed_contents, parts), pa.binary()),
+        }
+    )
+
+
+def _open(parcels: pa.Table, dtype: np.dtype) -> Delivery:
+    """The records of all parcels, with each parcel's `origin` as their sender."""
+    parcels, decompress = parcels.sort_by("origin"), zstandard.ZstdDecompressor().decompress
+    rows = [
+        np.frombuffer(decompress(packed), np.uint8).reshape(dtype.itemsize, -1).T
+        for packed in parcels["records"].to_pylist()
+    ]
+    origins = np.repeat(parcels["origin"].to_numpy(), np.fromiter(map(len, rows), np.int64))
+    joined = np.ascontiguousarray(np.concatenate([np.empty((0, dtype.itemsize), np.uint8), *rows]))
+    records = joined.reshape(-1).view(dtype)
+    contents = b"".join(map(decompress, parcels["contents"].drop_null().to_pylist()))
+    return Delivery(origins, records, _cut_by_length(contents, records))

@@ -7,7 +7,7 @@ shorter strings within those bytes. Consecutive suffixes mostly have the same an
 
 1. Count the documents that hold each anchor. A suffix whose anchor is in no other document has no match there.
 2. Send the other segments to their anchor's bucket. The suffixes of a crowded anchor are dealt one by one instead,
-   by a hash of all their deciding bytes, and equal segments are settled before they leave their bundle.
+   by a hash of all their deciding bytes. A segment that an earlier document of its bundle holds is *settled* at once.
 3. In each bucket, sort the suffixes and find their longest previous factors. This compares bytes, not hashes.
 4. Send the matches home, and cut them from their documents.
 """
@@ -16,28 +16,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import parcels
-from riskloom.llm.arrays import (
-    GOLDEN,
-    LOW_BYTES,
-    Ragged,
-    hash_spans,
-    octets,
-    ranges,
-    run_slices,
-    run_starts,
-    sliding_min,
-)
+from riskloom.llm.arrays import GOLDEN, LOW_BYTES, Ragged, hash_spans, octets, ranges, run_starts, sliding_min
 from riskloom.llm.corpus import id_and_text
 from riskloom.llm.suffix_order import longest_previous_factors, sort_suffixes
 
 # One bit for each suffix of a segment says whether it has an earlier match.
 SEGMENT_SUFFIXES = 32
-SEGMENT = np.dtype([("doc_id", np.int64), ("offset", np.uint32), ("suffixes", np.uint8), ("settled", np.bool_)])
+SEGMENT = np.dtype([("doc_id", np.int64), ("offset", np.uint32), ("suffixes", np.uint8), ("length", np.uint32)])
 MATCH = np.dtype([("doc_id", np.int64), ("offset", np.uint32), ("bits", "<u4")])
 
 HASHING_BLOCK = 32 * 1024
@@ -60,8 +49,8 @@ def remove_repeats(
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    bundles, count = parcels.in_bundles(id_and_text(docs), F.octet_length("text"), bundle_bytes)
-    tally = parcels.Tally(count, ("documents",), np.uint32)
+    post = parcels.Post.for_bundles_of(id_and_text(docs), F.octet_length("text"), bundle_bytes)
+    bundles, tally = post.deal(id_and_text(docs)), parcels.Tally(post, ("documents",), np.uint32)
 
     def count_anchors(number: int, rows: pa.Table) -> pa.Table:
         _, texts = _texts(rows)
@@ -76,21 +65,36 @@ def remove_repeats(
         keys, key_numbers = np.unique(anchors, return_inverse=True)
         holders = tally.totals(answers, keys)["documents"][key_numbers]
 
-        steps = np.where(holders > crowd_size, 1, SEGMENT_SUFFIXES)
-        pieces = np.where(holders > 1, -(-lengths // steps), 0)
-        runs = np.repeat(np.arange(len(starts)), pieces)
-        skipped = ranges(0, pieces) * steps[runs]
-        starts, suffixes, routes = starts[runs] + skipped, np.minimum(lengths[runs] - skipped, steps[runs]), anchors[runs]
-        for block in _blocks(np.flatnonzero(steps[runs] == 1)):
-            routes[block] = hash_spans(texts.values, starts[block], np.full(len(block), min_length))
-        return _segment_parcels(number, doc_ids, texts, starts, suffixes, parcels.bucket_of(routes, count), min_length)
-
-    segments = tally.apply(bundles, count_anchors, send_segments, f"{parcels.PARCELS}, content binary")
-    matches = parcels.delivered(segments, count).applyInArrow(
-        lambda key, rows: _match_bucket(key[0].as_py(), rows, min_length), parcels.PARCELS
-    )
-    at_home = bundles.groupBy("bundle").cogroup(parcels.delivered(matches, count))
-    return at_home.applyInArrow(lambda rows, found: _cut(rows, found, min_length), RESULT)
+        shared = np.flatnonzero(holders > 1)
+        starts, suffixes, runs = _split(starts[shared], lengths[shared], np.full(len(shared), SEGMENT_SUFFIXES))
+        crowded = holders[shared[runs]] > crowd_size
+        crowded[crowded] = _unsettled(texts, starts[crowded], suffixes[crowded] + min_length - 1)[0]
+        starts, suffixes, pieces = _split(starts, suffixes, np.where(crowded, 1, SEGMENT_SUFFIXES))
+        routes, lengths = anchors[shared[runs[pieces]]], suffixes + min_length - 1
+        for block in _blocks(np.flatnonzero(crowded[pieces])):
+            routes[block] = hash_spans(texts.values, starts[block], lengths[block])
+
+        # A settled segment needs neither its bytes nor its anchor's bucket, where a much-copied text would pile up.
+        unsettled, contents = _unsettled(texts, starts, lengths)
+        buckets = np.where(unsettled, parcels.bucket_of(routes, post.count), number)
+        order = np.argsort(buckets, kind="stable")
+        records = _as_records(doc_ids, texts, starts)
+        records["suffixes"], records["length"] = suffixes, lengths * unsettled
+        sent = Ragged.of_bytes(contents.take(order[unsettled[order]]))
+        return post.pack(number, buckets[order], records[order], sent.values.tobytes())
+
+    def match(key: tuple[pa.Scalar], received: pa.Table) -> pa.Table:
+        senders, segments, contents = post.unpack(received, SEGMENT)
+        matches = _match_bucket(segments, contents, min_length)
+        found = matches["bits"] > 0
+        return post.pack(key[0].as_py(), senders[found], matches[found])
+
+    def cut(rows: pa.Table, received: pa.Table) -> pa.Table:
+        return _cut(*_texts(rows), post.unpack(received, MATCH).records, min_length)
+
+    segments = tally.apply(bundles, count_anchors, send_segments, parcels.PARCELS)
+    matched = post.delivered(segments, SEGMENT).applyInArrow(match, parcels.PARCELS)
+    return bundles.cogroup(post.delivered(matched, MATCH)).applyInArrow(cut, RESULT)
 
 
 def _texts(bundle: pa.Table) -> tuple[np.ndarray, Ragged]:
@@ -137,37 +141,31 @@ def _anchors(content: np.ndarray, min_length: int) -> np.ndarray:
     return sliding_min(hashes, min_length - length + 1)
 
 
-def _segment_parcels(
-    sender: int,
-    doc_ids: np.ndarray,
-    texts: Ragged,
-    starts: np.ndarray,
-    suffixes: np.ndarray,
-    buckets: np.ndarray,
-    min_length: int,
-) -> pa.Table:
-    """Pack segments with their bytes. One that an earlier document of the bundle holds is settled and needs none."""
-    order = np.argsort(buckets, kind="stable")
-    starts, suffixes, buckets = starts[order], suffixes[order], buckets[order]
-    rows, lengths = _row_at(texts, starts), suffixes + min_length - 1
-    content = pa.concat_arrays(
+def _split(starts: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut runs of suffixes into pieces of `steps`: the start and length of each, and the number of its run."""
+    pieces = -(-lengths // steps)
+    runs = np.repeat(np.arange(len(starts)), pieces)
+    skipped = ranges(0, pieces) * steps[runs]
+    return starts[runs] + skipped, np.minimum(lengths[runs] - skipped, steps[runs]), runs
+
+
+def _unsettled(texts: Ragged, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Whether each segment differs from all those of the bundle's earlier documents, and its bytes."""
+    contents = pa.concat_arrays(
         [
             Ragged.of_lengths(texts.values[ranges(starts[block], lengths[block])], lengths[block]).to_binary()
             for block in _blocks(np.arange(len(starts)))
         ]
     )
-    _, numbers, first_rows = _first_holders(content, rows)
+    rows = _row_at(texts, starts)
+    _, numbers, first_rows = _first_holders(contents, rows)
+    return rows == first_rows[numbers], contents
 
-    records = np.empty(len(starts), SEGMENT)
+
+def _as_records(doc_ids: np.ndarray, texts: Ragged, starts: np.ndarray) -> np.ndarray:
+    rows, records = _row_at(texts, starts), np.empty(len(starts), SEGMENT)
     records["doc_id"], records["offset"] = doc_ids[rows], starts - texts.bounds[rows]
-    records["suffixes"], records["settled"] = suffixes, rows > first_rows[numbers]
-    sent = Ragged.of_lengths(Ragged.of_bytes(content.filter(~records["settled"])).values, lengths * ~records["settled"])
-    compressor = zstandard.ZstdCompressor(level=1)
-    packed = (
-        compressor.compress(sent.values[sent.bounds[part.start] : sent.bounds[part.stop]])
-        for part in run_slices(buckets)
-    )
-    return parcels.pack(sender, buckets, records).append_column("content", pa.array(packed, pa.binary()))
+    return records
 
 
 def _first_holders(content: pa.Array, holders: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
@@ -179,16 +177,11 @@ def _first_holders(content: pa.Array, holders: np.ndarray) -> tuple[Ragged, np.n
     return Ragged.of_bytes(encoded.dictionary), numbers, firsts
 
 
-def _match_bucket(bucket: int, received: pa.Table, min_length: int) -> pa.Table:
-    """Tell each bundle which suffixes of its segments have a previous factor of `min_length` bytes."""
-    received = received.sort_by("sender")
-    segments, senders = parcels.unpack(received, SEGMENT)
-    content = b"".join(map(zstandard.ZstdDecompressor().decompress, received["content"].to_pylist()))
-    unsettled = np.flatnonzero(~segments["settled"])
-    doc_ids, lengths = segments["doc_id"][unsettled], segments["suffixes"][unsettled].astype(np.int64) + min_length - 1
-    distinct, numbers, first_ids = _first_holders(
-        Ragged.of_lengths(np.frombuffer(content, np.uint8), lengths).to_binary(), doc_ids
-    )
+def _match_bucket(segments: np.ndarray, contents: Ragged, min_length: int) -> np.ndarray:
+    """For each segment, which of its suffixes have a previous factor of `min_length` bytes; all, if it is settled."""
+    unsettled = np.flatnonzero(contents.lengths)
+    doc_ids = segments["doc_id"][unsettled]
+    distinct, numbers, first_ids = _first_holders(contents.to_binary().take(unsettled), doc_ids)
 
     # A suffix's position is its document's id, so that no document matches itself.
     suffix_counts = distinct.lengths - min_length + 1
@@ -202,13 +195,10 @@ def _match_bucket(bucket: int, received: pa.Table, min_length: int) -> pa.Table:
     matches["bits"] = (1 << segments["suffixes"].astype(np.int64)) - 1
     is_first = doc_ids == first_ids[numbers]
     matches["bits"][unsettled[is_first]] = bits[numbers[is_first]]
-    found = matches["bits"] > 0
-    return parcels.pack(bucket, senders[found], matches[found])
+    return matches
 
 
-def _cut(bundle: pa.Table, received: pa.Table, min_length: int) -> pa.Table:
-    doc_ids, texts = _texts(bundle)
-    matches, _ = parcels.unpack(received, MATCH)
+def _cut(doc_ids: np.ndarray, texts: Ragged, matches: np.ndarray, min_length: int) -> pa.Table:
     # One spare place after each text keeps the ranges of neighbouring texts apart.
     spaced = Ragged(texts.values, texts.bounds + np.arange(len(texts.bounds)))
     origins = spaced.bounds[np.searchsorted(doc_ids, matches["doc_id"])] + matches["offset"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from riskloom.llm.arrays import octets
+from riskloom.llm.arrays import octets, stable_order
 
 BYTE_STEPS = np.array([1 << 8 * count for count in range(8)], np.uint64)
 
@@ -13,29 +13,26 @@ def sort_suffixes(content: np.ndarray, starts: np.ndarray, depth: int) -> tuple[
     """Order the suffixes at `starts`, each at least `depth` bytes long, by their first `depth` bytes.
 
     Returns the order, and how many of those bytes each suffix in it shares with the one before. Ties are broken
-    eight bytes at a time, and only ties that these bytes do break are sorted again.
+    eight bytes at a time, and a suffix that is tied with none is not looked at again.
     """
     eights = octets(content, ">u8")
     order = np.arange(len(starts))
     common = np.full(len(starts), depth, np.int32)
     common[:1] = 0
+    places = np.arange(len(starts))
     for done in range(0, depth, 8):
-        keys = eights[starts[order] + done].astype(np.uint64)
+        tied = common[places] == depth
+        in_a_tie = tied | np.roll(tied, -1)
+        places, tied = places[in_a_tie], tied[in_a_tie]
+        keys = eights[starts[order[places]] + done].astype(np.uint64)
         if surplus := max(0, done + 8 - depth):
             keys &= ~(BYTE_STEPS[surplus] - np.uint64(1))
-        tied = common == depth
-        differing = np.flatnonzero(tied[1:] & (keys[1:] != keys[:-1]))
-        if not len(differing):
-            continue
-        ties = np.cumsum(~tied)
-        broken = np.zeros(ties[-1] + 1, bool)
-        broken[ties[differing]] = True
-        places = np.flatnonzero(broken[ties])
-        moved = places[np.lexsort((keys[places], ties[places])) if done else np.argsort(keys)]
-        order[places], keys[places] = order[moved], keys[moved]
+        by_key = stable_order(keys)
+        moved = by_key[stable_order(np.cumsum(~tied)[by_key])] if done else by_key
+        order[places], keys = order[places[moved]], keys[moved]
         differing = np.flatnonzero(tied[1:] & (keys[1:] != keys[:-1]))
         unequal_bytes = np.searchsorted(BYTE_STEPS, keys[differing] ^ keys[differing + 1], "right")
-        common[differing + 1] = done + 8 - unequal_bytes
+        common[places[differing + 1]] = done + 8 - unequal_bytes
     return order, common
 
 

@@ -7,9 +7,10 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskloom.llm import parcels
 from riskloom.llm.jobs import repeated_passages
 from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.suffix_order import longest_previous_factors, sort_suffixes
@@ -38,7 +39,8 @@ def planted_rows():
     fifty = "".join(random.Random(3).choices("0123456789", k=50))
     texts = [original, original, edited(original, 6, seed=4), f"{passage} {passage}", "a" * 300, "a" * 49]
     texts += [f"{prose(9, seed)} {passage} {prose(9, -seed)}" for seed in range(10, 60)]
-    texts += [f"<{fifty}>", f"[{fifty}]", f"({fifty[:49]})", fifty[:25], fifty[25:], fifty, fifty * 2, f"{fifty}|{fifty}"]
+    texts += [f"<{fifty}>", f"[{fifty}]", f"({fifty[:49]})", fifty[:25], fifty[25:]]
+    texts += [fifty, fifty * 2, f"{fifty}|{fifty}"]
     # The shared bytes end inside a character.
     texts += [f"{'z' * 30}{'y' * 19}é", f"{'z' * 30}{'y' * 19}è"]
     return [*enumerate(texts), *odd_rows()]
@@ -47,7 +49,9 @@ def planted_rows():
 @pytest.mark.parametrize(
     "options", [{}, {"crowd_size": 3, "bundle_bytes": 50_000}, {"min_length": 7}, {"min_length": 130}], ids=str
 )
-def test_removes_exactly_what_earlier_documents_hold(spark, options):
+def test_removes_exactly_what_earlier_documents_hold(spark, monkeypatch, options):
+    # Small bundles are then so many that their parcels go through hubs.
+    monkeypatch.setattr(parcels, "MOST_DIRECT_RECEIVERS", 5)
     rows = planted_rows()
     found = rows_of(remove_repeats(frame(spark, rows), **options))
     expected = brute_force(texts_by_id(rows), options.get("min_length", 50))
@@ -78,6 +82,7 @@ def test_texts_are_shuffled_once(spark, sample_dir):
     assert final_plan.count("ReusedExchange") == 2
 
 
+@settings(deadline=None)
 @given(st.text("ab\0", min_size=20, max_size=90), st.integers(1, 20), st.integers(1, 4))
 def test_longest_previous_factors_are_those_of_the_definition(text, depth, share):
     content = text.encode()
