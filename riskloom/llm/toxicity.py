@@ -24,15 +24,18 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Ragged, plain_words, ranges, run_starts, shingles
+from riskloom.llm.arrays import Ragged, find_sorted, hash_spans, numbered, plain_words, ranges, run_starts, shingles
 from riskloom.llm.corpus import ARROW_BATCH_BYTES, id_and_text, identified, map_texts, without_ids
 from riskloom.operators.ordered import first_rows
+from riskloom.schemas import ddl
 from riskloom.storage.workspace import materialize
 
 REJECTION_SCORE = 0.3
 
 # In bytes. Stems let a dictionary recognise forms of a word that its training never showed.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
+WINDOWS_PER_WORD = len(STEM_LENGTHS) + 1
+REMEMBERED_WINDOWS = 2_000_000
 # zstandard stores very short inputs raw. The frame makes any window worth a match, and ties matches to word edges.
 FRAME = b"<([{%s}])>|#+="
 # The bytes by which the toxic dictionary must win.
@@ -44,6 +47,9 @@ LONGEST_ENTRY = 64
 FALSE_ALARM_COST = 3.0
 REPEAT_WORTH = 0.85
 
+MEASURES = {"doc_id": "bigint", "words": "bigint", "hits": "array<int>"}
+OCCURRENCES = {"doc_id": "bigint", "toxic": "boolean", "word": "bigint", "uses": "bigint", "window": "bigint"}
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -92,7 +98,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, **training_options) -> DataFr
 def train_dictionaries(
     docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, dictionary_windows: int = 4_000
 ) -> Dictionaries:
-    """Train on at most `sample_rows` documents with a boolean `toxic`; each dictionary holds so many windows at most."""
+    """Train on at most `sample_rows` documents with a boolean `toxic`, to at most `dictionary_windows` each."""
     chosen = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id")).limit(sample_rows)
     sample = materialize(_without_near_copies(id_and_text(docs).join(F.broadcast(chosen), "doc_id")))
     counts = materialize(_window_counts(sample).where("toxic + ordinary > 1"))
@@ -109,22 +115,17 @@ def train_dictionaries(
 
 def measure(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """Per row, `doc_id`, its `words`, and its `hits` under each length threshold from 0 up."""
+    packer = _Packer(dictionaries)
 
     def measure_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, word_windows, windows = _windows(batch["text"])
-        framed = [FRAME % window for window in windows.to_pylist()]
-        toxic = _packed_lengths(framed, dictionaries.toxic)
-        contested = np.flatnonzero(toxic < NO_HIT)
-        ordinary = _packed_lengths([framed[number] for number in contested], dictionaries.ordinary)
-        toxic[contested[ordinary - toxic[contested] < MARGIN]] = NO_HIT
-        lengths = toxic[word_windows].min(axis=0)[words.values]
-
+        words, *spans = _window_spans(batch["text"])
+        lengths = packer.winning_lengths(*spans).reshape(WINDOWS_PER_WORD, -1).min(axis=0)[words.values]
         wins = Ragged(lengths, words.bounds).where(lengths < NO_HIT)
         by_length = np.bincount(wins.rows * NO_HIT + wins.values, minlength=batch.num_rows * NO_HIT)
         hits = pa.FixedSizeListArray.from_arrays(by_length.reshape(-1, NO_HIT).cumsum(axis=1).ravel(), NO_HIT)
-        return pa.record_batch({"doc_id": batch["doc_id"], "words": words.lengths, "hits": hits.cast(pa.list_(pa.int32()))})
+        return pa.record_batch([batch["doc_id"], words.lengths, hits.cast(pa.list_(pa.int32()))], list(MEASURES))
 
-    return map_texts(id_and_text(docs), measure_batch, "doc_id bigint, words bigint, hits array<int>", ARROW_BATCH_BYTES)
+    return map_texts(id_and_text(docs), measure_batch, ddl(MEASURES), ARROW_BATCH_BYTES)
 
 
 def calibrate(labelled: DataFrame) -> Calibration:
@@ -167,17 +168,54 @@ def _rising_shares(toxic: Iterable[int], rows: Iterable[int]) -> list[float]:
     return [caught / total for caught, total, members in pools for _ in range(members)]
 
 
-def _windows(texts: pa.Array) -> tuple[Ragged, np.ndarray, pa.Array]:
-    """Each text's words by number; for each kind of window, each word's window by number; and the distinct windows."""
+class _Packer:
+    """Packs windows with both dictionaries. Most recur from batch to batch, so a task remembers them by their hash."""
+
+    def __init__(self, dictionaries: Dictionaries):
+        self.dictionaries = dictionaries
+        self.hashes, self.lengths = np.empty(0, np.uint64), np.empty(0, np.uint8)
+
+    def winning_lengths(self, content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Each window's packed length if the toxic dictionary wins it, else `NO_HIT`."""
+        hashes, numbers = numbered(hash_spans(content, starts, sizes))
+        places, known = find_sorted(self.hashes, hashes)
+        examples, lengths = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.uint8)
+        examples[numbers] = np.arange(len(numbers))
+        lengths[known] = self.lengths[places[known]]
+        lengths[~known] = self._pack(_cut_out(content, starts[examples[~known]], sizes[examples[~known]]))
+        if len(self.hashes) < REMEMBERED_WINDOWS:
+            self.hashes = np.insert(self.hashes, places[~known], hashes[~known])
+            self.lengths = np.insert(self.lengths, places[~known], lengths[~known])
+        return lengths[numbers]
+
+    def _pack(self, windows: pa.Array) -> np.ndarray:
+        framed = [FRAME % window for window in windows.to_numpy(zero_copy_only=False)]
+        toxic = np.minimum(_packed_lengths(framed, self.dictionaries.toxic), NO_HIT)
+        contested = np.flatnonzero(toxic < NO_HIT)
+        ordinary = _packed_lengths([framed[number] for number in contested], self.dictionaries.ordinary)
+        toxic[contested[ordinary - toxic[contested] < MARGIN]] = NO_HIT
+        return toxic
+
+
+def _window_spans(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's words by number; and the bytes, starts and sizes of the distinct words' windows, kind by kind."""
     words = plain_words(texts)
     numbers = pa.array(words.hashes().values).dictionary_encode().indices.to_numpy()
     firsts = np.flatnonzero(run_starts(np.maximum.accumulate(numbers)))
-    whole = words.lengths[firsts]
-    lengths = np.concatenate([whole, *(np.minimum(whole, stem) for stem in STEM_LENGTHS)])
-    content = words.content[ranges(np.tile(words.starts.values[firsts], len(STEM_LENGTHS) + 1), lengths)]
-    windows = Ragged.of_lengths(content, lengths).to_binary().dictionary_encode()
-    word_windows = windows.indices.to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
-    return Ragged(numbers, words.starts.bounds), word_windows, windows.dictionary
+    starts, whole = np.tile(words.starts.values[firsts], WINDOWS_PER_WORD), words.lengths[firsts]
+    sizes = np.concatenate([whole, *(np.minimum(whole, stem) for stem in STEM_LENGTHS)])
+    return Ragged(numbers, words.starts.bounds), words.content, starts, sizes
+
+
+def _windows(texts: pa.Array) -> tuple[Ragged, np.ndarray, pa.Array]:
+    """Each text's words by number; for each kind of window, each word's window by number; and the distinct windows."""
+    words, *spans = _window_spans(texts)
+    windows = _cut_out(*spans).dictionary_encode()
+    return words, windows.indices.to_numpy().reshape(WINDOWS_PER_WORD, -1), windows.dictionary
+
+
+def _cut_out(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return Ragged.of_lengths(content[ranges(starts, sizes)], sizes).to_binary()
 
 
 def _packed_lengths(windows: list[bytes], content: bytes) -> np.ndarray:
@@ -259,10 +297,10 @@ def _occurrences(sample: DataFrame, candidates: list[bytes]) -> pa.Table:
         rows, numbers = np.divmod(pairs, 1 << 32)
         found = pc.index_in(windows, wanted).fill_null(-1).to_numpy().astype(np.int64)[word_windows[:, numbers]]
         kinds, places = np.nonzero(found >= 0)
-        labels = {name: batch[name].take(rows[places]) for name in ("doc_id", "toxic")}
-        return pa.record_batch({**labels, "word": numbers[places], "uses": uses[places], "window": found[kinds, places]})
+        labels = batch.select(["doc_id", "toxic"]).take(rows[places]).columns
+        return pa.record_batch([*labels, numbers[places], uses[places], found[kinds, places]], list(OCCURRENCES))
 
-    return map_texts(sample, find_batch, "doc_id bigint, toxic boolean, word bigint, uses bigint, window bigint").toArrow()
+    return map_texts(sample, find_batch, ddl(OCCURRENCES)).toArrow()
 
 
 def _best_windows(counts: DataFrame, merit: Column, limit: int) -> list[bytes]:
