@@ -67,7 +67,8 @@ def cross_entropy_difference(
         grams = NGrams.of(rows, vocabulary.value, order)
         return grams.losses(tally.totals(answers, grams.keys), len(vocabulary.value) + FIRST_WORD - 1, prior)
 
-    losses = tally.apply(post.deal(texts), count_ngrams, score, LOSSES)
+    # A bundle's scores are a few kilobytes, too little for a file or a task of their own.
+    losses = tally.apply(post.deal(texts), count_ngrams, score, LOSSES).hint("rebalance")
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
