@@ -68,7 +68,9 @@ def remove_repeats(
         shared = np.flatnonzero(holders > 1)
         starts, suffixes, runs = _split(starts[shared], lengths[shared], np.full(len(shared), SEGMENT_SUFFIXES))
         crowded = holders[shared[runs]] > crowd_size
-        crowded[crowded] = _unsettled(texts, starts[crowded], suffixes[crowded] + min_length - 1)[0]
+        settled = np.zeros(len(starts), bool)
+        settled[crowded] = ~_unsettled(texts, starts[crowded], suffixes[crowded] + min_length - 1)[0]
+        crowded &= ~settled
         starts, suffixes, pieces = _split(starts, suffixes, np.where(crowded, 1, SEGMENT_SUFFIXES))
         routes, lengths = anchors[shared[runs[pieces]]], suffixes + min_length - 1
         for block in _blocks(np.flatnonzero(crowded[pieces])):
@@ -76,6 +78,8 @@ def remove_repeats(
 
         # A settled segment needs neither its bytes nor its anchor's bucket, where a much-copied text would pile up.
         unsettled, contents = _unsettled(texts, starts, lengths)
+        # The first holder of a crowded segment is in pieces by now, so its copies no longer find it.
+        unsettled &= ~settled[pieces]
         buckets = np.where(unsettled, parcels.bucket_of(routes, post.count), number)
         order = np.argsort(buckets, kind="stable")
         records = _as_records(doc_ids, texts, starts)

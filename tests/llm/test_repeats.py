@@ -59,6 +59,15 @@ def test_removes_exactly_what_earlier_documents_hold(spark, monkeypatch, options
     assert {doc_id: tuple(rest) for doc_id, *rest in found} == expected
 
 
+def test_only_the_first_holder_keeps_a_crowded_passage(spark):
+    # About 100 bundles with several holders each, so that a segment and its single suffixes go to different buckets.
+    passage = prose(40, seed=1)
+    rows = [(n, f"{prose(3, n)} {passage}" if n % 4 == 3 else passage) for n in range(600)]
+    bundle_bytes = sum(len(text.encode()) + 64 for _, text in rows) // 100
+    found = rows_of(remove_repeats(frame(spark, rows), crowd_size=3, bundle_bytes=bundle_bytes))
+    assert {doc_id: tuple(rest) for doc_id, *rest in found} == brute_force(texts_by_id(rows), 50)
+
+
 def test_job_agrees_with_brute_force(spark, sample_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
