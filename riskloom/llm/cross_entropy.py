@@ -1,8 +1,8 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, "Intelligent selection of language model training
 data", 2010): how much better does a model of the target text predict them than a model of the whole corpus?
 
-The n-gram counts cover every document and are never gathered. Each bundle of documents fetches the totals of just
-the n-grams that it holds; see `parcels`.
+The vocabulary and the n-gram counts grow with the corpus and are never gathered. Each bundle of documents fetches the
+tokens of just the words that it holds, and then the totals of just its n-grams; see `parcels`.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 # Arrays for so many tokens stay in the processor's cache.
 TOKENS_PER_SLICE = 16_384
 
+WORD = np.dtype([("word", np.uint64)])
+TOKEN = np.dtype([("token", np.uint64)])
+
 LOSSES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -31,7 +34,7 @@ def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
     order: int = 2,
-    min_share: float = 1e-6,
+    min_count: int = 2,
     prior: float = 5_000.0,
     bundle_bytes: int = parcels.BUNDLE_BYTES,
 ) -> DataFrame:
@@ -39,8 +42,8 @@ def cross_entropy_difference(
 
     The lower the score, the more a document resembles those whose `doc_id` is in `target_ids`.
 
-    Tokens are lower-cased words and one end mark. Both models use one vocabulary: the words that occur at least twice
-    in the target and make up `min_share` of it, hence `1 / min_share` words at most, and one token for all others.
+    Tokens are lower-cased words and one end mark. Both models use one vocabulary: the words that occur `min_count`
+    times or more in the target, however many they are, and one token for all others.
     They are matched in `order`, in smoothing, where the next lower order counts as `prior` observations, and in size,
     since the background's counts are scaled to the target's total. A document's own counts are left out of both
     models when it is scored, so that being in the target earns it nothing.
@@ -48,42 +51,83 @@ def cross_entropy_difference(
     A null or empty text is its end mark alone. Without target text both models are uniform and all scores are 0. Of
     rows that share a `doc_id` the least text counts, and rows without one are left out.
     """
-    if order < 1 or min_share <= 0 or prior <= 0:
-        raise ValueError("order, min_share and prior must be positive")
+    if order < 1 or min_count < 1 or prior <= 0:
+        raise ValueError("order, min_count and prior must be positive")
     marks = broadcast_if_few(materialize(identified(target_ids, F.lit(True).alias("in_target")).distinct()))
     texts = id_and_text(docs).join(marks, "doc_id", "left").fillna({"in_target": False})
-    context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(_vocabulary(texts.where("in_target"), min_share, bundle_bytes))
     post = parcels.Post.for_bundles_of(texts, F.octet_length("text"), bundle_bytes)
-    tally = parcels.Tally(post, ("background", "target"))
+    bundles, tally = post.deal(texts), parcels.Tally(post, ("background", "target"))
+
+    vocabulary = _vocabulary(texts.where("in_target"), min_count, post.count, bundle_bytes)
+    size, fullest = vocabulary.groupBy("bucket").count().agg(F.sum("count"), F.max("count")).first()
+    token_kinds, token_limit = (size or 0) + FIRST_WORD - 1, (fullest or 0) * post.count + FIRST_WORD
+
+    def send_words(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        words = pa.array(_words(rows)[1].values).unique().to_numpy()
+        words = words[_sending_order(words, post.count)]
+        return post.pack(key[0].as_py(), parcels.bucket_of(words, post.count), words.view(WORD))
+
+    def look_up(key: tuple[pa.Scalar], received: pa.Table, entries: pa.Table) -> pa.Table:
+        bucket, (senders, asked, _) = key[0].as_py(), post.unpack(received, WORD)
+        places, known = find_sorted(np.sort(entries["word"].to_numpy().view(np.uint64)), asked["word"])
+        # The buckets take the numbers in turn. Such small tokens pack far better than hashes.
+        found = np.where(known, places * post.count + bucket + FIRST_WORD, UNKNOWN)
+        return post.pack(bucket, senders, found.astype(np.uint64).view(TOKEN))
+
+    def ngrams(rows: pa.Table, received: pa.Table) -> NGrams:
+        own, words = _words(rows)
+        encoded = pa.array(words.values).dictionary_encode()
+        found = np.empty(len(encoded.dictionary), np.uint64)
+        found[_sending_order(encoded.dictionary.to_numpy(), post.count)] = post.unpack(received, TOKEN).records["token"]
+        return NGrams.of(own, Ragged(found[encoded.indices.to_numpy()], words.bounds), token_limit, order)
 
-    def count_ngrams(number: int, rows: pa.Table) -> pa.Table:
-        grams = NGrams.of(rows, vocabulary.value, order)
+    def count_ngrams(key: tuple[pa.Scalar], rows: pa.Table, received: pa.Table) -> pa.Table:
+        grams = ngrams(rows, received)
         background = np.bincount(grams.numbers.ravel())
         target = np.bincount(grams.numbers[:, grams.in_target].ravel(), minlength=len(grams.keys))
-        return tally.ask(number, grams.keys, background=background, target=target)
+        return tally.ask(key[0].as_py(), grams.keys, background=background, target=target)
+
+    def score(rows: pa.Table, received: pa.Table) -> pa.Table:
+        has_tokens = received["has_tokens"].to_numpy()
+        grams = ngrams(rows, received.filter(has_tokens))
+        return grams.losses(tally.totals(received.filter(~has_tokens), grams.keys), token_kinds, prior)
 
-    def score(number: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = NGrams.of(rows, vocabulary.value, order)
-        return grams.losses(tally.totals(answers, grams.keys), len(vocabulary.value) + FIRST_WORD - 1, prior)
+    buckets = post.delivered(bundles.applyInArrow(send_words, parcels.PARCELS), WORD)
+    buckets = buckets.cogroup(parcels.numbered_groups(vocabulary, "bucket", post.count))
+    tokens = buckets.applyInArrow(look_up, parcels.PARCELS)
+    totals = tally.answers(bundles.cogroup(post.delivered(tokens, TOKEN)).applyInArrow(count_ngrams, parcels.PARCELS))
+    replies = post.relayed(tokens, TOKEN).withColumn("has_tokens", F.lit(True))
+    replies = replies.union(post.relayed(totals, tally.answer).withColumn("has_tokens", F.lit(False)))
+    answered = bundles.cogroup(parcels.numbered_groups(replies, "destination", post.count))
 
     # A bundle's scores are a few kilobytes, too little for a file or a task of their own.
-    losses = tally.apply(post.deal(texts), count_ngrams, score, LOSSES).hint("rebalance")
+    losses = answered.applyInArrow(score, LOSSES).hint("rebalance")
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(target: DataFrame, min_share: float, bundle_bytes: int) -> np.ndarray:
-    """The hashes of the vocabulary's words in ascending order."""
+def _words(bundle: pa.Table) -> tuple[pa.Table, Ragged]:
+    """A bundle's documents and the hashes of their words."""
+    docs = parcels.one_row_per_id(bundle, "text")
+    return docs, plain_words(docs["text"]).hashes()
+
+
+def _sending_order(words: np.ndarray, buckets: int) -> np.ndarray:
+    """The order in which a bundle sends its distinct words, and gets their tokens back."""
+    return np.lexsort((words, parcels.bucket_of(words, buckets)))
+
+
+def _vocabulary(target: DataFrame, min_count: int, buckets: int, bundle_bytes: int) -> DataFrame:
+    """The hash of each `word` of the vocabulary, and the `bucket` that answers for it."""
 
     def count_words(rows: pa.Table) -> pa.Table:
-        hashes = plain_words(parcels.one_row_per_id(rows, "text")["text"]).hashes().values
-        return pa.table(list(np.unique(hashes.view(np.int64), return_counts=True)), ["word", "uses"])
+        words, uses = np.unique(_words(rows)[1].values, return_counts=True)
+        bucket = parcels.bucket_of(words, buckets).astype(np.int32)
+        return pa.table({"word": words.view(np.int64), "bucket": bucket, "uses": uses})
 
     bundles = parcels.Post.for_bundles_of(target, F.octet_length("text"), bundle_bytes).deal(target)
-    counts = bundles.applyInArrow(count_words, "word bigint, uses bigint")
-    counts = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")))
-    least = max(2, min_share * (counts.agg(F.sum("uses")).first()[0] or 0))
-    return np.sort(counts.where(F.col("uses") >= least).select("word").toArrow()["word"].to_numpy().view(np.uint64))
+    counts = bundles.applyInArrow(count_words, "word bigint, bucket int, uses bigint")
+    counts = counts.groupBy("word", "bucket").agg(F.sum("uses").alias("uses"))
+    return materialize(counts.where(F.col("uses") >= min_count).drop("uses"))
 
 
 class NGrams(NamedTuple):
@@ -100,20 +144,15 @@ class NGrams(NamedTuple):
     numbers: np.ndarray
 
     @classmethod
-    def of(cls, bundle: pa.Table, vocabulary: np.ndarray, order: int) -> NGrams:
-        docs = parcels.one_row_per_id(bundle, "text")
-        words = plain_words(docs["text"]).hashes()
-        encoded = pa.array(words.values).dictionary_encode()
-        places, known = find_sorted(vocabulary, encoded.dictionary.to_numpy())
-
+    def of(cls, docs: pa.Table, words: Ragged, token_limit: int, order: int) -> NGrams:
+        """From the tokens of each document's `words`, which are all below `token_limit`."""
         lengths = words.lengths + max(order - 1, 1)
         tokens = Ragged.of_lengths(np.full(lengths.sum(), BOUNDARY, np.uint64), lengths)
-        word_tokens = np.where(known, places + FIRST_WORD, UNKNOWN)
-        tokens.values[ranges(tokens.bounds[:-1], words.lengths)] = word_tokens[encoded.indices.to_numpy()]
+        tokens.values[ranges(tokens.bounds[:-1], words.lengths)] = words.values
         previous = np.arange(len(tokens.values)) - 1
         previous[tokens.bounds[:-1]] = tokens.bounds[1:] - 1
 
-        base = np.uint64((len(vocabulary) + FIRST_WORD) | 1)
+        base = np.uint64(token_limit | 1)
         grams, keys = np.zeros_like(tokens.values), [np.zeros(1, np.uint64)]
         numbers = np.zeros((order + 1, len(grams)), np.int32)
         for length in range(1, order + 1):

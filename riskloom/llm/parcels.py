@@ -73,6 +73,10 @@ class Post:
 
     def delivered(self, parcels: DataFrame, dtype: np.dtype) -> GroupedData:
         """Parcels of `dtype` records grouped by their receiver, and partitioned like the bundles of `deal`."""
+        return numbered_groups(self.relayed(parcels, dtype), "destination", self.count)
+
+    def relayed(self, parcels: DataFrame, dtype: np.dtype) -> DataFrame:
+        """Parcels of `dtype` records past the hubs, if there are any: their `destination` is their receiver."""
 
         def relay(key: tuple[pa.Scalar], arrived: pa.Table) -> pa.Table:
             _, letters, contents = _open(arrived, _addressed(dtype))
@@ -81,7 +85,7 @@ class Post:
 
         if self.span > 1:
             parcels = numbered_groups(parcels, "destination", self.span**2).applyInArrow(relay, PARCELS)
-        return numbered_groups(parcels, "destination", self.count)
+        return parcels
 
     def unpack(self, parcels: pa.Table, dtype: np.dtype) -> Delivery:
         if self.span == 1:
@@ -127,12 +131,14 @@ class Tally:
     ) -> DataFrame:
         """Call `count(number, bundle)`, which asks, and then `use(number, bundle, answers)` on every bundle."""
         questions = bundles.applyInArrow(lambda key, rows: count(key[0].as_py(), rows), PARCELS)
-        answers = self.post.delivered(questions, self.question).applyInArrow(
-            lambda key, rows: self._add_up(key[0].as_py(), rows), PARCELS
-        )
-        both = bundles.cogroup(self.post.delivered(answers, self.answer))
+        both = bundles.cogroup(self.post.delivered(self.answers(questions), self.answer))
         return both.applyInArrow(lambda key, rows, replies: use(key[0].as_py(), rows, replies), schema)
 
+    def answers(self, questions: DataFrame) -> DataFrame:
+        """The parcels with which the buckets answer those of `ask`."""
+        buckets = self.post.delivered(questions, self.question)
+        return buckets.applyInArrow(lambda key, rows: self._add_up(key[0].as_py(), rows), PARCELS)
+
     def _add_up(self, bucket: int, parcels: pa.Table) -> pa.Table:
         senders, records, _ = self.post.unpack(parcels, self.question)
         _, key_numbers = numbered(records["key"].astype(np.uint64))

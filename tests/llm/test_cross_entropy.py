@@ -5,16 +5,17 @@ from collections import Counter
 
 import pytest
 
+from riskloom.llm import parcels
 from riskloom.llm.cross_entropy import cross_entropy_difference
 from riskloom.llm.jobs import quality_likeness
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpora import frame, odd_rows, plain_words, prose, table_texts, texts_by_id
 
 
-def brute_force(texts, target, order, prior, min_share):
+def brute_force(texts, target, order, prior, min_count):
     words = {doc_id: plain_words(text) for doc_id, text in texts.items()}
     uses = Counter(word for doc_id in target for word in words[doc_id])
-    vocabulary = {word for word, count in uses.items() if count >= max(2, min_share * uses.total())}
+    vocabulary = {word for word, count in uses.items() if count >= min_count}
 
     grams = {}
     for doc_id, own in words.items():
@@ -49,10 +50,27 @@ def ids_frame(spark, ids):
 def test_losses_are_those_of_the_plain_models(spark, order):
     rows = [(number, prose(20 + 7 * number, seed=number % 25)) for number in range(30)] + odd_rows()
     target = [*range(0, 30, 3), 1_000_000, 1_000_007]
+    texts = texts_by_id(rows)
+    min_count = math.ceil(0.002 * sum(len(plain_words(texts[doc_id])) for doc_id in target))
     scores = cross_entropy_difference(
-        frame(spark, rows), ids_frame(spark, [*target, 0, None, 777]), order, 0.002, prior=20, bundle_bytes=100_000
+        frame(spark, rows), ids_frame(spark, [*target, 0, None, 777]), order, min_count, prior=20, bundle_bytes=100_000
     )
-    assert_rows(scores, brute_force(texts_by_id(rows), target, order, prior=20, min_share=0.002))
+    assert_rows(scores, brute_force(texts, target, order, prior=20, min_count=min_count))
+
+
+def test_a_word_used_twice_keeps_its_counts_in_a_large_target(spark):
+    rows = [(1, "a " * 2_100_000), (2, "rare rare"), (3, "rare"), (4, "unseen")]
+    scores = cross_entropy_difference(frame(spark, rows), ids_frame(spark, [1, 2]), order=1)
+    # The target has 2,100,004 tokens, and smoothing adds one for each of the four kinds.
+    rare, unseen, end = (-math.log2((uses + 1) / 2_100_008) for uses in (2, 0, 2))
+    assert_rows(scores.where("doc_id > 2")["doc_id", "target_loss"], [(3, (rare + end) / 2), (4, (unseen + end) / 2)])
+
+
+def test_tokens_and_totals_pass_through_hubs(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "MOST_DIRECT_RECEIVERS", 2)
+    rows, target = [(number, prose(80, seed=number)) for number in range(20)], range(0, 20, 2)
+    scores = cross_entropy_difference(frame(spark, rows), ids_frame(spark, target), prior=20, bundle_bytes=2_000)
+    assert_rows(scores, brute_force(texts_by_id(rows), target, 2, prior=20, min_count=2))
 
 
 def test_unlabelled_documents_in_the_targets_style_score_lowest(spark):
