@@ -1,6 +1,8 @@
-"""The wording of common licences, by SPDX identifier: their usual notices, and paragraphs that only they contain."""
+"""The wording of common licences, by SPDX identifier: usual notices, paragraphs that only they contain, full texts."""
 
-LICENCE_TEMPLATES = {
+from importlib import resources
+
+NOTICES = {
     "AGPL-3.0": (
         "This work is licensed under the GNU Affero General Public License, version 3.",
         """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
@@ -65,3 +67,11 @@ LICENCE_TEMPLATES = {
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
+
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in (resources.files("riskloom.llm") / "licence_texts").iterdir()
+    if file.name.endswith(".txt")
+}
+
+LICENCE_TEMPLATES = NOTICES | {name: (*NOTICES.get(name, ()), text) for name, text in sorted(FULL_TEXTS.items())}

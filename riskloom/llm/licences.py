@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.expressions import evaluate_once, with_value
 from riskloom.llm.corpus import id_and_text, identified
 from riskloom.llm.licence_templates import LICENCE_TEMPLATES
 
@@ -15,38 +16,39 @@ Templates = Mapping[str, Sequence[str]]
 # From "copyright 2020" or "(c) 2020" to the end of the sentence: the part of a notice that differs by holder.
 COPYRIGHT_STATEMENT = r"(?:copyright|©|\(c\))(?:\x20*(?:©|\(c\)))?\x20*[0-9]{4}[^.\n]*"
 WORD = r"[\p{L}\p{N}]+"
-# A line without words ends a paragraph, also one that holds only comment marks.
-PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+# Between two words: what ends a line, a paragraph and a sentence. A line of only comment marks counts as empty.
+BREAKS = (r"\n", r"\n[^\n]*\n", r"[.!?][^\s.!?]*+\s|\n[^\n]*\n")
+# Matches are compared only with those that touch the same block of their text.
+BLOCK_WORDS = 256
 
 
 def licence_matches(docs: DataFrame, templates: Templates = LICENCE_TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """One row per document and licence that it carries: `doc_id`, `licence` and the best `dice` coefficient.
 
-    Every line, every paragraph and the whole text is a passage, so a notice is found however long the text around it.
-    Case, punctuation, line wrapping, copyright statements and the spelling "licence" make no difference. A passage
-    goes to its most similar template, ties to the first licence by name, if the coefficient reaches `threshold`.
+    Every sentence, every line, every paragraph and the whole text is a passage. So is every window as long as a
+    template that starts or ends where a run of that template's bigrams does, so a notice is found whatever stands
+    around it. Case, punctuation, line wrapping, copyright statements and the spelling "licence" make no difference.
+
+    A passage matches a template if the coefficient reaches `threshold`. Of two matches that share more than half of the
+    longer one's words, the more similar counts, and on a tie the first licence by name.
 
     Texts that are null or have under two words match nothing. Rows that share a `doc_id` pool their passages.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    # With `shared` bigrams, Dice is at most 2 shared / (shared + the template's), which bounds how few are `needed`.
+    needed = F.greatest(F.ceil(F.size("wording") * (threshold / (2 - threshold)) - 1e-9), F.lit(1)).cast("int")
+    wordings = _wordings(docs.sparkSession, templates).withColumn("needed", needed)
     texts = id_and_text(docs).select("doc_id", _normalised(F.col("text")).alias("text"))
-    pieces = F.array_distinct(F.concat(F.split("text", r"\n"), F.split("text", PARAGRAPH_BREAK), F.array("text")))
-    passages = texts.select("doc_id", F.posexplode(_bigram_sets(pieces)).alias("passage", "bigrams"))
-
-    # Both broadcast tables are made of the templates alone.
-    wordings = _wordings(docs.sparkSession, templates)
-    candidates = (
-        passages.withColumn("size", F.size("bigrams"))
-        .join(F.broadcast(_reachable_sizes(wordings, threshold)), "size")
-        .join(F.broadcast(wordings), "template")
-    )
-    dice = F.expr("2 * size(array_intersect(bigrams, wording)) / (size + size(wording))")
-    similar = candidates.withColumn("dice", dice).where(F.col("dice") >= threshold)
-    best = similar.groupBy("doc_id", F.xxhash64("bigrams")).agg(
-        F.min_by("licence", F.struct(-F.col("dice"), "licence")).alias("licence"), F.max("dice").alias("dice")
-    )
-    return best.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"))
+
+    def scored(span: Column) -> Column:
+        passage = F.array_distinct(F.slice("bigrams", span["start"] + 1, span["end"] - span["start"]))
+        return span.withField("dice", with_value(passage, lambda own: _dice(own, F.col("wording"))))
+
+    spans = F.filter(F.concat("passages", _windows()), lambda span: span["end"] - span["start"] >= F.col("needed"))
+    similar = F.filter(F.transform(spans, scored), lambda match: match["dice"] >= threshold)
+    matches = _candidates(texts, wordings).select("doc_id", "version", "licence", F.inline_outer(similar))
+    return _unrivalled(matches.where("dice IS NOT NULL")).groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"))
 
 
 def scan_licences(docs: DataFrame, templates: Templates = LICENCE_TEMPLATES, threshold: float = 0.8) -> DataFrame:
@@ -68,27 +70,111 @@ def _normalised(text: Column) -> Column:
     return F.replace(F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, ""), F.lit("licenc"), F.lit("licens"))
 
 
-def _bigram_sets(passages: Column) -> Column:
-    """The hashes of the distinct word bigrams of each passage in an array."""
+def _dice(left: Column, right: Column) -> Column:
+    return 2 * F.size(F.array_intersect(left, right)) / (F.size(left) + F.size(right))
+
+
+def _neighbours(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with the next."""
+
+    def pairs(known: Column) -> Column:
+        count = F.greatest(F.size(known) - 1, F.lit(0))
+        return F.zip_with(F.slice(known, 1, count), F.slice(known, 2, count), combine)
+
+    return with_value(values, pairs)
 
-    def bigrams(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        lefts, rights = F.slice(words, 1, count), F.slice(words, 2, count)
-        return F.array_distinct(F.zip_with(lefts, rights, lambda left, right: F.xxhash64(left, right)))
 
-    return F.transform(F.transform(passages, lambda passage: F.regexp_extract_all(passage, F.lit(WORD), 0)), bigrams)
+def _bigrams(text: Column) -> Column:
+    """The hashes of a text's word bigrams, in order."""
+    return _neighbours(F.regexp_extract_all(text, F.lit(WORD), 0), lambda left, right: F.xxhash64(left, right))
+
+
+def _span(start: Column, end: Column) -> Column:
+    """The words from `start` to `end`, counted from 0, and so the bigrams from `start` to before `end`."""
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _places(values: Column, wanted: Callable[[Column], Column]) -> Column:
+    return F.array_compact(F.transform(values, lambda value, place: F.when(wanted(value), place)))
 
 
 def _wordings(spark: SparkSession, templates: Templates) -> DataFrame:
+    """Per numbered `template`: its `licence`, its `length` in bigrams, and the distinct ones as `wording`."""
     licences = F.lit([licence for licence, texts in templates.items() for _ in texts]).cast("array<string>")
     texts = F.lit([text for texts in templates.values() for text in texts]).cast("array<string>")
-    wordings = F.posexplode(_bigram_sets(F.transform(texts, _normalised))).alias("template", "wording")
-    rows = spark.range(1, numPartitions=1).select(wordings).where("size(wording) > 0")
+    bigrams = F.posexplode(F.transform(texts, lambda text: _bigrams(_normalised(text)))).alias("template", "bigrams")
+    rows = spark.range(1, numPartitions=1).select(bigrams).where("size(bigrams) > 0")
+    rows = rows.selectExpr("template", "size(bigrams) AS length", "array_distinct(bigrams) AS wording")
     return rows.withColumn("licence", F.get(licences, F.col("template")))
 
 
-def _reachable_sizes(wordings: DataFrame, threshold: float) -> DataFrame:
-    """The passage sizes at which each template can reach the threshold: Dice is at most 2 min(a, b) / (a + b)."""
-    ratio = threshold / (2 - threshold)
-    least, most = F.floor(F.size("wording") * ratio), F.ceil(F.size("wording") / ratio)
-    return wordings.select("template", F.explode(F.sequence(least.cast("int"), most.cast("int"))).alias("size"))
+def _candidates(texts: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each text's `bigrams` and `passages`, beside every template of which the text holds the `needed` bigrams.
+
+    What is collected and broadcast here is made of the templates alone.
+    """
+    templates = wordings.collect()
+    listed = ", ".join(f"{bigram}L" for bigram in sorted({bigram for row in templates for bigram in row.wording}))
+    texts = evaluate_once(texts, bigrams=_bigrams(F.col("text")))
+    known = F.expr(f"array_distinct(filter(bigrams, bigram -> bigram IN ({listed or 'NULL'})))")
+    texts = evaluate_once(texts, known=known).where("size(known) > 0")
+
+    needs = F.array(*(F.expr(f"struct({row.template} AS template, {row.needed} AS needed)") for row in templates))
+    needs = needs.cast("array<struct<template int, needed int>>")
+    reachable = F.filter(needs, lambda need: need["needed"] <= F.size("known"))["template"]
+    pairs = texts.withColumn("template", F.explode(reachable)).join(F.broadcast(wordings), "template")
+    pairs = evaluate_once(pairs, shared=F.array_intersect("wording", "known")).where("size(shared) >= needed")
+    return pairs.withColumns({"version": F.xxhash64("text"), "passages": _passages(F.col("text"))})
+
+
+def _passages(text: Column) -> Column:
+    """The spans of the whole text and of its lines, paragraphs and sentences."""
+
+    def spans(gaps: Column) -> Column:
+        def between(pattern: str) -> Column:
+            cuts = _places(gaps, lambda gap: (gap != " ") & gap.rlike(pattern))
+            edges = F.concat(F.array(F.lit(0)), cuts, F.array(F.size(gaps) - 1))
+            return _neighbours(edges, lambda start, following: _span(start, following - 1))
+
+        return F.concat(F.array(_span(F.lit(0), F.size(gaps) - 2)), *map(between, BREAKS))
+
+    return with_value(F.split(text, WORD), spans)
+
+
+def _windows() -> Column:
+    """A candidate's spans of the template's `length` that start or end with a run of `shared` bigrams.
+
+    One that would jut out of the text is moved into it. One with fewer hits than `needed` cannot match.
+    """
+    length, needed, last_start = F.col("length"), F.col("needed"), F.size("bigrams") - F.col("length")
+
+    def around(hits: Column) -> Column:
+        def starts(hit: Column, number: Column) -> Column:
+            opens, closes = (~F.get(hits, number + step).eqNullSafe(hit + step) for step in (-1, 1))
+            opens &= (F.get(hits, number + needed - 1) < hit + length) | (hit > last_start)
+            closes &= (F.get(hits, number - needed + 1) > hit - length) | (hit < length)
+            first, last = F.least(hit, last_start), F.greatest(hit + 1 - length, F.lit(0))
+            return F.array(F.when(opens, first), F.when(closes, last))
+
+        return F.array_distinct(F.array_compact(F.flatten(F.transform(hits, starts))))
+
+    hits = _places(F.col("bigrams"), lambda bigram: (last_start > 0) & F.array_contains("shared", bigram))
+    return F.transform(with_value(hits, around), lambda start: _span(start, start + length))
+
+
+def _unrivalled(matches: DataFrame) -> DataFrame:
+    """The matches for whose words, by and large, there is no better one. Such a rival covers a match's middle."""
+
+    def beats(rival: Column) -> Column:
+        common = F.least(rival["end"], "end") - F.greatest(rival["start"], "start") + 1
+        longer = F.greatest(rival["end"] - rival["start"], F.col("end") - F.col("start")) + 1
+        wins_tie = (rival["dice"] == F.col("dice")) & (rival["licence"] < F.col("licence"))
+        return (2 * common > longer) & ((rival["dice"] > F.col("dice")) | wins_tie)
+
+    def block_of(place: Column) -> Column:
+        return F.floor(place / BLOCK_WORDS)
+
+    placed = matches.withColumn("block", F.explode(F.sequence(block_of(F.col("start")), block_of(F.col("end")))))
+    in_block = Window.partitionBy("doc_id", "version", "block")
+    placed = placed.withColumn("rivals", F.collect_set(F.struct("start", "end", "licence", "dice")).over(in_block))
+    return placed.where((F.col("block") == block_of((F.col("start") + F.col("end")) / 2)) & ~F.exists("rivals", beats))

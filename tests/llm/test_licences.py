@@ -2,25 +2,50 @@
 
 import re
 import textwrap
+from itertools import accumulate, pairwise
 
 from riskloom.llm.jobs import licence_scan
-from riskloom.llm.licence_templates import LICENCE_TEMPLATES
-from riskloom.llm.licences import licence_matches, scan_licences
+from riskloom.llm.licence_templates import FULL_TEXTS, LICENCE_TEMPLATES
+from riskloom.llm.licences import COPYRIGHT_STATEMENT, licence_matches, scan_licences
 from tests.helpers import assert_rows, rows_of
-from tests.llm.corpora import edited, frame, ngrams, odd_rows, plain_words, prose, table_texts, texts_by_id
+from tests.llm.corpora import edited, frame, odd_rows, plain_words, prose, table_texts, texts_by_id
 
 WORDINGS = [(licence, " ".join(text.split())) for licence, texts in LICENCE_TEMPLATES.items() for text in texts]
 
 
+def normalised(text):
+    return re.sub(COPYRIGHT_STATEMENT, "", text.lower()).replace("licenc", "licens")
+
+
+def all_matches(text, templates, threshold):
+    bigrams = list(pairwise(plain_words(text)))
+    passages = {(0, len(bigrams))}
+    for pattern in (r"\n", r"\n[^\w\n]*\n", r"[.!?][^\w\s]*\s|\n[^\w\n]*\n"):
+        edges = accumulate((len(plain_words(piece)) for piece in re.split(pattern, text)), initial=0)
+        passages |= {(start, following - 1) for start, following in pairwise(edges) if following > start}
+    passages = [(start, end, set(bigrams[start:end])) for start, end in passages]
+    distinct = set(bigrams)
+    for licence, length, wording in templates:
+        hits = distinct & wording and {place for place, bigram in enumerate(bigrams) if bigram in wording}
+        starts = [hit for hit in hits if hit - 1 not in hits]
+        starts += [hit + 1 - length for hit in hits if hit + 1 not in hits]
+        starts = {max(min(start, len(bigrams) - length), 0) for start in starts if len(bigrams) > length}
+        windows = ((start, start + length, set(bigrams[start : start + length])) for start in starts)
+        for spans in (passages, windows) if hits else ():
+            for start, end, own in spans:
+                if (dice := 2 * len(own & wording) / (len(own) + len(wording))) >= threshold:
+                    yield -dice, licence, start, end + 1
+
+
 def brute_force(texts, threshold):
-    templates = [(licence, ngrams(plain_words(text), 2)) for licence, text in WORDINGS]
+    templates = [(licence, list(pairwise(plain_words(normalised(text))))) for licence, text in WORDINGS]
+    templates = [(licence, len(bigrams), set(bigrams)) for licence, bigrams in templates]
     found = {}
     for doc_id, text in texts.items():
-        for passage in {*text.split("\n"), *re.split(r"\n[^\w\n]*\n", text), text}:
-            own = ngrams(plain_words(passage), 2)
-            loss, licence = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates)
-            if -loss >= threshold:
-                found[doc_id, licence] = max(-loss, found.get((doc_id, licence), 0))
+        matches = sorted(all_matches(normalised(text), templates, threshold))
+        for rank, (loss, licence, start, end) in enumerate(matches):
+            if not any(2 * (min(end, b) - max(start, a)) > max(end - start, b - a) for *_, a, b in matches[:rank]):
+                found.setdefault((doc_id, licence), -loss)
     return [(*key, dice) for key, dice in found.items()]
 
 
@@ -52,6 +77,22 @@ def test_notices_are_found_in_long_texts_whatever_their_layout(spark):
     assert rows_of(scanned["licence", "licences"]) == [case[1:] for case in cases]
 
 
+def test_notices_are_found_among_other_words_of_their_line(spark):
+    cases = [
+        ("Thanks for reading this. Released under the MIT License.", "MIT"),
+        ("Licensed under the Apache License, Version 2.0. See the LICENSE file for details.", "Apache-2.0"),
+        *((f"{prose(150, seed=1)} {wording} {prose(150, seed=2)}", licence) for licence, wording in WORDINGS),
+    ]
+    found = licence_matches(frame(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
+    assert_rows(found, [(number, licence, 1.0) for number, (_, licence) in enumerate(cases)])
+
+
+def test_full_texts_are_found_without_their_notices_and_blank_lines(spark):
+    ends = dict.fromkeys(["Apache-2.0", "GPL-2.0", "GPL-3.0"], "END OF TERMS") | {"MPL-2.0": "Exhibit A -"}
+    terms = [re.sub(r"\n\s*\n", "\n", FULL_TEXTS[licence].partition(end)[0]) for licence, end in ends.items()]
+    assert_rows(licence_matches(frame(spark, list(enumerate(terms))))["doc_id", "licence"], list(enumerate(ends)))
+
+
 def test_no_documents_or_no_templates(spark):
     assert scan_licences(frame(spark, [])).count() == 0
     assert rows_of(scan_licences(frame(spark, [(1, "All rights reserved.")]), {})) == [(1, None, None, [])]
