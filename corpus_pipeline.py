@@ -19,7 +19,8 @@ from riskloom.llm.toxicity import drop_toxic
 from riskloom.storage.workspace import new_folder
 
 # A corpus that was just deduplicated should repeat nothing, so the weights are met by thinning the large sources.
-SINGLE_EPOCH = Recipe(max_epochs=1.0, budget_share=0.8)
+# They lose only what the weights call for, and at most a fifth of all tokens; an even corpus stays whole.
+SINGLE_EPOCH = Recipe(max_epochs=1.0, budget_share=0.8, largest_budget=True)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

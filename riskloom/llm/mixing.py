@@ -29,6 +29,9 @@ class Recipe:
     The exponent is lowered until the weights reach `target_entropy`, a share of the entropy of equal weights, or
     until a source would be read more than `max_epochs` times. Shares that are even enough already are kept. The mix
     holds `budget_share` times the corpus's tokens, in blocks of about `block_tokens`.
+
+    With `largest_budget`, that share is only the least: once the weights are found, the budget grows until some source
+    is read `max_epochs` times. The least share keeps a tiny source from shrinking all others to its own size.
     """
 
     target_entropy: float = 0.95
@@ -36,6 +39,7 @@ class Recipe:
     budget_share: float = 1.0
     block_tokens: int = 8192
     seed: int = 0
+    largest_budget: bool = False
 
     def __post_init__(self):
         if not (0 <= self.target_entropy <= 1 and 0 < self.budget_share <= self.max_epochs and self.block_tokens > 0):
@@ -87,9 +91,13 @@ def source_weights(sizes: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     sources = materialize(sizes.groupBy("source").agg(F.sum("n_tokens").alias("tokens")))
     exponent = _bisect_exponent(sources, recipe)
     raised = F.pow("tokens", F.lit(exponent))
-    total_raised, total_tokens = sources.agg(F.sum(raised), F.sum("tokens")).first()
+    totals = sources.agg(F.sum(raised), F.sum("tokens"), F.min(F.col("tokens") / raised))
+    total_raised, total_tokens, scarcest = totals.first()
     weight = raised / F.lit(total_raised)
-    budget = weight * recipe.budget_share * F.lit(total_tokens)
+    if recipe.largest_budget:
+        budget = raised * recipe.max_epochs * F.lit(scarcest)
+    else:
+        budget = weight * recipe.budget_share * F.lit(total_tokens)
     return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": budget})
 
 

@@ -10,7 +10,7 @@ from riskloom.llm.contamination import find_contamination
 from riskloom.llm.corpus import SCHEMAS, read_corpus_table
 from riskloom.storage.workspace import materialize
 from tests.helpers import rows_of
-from tests.llm.corpora import odd_rows, texts_by_id
+from tests.llm.corpora import frame, odd_rows, texts_by_id
 from tests.llm.test_near_duplicates import brute_force
 
 
@@ -27,15 +27,23 @@ def test_each_stage_takes_effect_and_changes_no_row(spark, sample_dir):
     raw, civil, unique, clean, mixed, sharded = (rows_of(result.orderBy("doc_id")) for result in results)
 
     assert all(result.dtypes == results[0].dtypes for result in results[:-1])
-    assert set(raw) > set(civil) > set(unique) > set(clean) > set(mixed)
+    assert set(raw) > set(civil) > set(unique) > set(clean)
     assert [row[0] for row in unique] == [doc_id for doc_id, *_, kept in brute_force(texts_by_id(civil)) if kept]
     leaks = find_contamination(results[2], read_corpus_table(spark, sample_dir, "benchmark"))
     assert {row[0] for row in set(unique) - set(clean)} == {row[0] for row in rows_of(leaks)}
-    before, after = (sum(len(row[1].split()) for row in rows) for rows in (clean, mixed))
-    assert after == pytest.approx(0.8 * before, rel=0.05)
+    # The sources are even enough as they are.
+    assert mixed == clean
     assert [row[:-2] for row in sharded] == mixed and len({row[-2:] for row in sharded}) == len(mixed)
 
 
+@pytest.mark.parametrize("small, large, kept", [(100, 110, 110), (100, 200, 171), (1, 400, 320)])
+def test_mixing_thins_only_as_far_as_the_weights_need(spark, small, large, kept):
+    # Two sources have 0.95 of the greatest entropy at 100 to 171.
+    rows = [(number, "one two three", "small" if number < small else "large") for number in range(small + large)]
+    mixed = corpus_pipeline.mix_sources(spark, frame(spark, rows, "source"), "")
+    assert dict(rows_of(mixed.groupBy("source").count())) == {"small": small, "large": kept}
+
+
 def test_runs_on_odd_rows_without_labels_or_benchmark(spark, tmp_path):
     rows = [(*row, None, None, None) for row in odd_rows()]
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=rows))
