@@ -18,6 +18,7 @@ from riskloom.functions.expressions import with_value
 from riskloom.functions.text import ColumnOrName, first_filled, null_text
 
 WHITE_SPACE = " \t\r\n"
+STRING_REST = r'((?:[^"\\]++|\\.)*+")'
 
 # Strict JSON with no limit on lengths. VARIANTs are built recursively, so deeper nesting would overflow the stack.
 PARSER_OPTIONS = {
@@ -94,6 +95,38 @@ def document(text: ColumnOrName, schema: str = "variant") -> Column:
     return F.try_variant_get(_sole_value(text, F.xxhash64(text), "%s", "variant"), "$", schema)
 
 
+def children(text: ColumnOrName) -> Column:
+    """One level of an object or array of any size; null if the text is neither, or is broken.
+
+    Each child has its `key`, null in an array, and either its `value` or, as an object or array, its `nested` JSON.
+    Read as text, a string could pass for nested JSON, so all strings start with an extra letter meanwhile.
+    """
+
+    def child(key: Column, raw: Column) -> Column:
+        nested, is_string = raw.startswith("{") | raw.startswith("["), raw.startswith("s")
+        return F.struct(
+            F.substr(key, F.lit(2)).alias("key"),
+            F.when(is_string, F.substr(raw, F.lit(2))).when(~nested, raw).alias("value"),
+            F.when(nested, F.regexp_replace(raw, f'"s{STRING_REST}', '"$1')).alias("nested"),
+        )
+
+    def last_members(entries: Column) -> Column:
+        numbered = F.transform(entries, lambda entry, place: F.struct(entry["key"].alias("key"), place.alias("place")))
+        last = with_value(
+            F.sort_array(numbered),
+            lambda keys: F.filter(keys, lambda own, rank: ~own["key"].eqNullSafe(F.get(keys, rank + 1)["key"])),
+        )
+        return F.transform(last, lambda own: child(own["key"], F.get(entries, own["place"])["value"]))
+
+    def split(marked: Column) -> Column:
+        members = F.map_entries(_sole_value(marked, F.xxhash64(text), '{"_seal":%s}', "map<string, string>"))
+        elements = _sole_value(marked, F.xxhash64(text), "[%s]", "array<string>")
+        in_array = F.transform(elements, lambda raw: child(null_text(), raw))
+        return F.when(marked.startswith("{"), with_value(members, last_members)).when(marked.startswith("["), in_array)
+
+    return with_value(F.regexp_replace(F.ltrim(text, F.lit(WHITE_SPACE)), f'"{STRING_REST}', '"s$1'), split)
+
+
 def text_at(node: ColumnOrName, path: str) -> Column:
     """The text at a dotted path; null if it is absent, null or below something that is no object."""
     return F.try_variant_get(node, f"$.{path}", "string")
