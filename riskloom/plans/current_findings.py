@@ -11,10 +11,15 @@ from riskloom.operators.sizing import broadcast_if_few
 from riskloom.plans.lifecycle import FINDING_KEY, host_scans, last_scans, sightings
 from riskloom.sources.arrivals import arrival_batches, value_range
 from riskloom.sources.tables import read_tables
+from riskloom.storage.buckets import Hashes
 from riskloom.storage.store import Store, Table
 
-# The record of which scans of which hosts have been merged.
-MERGED_SCANS = Table("merged_scans", {"host": "string", "scan_id": "bigint", "scanned_at": "timestamp"})
+BY_HOST = Hashes(("host",))
+HOST_SCAN = {"host": "string", "scan_id": "bigint", "scanned_at": "timestamp"}
+
+# The record of which scans of which hosts have been merged, and the newest of them for each host.
+MERGED_SCANS = Table("merged_scans", HOST_SCAN)
+NEWEST_SCANS = Table("newest_scans", HOST_SCAN, key=("host",), buckets=BY_HOST)
 
 CURRENT_FINDINGS = Table(
     "current_findings",
@@ -30,28 +35,32 @@ CURRENT_FINDINGS = Table(
         "last_scan_id": "bigint",
     },
     key=FINDING_KEY,
+    buckets=BY_HOST,
 )
 
 
 def merge_scans(store: Store, records: DataFrame, scans: DataFrame) -> None:
     """Upsert the findings of these scans, and close those that a host's newest scan lacks.
 
-    Only findings that change are written. They are published together with the record of merged scans,
-    so merging a batch again, after a stop or not, changes nothing.
+    Only the buckets of the scanned hosts are read, and only findings that change are written. They are published
+    together with the record of merged scans, so merging a batch again, after a stop or not, changes nothing.
     """
     nearby = value_range(scans, "scan_id")
     scans = broadcast_if_few(scans)
     records = records.where(nearby).join(scans, "scan_id", "left_semi")
-    merged = store.read(MERGED_SCANS)
-    unmerged = host_scans(records, scans).join(merged.where(nearby), ["host", "scan_id"], "left_anti")
+    merged = store.read(MERGED_SCANS).where(nearby)
+    unmerged = host_scans(records, scans).join(merged, ["host", "scan_id"], "left_anti")
     with store.begin() as commit:
         commit.write(MERGED_SCANS, unmerged)
         visits = commit.read(MERGED_SCANS)
         hosts = visits.select("host").distinct()
-        newest = last_scans(lookup(merged, hosts, ["host"], "left_semi").unionByName(visits))
-        known = lookup(store.read(CURRENT_FINDINGS), hosts, ["host"], "left_semi")
+        earlier, known = (
+            lookup(store.read(table, touching=visits), hosts, ["host"], "left_semi")
+            for table in (NEWEST_SCANS, CURRENT_FINDINGS)
+        )
+        commit.write(NEWEST_SCANS, last_scans(earlier.unionByName(visits)).select(*HOST_SCAN))
         arrived = sightings(records).join(visits, ["host", "scan_id"])
-        commit.write(CURRENT_FINDINGS, _changed_findings(known, arrived, newest))
+        commit.write(CURRENT_FINDINGS, _changed_findings(known, arrived, commit.read(NEWEST_SCANS)))
 
 
 def current_findings_upsert(

@@ -62,7 +62,7 @@ def conform_messages(opened: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def feed_ndjson_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write and return the feed's findings, each once. Unreadable and dropped lines are set aside."""
-    lines = read_table(spark, data_dir, "feed_lines").select("line_id", "payload").distinct()
+    lines = read_table(spark, data_dir, "feed_lines").select("line_id", "payload").dropDuplicates(["line_id"])
     rows = conform_messages(open_lines(lines).where("route != 'compliance'"), ["line_id", "payload", "route"])
     rows = rows.withColumn("reason", F.expr("IF(route = 'unreadable', route, reason)"))
     rows = rows.withColumn("table", F.when(F.isnull("reason"), FEED_FINDINGS.name).otherwise(FEED_REJECTS.name))
@@ -75,7 +75,7 @@ def feed_ndjson_ingest(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def route_lines(lines: DataFrame) -> DataFrame:
     """Each line once with its route and status: its severity for compliance, 'NEW' for a vulnerability."""
-    return open_lines(lines.select("line_id", "payload").distinct()).selectExpr(
+    return open_lines(lines.select("line_id", "payload").dropDuplicates(["line_id"])).selectExpr(
         "line_id",
         "route",
         "CASE route WHEN 'compliance' THEN message.severity WHEN 'vulnerability' THEN 'NEW' END AS status",

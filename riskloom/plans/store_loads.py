@@ -13,6 +13,7 @@ from riskloom.operators.sizing import broadcast_if_few, broadcast_if_small
 from riskloom.schemas import CHECK, FINDING, URGENT_RISKS, RecordKind
 from riskloom.sources.arrivals import arrival_batches
 from riskloom.sources.tables import read_tables
+from riskloom.storage.buckets import Hashes
 from riskloom.storage.store import Store, Table
 from riskloom.storage.workspace import materialize
 
@@ -29,19 +30,20 @@ CURRENT_REPORTS = Table(
         **FINDING.columns,
     },
     key=("product", "adapter"),
+    buckets=Hashes(("product",)),
 )
 
 
 def load_kind(store: UploadStore, uploads: DataFrame, catalog: DataFrame, kind: RecordKind) -> None:
     """Load the new uploads of all tools that report this kind, and quarantine those of unknown tools.
 
-    The other kind's files are left for its own load, which may use the same store. Findings are filed by their
-    category, so their adapter must be in the catalog. A built-in compliance adapter works without a row there.
+    The other kind's files are left for its own load, which may use the same store. Rows are filed by their
+    category, so even a built-in adapter must be in the catalog.
     """
     adapters = [adapter for adapter in ALL_ADAPTERS if adapter.rules.kind is kind]
     registered_for_other = broadcast_if_small(catalog).where(F.col("plugin_type") != kind.plugin_type)
     uploads = uploads.join(registered_for_other, "adapter", "left_anti")
-    store.load(uploads, Ingest(adapters, catalog, registered_only=kind is FINDING))
+    store.load(uploads, Ingest(adapters, catalog))
 
 
 def findings_store_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -94,7 +96,8 @@ def merge_current_reports(store: Store, uploads: DataFrame, ingest: Ingest) -> N
     """
     report = [*CURRENT_REPORTS.key, "upload_id", "received_at"]
     arrived = ingest.screen(uploads).where(F.col("verdict") == ACCEPTED).selectExpr(*report, "false AS stored")
-    standing = store.read(CURRENT_REPORTS).where("record_no = 0").selectExpr(*report, "true AS stored")
+    standing = store.read(CURRENT_REPORTS, touching=uploads).where("record_no = 0")
+    standing = standing.selectExpr(*report, "true AS stored")
     newest = latest_rows(arrived.union(standing), CURRENT_REPORTS.key, ["received_at", "upload_id", "stored"])
     winners = broadcast_if_few(materialize(newest.where("NOT stored").select("upload_id")))
     rows = ingest.run(uploads.join(winners, "upload_id", "left_semi")).where("table IN ('receipts', 'findings')")

@@ -1,43 +1,63 @@
 """Plain Parquet tables whose writes appear together or not at all.
 
     <root>/commit=7/table=findings/category=VA/adapter=vuln_csv/part-….parquet
+    <root>/commit=7/table=current_findings/bucket=12/part-….parquet
     <root>/commit=7/_PUBLISHED
 
 A run writes into a new commit folder and then creates its marker. Readers skip folders without one, so
-a run that stops halfway leaves nothing visible and can simply be repeated. Nothing is overwritten or
-deleted, which also makes the layout safe on object stores. A store has one writer at a time.
+a run that stops halfway leaves nothing visible and can simply be repeated. Nothing is overwritten, which
+also makes the layout safe on object stores. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.schemas import Columns, ddl, require_columns
+from riskloom.schemas import Columns, SchemaError, ddl, require_columns
+from riskloom.storage.buckets import Hashes, Ranges, configured_buckets
 from riskloom.storage.workspace import new_folder
 
 PUBLISHED = "_PUBLISHED"
 # `_REPLACES=findings.3.1` says that the commit holds all that the table's commits from 3 on did, merged once.
+# With one more number it says so of that bucket only.
 REPLACES = "_REPLACES"
+# `_BUCKETS=current_findings.64` gives the number of hash buckets that the commit's rows were dealt into.
+BUCKETS = "_BUCKETS"
 
-# So many commits of a table are merged into one.
+# So many commits of a table, or of one of its buckets, are merged into one.
 COMPACT_AFTER = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a `key`, a commit's rows for a key replace all earlier rows for that key."""
+    """A stored table, in folders either by the columns of `partition_by` or by `buckets`.
+
+    With a `key`, a commit's rows for a key replace all earlier rows for that key, and a row that meets the condition
+    `removed_if` takes the key out. The buckets of such a table must follow from its key.
+    """
 
     name: str
     columns: Columns
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    buckets: Hashes | Ranges | None = None
+    removed_if: str | None = None
+
+
+class Piece(NamedTuple):
+    """What one commit holds of one bucket, or of a table that has none, and how often those rows were merged."""
+
+    commit: int
+    bucket: int | None = None
+    bucket_count: int = 0
+    merges: int = 0
 
 
 class Store:
@@ -48,15 +68,20 @@ class Store:
         self.root = str(root or new_folder(spark, "store")).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
-    def read(self, table: Table) -> DataFrame:
-        """The published content of a table; before its first write, no rows of its columns."""
-        commits = list(self._live_commits(table))
-        rows = self._scan(table, commits)
-        if table.key and len(commits) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return rows.select(*table.columns)
+    def read(self, table: Table, touching: DataFrame | None = None) -> DataFrame:
+        """The published content of a table; before its first write, no rows of its columns.
+
+        With `touching`, only the buckets in which those rows fall are opened.
+        """
+        pieces = self.pieces(table)
+        if touching is not None and pieces:
+            numbers = touching.select(table.buckets.number(pieces[0].bucket_count)).distinct()
+            touched = {number for (number,) in numbers.collect()}
+            pieces = [piece for piece in pieces if piece.bucket in touched]
+        rows = self.scan(table, pieces)
+        return rows.where(f"({table.removed_if}) IS NOT TRUE") if table.removed_if else rows
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, or upsert them if it has a key, in a commit of their own."""
@@ -66,72 +91,111 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of a table, in a commit of their own."""
         with self.begin() as commit:
-            commit.write(table, rows)
+            commit.write(table, rows, bucket_count=table.buckets and configured_buckets(self.spark))
             commit.supersede(table)
 
     def begin(self) -> Commit:
         """Open a commit. As a context manager it is published unless its block raises."""
-        return Commit(self, max(self._commits_with(""), default=0) + 1)
+        return Commit(self, max(self._entries(""), default=0) + 1)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table's content as one commit, after which its older files are no longer read."""
+        """Rewrite a table as one commit, in the number of buckets now set. Its older files are no longer read."""
         self.replace(table, self.read(table))
 
     def tidy(self, table: Table) -> None:
-        """Merge a table's commits where they have piled up.
+        """Merge commits in the buckets where they have piled up, and leave the other buckets alone.
 
-        Without a key, only the latest commits that were merged equally often are merged again. So a row is
-        rewritten a logarithmic number of times, and a read opens a logarithmic number of folders.
+        Only a bucket's latest commits that were merged equally often are merged again. So a row is rewritten a
+        logarithmic number of times, and a read opens a logarithmic number of folders for each bucket.
         """
-        while len(commits := self._live_commits(table)) >= COMPACT_AFTER:
-            latest = list(commits)[-COMPACT_AFTER:]
-            if table.key:
-                self.compact(table)
-            elif commits[latest[0]] == commits[latest[-1]]:
-                merged = self.begin()
-                merged.write(table, self._scan(table, latest).select(*table.columns))
-                self._mark(merged.number, f"{REPLACES}={table.name}.{latest[0]}.{commits[latest[0]] + 1}")
-                self._mark(merged.number, PUBLISHED)
-            else:
+        while True:
+            latest = (pieces[-COMPACT_AFTER:] for pieces in self._by_bucket(table).values())
+            piles = [pile for pile in latest if len(pile) == COMPACT_AFTER and pile[0].merges == pile[-1].merges]
+            if not piles:
                 return
+            merged = self.begin()
+            merged.write(table, self.scan(table, [piece for pile in piles for piece in pile]))
+            for oldest, *_ in piles:
+                merged.supersede(table, since=oldest)
+            self._mark(merged.number, PUBLISHED)
 
     def published_commits(self) -> list[int]:
-        return sorted(self._commits_with(PUBLISHED))
+        return sorted(self._entries(PUBLISHED))
+
+    def pieces(self, table: Table) -> list[Piece]:
+        """What a table is made of now, each bucket's oldest piece first."""
+        return [piece for pieces in self._by_bucket(table).values() for piece in pieces]
+
+    def scan(self, table: Table, pieces: Sequence[Piece]) -> DataFrame:
+        """The rows in some of a table's pieces; of those with the same key, the latest commit's."""
+        if not pieces:
+            # The limit tells the optimizer that there are no rows, so joins with them fall away.
+            return self.spark.createDataFrame([], ddl(table.columns)).limit(0)
+        folders = {(piece.commit, piece.bucket): self.folder_of(table, piece) for piece in pieces}
+        if table.buckets and table.buckets.for_joins:
+            root, count = self._absolute(self.root), pieces[0].bucket_count
+            folders = {place: root + folder.removeprefix(self.root) for place, folder in folders.items()}
+            rows = table.buckets.scan_for_joins(self.spark, root, table.name, table.columns, count, folders)
+        else:
+            # A table that is written together with others lies in their subfolders, which mean nothing to it.
+            layout = {"basePath": self.root} if table.partition_by or table.key else {"recursiveFileLookup": True}
+            reader = self.spark.read.schema(ddl({**table.columns, "commit": "bigint"})).options(**layout)
+            rows = reader.parquet(*folders.values())
+        if table.key and len(pieces) > len({piece.bucket for piece in pieces}):
+            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("commit"))
+            rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
+        return rows.select(*table.columns)
+
+    def folder_of(self, table: Table, piece: Piece) -> str:
+        bucket = "" if piece.bucket is None else f"/bucket={piece.bucket}"
+        return self._folder(piece.commit, f"table={table.name}{bucket}")
 
     def unused_folders(self, table: Table) -> list[str]:
-        """A table's folders that were compacted or never published, for a retention policy to expire."""
-        unused = self._commits_with(f"table={table.name}") - set(self._live_commits(table))
+        """A table's folders that were merged or never published, for a retention policy to expire."""
         latest = max(self.published_commits(), default=0)
-        return [self._folder(number, f"table={table.name}") for number in sorted(unused) if number < latest]
-
-    def _live_commits(self, table: Table) -> dict[int, int]:
-        """The commits that make up a table, oldest first, each with the number of merges behind it."""
-        folder, replaces = f"table={table.name}", f"{REPLACES}={table.name}."
-        live, first_replaced = {}, math.inf
-        for number, names in sorted(self._entries(f"{{{PUBLISHED},{folder},{REPLACES}=*}}").items(), reverse=True):
-            if {PUBLISHED, folder} <= names:
-                marks = [name.removeprefix(replaces).split(".") for name in names if name.startswith(replaces)]
-                first, merges = map(int, marks[0]) if marks else (number, 0)
-                if number < first_replaced:
-                    live[number] = merges
-                first_replaced = min(first_replaced, first)
-        return dict(reversed(live.items()))
-
-    def _scan(self, table: Table, commits: Sequence[int]) -> DataFrame:
-        schema = ddl({**table.columns, "commit": "bigint"})
-        if not commits:
-            # The limit tells the optimizer that there are no rows, so joins with them fall away.
-            return self.spark.createDataFrame([], schema).limit(0)
-        folders = [self._folder(number, f"table={table.name}") for number in commits]
-        # A table that is written together with others lies in their subfolders, which mean nothing to it.
-        layout = {"basePath": self.root} if table.partition_by or table.key else {"recursiveFileLookup": True}
-        return self.spark.read.schema(schema).options(**layout).parquet(*folders)
+        written = (Piece(n, bucket) for n, held in sorted(self._held(table).items()) if n < latest for bucket in held)
+        used = {self.folder_of(table, piece) for piece in self.pieces(table)}
+        return [folder for piece in written if (folder := self.folder_of(table, piece)) not in used]
+
+    def remove_own_unused(self, table: Table) -> list[str]:
+        """Delete the `unused_folders` that this very object has written, and return the others, which stay."""
+        unused = self.unused_folders(table)
+        own = [folder for folder in unused if re.sub(r"/bucket=-?[0-9]+\Z", "", folder) in self._own_folders]
+        for folder in own:
+            self._files.delete(self._path(folder), True)
+        return [folder for folder in unused if folder not in own]
+
+    def _by_bucket(self, table: Table) -> dict[int | None, list[Piece]]:
+        folder, buckets = f"table={table.name}", defaultdict(list)
+        entries = self._entries(f"{{{PUBLISHED},{folder},{REPLACES}={table.name}.*,{BUCKETS}={table.name}.*}}")
+        commits = sorted(number for number, names in entries.items() if {PUBLISHED, folder} <= names)
+        held = self._held(table) if table.buckets and commits else dict.fromkeys(commits, [None])
+        for number in commits:
+            merges = {}
+            for first, times, *bucket in _numbers_in(entries[number], REPLACES):
+                merges[bucket[0] if bucket else None] = times
+                for replaced in bucket or list(buckets):
+                    buckets[replaced] = [piece for piece in buckets[replaced] if piece.commit < first]
+            counts = [count for (count,) in _numbers_in(entries[number], BUCKETS)]
+            if bool(counts) != bool(table.buckets):
+                raise SchemaError(f"{self._folder(number, folder)} is not laid out in the table's buckets")
+            for bucket in held.get(number, []):
+                buckets[bucket].append(Piece(number, bucket, max(counts, default=0), merges.get(bucket, 0)))
+        return buckets
+
+    def _held(self, table: Table) -> dict[int, list[int | None]]:
+        """By commit, published or not, the buckets of a table that it has a folder for."""
+        if not table.buckets:
+            return dict.fromkeys(self._entries(f"table={table.name}"), [None])
+        folders = self._entries(f"table={table.name}/bucket=*")
+        return {number: sorted(int(name.rpartition("=")[2]) for name in names) for number, names in folders.items()}
 
     def _folder(self, commit: int | str, entry: str) -> str:
         return f"{self.root}/commit={commit}/{entry}"
 
-    def _commits_with(self, entry: str) -> set[int]:
-        return set(self._entries(entry))
+    def _absolute(self, folder: str) -> str:
+        """A catalog would look for a relative path in its warehouse."""
+        return self._files.makeQualified(self._path(folder)).toString()
 
     def _entries(self, pattern: str) -> dict[int, set[str]]:
         """By commit, the names in its folder that fit a glob pattern. The listing crosses from the JVM as one text."""
@@ -139,7 +203,7 @@ class Store:
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         entries = defaultdict(set)
-        for number, name in re.findall(r"/commit=([0-9]+)/?([^/,]*)[,}]", listing):
+        for number, name in re.findall(r"/commit=([0-9]+)/?([^/,]*(?:/bucket=-?[0-9]+)?)[,}]", listing):
             entries[int(number)].add(name)
         return entries
 
@@ -154,16 +218,31 @@ class Commit:
         self.store = store
         self.number = number
         self._tables: list[Table] = []
+        self._bucket_counts: dict[str, int] = {}
 
-    def write(self, table: Table, rows: DataFrame) -> None:
+    def write(self, table: Table, rows: DataFrame, bucket_count: int | None = None, **options: object) -> None:
+        """Write a table's new rows, with these `options` for Parquet. Only buckets that get rows get a folder.
+
+        Another `bucket_count` than the table has is only for a commit that supersedes all of it.
+        """
         require_columns(rows.dtypes, table.columns)
-        if table.partition_by:
-            rows = gather_by(rows, table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(self._folder(f"table={table.name}"))
-        self._tables.append(table)
+        folder, by = self._folder(f"table={table.name}"), table.partition_by
+        if table.buckets and not bucket_count:
+            pieces = self.store.pieces(table)
+            bucket_count = pieces[0].bucket_count if pieces else configured_buckets(self.store.spark)
+        if table.buckets and table.buckets.for_joins:
+            table.buckets.write_for_joins(rows, bucket_count, self.store._absolute(folder), options)
+        else:
+            if table.buckets:
+                rows, by = rows.withColumn("bucket", table.buckets.number(bucket_count)), ("bucket",)
+            (gather_by(rows, by) if by else rows).write.options(**options).partitionBy(*by).parquet(folder)
+        if table.buckets:
+            self._bucket_counts[table.name] = bucket_count
+            self.store._mark(self.number, f"{BUCKETS}={table.name}.{bucket_count}")
+        self._written(table)
 
     def write_together(self, tables: Sequence[Table], rows: DataFrame, gather: bool = True) -> None:
-        """Fill several tables in one pass, each row going to the one that its `table` column names.
+        """Fill several tables without buckets in one pass, each row going to the one that its `table` column names.
 
         This must be the commit's first write. Rows that reach only a few folders need no `gather`.
         """
@@ -178,18 +257,23 @@ class Commit:
         rows = rows.selectExpr("table", *values)
         folders = ["table", *dict.fromkeys(column for table in tables for column in table.partition_by)]
         (gather_by(rows, folders) if gather else rows).write.partitionBy(*folders).parquet(self._folder(""))
-        self._tables += tables
+        self._written(*tables)
+
+    def supersede(self, *tables: Table, since: Piece | None = None) -> None:
+        """Declare that what this commit has written is the tables' whole content.
 
-    def supersede(self, *tables: Table) -> None:
-        """Declare that what this commit has written is the tables' whole content."""
+        With `since`, it takes the place only of that piece and of the later ones of its bucket.
+        """
+        numbers = (since.commit, since.merges + 1, since.bucket) if since else (0, 0)
+        extent = ".".join(str(number) for number in numbers if number is not None)
         for table in tables:
             self.store._files.mkdirs(self.store._path(self._folder(f"table={table.name}")))
-            self.store._mark(self.number, f"{REPLACES}={table.name}.0.0")
+            self.store._mark(self.number, f"{REPLACES}={table.name}.{extent}")
 
     def read(self, table: Table) -> DataFrame:
         """The rows that this commit has written to a table."""
-        is_written = self.store._files.exists(self.store._path(self._folder(f"table={table.name}")))
-        return self.store._scan(table, [self.number] * is_written).select(*table.columns)
+        count, buckets = self._bucket_counts.get(table.name, 0), self.store._held(table).get(self.number, [])
+        return self.store.scan(table, [Piece(self.number, bucket, count) for bucket in buckets])
 
     def publish(self) -> None:
         self.store._mark(self.number, PUBLISHED)
@@ -197,6 +281,10 @@ class Commit:
             for table in self._tables:
                 self.store.tidy(table)
 
+    def _written(self, *tables: Table) -> None:
+        self._tables += tables
+        self.store._own_folders.update(self._folder(f"table={table.name}") for table in tables)
+
     def _folder(self, entry: str) -> str:
         return self.store._folder(self.number, entry)
 
@@ -221,3 +309,8 @@ def stored(spark: SparkSession, root: str | None, table: Table, rows: DataFrame)
     store = Store(spark, root)
     store.replace(table, rows)
     return store.read(table)
+
+
+def _numbers_in(names: set[str], marker: str) -> list[list[int]]:
+    """The numbers that follow the table's name in each marker of this kind."""
+    return [list(map(int, name.split(".")[1:])) for name in names if name.startswith(marker)]

@@ -14,6 +14,7 @@ from riskloom.functions.times import HOUR, SECOND, elapsed, whole_units
 from riskloom.operators.joins import unseen
 from riskloom.plans.bounty import listed_reports, usable_details
 from riskloom.sources.tables import stream_table
+from riskloom.storage.buckets import Ranges
 from riskloom.storage.store import Store, Table
 from riskloom.storage.workspace import materialize
 from riskloom.streaming.runner import start_batches
@@ -27,7 +28,10 @@ FETCHED = {"fetched_at": "timestamp", "week": "bigint"}
 LISTED_REPORTS = Table("listed_reports", {**REPORT, **FETCHED}, partition_by=("week",))
 FETCHED_DETAILS = Table("fetched_details", {"fetch_id": "bigint", "report_key": "string", **FETCHED}, ("week",))
 DETAIL_MATCHES = Table(
-    "detail_matches", {**REPORT, "fetch_id": "bigint", "wait_seconds": "bigint"}, key=("request_id", "item_no")
+    "detail_matches",
+    {**REPORT, "fetch_id": "bigint", "wait_seconds": "bigint", "week": "bigint"},
+    key=("week", "request_id", "item_no"),
+    buckets=Ranges("week", 4),
 )
 
 
@@ -44,7 +48,7 @@ def stream_bounty_detail_join(spark: SparkSession, data_dir: str, store_dir: str
     store = Store(spark, store_dir)
     pages, details = (stream_table(spark, data_dir, name) for name in ("bounty_pages", "bounty_details"))
     start_detail_join(pages, details, store).awaitTermination()
-    return store.read(DETAIL_MATCHES)
+    return store.read(DETAIL_MATCHES).drop("week")
 
 
 def _absorb(store: Store, arrivals: DataFrame) -> None:
@@ -58,7 +62,7 @@ def _absorb(store: Store, arrivals: DataFrame) -> None:
 
     affected = new_reports.union(_with_details(reports, new_details, "left_semi"))
     matches = _with_details(affected, details.union(new_details), "left").select(
-        *REPORT, "fetch_id", whole_units(elapsed("fetched_at", "answered_at"), SECOND).alias("wait_seconds")
+        *REPORT, "fetch_id", whole_units(elapsed("fetched_at", "answered_at"), SECOND).alias("wait_seconds"), "week"
     )
     with store.begin() as commit:
         commit.write(LISTED_REPORTS, new_reports)

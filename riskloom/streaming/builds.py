@@ -13,6 +13,7 @@ from riskloom.operators.joins import lookup
 from riskloom.operators.ordered import first_rows
 from riskloom.plans.packages import BUILD_ORDER, all_entries
 from riskloom.sources.tables import package_report_schema, stream_table
+from riskloom.storage.buckets import Hashes
 from riskloom.storage.store import Store, Table
 from riskloom.streaming.runner import start_batches
 
@@ -30,6 +31,7 @@ BUILD_COMPARISONS = Table(
         "builds": "array<struct<scanned_at:timestamp,report_id:bigint,ids:array<string>>>",
     },
     key=("product", "category"),
+    buckets=Hashes(("product",)),
 )
 
 
@@ -38,7 +40,8 @@ def merge_reports(store: Store, reports: DataFrame) -> None:
     key = list(BUILD_COMPARISONS.key)
     rated = F.filter(all_entries(), lambda entry: is_risk(entry["severity"]) & (entry["vulnerability_id"] != ""))
     arrived = reports.select(*key, *BUILD_ORDER, F.array_distinct(rated["vulnerability_id"]).alias("ids"))
-    affected = lookup(store.read(BUILD_COMPARISONS), reports.select(*key).distinct(), key, "left_semi")
+    nearby = store.read(BUILD_COMPARISONS, touching=reports)
+    affected = lookup(nearby, reports.select(*key).distinct(), key, "left_semi")
     known = affected.select(*key, F.inline("builds"))
     latest = first_rows(arrived.union(known).distinct(), key, [F.desc(name) for name in BUILD_ORDER], 2, "recency")
     builds = F.sort_array(F.collect_list(F.struct(*BUILD_ORDER, "ids")), asc=False)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.plans.compliance import CONTROL_KEY, latest_results
 from riskloom.sources.tables import read_table, stream_table
+from riskloom.storage.buckets import Hashes
 from riskloom.storage.store import Store, Table
 from riskloom.streaming.runner import start_upserts
 
@@ -21,6 +22,7 @@ CONTROL_STATE = Table(
         "last_failed_at": "timestamp",
     },
     key=CONTROL_KEY,
+    buckets=Hashes(("host",)),
 )
 
 

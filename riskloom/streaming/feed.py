@@ -2,6 +2,7 @@
 
 The stream holds no state. One ledger in the store records the lines seen, and a micro-batch reads only the part
 of it that lies in its own range of ids. New lines are parsed once, and update all summaries in the ledger's commit.
+Of those, a micro-batch reads and writes only the buckets of its own weeks or hosts.
 """
 
 from __future__ import annotations
@@ -10,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.times import HOUR, MINUTE, elapsed, period_start
+from riskloom.functions.times import DAY, HOUR, MINUTE, SECOND, elapsed, period_start
 from riskloom.operators.joins import unseen
 from riskloom.plans.feed import conform_messages, open_lines
 from riskloom.sources.arrivals import value_range
 from riskloom.sources.tables import stream_table
+from riskloom.storage.buckets import Hashes, Ranges
 from riskloom.storage.store import Store, Table
 from riskloom.storage.workspace import materialize
 from riskloom.streaming.runner import start_batches
 
 LATE_AFTER = HOUR
 RUN_GAP = 30 * MINUTE
+BUCKET_SECONDS = 28 * DAY // SECOND
 
 SEEN_LINES = Table("seen_lines", {"line_id": "bigint"})
 
@@ -28,6 +31,7 @@ HOURLY_COUNTS = Table(
     "hourly_counts",
     {"hour_start": "timestamp", "risk": "string", "line_count": "bigint", "late_count": "bigint"},
     key=("hour_start", "risk"),
+    buckets=Ranges("hour_start", BUCKET_SECONDS),
 )
 
 CRITICAL_ALERTS = Table(
@@ -42,6 +46,7 @@ CRITICAL_ALERTS = Table(
         "sightings": "bigint",
     },
     key=("host", "port", "name"),
+    buckets=Hashes(("host",)),
 )
 
 AGENT_ACTIVITY = Table(
@@ -55,6 +60,7 @@ AGENT_ACTIVITY = Table(
         "unreadable_count": "bigint",
     },
     key=("agent", "slot"),
+    buckets=Ranges("slot", BUCKET_SECONDS),
 )
 
 
@@ -66,7 +72,7 @@ def start_feed_summaries(lines: DataFrame, store: Store, every: str | None = Non
 def absorb_lines(store: Store, lines: DataFrame) -> None:
     """Add the lines that the ledger does not know to it and to all summaries. A replay changes nothing."""
     seen = store.read(SEEN_LINES).where(value_range(lines, "line_id"))
-    opened = open_lines(unseen(lines.distinct(), seen, ["line_id"]))
+    opened = open_lines(unseen(lines.dropDuplicates(["line_id"]), seen, ["line_id"]))
     known = ["line_id", "agent", "emitted_at", "received_at", "route"]
     new = materialize(conform_messages(opened, known).select(*known, "reason", "risk", *CRITICAL_ALERTS.key))
     findings = new.where("route = 'vulnerability' AND reason IS NULL")
@@ -142,5 +148,6 @@ def _merged(store: Store, table: Table, rows: DataFrame, *aggregates: str) -> Da
     def combined(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*table.key).agg(*map(F.expr, aggregates)).toDF(*table.columns)
 
-    added = combined(rows.toDF(*table.columns))
-    return combined(added.union(store.read(table).join(added, list(table.key), "left_semi")))
+    rows = rows.toDF(*table.columns)
+    added = combined(rows)
+    return combined(added.union(store.read(table, touching=rows).join(added, list(table.key), "left_semi")))
