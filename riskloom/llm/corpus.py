@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import run_slices
+from riskloom.operators.ordered import first_rows
 from riskloom.operators.sizing import broadcast_if_few
 from riskloom.sources.tables import read_table
 from riskloom.storage.workspace import materialize
@@ -19,6 +20,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
 }
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -45,6 +47,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return identified(docs, text_or_empty().alias("text"))
 
 
+def least_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Of rows that share a `key`, the least by their other columns. Unless some do, only the keys are shuffled."""
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
+        return rows
+    repeated = broadcast_if_few(materialize(repeated))
+    least = first_rows(rows.join(repeated, key, "left_semi"), [key], rows.columns, 1, "version").drop("version")
+    return rows.join(repeated, key, "left_anti").union(least)
+
+
 def with_small_batches(rows: DataFrame) -> DataFrame:
     """Bound the bytes of the Arrow batches that Python gets, unless the session's owner has chosen a bound."""
     settings = rows.sparkSession.conf

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.llm.corpus import SCHEMAS
 from tests.helpers import read_rows
 
 SYLLABLES = "ba ko mi ren tal su ve dor li na qui zé ßo pu gha el".split()
@@ -50,6 +52,13 @@ def table_texts(data_dir: str) -> dict[int, str]:
     return {row["doc_id"]: row["text"] or "" for row in read_rows(data_dir, "documents")}
 
 
+def corpus_sql(data_dir: str, query: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.sql(query).fetchall()
+
+
 def plain_words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
