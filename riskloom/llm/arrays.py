@@ -168,10 +168,14 @@ def spaced_words(texts: pa.Array) -> Words:
     return _words(texts, string.whitespace)
 
 
+def ascii_parted_words(texts: pa.Array) -> Words:
+    """Runs of ASCII letters and digits and of anything beyond ASCII, with A-Z lower-cased."""
+    return _words(texts, "".join(sign for sign in map(chr, range(128)) if not sign.isalnum()))
+
+
 def plain_words(texts: pa.Array) -> Words:
     """Lower-cased runs of letters, marks and digits of any script."""
-    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
-    return _words(lowered, "".join(sign for sign in map(chr, range(128)) if not sign.isalnum()))
+    return ascii_parted_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "))
 
 
 def shingles(words: Ragged, size: int, whole_if_short: bool = True) -> Ragged:
