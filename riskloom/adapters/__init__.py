@@ -25,3 +25,7 @@ CHECK_ADAPTERS = (COMPLIANCE_CSV, BENCHMARK_CSV, MAPPED_CHECKS)
 ALL_ADAPTERS = FINDING_ADAPTERS + CHECK_ADAPTERS
 
 BY_NAME = {adapter.name: adapter for adapter in ALL_ADAPTERS if not adapter.from_catalog}
+
+# Exempt from two acceptance checks: tools whose `cve` is a report number, and tools whose `port` is a source line.
+FREE_FORM_IDS = (BOUNTY_CSV.name,)
+SOURCE_LINE_PORTS = (CODE_JSON.name, CODE_CSV.name)

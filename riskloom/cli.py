@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 
 from riskloom import learning, plans, streaming
 from riskloom.adapters import ALL_ADAPTERS, BY_NAME
-from riskloom.ingest.core import Ingest
+from riskloom.ingest.audit import audit_landing_folder
+from riskloom.ingest.in_parts import FileIngest
 from riskloom.ingest.store import QUARANTINE, UploadStore
 from riskloom.plans.bounty_export import export_reports
 from riskloom.session import build_session
-from riskloom.sources.files import files_as_uploads
+from riskloom.sources.files import as_uploads, list_files
 from riskloom.sources.tables import SCHEMAS
+from riskloom.storage.store import Store
 
 ROWS_SHOWN = 20
 
@@ -39,7 +41,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if files were refused or nothing was left to export."""
+    """Run one command. The exit status is 1 if files were refused or not intact, or nothing was left to export."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
@@ -76,10 +78,10 @@ def _load_files(options: argparse.Namespace) -> int:
         raise SystemExit(f"{options.adapter} needs --catalog; the built-in adapters are {', '.join(BY_NAME)}")
     spark = build_session(options.master)
     if options.catalog:
-        ingest = Ingest(ALL_ADAPTERS, spark.read.schema(SCHEMAS["adapters"]).parquet(options.catalog))
+        ingest = FileIngest(ALL_ADAPTERS, spark.read.schema(SCHEMAS["adapters"]).parquet(options.catalog))
     else:
-        ingest = Ingest([BY_NAME[options.adapter]])
-    uploads = files_as_uploads(spark, options.paths, options.adapter, options.product, options.media_type)
+        ingest = FileIngest([BY_NAME[options.adapter]])
+    uploads = as_uploads(list_files(spark, options.paths), options.adapter, options.product, options.media_type)
     store = UploadStore(spark, options.store)
     store.load(uploads, ingest)
 
@@ -91,6 +93,17 @@ def _load_files(options: argparse.Namespace) -> int:
     return 1 if count else 0
 
 
+def _audit_folder(options: argparse.Namespace) -> int:
+    spark = build_session(options.master)
+    verdicts = audit_landing_folder(Store(spark, options.store), options.folder, spark.read.parquet(options.manifest))
+    faulty = verdicts.where("verdict != 'intact'")
+    count = faulty.count()
+    print(f"{verdicts.count() - count} intact, {count} not")
+    for file in faulty.orderBy("relative_path").take(ROWS_SHOWN):
+        print(f"{file.relative_path}: {file.verdict}")
+    return 1 if count else 0
+
+
 def _export_bounty(options: argparse.Namespace) -> int:
     export = export_reports(
         build_session(options.master),
@@ -118,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run_job)
 
     load = commands.add_parser("load", help="load one tool's report files into a store")
-    load.add_argument("paths", nargs="+", help="files, folders or globs")
+    load.add_argument("paths", nargs="+", help="files or folders")
     load.add_argument("--adapter", required=True)
     load.add_argument("--store", required=True)
     load.add_argument("--product", default="", help="what was scanned")
@@ -126,6 +139,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--catalog", help="Parquet table of registered adapters and their header mappings")
     load.set_defaults(command=_load_files)
 
+    audit = commands.add_parser("audit", help="compare a folder tree with its manifest")
+    audit.add_argument("folder")
+    audit.add_argument("--manifest", required=True, help="Parquet table of relative_path, size_bytes and sha256")
+    audit.add_argument("--store", help="folder for the audit table")
+    audit.set_defaults(command=_audit_folder)
+
     export = commands.add_parser("export-bounty", help="write landed bug-bounty reports as CSV")
     export.add_argument("programs", nargs="*", help="program slugs; by default all")
     export.add_argument("--data", required=True, help="folder of landed tables")

@@ -26,6 +26,16 @@ SEVERITY_RISKS = {**CRITICALITY_RISKS, "med": "MEDIUM"}
 # Result words of benchmark audits.
 RESULT_STATUSES = {"Pass": "PASSED", "Fail": "FAILED", "Manual": "WARNING"}
 
+# Status words of tools that are read through a mapping, in lower case.
+STATUS_WORDS = {
+    "pass": "PASSED",
+    "passed": "PASSED",
+    "fail": "FAILED",
+    "failed": "FAILED",
+    "manual": "WARNING",
+    "warning": "WARNING",
+}
+
 # Labels with which tools mark a record as a note rather than a finding.
 INFORMATIONAL_LABELS = ("none", "info", "information", "informational", "note")
 
@@ -68,6 +78,11 @@ def result_status(result: ColumnOrName) -> Column:
     return translate_value(result, RESULT_STATUSES)
 
 
+def word_status(word: ColumnOrName) -> Column:
+    """The status that a word names in any case, or null."""
+    return translate_value(F.lower(word), STATUS_WORDS)
+
+
 def drop_reason(label: Column) -> Column:
     """Why a record with this unusable label is dropped: 'missing', 'informational' or 'invalid'."""
     return (

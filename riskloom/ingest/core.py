@@ -33,9 +33,14 @@ REFUSALS = {
     "broken": "the file is blank or not well-formed",
     "missing_columns": "required columns are missing",
     "unknown_layout": "the document has no layout that the adapter knows",
+    "too_large": "the file is well-formed, but a single record of it exceeds 128 MiB",
 }
 
 
+class RefusedFileError(ValueError):
+    """A strict load met a file that it cannot accept."""
+
+
 class Ingest:
     """The pass for a set of adapters. Each method takes uploads and includes the steps before it.
 
@@ -84,16 +89,16 @@ class Ingest:
         judged = inspected.withColumn("verdict", columns.verdict).withColumn("refusal", columns.refusal)
         if self.only_layout:
             judged = judged.where((F.col("verdict") != ACCEPTED) | (F.col("layout") == self.only_layout))
-        return judged.drop("missing_columns")
+        return judged.drop("missing_columns", "too_large")
 
     def split(self, uploads: DataFrame) -> DataFrame:
         """One row for each file (`record_no` 0) and one for each record of an accepted file.
 
         `raw_fields` reads a record's fields, and `record` holds it whole under the name of its format.
-        Only a refused file keeps its `body`.
+        Only a refused file keeps its `body`. `records_in` is the number of records that the reader found in the file.
         """
         columns = self._columns(uploads)
-        files = self.screen(uploads).withColumns(columns.unpacked)
+        files = self.screen(uploads).withColumns(columns.unpacked).selectExpr("*", "size(records) AS records_in")
         rows = files.selectExpr("*", "posexplode_outer(array_prepend(records, NULL)) AS (record_no, record)")
         return evaluate_once(rows, raw=columns.values).drop("records", "source_headers", *columns.opened)
 
@@ -104,8 +109,8 @@ class Ingest:
         dropped, to 'rejects'. The uploads' own columns are on all rows.
         """
         columns = self._columns(uploads)
-        keep = [*uploads.columns, "category", "handler", "verdict", "refusal", "layout", "record_no", "record"]
-        conformed = columns.conformer.apply(self.split(uploads), keep)
+        keep = [*uploads.columns, "category", "handler", "verdict", "refusal", "layout", "records_in"]
+        conformed = columns.conformer.apply(self.split(uploads), [*keep, "record_no", "record"])
         return conformed.withColumns(columns.destination).drop("handler", "record")
 
     def _columns(self, uploads: DataFrame) -> _PassColumns:
@@ -169,6 +174,7 @@ class _PassColumns:
         return {
             "layout": choose("format", self.formats, lambda form: form.layout()),
             "missing_columns": choose("format", self.formats, lambda form: form.missing_columns()),
+            "too_large": choose("format", self.formats, lambda form: form.too_large()),
         }
 
     @cached_property
@@ -179,6 +185,7 @@ class _PassColumns:
             .when(choose("format", self.formats, lambda form: F.isnull(form.opened)), "broken")
             .when(F.expr("size(missing_columns) > 0"), "missing_columns")
             .when(F.isnull("layout"), "unknown_layout")
+            .when(F.col("too_large"), "too_large")
             .otherwise(ACCEPTED)
         )
 

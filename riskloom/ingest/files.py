@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 from riskloom.adapters.spec import Adapter, CsvReader
 from riskloom.functions.expressions import evaluate_once
 from riskloom.functions.text import null_text, strip
-from riskloom.ingest.core import Ingest
+from riskloom.ingest.in_parts import FileIngest
 from riskloom.operators.conform import Rules, conform
 from riskloom.schemas import SchemaError
 from riskloom.session import apply_job_settings
 from riskloom.sources import json_text
-from riskloom.sources.files import CSV_DIALECT, Paths, files_as_uploads
+from riskloom.sources.files import CSV_DIALECT, Paths, as_uploads, list_files
 
 
 def read_reports(spark: SparkSession, paths: Paths, adapter: Adapter, media_type: str | None = None) -> DataFrame:
-    """The findings or checks in one tool's report files.
+    """The findings or checks in one tool's report files, of any size.
 
     This is the strict way in: a refused file fails the job with its name and the reason, where
     `UploadStore.load` would quarantine it and go on.
     """
     kind = adapter.rules.kind
-    rows = Ingest([adapter]).run(files_as_uploads(spark, paths, adapter.name, media_type=media_type))
+    rows = FileIngest([adapter]).run(as_uploads(list_files(spark, paths), adapter.name, media_type=media_type))
     fail = F.raise_error(F.concat_ws(": ", "file_name", "refusal"))
     wanted = F.when(F.col("table") == "quarantine", fail).otherwise(F.col("table") == kind.table)
     return rows.where(wanted).select(*kind.columns)
@@ -34,8 +34,9 @@ def read_reports(spark: SparkSession, paths: Paths, adapter: Adapter, media_type
 def read_csv_export(spark: SparkSession, paths: Paths, adapter: Adapter, line_end: str | None = None) -> DataFrame:
     """The conformed records, as `conform` gives them, of CSV files that all have the same header.
 
-    The files are streamed rather than held whole, so they may be of any size. Raises `SchemaError` if
-    the header lacks required columns. Without `line_end` it is detected, and CRLF in cells reads as LF.
+    This is for the many small files of a folder that Spark has written, each of which is streamed by one task;
+    `riskloom.ingest.exports` shares a single large file among tasks. Raises `SchemaError` if the header lacks
+    required columns. Without `line_end` it is detected, and CRLF in cells reads as LF.
     """
     reader = next(reader for reader in adapter.readers if isinstance(reader, CsvReader) and reader.headers)
     records = spark.read.csv(paths, multiLine=True, enforceSchema=False, lineSep=line_end, **CSV_DIALECT)

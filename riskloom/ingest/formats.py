@@ -46,6 +46,10 @@ class FileFormat(ABC):
         """The required columns that the file lacks."""
         return F.expr("CAST(array() AS array<string>)")
 
+    def too_large(self) -> Column:
+        """Whether the file has a record that cannot be held."""
+        return F.lit(False)
+
     def carried(self) -> dict[str, Column]:
         """Small facts about a file that are needed to read each of its records."""
         return {}
@@ -112,6 +116,9 @@ class JsonFormat(FileFormat):
     def layout(self) -> Column:
         return F.col(f"{self.opened}.layout")
 
+    def too_large(self) -> Column:
+        return F.expr(f"exists({self.opened}.records, record -> record.node IS NULL)")
+
     def records(self) -> Column:
         return F.col(f"{self.opened}.records")
 
@@ -133,35 +140,29 @@ class XmlFormat(FileFormat):
     name = "xml"
     calls_python = True
 
+    def __init__(self, adapters: Sequence[Adapter]):
+        super().__init__(adapters)
+        self.paths = sorted({path for reader in self.readers.values() for path in chain(*reader.paths.values())})
+
     def open(self, body: Column) -> Column:
-        # All readers state one schema. Spark calls a Python function even inside a CASE, so each gets only its files.
-        paths = list(dict.fromkeys(path for reader in self.readers.values() for path in chain(*reader.paths.values())))
-        return F.coalesce(
-            *(
-                xml_text.records(F.when(F.col("handler") == name, body), reader.tag, paths, self._valid_labels(name))
-                for name, reader in self.readers.items()
-            )
-        )
+        # Spark calls a Python function even inside a CASE, so it is given only the files that it has to read.
+        tag = choose("handler", {name: reader.tag for name, reader in self.readers.items()})
+        return xml_text.records(F.when(F.col("format") == self.name, body), tag, self.paths)
 
     def records(self) -> Column:
         return F.col(self.opened)
 
     def values(self, record: Column) -> Column:
+        def text_at(path: str) -> Column:
+            return F.get(record["texts"], self.paths.index(path))
+
         def first_texts(reader: XmlReader) -> Column:
-            return _as_array(
-                {name: first_filled(*map(record.getField, paths), default="") for name, paths in reader.paths.items()}
-            )
+            return _as_array({name: first_filled(*map(text_at, at), default="") for name, at in reader.paths.items()})
 
         return choose("handler", self.readers, first_texts)
 
     def content(self, record: Column) -> Column:
-        return record.getField(xml_text.WHOLE_ELEMENT)
-
-    def _valid_labels(self, name: str) -> dict[str, tuple[str, ...]]:
-        """The labels, by their path, with which a record is sure to be kept, so that its content is not needed."""
-        rules = self.adapters[name].rules
-        label_paths = self.readers[name].paths.get(rules.kind.label_field, ())
-        return dict.fromkeys(label_paths[:1], rules.kind.labels) if rules.read_label is F.upper else {}
+        return record["markup"]
 
 
 def formats_of(adapters: Sequence[Adapter]) -> dict[str, FileFormat]:

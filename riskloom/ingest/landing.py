@@ -6,33 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.adapters.spec import Adapter
-from riskloom.ingest.core import Ingest
+from riskloom.ingest.core import RefusedFileError
+from riskloom.ingest.in_parts import FileIngest
 from riskloom.ingest.store import CHECKS, FINDINGS, QUARANTINE, REJECTS, UploadStore
-from riskloom.operators.sizing import broadcast_if_few
+from riskloom.operators.ordered import latest_rows
 from riskloom.schemas import URGENT_RISKS
-from riskloom.sources.files import Paths, files_as_uploads, read_files
+from riskloom.sources.files import Paths, as_uploads, list_files
+from riskloom.storage.workspace import materialize
 
-
-class RefusedFileError(ValueError):
-    """A strict load met a file that it cannot accept."""
+LABELS = ("upload_id", "adapter", "product", "media_type")
 
 
 def load_landing_folder(
-    store: UploadStore, folder: Paths, manifest: DataFrame, catalog: DataFrame, strict: bool = False
+    store: UploadStore, folder: str, manifest: DataFrame, catalog: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """Send each new file of a mixed folder to its adapter; return its size, verdict and stored rows.
+    """Send each new file of a folder tree to its adapter; return the size, verdict and stored rows of every file.
 
-    The `manifest` has one row per `file_name`, with its `upload_id`, `adapter`, `product` and `media_type`. A file
-    that it does not list has no adapter. Refused files, empty ones included, are quarantined with their path and
-    the reason. With `strict`, the first of them raises `RefusedFileError` instead, and nothing is stored.
+    The `manifest` gives each file's `relative_path` and its `LABELS`; of rows for one path the greatest `upload_id`
+    counts. A file that it does not list has no adapter. One that it lists in vain is 'absent', and is loaded by the
+    first run that finds it. Refused files, empty ones included, are quarantined with their path and the reason. With
+    `strict`, the first absent or refused file raises `RefusedFileError` instead, and nothing is stored.
     """
-    files = read_files(store.spark, folder).withColumn("file_name", F.substring_index("path", "/", -1))
-    labels = broadcast_if_few(manifest.select("file_name", "upload_id", "adapter", "product", "media_type"))
-    uploads = files.join(labels, "file_name", "left").selectExpr(
-        *("coalesce(upload_id, file_id) AS upload_id", "adapter", "product", "path AS file_name", "media_type"),
-        *("modified_at AS received_at", "body", "size_bytes"),
+    listed = latest_rows(manifest.select("relative_path", *LABELS), ["relative_path"], LABELS)
+    files = list_files(store.spark, folder).join(listed, "relative_path", "full")
+    files = materialize(files.withColumn("upload_id", F.coalesce("upload_id", "file_id")))
+    absent = files.where("path IS NULL").withColumn("verdict", F.lit("absent"))
+    if strict and (missed := absent.orderBy("relative_path").first()):
+        raise RefusedFileError(f"{missed.relative_path}: the file is in the manifest but has not landed")
+
+    uploads = files.where("path IS NOT NULL").selectExpr(
+        *LABELS, "path AS file_name", "modified_at AS received_at", "path", "size_bytes"
     )
-    if commit := store.stage(uploads.drop("size_bytes"), Ingest(catalog=catalog)):
+    if commit := store.stage(uploads, FileIngest(catalog=catalog)):
         if strict and (refused := commit.read(QUARANTINE).select("file_name", "refusal").orderBy("file_name").first()):
             raise RefusedFileError(f"{refused.file_name}: {refused.refusal}")
         commit.publish()
@@ -43,12 +48,16 @@ def load_landing_folder(
     )
     verdicts = store.verdicts().select("upload_id", "verdict")
     judged = uploads.select("upload_id", "adapter", "size_bytes").join(verdicts, "upload_id")
-    return judged.join(stored, "upload_id", "left").fillna(0)
+    judged = judged.union(absent.select(judged.columns))
+    return judged.join(stored, "upload_id", "left").fillna(0, ["stored_findings", "stored_checks"])
 
 
-def load_report_folder(store: UploadStore, folder: Paths, adapter: Adapter, media_type: str | None = None) -> DataFrame:
-    """Load one vulnerability tool's new report files, of any size, and return `file_tallies`."""
-    store.load(files_as_uploads(store.spark, folder, adapter.name, media_type=media_type), Ingest([adapter]))
+def load_report_folder(
+    store: UploadStore, folder: Paths, adapter: Adapter, media_type: str | None = None, suffix: str = ""
+) -> DataFrame:
+    """Load one vulnerability tool's new files of any size whose names end with `suffix`, and return `file_tallies`."""
+    files = list_files(store.spark, folder).where(F.col("path").endswith(suffix))
+    store.load(as_uploads(files, adapter.name, media_type=media_type), FileIngest([adapter]))
     return file_tallies(store)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,13 +68,16 @@ class UploadStore(Store):
         filled = {adapter.rules.kind.table for adapter in ingest.adapters}
         tables = [*(table for table in (FINDINGS, CHECKS) if table.name in filled), REJECTS, RECEIPTS, QUARANTINE]
         commit = self.begin()
-        commit.write_together(tables, rows, gather=len(ingest.adapters) > 1)
+        self._write(commit, tables, rows, gather=len(ingest.adapters) > 1)
         return commit
 
     def verdicts(self) -> DataFrame:
         """The lasting record of handled uploads: one row each, accepted or refused."""
         return self.read(RECEIPTS).union(self.read(QUARANTINE).select(*RECEIPTS.columns))
 
+    def _write(self, commit: Commit, tables: Sequence[Table], rows: DataFrame, gather: bool) -> None:
+        commit.write_together(tables, rows, gather)
+
     def _new(self, uploads: DataFrame) -> DataFrame | None:
         if not self.published_commits():
             return uploads

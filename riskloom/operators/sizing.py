@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.session import rows_per_task
 
 MEGABYTE = 1024**2
+LIGHT_BYTES = 64 * MEGABYTE
 
 
 def fan_out(documents: DataFrame, key: str) -> DataFrame:
@@ -35,5 +36,11 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= rows_per_task(rows.sparkSession) else rows
 
 
+def broadcast_if_light(rows: DataFrame) -> DataFrame:
+    """Weigh rows that hold free text, and mark them for broadcast if they take up to `LIGHT_BYTES`."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(rows) if (size or 0) <= LIGHT_BYTES else rows
+
+
 def _size(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -20,6 +20,33 @@ def malformed_score() -> Column:
     return ~matches("vpr_score", f"({SCORE_PATTERN})?")
 
 
+def finding_violations(free_form_id: Column | bool, port_is_line: Column | bool) -> dict[str, Column]:
+    """By rule, the condition under which a finding breaks it."""
+    return {
+        "null_rows": _any_null(FINDING.columns),
+        "bad_risk": _outside("risk", RISKS),
+        "bad_cve": malformed_cve() & ~F.lit(free_form_id),
+        "bad_port": _impossible_port() & ~F.lit(port_is_line),
+        "raw_newlines": _has_line_feed(),
+        "bad_score": malformed_score(),
+    }
+
+
+def check_violations() -> dict[str, Column]:
+    return {
+        "null_rows": _any_null(name for name in CHECK.columns if name != "risk"),
+        "bad_status": _outside("status", STATUSES),
+        "bad_risk": F.isnotnull("risk") & _outside("risk", CHECK_RISKS),
+        "bad_port": _impossible_port(),
+        "raw_newlines": _has_line_feed(),
+    }
+
+
+def broken_rules(violations: Mapping[str, Column]) -> Column:
+    """The names of the rules that a row breaks."""
+    return F.array_compact(F.array(*(F.when(violated, name) for name, violated in violations.items())))
+
+
 def validate_findings(
     findings: DataFrame,
     by: Sequence[str] = (),
@@ -32,32 +59,17 @@ def validate_findings(
     exempt rows whose `cve` is a report number, and rows whose `port` is a source line.
     """
     require_columns(findings.drop(*by).dtypes, FINDING.columns)
-    violations = {
-        "null_rows": _any_null(FINDING.columns),
-        "bad_risk": _outside("risk", RISKS),
-        "bad_cve": malformed_cve() & ~F.lit(free_form_id),
-        "bad_port": _impossible_port() & ~F.lit(port_is_line),
-        "raw_newlines": _has_line_feed(),
-        "bad_score": malformed_score(),
-    }
-    return _report(findings, by, violations, {})
+    return _report(findings, by, finding_violations(free_form_id, port_is_line), {})
 
 
 def validate_checks(checks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Like `validate_findings` for checks. `nonzero_ports` and `statuses` inform but fail nothing."""
     require_columns(checks.drop(*by).dtypes, CHECK.columns)
-    violations = {
-        "null_rows": _any_null(name for name in CHECK.columns if name != "risk"),
-        "bad_status": _outside("status", STATUSES),
-        "bad_risk": F.isnotnull("risk") & _outside("risk", CHECK_RISKS),
-        "bad_port": _impossible_port(),
-        "raw_newlines": _has_line_feed(),
-    }
     notes = {
         "nonzero_ports": F.expr("count_if(port != 0)"),
         "statuses": F.array_join(F.sort_array(F.collect_set("status")), ","),
     }
-    return _report(checks, by, violations, notes)
+    return _report(checks, by, check_violations(), notes)
 
 
 def _report(

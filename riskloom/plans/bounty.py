@@ -54,23 +54,24 @@ def listed_reports(pages: DataFrame) -> DataFrame:
     )
 
 
+def report_fields(report: str, paths: Mapping[str, Sequence[str]], prefix: str = "") -> dict[str, Column]:
+    """For each name in `paths`, the first non-empty of those fields of a summary or a detail, else ''."""
+    return {
+        prefix + name: first_filled(*(f"{report}.{path}" for path in choices), default="")
+        for name, choices in paths.items()
+    }
+
+
 def described_reports(pages: DataFrame, details: DataFrame | None, paths: Mapping[str, Sequence[str]]) -> DataFrame:
     """The listed reports with, for each name in `paths`, the first non-empty of those fields, else ''.
 
     Fields come from a report's latest usable detail, which replaces the summary whole: what it lacks is
     not filled in. A report without one is described by its summary, and its `fetch_id` is null.
     """
-
-    def fields(report: str, prefix: str = "") -> dict[str, Column]:
-        return {
-            prefix + name: first_filled(*(f"{report}.{path}" for path in choices), default="")
-            for name, choices in paths.items()
-        }
-
-    reports = listed_reports(pages).withColumns(fields("summary")).drop("summary")
+    reports = listed_reports(pages).withColumns(report_fields("summary", paths)).drop("summary")
     if details is None:
         return reports.withColumn("fetch_id", F.lit(None).cast("bigint"))
-    fetched = usable_details(details).withColumns(fields("answer", "detail_")).drop("answer", "fetched_at")
+    fetched = usable_details(details).withColumns(report_fields("answer", paths, "detail_")).drop("answer", "fetched_at")
     paired = lookup(reports, latest_rows(fetched, ["report_key"], ["fetch_id"]), ["report_key"], "left")
     chosen = {name: F.expr(f"nvl2(fetch_id, detail_{name}, {name})") for name in paths}
     return paired.withColumns(chosen).select(*reports.columns, "fetch_id")

@@ -66,12 +66,17 @@ class Export:
 
 
 def triage_reports(pages: DataFrame, details: DataFrame | None, only_pending: bool) -> DataFrame:
-    """Every listed report in the export's columns, with `from_detail` and one of `OUTCOMES`.
+    """Every listed report in the export's columns, with `from_detail` and one of `OUTCOMES`."""
+    reports = with_export_columns(described_reports(pages, details, REPORT_PATHS), only_pending)
+    return reports.select("program_slug", *CSV_HEADERS, "from_detail", "report_key", "scope", "outcome")
+
+
+def with_export_columns(reports: DataFrame, only_pending: bool) -> DataFrame:
+    """Derive the export's columns, `from_detail` and the `outcome` from a `fetch_id` and the `REPORT_PATHS`.
 
     `only_pending` skips all reports but those whose detail says they are accepted and await the
     verification of their fix.
     """
-    reports = described_reports(pages, details, REPORT_PATHS)
     pending = F.expr("fetch_id IS NOT NULL AND lower(state) = 'accepted' AND verification = 'PENDING'")
     risk = criticality_risk("criticality")
     outcome = (
@@ -79,7 +84,7 @@ def triage_reports(pages: DataFrame, details: DataFrame | None, only_pending: bo
         .when(F.isnull(risk), "skipped_criticality")
         .otherwise("exported")
     )
-    reports = reports.withColumns(
+    return reports.withColumns(
         {
             "risk": risk,
             "host": scope_host("scope"),
@@ -92,7 +97,6 @@ def triage_reports(pages: DataFrame, details: DataFrame | None, only_pending: bo
             "outcome": outcome,
         }
     )
-    return reports.select("program_slug", *CSV_HEADERS, "from_detail", "report_key", "scope", "outcome")
 
 
 def funnel(triaged: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -73,6 +73,30 @@ SELECT coalesce(nullif(cve, ''), 'UNKNOWN') AS cve, risk, coalesce(nullif(host,
 FROM ({PENDING_EXPORT})
 """
 
+# Every report's state is worked out afresh for each day on which anything was fetched for it.
+EXPORT_CHANGES = f"""
+WITH reports AS (
+    SELECT program_slug, report_key, min(timezone('UTC', fetched_at)::DATE) AS listed_on FROM {LISTED} GROUP BY ALL
+), fetched AS (
+    SELECT report_key, fetch_id, answer, timezone('UTC', fetched_at)::DATE AS fetched_on FROM {DETAILS}
+), days AS (
+    SELECT DISTINCT program_slug, report_key, greatest(listed_on, fetched_on) AS change_date
+    FROM reports JOIN fetched USING (report_key)
+), latest AS (
+    SELECT program_slug, report_key, change_date, max(fetch_id) AS fetch_id, arg_max(answer, fetch_id) AS source
+    FROM days JOIN fetched USING (report_key) WHERE fetched_on <= change_date GROUP BY ALL
+), states AS (
+    SELECT *, if(pending AND risk IS NOT NULL, [risk, host, name, cve, description, solution], NULL) AS state
+    FROM (SELECT report_key, change_date, fetch_id, {_PENDING} AS pending, {_EXPORT_COLUMNS} FROM latest)
+), steps AS (
+    SELECT *, lag(state) OVER (PARTITION BY program_slug, report_key ORDER BY change_date) AS earlier FROM states
+)
+SELECT program_slug, report_key, change_date,
+    CASE WHEN earlier IS NULL THEN 'entered' WHEN state IS NULL THEN 'left' ELSE 'updated' END AS change, fetch_id,
+    coalesce(state, earlier)[1] AS risk, coalesce(state, earlier)[2] AS host, coalesce(state, earlier)[3] AS name
+FROM steps WHERE state IS DISTINCT FROM earlier
+"""
+
 EXPORT_FUNNEL = f"""
 SELECT program_slug, count(*) AS listed, count(*) FILTER (pending AND risk IS NOT NULL) AS exported,
     count(*) FILTER (NOT pending) AS skipped_status, count(*) FILTER (pending AND risk IS NULL) AS skipped_criticality,

@@ -22,6 +22,7 @@ from riskloom.schemas import FINDING, UNRATED_RISK
 from riskloom.session import rows_per_task
 from riskloom.sources.arrivals import arrival_batches, id_batches, value_range
 from riskloom.sources.tables import read_table, read_tables
+from riskloom.storage.clustering import Clustered
 from riskloom.storage.store import Store, Table, stored
 
 RECORD_KEY = {"scan_id": "bigint", "record_no": "bigint"}
@@ -45,6 +46,11 @@ class ScanHistory:
         columns = {**RECORD_KEY, "site": "string", "scan_date": "date", **self.adapter.rules.kind.columns}
         return Table(self.name, columns, partition_by=("scan_date",))
 
+    @property
+    def by_host(self) -> Clustered:
+        """The history as a whole: loads by scan day, which a compaction moves into files that are sorted by host."""
+        return Clustered(self.table, ("host", *RECORD_KEY))
+
     @property
     def rejects(self) -> Table:
         """Records dropped for their label."""
@@ -55,6 +61,9 @@ class ScanHistory:
         """Records whose scan is not known; they are loaded if it turns up."""
         return Table(f"{self.name}_unmatched", {**RECORD_KEY, "reason": "string", "content": "string"})
 
+    def read(self, store: Store) -> DataFrame:
+        return self.by_host.read(store)
+
     def load(self, store: Store, records: DataFrame, scans: DataFrame) -> None:
         """Add the records of these scans that the store does not hold yet, each under its scan's day.
 
@@ -69,7 +78,7 @@ class ScanHistory:
         """The conformed records of one lot of scans that are not stored yet, each once and ordered by day."""
         nearby, scans = value_range(lot, "scan_id"), F.broadcast(lot)
         days = scans.select("scan_id", "site", utc_date("scanned_at").alias("scan_date"))
-        held = store.read(self.table).select(*RECORD_KEY).union(store.read(self.rejects).select(*RECORD_KEY))
+        held = self.read(store).select(*RECORD_KEY).union(store.read(self.rejects).select(*RECORD_KEY))
         # Stored keys travel with the records and sort before their copies, which drops those without a join.
         rivals = records.withColumn("is_new", F.lit(True)).unionByName(held, allowMissingColumns=True)
         place = ["scan_date", *RECORD_KEY]
@@ -116,7 +125,7 @@ def scheduled_scan_load(
     for batch in arrival_batches(scans, batches):
         FINDING_HISTORY.load(store, records, batch)
     FINDING_HISTORY.set_aside_unmatched(store, records, scans)
-    return store.read(FINDING_HISTORY.table)
+    return FINDING_HISTORY.read(store)
 
 
 def scheduled_audit_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -125,7 +134,7 @@ def scheduled_audit_load(spark: SparkSession, data_dir: str, store_dir: str | No
     store = Store(spark, store_dir)
     CHECK_HISTORY.load(store, records, scans)
     CHECK_HISTORY.set_aside_unmatched(store, records, scans)
-    return store.read(CHECK_HISTORY.table)
+    return CHECK_HISTORY.read(store)
 
 
 def conform_web_records(records: DataFrame) -> DataFrame:

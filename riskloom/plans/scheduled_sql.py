@@ -7,6 +7,13 @@ SELECT scan_id, record_no, site, scanned_at::DATE AS scan_date, {sql.NETWORK_FIN
 FROM {sql.RATED_RECORDS} JOIN {sql.SCANS} USING (scan_id)
 """
 
+HOST_TOTALS = f"""
+SELECT host, count(*) AS row_count, count(*) FILTER (risk IN ('CRITICAL', 'HIGH')) AS urgent_count,
+    count(DISTINCT scan_id) AS scan_count, min(scan_date) AS first_date, max(scan_date) AS last_date,
+    sum(length(description) + length(remediation) + length(evidence))::BIGINT AS text_chars
+FROM ({FINDING_HISTORY}) GROUP BY host
+"""
+
 _VALUE = rf"(?s)Actual Value:{sql.WHITE_SPACE}*\n(.*)"
 _AFTER_TWO_LINES = sql.captured("description", r"(?s)^[^\n]*\n[^\n]*\n(.*)")
 _EXPLANATION = f"regexp_replace({_AFTER_TWO_LINES}, '{_VALUE}', '')"

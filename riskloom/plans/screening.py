@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.adapters import BOUNTY_CSV, CHECK_ADAPTERS, CODE_CSV, CODE_JSON, FINDING_ADAPTERS
+from riskloom.adapters import CHECK_ADAPTERS, FINDING_ADAPTERS, FREE_FORM_IDS, SOURCE_LINE_PORTS
 from riskloom.ingest.core import ACCEPTED, Ingest
 from riskloom.ingest.store import QUARANTINE, REJECTS
 from riskloom.operators.joins import lookup
@@ -96,8 +96,8 @@ def findings_contract_validation(spark: SparkSession, data_dir: str) -> DataFram
     return validate_findings(
         findings.select("adapter", *FINDING.columns),
         by=["adapter"],
-        free_form_id=F.col("adapter") == BOUNTY_CSV.name,
-        port_is_line=F.col("adapter").isin(CODE_JSON.name, CODE_CSV.name),
+        free_form_id=F.col("adapter").isin(*FREE_FORM_IDS),
+        port_is_line=F.col("adapter").isin(*SOURCE_LINE_PORTS),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.adapters import ALL_ADAPTERS, FINDING_ADAPTERS
 from riskloom.ingest.core import ACCEPTED, Ingest
 from riskloom.ingest.store import CHECKS, FINDINGS, UploadStore
+from riskloom.ingest.validated import ValidatedStore
 from riskloom.operators.ordered import latest_rows
 from riskloom.operators.sizing import broadcast_if_few, broadcast_if_small
 from riskloom.schemas import CHECK, FINDING, URGENT_RISKS, RecordKind
@@ -88,6 +89,25 @@ def store_incremental_load(
     return upload_tallies(restarted)
 
 
+def validated_store_publish(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Publish only the uploads whose rows all pass the acceptance checks, and return each upload's outcome.
+
+    As a recovery drill, the last run is abandoned between writing and publishing, and is then started again.
+    """
+    uploads, catalog = read_tables(spark, data_dir, "uploads", "adapters")
+    store, ingest = ValidatedStore(spark, store_dir), Ingest(catalog=catalog)
+    *earlier, last = arrival_batches(uploads, batches)
+    for batch in earlier:
+        store.load(batch, ingest)
+    store.stage(last, ingest)
+
+    restarted = ValidatedStore(spark, store.root)
+    restarted.load(last, ingest)
+    return restarted.outcomes()
+
+
 def merge_current_reports(store: Store, uploads: DataFrame, ingest: Ingest) -> None:
     """Let the newest accepted upload of each product and tool replace the stored report, if it is newer.
 

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.riskloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
+PART_BYTES = "spark.riskloom.partBytes"
+DEFAULT_PART_BYTES = 4 * 1024**2
 
 JOB_SETTINGS = {
     # Split a hot join key even where that costs the following aggregation a shuffle.
@@ -54,3 +56,8 @@ def apply_job_settings(spark: SparkSession) -> SparkSession:
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that an operator may hand to one task before it splits the group."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def part_bytes(spark: SparkSession) -> int:
+    """The size of the parts in which a larger CSV or JSON file is read."""
+    return int(spark.conf.get(PART_BYTES, str(DEFAULT_PART_BYTES)))

@@ -10,6 +10,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.times import DAY, period_start
+
 # From after the first number up to and including the second; None leaves that side open.
 Bounds = tuple[int | None, int | None]
 
@@ -31,6 +33,12 @@ def arrived_within(after: int | None, until: int | None) -> Column:
     return _within(F.col("received_at"), (after, until), lambda micros: F.timestamp_micros(F.lit(micros)))
 
 
+def day_periods(rows: DataFrame, column: str, count: int) -> list[Column]:
+    """Conditions for `count` consecutive stretches of whole UTC days, which hold about equally many of the rows."""
+    day_ends = _equal_parts(rows, F.unix_micros(period_start(column, DAY)) + (DAY - 1), count)
+    return [_within(F.col(column), bounds, lambda micros: F.timestamp_micros(F.lit(micros))) for bounds in day_ends]
+
+
 def id_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """Like `arrival_batches`, by the ids in `column`."""
     return [rows.where(_within(F.col(column), bounds, F.lit)) for bounds in _equal_parts(rows, F.col(column), count)]

@@ -20,12 +20,23 @@ _CELL = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 # What may precede a record: a byte-order mark and blank lines, provided that something follows.
 _NO_DATA = r"(?:\A\x{FEFF})?+(?U:[^\S\n]*+\n)*+(?!(?U)\s*+\z)"
 _RECORD = rf"{_NO_DATA}({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+# The same in a stretch of a file, where the end of the text may come before the closing quote.
+_OPEN_RECORD = _RECORD.replace(_QUOTED, r'(?:"(?:[^"]++|"")*+"?+)?+')
 
 
 def is_broken(body: ColumnOrName) -> Column:
     """Whether a file is missing, blank or cut off inside quotes, which leaves an odd number of them."""
-    quotes = F.octet_length(body) - F.octet_length(replace_all(body, '"', ""))
-    return F.isnull(body) | F.regexp_like(body, F.lit(r"(?U)\A\x{FEFF}?\s*+\z")) | (quotes % 2 == 1)
+    return F.isnull(body) | F.regexp_like(body, F.lit(r"(?U)\A\x{FEFF}?\s*+\z")) | (quote_count(body) % 2 == 1)
+
+
+def quote_count(text: ColumnOrName) -> Column:
+    return F.octet_length(text) - F.octet_length(replace_all(text, '"', ""))
+
+
+def with_paired_quotes(part: ColumnOrName) -> Column:
+    """Quotes inside unquoted cells can leave a part of a sound file with an odd number. A surplus header adds one."""
+    evened = F.regexp_replace(part, rf"\A{_NO_DATA}{_CELL}(?:,{_CELL})*+", '$0,_"')
+    return F.coalesce(F.when(quote_count(part) % 2 == 1, evened), part)
 
 
 def lines(body: ColumnOrName) -> Column:
@@ -33,6 +44,11 @@ def lines(body: ColumnOrName) -> Column:
     return F.regexp_extract_all(body, F.lit(rf"\G{_RECORD}"))
 
 
+def open_lines(stretch: ColumnOrName) -> Column:
+    """`lines` of a stretch that may stop inside a quoted cell. Only then does the last one end with a line feed."""
+    return F.regexp_extract_all(stretch, F.lit(rf"\G{_OPEN_RECORD}"))
+
+
 def cells(record: ColumnOrName) -> Column:
     """The values of one record. An empty cell is null whether it is quoted or not."""
     return F.transform(_written_cells(record), _cell_value)
@@ -49,7 +65,11 @@ def cells_at(record: ColumnOrName, places: ColumnOrName) -> Column:
 
 def header(body: ColumnOrName) -> Column:
     """The column names as written, '' for an empty one."""
-    return F.transform(cells(F.regexp_extract(body, rf"\A{_RECORD}", 1)), or_empty)
+    return F.transform(cells(header_line(body)), or_empty)
+
+
+def header_line(body: ColumnOrName) -> Column:
+    return F.regexp_extract(body, rf"\A{_RECORD}", 1)
 
 
 def _written_cells(record: ColumnOrName) -> Column:

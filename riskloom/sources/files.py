@@ -1,16 +1,21 @@
-"""Report files in any file system that Spark can read."""
+"""Report files as rows: found, read and digested by the executors. No list of paths reaches the driver."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import UTC, datetime
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskloom.functions.text import translate_value
-from riskloom.session import apply_job_settings
+from riskloom.session import apply_job_settings, part_bytes
+from riskloom.sources.file_access import entries, read_range, sha256
+from riskloom.storage.workspace import materialize
 
 MEDIA_TYPES = {"csv": "text/csv", "json": "application/json", "xml": "application/xml"}
 
@@ -24,65 +29,125 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Asking the file system about so many files, one by one, is quicker than a job.
-FEW_FILES = 20
+# A task reads about so much, with this much counted for opening a file, and hands it on in batches of this size.
+TASK_BYTES = 128 * 1024**2
+OPEN_BYTES = 64 * 1024
+BATCH_BYTES = 4 * 1024**2
 
 Paths = str | Sequence[str]
 
 
-def read_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """`path`, `size_bytes`, `modified_at`, a `file_id` hashed from these, and `body` of each file under `paths`.
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """`path`, `relative_path`, `size_bytes`, `modified_at` and `file_id` of each file at or below `paths`.
 
-    A file that is empty or not UTF-8 has a null body.
+    Empty files and names that start with `_` or `.` are included, and no character in a path is a wildcard. One job
+    lists all folders of a level side by side. The id is a hash of path, size and time, so a changed file is a new one.
     """
-    scan = apply_job_settings(spark).read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    empty = _empty_files(scan)
-    files = scan.union(spark.createDataFrame(empty, scan.schema)) if empty else scan
+    roots = [qualified(spark, path) for path in ([paths] if isinstance(paths, str) else paths)]
+    folders = apply_job_settings(spark).createDataFrame(pa.table({"folder": roots, "prefix": [""] * len(roots)}))
+    columns = "path string, name string, is_folder boolean, size_bytes bigint, modified bigint"
+    levels = []
+    while True:
+        found = map_files(folders, ["folder"], entries, columns).withColumn("relative_path", F.concat("prefix", "name"))
+        level = materialize(found.drop("folder", "prefix", "name"))
+        levels.append(level.where("NOT is_folder"))
+        folders = level.where("is_folder").selectExpr("path AS folder", "relative_path || '/' AS prefix")
+        if folders.isEmpty():
+            break
+        folders = spread(folders, F.lit(0))
+    files = reduce(DataFrame.union, levels).withColumn("modified_at", F.timestamp_millis("modified"))
     return files.selectExpr(
-        "path",
-        "length AS size_bytes",
-        "modificationTime AS modified_at",
-        "xxhash64(path, length, modificationTime) AS file_id",
-        "try_validate_utf8(string(content)) AS body",
+        "path", "relative_path", "size_bytes", "modified_at", "xxhash64(path, size_bytes, modified_at) AS file_id"
     )
 
 
-def files_as_uploads(
-    spark: SparkSession, paths: Paths, adapter: str, product: str = "", media_type: str | None = None
-) -> DataFrame:
-    """One `uploads` row for each file under `paths`. Without `media_type`, the extension decides.
+def as_uploads(files: DataFrame, adapter: str, product: str = "", media_type: str | None = None) -> DataFrame:
+    """Listed files as `uploads` with `path` and `size_bytes` for a body. Without `media_type`, the extension decides.
 
-    The id is the file's `file_id`, so loading a folder again adds only what changed. A file that is empty
-    or not UTF-8 is refused as broken.
+    The id is the file's `file_id`, so loading a folder again adds only what changed.
     """
     by_extension = translate_value(F.lower(F.substring_index("path", ".", -1)), MEDIA_TYPES)
-    return read_files(spark, paths).select(
+    return files.select(
         F.col("file_id").alias("upload_id"),
         F.lit(adapter).alias("adapter"),
         F.lit(product).alias("product"),
         F.col("path").alias("file_name"),
         (F.lit(media_type) if media_type else by_extension).alias("media_type"),
         F.col("modified_at").alias("received_at"),
-        "body",
+        *("path", "size_bytes"),
     )
 
 
-def _empty_files(scan: DataFrame) -> list[tuple]:
-    """The rows that a scan lacks. Spark lists files of zero bytes, but reads none of them."""
-    spark, uris = scan.sparkSession, scan.inputFiles()
-    if len(uris) > FEW_FILES:
-        listed = spark.createDataFrame(pa.table({"uri": uris}))
-        listed = listed.select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/").alias("uri"))
-        unread = listed.join(scan.selectExpr("_metadata.file_path AS uri"), "uri", "left_anti")
-        # These are some of the paths that the scan's own listing holds in this process already.
-        uris = [row.uri for row in unread.collect()]
-
-    def status_of(uri: str):
-        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-        return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
-
-    return [
-        (status.getPath().toString(), datetime.fromtimestamp(status.getModificationTime() / 1000, UTC), 0, None)
-        for status in map(status_of, uris)
-        if status.getLen() == 0
-    ]
+def files_as_uploads(
+    spark: SparkSession, paths: Paths, adapter: str, product: str = "", media_type: str | None = None
+) -> DataFrame:
+    """`as_uploads` with each file's whole `body`, which is null if the file is not UTF-8."""
+    uploads = as_uploads(list_files(spark, paths), adapter, product, media_type)
+    whole = read_ranges(uploads.withColumns({"start": F.lit(0), "stop": F.col("size_bytes")}))
+    return whole.withColumnRenamed("text", "body").drop("path", "size_bytes", "start", "stop")
+
+
+def read_ranges(ranges: DataFrame) -> DataFrame:
+    """Add the `text` of each `path` from byte `start` up to `stop`; null if that is not UTF-8.
+
+    The rows are dealt to their tasks before they are read, so no content is shuffled.
+    """
+    dealt = spread(ranges, F.col("stop") - F.col("start"))
+    return as_text(map_files(dealt, ["path", "start", "stop"], lambda *span: [(read_range(*span),)], "text binary"))
+
+
+def with_sha256(files: DataFrame) -> DataFrame:
+    """Add each listed file's `sha256` in hexadecimal. A file streams through its task and is never held."""
+    return map_files(spread(files, F.col("size_bytes")), ["path"], lambda path: [(sha256(path),)], "sha256 string")
+
+
+def map_blocks(files: DataFrame, produce: Callable[[str, int, int], Iterable[tuple]], columns: str) -> DataFrame:
+    """Cut each file into ranges of `part_bytes`, and add the `columns` that `produce(path, start, stop)` gives."""
+    size = part_bytes(files.sparkSession)
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(size)))
+    ranges = files.withColumn("start", starts).withColumn("stop", F.least(F.col("start") + size, "size_bytes"))
+    dealt = spread(ranges, F.col("stop") - F.col("start"))
+    return map_files(dealt, ["path", "start", "stop"], produce, columns).drop("start", "stop")
+
+
+def map_files(rows: DataFrame, arguments: Sequence[str], produce: Callable[..., Iterable], columns: str) -> DataFrame:
+    """Each row once for every tuple of further `columns` that `produce` gives for its `arguments`."""
+    added = StructType.fromDDL(columns)
+    result_type = pa.struct(to_arrow_schema(added))
+
+    def extended(batch: pa.RecordBatch, places: list[int], results: list[tuple]) -> pa.RecordBatch:
+        arrays = [*batch.take(places).columns, *pa.array(results, result_type).flatten()]
+        return pa.record_batch(arrays, [*batch.schema.names, *added.names])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, results, size = [], [], 0
+            for place, values in enumerate(zip(*(batch[name].to_pylist() for name in arguments))):
+                for result in produce(*values):
+                    places.append(place)
+                    results.append(result)
+                    size += sum(len(value) for value in result if isinstance(value, bytes | str))
+                    if size >= BATCH_BYTES:
+                        yield extended(batch, places, results)
+                        places, results, size = [], [], 0
+            if results:
+                yield extended(batch, places, results)
+
+    return rows.mapInArrow(run, StructType([*rows.schema, *added]).toNullable())
+
+
+def as_text(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", F.expr("try_validate_utf8(string(text))"))
+
+
+def spread(rows: DataFrame, size: Column) -> DataFrame:
+    """Deal narrow rows to as many tasks as the bytes that they stand for call for, and at least to all cores."""
+    count, total = rows.agg(F.count("*"), F.sum(size + OPEN_BYTES)).first()
+    tasks = max(math.ceil((total or 0) / TASK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(max(min(tasks, count), 1))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and the authority under which Spark would look for it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()

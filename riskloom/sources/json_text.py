@@ -3,13 +3,17 @@
 Records are parsed to VARIANT: its paths are case-sensitive, it tells a null key from an absent one,
 and a field of an unexpected type spoils only itself. A VARIANT holds 128 MiB at most, so the levels
 above a report's records are read with a stated schema instead, which also skips all unread keys.
+
+Whether a text is broken never depends on its size, its depth or the length of its keys and strings. A text that the
+quick reading refuses is read again, `tamed` and level by level, and only that reading can call it broken.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Literal
+from itertools import chain
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,15 +22,34 @@ from riskloom.functions.expressions import with_value
 from riskloom.functions.text import ColumnOrName, first_filled, null_text
 
 WHITE_SPACE = " \t\r\n"
-STRING_REST = r'((?:[^"\\]++|\\.)*+")'
-
-# Strict JSON with no limit on lengths. VARIANTs are built recursively, so deeper nesting would overflow the stack.
+_STRING_END = r'(?:[^"\\]++|\\.)*+"'
+_WELL_FORMED_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+
+# VARIANTs are built recursively, so deeper nesting would overflow the stack.
+VARIANT_DEPTH = 3000
+# A `tamed` text has no deeper values and no longer keys.
+TAMED_DEPTH = 900
+TAMED_KEY_CHARS = 20_000
+
+# The text up to the next key that is too long, and that key. Strings are passed over whole.
+_NEXT_LONG_KEY = (
+    rf'\G((?:[^"]++|"{_STRING_END}(?!\s*+:)|"(?:[^"\\]|\\.){{0,{TAMED_KEY_CHARS}}}+")*+){_WELL_FORMED_STRING}'
+)
+_THROUGH_NEXT_BRACKET = rf'\G(?:[^"\[\]{{}}]++|"{_STRING_END})*+.'
+# The text up to the next number that is a value, and that number.
+_NEXT_NUMBER = (
+    rf'(?s)\G((?:"{_STRING_END}|[^"0-9-]++)*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,\]}])"
+)
+
+# Strict JSON with no limit on lengths.
+UNLIMITED = str(2**31 - 1)
 PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": str(2**31 - 1),
-    "maxNestingDepth": "3000",
+    "maxStringLen": UNLIMITED,
+    "maxNumLen": UNLIMITED,
+    "maxNestingDepth": str(VARIANT_DEPTH),
     "columnNameOfCorruptRecord": "fault",
 }
 
@@ -51,6 +74,11 @@ class Records:
             return f"array<struct<`{self.inherit}` variant, `{self.inner}` array<variant>>>"
         return "array<variant>"
 
+    @property
+    def sealed_form(self) -> str:
+        """A value of `schema` with a place for a seal."""
+        return f'[{{"{self.inherit}":%s}}]' if self.inner else "[%s]"
+
     def flattened(self, elements: Column) -> Column:
         """From a value of `schema`: each record as its `node` and the text that it inherits from its `parent`."""
         if not self.inner:
@@ -59,47 +87,83 @@ class Records:
         return F.flatten(F.array_compact(groups))
 
 
+class Section(NamedTuple):
+    """What a document has of one layout. Its `elements` are a value of the layout's schema, or null."""
+
+    fits: Column
+    has_key: Column
+    elements: Column
+
+
 def report(text: ColumnOrName, layouts: Mapping[str, Records]) -> Column:
     """The first `layout` that fits a report of any size, or null, and its `records`; null if the text is broken.
 
-    A stated schema refuses a value of another type just as it does broken text. Only such files are
-    looked at again as a whole `document`, which tells the two apart.
+    A record's node is null only if it is too large for a VARIANT.
     """
-    keyed = {name: records for name, records in layouts.items() if records.key}
-    bare = {name: records for name, records in layouts.items() if not records.key}
-
-    def by_schema(value: Column, seal: Column) -> Column:
-        readings = [F.when(value.startswith("{"), _object_report(value, seal, keyed))] if keyed else []
-        if bare:
-            elements = _sole_value(value, seal, "[%s]", "array<variant>")
-            found = _if_present(elements, lambda array: _first_fitting(bare, lambda _: (F.lit(True), array)))
-            readings.append(F.when(value.startswith("["), found))
-        return F.coalesce(*readings)
-
-    def by_document(node: Column) -> Column:
-        def locate(records: Records) -> tuple[Column, Column]:
-            path = f"$.{records.key}" if records.key else "$"
-            tests = {"array": (path, "array<struct<>>"), "key": (path, "variant"), "object": ("$", "struct<>")}
-            fits = F.isnotnull(F.try_variant_get(node, *tests[records.needs]))
-            return fits, F.try_variant_get(node, path, records.schema)
 
-        return _first_fitting(layouts, locate)
+    def first_fitting(sections: Mapping[str, Section]) -> Column:
+        fitting = (
+            F.when(fits, F.struct(F.lit(name).alias("layout"), layouts[name].flattened(elements).alias("records")))
+            for name, (fits, _, elements) in sections.items()
+        )
+        return F.coalesce(*fitting, F.expr("named_struct('layout', NULL, 'records', NULL)"))
+
+    return with_sections(text, layouts, first_fitting)
+
+
+def with_sections(
+    text: ColumnOrName, layouts: Mapping[str, Records], use: Callable[[Mapping[str, Section]], Column]
+) -> Column:
+    """`use` of a report's `Section` for each layout; null if the text is broken."""
 
-    trimmed = F.ltrim(text, F.lit(WHITE_SPACE))
-    typed = with_value(trimmed, lambda value: with_value(F.xxhash64(value), lambda seal: by_schema(value, seal)))
-    return F.coalesce(typed, _if_present(document(text), by_document))
+    def read(value: Column) -> Column:
+        quickly = with_value(F.xxhash64(value), lambda seal: _by_schema(value, seal, layouts))
+        return F.coalesce(quickly, _if_present(_marked(tamed(value)), lambda marked: _by_levels(marked, layouts)))
+
+    def section(found: Column, name: str) -> Section:
+        has_key, elements = found[f"has_{name}"], found[name]
+        tests = {"array": F.isnotnull(elements), "key": has_key, "object": found["is_object"]}
+        return Section(tests[layouts[name].needs], has_key, elements)
+
+    parsed = with_value(F.ltrim(text, F.lit(WHITE_SPACE)), read)
+    return _if_present(parsed, lambda found: use({name: section(found, name) for name in layouts}))
 
 
 def document(text: ColumnOrName, schema: str = "variant") -> Column:
-    """The value of a JSON text as `schema`; null unless the text is exactly one such value."""
-    return F.try_variant_get(_sole_value(text, F.xxhash64(text), "%s", "variant"), "$", schema)
+    """The value of a JSON text as `schema`; null unless the text is exactly one such value and fits a VARIANT."""
+
+    def parsed(value: ColumnOrName) -> Column:
+        return _sole_value(value, F.xxhash64(text), "%s", "variant")
+
+    # A shorter text can be neither too deep nor have too long a key.
+    again = F.when(F.octet_length(text) > VARIANT_DEPTH, parsed(tamed(text)))
+    return F.try_variant_get(F.coalesce(parsed(text), again), "$", schema)
+
+
+def tamed(text: ColumnOrName) -> Column:
+    """A text that is well-formed exactly if this one is, and stays within the limits of Spark's parsers; else null.
+
+    Keys of more than `TAMED_KEY_CHARS` become '', and objects and arrays below `TAMED_DEPTH` levels become null. The
+    syntax is checked before that, by a parser that skips all values and so needs no stack.
+    """
+
+    def if_skippable(short_keyed: Column) -> Column:
+        wrapped = filled_in('{"value":%s,"end":true}', short_keyed)
+        skipped = F.from_json(wrapped, "end boolean, fault string", PARSER_OPTIONS | {"maxNestingDepth": UNLIMITED})
+        return F.when(with_value(skipped, lambda seen: seen["end"] & F.isnull(seen["fault"])), _shallow(short_keyed))
+
+    return with_value(F.regexp_replace(text, _NEXT_LONG_KEY, '$1""'), if_skippable)
+
+
+def with_quoted_numbers(text: ColumnOrName) -> Column:
+    """A JSON text with its numbers in quotes, since parsing forgets their spelling."""
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
 
 def children(text: ColumnOrName) -> Column:
     """One level of an object or array of any size; null if the text is neither, or is broken.
 
     Each child has its `key`, null in an array, and either its `value` or, as an object or array, its `nested` JSON.
-    Read as text, a string could pass for nested JSON, so all strings start with an extra letter meanwhile.
     """
 
     def child(key: Column, raw: Column) -> Column:
@@ -107,7 +171,7 @@ def children(text: ColumnOrName) -> Column:
         return F.struct(
             F.substr(key, F.lit(2)).alias("key"),
             F.when(is_string, F.substr(raw, F.lit(2))).when(~nested, raw).alias("value"),
-            F.when(nested, F.regexp_replace(raw, f'"s{STRING_REST}', '"$1')).alias("nested"),
+            F.when(nested, _unmarked(raw)).alias("nested"),
         )
 
     def last_members(entries: Column) -> Column:
@@ -124,7 +188,7 @@ def children(text: ColumnOrName) -> Column:
         in_array = F.transform(elements, lambda raw: child(null_text(), raw))
         return F.when(marked.startswith("{"), with_value(members, last_members)).when(marked.startswith("["), in_array)
 
-    return with_value(F.regexp_replace(F.ltrim(text, F.lit(WHITE_SPACE)), f'"{STRING_REST}', '"s$1'), split)
+    return with_value(_marked(tamed(F.ltrim(text, F.lit(WHITE_SPACE)))), split)
 
 
 def text_at(node: ColumnOrName, path: str) -> Column:
@@ -150,65 +214,148 @@ def is_filled_object(node: ColumnOrName) -> Column:
     return F.coalesce(F.size(members) > 0, F.lit(False))
 
 
+def is_seal(node: Column, seal: Column) -> Column:
+    return F.try_variant_get(node, "$", "bigint").eqNullSafe(seal)
+
+
+def filled_in(form: str, value: Column) -> Column:
+    """`form` with the value for each `%s`; null if the value is."""
+    first, *others = map(F.lit, form.split("%s"))
+    return F.concat(first, *chain.from_iterable((value.cast("string"), other) for other in others))
+
+
 def _sole_value(text: ColumnOrName, seal: Column, seal_form: str, schema: str) -> Column:
-    """A JSON text as `schema`; null unless it is exactly one value that fits it.
+    """A JSON text as `schema`; null unless it is exactly one value that fits it."""
+    return _between_seals(text, seal, seal_form, schema, lambda value: value)
 
-    Spark's parser stops after the first value and would accept `{} junk`. The text is therefore parsed
+
+def _between_seals(text: ColumnOrName, seal: Column, seal_form: str, schema: str, use) -> Column:
+    """Spark's parser stops after the first value and would accept `{} junk`. The text is therefore parsed
     between two seals, numbers that it cannot contain. They end up beside it only if it is one value.
     """
-    mark = _filled_in(seal_form, seal)
+    mark = filled_in(seal_form, seal)
     sealed = F.concat(F.lit('{"trio":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
 
     def middle(parsed: Column) -> Column:
         first, value, last = (F.get(parsed["trio"], place) for place in range(3))
         intact = first.cast("string").contains(seal.cast("string")) & last.cast("string").contains(seal.cast("string"))
-        return F.when(F.isnull(parsed["fault"]) & intact, value)
+        return F.when(F.isnull(parsed["fault"]) & intact, use(value))
 
     return with_value(F.from_json(sealed, f"trio array<{schema}>, fault string", PARSER_OPTIONS), middle)
 
 
-def _object_report(text: Column, seal: Column, layouts: Mapping[str, Records]) -> Column:
-    """`report` for a text that starts with a brace.
+def _found(layouts: Mapping[str, Records], is_an_object: Column | bool, locate) -> Column:
+    """`locate` gives, for one layout's `Records`, whether the document has its key and the array under it."""
+    fields = [F.lit(is_an_object).alias("is_object")]
+    for name, records in layouts.items():
+        has_key, elements = locate(records) or (F.lit(False), F.lit(None))
+        fields += [has_key.alias(f"has_{name}"), elements.alias(name)]
+    return F.struct(*fields)
+
+
+def _by_schema(text: Column, seal: Column, layouts: Mapping[str, Records]) -> Column:
+    """The quick reading, in one parse. It refuses a value of another type than stated just as it does broken text."""
+    keyed = [records for records in layouts.values() if records.key]
+    readings = [F.when(text.startswith("{"), _object_by_schema(text, seal, layouts, keyed))] if keyed else []
+    if bare := next((records for records in layouts.values() if not records.key), None):
 
-    A stated schema reads an absent key as it does a null one. So each key is first given a placeholder
+        def of_array(elements: Column) -> Column:
+            return _found(layouts, False, lambda records: records == bare and (F.lit(True), elements))
+
+        array = _between_seals(text, seal, bare.sealed_form, bare.schema, of_array)
+        readings.append(F.when(text.startswith("["), array))
+    return F.coalesce(*readings)
+
+
+def _object_by_schema(text: Column, seal: Column, layouts: Mapping[str, Records], keyed: list[Records]) -> Column:
+    """A stated schema reads an absent key as it does a null one. So each key is first given a placeholder
     that holds the seal, which the document's own value, if there is one, then replaces.
     """
-    placeholders = (
-        _filled_in(f'"{records.key}":' + (f'[{{"{records.inherit}":%s}}]' if records.inner else "[%s]"), seal)
-        for records in layouts.values()
-    )
+    placeholders = filled_in("{" + ",".join(f'"{records.key}":{records.sealed_form}' for records in keyed), seal)
     comma = F.when(text.rlike(rf"\A\{{[{WHITE_SPACE}]*+\}}"), "").otherwise(",")
-    completed = F.concat(F.lit("{"), F.concat_ws(",", *placeholders), comma, F.substr(text, F.lit(2)))
-    fields = ", ".join(f"`{records.key}` {records.schema}" for records in layouts.values())
-
-    def locate(members: Column, records: Records) -> tuple[Column, Column]:
-        elements = members[records.key]
-        first = F.get(elements, 0)[records.inherit] if records.inner else F.get(elements, 0)
-        has_key = ~F.try_variant_get(first, "$", "bigint").eqNullSafe(seal)
-        tests = {"array": has_key & F.isnotnull(elements), "key": has_key, "object": F.lit(True)}
-        return tests[records.needs], F.when(has_key, elements)
-
-    parsed = _sole_value(completed, seal, '{"_seal":%s}', f"struct<_seal variant, {fields}>")
-    return _if_present(parsed, lambda members: _first_fitting(layouts, lambda records: locate(members, records)))
-
-
-def _first_fitting(layouts: Mapping[str, Records], locate) -> Column:
-    """`locate` gives, for one layout's `Records`, whether the document fits and the array that holds them."""
-    located = {name: locate(records) for name, records in layouts.items()}
-    fitting = (
-        F.when(fits, F.struct(F.lit(name).alias("layout"), layouts[name].flattened(elements).alias("records")))
-        for name, (fits, elements) in located.items()
+    completed = F.concat(placeholders, comma, F.substr(text, F.lit(2)))
+    fields = ", ".join(f"`{records.key}` {records.schema}" for records in keyed)
+
+    def of_object(members: Column) -> Column:
+        def locate(records: Records) -> tuple[Column, Column]:
+            first = F.get(members[records.key], 0)
+            has_key = ~is_seal(first[records.inherit] if records.inner else first, seal)
+            return has_key, F.when(has_key, members[records.key])
+
+        return _found(layouts, True, lambda records: records.key and locate(records))
+
+    return _between_seals(completed, seal, '{"_seal":%s}', f"struct<_seal variant, {fields}>", of_object)
+
+
+def _by_levels(marked: Column, layouts: Mapping[str, Records]) -> Column:
+    """The thorough reading: each level is split into raw texts, so an odd value spoils only itself."""
+
+    def split(raw: Column, bracket: str, schema: str) -> Column:
+        return F.when(raw.startswith(bracket), F.from_json(raw, schema, PARSER_OPTIONS))
+
+    def node(raw: Column) -> Column:
+        listed = filled_in("[%s]", F.coalesce(_unmarked(raw), F.lit("null")))
+        parsed = F.get(F.from_json(listed, "array<variant>", PARSER_OPTIONS), 0)
+        return F.when(raw.startswith("s"), F.substr(raw, F.lit(2)).try_cast("variant")).otherwise(parsed)
+
+    def elements(raw: Column, records: Records) -> Column:
+        def group(members: Column) -> Column:
+            nodes = F.transform(split(members[f"s{records.inner}"], "[", "array<string>"), node)
+            return F.struct(node(members[f"s{records.inherit}"]).alias(records.inherit), nodes.alias(records.inner))
+
+        def element(piece: Column) -> Column:
+            return with_value(split(piece, "{", f"`s{records.inherit}` string, `s{records.inner}` string"), group)
+
+        return F.transform(split(raw, "[", "array<string>"), element if records.inner else node)
+
+    def of_document(raw: Column) -> Column:
+        def locate(members: Column, records: Records) -> tuple[Column, Column]:
+            if not records.key:
+                return marked.startswith("["), elements(raw, records)
+            last = F.try_element_at(F.filter(members, lambda member: member["key"] == f"s{records.key}"), F.lit(-1))
+            return F.isnotnull(last), elements(last["value"], records)
+
+        top = F.map_entries(split(raw, "{", "map<string, string>"))
+        return with_value(top, lambda members: _found(layouts, marked.startswith("{"), lambda at: locate(members, at)))
+
+    return _between_seals(marked, F.xxhash64(marked), "%s", "string", of_document)
+
+
+def _shallow(text: Column) -> Column:
+    """The text with null for each object or array below `TAMED_DEPTH` levels."""
+
+    def advance(state: Column, stretch: Column) -> Column:
+        opens, closes = (stretch.endswith(square) | stretch.endswith(curly) for square, curly in ("[{", "]}"))
+        depth, edges, offset = state["depth"], state["edges"], state["offset"] + F.octet_length(stretch)
+        edge = F.when(opens & (depth == TAMED_DEPTH), offset - 1).when(closes & (depth == TAMED_DEPTH + 1), offset)
+        more_edges = F.when(F.isnull(edge), edges).otherwise(F.concat(edges, F.array(edge)))
+        return F.struct(depth + opens.cast("int") - closes.cast("int"), offset, more_edges)
+
+    def kept(edges: Column, content: Column) -> Column:
+        def stretch(place: Column) -> Column:
+            start, stop = F.get(edges, place), F.coalesce(F.get(edges, place + 1), F.length(content))
+            return F.substr(content, start + 1, stop - start).cast("string")
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(edges) - 1, F.lit(2)), stretch), "null")
+
+    start = F.expr("CAST(struct(0, 0, array(0)) AS struct<depth int, offset int, edges array<int>>)")
+    stretches = F.regexp_extract_all(text, F.lit(_THROUGH_NEXT_BRACKET), 0)
+    return F.aggregate(
+        stretches, start, advance, lambda end: with_value(text.cast("binary"), lambda raw: kept(end["edges"], raw))
     )
-    return F.coalesce(*fitting, F.expr("named_struct('layout', NULL, 'records', NULL)"))
 
 
-def _if_present(value: Column, use) -> Column:
-    return with_value(value, lambda known: F.when(F.isnotnull(known), use(known)))
+def _marked(text: Column) -> Column:
+    """Read as raw text, a string could pass for nested JSON, so all strings start with an extra letter meanwhile."""
+    return F.regexp_replace(text, f'"({_STRING_END})', '"s$1')
+
 
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, f'"s({_STRING_END})', '"$1')
 
-def _filled_in(form: str, number: Column) -> Column:
-    before, after = form.split("%s")
-    return F.concat(F.lit(before), number.cast("string"), F.lit(after))
+
+def _if_present(value: Column, use) -> Column:
+    return with_value(value, lambda known: F.when(F.isnotnull(known), use(known)))
 
 
 def _as_text(node: Column) -> Column:

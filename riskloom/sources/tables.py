@@ -75,6 +75,11 @@ SCHEMAS = {
         fetch_id bigint, report_key string, fetched_at timestamp, body string""",
     "tool_samples": """
         sample_id bigint, tool string, media_type string, received_at timestamp, body string""",
+    "tool_reports": """
+        file_id bigint, tool string, received_at timestamp, body string""",
+    "tool_mappings": f"""
+        mapping_id bigint, tool string, plugin_type string, record_path string,
+        source_paths struct<{_texts(*SOURCE_FIELDS)}>""",
 }
 
 

@@ -1,63 +1,102 @@
 """XML files held in a text column.
 
-This is the one reader that calls Python. `from_xml` accepts text after the root element, refuses
-internal entities and lets the last of repeated children win, so it can neither judge a file nor read
-it faithfully. The standard library's parser is fed through Arrow and resolves no external entities.
+`from_xml` accepts text after the root element, refuses internal entities and lets the last of repeated children win,
+so it can neither judge a file nor read it faithfully. The standard library's parser therefore judges a file and lists
+its plain `nodes`, without resolving external entities. All choosing among those is done in Spark expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from functools import cache
-from xml.etree import ElementTree
+from collections.abc import Sequence
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-WHOLE_ELEMENT = "."
+from riskloom.functions.expressions import with_value
 
+NODES = "array<struct<name string, parent int, depth int, children array<int>, text string, start int, stop int>>"
 
-def records(body: Column, tag: str, paths: Sequence[str], known_good: Mapping[str, Collection[str]]) -> Column:
-    """A struct for each `tag` element directly under the root, with a text field per path; null for a broken file.
 
-    A path such as `a/b` or `a/@name` follows the first child of each name. What is absent gives ''. The field
-    `WHOLE_ELEMENT` holds the element as XML. As writing it is costly, it is null for a record whose upper-cased
-    text at some path is among the `known_good` values of that path.
+def nodes(body: Column, strict: bool = False) -> Column:
+    """A file's elements and attributes in document order, the root first; null for a broken file.
+
+    An attribute is a child named `@name`. `parent` and `children` are places in this array. An element's `text` is what
+    precedes its first child element, and its markup lies between the bytes `start` and `stop`. Names are as written;
+    with `strict` they are resolved, and an unbound prefix or an entity that the file does not define breaks it.
     """
-    routes = {path: (path.partition("/@")[0].split("/"), path.partition("/@")[2]) for path in paths}
-    names = [*paths, WHOLE_ELEMENT]
-
-    def text_at(element, steps, attribute):
-        for step in steps:
-            element = element.find(step)
-            if element is None:
-                return ""
-        return (element.get(attribute) if attribute else element.text) or ""
-
-    def read_record(element):
-        texts = {path: text_at(element, *route) for path, route in routes.items()}
-        if not any(texts[path].upper() in values for path, values in known_good.items()):
-            element.tail = None
-            try:
-                texts[WHOLE_ELEMENT] = ElementTree.tostring(element, "unicode")
-            except RecursionError:
-                texts[WHOLE_ELEMENT] = "".join(element.itertext())
-        return texts
-
-    def read_file(text):
+    node_lists = to_arrow_type(DataType.fromDDL(NODES))
+
+    def list_nodes(content: bytes) -> list[tuple] | None:
+        found, open_elements, text = [], [], None
+
+        def add(name, pieces):
+            parent = open_elements[-1] if open_elements else None
+            if open_elements:
+                found[parent][3].append(len(found))
+            found.append([name, parent, len(open_elements), [], pieces, parser.CurrentByteIndex, None])
+
+        def enter(name, attributes):
+            nonlocal text
+            add(name, text := [])
+            open_elements.append(len(found) - 1)
+            for key, value in attributes.items():
+                add(f"@{key}", [value])
+
+        def leave(name):
+            nonlocal text
+            place = parser.CurrentByteIndex
+            closed_itself = text == [] and content.endswith(b"/>", 0, place)
+            found[open_elements.pop()][6] = place if closed_itself else content.find(b">", place) + 1
+            text = None
+
+        def refuse(*entity):
+            raise expat.ExpatError("undefined entity")
+
+        parser = expat.ParserCreate("utf-8", "}" if strict else None)
+        parser.buffer_text = True
+        parser.StartElementHandler, parser.EndElementHandler = enter, leave
+        parser.CharacterDataHandler = lambda piece: text is None or text.append(piece)
+        if strict:
+            parser.ExternalEntityRefHandler = parser.SkippedEntityHandler = refuse
         try:
-            return list(map(read_record, ElementTree.fromstring(text).findall(tag)))
-        except ElementTree.ParseError:
+            parser.Parse(content, True)
+        except expat.ExpatError:
             return None
+        return [(*links, "".join(pieces), start, stop) for *links, pieces, start, stop in found]
 
-    @F.arrow_udf(f"array<struct<{', '.join(f'`{name}` string' for name in names)}>>")
-    def read_xml(bodies: pa.Array) -> pa.Array:
-        files = [read_file(text.as_py()) if text.is_valid else None for text in bodies]
-        return pa.array(files, pa.list_(pa.struct(dict.fromkeys(names, pa.string()))))
+    @F.arrow_udf(NODES)
+    def xml_nodes(files: pa.Array) -> pa.Array:
+        return pa.array([list_nodes(file.as_py() or b"") for file in files], node_lists)
 
-    return read_xml(body)
+    return xml_nodes(body.cast("binary"))
+
+
+def records(body: Column, tag: Column, paths: Sequence[str]) -> Column:
+    """Each `tag` element directly under the root, as its `texts` at `paths` and its `markup`; null for a broken file.
+
+    A path such as `a/b` or `a/@name` follows the first child of each name. What is absent gives ''.
+    """
+
+    def of_file(file: Column, content: Column) -> Column:
+        def named_children(place: Column, name: Column) -> Column:
+            return F.filter(F.get(file, place)["children"], lambda child: F.get(file, child)["name"] == name)
+
+        def record(place: Column) -> Column:
+            def text_at(path: Column) -> Column:
+                end = F.aggregate(F.split(path, "/"), place, lambda at, step: F.get(named_children(at, step), 0))
+                return F.coalesce(F.get(file, end)["text"], F.lit(""))
+
+            start, stop = (F.get(file, place)[edge] for edge in ("start", "stop"))
+            markup = F.substr(content, start + 1, stop - start).cast("string")
+            return F.struct(F.transform(F.lit(list(paths)), text_at).alias("texts"), markup.alias("markup"))
+
+        return F.transform(named_children(F.lit(0), tag), record)
+
+    return with_value(nodes(body, True), lambda file: with_value(body.cast("binary"), lambda raw: of_file(file, raw)))
 
 
 def leaves(body: Column) -> Column:
@@ -67,44 +106,36 @@ def leaves(body: Column) -> Column:
     is the longest path above the value of which some element in the file has several.
     """
 
-    def read_file(text):
-        found, repeated, open_elements, pieces = [], set(), [("", set())], None
+    def of_file(file: Column) -> Column:
+        def path_of(node: Column) -> Column:
+            def climb(below: Column, _: Column) -> Column:
+                above = F.get(file, below["parent"])
+                return F.struct(above["parent"], F.concat_ws("/", above["name"], below["name"]))
 
-        def enter(name, attributes):
-            nonlocal pieces
-            parent, siblings = open_elements[-1]
-            path = f"{parent}/{name}" if parent else name
-            if name in siblings:
-                repeated.add(path)
-            siblings.add(name)
-            open_elements.append((path, set()))
-            found.extend((f"{path}/@{key}", value) for key, value in attributes.items())
-            pieces = []
+            own = F.struct(node["parent"].alias("parent"), node["name"].alias("name"))
+            return F.aggregate(F.array_repeat(F.lit(0), node["depth"]), own, climb, lambda top: top["name"])
 
-        def leave(name):
-            nonlocal pieces
-            path, _ = open_elements.pop()
-            if pieces is not None:
-                found.append((path, "".join(pieces)))
-            pieces = None
+        def seconds(siblings: Column) -> Column:
+            def is_second(own: Column, rank: Column) -> Column:
+                return (own == F.get(siblings, rank - 1)) & ~own.eqNullSafe(F.get(siblings, rank - 2))
 
-        @cache
-        def record_of(path):
-            return max((above for above in repeated if path.startswith(f"{above}/")), key=len, default=None)
+            return F.array_distinct(F.transform(F.filter(siblings, is_second), path_of))
 
-        parser = expat.ParserCreate()
-        parser.buffer_text = True
-        parser.StartElementHandler, parser.EndElementHandler = enter, leave
-        parser.CharacterDataHandler = lambda piece: pieces is None or pieces.append(piece)
-        try:
-            parser.Parse(text, True)
-        except expat.ExpatError:
-            return None
-        return [(record_of(path), path, value) for path, value in found]
+        def leaf(path: Column, value: Column, repeated: Column) -> Column:
+            record = F.array_max(F.filter(repeated, lambda above: path.startswith(F.concat(above, F.lit("/")))))
+            return F.struct(record.alias("record"), path.alias("path"), value.alias("value"))
+
+        def values(repeated: Column) -> Column:
+            found = F.filter(file, lambda node: is_value(file, node))
+            return F.transform(found, lambda one: with_value(path_of(one), lambda at: leaf(at, one["text"], repeated)))
+
+        kin = F.transform(file, lambda node: F.struct(*(node[key].alias(key) for key in ("parent", "name", "depth"))))
+        return with_value(with_value(F.sort_array(kin), seconds), values)
+
+    return with_value(nodes(body), of_file)
 
-    @F.arrow_udf("array<struct<record string, path string, value string>>")
-    def read_leaves(bodies: pa.Array) -> pa.Array:
-        leaf = pa.struct(dict.fromkeys(["record", "path", "value"], pa.string()))
-        return pa.array([read_file(text.as_py() or "") for text in bodies], pa.list_(leaf))
 
-    return read_leaves(body)
+def is_value(file: Column, node: Column) -> Column:
+    """Whether one of a file's nodes has no child elements. Those would come after its attributes."""
+    last_child = F.get(file, F.try_element_at(node["children"], F.lit(-1)))
+    return F.coalesce(last_child["name"].startswith("@"), F.lit(True))

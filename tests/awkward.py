@@ -130,6 +130,44 @@ class Maker(Random):
     def tool_samples(self) -> list[dict]:
         return [{"sample_id": row["upload_id"], "tool": row["adapter"], "body": row["body"]} for row in self.uploads()]
 
+    def tool_reports(self) -> list[dict]:
+        """Random trees over a few names, so that the mappings' paths meet every kind of node, and some other files."""
+        words = ["h", "MED", "Low", "High ", "info", "Pass", "FAILED", "manual", "https://a.example:1/x", " 22 ", "x\ny", ""]
+
+        def node(depth):
+            if depth == 0 or self.random() < 0.2:
+                return self.choice([*words, None, True, 443, 7.5])
+            if self.random() < 0.35:
+                return [node(depth - 1) for _ in range(self.randrange(4))]
+            return {key: node(depth - 1) for key in self.sample(["a", "b", "c", "d/e", ""], 4)}
+
+        def element(name, depth):
+            children = [element(self.choice("abc"), depth - 1) for _ in range(self.randrange(5) if depth else 0)]
+            attribute = self.choice(["", f' c="{self.choice(words)}"'])
+            return f"<{name}{attribute}>{self.choice(words)}{''.join(children)}</{name}>"
+
+        bodies = [
+            *(json.dumps(self.choice([[node(4), node(3)], {"a": node(5), "b": node(1)}])) for _ in range(120)),
+            *(element("a", 3) for _ in range(80)),
+            *(self.csv_file(dict.fromkeys(["a", "b", "a/b", "a/c"], words)) for _ in range(30)),
+            *(None, "", "[", "{} junk", "<a>", '"cut', "[]", "<a/>"),
+        ]
+        return [{"file_id": n, "tool": f"tool-{self.randrange(31)}", "body": body} for n, body in enumerate(bodies)]
+
+    def tool_mappings(self) -> list[dict]:
+        paths = [None, "", "a", "b", "a/a", "a/b", "a/c", "a/@c", "a/b/c", "a/b/@c", "a/b/a/c", "a/d/e", "a/d/e/c", "/a"]
+
+        def mapping(number):
+            return {
+                "mapping_id": number,
+                "tool": f"tool-{number % 30}",
+                "plugin_type": self.choice([*["VAPT", "Compliance"] * 5, "SBOM", "vapt"]),
+                "record_path": self.choice(["", "a", "a/b", "a/b", "a/b/a", "a/d/e"]),
+                "source_paths": self.mostly(self.draw(**dict.fromkeys([*FIELDS, "status"], paths))),
+            }
+
+        return [mapping(number) for number in self.sample(range(45), 45)]
+
     def day(self):
         return at(days=self.randrange(0, 100, 7), seconds=self.choice([0, 0, -1, 86400]))
 

@@ -69,6 +69,18 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, query: str) -> None:
     assert_rows(frame, rows)
 
 
+def plan_nodes(frame: DataFrame) -> list[tuple]:
+    """Each node of the physical plan, with the names of the nodes above it."""
+    nodes, due = [], [(frame._jdf.queryExecution().executedPlan(), ())]
+    while due:
+        node, above = due.pop()
+        nodes.append((node, above))
+        is_adaptive, children = node.nodeName() == "AdaptiveSparkPlan", node.children()
+        below = [node.executedPlan()] if is_adaptive else map(children.apply, range(children.size()))
+        due += [(child, (*above, node.nodeName())) for child in below]
+    return nodes
+
+
 def _comparable(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

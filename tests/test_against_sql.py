@@ -10,6 +10,7 @@ from riskloom.plans import (
     bounty,
     bounty_export,
     bounty_sql,
+    bounty_sync,
     build_gate,
     compliance,
     compliance_sql,
@@ -18,6 +19,7 @@ from riskloom.plans import (
     exposure_sql,
     feed,
     feed_sql,
+    host_history,
     lifecycle,
     lifecycle_sql,
     network,
@@ -56,6 +58,7 @@ JOBS = {
     screening.media_type_gate: screening_sql.ADMITTED_MEDIA_TYPES,
     scheduled.scheduled_scan_load: scheduled_sql.FINDING_HISTORY,
     scheduled.scheduled_audit_load: scheduled_sql.CHECK_HISTORY,
+    host_history.history_compaction: scheduled_sql.HOST_TOTALS,
     scheduled.web_csv_conform: scheduled_sql.WEB_FINDINGS,
     feed.feed_ndjson_ingest: feed_sql.FEED_FINDINGS,
     feed.feed_status_routing: feed_sql.ROUTED_LINES,
@@ -68,6 +71,7 @@ JOBS = {
     bounty_export.bounty_export_summaries: bounty_sql.SUMMARY_EXPORT,
     bounty_export.bounty_export_funnel: bounty_sql.EXPORT_FUNNEL,
     bounty_export.bounty_api_to_findings: bounty_sql.EXPORTED_FINDINGS,
+    bounty_sync.bounty_incremental_sync: bounty_sql.EXPORT_CHANGES,
     raw_quality.raw_rule_violations: raw_quality_sql.RULE_VIOLATIONS,
     raw_quality.required_null_counts: raw_quality_sql.NULL_COUNTS,
     raw_quality.raw_label_distribution: raw_quality_sql.LABEL_DISTRIBUTION,

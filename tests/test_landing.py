@@ -7,14 +7,17 @@ import json
 import pytest
 
 from riskloom.adapters import CONTAINER_JSON, WEB_XML
-from riskloom.ingest.core import Ingest
-from riskloom.ingest.landing import RefusedFileError, load_landing_folder, load_report_folder
+from riskloom.ingest.core import Ingest, RefusedFileError
+from riskloom.ingest.landing import load_landing_folder, load_report_folder
 from riskloom.ingest.store import QUARANTINE, REJECTS, UploadStore
+from riskloom.sources.files import files_as_uploads
 from riskloom.sources.tables import read_table
 from tests.helpers import assert_rows
 
 HEADER = "CVE,Risk,Host,Port,Name,Description,Solution,Plugin Output,VPR Score\n"
 ENTRY = json.dumps({"VulnerabilityID": "CVE-2099-1000", "Severity": "HIGH", "Description": "d" * 10_000})
+ODD_RESULTS = '"Results": [{"Vulnerabilities": "n/a"}, '
+DEEP = '[{"a":' * 20_000 + '"]"' + "}]" * 20_000
 
 
 def modern(entries: int, unread: str = "0") -> str:
@@ -32,12 +35,11 @@ def landing(spark, tmp_path, sample_dir):
     for name, (_, body) in files.items():
         (tmp_path / name).write_text(body)
     labels = [(name, number, adapter, "shop", "text/csv") for number, (name, (adapter, _)) in enumerate(files.items())]
-    manifest = spark.createDataFrame(labels, ["file_name", "upload_id", "adapter", "product", "media_type"])
+    manifest = spark.createDataFrame(labels, ["relative_path", "upload_id", "adapter", "product", "media_type"])
     return str(tmp_path), manifest, read_table(spark, sample_dir, "adapters")
 
 
-def test_every_landed_file_is_accounted_for_once(spark, tmp_path, monkeypatch, landing):
-    monkeypatch.setattr("riskloom.sources.files.FEW_FILES", 2)
+def test_every_landed_file_is_accounted_for_once(spark, tmp_path, landing):
     (tmp_path / "stray.txt").write_text("?")
     store = UploadStore(spark)
     expected = [
@@ -58,17 +60,38 @@ def test_a_strict_load_names_the_empty_file_and_stores_nothing(spark, landing):
     assert store.verdicts().isEmpty()
 
 
+def test_hidden_absent_and_equally_named_files_each_get_their_own_verdict(spark, tmp_path, sample_dir):
+    bodies = {"a/scan.json": modern(2), "b/scan.json": "", "_nightly.json": modern(1), ".x/.x.json": "", "gone": None}
+    for name in list(bodies)[:-1]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(bodies[name])
+    labels = [(name, number, "container_json", "shop", "json") for number, name in enumerate(bodies)]
+    manifest = spark.createDataFrame(labels, ["relative_path", "upload_id", "adapter", "product", "media_type"])
+    store, catalog = UploadStore(spark), read_table(spark, sample_dir, "adapters")
+    with pytest.raises(RefusedFileError, match="gone: .* has not landed"):
+        load_landing_folder(store, str(tmp_path), manifest, catalog, strict=True)
+    expected = [
+        (0, len(modern(2)), "accepted", 2),
+        (1, 0, "broken", 0),
+        (2, len(modern(1)), "accepted", 1),
+        (3, 0, "broken", 0),
+        (4, None, "absent", 0),
+    ]
+    assert_rows(load_landing_folder(store, str(tmp_path), manifest, catalog).drop("adapter", "stored_checks"), expected)
+
+
 def test_reports_load_whatever_their_size_string_length_or_depth(spark, tmp_path):
     reports = {
-        "large.json": modern(14_000),
+        "large.json": modern(14_000).replace('"Results": [', ODD_RESULTS),
         "long.json": modern(2, unread=f'"{"s" * 21_000_000}"'),
         "deep.json": modern(3, unread="[" * 1_100 + "]" * 1_100),
+        "deeper.json": modern(4, unread=f'{{"{"k" * 60_000}": {DEEP}}}'),
     }
     assert len(reports["large.json"]) > 128 * 1024**2
     for name, body in reports.items():
         (tmp_path / name).write_text(body)
     tallies = load_report_folder(UploadStore(spark), str(tmp_path), CONTAINER_JSON).drop("upload_id", "file_name")
-    assert_rows(tallies, [("accepted", count, count, count, 1, 10_000 * count) for count in (14_000, 2, 3)])
+    assert_rows(tallies, [("accepted", count, count, count, 1, 10_000 * count) for count in (14_000, 2, 3, 4)])
 
 
 def test_the_stated_schema_judges_json_as_the_whole_document_would(spark):
@@ -87,6 +110,13 @@ def test_the_stated_schema_judges_json_as_the_whole_document_would(spark):
         f'{{"vulnerabilities": 5, {results}}}': ("accepted", "legacy", 0),
         f'\n{{"_seal": 1, "Results": null, {results}}}\n': ("accepted", "modern", 1),
         '{"Results": ["x", null, {"Vulnerabilities": {}}, {"Vulnerabilities": [null, {}]}]}': ("accepted", "modern", 2),
+        '{"Results": "[{\\"Vulnerabilities\\": [{}]}]"}': ("accepted", "modern", 0),
+        f'{{"Results": [{{"x": {DEEP}, "Vulnerabilities": [{{"y": {DEEP}}}, {DEEP}]}}]}}': ("accepted", "modern", 2),
+        f'{{"Results": [{{"Vulnerabilities": [{{"{"é" * 60_000}": 1}}]}}]}}': ("accepted", "modern", 1),
+        f'{{"x": {DEEP.replace("}]", "]]", 1)}, {results}}}': ("broken", None, 0),
+        f'{{"{"k" * 60_000}\\x": 1, {results}}}': ("broken", None, 0),
+        f'{{"x": {DEEP}, {results}}} junk': ("broken", None, 0),
+        f'{{"x": {DEEP}}}, "end": true': ("broken", None, 0),
     }
     rows = [(number, "container_json", "json", body) for number, body in enumerate(cases)]
     split = Ingest([CONTAINER_JSON]).split(spark.createDataFrame(rows, ["upload_id", "adapter", "media_type", "body"]))
@@ -94,8 +124,14 @@ def test_the_stated_schema_judges_json_as_the_whole_document_would(spark):
     assert_rows(judged, [(number, *outcome) for number, outcome in enumerate(cases.values())])
 
 
+def test_an_odd_value_in_a_large_upload_spoils_only_itself(spark, tmp_path):
+    (tmp_path / "large.json").write_text(modern(14_000).replace('"Results": [', ODD_RESULTS))
+    rows = Ingest([CONTAINER_JSON]).run(files_as_uploads(spark, str(tmp_path), CONTAINER_JSON.name))
+    assert_rows(rows.groupBy("table").count(), [("receipts", 1), ("findings", 14_000)])
+
+
 def test_a_dropped_issue_keeps_its_whole_element(spark, tmp_path):
-    issue = "<issue><type>7</type><path>/cart</path><severity>Information</severity></issue>"
+    issue = f"<issue><type>7</type><path>/cärt</path>{'<a>' * 5_000}<b/>{'</a>' * 5_000}<severity>Information</severity></issue>"
     (tmp_path / "web.xml").write_text(f"<issues>{issue}\n<issue><severity>High</severity></issue></issues>")
     store = UploadStore(spark)
     assert_rows(load_report_folder(store, str(tmp_path), WEB_XML).select("records_in", "stored_findings"), [(2, 1)])

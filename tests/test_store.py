@@ -8,6 +8,7 @@ import pytest
 
 from riskloom.schemas import SchemaError
 from riskloom.storage import store as storage
+from riskloom.storage.buckets import HASH_BUCKETS, Hashes, Ranges
 from riskloom.storage.store import Store, Table
 from riskloom.storage.workspace import new_folder, shared_folder
 from tests.helpers import assert_rows
@@ -52,6 +53,23 @@ def test_upserts_replace_by_key_and_are_compacted(spark, store, monkeypatch):
     assert len(store.unused_folders(STATE)) == 3
 
 
+@pytest.mark.parametrize("buckets", [Hashes(("id",)), Hashes(("id",), for_joins=True), Ranges("id", 25)])
+def test_a_batch_reads_and_rewrites_only_the_buckets_it_touches(spark, store, monkeypatch, with_settings, buckets):
+    monkeypatch.setattr(storage, "COMPACT_AFTER", 3)
+    with_settings({HASH_BUCKETS: "4"})
+    table = Table("state", LOG.columns, key=("id",), buckets=buckets, removed_if="note = 'gone'")
+    store.write(table, notes(spark, range(100), "a"))
+    first_pieces, batch = set(store.pieces(table)), notes(spark, range(7, 8), "b")
+    opened = store.read(table, touching=batch).selectExpr("id", "input_file_name() AS file").collect()
+    assert len(first_pieces) == 4 and len({row.file for row in opened}) == 1 and 7 in {row.id for row in opened}
+
+    store.write(table, batch)
+    store.write(table, notes(spark, range(7, 8), "gone"))
+    (merged,) = set(store.pieces(table)) - first_pieces
+    assert merged.merges == 1 and len(first_pieces & set(store.pieces(table))) == 3
+    assert_rows(store.read(table), [(number, "a") for number in range(100) if number != 7])
+
+
 def test_appended_commits_are_merged_in_tiers(spark, store, monkeypatch):
     monkeypatch.setattr(storage, "COMPACT_AFTER", 2)
     plain = Table("plain", {"id": "bigint"})
