@@ -22,9 +22,9 @@ from riskloom.storage.workspace import materialize
 class FileIngest(Ingest):
     """`run` for uploads that have a `path` and `size_bytes` in place of a body.
 
-    A CSV or JSON file of more than `part_bytes` is cut into parts, which pass through its adapter side by side, as small
-    uploads do. The rows are those of the whole file, except that a large refused file leaves no body in them. An XML
-    file is always read by one task.
+    A CSV or JSON file of more than `part_bytes` is cut into parts, which pass through its adapter side by side, as
+    small uploads do. The rows are those of the whole file, except that a large refused file leaves no body in them.
+    An XML file is always read by one task.
     """
 
     def run(self, uploads: DataFrame) -> DataFrame:

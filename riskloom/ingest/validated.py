@@ -22,10 +22,8 @@ log = logging.getLogger(__name__)
 # All findings or checks of the uploads that have a bad one, each with the rules that it breaks.
 HELD = Table("held", {**FINDINGS.columns, **CHECKS.columns, "broken_rules": "array<string>"})
 # The receipts of this store also say what was counted in each file.
-COUNTED_RECEIPTS = Table(
-    RECEIPTS.name,
-    {**RECEIPTS.columns, "declared_adapter": "string", **dict.fromkeys(["records_in", "records_kept", "bad_rows"], "bigint")},
-)
+COUNTS = {"records_in": "bigint", "records_kept": "bigint", "bad_rows": "bigint"}
+COUNTED_RECEIPTS = Table(RECEIPTS.name, {**RECEIPTS.columns, "declared_adapter": "string", **COUNTS})
 
 PUBLISHED_TABLES = (FINDINGS.name, CHECKS.name)
 RECORD_TABLES = (*PUBLISHED_TABLES, HELD.name, REJECTS.name)
@@ -43,11 +41,11 @@ class ValidatedStore(UploadStore):
     """
 
     def outcomes(self) -> DataFrame:
-        """Each upload's `outcome`, 'published', 'held' or 'refused', its counts, and its rows in the published tables."""
+        """Each upload's `outcome`, 'published', 'held' or 'refused', its `COUNTS` and its `published_rows`."""
         accepted = self.read(COUNTED_RECEIPTS).withColumn("outcome", F.expr("IF(bad_rows > 0, 'held', 'published')"))
         refused = self.read(QUARANTINE).selectExpr("upload_id", "declared_adapter", "'refused' AS outcome")
         uploads = accepted.unionByName(refused, allowMissingColumns=True).selectExpr(
-            "upload_id", "declared_adapter AS adapter", "outcome", "records_in", "records_kept", "bad_rows"
+            "upload_id", "declared_adapter AS adapter", "outcome", *COUNTS
         )
         published = self.read(FINDINGS).select("upload_id").union(self.read(CHECKS).select("upload_id"))
         counts = published.groupBy("upload_id").agg(F.count("*").alias("published_rows"))
@@ -64,7 +62,7 @@ class ValidatedStore(UploadStore):
 
 
 def with_holds(rows: DataFrame) -> DataFrame:
-    """Add `broken_rules` and each upload's `records_kept` and `bad_rows`, and send the rows of bad uploads to `HELD`."""
+    """Add `broken_rules` and each upload's `records_kept` and `bad_rows`, and send bad uploads' rows to `HELD`."""
     rows = rows.withColumns({name: null_text() for name in SOURCE_FIELDS if name not in rows.columns})
     findings = finding_violations(is_one_of("adapter", FREE_FORM_IDS), is_one_of("adapter", SOURCE_LINE_PORTS))
     table, upload = F.col("table"), Window.partitionBy("upload_id")

@@ -71,8 +71,9 @@ def described_reports(pages: DataFrame, details: DataFrame | None, paths: Mappin
     reports = listed_reports(pages).withColumns(report_fields("summary", paths)).drop("summary")
     if details is None:
         return reports.withColumn("fetch_id", F.lit(None).cast("bigint"))
-    fetched = usable_details(details).withColumns(report_fields("answer", paths, "detail_")).drop("answer", "fetched_at")
-    paired = lookup(reports, latest_rows(fetched, ["report_key"], ["fetch_id"]), ["report_key"], "left")
+    fetched = usable_details(details).withColumns(report_fields("answer", paths, "detail_"))
+    latest = latest_rows(fetched.drop("answer", "fetched_at"), ["report_key"], ["fetch_id"])
+    paired = lookup(reports, latest, ["report_key"], "left")
     chosen = {name: F.expr(f"nvl2(fetch_id, detail_{name}, {name})") for name in paths}
     return paired.withColumns(chosen).select(*reports.columns, "fetch_id")
 

@@ -1,7 +1,7 @@
 """Cutting CSV files of any size into `parts`, although a line feed may be data.
 
 A block starts after a line feed, so it starts either with a record or inside a quoted cell. Each block is read for both
-cases. A scan over the outcomes then tells which case is the true one, and with it where the block's first record starts.
+cases. A scan over the outcomes then tells which case is the true one, and so where the block's first record starts.
 """
 
 from __future__ import annotations

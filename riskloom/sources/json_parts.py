@@ -228,6 +228,7 @@ def _opening(stack: str, first_members: Mapping[Route, Column]) -> Column:
 
 def _closing(stack: str, last_members: Mapping[Route, Column]) -> Column:
     def closed(level: Column, depth: Column) -> Column:
-        return F.concat_ws("", *_inserted(stack, depth, last_members), F.when(level.startswith("{"), "}").otherwise("]"))
+        bracket = F.when(level.startswith("{"), "}").otherwise("]")
+        return F.concat_ws("", *_inserted(stack, depth, last_members), bracket)
 
     return F.array_join(F.reverse(F.transform(stack, closed)), "")

@@ -132,7 +132,7 @@ class Maker(Random):
 
     def tool_reports(self) -> list[dict]:
         """Random trees over a few names, so that the mappings' paths meet every kind of node, and some other files."""
-        words = ["h", "MED", "Low", "High ", "info", "Pass", "FAILED", "manual", "https://a.example:1/x", " 22 ", "x\ny", ""]
+        words = ["h", "MED", "Low", "High ", "info", "Pass", "FAILED", "manual", "https://a:1/x", " 22 ", "x\ny", ""]
 
         def node(depth):
             if depth == 0 or self.random() < 0.2:
@@ -155,7 +155,7 @@ class Maker(Random):
         return [{"file_id": n, "tool": f"tool-{self.randrange(31)}", "body": body} for n, body in enumerate(bodies)]
 
     def tool_mappings(self) -> list[dict]:
-        paths = [None, "", "a", "b", "a/a", "a/b", "a/c", "a/@c", "a/b/c", "a/b/@c", "a/b/a/c", "a/d/e", "a/d/e/c", "/a"]
+        paths = [None, "", *"a b a/a a/b a/c a/@c a/b/c a/b/@c a/b/a/c a/d/e a/d/e/c /a".split()]
 
         def mapping(number):
             return {

@@ -16,7 +16,8 @@ from tests.helpers import assert_matches_sql, plan_nodes, rows_of, run_sql
 @pytest.fixture(scope="module")
 def synced(spark, sample_dir):
     pages, details = read_tables(spark, sample_dir, "bounty_pages", "bounty_details")
-    store, batches = Store(spark), [(pages.where(day), details.where(day)) for day in day_periods(details, "fetched_at", 2)]
+    store = Store(spark)
+    batches = [(pages.where(period), details.where(period)) for period in day_periods(details, "fetched_at", 2)]
     for batch in batches:
         sync_batch(store, *batch)
     return store, batches

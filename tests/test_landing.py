@@ -131,7 +131,8 @@ def test_an_odd_value_in_a_large_upload_spoils_only_itself(spark, tmp_path):
 
 
 def test_a_dropped_issue_keeps_its_whole_element(spark, tmp_path):
-    issue = f"<issue><type>7</type><path>/cärt</path>{'<a>' * 5_000}<b/>{'</a>' * 5_000}<severity>Information</severity></issue>"
+    nested = f"{'<a>' * 5_000}<b/>{'</a>' * 5_000}"
+    issue = f"<issue><type>7</type><path>/cärt</path>{nested}<severity>Information</severity></issue>"
     (tmp_path / "web.xml").write_text(f"<issues>{issue}\n<issue><severity>High</severity></issue></issues>")
     store = UploadStore(spark)
     assert_rows(load_report_folder(store, str(tmp_path), WEB_XML).select("records_in", "stored_findings"), [(2, 1)])

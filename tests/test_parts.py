@@ -94,7 +94,9 @@ def is_json(text: str) -> bool:
     return True
 
 
-@pytest.mark.parametrize(("adapters", "part_bytes"), [([CONTAINER_JSON], 7), ([CONTAINER_JSON, CODE_JSON, MULTI_FORMAT], 150)])
+@pytest.mark.parametrize(
+    ("adapters", "part_bytes"), [([CONTAINER_JSON], 7), ([CONTAINER_JSON, CODE_JSON, MULTI_FORMAT], 150)]
+)
 def test_json_parts_give_the_rows_of_the_whole_report(spark, tmp_path, with_settings, adapters, part_bytes):
     maker, bodies = Reports(part_bytes), {}
     for number in range(150):

@@ -66,7 +66,8 @@ def test_one_scan_writes_and_validates(spark, uploads):
     store = ValidatedStore(spark)
     store.load(uploads.withColumn("body", counted("body")), Ingest([VULN_CSV]))
     assert reads.value == 3
-    assert_rows(store.read(HELD).selectExpr("port", "array_join(broken_rules, ' ')"), [(70000, "bad_cve bad_port"), (1, "")])
+    held = store.read(HELD).selectExpr("port", "array_join(broken_rules, ' ')")
+    assert_rows(held, [(70000, "bad_cve bad_port"), (1, "")])
 
 
 @pytest.mark.parametrize("lost_in", ["conforming", "writing"])
