@@ -2,6 +2,18 @@
 
 from importlib import resources
 
+# What "all rights reserved" means where no licence grants any.
+PROPRIETARY = "LicenseRef-Proprietary"
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 NOTICES = {
     "AGPL-3.0": (
         "This work is licensed under the GNU Affero General Public License, version 3.",
@@ -10,29 +22,23 @@ NOTICES = {
         your option) any later version.""",
     ),
     "Apache-2.0": (
-        "SPDX-License-Identifier: Apache-2.0",
         "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at""",
     ),
     "BSD-3-Clause": (
-        "SPDX-License-Identifier: BSD-3-Clause",
         "Licensed under the BSD 3-Clause License.",
         """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
         promote products derived from this software without specific prior written permission.""",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
+    **{
+        f"CC-{code}-4.0": (
+            f"Licensed under CC {code} 4.0.",
+            f"This work is licensed under a Creative Commons {terms} 4.0 International License.",
+        )
+        for code, terms in CREATIVE_COMMONS.items()
+    },
+    "CC0-1.0": ("This work is marked with CC0 1.0 Universal.",),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
         """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
@@ -49,9 +55,23 @@ NOTICES = {
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
-    "LicenseRef-Proprietary": ("All rights reserved.",),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+        your option) any later version.""",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        """This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+    ),
+    PROPRIETARY: ("All rights reserved.",),
     "MIT": (
-        "SPDX-License-Identifier: MIT",
         "Licensed under the MIT License.",
         "Released under the MIT License.",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -74,4 +94,6 @@ FULL_TEXTS = {
     if file.name.endswith(".txt")
 }
 
-LICENCE_TEMPLATES = NOTICES | {name: (*NOTICES.get(name, ()), text) for name, text in sorted(FULL_TEXTS.items())}
+_WORDINGS = NOTICES | {name: (*NOTICES.get(name, ()), text) for name, text in sorted(FULL_TEXTS.items())}
+
+LICENCE_TEMPLATES = {name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in _WORDINGS.items()}

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import evaluate_once, with_value
 from riskloom.llm.corpus import id_and_text, identified
-from riskloom.llm.licence_templates import LICENCE_TEMPLATES
+from riskloom.llm.licence_templates import LICENCE_TEMPLATES, PROPRIETARY
 
 Templates = Mapping[str, Sequence[str]]
 
-# From "copyright 2020" or "(c) 2020" to the end of the sentence: the part of a notice that differs by holder.
-COPYRIGHT_STATEMENT = r"(?:copyright|©|\(c\))(?:\x20*(?:©|\(c\)))?\x20*[0-9]{4}[^.\n]*"
+# "Copyright 2020" or "(c) 2019-2021". The holder stays, since nothing tells where the name ends and a notice begins.
+COPYRIGHT_STATEMENT = r"(?:copyright|©|\(c\))(?:\x20*(?:©|\(c\)))?\x20*[0-9]{4}(?:[-,\x20]+[0-9]{4})*+"
 WORD = r"[\p{L}\p{N}]+"
 # Between two words: what ends a line, a paragraph and a sentence. A line of only comment marks counts as empty.
 BREAKS = (r"\n", r"\n[^\n]*\n", r"[.!?][^\s.!?]*+\s|\n[^\n]*\n")
@@ -27,7 +27,7 @@ def licence_matches(docs: DataFrame, templates: Templates = LICENCE_TEMPLATES, t
 
     Every sentence, every line, every paragraph and the whole text is a passage. So is every window as long as a
     template that starts or ends where a run of that template's bigrams does, so a notice is found whatever stands
-    around it. Case, punctuation, line wrapping, copyright statements and the spelling "licence" make no difference.
+    around it. Case, punctuation, line wrapping, copyright years and the spelling "licence" make no difference.
 
     A passage matches a template if the coefficient reaches `threshold`. Of two matches that share more than half of the
     longer one's words, the more similar counts, and on a tie the first licence by name.
@@ -52,15 +52,15 @@ def licence_matches(docs: DataFrame, templates: Templates = LICENCE_TEMPLATES, t
 
 
 def scan_licences(docs: DataFrame, templates: Templates = LICENCE_TEMPLATES, threshold: float = 0.8) -> DataFrame:
-    """One row per `doc_id`: its best `licence` and that one's `dice`, both null without any, and all its `licences`."""
-    found = (
-        licence_matches(docs, templates, threshold)
-        .groupBy("doc_id")
-        .agg(
-            F.min_by("licence", F.struct(-F.col("dice"), "licence")).alias("licence"),
-            F.max("dice").alias("dice"),
-            F.sort_array(F.collect_list("licence")).alias("licences"),
-        )
+    """One row per `doc_id`: its best `licence` and that one's `dice`, both null without any, and all its `licences`.
+
+    "All rights reserved" also heads many open licences, so a text counts as `PROPRIETARY` only if it has no other.
+    """
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("dice")).alias("loss"), "licence")))
+    granted = F.filter("ranked", lambda match: (match["licence"] != PROPRIETARY) | (F.size("ranked") == 1))
+    found = licence_matches(docs, templates, threshold).groupBy("doc_id").agg(ranked.alias("ranked"))
+    found = found.withColumn("granted", granted).selectExpr(
+        "doc_id", "granted[0].licence AS licence", "-granted[0].loss AS dice", "sort_array(granted.licence) AS licences"
     )
     scanned = identified(docs).distinct().join(found, "doc_id", "left")
     return scanned.withColumn("licences", F.coalesce("licences", F.array()))

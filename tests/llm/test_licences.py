@@ -5,8 +5,8 @@ import textwrap
 from itertools import accumulate, pairwise
 
 from riskloom.llm.jobs import licence_scan
-from riskloom.llm.licence_templates import FULL_TEXTS, LICENCE_TEMPLATES
-from riskloom.llm.licences import COPYRIGHT_STATEMENT, licence_matches, scan_licences
+from riskloom.llm.licence_templates import FULL_TEXTS, LICENCE_TEMPLATES, PROPRIETARY
+from riskloom.llm.licences import licence_matches, scan_licences
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpora import edited, frame, odd_rows, plain_words, prose, table_texts, texts_by_id
 
@@ -14,7 +14,8 @@ WORDINGS = [(licence, " ".join(text.split())) for licence, texts in LICENCE_TEMP
 
 
 def normalised(text):
-    return re.sub(COPYRIGHT_STATEMENT, "", text.lower()).replace("licenc", "licens")
+    years = r"(copyright|©|\(c\)) *(©|\(c\))? *[0-9]{4}([-, ]+[0-9]{4})*"
+    return re.sub(years, "", text.lower()).replace("licenc", "licens")
 
 
 def all_matches(text, templates, threshold):
@@ -77,6 +78,25 @@ def test_notices_are_found_in_long_texts_whatever_their_layout(spark):
     assert rows_of(scanned["licence", "licences"]) == [case[1:] for case in cases]
 
 
+def test_usual_headers_name_their_own_licence_and_no_relative(spark):
+    commons = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    cases = {
+        "Copyright 2020 Acme, licensed under the MIT License.": "MIT",
+        "(c) 2019 Jo Bloggs | Released under the MIT License": "MIT",
+        "Copyright (c) 2018-2020 Acme. All rights reserved.\nLicensed under the MIT License.": "MIT",
+        f"Copyright (c) 2020, Acme\nAll rights reserved.\n\n{FULL_TEXTS['BSD-3-Clause']}": "BSD-3-Clause",
+        commons.format("NoDerivatives"): "CC-BY-ND-4.0",
+        commons.format("NonCommercial-ShareAlike"): "CC-BY-NC-SA-4.0",
+        "Photos are licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "This file is licensed under the GNU Lesser General Public License version 2.1": "LGPL-2.1",
+        "// SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0",
+        "# SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL-3.0",
+        "SPDX-License-Identifier: CC0-1.0": "CC0-1.0",
+    }
+    scanned = scan_licences(frame(spark, list(enumerate(cases)))).orderBy("doc_id")
+    assert rows_of(scanned["licence", "licences"]) == [(licence, [licence]) for licence in cases.values()]
+
+
 def test_notices_are_found_among_other_words_of_their_line(spark):
     cases = [
         ("Thanks for reading this. Released under the MIT License.", "MIT"),
@@ -101,6 +121,8 @@ def test_no_documents_or_no_templates(spark):
 def test_job_agrees_with_brute_force(spark, sample_dir):
     texts = table_texts(sample_dir)
     expected = [match[:2] for match in brute_force(texts, 0.8)]
+    licensed = {doc_id for doc_id, licence in expected if licence != PROPRIETARY}
+    expected = [(doc_id, licence) for doc_id, licence in expected if licence != PROPRIETARY or doc_id not in licensed]
     scanned = licence_scan(spark, sample_dir)
     assert expected and scanned.count() == len(texts)
     assert_rows(scanned.selectExpr("doc_id", "explode(licences)"), expected)
