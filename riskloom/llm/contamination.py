@@ -39,8 +39,9 @@ def find_contamination(
     punctuation. A pair at the threshold is missed with a chance of at most `miss_rate`, one above it with less.
 
     The items are indexed and sent to the tasks in lots of about `index_bytes` of text, and the corpus is read once
-    for each lot but never shuffled. A null text, or one with fewer words than a shingle, matches nothing. Rows that
-    share an id count with their best containment, and rows without one are left out.
+    for each lot but never shuffled. An item with fewer words than a shingle is its own one shingle, so it is found
+    wherever it stands whole. A null text, or one without words, matches nothing. Rows that share an id count with
+    their best containment, and rows without one are left out.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("need 0 < threshold <= 1 and 0 < miss_rate < 1")
@@ -49,8 +50,14 @@ def find_contamination(
 
     def search(lot: int) -> DataFrame:
         indexed = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(lots)) == lot).distinct().toArrow()
-        index = ItemIndex(indexed, shingle_size, threshold, miss_rate)
-        return materialize(map_texts(id_and_text(docs), index.search, MATCHES))
+        sizes = np.minimum(plain_words(indexed["text"]).starts.lengths, shingle_size)
+        indexes = [ItemIndex(indexed.filter(sizes == n), n, threshold, miss_rate) for n in set(sizes.tolist()) - {0}]
+
+        def search_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+            words = plain_words(batch["text"]).hashes()
+            return pa.concat_batches([index.search(batch["doc_id"], words) for index in indexes])
+
+        return materialize(map_texts(id_and_text(docs).where(F.lit(bool(indexes))), search_batch, MATCHES))
 
     matches = reduce(DataFrame.union, map(search, range(lots)))
     return matches.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
@@ -62,21 +69,20 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **search_options) -> Da
 
 
 class ItemIndex:
-    """The shingle sets of one lot of items, and their MinHash signatures by size partition."""
+    """The shingle sets of items of at least `shingle_size` words, and their MinHash signatures by size partition."""
 
     def __init__(self, items: pa.Table, shingle_size: int, threshold: float, miss_rate: float):
         self.shingle_size, self.threshold = shingle_size, threshold
         self.item_ids = items["item_id"].to_numpy()
-        self.sets = as_sets(self._shingles(items["text"]))
-        searchable = np.flatnonzero(self.sets.lengths)
-        widths = 2 ** np.log2(np.maximum(self.sets.lengths[searchable], 8)).astype(int)
+        self.sets = as_sets(shingles(plain_words(items["text"]).hashes(), shingle_size))
+        widths = np.where(self.sets.lengths == 1, 1, 2 ** np.log2(np.maximum(self.sets.lengths, 8)).astype(int))
         self.partitions = [
-            SizePartition.of(self.sets, searchable[widths == width], width, threshold, miss_rate)
+            SizePartition.of(self.sets, np.flatnonzero(widths == width), width, threshold, miss_rate)
             for width in np.unique(widths)
         ]
 
-    def search(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = self._shingles(batch["text"])
+    def search(self, doc_ids: pa.Array, words: Ragged) -> pa.RecordBatch:
+        texts = shingles(words, self.shingle_size, whole_if_short=False)
         found = [partition.candidates(texts) for partition in self.partitions]
         rows, items = np.divmod(np.unique(np.concatenate([np.empty(0, np.int64), *found])), 1 << 32)
         containment = np.empty(len(rows))
@@ -84,12 +90,9 @@ class ItemIndex:
             wanted = self.sets.take(items[part])
             _, held = find_sorted(np.sort(texts.row(rows[part.start])), wanted.values)
             containment[part] = np.bincount(wanted.rows, held) / wanted.lengths
-        matches = {"doc_id": batch["doc_id"].take(rows), "item_id": self.item_ids[items], "containment": containment}
+        matches = {"doc_id": doc_ids.take(rows), "item_id": self.item_ids[items], "containment": containment}
         return pa.record_batch(matches).filter(containment >= self.threshold)
 
-    def _shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(plain_words(texts).hashes(), self.shingle_size, whole_if_short=False)
-
 
 @dataclass(frozen=True)
 class SizePartition:
@@ -106,7 +109,9 @@ class SizePartition:
     def of(cls, sets: Ragged, items: np.ndarray, width: int, threshold: float, miss_rate: float) -> SizePartition:
         members = sets.take(items)
         smallest = members.lengths.min()
-        functions = math.ceil(math.log(miss_rate) / math.log1p(-threshold * smallest / (smallest + width)))
+        chance = threshold * smallest / (smallest + width)
+        # A block of one shingle is its own minimum under any function.
+        functions = 1 if width == 1 else math.ceil(math.log(miss_rate) / math.log1p(-chance))
         multipliers = mix(np.arange(1, functions + 1, dtype=np.uint64)) | np.uint64(1)
         minima = np.concatenate([np.minimum.reduceat(members.values * m, members.bounds[:-1]) for m in multipliers])
         order = np.argsort(minima)

@@ -9,12 +9,13 @@ from tests.llm.corpora import edited, frame, ngrams, odd_rows, plain_words, pros
 
 
 def brute_force(texts, items):
-    item_sets = {item_id: ngrams(plain_words(text), 5) for item_id, text in items.items()}
+    item_words = {item_id: words for item_id, text in items.items() if (words := plain_words(text))}
+    item_sets = [(item_id, size := min(len(words), 5), ngrams(words, size)) for item_id, words in item_words.items()]
     for doc_id, text in texts.items():
-        held = ngrams(plain_words(text), 5)
-        for item_id, wanted in item_sets.items():
-            if wanted and 2 * len(wanted & held) >= len(wanted):
-                yield doc_id, item_id, len(wanted & held) / len(wanted)
+        held = {size: ngrams(plain_words(text), size) for size in {size for _, size, _ in item_sets}}
+        for item_id, size, wanted in item_sets:
+            if 2 * len(wanted & held[size]) >= len(wanted):
+                yield doc_id, item_id, len(wanted & held[size]) / len(wanted)
 
 
 def items_frame(spark, rows):
@@ -23,7 +24,7 @@ def items_frame(spark, rows):
 
 @pytest.mark.parametrize("options", [{}, {"index_bytes": 3_000}], ids=["one lot", "several lots"])
 def test_finds_items_of_any_size_however_they_are_embedded(spark, options):
-    items = [prose(words, seed=words) for words in (5, 6, 9, 14, 24, 40, 64, 130, 700)]
+    items = [prose(words, seed=words) for words in (1, 2, 3, 4, 5, 6, 9, 14, 24, 40, 64, 130, 700)]
     texts = []
     for number, item in enumerate(items):
         words, filler = item.split(), prose(2_000, seed=1_000 + number)
@@ -44,6 +45,11 @@ def test_finds_items_of_any_size_however_they_are_embedded(spark, options):
     assert_rows(find_contamination(frame(spark, doc_rows), items_frame(spark, item_rows), **options), expected)
 
 
+def test_a_short_question_is_found_only_where_it_stands_whole(spark):
+    docs = frame(spark, [(1, 'The quiz asked: "Who wrote Moby Dick?" Nobody knew.'), (2, "Who wrote to Moby Dick?")])
+    assert_rows(find_contamination(docs, items_frame(spark, [(7, "Who wrote Moby Dick?")])), [(1, 7, 1.0)])
+
+
 def test_job_has_full_recall(spark, sample_dir):
     items = {row["item_id"]: row["text"] for row in read_rows(sample_dir, "benchmark")}
     expected = list(brute_force(table_texts(sample_dir), items))
