@@ -8,6 +8,7 @@ shorter strings within those bytes. Consecutive suffixes mostly have the same an
 1. Count the documents that hold each anchor. A suffix whose anchor is in no other document has no match there.
 2. Send the other segments to their anchor's bucket. The suffixes of a crowded anchor are dealt one by one instead,
    by a hash of all their deciding bytes. A segment that an earlier document of its bundle holds is *settled* at once.
+   One that its own document has had before is an *echo*: it stays at home and shares the fate of that first one.
 3. In each bucket, sort the suffixes and find their longest previous factors. This compares bytes, not hashes.
 4. Send the matches home, and cut them from their documents.
 """
@@ -26,8 +27,10 @@ from riskloom.llm.suffix_order import longest_previous_factors, sort_suffixes
 
 # One bit for each suffix of a segment says whether it has an earlier match.
 SEGMENT_SUFFIXES = 32
-SEGMENT = np.dtype([("doc_id", np.int64), ("offset", np.uint32), ("suffixes", np.uint8), ("length", np.uint32)])
-MATCH = np.dtype([("doc_id", np.int64), ("offset", np.uint32), ("bits", "<u4")])
+# `echo` is how many bytes earlier the document has the same segment, or 0.
+PLACE = [("doc_id", np.int64), ("offset", np.uint32), ("echo", np.uint32)]
+SEGMENT = np.dtype([*PLACE, ("suffixes", np.uint8), ("length", np.uint32)])
+MATCH = np.dtype([*PLACE, ("bits", "<u4")])
 
 HASHING_BLOCK = 32 * 1024
 
@@ -68,22 +71,24 @@ def remove_repeats(
         shared = np.flatnonzero(holders > 1)
         starts, suffixes, runs = _split(starts[shared], lengths[shared], np.full(len(shared), SEGMENT_SUFFIXES))
         crowded = holders[shared[runs]] > crowd_size
-        settled = np.zeros(len(starts), bool)
-        settled[crowded] = ~_unsettled(texts, starts[crowded], suffixes[crowded] + min_length - 1)[0]
-        crowded &= ~settled
+        lags = np.zeros(len(starts), np.int64)
+        lags[crowded] = _lags(texts, starts[crowded], suffixes[crowded] + min_length - 1)[0]
+        crowded &= lags == 0
         starts, suffixes, pieces = _split(starts, suffixes, np.where(crowded, 1, SEGMENT_SUFFIXES))
         routes, lengths = anchors[shared[runs[pieces]]], suffixes + min_length - 1
         for block in _blocks(np.flatnonzero(crowded[pieces])):
             routes[block] = hash_spans(texts.values, starts[block], lengths[block])
 
-        # A settled segment needs neither its bytes nor its anchor's bucket, where a much-copied text would pile up.
-        unsettled, contents = _unsettled(texts, starts, lengths)
+        # Only the first of equal segments needs its bytes and its anchor's bucket, where all would pile up.
+        piece_lags, contents = _lags(texts, starts, lengths)
         # The first holder of a crowded segment is in pieces by now, so its copies no longer find it.
-        unsettled &= ~settled[pieces]
+        lags = np.where(lags[pieces] > 0, lags[pieces], piece_lags)
+        unsettled = lags == 0
         buckets = np.where(unsettled, parcels.bucket_of(routes, post.count), number)
         order = np.argsort(buckets, kind="stable")
         records = _as_records(doc_ids, texts, starts)
         records["suffixes"], records["length"] = suffixes, lengths * unsettled
+        records["echo"] = np.where(lags <= records["offset"], lags, 0)
         sent = Ragged.of_bytes(contents.take(order[unsettled[order]]))
         return post.pack(number, buckets[order], records[order], sent.values.tobytes())
 
@@ -153,17 +158,16 @@ def _split(starts: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> tuple[
     return starts[runs] + skipped, np.minimum(lengths[runs] - skipped, steps[runs]), runs
 
 
-def _unsettled(texts: Ragged, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Whether each segment differs from all those of the bundle's earlier documents, and its bytes."""
+def _lags(texts: Ragged, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """How many bytes each segment lies behind the bundle's first that equals it, and its bytes."""
     contents = pa.concat_arrays(
         [
             Ragged.of_lengths(texts.values[ranges(starts[block], lengths[block])], lengths[block]).to_binary()
             for block in _blocks(np.arange(len(starts)))
         ]
     )
-    rows = _row_at(texts, starts)
-    _, numbers, first_rows = _first_holders(contents, rows)
-    return rows == first_rows[numbers], contents
+    _, numbers, first_starts = _first_holders(contents, starts)
+    return starts - first_starts[numbers], contents
 
 
 def _as_records(doc_ids: np.ndarray, texts: Ragged, starts: np.ndarray) -> np.ndarray:
@@ -195,20 +199,32 @@ def _match_bucket(segments: np.ndarray, contents: Ragged, min_length: int) -> np
     bits = np.bincount(owners[matched], 1 << skipped[matched], len(first_ids))
 
     matches = np.empty(len(segments), MATCH)
-    matches["doc_id"], matches["offset"] = segments["doc_id"], segments["offset"]
+    for name, _ in PLACE:
+        matches[name] = segments[name]
     matches["bits"] = (1 << segments["suffixes"].astype(np.int64)) - 1
     is_first = doc_ids == first_ids[numbers]
     matches["bits"][unsettled[is_first]] = bits[numbers[is_first]]
     return matches
 
 
+def _matched_places(origins: np.ndarray, matches: np.ndarray) -> np.ndarray:
+    """The places, in ascending order, of the suffixes that have a match, for segments that start at `origins`."""
+    set_bits = np.flatnonzero(np.unpackbits(matches["bits"].copy().view(np.uint8), bitorder="little"))
+    segments, skipped = np.divmod(set_bits, SEGMENT_SUFFIXES)
+    places, echoes = origins[segments] + skipped, matches["echo"][segments]
+    matched = np.zeros(places.max(initial=0) + 1, bool)
+    matched[places] = echoes == 0
+    places, echoes = places[echoes > 0], echoes[echoes > 0]
+    # A segment can echo one that was split into suffixes, some of which are echoes themselves.
+    for _ in range(2):
+        matched[places] = matched[places - echoes]
+    return np.flatnonzero(matched)
+
+
 def _cut(doc_ids: np.ndarray, texts: Ragged, matches: np.ndarray, min_length: int) -> pa.Table:
     # One spare place after each text keeps the ranges of neighbouring texts apart.
     spaced = Ragged(texts.values, texts.bounds + np.arange(len(texts.bounds)))
-    origins = spaced.bounds[np.searchsorted(doc_ids, matches["doc_id"])] + matches["offset"]
-    order = np.argsort(origins)
-    set_bits = np.flatnonzero(np.unpackbits(matches["bits"][order].view(np.uint8), bitorder="little"))
-    places = origins[order][set_bits // SEGMENT_SUFFIXES] + set_bits % SEGMENT_SUFFIXES
+    places = _matched_places(spaced.bounds[np.searchsorted(doc_ids, matches["doc_id"])] + matches["offset"], matches)
 
     opens = np.diff(places, prepend=-min_length - 1) > min_length
     starts, ends = places[opens], places[np.roll(opens, -1)] + min_length

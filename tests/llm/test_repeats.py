@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm import parcels
+from riskloom.llm import parcels, repeats
 from riskloom.llm.jobs import repeated_passages
 from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.suffix_order import longest_previous_factors, sort_suffixes
@@ -68,6 +68,22 @@ def test_only_the_first_holder_keeps_a_crowded_passage(spark):
     assert {doc_id: tuple(rest) for doc_id, *rest in found} == brute_force(texts_by_id(rows), 50)
 
 
+def test_a_long_ruled_line_costs_its_bucket_one_string_for_each_bundle(spark, monkeypatch):
+    rows = [(n, f"{prose(20, n)} {'-' * (50_000 if n < 8 else 60)}") for n in range(300)]
+    rows += [(-2, "ab" * 20 + "c" * 30), (-1, f"{'ab' * 200}{'c' * 200}" * 3)]
+    rows += [(n, "abc" * 99) for n in range(300, 310)]
+    match_bucket = repeats._match_bucket
+
+    def bounded(segments, contents, min_length):
+        if len(contents.values) > 100_000:
+            raise MemoryError(f"a bucket got {len(contents.values)} bytes")
+        return match_bucket(segments, contents, min_length)
+
+    monkeypatch.setattr(repeats, "_match_bucket", bounded)
+    found = rows_of(remove_repeats(frame(spark, rows), crowd_size=1, bundle_bytes=50_000))
+    assert {doc_id: tuple(rest) for doc_id, *rest in found} == brute_force(texts_by_id(rows), 50)
+
+
 def test_job_agrees_with_brute_force(spark, sample_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
