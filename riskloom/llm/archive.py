@@ -81,7 +81,7 @@ class Archive:
 
     def _with_payloads(self, headers: DataFrame, copies_per_task: int) -> DataFrame:
         payloads = self.store.read(PAYLOADS)
-        headers = headers.select("page_id", "header", "address", F.ceil(F.col("copies") / copies_per_task).alias("tasks"))
+        headers = headers.selectExpr("page_id", "header", "address", f"ceil(copies / {copies_per_task}) AS tasks")
         in_place = headers.where("tasks = 1").join(payloads.hint("merge"), "address", "left")
 
         crowded = headers.where("tasks > 1").withColumn("task", F.expr("pmod(xxhash64(page_id), tasks)"))

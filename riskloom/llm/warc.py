@@ -127,7 +127,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(found)
 
     files = with_small_batches(spark.read.format("binaryFile").load(folder).select("path", "content"))
-    page_id = F.coalesce(field("header", "WARC-Page-ID").try_cast("bigint"), F.xxhash64(field("header", "WARC-Record-ID")))
+    stated_page = field("header", "WARC-Page-ID").try_cast("bigint")
+    page_id = F.coalesce(stated_page, F.xxhash64(field("header", "WARC-Record-ID")))
     return files.mapInArrow(read_files, "header binary, payload binary").select(page_id.alias("page_id"), "*")
 
 
@@ -150,9 +151,9 @@ def describe_records(records: DataFrame) -> DataFrame:
     measures = ["payload_bytes", "payload_digest"]
     originals = facts.where(~is_revisit).selectExpr("record_id AS named", "page_id AS refers_to", *measures)
     revisits = facts.where(is_revisit).drop(*measures).join(originals, "named", "left")
-    return revisits.unionByName(facts.where(~is_revisit), allowMissingColumns=True).selectExpr(
-        "page_id", *measures, "record_type", "refers_to", "(stated_digest = 'sha1:' || payload_digest) IS TRUE AS intact"
-    )
+    described = revisits.unionByName(facts.where(~is_revisit), allowMissingColumns=True)
+    intact = "(stated_digest = 'sha1:' || payload_digest) IS TRUE AS intact"
+    return described.selectExpr("page_id", *measures, "record_type", "refers_to", intact)
 
 
 def _field_block(first_line: Column | str, fields: dict[str, Column | str]) -> Column:

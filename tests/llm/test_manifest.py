@@ -77,7 +77,8 @@ def test_only_every_few_levels_are_stored_and_serve_single_proofs(spark, tmp_pat
 def test_altered_and_unknown_rows_do_not_fold_to_the_root(spark):
     rows = ROWS + ODD_ROWS
     proofs = {own: (root, proof) for _, own, _, root, proof in all_proofs(rows)}
-    altered = {ROWS[0]: (*ROWS[0][:2], "en", *ROWS[0][3:]), ROWS[3]: (*ROWS[3][:4], None), ROWS[99]: (*ROWS[99][:4], "1")}
+    altered = {ROWS[0]: (*ROWS[0][:2], "en", *ROWS[0][3:]), ROWS[3]: (*ROWS[3][:4], None)}
+    altered[ROWS[99]] = (*ROWS[99][:4], "1")
 
     def judged(row: tuple) -> tuple:
         node, (root, proof) = leaf(altered.get(row, row)), proofs[leaf(row)]

@@ -78,7 +78,8 @@ def test_block_maxima_reject_candidates_before_their_blocks_are_decoded(monkeypa
     batch = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
     lists = pa.Table.from_batches(invert([batch], len(texts), 10 * len(texts)))
     bounds = dict(zip(lists["term"].to_pylist(), lists["max_impact"].to_pylist()))
-    plans = [{"item_id": 1, "term": t, "weight": w, "bound": w * bounds[t]} for t, w in {"rare": 9, "common": 2}.items()]
+    weights = {"rare": 9, "common": 2}
+    plans = [{"item_id": 1, "term": t, "weight": w, "bound": w * bounds[t]} for t, w in weights.items()]
 
     decoded, decode = [], Segment.decode
     monkeypatch.setattr(Segment, "decode", lambda segment, blocks: decoded.extend(blocks) or decode(segment, blocks))
