@@ -57,6 +57,18 @@ def least_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.join(repeated, key, "left_anti").union(least)
 
 
+def one_text_per_id(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, unchanged, but for those that share their `doc_id` with a lesser text."""
+    repeated = identified(docs).groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    rivals = id_and_text(docs).join(broadcast_if_few(materialize(repeated)), "doc_id", "left_semi")
+    least = rivals.groupBy("doc_id").agg(F.sha2(F.min("text"), 256).alias("digest"))
+    least = broadcast_if_few(materialize(least))
+    is_greater = (docs["doc_id"] == least["doc_id"]) & (F.sha2(text_or_empty(), 256) != least["digest"])
+    return docs.join(least, is_greater, "left_anti")
+
+
 def with_small_batches(rows: DataFrame) -> DataFrame:
     """Bound the bytes of the Arrow batches that Python gets, unless the session's owner has chosen a bound."""
     settings = rows.sparkSession.conf

@@ -9,8 +9,8 @@ from riskloom.llm import credentials, jobs, mixing
 from riskloom.llm.contamination import find_contamination
 from riskloom.llm.corpus import SCHEMAS, read_corpus_table
 from riskloom.storage.workspace import materialize
-from tests.helpers import rows_of
-from tests.llm.corpora import frame, odd_rows, texts_by_id
+from tests.helpers import assert_rows, rows_of
+from tests.llm.corpora import frame, odd_rows, prose, texts_by_id
 from tests.llm.test_near_duplicates import brute_force
 
 
@@ -51,6 +51,20 @@ def test_runs_on_odd_rows_without_labels_or_benchmark(spark, tmp_path):
     assert doc_ids and len(doc_ids) == len(set(doc_ids) & set(texts_by_id(rows)))
 
 
+def test_of_two_texts_under_one_id_the_deduplicated_one_goes_on(spark):
+    shared = f"m {prose(30, seed=0)}"
+    rows = [(0, shared), (None, "no id"), (None, "none either")]
+    rows += [(n, text) for n in range(1, 9) for text in (shared, f"{'az'[n % 2]} {prose(30, seed=n)}")]
+    kept = corpus_pipeline.remove_near_duplicates(spark, frame(spark, rows), "")
+    assert_rows(kept, rows_of(frame(spark, [*rows[:3], *(row for row in rows if row[1].startswith("a "))])))
+
+
+def test_decontamination_leaves_other_columns_alone(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, benchmark=[(1, prose(12, seed=1))])
+    docs = frame(spark, [(1, f"see {prose(12, seed=1)}"), (2, None)]).selectExpr("*", "7 item_id", "0 containment")
+    assert_rows(corpus_pipeline.remove_benchmark_leaks(spark, docs, folder), rows_of(docs.where("doc_id = 2")))
+
+
 def test_runs_on_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path))
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"] and result.isEmpty()
