@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that its predecessor kept. All but the last return rows of
 `docs` unchanged; the last adds `shard` and `slot`. A null text counts as empty. The three filters judge documents by
-`doc_id`, so rows that repeat one stay or go together; mixing keeps one of them, and no row without an id.
+`doc_id`, so rows that repeat one stay or go together. Of different texts under one id only the least goes on to be
+deduplicated and shipped. Mixing keeps one row for each id, and no row without one.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.contamination import drop_contaminated
-from riskloom.llm.corpus import read_corpus_table
+from riskloom.llm.corpus import one_text_per_id, read_corpus_table
 from riskloom.llm.jobs import SHARDS, training_labels
 from riskloom.llm.mixing import Recipe, mix_documents
 from riskloom.llm.near_duplicates import drop_near_duplicates
@@ -24,22 +25,27 @@ SINGLE_EPOCH = Recipe(max_epochs=1.0, budget_share=0.8, largest_budget=True)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that a classifier, trained on the folder's labels, rejects. Without labels all stay."""
     return drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    """Keep the least id of each group of near duplicates. Texts without words are nobody's duplicates."""
+    return drop_near_duplicates(one_text_per_id(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold half or more of an item of the folder's benchmark. Empty texts hold none."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Thin the large sources as far as their weights call for. The null source is one like any other."""
     return mix_documents(docs, SINGLE_EPOCH)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Add each document's `shard` and its `slot` there; the shards' counts are at most one apart."""
     return shard_documents(docs, SHARDS)
 
 
