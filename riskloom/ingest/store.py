@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import or_default
-from riskloom.ingest.core import Ingest
+from riskloom.ingest.core import REFUSALS, Ingest
 from riskloom.operators.joins import unseen
 from riskloom.schemas import CHECK, FINDING, UNRATED_RISK
 from riskloom.sources.arrivals import value_range
@@ -45,7 +45,7 @@ class UploadStore(Store):
     """Findings, checks, dropped records, and a receipt or a quarantine row for every file handled."""
 
     def load(self, uploads: DataFrame, ingest: Ingest) -> None:
-        """Load the uploads, one row per id, that are not yet recorded; refused ones are not tried again."""
+        """Load the uploads, one row per id, that are not yet recorded; refused ones wait for a `retry`."""
         commit = self.stage(uploads, ingest)
         if commit is None:
             log.info("no new uploads for %s", self.root)
@@ -56,25 +56,31 @@ class UploadStore(Store):
     def stage(self, uploads: DataFrame, ingest: Ingest) -> Commit | None:
         """Write what `load` would without recording it, so that it can be inspected and then published."""
         uploads = self._new(uploads)
-        if uploads is None:
-            return None
-        rows = ingest.run(uploads).withColumns(
-            {
-                "declared_adapter": F.col("adapter"),
-                "risk": or_default("risk", UNRATED_RISK),
-                "risk_assigned": F.isnull("risk"),
-            }
-        )
+        return None if uploads is None else self._staged(_stored_rows(uploads, ingest), ingest)
+
+    def retry(self, ingest: Ingest, verdicts: Sequence[str] = tuple(REFUSALS)) -> None:
+        """Judge the files with these verdicts again from the bodies in the quarantine, say after adding an adapter.
+
+        One commit loads those that are now accepted and takes them out of the quarantine.
+        """
+        quarantined, is_due = self.read(QUARANTINE), F.col("verdict").isin(*verdicts) & F.isnotnull("body")
+        uploads = quarantined.where(is_due).drop("verdict", "refusal").withColumnRenamed("declared_adapter", "adapter")
+        others = quarantined.where(~is_due).withColumn("table", F.lit(QUARANTINE.name))
+        rows = _stored_rows(uploads, ingest).unionByName(others, allowMissingColumns=True)
+        with self._staged(rows, ingest) as commit:
+            commit.supersede(QUARANTINE)
+
+    def verdicts(self) -> DataFrame:
+        """The lasting record of handled uploads: one row each, accepted or refused."""
+        return self.read(RECEIPTS).union(self.read(QUARANTINE).select(*RECEIPTS.columns))
+
+    def _staged(self, rows: DataFrame, ingest: Ingest) -> Commit:
         filled = {adapter.rules.kind.table for adapter in ingest.adapters}
         tables = [*(table for table in (FINDINGS, CHECKS) if table.name in filled), REJECTS, RECEIPTS, QUARANTINE]
         commit = self.begin()
         self._write(commit, tables, rows, gather=len(ingest.adapters) > 1)
         return commit
 
-    def verdicts(self) -> DataFrame:
-        """The lasting record of handled uploads: one row each, accepted or refused."""
-        return self.read(RECEIPTS).union(self.read(QUARANTINE).select(*RECEIPTS.columns))
-
     def _write(self, commit: Commit, tables: Sequence[Table], rows: DataFrame, gather: bool) -> None:
         commit.write_together(tables, rows, gather)
 
@@ -85,3 +91,13 @@ class UploadStore(Store):
         nearby = self.verdicts().where(value_range(uploads, "upload_id", "received_at"))
         new = unseen(uploads, nearby.join(uploads, "upload_id", "left_semi"), ["upload_id"])
         return None if new.select("upload_id").isEmpty() else new
+
+
+def _stored_rows(uploads: DataFrame, ingest: Ingest) -> DataFrame:
+    return ingest.run(uploads).withColumns(
+        {
+            "declared_adapter": F.col("adapter"),
+            "risk": or_default("risk", UNRATED_RISK),
+            "risk_assigned": F.isnull("risk"),
+        }
+    )

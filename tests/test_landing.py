@@ -8,7 +8,7 @@ import pytest
 
 from riskloom.adapters import CONTAINER_JSON, WEB_XML
 from riskloom.ingest.core import Ingest, RefusedFileError
-from riskloom.ingest.landing import load_landing_folder, load_report_folder
+from riskloom.ingest.landing import file_tallies, load_landing_folder, load_report_folder
 from riskloom.ingest.store import QUARANTINE, REJECTS, UploadStore
 from riskloom.sources.files import files_as_uploads
 from riskloom.sources.tables import read_table
@@ -130,6 +130,23 @@ def test_an_odd_value_in_a_large_upload_spoils_only_itself(spark, tmp_path):
     assert_rows(rows.groupBy("table").count(), [("receipts", 1), ("findings", 14_000)])
 
 
+def test_a_record_that_cannot_be_held_is_not_called_broken(spark, tmp_path):
+    (tmp_path / "huge.json").write_text(modern(1).replace("d" * 10_000, "d" * 129 * 1024**2))
+    screened = Ingest([CONTAINER_JSON]).screen(files_as_uploads(spark, str(tmp_path), CONTAINER_JSON.name))
+    assert_rows(screened.select("verdict"), [("too_large",)])
+
+
+def test_quarantined_files_can_be_tried_again(spark, tmp_path):
+    for name, body in {"good.json": modern(2), "cut.json": modern(2)[:-1], "unread.txt": "?"}.items():
+        (tmp_path / name).write_text(body)
+    store = UploadStore(spark)
+    store.load(files_as_uploads(spark, str(tmp_path), CONTAINER_JSON.name), Ingest([WEB_XML]))
+    store.retry(Ingest([CONTAINER_JSON]), ["unknown_adapter"])
+    store.retry(Ingest([CONTAINER_JSON]), ["broken"])
+    tallies = file_tallies(store).select("verdict", "stored_findings")
+    assert_rows(tallies, [("accepted", 2), ("broken", 0), ("media_type", 0)])
+
+
 def test_a_dropped_issue_keeps_its_whole_element(spark, tmp_path):
     nested = f"{'<a>' * 5_000}<b/>{'</a>' * 5_000}"
     issue = f"<issue><type>7</type><path>/cärt</path>{nested}<severity>Information</severity></issue>"

@@ -19,7 +19,8 @@ from tests.plain_ingest import EXPORT, csv_rows, integer, load_all, normalised
 
 def test_awkward_uploads_reach_every_verdict_and_adapter(awkward_dir):
     files = load_all(awkward_dir)
-    assert {file.verdict for file in files} == {ACCEPTED, *REFUSALS}
+    # It takes 128 MiB to be too large, so that verdict has its own test among those of large reports.
+    assert {file.verdict for file in files} == {ACCEPTED, *REFUSALS} - {"too_large"}
     assert {file.adapter for file in files if file.kept} > set(BY_NAME)
 
 
