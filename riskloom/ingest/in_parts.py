@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.adapters.spec import XmlReader
 from riskloom.functions.expressions import group_equal, is_one_of
-from riskloom.ingest.core import Ingest
+from riskloom.ingest.core import ACCEPTED, Ingest
 from riskloom.ingest.formats import JsonFormat
-from riskloom.session import part_bytes
+from riskloom.session import whole_file_bytes
 from riskloom.sources.csv_parts import csv_parts
 from riskloom.sources.csv_text import with_paired_quotes
+from riskloom.sources.files import read_whole
 from riskloom.sources.json_parts import json_parts
 from riskloom.sources.parts import read_parts, single_parts
 from riskloom.storage.workspace import materialize
@@ -22,17 +23,19 @@ from riskloom.storage.workspace import materialize
 class FileIngest(Ingest):
     """`run` for uploads that have a `path` and `size_bytes` in place of a body.
 
-    A CSV or JSON file of more than `part_bytes` is cut into parts, which pass through its adapter side by side, as
-    small uploads do. The rows are those of the whole file, except that a large refused file leaves no body in them.
+    A CSV or JSON file of more than `whole_file_bytes` is cut into parts, which pass through its adapter side by side,
+    as small uploads do. The rows are those of the whole file, except that a large refused file leaves no body in them.
     An XML file is always read by one task.
     """
 
     def run(self, uploads: DataFrame) -> DataFrame:
-        parts = self.parts(uploads)
         # XML has its own branch of the plan, which would read all other files too.
         with_xml = [one for one in self.adapters if any(isinstance(reader, XmlReader) for reader in one.readers)]
         others = [adapter for adapter in self.adapters if adapter not in with_xml]
-        has_xml = is_one_of("coalesce(handler, '')", (adapter.name for adapter in with_xml))
+        if not (with_xml and others) and uploads.where(_is_large(uploads)).isEmpty():
+            return super().run(read_whole(uploads))
+
+        parts, has_xml = self.parts(uploads), is_one_of("coalesce(handler, '')", (one.name for one in with_xml))
         shares = [(with_xml, has_xml), (others, ~has_xml)] if with_xml and others else [(self.adapters, F.lit(True))]
         passes = (
             Ingest(adapters, self.catalog, self.registered_only, self.only_layout).run(_bodies(parts.where(is_theirs)))
@@ -41,19 +44,19 @@ class FileIngest(Ingest):
         rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), passes)
         as_if_whole = {
             "record_no": F.expr("IF(record_no = 0, 0, int(records_before + record_no))"),
-            "body": F.when(F.col("size_bytes") <= part_bytes(uploads.sparkSession), F.col("body")),
+            "records_in": F.expr(f"IF(verdict = '{ACCEPTED}', coalesce(int(file_records), records_in), 0)"),
+            "body": F.when(~_is_large(uploads), F.col("body")),
         }
         rows = rows.where("is_first OR record_no > 0").withColumns(as_if_whole)
-        return rows.drop("is_first", "records_before", "records_in")
+        return rows.drop("is_first", "records_before", "file_records")
 
     def parts(self, uploads: DataFrame) -> DataFrame:
         """The parts of all files, with their `handler` and `format`. No job looks for cuts unless a file needs them."""
         files = materialize(self.route(uploads).select(*uploads.columns, "handler", "format"))
-        is_large = F.col("size_bytes") > part_bytes(uploads.sparkSession)
+        is_large = _is_large(files)
         is_cut = is_large & F.expr("(format IN ('csv', 'json')) IS TRUE")
         unread = is_large & F.isnull("format")
         parts = [single_parts(files.where(~is_cut), F.when(unread, 0).otherwise(F.col("size_bytes")))]
-
         large = files.where(is_cut)
         needed = {tuple(row) for row in large.select("format", "handler").distinct().collect()}
         if any(file_format == "csv" for file_format, _ in needed):
@@ -65,7 +68,11 @@ class FileIngest(Ingest):
         return reduce(DataFrame.union, parts)
 
 
+def _is_large(files: DataFrame) -> Column:
+    return F.col("size_bytes") > whole_file_bytes(files.sparkSession)
+
+
 def _bodies(parts: DataFrame) -> DataFrame:
-    is_cut_csv = (F.col("format") == "csv") & (F.col("size_bytes") > part_bytes(parts.sparkSession))
+    is_cut_csv = (F.col("format") == "csv") & _is_large(parts)
     body = F.when(is_cut_csv, with_paired_quotes("body")).otherwise(F.col("body"))
     return read_parts(parts).withColumn("body", body).drop("handler", "format")

@@ -36,8 +36,8 @@ class GateError(RuntimeError):
 class ValidatedStore(UploadStore):
     """An `UploadStore` whose findings and checks all pass the acceptance checks.
 
-    One scan of the files conforms, checks, counts and writes. The rows of an upload, which came in one row themselves,
-    meet again in one task, and if any breaks a rule all go to `HELD`. Metrics observed on that write gate its commit.
+    One scan of the files conforms, checks, counts and writes. The rows of an upload meet in one task, which may
+    spill them, and if any breaks a rule all go to `HELD`. Metrics observed on that write gate its commit.
     """
 
     def outcomes(self) -> DataFrame:

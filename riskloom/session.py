@@ -10,6 +10,8 @@ ROWS_PER_TASK = "spark.riskloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 PART_BYTES = "spark.riskloom.partBytes"
 DEFAULT_PART_BYTES = 4 * 1024**2
+WHOLE_FILE_BYTES = "spark.riskloom.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 32 * 1024**2
 
 JOB_SETTINGS = {
     # Split a hot join key even where that costs the following aggregation a shuffle.
@@ -59,5 +61,10 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def part_bytes(spark: SparkSession) -> int:
-    """The size of the parts in which a larger CSV or JSON file is read."""
+    """The size of the parts into which CSV and JSON files are cut."""
     return int(spark.conf.get(PART_BYTES, str(DEFAULT_PART_BYTES)))
+
+
+def whole_file_bytes(spark: SparkSession) -> int:
+    """Up to this size one task reads a report file, which is quicker than looking for cuts."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(DEFAULT_WHOLE_FILE_BYTES)))

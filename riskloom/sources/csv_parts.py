@@ -39,12 +39,21 @@ def csv_parts(files: DataFrame) -> DataFrame:
             "records_before": F.greatest(F.col("lines_before") - 1, F.lit(0)),
         }
     )
-    cuts = materialize(cuts.select(*files.columns, "start", "stop", "records_before", "is_first"))
-
-    openings = read_ranges(cuts.where("is_first AND stop < size_bytes").select("upload_id", "path", "start", "stop"))
-    headers = openings.select("upload_id", csv_text.header_line("text").alias("header"))
+    cuts = materialize(cuts.select(*files.columns, "start", "stop", "lines_before", "records_before", "is_first"))
     edges = {"head": F.expr(r"IF(is_first, '', header || '\r\n')"), "tail": F.lit("")}
-    return materialize(cuts.join(headers, "upload_id", "left").withColumns(edges).select(*files.columns, *PART_COLUMNS))
+    return materialize(cuts.join(_ends(cuts), "upload_id").withColumns(edges).select(*files.columns, *PART_COLUMNS))
+
+
+def _ends(cuts: DataFrame) -> DataFrame:
+    """Each file's `header` from its first part, and its `file_records` from the last.
+
+    Only there can a quote turn out never to close, which makes it data and the lines after it records.
+    """
+    lines = F.col("lines_before") + F.size(csv_text.lines(F.expr(r"IF(is_first, '', '\n') || text")))
+    return read_ranges(cuts.where("is_first OR stop = size_bytes")).groupBy("upload_id").agg(
+        F.max(F.when(F.col("is_first"), csv_text.header_line("text"))).alias("header"),
+        F.max(F.when(F.col("stop") == F.col("size_bytes"), lines - 1)).alias("file_records"),
+    )
 
 
 def _outlined(files: DataFrame) -> DataFrame:

@@ -32,14 +32,19 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return files, base.rstrip("/") + name
 
 
-def entries(path: str) -> Iterator[tuple]:
-    """Path, name, whether it is a folder, size and time of change of all that a folder holds, or of a file itself."""
+def entry(path: str) -> tuple:
+    """Path, name, whether it is a folder, size and time of change."""
     files, name = locate(path)
-    own = files.get_file_info(name)
-    for entry in [own] if own.is_file else files.get_file_info(fs.FileSelector(name)):
-        entry_path = path if own.is_file else f"{path.rstrip('/')}/{entry.base_name}"
-        is_folder = entry.type == fs.FileType.Directory
-        yield entry_path, entry.base_name, is_folder, entry.size or 0, (entry.mtime_ns or 0) // 1_000_000
+    if (info := files.get_file_info(name)).type == fs.FileType.NotFound:
+        raise FileNotFoundError(path)
+    return _described(path, info)
+
+
+def entries(folder: str) -> Iterator[tuple]:
+    """The `entry` of all that a folder holds."""
+    files, name = locate(folder)
+    for info in files.get_file_info(fs.FileSelector(name)):
+        yield _described(f"{folder.rstrip('/')}/{info.base_name}", info)
 
 
 def read_range(path: str, start: int, stop: int) -> bytes:
@@ -66,6 +71,10 @@ def sha256(path: str) -> str:
     return digest.hexdigest()
 
 
+def _described(path: str, info: fs.FileInfo) -> tuple:
+    return path, info.base_name, info.type == fs.FileType.Directory, info.size or 0, (info.mtime_ns or 0) // 1_000_000
+
+
 def _open(path: str) -> pa.NativeFile:
     files, name = locate(path)
     return files.open_input_file(name)

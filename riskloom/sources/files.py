@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.text import translate_value
 from riskloom.session import apply_job_settings, part_bytes
-from riskloom.sources.file_access import entries, read_range, sha256
+from riskloom.sources.file_access import entries, entry, read_range, sha256
 from riskloom.storage.workspace import materialize
 
 MEDIA_TYPES = {"csv": "text/csv", "json": "application/json", "xml": "application/xml"}
@@ -34,6 +34,8 @@ TASK_BYTES = 128 * 1024**2
 OPEN_BYTES = 64 * 1024
 BATCH_BYTES = 4 * 1024**2
 
+ENTRY = "path string, name string, is_folder boolean, size_bytes bigint, modified bigint"
+
 Paths = str | Sequence[str]
 
 
@@ -43,20 +45,16 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     Empty files and names that start with `_` or `.` are included, and no character in a path is a wildcard. One job
     lists all folders of a level side by side. The id is a hash of path, size and time, so a changed file is a new one.
     """
-    roots = [qualified(spark, path) for path in ([paths] if isinstance(paths, str) else paths)]
-    folders = apply_job_settings(spark).createDataFrame(pa.table({"folder": roots, "prefix": [""] * len(roots)}))
-    columns = "path string, name string, is_folder boolean, size_bytes bigint, modified bigint"
-    levels = []
-    while True:
-        found = map_files(folders, ["folder"], entries, columns).withColumn("relative_path", F.concat("prefix", "name"))
-        level = materialize(found.drop("folder", "prefix", "name"))
-        levels.append(level.where("NOT is_folder"))
-        folders = level.where("is_folder").selectExpr("path AS folder", "relative_path || '/' AS prefix")
-        if folders.isEmpty():
-            break
-        folders = spread(folders, F.lit(0))
-    files = reduce(DataFrame.union, levels).withColumn("modified_at", F.timestamp_millis("modified"))
-    return files.selectExpr(
+    roots = [entry(qualified(spark, path)) for path in ([paths] if isinstance(paths, str) else paths)]
+    named = pa.Table.from_struct_array(pa.array(roots, pa.struct(to_arrow_schema(StructType.fromDDL(ENTRY)))))
+    top = apply_job_settings(spark).createDataFrame(named)
+    levels = [top.withColumn("relative_path", F.expr("IF(is_folder, NULL, name)"))]
+    while not (folders := levels[-1].where("is_folder").selectExpr("path folder", "relative_path above")).isEmpty():
+        found = map_files(spread(folders, F.lit(0)), ["folder"], entries, ENTRY)
+        found = found.withColumn("relative_path", F.concat_ws("/", "above", "name"))
+        levels.append(materialize(found.drop("folder", "above")))
+    files = reduce(DataFrame.union, levels).where("NOT is_folder")
+    return files.withColumn("modified_at", F.timestamp_millis("modified")).selectExpr(
         "path", "relative_path", "size_bytes", "modified_at", "xxhash64(path, size_bytes, modified_at) AS file_id"
     )
 
@@ -81,10 +79,15 @@ def as_uploads(files: DataFrame, adapter: str, product: str = "", media_type: st
 def files_as_uploads(
     spark: SparkSession, paths: Paths, adapter: str, product: str = "", media_type: str | None = None
 ) -> DataFrame:
-    """`as_uploads` with each file's whole `body`, which is null if the file is not UTF-8."""
-    uploads = as_uploads(list_files(spark, paths), adapter, product, media_type)
-    whole = read_ranges(uploads.withColumns({"start": F.lit(0), "stop": F.col("size_bytes")}))
-    return whole.withColumnRenamed("text", "body").drop("path", "size_bytes", "start", "stop")
+    """One `uploads` row, with its body, for each file at or below `paths`."""
+    return read_whole(as_uploads(list_files(spark, paths), adapter, product, media_type)).drop("path", "size_bytes")
+
+
+def read_whole(files: DataFrame) -> DataFrame:
+    """Add each file's `body`, which is null if the file is not UTF-8."""
+    dealt = spread(files, F.col("size_bytes"))
+    read = map_files(dealt, ["path", "size_bytes"], lambda path, size: [(read_range(path, 0, size),)], "body binary")
+    return as_text(read, "body")
 
 
 def read_ranges(ranges: DataFrame) -> DataFrame:
@@ -136,15 +139,17 @@ def map_files(rows: DataFrame, arguments: Sequence[str], produce: Callable[...,
     return rows.mapInArrow(run, StructType([*rows.schema, *added]).toNullable())
 
 
-def as_text(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("text", F.expr("try_validate_utf8(string(text))"))
+def as_text(rows: DataFrame, column: str = "text") -> DataFrame:
+    return rows.withColumn(column, F.expr(f"try_validate_utf8(string({column}))"))
 
 
 def spread(rows: DataFrame, size: Column) -> DataFrame:
     """Deal narrow rows to as many tasks as the bytes that they stand for call for, and at least to all cores."""
+    if len(rows.select().take(2)) < 2:
+        return rows
     count, total = rows.agg(F.count("*"), F.sum(size + OPEN_BYTES)).first()
-    tasks = max(math.ceil((total or 0) / TASK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(max(min(tasks, count), 1))
+    tasks = max(math.ceil(total / TASK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(min(tasks, count))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

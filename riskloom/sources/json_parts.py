@@ -57,6 +57,7 @@ def json_parts(files: DataFrame, layouts: Mapping[str, Records]) -> DataFrame:
             "head": if_read(head, "IF(broken, '', 'null')"),
             "tail": if_read(tail, "''"),
             "records_before": total_before(kept_records, in_file("start")),
+            "file_records": F.sum(kept_records).over(whole_file),
             "is_first": F.row_number().over(in_file("start")) == 1,
         }
     )

@@ -1,8 +1,9 @@
 """Parts: a large report as many small ones of the same format, which together hold each of its records once.
 
 A part is a narrow row. Its body is a `head`, the file's bytes from `start` up to `stop`, and a `tail`, and is put
-together only in the task that parses it. `records_before` counts the records of the file's earlier parts, and exactly
-one part of each file `is_first`. A broken file has a single part, with an empty body.
+together only in the task that parses it. `records_before` counts the records of the file's earlier parts and
+`file_records` those of all, if the file was cut. Exactly one part of each file `is_first`. A broken file has a single
+part, with an empty body.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 
 from riskloom.sources.files import read_ranges
 
-PART_COLUMNS = ("start", "stop", "head", "tail", "records_before", "is_first")
+PART_COLUMNS = ("start", "stop", "head", "tail", "records_before", "file_records", "is_first")
 
 
 def single_parts(files: DataFrame, stop: Column) -> DataFrame:
     """Each file as one part that ends at `stop`."""
-    values = (F.lit(0), stop, F.lit(""), F.lit(""), F.lit(0), F.lit(True))
+    values = (F.lit(0), stop, F.lit(""), F.lit(""), F.lit(0), F.expr("bigint(NULL)"), F.lit(True))
     return files.withColumns(dict(zip(PART_COLUMNS, values)))
 
 

@@ -14,13 +14,13 @@ from riskloom.ingest.core import Ingest, RefusedFileError
 from riskloom.ingest.exports import export_records, load_csv_export
 from riskloom.ingest.in_parts import FileIngest
 from riskloom.schemas import FINDING
-from riskloom.session import PART_BYTES
+from riskloom.session import PART_BYTES, WHOLE_FILE_BYTES
 from riskloom.sources.files import as_uploads, list_files
 from riskloom.storage.store import Store
 from tests.awkward import EXPORT, EXPORT_COLUMNS, Maker
 from tests.helpers import assert_rows, rows_of
 
-COMPARED = ["path", "verdict", "layout", "record_no", "table", "reason", "content", *FINDING.columns]
+COMPARED = ["path", "verdict", "layout", "records_in", "record_no", "table", "reason", "content", *FINDING.columns]
 HEADER = ",".join(EXPORT)
 # Texts that look like the structure around them.
 LOOKALIKES = ["a,b", '"', "\\", '\\"],[{', '"Results":[', "}]}", "é,😀", ""]
@@ -81,7 +81,7 @@ def assert_same_in_parts(spark, folder, with_settings, adapters, bodies: dict[st
     uploads = as_uploads(list_files(spark, str(folder)), "").withColumn("adapter", adapter)
     texts = spark.createDataFrame([(f"file:{folder}/{name}", body) for name, body in bodies.items()], ["path", "body"])
     whole = rows_of(Ingest(adapters).run(uploads.join(texts, "path")).select(COMPARED))
-    with_settings({PART_BYTES: str(part_bytes)})
+    with_settings({PART_BYTES: str(part_bytes), WHOLE_FILE_BYTES: "20"})
     assert_rows(FileIngest(adapters).run(uploads).select(COMPARED), whole)
     return whole
 
@@ -129,7 +129,7 @@ def test_no_part_holds_much_of_a_report_on_one_line(spark, tmp_path, with_settin
     entries = [{"VulnerabilityID": str(number), "Severity": "LOW", "Links": ["a", "b"]} for number in range(5000)]
     report = {"Unread": [entries], "Results": [{"Vulnerabilities": entries, "Target": "named last"}]}
     (tmp_path / "fleet.json").write_text(json.dumps(report))
-    with_settings({PART_BYTES: "10000"})
+    with_settings({PART_BYTES: "10000", WHOLE_FILE_BYTES: "20000"})
     uploads, ingest = as_uploads(list_files(spark, str(tmp_path)), CONTAINER_JSON.name), FileIngest([CONTAINER_JSON])
     parts = ingest.parts(uploads).collect()
     assert len(parts) > 30 and max(part.stop - part.start for part in parts) < 20_000
