@@ -43,8 +43,8 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"threads": 2})
-    for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
