@@ -6,7 +6,8 @@ apart, the ordinary one the most widespread windows of the others.
 
 A word is a *hit* if one of its windows packs tighter with the toxic dictionary than with the ordinary one, and within
 a length threshold. A text's *strength* is its hits times their share of its words. The threshold, and the score that
-each strength earns, are calibrated on all labelled rows.
+each strength earns, are calibrated on all labelled rows. In a run of letters too long for a word, overlapping windows
+start at every byte, and every few bytes count as a word.
 """
 
 from __future__ import annotations
@@ -24,7 +25,19 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Ragged, find_sorted, hash_spans, numbered, plain_words, ranges, run_starts, shingles
+from riskloom.llm.arrays import (
+    LOW_BYTES,
+    Ragged,
+    Words,
+    find_sorted,
+    hash_spans,
+    numbered,
+    octets,
+    plain_words,
+    ranges,
+    run_starts,
+    shingles,
+)
 from riskloom.llm.corpus import ARROW_BATCH_BYTES, id_and_text, identified, map_texts, without_ids
 from riskloom.operators.ordered import first_rows
 from riskloom.schemas import ddl
@@ -43,6 +56,12 @@ MARGIN = 2
 # A window that the dictionary holds packs to about 16 bytes, whatever its length; one this long hardly resembles it.
 NO_HIT = 22
 LONGEST_ENTRY = 64
+# A longer run of letters is taken for words without spaces, of about so many bytes each.
+LONGEST_WORD = 20
+UNSPACED_WORD = 6
+# Inside such a run no word edge vouches for a window, so it must pack as tightly as one that the dictionary holds.
+INNER_SIZES = np.arange(3, LONGEST_WORD + 1)
+HELD_LENGTH = 16
 # In training: the nats that a hit in an ordinary document costs, and what each earlier hit leaves of a hit's worth.
 FALSE_ALARM_COST = 3.0
 REPEAT_WORTH = 0.85
@@ -118,12 +137,15 @@ def measure(docs: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     packer = _Packer(dictionaries)
 
     def measure_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, *spans = _window_spans(batch["text"])
+        runs = plain_words(batch["text"])
+        words, *spans = _window_spans(runs)
         lengths = packer.winning_lengths(*spans).reshape(WINDOWS_PER_WORD, -1).min(axis=0)[words.values]
-        wins = Ragged(lengths, words.bounds).where(lengths < NO_HIT)
-        by_length = np.bincount(wins.rows * NO_HIT + wins.values, minlength=batch.num_rows * NO_HIT)
+        inner, by_length = _unspaced_words(runs, packer), 0
+        for wins in (found.where(found.values < NO_HIT) for found in (Ragged(lengths, words.bounds), inner)):
+            by_length += np.bincount(wins.rows * NO_HIT + wins.values, minlength=batch.num_rows * NO_HIT)
         hits = pa.FixedSizeListArray.from_arrays(by_length.reshape(-1, NO_HIT).cumsum(axis=1).ravel(), NO_HIT)
-        return pa.record_batch([batch["doc_id"], words.lengths, hits.cast(pa.list_(pa.int32()))], list(MEASURES))
+        word_counts = words.lengths + inner.lengths
+        return pa.record_batch([batch["doc_id"], word_counts, hits.cast(pa.list_(pa.int32()))], list(MEASURES))
 
     return map_texts(id_and_text(docs), measure_batch, ddl(MEASURES), ARROW_BATCH_BYTES)
 
@@ -182,13 +204,14 @@ class _Packer:
         examples, lengths = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.uint8)
         examples[numbers] = np.arange(len(numbers))
         lengths[known] = self.lengths[places[known]]
-        lengths[~known] = self._pack(_cut_out(content, starts[examples[~known]], sizes[examples[~known]]))
+        lengths[~known] = self.pack(_cut_out(content, starts[examples[~known]], sizes[examples[~known]]))
         if len(self.hashes) < REMEMBERED_WINDOWS:
             self.hashes = np.insert(self.hashes, places[~known], hashes[~known])
             self.lengths = np.insert(self.lengths, places[~known], lengths[~known])
         return lengths[numbers]
 
-    def _pack(self, windows: pa.Array) -> np.ndarray:
+    def pack(self, windows: pa.Array) -> np.ndarray:
+        """The same for distinct windows that are not worth remembering."""
         framed = [FRAME % window for window in windows.to_numpy(zero_copy_only=False)]
         toxic = np.minimum(_packed_lengths(framed, self.dictionaries.toxic), NO_HIT)
         contested = np.flatnonzero(toxic < NO_HIT)
@@ -197,9 +220,28 @@ class _Packer:
         return toxic
 
 
-def _window_spans(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray, np.ndarray]:
+def _unspaced_words(runs: Words, packer: _Packer) -> Ragged:
+    """By text, for every few bytes of its overlong runs, the best winning length among the windows that start there."""
+    counts = np.where(runs.lengths > LONGEST_WORD, -(-runs.lengths // UNSPACED_WORD), 0)
+    by_run = Ragged.of_lengths(np.full(counts.sum(), NO_HIT, np.uint8), counts)
+    long = np.flatnonzero(counts)
+    owners, offsets = np.repeat(long, runs.lengths[long] - 1), ranges(1, runs.lengths[long] - 1)
+
+    # A window that the dictionary holds starts with three bytes that it holds, so the others need not be packed.
+    known = octets(np.frombuffer(packer.dictionaries.toxic, np.uint8)) & LOW_BYTES[3]
+    likely = np.isin(octets(runs.content)[runs.starts.values[owners] + offsets] & LOW_BYTES[3], known)
+    owners, offsets = owners[likely], offsets[likely]
+    for size in INNER_SIZES if len(owners) else ():
+        sizes = np.minimum(runs.lengths[owners] - offsets, size)
+        windows = _cut_out(runs.content, runs.starts.values[owners] + offsets, sizes).dictionary_encode()
+        lengths = packer.pack(windows.dictionary)[windows.indices.to_numpy()].astype(np.uint8)
+        held = lengths <= HELD_LENGTH
+        np.minimum.at(by_run.values, by_run.bounds[owners[held]] + offsets[held] // UNSPACED_WORD, lengths[held])
+    return Ragged(by_run.values, by_run.bounds[runs.starts.bounds])
+
+
+def _window_spans(words: Words) -> tuple[Ragged, np.ndarray, np.ndarray, np.ndarray]:
     """Each text's words by number; and the bytes, starts and sizes of the distinct words' windows, kind by kind."""
-    words = plain_words(texts)
     numbers = pa.array(words.hashes().values).dictionary_encode().indices.to_numpy()
     firsts = np.flatnonzero(run_starts(np.maximum.accumulate(numbers)))
     starts, whole = np.tile(words.starts.values[firsts], WINDOWS_PER_WORD), words.lengths[firsts]
@@ -209,7 +251,7 @@ def _window_spans(texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray, np.n
 
 def _windows(texts: pa.Array) -> tuple[Ragged, np.ndarray, pa.Array]:
     """Each text's words by number; for each kind of window, each word's window by number; and the distinct windows."""
-    words, *spans = _window_spans(texts)
+    words, *spans = _window_spans(plain_words(texts))
     windows = _cut_out(*spans).dictionary_encode()
     return words, windows.indices.to_numpy().reshape(WINDOWS_PER_WORD, -1), windows.dictionary
 

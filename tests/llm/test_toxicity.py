@@ -25,11 +25,13 @@ def labels_frame(spark, rows):
 def test_learns_rare_words_and_finds_them_anywhere_in_a_text(spark):
     rows = [(n, with_insults(prose(80, n), n) if n % 5 == 0 else prose(80, n)) for n in range(400)]
     rows += [(500, f"{prose(50_000, seed=1)} XUXWIT, jyx!"), (505, "those frobnicking frobnickeries"), *odd_rows()]
+    rows += [(n, rows[n - 600][1].replace(" ", "")) for n in range(900, 920)]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 1), (301, None), (None, 1), (9_999, 1)]
     scores = rows_of(score_toxicity(frame(spark, rows), labels_frame(spark, labels), sample_rows=250))
     assert sorted(doc_id for doc_id, *_ in scores) == sorted(texts_by_id(rows))
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, score, predicted in scores)
-    assert {doc_id for doc_id, _, predicted in scores if predicted} == {*range(0, 400, 5), 500, 505}
+    toxic = {*range(0, 400, 5), 500, 505, *range(900, 920, 5)}
+    assert {doc_id for doc_id, _, predicted in scores if predicted} == toxic
 
 
 def test_without_labels_nothing_is_dropped(spark):
