@@ -47,6 +47,23 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def groups_by_key(entries: Column) -> Column:
+    """An array of structs whose first field is `key`, sorted and cut into one array for each key."""
+
+    def cut(ordered: Column) -> Column:
+        def start_or_null(entry: Column, place: Column) -> Column:
+            return F.when(~entry["key"].eqNullSafe(F.get(ordered, place - 1)["key"]), place)
+
+        # `slice` would read the whole array for each group.
+        def group(start: Column, stop: Column) -> Column:
+            return F.transform(F.sequence(start, F.coalesce(stop, F.size(ordered)) - 1), lambda at: F.get(ordered, at))
+
+        starts = F.array_compact(F.transform(ordered, start_or_null))
+        return with_value(starts, lambda cuts: F.transform(cuts, lambda own, rank: group(own, F.get(cuts, rank + 1))))
+
+    return with_value(F.sort_array(entries), cut)
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
