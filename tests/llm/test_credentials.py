@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-from riskloom.llm.credentials import find_secrets
+import pytest
+
+from riskloom.llm.credentials import PARTS, SECRET, find_secrets
 from riskloom.llm.jobs import secret_scan
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpora import frame, odd_rows, table_texts, texts_by_id
@@ -61,6 +63,32 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
     assert found == cases
 
 
+def linked_by_all_pairs(text, max_gap):
+    breaks = [match.start() + 1 for match in re.finditer(r"(?a)\n(?:[ \t\r]*\n|\[[\w .-]{1,80}\])", text)]
+    spans = [
+        (part, *match.span(1), sum(place <= match.start(1) for place in breaks))
+        for part in PARTS
+        for match in re.finditer(part.pattern, text, re.ASCII)
+        if len(match[1]) >= part.min_length
+    ]
+    for part, start, end, scope in spans:
+        near = [(other, max(first - end, start - last)) for other, first, last, where in spans if where == scope]
+        linked = any((other.role == SECRET) != (part.role == SECRET) and 0 <= gap <= max_gap for other, gap in near)
+        if part.strong or (linked and not any(other.strong and gap < 0 for other, gap in near)):
+            yield part.kind, start, end, linked
+
+
+@pytest.mark.parametrize("max_gap", [7, 256])
+def test_links_are_those_of_all_pairs_of_parts(spark, max_gap):
+    pieces = ["user=maria", "pwd=x1!", "password=sesame", "host: db.example", "sql://maria:s3c@db.example/shop"]
+    pieces += [ACCESS_ID, RANDOM_KEY, HEX, "\n\n", "\n[part]", "🙂", "." * 120, "." * 250]
+    texts = [" ".join(random.Random(seed).choices(pieces, k=25)) for seed in range(300)]
+    expected = [(doc_id, *span) for doc_id, text in enumerate(texts) for span in linked_by_all_pairs(text, max_gap)]
+    assert {kind for _, kind, *_ in expected} == {part.kind for part in PARTS}
+    findings = find_secrets(frame(spark, list(enumerate(texts))), max_gap=max_gap)
+    assert_rows(findings["doc_id", "kind", "start", "end", "linked"], expected)
+
+
 def test_different_texts_of_one_id_are_not_linked(spark):
     findings = find_secrets(frame(spark, [(1, "user=maria"), (1, f"{' ' * 12}{HEX}")]))
     assert_rows(findings["kind", "start", "linked"], [("hex", 12, False)])

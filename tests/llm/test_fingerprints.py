@@ -61,6 +61,35 @@ def test_likeness_follows_the_shared_text(spark):
     assert same == 1 and excerpt > 0.4 and 1 > touched > 0.7 > half > 0.2 and unrelated == [0, 0, 0]
 
 
+def plain_chain(text):
+    """The filters of a text as sets of bit numbers: five digits of each feature, and 160 features in each filter."""
+    features = fingerprints._features(Ragged.of_bytes(pa.array([text])), RARITY).values.tolist()
+    runs = (features[start : start + 160] for start in range(0, len(features), 160))
+    return [{feature >> 11 * digit & 2047 for feature in run for digit in range(5)} for run in runs]
+
+
+def plain_likeness(first, second):
+    def overlap(own, other):
+        most, expected = min(len(own), len(other)), len(own) * len(other) / 2048
+        chance = expected + max(0.3 * (most - expected), 3 * math.sqrt(expected))
+        return max(len(own & other) - chance, 0) / (most - chance)
+
+    smaller, larger = sorted([first, second], key=lambda chain: sum(map(len, chain)))
+    return sum(len(own) * max(overlap(own, other) for other in larger) for own in smaller) / sum(map(len, smaller))
+
+
+def test_chains_and_likeness_are_those_of_plain_sets_of_bits(spark):
+    text, other = prose(6_000, seed=1), prose(5_000, seed=2)
+    variants = [text[:300], text[9_000:21_000], edited(text, 90, seed=3), other + text[:9_000], other, "tiny"]
+    docs = frame(spark, [(number, text, variant) for number, variant in enumerate(variants)], "variant")
+    compared = add_fingerprints(docs, RARITY, others=["variant"])["variant", "variant_fingerprint", "near_variant"]
+    assert len(plain_chain(text)) > 2
+    for variant, fingerprint, near in rows_of(compared):
+        filters = np.unpackbits(np.frombuffer(base64.b64decode(fingerprint), np.uint8)).reshape(-1, 2048)
+        assert [set(np.flatnonzero(bits).tolist()) for bits in filters] == plain_chain(variant)
+        assert math.isclose(near, plain_likeness(plain_chain(text), plain_chain(variant)))
+
+
 def test_every_row_gets_the_fingerprint_of_its_text(spark):
     docs = frame(spark, odd_rows() * 2).selectExpr("*", "0 AS fingerprint")
     rows = rows_of(add_fingerprints(docs, RARITY).selectExpr("coalesce(text, '')", "fingerprint"))

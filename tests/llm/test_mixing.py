@@ -1,9 +1,12 @@
 """Mixing, by the targets that its weights and schedules must meet."""
 
 import math
+import struct
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+import xxhash
 
 from riskloom.llm.mixing import Recipe, mix_documents, mix_schedule, source_weights
 from tests.helpers import assert_rows, rows_of
@@ -64,6 +67,53 @@ def test_each_source_gets_its_budget_in_whole_epochs_and_evenly_along_the_mix(sp
     assert len(by_source["web"]) < 2_400 and by_source[None][-1].epoch == 3
 
 
+def spark_hash(*values):
+    """Spark's `xxhash64` of values that are given as their bytes."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def plain_reads(source, sizes, budget, recipe):
+    """Read one source's documents one by one, block by block and epoch by epoch, until its budget is spent."""
+    seed, next_seed = (struct.pack("<i", recipe.seed + step) for step in (0, 1))
+    count, blocks = math.ceil(sum(sizes.values()) / recipe.block_tokens), defaultdict(list)
+    for doc_id in sorted(sizes, key=lambda doc_id: spark_hash(struct.pack("<q", doc_id), next_seed)):
+        blocks[spark_hash(struct.pack("<q", doc_id), seed) % count].append(doc_id)
+
+    def place(block, epoch):
+        name = [source.encode()] if source else []
+        turn = spark_hash(*name, struct.pack("<q", block), struct.pack("<i", epoch), seed)
+        return epoch, turn % math.ceil(math.sqrt(count)), turn, block
+
+    spent = 0
+    for epoch, *_, block in sorted(place(block, epoch) for block in blocks for epoch in range(10)):
+        for doc_id in blocks[block]:
+            if spent + sizes[doc_id] / 2 < budget:
+                yield doc_id, epoch, block
+            spent += sizes[doc_id]
+
+
+@pytest.mark.parametrize("target_entropy", [0.7, 0.99], ids=["entropy binds", "repetition binds"])
+def test_the_schedule_is_that_of_a_search_over_all_exponents_and_one_reader(spark, target_entropy):
+    recipe, sizes = Recipe(target_entropy, block_tokens=300, seed=3), defaultdict(dict)
+    for doc_id, text, source in rows_of(skewed_docs(spark)["doc_id", "text", "source"]):
+        sizes[source][doc_id] = len(text.split()) + 1
+    tokens = np.array([sum(own.values()) for own in sizes.values()])
+    exponents = np.arange(1, 2**21 + 1) / 2**21
+    weights = tokens ** exponents[:, None]
+    weights /= weights.sum(axis=1, keepdims=True)
+    allowed = -(weights * np.log(weights)).sum(axis=1) <= target_entropy * math.log(len(tokens))
+    allowed &= (weights * tokens.sum() / tokens).max(axis=1) <= recipe.max_epochs
+
+    schedule = mix_schedule(skewed_docs(spark), recipe).orderBy("progress").collect()
+    assert {row.exponent for row in schedule} == {exponents[allowed][0]}
+    for source, budget in zip(sizes, weights[allowed][0] * tokens.sum()):
+        reads = [(row.doc_id, row.epoch, row.block) for row in schedule if row.source == source]
+        assert reads == list(plain_reads(source, sizes[source], budget, recipe))
+
+
 def test_documents_come_as_often_as_scheduled_however_they_are_partitioned(spark):
     recipe = Recipe(block_tokens=1_000)
     expected = Counter(doc_id for (doc_id,) in rows_of(mix_schedule(skewed_docs(spark), recipe).select("doc_id")))
