@@ -4,25 +4,34 @@ A short item has almost no Jaccard similarity with the long document that contai
 ever agree. Items are therefore partitioned by size (as in Zhu et al., "LSH Ensemble", 2016), and for each partition
 the documents are cut into blocks of about that size. If a document holds the share `t` of an item's `q` shingles, one
 hash function gives the item and some block of `w` shingles the same minimum with a chance of at least `t q / (q + w)`,
-however those shingles are scattered. That fixes the number of hash functions. Candidates are then verified exactly.
+however those shingles are scattered. That fixes the number of hash functions.
+
+The items' signatures stay a DataFrame, so a benchmark of any size costs one scan of the corpus. That scan keeps only
+the minima and shingles that pass a Bloom filter of the items'. A join on the minima then gives the candidates, and a
+join on the shingles their exact containment.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import Ragged, as_sets, find_sorted, mix, plain_words, ranges, run_slices, shingles
+from riskloom.llm.arrays import Ragged, as_sets, mix, plain_words, ranges, run_starts, shingles
+from riskloom.llm.bloom import BloomFilter
 from riskloom.llm.corpus import id_and_text, map_texts, text_or_empty, without_ids
+from riskloom.operators.sizing import broadcast_if_few
+from riskloom.schemas import ddl
 from riskloom.storage.workspace import materialize
 
-MATCHES = "doc_id bigint, item_id bigint, containment double"
+HASHES = {"shingles": "array<bigint>", "minima": "array<bigint>"}
+# A version tells apart the texts of a repeated id.
+ITEM, DOC = ["item_id", "item_version"], ["doc_id", "version"]
+SIGNED_ITEMS = {**dict.fromkeys([*ITEM, "shingle_size", "width"], "bigint"), **HASHES}
+SUSPECTS = {**dict.fromkeys(DOC, "bigint"), **HASHES}
 
 
 def find_contamination(
@@ -31,35 +40,37 @@ def find_contamination(
     shingle_size: int = 5,
     threshold: float = 0.5,
     miss_rate: float = 1e-6,
-    index_bytes: int = 16 * 1024**2,
+    filter_bytes: int = 64 * 1024**2,
 ) -> DataFrame:
     """One row per `doc_id` and `item_id` with a `containment` of at least `threshold`.
 
     Containment is the share of the item's distinct word shingles that the document holds, ignoring case and
     punctuation. A pair at the threshold is missed with a chance of at most `miss_rate`, one above it with less.
 
-    The items are indexed and sent to the tasks in lots of about `index_bytes` of text, and the corpus is read once
-    for each lot but never shuffled. An item with fewer words than a shingle is its own one shingle, so it is found
-    wherever it stands whole. A null text, or one without words, matches nothing. Rows that share an id count with
-    their best containment, and rows without one are left out.
+    The corpus is read once and its texts are never shuffled. Every task gets a filter of at most `filter_bytes`; with
+    less than about two bytes for each word of the items, more hashes are shuffled, but the rows are the same.
+
+    An item with fewer words than a shingle is its own one shingle, so it is found wherever it stands whole. A null
+    text, or one without words, matches nothing. Rows that share an id count with their best containment, and rows
+    without one are left out.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("need 0 < threshold <= 1 and 0 < miss_rate < 1")
-    items = items.where(F.isnotnull("item_id")).select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))
-    lots = max(math.ceil((items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) / index_bytes), 1)
-
-    def search(lot: int) -> DataFrame:
-        indexed = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(lots)) == lot).distinct().toArrow()
-        sizes = np.minimum(plain_words(indexed["text"]).starts.lengths, shingle_size)
-        indexes = [ItemIndex(indexed.filter(sizes == n), n, threshold, miss_rate) for n in set(sizes.tolist()) - {0}]
-
-        def search_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-            words = plain_words(batch["text"]).hashes()
-            return pa.concat_batches([index.search(batch["doc_id"], words) for index in indexes])
-
-        return materialize(map_texts(id_and_text(docs).where(F.lit(bool(indexes))), search_batch, MATCHES))
-
-    matches = reduce(DataFrame.union, map(search, range(lots)))
+    # No block is wider than the items of its partition, so each function succeeds with at least half the threshold.
+    functions = math.ceil(math.log(miss_rate) / math.log1p(-threshold / 2))
+    signed = materialize(_signed_items(items, shingle_size, functions))
+    suspects = materialize(_suspects(docs, signed, functions, threshold, filter_bytes))
+
+    signatures = signed.selectExpr(*ITEM, "size(shingles) AS size", "explode(minima) AS minimum")
+    probes = suspects.selectExpr(*DOC, "size(shingles) AS held", "explode(minima) AS minimum")
+    meetings = probes.join(broadcast_if_few(signatures), "minimum").where(F.col("held") / F.col("size") >= threshold)
+    candidates = meetings.select(*DOC, *ITEM).distinct()
+
+    wanted = broadcast_if_few(signed.selectExpr(*ITEM, "size(shingles) AS size", "explode(shingles) AS shingle"))
+    held = suspects.selectExpr(*DOC, "explode(shingles) AS shingle")
+    shared = candidates.join(wanted, ITEM).join(held.hint("merge"), [*DOC, "shingle"], "left_semi")
+    verified = shared.groupBy(*DOC, *ITEM).agg((F.count("*") / F.max("size")).alias("containment"))
+    matches = verified.where(F.col("containment") >= threshold)
     return matches.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
@@ -68,73 +79,77 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **search_options) -> Da
     return without_ids(docs, find_contamination(docs, items, **search_options))
 
 
-class ItemIndex:
-    """The shingle sets of items of at least `shingle_size` words, and their MinHash signatures by size partition."""
-
-    def __init__(self, items: pa.Table, shingle_size: int, threshold: float, miss_rate: float):
-        self.shingle_size, self.threshold = shingle_size, threshold
-        self.item_ids = items["item_id"].to_numpy()
-        self.sets = as_sets(shingles(plain_words(items["text"]).hashes(), shingle_size))
-        widths = np.where(self.sets.lengths == 1, 1, 2 ** np.log2(np.maximum(self.sets.lengths, 8)).astype(int))
-        self.partitions = [
-            SizePartition.of(self.sets, np.flatnonzero(widths == width), width, threshold, miss_rate)
-            for width in np.unique(widths)
-        ]
-
-    def search(self, doc_ids: pa.Array, words: Ragged) -> pa.RecordBatch:
-        texts = shingles(words, self.shingle_size, whole_if_short=False)
-        found = [partition.candidates(texts) for partition in self.partitions]
-        rows, items = np.divmod(np.unique(np.concatenate([np.empty(0, np.int64), *found])), 1 << 32)
-        containment = np.empty(len(rows))
-        for part in run_slices(rows):
-            wanted = self.sets.take(items[part])
-            _, held = find_sorted(np.sort(texts.row(rows[part.start])), wanted.values)
-            containment[part] = np.bincount(wanted.rows, held) / wanted.lengths
-        matches = {"doc_id": doc_ids.take(rows), "item_id": self.item_ids[items], "containment": containment}
-        return pa.record_batch(matches).filter(containment >= self.threshold)
-
-
-@dataclass(frozen=True)
-class SizePartition:
-    """Items of similar size: all their MinHash values in ascending order, and the item that each belongs to."""
-
-    width: int
-    least_shingles: float
-    multipliers: np.ndarray
-    minima: np.ndarray
-    items: np.ndarray
-    occupied: np.ndarray
-
-    @classmethod
-    def of(cls, sets: Ragged, items: np.ndarray, width: int, threshold: float, miss_rate: float) -> SizePartition:
-        members = sets.take(items)
-        smallest = members.lengths.min()
-        chance = threshold * smallest / (smallest + width)
-        # A block of one shingle is its own minimum under any function.
-        functions = 1 if width == 1 else math.ceil(math.log(miss_rate) / math.log1p(-chance))
-        multipliers = mix(np.arange(1, functions + 1, dtype=np.uint64)) | np.uint64(1)
-        minima = np.concatenate([np.minimum.reduceat(members.values * m, members.bounds[:-1]) for m in multipliers])
-        order = np.argsort(minima)
-        occupied = np.zeros(1 << max(len(minima).bit_length() + 2, 18), bool)
-        occupied[_slots(minima, len(occupied))] = True
-        owners = np.tile(items.astype(np.int32), functions)[order]
-        return cls(width, threshold * smallest, multipliers, minima[order], owners, occupied)
-
-    def candidates(self, texts: Ragged) -> np.ndarray:
-        """`row << 32 | item` wherever a block of a text and an item have the same minimum."""
-        block_counts = np.where(texts.lengths >= self.least_shingles, -(-texts.lengths // self.width), 0)
-        rows = np.repeat(np.arange(len(block_counts)), block_counts)
-        starts = texts.bounds[rows] + self.width * ranges(0, block_counts)
-        blocks = texts.values[np.minimum(starts + np.arange(self.width)[:, None], texts.bounds[rows + 1] - 1)]
-        hashed = np.empty_like(blocks)
-        minima = np.concatenate([np.multiply(blocks, m, out=hashed).min(axis=0) for m in self.multipliers])
-
-        likely = np.flatnonzero(self.occupied[_slots(minima, len(self.occupied))])
-        firsts = np.searchsorted(self.minima, minima[likely])
-        counts = np.searchsorted(self.minima, minima[likely], "right") - firsts
-        return np.repeat(rows[likely % max(len(rows), 1)], counts) << 32 | self.items[ranges(firsts, counts)]
-
-
-def _slots(minima: np.ndarray, size: int) -> np.ndarray:
-    """Places in a table of a power-of-two size, which rules out most minima faster than a search."""
-    return minima.view(np.int64) & (size - 1)
+def _signed_items(items: DataFrame, shingle_size: int, functions: int) -> DataFrame:
+    """The distinct items that have words, each with its size partition: its `shingle_size` and the blocks' `width`."""
+
+    def sign_alike(ids: pa.RecordBatch, words: Ragged, size: int) -> pa.RecordBatch:
+        rows = np.flatnonzero(np.minimum(words.lengths, shingle_size) == size)
+        sets = as_sets(shingles(words.take(rows), size))
+        widths = 2 ** np.log2(sets.lengths).astype(np.int64)
+        minima = []
+        for width in np.unique(widths).tolist():
+            members = np.flatnonzero(widths == width)
+            minima.append(_minima(sets.take(members), members, width, functions))
+        hashes = map(_as_lists, (sets, _by_owner(minima, len(rows))))
+        return pa.record_batch([*ids.take(rows).columns, np.full(len(rows), size), widths, *hashes], list(SIGNED_ITEMS))
+
+    def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = plain_words(batch["text"]).hashes()
+        return pa.concat_batches([sign_alike(batch.select(ITEM), words, size + 1) for size in range(shingle_size)])
+
+    texts = items.where(F.isnotnull("item_id")).select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))
+    return map_texts(texts.distinct().withColumn("item_version", F.xxhash64("text")), sign, ddl(SIGNED_ITEMS))
+
+
+def _suspects(docs: DataFrame, signed: DataFrame, functions: int, threshold: float, filter_bytes: int) -> DataFrame:
+    """The documents with a block minimum that an item may have: those minima, and the shingles that items may have."""
+    # Widths are powers of two, so these are a few dozen numbers at most.
+    widths = dict(signed.groupBy("shingle_size").agg(F.collect_set("width")).collect())
+    known = BloomFilter.of(signed.selectExpr("explode(concat(shingles, minima))"), filter_bytes)
+
+    def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, held, minima = plain_words(batch["text"]).hashes(), [], []
+        for shingle_size in widths:
+            texts = shingles(words, shingle_size, whole_if_short=False)
+            places = np.flatnonzero(known.may_hold(texts.values))
+            rows = np.searchsorted(texts.bounds, places, "right") - 1
+            held.append((rows, texts.values[places]))
+            for width in widths[shingle_size]:
+                enough = np.bincount(rows)[rows] / width >= threshold
+                owners, values = _minima(*_blocks_around(texts, rows[enough], places[enough], width), width, functions)
+                passing = known.may_hold(values)
+                minima.append((owners[passing], values[passing]))
+        held_sets, minimum_sets = (_by_owner(pairs, batch.num_rows) for pairs in (held, minima))
+        columns = [*batch.select(DOC).columns, _as_lists(held_sets), _as_lists(minimum_sets)]
+        return pa.record_batch(columns, list(SUSPECTS)).filter(minimum_sets.lengths > 0)
+
+    texts = id_and_text(docs).where(F.lit(bool(widths))).withColumn("version", F.xxhash64("text"))
+    return map_texts(texts, scan, ddl(SUSPECTS))
+
+
+def _blocks_around(texts: Ragged, rows: np.ndarray, places: np.ndarray, width: int) -> tuple[Ragged, np.ndarray]:
+    """The blocks that hold these ascending places, and their rows. No other block can share a minimum with an item."""
+    starts = places - (places - texts.bounds[rows]) % width
+    is_first = run_starts(starts)
+    starts, rows = starts[is_first], rows[is_first]
+    lengths = np.minimum(texts.bounds[rows + 1] - starts, width)
+    return Ragged.of_lengths(texts.values[ranges(starts, lengths)], lengths), rows
+
+
+def _minima(sets: Ragged, owners: np.ndarray, width: int, functions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and scrambled value of each set's minimum under each of a partition's hash functions."""
+    # A block of one shingle is its own minimum under any function.
+    numbers = np.arange(functions if width > 1 and len(owners) else 1, dtype=np.uint64)
+    multipliers = mix(numbers + np.uint64(width << 32)) | np.uint64(1)
+    minima = [np.minimum.reduceat(sets.values * multiplier, sets.bounds[:-1]) for multiplier in multipliers]
+    return np.tile(owners, len(multipliers)), mix(np.concatenate(minima))
+
+
+def _by_owner(pairs: list[tuple[np.ndarray, np.ndarray]], count: int) -> Ragged:
+    """From arrays of owners and of their values, the set of each of `count` owners."""
+    owners, values = map(np.concatenate, zip((np.empty(0, np.int64), np.empty(0, np.uint64)), *pairs))
+    return as_sets(Ragged.of_lengths(values[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=count)))
+
+
+def _as_lists(sets: Ragged) -> pa.Array:
+    return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.values.view(np.int64))

@@ -1,7 +1,10 @@
 """The containment search, against the containment of every item in every document."""
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.llm.bloom import BloomFilter
 from riskloom.llm.contamination import find_contamination
 from riskloom.llm.jobs import benchmark_contamination
 from tests.helpers import assert_rows, read_rows
@@ -22,7 +25,7 @@ def items_frame(spark, rows):
     return frame(spark, rows).withColumnRenamed("doc_id", "item_id")
 
 
-@pytest.mark.parametrize("options", [{}, {"index_bytes": 3_000}], ids=["one lot", "several lots"])
+@pytest.mark.parametrize("options", [{}, {"filter_bytes": 8}], ids=["roomy filter", "full filter"])
 def test_finds_items_of_any_size_however_they_are_embedded(spark, options):
     items = [prose(words, seed=words) for words in (1, 2, 3, 4, 5, 6, 9, 14, 24, 40, 64, 130, 700)]
     texts = []
@@ -50,6 +53,34 @@ def test_a_short_question_is_found_only_where_it_stands_whole(spark):
     assert_rows(find_contamination(docs, items_frame(spark, [(7, "Who wrote Moby Dick?")])), [(1, 7, 1.0)])
 
 
+def test_a_benchmark_too_large_to_broadcast_takes_one_scan(spark, tiny_tasks, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    items = {number: prose(20 + number % 50, seed=number) for number in range(2_000)}
+    texts = {number: f"{prose(100, seed=5_000 + number)} {items[number * 31]}" for number in range(60)}
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    docs = frame(spark, list(texts.items())).withColumn("text", counted("text"))
+    found = find_contamination(docs, items_frame(spark, list(items.items())), filter_bytes=64 * 1024)
+    assert_rows(found, list(brute_force(texts, items)))
+    assert reads.value == len(texts)
+
+
+def test_the_texts_of_a_repeated_id_are_not_pooled(spark):
+    words = [f"w{number}" for number in range(44)]
+    docs = frame(spark, [(1, " ".join(words[:24])), (1, " ".join(words[14:]))])
+    items = items_frame(spark, [(7, " ".join(words)), (7, prose(30, seed=1))])
+    assert_rows(find_contamination(docs, items), [(1, 7, 26 / 40)])
+
+
+def test_the_filter_holds_all_its_hashes_and_few_others_within_its_size(spark):
+    hashes = spark.range(200_000).select("id", F.xxhash64("id").alias("hash"))
+    values = hashes.orderBy("id").toArrow()["hash"].to_numpy().view(np.uint64)
+    known = BloomFilter.of(hashes.where("id < 50000").select("hash"), max_bytes=150_000)
+    passing = known.may_hold(values)
+    assert passing[:50_000].all() and passing[50_000:].mean() < 0.005
+    assert known.words.value.nbytes <= 150_000
+
+
 def test_job_has_full_recall(spark, sample_dir):
     items = {row["item_id"]: row["text"] for row in read_rows(sample_dir, "benchmark")}
     expected = list(brute_force(table_texts(sample_dir), items))
