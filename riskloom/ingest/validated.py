@@ -6,16 +6,19 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.adapters import FREE_FORM_IDS, SOURCE_LINE_PORTS
 from riskloom.functions.expressions import is_one_of
 from riskloom.functions.text import null_text
 from riskloom.ingest.store import CHECKS, FINDINGS, QUARANTINE, RECEIPTS, REJECTS, UploadStore
+from riskloom.operators.joins import lookup
+from riskloom.operators.sizing import broadcast_if_few
 from riskloom.operators.validation import broken_rules, check_violations, finding_violations
 from riskloom.schemas import SOURCE_FIELDS
 from riskloom.storage.store import Commit, Table
+from riskloom.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +39,9 @@ class GateError(RuntimeError):
 class ValidatedStore(UploadStore):
     """An `UploadStore` whose findings and checks all pass the acceptance checks.
 
-    One scan of the files conforms, checks, counts and writes. The rows of an upload meet in one task, which may
-    spill them, and if any breaks a rule all go to `HELD`. Metrics observed on that write gate its commit.
+    One scan of the files conforms and checks. If any row of an upload breaks a rule all go to `HELD`, each from the
+    task that has it, so a file that was read in parts is written in parts. Metrics observed on that write gate its
+    commit.
     """
 
     def outcomes(self) -> DataFrame:
@@ -54,7 +58,7 @@ class ValidatedStore(UploadStore):
     def _write(self, commit: Commit, tables: Sequence[Table], rows: DataFrame, gather: bool) -> None:
         tables = [*(COUNTED_RECEIPTS if table is RECEIPTS else table for table in tables), HELD]
         metrics = Observation()
-        # Observed after the only shuffle, where Spark counts a task once however often it had to run.
+        # Observed in the last stage, where Spark counts a task once however often it had to run.
         observed = with_holds(rows).observe(metrics, *_metrics())
         commit.write_together(tables, observed, gather=False)
         log.info("commit %d of %s: %s", commit.number, self.root, metrics.get)
@@ -65,16 +69,18 @@ def with_holds(rows: DataFrame) -> DataFrame:
     """Add `broken_rules` and each upload's `records_kept` and `bad_rows`, and send bad uploads' rows to `HELD`."""
     rows = rows.withColumns({name: null_text() for name in SOURCE_FIELDS if name not in rows.columns})
     findings = finding_violations(is_one_of("adapter", FREE_FORM_IDS), is_one_of("adapter", SOURCE_LINE_PORTS))
-    table, upload = F.col("table"), Window.partitionBy("upload_id")
+    table = F.col("table")
     broken = F.when(table == FINDINGS.name, broken_rules(findings))
-    checked = rows.withColumn("broken_rules", broken.when(table == CHECKS.name, broken_rules(check_violations())))
-    counted = checked.withColumn("content", F.when(table == REJECTS.name, F.col("content"))).withColumns(
-        {
-            "records_in": F.col("records_in").cast("bigint"),
-            "records_kept": F.count("broken_rules").over(upload),
-            "bad_rows": F.count_if(F.size("broken_rules") > 0).over(upload),
-        }
+    judged = {
+        "broken_rules": broken.when(table == CHECKS.name, broken_rules(check_violations())),
+        "content": F.when(table == REJECTS.name, F.col("content")),
+        "records_in": F.col("records_in").cast("bigint"),
+    }
+    checked = materialize(rows.withColumns(judged))
+    tallies = checked.groupBy("upload_id").agg(
+        F.count("broken_rules").alias("records_kept"), F.count_if(F.size("broken_rules") > 0).alias("bad_rows")
     )
+    counted = lookup(checked, broadcast_if_few(materialize(tallies)), ["upload_id"], "left")
     is_held = F.isnotnull("broken_rules") & (F.col("bad_rows") > 0)
     return counted.withColumn("table", F.when(is_held, HELD.name).otherwise(table))
 

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from riskloom.adapters import VULN_CSV
 from riskloom.ingest.core import Ingest
+from riskloom.ingest.in_parts import FileIngest
 from riskloom.ingest.store import CHECKS, FINDINGS
 from riskloom.ingest.validated import HELD, GateError, ValidatedStore
 from riskloom.plans.store_loads import validated_store_publish
 from riskloom.schemas import FINDING
+from riskloom.session import PART_BYTES, WHOLE_FILE_BYTES
+from riskloom.sources.files import as_uploads, list_files
 from riskloom.sources.tables import read_table
 from riskloom.storage.store import Commit
 from tests.awkward import EXPORT
@@ -70,6 +73,20 @@ def test_one_scan_writes_and_validates(spark, uploads):
     assert_rows(held, [(70000, "bad_cve bad_port"), (1, "")])
 
 
+def test_large_files_are_judged_whole_but_written_by_many_tasks(spark, tmp_path, with_settings):
+    # Made-up exports, of which one ends in an impossible port.
+    export = ",".join(EXPORT) + "\n" + ",Low,db,80\n" * 3_000
+    (tmp_path / "sound.csv").write_text(export)
+    (tmp_path / "spoilt.csv").write_text(export + ",Low,db,70000\n")
+    with_settings({PART_BYTES: "4000", WHOLE_FILE_BYTES: "4000"})
+    store = ValidatedStore(spark)
+    store.load(as_uploads(list_files(spark, str(tmp_path)), VULN_CSV.name), FileIngest([VULN_CSV]))
+    outcomes = store.outcomes().drop("upload_id", "adapter")
+    assert_rows(outcomes, [("published", 3_000, 3_000, 0, 3_000), ("held", 3_001, 3_001, 1, 0)])
+    assert store.read(HELD).count() == 3_001
+    assert all(len(store.read(table).inputFiles()) > 1 for table in (FINDINGS, HELD))
+
+
 @pytest.mark.parametrize("lost_in", ["conforming", "writing"])
 def test_a_batch_that_loses_a_record_publishes_nothing(spark, monkeypatch, uploads, lost_in):
     store, ingest = ValidatedStore(spark), Ingest([VULN_CSV])
