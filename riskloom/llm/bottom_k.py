@@ -1,8 +1,9 @@
-"""Bottom-k sketches of shingle sets: what two of them must share to be similar, and linking one tile of documents."""
+"""Bottom-k sketches of shingle sets: what two of them must share to be similar, and screening and linking a tile."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -65,9 +66,7 @@ def link_tile(sets: Ragged, listed: Ragged, groups: np.ndarray, turns: np.ndarra
     """
     sizes, sketches = sets.lengths, rule.sketches(sets)
     unlisted = rule.shared_with_any(sizes) - 1
-    _, list_numbers = np.unique(listed.values, return_inverse=True)
-    lists = Ragged.of_lengths(listed.rows[np.argsort(list_numbers)], np.bincount(list_numbers))
-    lists_of = Ragged(list_numbers, listed.bounds)
+    lists, lists_of = _inverted(listed)
 
     groups, waiting = groups.copy(), np.ones(len(sizes), bool)
     for doc in turns:
@@ -90,6 +89,51 @@ def link_tile(sets: Ragged, listed: Ragged, groups: np.ndarray, turns: np.ndarra
     return groups
 
 
+def parities(sets: Ragged, rule: Similarity) -> Ragged:
+    """Each set as a power of two of words, with a bit set where an odd number of its values falls.
+
+    Two sets differ in at least as many values as these bitmaps do in bits (Sandes et al., "Bitmap Filter", 2020). The
+    halves of a bitmap XORed give that of half its width. A lower threshold allows more differences, so it needs more
+    bits for them not to cancel out: two to four for each value at 0.75.
+    """
+    bits_per_value = min(1.5 / rule.threshold, 32)
+    widths = 2 ** np.ceil(np.log2(np.maximum(sets.lengths * bits_per_value / 64, 1))).astype(np.int64)
+    starts, masks = (np.repeat(by_set, sets.lengths) for by_set in (64 * (np.cumsum(widths) - widths), 64 * widths - 1))
+    counts = np.bincount(starts + (sets.values.view(np.int64) & masks), minlength=64 * widths.sum())
+    return Ragged.of_lengths(np.packbits(counts & 1).view(np.uint64), widths)
+
+
+def screen_tile(
+    sizes: np.ndarray, bitmaps: Ragged, listed: Ragged, groups: np.ndarray, is_guest: np.ndarray, rule: Similarity
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Guests, each with the hosts of other groups that lists, sizes and `parities` leave possible. No link is lost."""
+    widths = bitmaps.lengths
+    for width in np.unique(widths):
+        # A pair is compared at the width of its smaller set.
+        docs = np.flatnonzero((widths >= width) & rule.reached(sizes[widths == width].max(), sizes))
+        unfolded = bitmaps.take(docs)
+        folded = np.bitwise_xor.reduceat(unfolded.values.reshape(-1, width), unfolded.bounds[:-1] // width)
+        size, group, is_narrow, is_host = sizes[docs], groups[docs], widths[docs] == width, ~is_guest[docs]
+        hosts = np.flatnonzero(is_host)
+        lists, lists_of = _inverted(listed.take(docs))
+        lists = lists.where(is_host[lists.values])
+        postings = np.bincount(lists_of.rows, lists.lengths[lists_of.values], len(docs))
+        for guest in np.flatnonzero(~is_host & (postings > 0)):
+            # Trying every host is quicker than merging lists that hold most of them.
+            others = hosts if postings[guest] > len(hosts) else np.unique(lists.take(lists_of.row(guest)).values)
+            others = others[(group[others] != group[guest]) & (is_narrow[others] | is_narrow[guest])]
+            flipped = np.bitwise_count(folded.take(others, axis=0) ^ folded[guest]).sum(axis=1, dtype=np.int64)
+            differing, summed = np.maximum(flipped, abs(size[others] - size[guest])), size[others] + size[guest]
+            if len(possible := others[rule.reached(summed - differing, summed + differing)]):
+                yield docs[guest], docs[possible]
+
+
+def _inverted(listed: Ragged) -> tuple[Ragged, Ragged]:
+    """The documents of each inverted list, and the lists of each document."""
+    _, numbers = np.unique(listed.values, return_inverse=True)
+    return Ragged.of_lengths(listed.rows[np.argsort(numbers)], np.bincount(numbers)), Ragged(numbers, listed.bounds)
+
+
 def _shared_in_union_sketch(own: np.ndarray, others: Ragged, size: int) -> np.ndarray:
     """For each other sketch, how many of the `size` least values of its union with `own` are in both."""
     smaller_own, in_both = find_sorted(own, others.values)

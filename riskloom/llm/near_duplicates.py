@@ -6,8 +6,9 @@
 3. Each document joins the *family* of the most typical document in any of its lists, and is compared in a tile with
    that head. This settles a group of near copies, however large, in work proportional to its size.
 4. The settled and the unsettled members of a family are its two *sides*. Wherever a list spans two sides, or an
-   unsettled one, its documents are compared in tiles again. So no pair in a list is passed over unless it is already
-   connected.
+   unsettled one, its documents are screened in large tiles, to which they bring small bitmaps instead of their texts.
+5. Only the documents that have a possible partner left are compared in tiles again. So no pair in a list is passed
+   over unless it is already connected or provably too different, and near misses move no text a second time.
 
 Within a tile, inverted lists give the overlaps, the union's sketch filters, and the whole sets decide; see `bottom_k`.
 """
@@ -17,12 +18,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.llm import parcels
 from riskloom.llm.arrays import Ragged, find_sorted, ranges
-from riskloom.llm.bottom_k import Similarity, link_tile
+from riskloom.llm.bottom_k import Similarity, link_tile, parities, screen_tile
 from riskloom.llm.corpus import id_and_text, map_texts, without_ids
 from riskloom.operators.components import connected_components
 from riskloom.operators.joins import lookup
@@ -32,10 +33,13 @@ from riskloom.storage.workspace import materialize
 
 # What a document weighs in a tile beyond its shingles, which bounds the number of tiny documents there.
 DOCUMENT_WEIGHT = 64
+# A tile without texts holds this many times the documents.
+SCREENING_SCALE = 8
 
 # A document in a tile. Those with equal `group` are known to be connected.
 SEAT = ("doc_id", "weight", "group")
 SET_COLUMNS = "doc_id bigint, version bigint, n_shingles bigint, set_id binary"
+NEEDED_SEATS = "doc_id bigint, weight bigint, group bigint, host bigint, is_guest boolean"
 
 
 def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity(), tile_shingles: int = 200_000) -> DataFrame:
@@ -61,7 +65,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity(), tile
     guests = members.selectExpr("doc_id", "weight", "doc_id AS group", "family AS host")
     heads = members.selectExpr("family AS doc_id", "head_weight AS weight", "family AS group", "family AS host")
     near_heads = materialize(_link_in_tiles(heads.distinct(), guests, contents, rule, tile_shingles))
-    remaining = _link_in_tiles(*_unsettled_meetings(members, near_heads, tile_shingles), contents, rule, tile_shingles)
+    meetings = _screened_meetings(_with_sides(members, near_heads), contents, rule, tile_shingles)
+    remaining = _link_in_tiles(*meetings, contents, rule, tile_shingles)
 
     links = copies.selectExpr("doc_id AS node", "other").union(near_heads).union(remaining)
     components = connected_components(links).toDF("doc_id", "smallest")
@@ -125,8 +130,8 @@ def _families(profiles: DataFrame) -> DataFrame:
     return members.selectExpr("* EXCEPT (head)", "head.doc_id AS family", "head.weight AS head_weight")
 
 
-def _unsettled_meetings(members: DataFrame, links: DataFrame, tile_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """Hosts, the cells into which each side is cut, and guests, the documents that share a list with such a side."""
+def _with_sides(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each member's seat and `side`, given the `links` that were found beside the heads."""
     with_head = links.selectExpr("node AS doc_id", "other AS family", "true AS settled").distinct()
     placed = members.join(with_head, ["doc_id", "family"], "left")
     placed = placed.withColumn("settled", F.expr("settled IS NOT NULL OR doc_id = family"))
@@ -134,8 +139,16 @@ def _unsettled_meetings(members: DataFrame, links: DataFrame, tile_shingles: int
     # Sides compare by load first, so that the documents of the smaller one travel.
     placed = lookup(placed, sides, ["family", "settled"]).withColumn("side", F.struct("load", "family", "settled"))
     placed = placed.withColumn("group", F.expr("IF(settled, family, doc_id)"))
-    placed = materialize(placed.select(*SEAT, "side", "listed"))
+    return materialize(placed.select(*SEAT, "side", "listed"))
 
+
+def _screened_meetings(
+    placed: DataFrame, contents: DataFrame, rule: Similarity, tile_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """Hosts, the cells into which each side is cut, and guests, the documents with a possible partner in such a cell.
+
+    To find those, every document that shares a list with a side visits all its wider cells for screening.
+    """
     postings = placed.withColumn("value", F.explode("listed")).drop("listed")
     holders = postings.selectExpr("value", "side AS visited").distinct()
     visits = lookup(postings, holders, ["value"]).where(
@@ -143,16 +156,55 @@ def _unsettled_meetings(members: DataFrame, links: DataFrame, tile_shingles: int
     )
     visits = visits.selectExpr(*SEAT, "visited AS side").distinct()
 
-    cells = F.ceil(F.col("side.load") / tile_shingles)
-    hosts = placed.withColumn("cell", _share_of(cells, seed=1))
-    guests = visits.withColumn("cell", F.explode(F.sequence(F.lit(0), cells - 1)))
-    return tuple(rows.selectExpr(*SEAT, "xxhash64(side, cell) AS host") for rows in (hosts, guests))
+    wide_tile = SCREENING_SCALE * tile_shingles
+    cells, wide_cells = (F.ceil(F.col("side.load") / size) for size in (tile_shingles, wide_tile))
+    home, wide_home = (F.xxhash64("side", _share_of(count, seed=1)) for count in (cells, wide_cells))
+    hosts = placed.select(*SEAT, wide_home.alias("host"), home.alias("home"))
+    guests = visits.withColumn("cell", F.explode(F.sequence(F.lit(0), wide_cells - 1)))
+    guests = guests.selectExpr(*SEAT, "xxhash64(side, cell) AS host", "bigint(NULL) AS home")
+
+    tiles = _tiles(hosts, guests, _outlines(contents, rule), wide_tile)
+    needed = materialize(tiles.applyInArrow(lambda rows: _needed_seats(rows, rule), NEEDED_SEATS).distinct())
+    return needed.where("NOT is_guest").drop("is_guest"), needed.where("is_guest").drop("is_guest")
+
+
+def _outlines(contents: DataFrame, rule: Similarity) -> DataFrame:
+    """What a document brings to a screening in place of its text."""
+
+    def outline(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = rule.sets(batch["text"])
+        columns = [batch["doc_id"], batch["listed"], sets.lengths, parities(sets, rule).to_binary()]
+        return pa.record_batch(columns, ["doc_id", "listed", "n_shingles", "bitmap"])
+
+    outlines = map_texts(contents, outline, "doc_id bigint, listed array<bigint>, n_shingles bigint, bitmap binary")
+    return first_rows(outlines, ["doc_id"], ["doc_id"], 1, "copy").drop("copy")
+
+
+def _needed_seats(tile: pa.Table, rule: Similarity) -> pa.Table:
+    """Each guest in the `home` of its possible partners, and those partners at home. A guest has no home here."""
+    sizes, groups = tile["n_shingles"].to_numpy(), tile["group"].to_numpy()
+    homes, is_guest = tile["home"].fill_null(0).to_numpy(), tile["home"].is_null().to_numpy()
+    bitmaps = Ragged.of_bytes(tile["bitmap"], np.uint64)
+    is_sought, guests, visited = np.zeros(len(sizes), bool), [], []
+    for guest, partners in screen_tile(sizes, bitmaps, _listed(tile), groups, is_guest, rule):
+        is_sought[partners] = True
+        visited.append(np.unique(homes[partners]))
+        guests.append(np.full(len(visited[-1]), guest))
+    rows, hosts = np.concatenate([np.flatnonzero(is_sought), *guests]), np.concatenate([homes[is_sought], *visited])
+    seats = [tile["doc_id"].take(rows), sizes[rows] + DOCUMENT_WEIGHT, groups[rows]]
+    return pa.table([*seats, hosts, is_guest[rows]], [*SEAT, "host", "is_guest"])
 
 
 def _link_in_tiles(
     hosts: DataFrame, guests: DataFrame, contents: DataFrame, rule: Similarity, tile_shingles: int
 ) -> DataFrame:
-    """Edges that span all links between each guest and the documents of its `host`.
+    """Edges that span all links between each guest and the documents of its `host`."""
+    tiles = _tiles(hosts, guests, contents, tile_shingles)
+    return tiles.applyInArrow(lambda rows: _spanning_edges(rows, rule), "node bigint, other bigint")
+
+
+def _tiles(hosts: DataFrame, guests: DataFrame, contents: DataFrame, tile_shingles: int) -> GroupedData:
+    """Groups in which each guest meets the documents of its `host`, all with their `contents`.
 
     Many guests are split over several tiles, each with the whole host. Small tiles share a task.
     """
@@ -163,9 +215,14 @@ def _link_in_tiles(
     seats = materialize(seated_guests.unionByName(seated_hosts))
 
     tasks = parcels.group_count(seats, F.col("weight"), tile_shingles)
-    seats = seats.selectExpr("doc_id", "group", f"int(pmod(xxhash64(host, tile), {tasks})) AS task").distinct()
-    tiles = parcels.numbered_groups(lookup(seats, contents, ["doc_id"]), "task", tasks)
-    return tiles.applyInArrow(lambda rows: _spanning_edges(rows, rule), "node bigint, other bigint")
+    seats = seats.withColumn("task", F.expr(f"int(pmod(xxhash64(host, tile), {tasks}))"))
+    seats = seats.drop("weight", "host", "tile", "tiles").distinct()
+    return parcels.numbered_groups(lookup(seats, contents, ["doc_id"]), "task", tasks)
+
+
+def _listed(rows: pa.Table) -> Ragged:
+    listed = rows["listed"].combine_chunks()
+    return Ragged.of_lengths(listed.flatten().to_numpy(), listed.value_lengths().to_numpy())
 
 
 def _share_of(count: Column, seed: int) -> Column:
@@ -176,15 +233,8 @@ def _spanning_edges(tile: pa.Table, rule: Similarity) -> pa.Table:
     """One edge per connected document: to its family's head if that is connected with it, else to its group's name."""
     rows = parcels.one_row_per_id(tile, "group")
     doc_ids, families = rows["doc_id"].to_numpy(), rows["family"].to_numpy()
-    listed = rows["listed"].combine_chunks()
     heads_first = np.argsort(~np.isin(doc_ids, families), kind="stable")
-    groups = link_tile(
-        rule.sets(rows["text"]),
-        Ragged.of_lengths(listed.flatten().to_numpy(), listed.value_lengths().to_numpy()),
-        rows["group"].to_numpy(),
-        heads_first,
-        rule,
-    )
+    groups = link_tile(rule.sets(rows["text"]), _listed(rows), rows["group"].to_numpy(), heads_first, rule)
     heads, head_is_here = find_sorted(doc_ids, families)
     with_head = head_is_here & (families != doc_ids) & (groups.take(heads, mode="clip") == groups)
     others = np.where(with_head, families, groups)

@@ -3,9 +3,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskloom.llm.bottom_k import Similarity
+from riskloom.llm.bottom_k import Similarity, link_tile, parities, screen_tile
 from riskloom.llm.jobs import near_duplicates
 from riskloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.helpers import assert_rows
@@ -45,6 +47,38 @@ def test_groups_are_those_of_all_pairs(spark, options):
     assert_rows(near_duplicate_groups(frame(spark, rows), **options), brute_force(texts_by_id(rows)))
 
 
+@pytest.mark.parametrize("threshold", [0.2, 0.75])
+def test_screening_keeps_every_link_and_rules_out_most_other_pairs(threshold):
+    rule, words = Similarity(threshold=threshold), prose(600, seed=4).split()
+    texts = [text for _, text in planted_rows() if text and text.strip()]
+    texts += [" ".join(words[:size]) for size in range(5, 600, 9)]
+    sets, count = rule.sets(pa.array(texts * 2)), len(texts)
+    doc_numbers, is_guest = np.tile(np.arange(count), 2), np.arange(2 * count) < count
+    screened = screen_tile(sets.lengths, parities(sets, rule), sets, doc_numbers, is_guest, rule)
+    possible = {(guest, host - count) for guest, hosts in screened for host in hosts}
+
+    plain = list(enumerate(set(sets.row(row).tolist()) for row in range(count)))
+    overlaps = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(plain, 2))
+    links = {(a, b) for a, b, shared, summed in overlaps if shared / (summed - shared) >= threshold}
+    assert links | {(b, a) for a, b in links} <= possible
+    assert len(possible) - 2 * len(links) < 0.1 * count**2
+
+
+def test_near_misses_bring_their_texts_to_about_one_tile(spark, monkeypatch):
+    # Made-up form letters: each differs from the template in six words, and a few have a close copy.
+    texts = [edited(prose(200, seed=1), 6, seed) for seed in range(600)]
+    rows = list(enumerate(texts + [f"{text} regards" for text in texts[::40]]))
+    seated = spark.sparkContext.accumulator(0)
+
+    def counting(sets, *others):
+        seated.add(len(sets.lengths))
+        return link_tile(sets, *others)
+
+    monkeypatch.setattr("riskloom.llm.near_duplicates.link_tile", counting)
+    assert_rows(near_duplicate_groups(frame(spark, rows), tile_shingles=10_000), brute_force(texts_by_id(rows)))
+    assert len(rows) <= seated.value < 2 * len(rows)
+
+
 def test_job_agrees_with_brute_force(spark, sample_dir):
     assert_rows(near_duplicates(spark, sample_dir), brute_force(table_texts(sample_dir)))
 
