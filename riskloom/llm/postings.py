@@ -3,11 +3,15 @@
 A segment numbers its documents from 0. A list holds, for each document with the term, the gap to the previous such
 document and the term's frequency, both as variable-length integers. Every block starts afresh, so any one can be
 decoded alone.
+
+An impact depends on the corpus's mean length, which changes as documents are added. So the greatest impacts are stated
+for the segment's own mean, and turned into bounds for the corpus only when it is searched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +20,39 @@ from riskloom.llm.arrays import SPACE, Ragged, ascii_parted_words, ranges, run_s
 
 BLOCK_POSTINGS = 64
 
-DOCUMENT = np.dtype([("doc_id", "<i8"), ("norm", "<i8")])
 BLOCK = np.dtype([("last", "<i4"), ("size", "<i4"), ("max_impact", "<i4")])
 
-# A segment is named by its least doc_id. It has a row for each term, and one without a term for its `documents`.
-LISTS = "segment bigint, term string, df int, max_impact int, blocks binary, postings binary, documents binary"
+# A segment is named by its least doc_id. It has a row for each term, and one without a term for its documents.
+LIST_COLUMNS = {
+    "segment": "bigint",
+    "mean_length": "double",
+    "term": "string",
+    "df": "int",
+    "max_impact": "int",
+    "blocks": "binary",
+    "postings": "binary",
+    "doc_ids": "array<bigint>",
+    "lengths": "array<bigint>",
+}
+
+# A length norm is at least 75, so rounding it down shrinks it by less than this factor.
+LEAST_STRETCH = 75 / 74
+
+
+class Corpus(NamedTuple):
+    """The number of documents in all segments, and of their terms with repeats."""
 
+    documents: int
+    total_length: int
 
-def length_norm(length: int, documents: int, total_length: int) -> int:
-    """BM25's length factor for b = 0.25, in hundredths."""
-    return 75 + 25 * length * documents // total_length
+    @property
+    def mean_length(self) -> float:
+        return self.total_length / max(self.documents, 1)
+
+    def length_norms(self, lengths: np.ndarray) -> np.ndarray:
+        """BM25's length factors for b = 0.25, in hundredths. Python's integers cannot overflow on the way."""
+        distinct, places = np.unique(lengths, return_inverse=True)
+        return np.array([75 + 25 * one * self.documents // self.total_length for one in distinct.tolist()])[places]
 
 
 def impact(frequency: np.ndarray, norm: np.ndarray) -> np.ndarray:
@@ -33,25 +60,32 @@ def impact(frequency: np.ndarray, norm: np.ndarray) -> np.ndarray:
     return 1_000_000_000 * frequency // (1000 * frequency + 12 * norm)
 
 
-def invert(batches: Sequence[pa.RecordBatch], documents: int, total_length: int) -> list[pa.RecordBatch]:
-    """The `LISTS` of a segment's `doc_id`s and `text`s, in a corpus of so many documents and terms."""
-    spellings, lengths = [], []
+def impact_bound(max_impact, stretch):
+    """The most that a stated impact can be if length norms are up to `stretch` times smaller; for arrays or columns."""
+    unrounded = max_impact + 1
+    return 1e6 * stretch * unrounded / (1e6 + (stretch - 1) * unrounded) + 1
+
+
+def invert(batches: Sequence[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """The `LIST_COLUMNS` of a segment's `doc_id`s and `text`s. Texts without terms are left out."""
+    spellings, lengths, doc_ids = [], [], []
     for batch in batches:
         words = ascii_parted_words(batch["text"])
         spellings.append(Ragged.of_lengths(words.content[words.content != SPACE], words.lengths).to_binary())
-        lengths += words.starts.lengths.tolist()
-    if not any(lengths):
+        has_terms = words.starts.lengths > 0
+        lengths += words.starts.lengths[has_terms].tolist()
+        doc_ids += batch["doc_id"].to_numpy()[has_terms].tolist()
+    if not doc_ids:
         return []
-    members = np.empty(len(lengths), DOCUMENT)
-    members["doc_id"] = np.concatenate([batch["doc_id"].to_numpy() for batch in batches])
-    members["norm"] = [length_norm(length, documents, total_length) for length in lengths]
+    own = Corpus(len(doc_ids), sum(lengths))
 
     vocabulary = pa.concat_arrays(spellings).dictionary_encode()
     terms, holders, frequencies = _count_uses(vocabulary.indices.to_numpy(), lengths)
-    lists = _packed(terms, holders, frequencies, impact(frequencies, members["norm"][holders]))
-    rows = [{"term": vocabulary.dictionary.cast(pa.string()), **lists}, {"documents": [members.tobytes()]}]
+    lists = _packed(terms, holders, frequencies, impact(frequencies, own.length_norms(np.array(lengths))[holders]))
+    rows = [{"term": vocabulary.dictionary.cast(pa.string()), **lists}, {"doc_ids": [doc_ids], "lengths": [lengths]}]
     table = pa.concat_tables(map(pa.table, rows), promote_options="default")
-    return table.add_column(0, "segment", [np.full(len(table), members["doc_id"].min())]).to_batches(50_000)
+    table = table.add_column(0, "mean_length", [np.full(len(table), own.mean_length)])
+    return table.add_column(0, "segment", [np.full(len(table), min(doc_ids))]).to_batches(50_000)
 
 
 class Segment:
@@ -60,16 +94,17 @@ class Segment:
     Lists are numbered in the order of `terms`, and blocks through all lists.
     """
 
-    def __init__(self, rows: pa.Table):
-        members = Ragged.of_bytes(rows["documents"].drop_null(), DOCUMENT).values
-        self.doc_ids, self._norms = members["doc_id"].copy(), members["norm"].copy()
+    def __init__(self, rows: pa.Table, corpus: Corpus):
+        self.doc_ids, lengths = (rows[name].drop_null()[0].values.to_numpy() for name in ("doc_ids", "lengths"))
+        self._norms = corpus.length_norms(lengths)
         lists = rows.filter(rows["term"].is_valid())
         self.terms = lists["term"].combine_chunks()
         blocks = Ragged.of_bytes(lists["blocks"], BLOCK)
         self._list_bounds = blocks.bounds
         self._lasts = blocks.values["last"].astype(np.int64)
         self._ends = (blocks.rows << 32) | self._lasts
-        self._max_impacts = blocks.values["max_impact"].astype(np.int64)
+        stretch = max(corpus.mean_length / lengths.mean(), LEAST_STRETCH)
+        self._max_impacts = impact_bound(blocks.values["max_impact"], stretch).astype(np.int64)
         self._packed = Ragged.of_lengths(Ragged.of_bytes(lists["postings"]).values, blocks.values["size"])
 
     def blocks_within(self, lists: np.ndarray, window: range) -> Ragged:

@@ -3,6 +3,8 @@
 Each task inverts the texts that it reads, a bounded segment at a time, so no text is shuffled and no list grows with
 the corpus, however frequent its term. A search deals the segments into shards and sends each shard only the lists of
 the query terms. A shard keeps a heap of its best documents for each query, and Spark merges the heaps.
+
+No segment depends on another. So the texts are read once, and more can be added without touching what is stored.
 """
 
 from __future__ import annotations
@@ -19,13 +21,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.arrays import ascii_parted_words, find_sorted, run_slices, run_starts
-from riskloom.llm.corpus import id_and_text, least_per_id, map_texts, text_or_empty, text_slices, with_small_batches
+from riskloom.llm.arrays import find_sorted, run_slices, run_starts
+from riskloom.llm.corpus import id_and_text, least_per_id, text_or_empty, text_slices, with_small_batches, without_ids
 from riskloom.llm.parcels import numbered_groups
-from riskloom.llm.postings import LISTS, Segment, invert
+from riskloom.llm.postings import LEAST_STRETCH, LIST_COLUMNS, Corpus, Segment, impact_bound, invert
 from riskloom.operators.ordered import first_rows
 from riskloom.operators.sizing import broadcast_if_few
-from riskloom.storage.workspace import materialize, new_folder
+from riskloom.schemas import ddl
+from riskloom.storage.store import Store, Table
+from riskloom.storage.workspace import materialize
 
 # A term is a run of ASCII letters and digits and of anything beyond ASCII. Only A-Z are lower-cased.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -38,48 +42,47 @@ TERMS_PER_QUERY_BLOCK = 100_000
 # A shard scores this many documents in full for each place in a heap, and then looks at four times as many at once.
 FIRST_WINDOW = 16
 
-CORPUS = "documents bigint, total_length bigint"
+LISTS = Table("lists", LIST_COLUMNS)
 HITS = "item_id bigint, doc_id bigint, score bigint"
 
 
 def build_index(docs: DataFrame, folder: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> SearchIndex:
-    """Index every term of every document in a new folder.
-
-    A text without terms does not count as a document, and is never found. Of texts that share an id the least counts.
-    """
-    spark, texts = docs.sparkSession, least_per_id(id_and_text(docs))
-    folder = folder or new_folder(spark, "search-index")
-
-    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lengths = ascii_parted_words(batch["text"]).starts.lengths
-        return pa.record_batch({"documents": [np.count_nonzero(lengths)], "total_length": [lengths.sum()]})
+    """Open the index in a folder, or start one, and `add` these documents to it."""
+    index = SearchIndex(docs.sparkSession, folder)
+    index.add(docs, segment_bytes)
+    return index
 
-    documents, total_length = map_texts(texts, measure, CORPUS).groupBy().sum().fillna(0).first()
 
-    def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment, size = [], 0
-        for piece in (batch[part] for batch in batches for part in text_slices(batch["text"], segment_bytes // 64)):
-            segment.append(piece)
-            size += piece.nbytes
-            if size >= segment_bytes:
-                yield from invert(segment, documents, total_length)
-                segment, size = [], 0
-        yield from invert(segment, documents, total_length)
+class SearchIndex:
+    """The index under a folder; without one, under a new folder in the shared working folder."""
 
-    with_small_batches(texts).mapInArrow(index_segments, LISTS).write.parquet(f"{folder}/lists", compression="zstd")
-    # Written last, so a folder with these figures holds a whole index.
-    figures = spark.range(1, numPartitions=1).selectExpr(f"{documents}L documents", f"{total_length}L total_length")
-    figures.write.parquet(f"{folder}/corpus")
-    return SearchIndex(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.store = Store(spark, folder)
 
+    def add(self, docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> None:
+        """Index every term of each document whose id is new, in one commit; a repeated call changes nothing.
 
-class SearchIndex:
-    """A stored index: its `lists` and the number of `documents` in them."""
+        A text without terms does not count as a document, and is never found. Of texts that share an id the least
+        counts. Scores do not depend on how the documents were split among calls.
+        """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self.documents = spark.read.schema(CORPUS).parquet(f"{folder}/corpus").first().documents
-        self.lists = spark.read.schema(LISTS).parquet(f"{folder}/lists")
+        def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            segment, size = [], 0
+            for piece in (rows[part] for rows in batches for part in text_slices(rows["text"], segment_bytes // 64)):
+                segment.append(piece)
+                size += piece.nbytes
+                if size >= segment_bytes:
+                    yield from invert(segment)
+                    segment, size = [], 0
+            yield from invert(segment)
+
+        texts = least_per_id(id_and_text(docs))
+        if self.store.published_commits():
+            indexed = self._segments().select(F.explode("doc_ids").alias("doc_id"))
+            texts = without_ids(texts, indexed.join(texts, "doc_id", "left_semi"))
+        lists = with_small_batches(texts).mapInArrow(index_segments, ddl(LIST_COLUMNS))
+        with self.store.begin() as commit:
+            commit.write(LISTS, lists, compression="zstd")
 
     def search(self, queries: DataFrame, top: int = 20, terms_per_block: int = TERMS_PER_QUERY_BLOCK) -> DataFrame:
         """`item_id`, `rank` from 1, `doc_id` and `score` of the `top` documents that score above 0 for each query.
@@ -87,28 +90,36 @@ class SearchIndex:
         Queries have an `item_id` and a `text`, in which a repeated term counts each time. Equal scores rank by
         ascending `doc_id`. A query without id or terms has no rows, and of texts that share an id the least counts.
         """
-        asked = materialize(_query_terms(queries))
-        segments = self.lists.where("term IS NULL")
+        asked, segments = materialize(_query_terms(queries)), materialize(self._segments())
+        sizes = ("count(*)", "sum(size(doc_ids))", "sum(aggregate(lengths, 0L, (total, length) -> total + length))")
+        segment_count, documents, total_length = (size or 0 for size in segments.selectExpr(*sizes).first())
+        corpus = Corpus(documents, total_length)
         blocks = max(math.ceil(asked.count() / terms_per_block), 1)
-        shards = max(math.ceil(segments.count() / SEGMENTS_PER_SHARD), 1)
+        shards = max(math.ceil(segment_count / SEGMENTS_PER_SHARD), 1)
         asked = asked.withColumn("block", F.pmod(F.hash("item_id"), F.lit(blocks)))
 
-        lists = self.lists.join(broadcast_if_few(asked.select("term", "block").distinct()), "term")
-        totals = lists.groupBy("term", "block").agg(F.sum("df").alias("df"), F.max("max_impact").alias("max_impact"))
-        weight = F.expr(f"repeats * floor(1000 * ln({2 * self.documents + 2}D / (2 * df + 1)))")
+        lists = self.store.read(LISTS).join(broadcast_if_few(asked.select("term", "block").distinct()), "term")
+        stretch = F.greatest(corpus.mean_length / F.col("mean_length"), F.lit(LEAST_STRETCH))
+        max_impact = F.max(F.floor(impact_bound(F.col("max_impact"), stretch))).alias("max_impact")
+        totals = lists.groupBy("term", "block").agg(F.sum("df").alias("df"), max_impact)
+        weight = F.expr(f"repeats * floor(1000 * ln({2 * documents + 2}D / (2 * df + 1)))")
         plans = asked.join(totals, ["term", "block"]).withColumn("weight", weight).where("weight > 0")
         plans = plans.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
         segments = segments.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         dealt = lists.unionByName(segments).withColumn("shard", F.pmod(F.hash("segment"), F.lit(shards)))
         task = F.expr(f"block * {shards} + shard AS task")
-        dealt = dealt.select(task, "segment", "term", "blocks", "postings", "documents")
+        dealt = dealt.select(task, "segment", "term", "blocks", "postings", "doc_ids", "lengths")
         plans = plans.select(task, "item_id", "term", "weight", F.expr("weight * max_impact AS bound"))
         lists_by_task, plans_by_task = (numbered_groups(rows, "task", blocks * shards) for rows in (dealt, plans))
-        heaps = lists_by_task.cogroup(plans_by_task).applyInArrow(lambda held, due: search_shard(held, due, top), HITS)
+        tasks = lists_by_task.cogroup(plans_by_task)
+        heaps = tasks.applyInArrow(lambda held, due: search_shard(held, due, corpus, top), HITS)
         ranked = first_rows(heaps, ["item_id"], [F.desc("score"), "doc_id"], top, "rank")
         return ranked.select("item_id", "rank", "doc_id", "score")
 
+    def _segments(self) -> DataFrame:
+        return self.store.read(LISTS).where("term IS NULL")
+
 
 class _Terms(NamedTuple):
     """A query's lists in one segment, by ascending bound: the most that each adds to any document of the corpus."""
@@ -118,7 +129,7 @@ class _Terms(NamedTuple):
     bounds: np.ndarray
 
 
-def search_shard(lists: pa.Table, plans: pa.Table, top: int) -> pa.Table:
+def search_shard(lists: pa.Table, plans: pa.Table, corpus: Corpus, top: int) -> pa.Table:
     """The `HITS` among a shard's `lists`, for queries given as rows of `item_id`, `term`, `weight` and `bound`."""
     lists = lists.sort_by("segment")
     plans = plans.sort_by([("item_id", "ascending"), ("bound", "ascending")])
@@ -126,7 +137,7 @@ def search_shard(lists: pa.Table, plans: pa.Table, top: int) -> pa.Table:
     heaps = [(rows, []) for rows in run_slices(items)]
     searched = 0
     for part in run_slices(lists["segment"].to_numpy()):
-        segment = Segment(lists[part])
+        segment = Segment(lists[part], corpus)
         numbers = pc.index_in(plans["term"], segment.terms).fill_null(-1).to_numpy().astype(np.int64)
         rest = range(len(segment.doc_ids))
         while rest:

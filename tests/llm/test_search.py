@@ -10,9 +10,11 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from riskloom.llm.jobs import benchmark_search
-from riskloom.llm.postings import Segment, invert
+from riskloom.llm.postings import Corpus, Segment, invert
 from riskloom.llm.results_sql import BENCHMARK_RANKING
 from riskloom.llm.search import SearchIndex, build_index, search_shard
 from tests.helpers import assert_rows
@@ -58,6 +60,34 @@ def test_ranking_equals_exhaustive_scoring(spark, tmp_path, segment_bytes, top,
     assert_rows(found, exhaustive(texts_by_id(rows), texts_by_id(queries), top))
 
 
+def test_an_index_that_grew_ranks_as_one_built_at_once(spark, tmp_path):
+    """The long texts raise the mean length twentyfold, and with it the impacts that the first segments state."""
+    short = [(number, prose(2 + number % 9, seed=number)) for number in range(900)] + [(2000, "--")]
+    long = [(number, prose(400 + number % 50, seed=number)) for number in range(2000, 2400)]
+    build_index(frame(spark, short), str(tmp_path), 4096)
+    first_files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for _ in range(2):
+        index = build_index(frame(spark, [*long, (5, "indexed before")]), str(tmp_path))
+
+    queries = [(number, prose(1 + number, seed=3 * number) + " before") for number in range(30)]
+    assert_rows(index.search(as_queries(spark, queries), 3), exhaustive(dict(short + long), dict(queries), 3))
+    assert first_files and all(path.read_bytes() == content for path, content in first_files.items())
+
+
+@settings(deadline=None)
+@given(
+    counts=st.lists(st.tuples(st.integers(1, 40), st.integers(0, 300)), min_size=1, max_size=5),
+    documents=st.integers(5, 10**11),
+    mean_length=st.floats(1, 5000),
+)
+def test_block_maxima_bound_the_impacts_in_any_corpus(counts, documents, mean_length):
+    texts = ["a " * uses + "b " * others for uses, others in counts]
+    lists = pa.Table.from_batches(invert([pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})]))
+    segment = Segment(lists, Corpus(documents, int(documents * mean_length)))
+    blocks, maxima = segment.blocks_of(0, np.arange(len(texts)))
+    assert (segment.decode(blocks[:1])[1] <= maxima).all()
+
+
 def test_of_texts_that_share_an_id_the_least_counts(spark):
     index = build_index(frame(spark, [(1, "pear"), (1, "apple"), (2, "plum")]))
     found = index.search(as_queries(spark, [(8, "pear"), (9, "plum"), (9, "apple")]))
@@ -76,14 +106,15 @@ def test_block_maxima_reject_candidates_before_their_blocks_are_decoded(monkeypa
     texts = [("rare " if n % 50 == 0 else "") + "common " * (9 if n == 0 else 1) for n in range(64_000)]
     texts = [text + "filler " * (10 - len(text.split())) for text in texts]
     batch = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
-    lists = pa.Table.from_batches(invert([batch], len(texts), 10 * len(texts)))
+    lists = pa.Table.from_batches(invert([batch]))
     bounds = dict(zip(lists["term"].to_pylist(), lists["max_impact"].to_pylist()))
     weights = {"rare": 9, "common": 2}
     plans = [{"item_id": 1, "term": t, "weight": w, "bound": w * bounds[t]} for t, w in weights.items()]
 
     decoded, decode = [], Segment.decode
     monkeypatch.setattr(Segment, "decode", lambda segment, blocks: decoded.extend(blocks) or decode(segment, blocks))
-    assert search_shard(lists, pa.Table.from_pylist(plans), top=1)["doc_id"].to_pylist() == [0]
+    corpus = Corpus(len(texts), 10 * len(texts))
+    assert search_shard(lists, pa.Table.from_pylist(plans), corpus, top=1)["doc_id"].to_pylist() == [0]
     rare_blocks = 64_000 // 50 // 64
     assert len(set(decoded)) == rare_blocks + 1
 
