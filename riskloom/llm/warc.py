@@ -10,6 +10,7 @@ import gzip
 import io
 import re
 import string
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,7 +33,12 @@ UNDATED = "1970-01-01T00:00:00Z"
 CONV_DIGITS = string.digits + string.ascii_uppercase[:22]
 BASE32_DIGITS = string.ascii_uppercase + "234567"
 
-RECORDS_PER_FILE = 10_000
+# One task holds a whole file to read it. A file is written in so many pieces.
+FILE_BYTES = 32 * 1024**2
+PIECES_PER_FILE = 64
+GZIP_LEVEL = 3
+# The last byte of a gzip member counts its content in units of 16 MiB, so up to this size that byte is zero.
+MEMBER_BYTES = 2**24 - 1
 
 
 def page_records(pages: DataFrame, crawl: str = "crawl", date: str = UNDATED) -> DataFrame:
@@ -98,14 +104,33 @@ def base32_sha1(content: ColumnOrName) -> Column:
     return F.translate(with_value(F.sha1(content), recoded), CONV_DIGITS, BASE32_DIGITS)
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write records to gzipped WARC files in a new folder.
+def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write records to gzipped WARC files in a new folder, each record in a gzip member of its own.
 
-    Spark's text writer passes bytes on unchanged, and publishes the files of one attempt of each task only.
+    The standard recommends that, so that a reader can start at any record. A file takes `file_bytes` at most, unless
+    single records exceed a piece of it. Spark's text writer passes the bytes on unchanged, and publishes the files of
+    one attempt of each task only; it also gives them the suffix `.txt`.
     """
-    options = {"lineSep": BLANK_LINE, "compression": "gzip", "maxRecordsPerFile": records_per_file}
-    writer = records.select(F.concat("header", "payload").cast("string")).write
-    writer.option("zlib.compress.level", "THREE").options(**options).text(folder)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[bytearray]:
+        piece = bytearray()
+        for packed in (_gzipped(record.as_py()) for batch in batches for record in batch["record"]):
+            if piece and len(piece) + len(packed) > file_bytes // PIECES_PER_FILE:
+                yield piece
+                piece = bytearray()
+            piece += packed
+        if piece:
+            yield piece
+
+    # The writer insists on a separator after each row, so it is left to write the zero that ends each piece.
+    def as_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"line": [bytes(piece[:-1])]}) for piece in pieces(batches))
+
+    whole = F.concat("header", F.coalesce("payload", F.lit(b"")), F.lit(BLANK_LINE.encode()))
+    lines = with_small_batches(records.select(whole.alias("record"))).mapInArrow(as_lines, "line binary")
+    lines.select(F.col("line").cast("string")).write.option("maxRecordsPerFile", PIECES_PER_FILE).text(
+        folder, compression="none", lineSep="\0"
+    )
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +142,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for path, content in (file for batch in batches for file in zip(*batch.columns)):
-            for header, payload in _split_records(path.as_py(), content.as_py()):
+            for header, payload in _file_records(path.as_py(), content.as_py()):
                 found.append({"header": header, "payload": payload})
                 size += len(header) + len(payload)
                 if size > ARROW_BATCH_BYTES:
@@ -166,9 +191,21 @@ def _bytewise(header: ColumnOrName) -> Column:
     return F.decode(header, "ISO-8859-1")
 
 
-def _split_records(path: str, content: bytes) -> Iterator[tuple[bytes, bytes]]:
-    """Only a record's stated length tells where it ends, since its payload may itself look like records."""
+def _gzipped(record: bytes) -> bytes:
+    starts = range(0, len(record), MEMBER_BYTES)
+    return b"".join(gzip.compress(record[start : start + MEMBER_BYTES], GZIP_LEVEL, mtime=0) for start in starts)
+
+
+def _file_records(path: str, content: bytes) -> Iterator[tuple[bytes, bytes]]:
     stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+    try:
+        yield from _split_records(stream)
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as fault:
+        raise ValueError(f"{path} has a damaged or cut-off record: {fault}") from fault
+
+
+def _split_records(stream: io.BufferedIOBase) -> Iterator[tuple[bytes, bytes]]:
+    """Only a record's stated length tells where it ends, since its payload may itself look like records."""
     blank_line = BLANK_LINE.encode()
     while fields := stream.readline():
         while not fields.endswith(blank_line) and (line := stream.readline()):
@@ -176,7 +213,7 @@ def _split_records(path: str, content: bytes) -> Iterator[tuple[bytes, bytes]]:
         length = fields.startswith(b"WARC/") and re.search(rb"(?i)\nContent-Length:[ \t]*([0-9]+)", fields)
         block = stream.read(int(length[1])) if length else b""
         if not length or stream.read(len(blank_line)) != blank_line:
-            raise ValueError(f"{path} has a damaged or cut-off record before byte {stream.tell()}")
+            raise ValueError(f"no record ends at byte {stream.tell()}")
         is_message = re.search(rb"(?i)\nContent-Type:[ \t]*application/http", fields)
         payload = block.partition(blank_line)[2] if is_message else block
         yield fields + block[: len(block) - len(payload)], payload

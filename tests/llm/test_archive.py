@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -56,7 +57,7 @@ def archive(spark):
 
 @pytest.mark.parametrize("min_bytes", [0, 17])
 def test_equal_payloads_become_revisits_of_the_least_page(spark, tmp_path, archive, min_bytes):
-    write_warc(archive.deduplicated(min_bytes, copies_per_task=20), str(tmp_path / "warc"), records_per_file=50)
+    write_warc(archive.deduplicated(min_bytes, copies_per_task=20), str(tmp_path / "warc"), file_bytes=20_000)
     assert_rows(describe_records(read_warc(spark, str(tmp_path / "warc"))), described(ROWS, min_bytes))
 
 
@@ -93,6 +94,26 @@ def test_a_record_has_the_standard_form(spark, tmp_path):
     ]
 
 
+def test_files_are_bounded_in_bytes_and_can_be_entered_at_every_record(spark, tmp_path):
+    records = page_records(pages(spark, [(number, prose(number % 300, seed=number)) for number in range(900)]))
+    write_warc(records.coalesce(1), str(tmp_path / "warc"), file_bytes=200_000)
+    files, members = [path.read_bytes() for path in (tmp_path / "warc").glob("part-*")], []
+    assert len(files) > 2 and max(map(len, files)) <= 200_000
+    for rest in files:
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            members.append(member.decompress(rest))
+            rest = member.unused_data
+    assert_rows(records.select(F.concat("header", "payload", F.lit(b"\r\n\r\n"))), zip(members))
+
+
+def test_a_record_of_several_gzip_members_is_read_back(spark, tmp_path):
+    html = "<br>" * 4_194_305
+    page = spark.range(1, numPartitions=1).selectExpr("id page_id", "'' url", "repeat('<br>', int(id) + 4194305) html")
+    write_warc(page_records(page), str(tmp_path / "warc"))
+    assert_rows(describe_records(read_warc(spark, str(tmp_path / "warc"))), described([(0, html)]))
+
+
 def test_a_later_crawl_adds_only_what_is_new(spark, tmp_path):
     Archive(spark, str(tmp_path)).add(page_records(pages(spark, [(5, "old"), (6, "kept")])))
     reopened = Archive(spark, str(tmp_path))
@@ -121,8 +142,16 @@ def test_files_of_other_writers_survive_the_archive(spark, tmp_path):
     assert_rows(sizes, [("warcinfo", 6), ("response", 10), ("revisit", 10), ("request", 0), ("request", 0)])
 
 
-def test_a_cut_off_file_is_named(spark, tmp_path):
-    (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 30\r\n\r\nshort\r\n\r\n")
+@pytest.mark.parametrize(
+    "content",
+    [
+        b"WARC/1.1\r\nContent-Length: 30\r\n\r\nshort\r\n\r\n",
+        gzip.compress(b"WARC/1.1\r\nContent-Length: 5\r\n\r\nwhole\r\n\r\n")[:-9],
+    ],
+    ids=["record", "gzip member"],
+)
+def test_a_cut_off_file_is_named(spark, tmp_path, content):
+    (tmp_path / "cut.warc").write_bytes(content)
     with pytest.raises(PythonException, match="cut.warc has a damaged or cut-off record"):
         read_warc(spark, str(tmp_path)).collect()
 
