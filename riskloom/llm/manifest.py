@@ -21,6 +21,7 @@ from riskloom.functions.expressions import evaluate_once, with_value
 from riskloom.functions.text import ColumnOrName
 from riskloom.operators.joins import lookup
 from riskloom.operators.ordered import number_rows
+from riskloom.operators.sizing import broadcast_if_few
 from riskloom.storage.workspace import materialize, new_folder
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -92,6 +93,20 @@ class Manifest:
         judged = proven.unionByName(placed.where("tree IS NULL").select("doc_id"), allowMissingColumns=True)
         return judged.drop("found").withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each `doc_id` whose rows differ in the two manifests, and its `change`: 'added', 'removed' or 'altered'.
+
+        No document is read, and the leaves under stored nodes that both manifests share are not compared. One more or
+        one less copy of a repeated row counts as added or removed. Rows without an id count as one document.
+        """
+        if (self.fields, self._parts.stride) != (earlier.fields, earlier._parts.stride):
+            raise ValueError("only manifests of the same fields and stride can be compared")
+        new, old = self._parts, earlier._parts
+        shared = materialize(_surplus(new.lowest_nodes(), old.lowest_nodes()).where("surplus = 0").drop("surplus"))
+        differing = _surplus(new.leaves_outside(shared), old.leaves_outside(shared)).where("surplus != 0")
+        change = "CASE WHEN min(surplus) > 0 THEN 'added' WHEN max(surplus) < 0 THEN 'removed' ELSE 'altered' END"
+        return differing.groupBy(F.col("id").alias("doc_id")).agg(F.expr(change).alias("change"))
+
     def _proven(self, wanted: DataFrame) -> DataFrame:
         """Replace the `tree` and `position` of some leaves by their digests and proofs."""
         parts = self._crown.level(0).join(wanted.selectExpr("tree AS id").distinct(), "id", "left_semi")
@@ -149,6 +164,18 @@ class _Forest:
         stored = range(0, self.height + self.stride, self.stride)
         return reduce(DataFrame.union, (self.level(level).where(F.col("height") <= level) for level in stored))
 
+    def lowest_nodes(self, *more: str) -> DataFrame:
+        """`position` and `digest` of the stored nodes next above the leaves. A tree of one leaf has none."""
+        nodes = self.level(self.stride) if self.height else self.level(0).limit(0)
+        return nodes.select("position", "digest", *more)
+
+    def leaves_outside(self, nodes: DataFrame) -> DataFrame:
+        """`id` and `digest` of the leaves that are under none of these `lowest_nodes`."""
+        others = self.lowest_nodes("tree").join(nodes, nodes.columns, "left_anti")
+        opened = broadcast_if_few(materialize(others.selectExpr("tree", "position AS subtree")))
+        leaves = self.level(0).select("tree", self._subtree(), "height", "id", "digest")
+        return leaves.join(opened, opened.columns, "left_semi").union(leaves.where("height = 0")).select("id", "digest")
+
     def prove(self, wanted: DataFrame, above_roots: DataFrame) -> DataFrame:
         """Add to `wanted` leaves (`tree`, `position`) their `digest`, their tree's `top`, and a `proof`.
 
@@ -205,5 +232,11 @@ class _Forest:
         return F.aggregate(steps, F.array("nodes"), taller)
 
 
+def _surplus(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Each distinct row of either side, with how many more of it the new side has."""
+    signed = new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
+    return signed.groupBy(new.columns).agg(F.sum("sign").alias("surplus"))
+
+
 def _digest(*texts: Column) -> Column:
     return F.sha2(F.concat_ws("", *texts), 256)

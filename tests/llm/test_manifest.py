@@ -66,6 +66,18 @@ def test_proofs_are_those_of_the_whole_tree(spark, rows, stride):
     assert_proofs(build_manifest(documents(spark, rows), stride=stride).proofs(), all_proofs(rows))
 
 
+def test_two_manifests_tell_which_documents_changed(spark):
+    altered, moved, removed, doubled = ROWS[100], ROWS[5], ROWS[3], ROWS[300]
+    later = [row for row in ROWS if row not in (altered, moved, removed)]
+    later += [(altered[0], "edited", *altered[2:]), (*moved[:2], "fr", *moved[3:]), doubled]
+    later += [(5000, "new", "it", "web", "3"), (None, None, "z", None, None)]
+    old, new, empty = (build_manifest(documents(spark, rows), stride=4) for rows in (ROWS, later, []))
+    expected = {altered[0]: "altered", moved[0]: "altered", removed[0]: "removed", doubled[0]: "added"}
+    assert_rows(new.changes_since(old), [*expected.items(), (5000, "added"), (None, "added")])
+    assert_rows(old.changes_since(old), [])
+    assert_rows(empty.changes_since(old), [(row[0], "removed") for row in ROWS])
+
+
 def test_only_every_few_levels_are_stored_and_serve_single_proofs(spark, tmp_path):
     build_manifest(documents(spark, ROWS), str(tmp_path), stride=4)
     assert {path.name for path in Path(tmp_path, "parts").iterdir()} == {"level=0", "level=4", "level=8", "level=12"}
