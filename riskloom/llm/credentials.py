@@ -57,6 +57,8 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, max_gap: int =
     for an identifier or endpoint, and either of those for a secret. Strong parts are always reported. Weak ones are
     reported only when linked, and not where they overlap a strong part.
 
+    `match_start` is where the whole match begins, with what leads up to the part, such as the name in an assignment.
+
     Null and empty texts have no findings, nor have rows without `doc_id`. Rows that share one pool theirs.
     """
     found = materialize(_candidates(id_and_text(docs), parts))
@@ -76,6 +78,7 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, max_gap: int =
         .agg(
             F.bool_or(complements & gap.between(0, max_gap)).alias("linked"),
             F.bool_or(F.col("other.strong") & (gap < 0)).alias("covered"),
+            F.min("match_start").alias("match_start"),
         )
     )
     return judged.where("strong OR (linked AND NOT covered)").drop("covered")
@@ -93,14 +96,15 @@ def _candidates(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
     return (
         matches.withColumn("end", F.sum("advance").over(of_kind))
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("scope", F.count_if(is_break).over(in_text))
         .where(~is_break & F.col("long_enough"))
-        .select("doc_id", "version", "scope", "kind", "role", "start", "end", "strong")
+        .select("doc_id", "version", "scope", "kind", "role", "start", "end", "strong", "match_start")
     )
 
 
 def _steps(part: Part) -> Column:
-    """For each match, its length and how far its end lies beyond the end of the match before it."""
+    """For each match, its length, its part's, and how far its end lies beyond the end of the match before it."""
     gaps = F.split("text", part.pattern)
     matches, values = (F.regexp_extract_all("text", F.lit(part.pattern), group) for group in (0, 1))
     pieces = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value"))
@@ -110,6 +114,7 @@ def _steps(part: Part) -> Column:
             *(F.lit(getattr(part, name)).alias(name) for name in ("kind", "role", "strong")),
             number.alias("number"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("advance"),
+            F.length(piece["match"]).alias("match_length"),
             F.length(piece["value"]).alias("length"),
             (F.length(piece["value"]) >= part.min_length).alias("long_enough"),
         )

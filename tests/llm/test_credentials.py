@@ -22,9 +22,9 @@ STRONG_PATTERNS = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, group=1):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in STRONG_PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -98,10 +98,21 @@ def test_no_documents(spark):
     assert find_secrets(frame(spark, [])).count() == 0
 
 
+def test_job_spans_an_assignment_from_its_name_to_its_value(spark, tmp_path):
+    cases = {
+        f'🙂 Token = "{HEX}"': "assign:2:43,hex:11:43",
+        f"secret=short api_key': {ACCESS_ID}": "assign:13:43,access:23:43",
+        f"{HEX}apikey=sesame": "hex:0:33,assign:32:45",
+    }
+    frame(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(hashlib.sha256(spans.encode()).hexdigest(), spans) for spans in cases.values()]
+    assert_rows(secret_scan(spark, str(tmp_path))["base_sha256", "spans"], expected)
+
+
 def test_job_counts_and_digests_the_strong_findings(spark, large_dir):
     expected = []
     for doc_id, text in table_texts(large_dir).items():
-        spans = strong_spans(text)
+        spans = strong_spans(text, group=0)
         written = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in STRONG_PATTERNS)
         expected.append((doc_id, *counts, hashlib.sha256(written.encode()).hexdigest(), written))
