@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.arrays import run_slices
 from riskloom.operators.ordered import first_rows
 from riskloom.operators.sizing import broadcast_if_few
+from riskloom.session import with_small_batches
 from riskloom.sources.tables import read_table
 from riskloom.storage.workspace import materialize
 
@@ -23,8 +24,6 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 4 * 1024**2
 # Arrays derived from this much text stay in the processor's cache.
 SLICE_BYTES = 256 * 1024
 
@@ -69,14 +68,6 @@ def one_text_per_id(docs: DataFrame) -> DataFrame:
     return docs.join(least, is_greater, "left_anti")
 
 
-def with_small_batches(rows: DataFrame) -> DataFrame:
-    """Bound the bytes of the Arrow batches that Python gets, unless the session's owner has chosen a bound."""
-    settings = rows.sparkSession.conf
-    if settings.get(ARROW_BATCH_SETTING, None) is None:
-        settings.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
-    return rows
-
-
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut rows into runs of about `size` bytes; a text is never cut."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + 16

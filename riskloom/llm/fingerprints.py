@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged, hash_spans, mix, ranges, run_starts, sliding_min
-from riskloom.llm.corpus import map_texts, text_or_empty, text_slices, with_small_batches
+from riskloom.llm.corpus import map_texts, text_or_empty, text_slices
+from riskloom.session import with_small_batches
 
 # The published parameters of the digest.
 WINDOW = 64

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import Ragged, mix, numbered, run_slices, run_starts
-from riskloom.llm.corpus import with_small_batches
+from riskloom.session import with_small_batches
 
 # A task needs about forty times this much memory. Larger bundles are fewer and make fuller parcels.
 BUNDLE_BYTES = 4 * 1024**2

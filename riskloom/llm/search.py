@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import find_sorted, run_slices, run_starts
-from riskloom.llm.corpus import id_and_text, least_per_id, text_or_empty, text_slices, with_small_batches, without_ids
+from riskloom.llm.corpus import id_and_text, least_per_id, text_or_empty, text_slices, without_ids
 from riskloom.llm.parcels import numbered_groups
 from riskloom.llm.postings import LEAST_STRETCH, LIST_COLUMNS, Corpus, Segment, impact_bound, invert
 from riskloom.operators.ordered import first_rows
 from riskloom.operators.sizing import broadcast_if_few
 from riskloom.schemas import ddl
+from riskloom.session import with_small_batches
 from riskloom.storage.store import Store, Table
 from riskloom.storage.workspace import materialize
 

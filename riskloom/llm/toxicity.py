@@ -38,9 +38,10 @@ from riskloom.llm.arrays import (
     run_starts,
     shingles,
 )
-from riskloom.llm.corpus import ARROW_BATCH_BYTES, id_and_text, identified, map_texts, without_ids
+from riskloom.llm.corpus import id_and_text, identified, map_texts, without_ids
 from riskloom.operators.ordered import first_rows
 from riskloom.schemas import ddl
+from riskloom.session import ARROW_BATCH_BYTES
 from riskloom.storage.workspace import materialize
 
 REJECTION_SCORE = 0.3

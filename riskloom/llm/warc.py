@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.expressions import evaluate_once, with_value
 from riskloom.functions.text import ColumnOrName, replace_all
-from riskloom.llm.corpus import ARROW_BATCH_BYTES, least_per_id, text_or_empty, with_small_batches
+from riskloom.llm.corpus import least_per_id, text_or_empty
+from riskloom.session import ARROW_BATCH_BYTES, with_small_batches
 from riskloom.storage.workspace import materialize
 
 LINE_END = "\r\n"
