@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.sources import xml_text
 from riskloom.sources.leaves import field_values
+from riskloom.sources.mapped_records import mapped_records
 from tests.helpers import assert_rows
 
 MEGABYTE = 1024**2
@@ -56,3 +57,9 @@ def test_values_of_unknown_files_are_read_in_small_batches(files):
     values = field_values(files, ["id"]).select("id", "path", F.length("value"))
     lengths = {"issues/issue/severity": 4, "issues/issue/name": NAME_LENGTH}
     assert_rows(values, [(number, *value) for number in range(FILES) for value in lengths.items()])
+
+
+def test_mapped_files_are_read_in_small_batches(files):
+    mapped = files.selectExpr("*", "'issues/issue' AS record_path", "struct('issues/issue/name' name) AS source_paths")
+    records = mapped_records(mapped, ["id"], ["name"]).where("record_no > 0").select("id", F.length("name"))
+    assert_rows(records, [(number, NAME_LENGTH) for number in range(FILES)])
