@@ -6,6 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.ingest.core import Ingest
+from riskloom.plans.screening import reconcile
 from riskloom.sources import xml_text
 from riskloom.sources.leaves import field_values
 from riskloom.sources.mapped_records import mapped_records
@@ -63,3 +65,12 @@ def test_mapped_files_are_read_in_small_batches(files):
     mapped = files.selectExpr("*", "'issues/issue' AS record_path", "struct('issues/issue/name' name) AS source_paths")
     records = mapped_records(mapped, ["id"], ["name"]).where("record_no > 0").select("id", F.length("name"))
     assert_rows(records, [(number, NAME_LENGTH) for number in range(FILES)])
+
+
+@pytest.fixture
+def uploads(files):
+    return files.selectExpr("id AS upload_id", "'web_xml' AS adapter", "'text/xml' AS media_type", "body")
+
+
+def test_uploads_are_reconciled_in_small_batches(uploads):
+    assert_rows(reconcile(Ingest().run(uploads)), [(number, "web_xml", 1, 1, 0, "loaded") for number in range(FILES)])
