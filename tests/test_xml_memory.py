@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.adapters import WEB_XML
 from riskloom.ingest.core import Ingest
 from riskloom.plans.screening import reconcile
 from riskloom.sources import xml_text
@@ -74,3 +75,8 @@ def uploads(files):
 
 def test_uploads_are_reconciled_in_small_batches(uploads):
     assert_rows(reconcile(Ingest().run(uploads)), [(number, "web_xml", 1, 1, 0, "loaded") for number in range(FILES)])
+
+
+def test_web_scans_alone_are_loaded_in_small_batches(uploads):
+    findings = Ingest([WEB_XML]).run(uploads).where("table = 'findings'").select("upload_id", "risk", F.length("name"))
+    assert_rows(findings, [(number, "HIGH", NAME_LENGTH) for number in range(FILES)])
