@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.text import or_default
 from riskloom.functions.times import DAY, elapsed
-from riskloom.learning.common import Outcome, in_fixed_order, split_of
+from riskloom.learning.common import Outcome, fit_classifier, in_fixed_order, split_of
 from riskloom.operators.joins import lookup
 from riskloom.plans.lifecycle import FINDING_KEY, episodes, host_scans, last_scans
 from riskloom.sources.tables import read_tables
@@ -52,7 +52,7 @@ def forecast_fixes(records: DataFrame, scans: DataFrame) -> Outcome:
         return Outcome(labelled.drop(*INPUTS).withColumn("fix_probability", constant), {"roc_auc": None})
 
     estimator = LogisticRegression(weightCol="count", regParam=0.001, standardization=False, maxIter=20)
-    model = estimator.fit(in_fixed_order(train, size, *INPUTS, "label"))
+    model = fit_classifier(estimator, in_fixed_order(train, size, *INPUTS, "label"))
     probability = F.round(vector_to_array("probability")[1], 4).alias("fix_probability")
     predictions = model.transform(hasher.transform(labelled)).select(*labelled.drop(*INPUTS).columns, probability)
     area = None if test.isEmpty() else BinaryClassificationEvaluator(weightCol="count").evaluate(model.transform(test))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskloom.learning import adapter_detection, fix_forecast, host_profiles, labels_sql, scores, severity
@@ -78,6 +79,12 @@ def test_every_episode_is_labelled_and_forecast(spark, data_dir):
     assert_rows(forecast.drop("fix_probability"), run_sql(data_dir, labels_sql.KNOWN_FIXES)[1])
 
 
+def test_fixes_are_forecast_in_a_session_that_has_observed_metrics(spark, sample_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    forecast = fix_forecast.learn_fix_within_month(spark, sample_dir).where("fix_probability BETWEEN 0 AND 1")
+    assert_rows(forecast.drop("fix_probability"), run_sql(sample_dir, labels_sql.KNOWN_FIXES)[1])
+
+
 def clustered_vectors(spark, data_dir):
     columns, rows = run_sql(data_dir, labels_sql.CURRENT_FAILURES)
     current = pd.DataFrame(rows, columns=columns).astype({"failed": float})
