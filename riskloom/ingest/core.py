@@ -23,7 +23,7 @@ from riskloom.ingest.formats import formats_of
 from riskloom.operators.conform import Conformer, Fields
 from riskloom.operators.sizing import broadcast_if_small, fan_out
 from riskloom.schemas import SOURCE_FIELDS
-from riskloom.session import with_small_batches
+from riskloom.session import force_small_batches
 
 ACCEPTED = "accepted"
 
@@ -158,7 +158,7 @@ class _PassColumns:
     def open(self, routed: DataFrame) -> DataFrame:
         """Add the `opened` columns, on a separate branch of the plan for each format that calls Python."""
         if any(form.calls_python for form in self.formats.values()):
-            routed = with_small_batches(routed)
+            routed = force_small_batches(routed)
         apart = [form for form in self.formats.values() if form.calls_python and len(self.formats) > 1]
         if not apart:
             return evaluate_once(routed, **self.opened)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,15 @@ def with_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def force_small_batches(rows: DataFrame) -> DataFrame:
+    """Like `with_small_batches`, but also lower a larger chosen bound: for steps that need a batch many times over."""
+    settings = rows.sparkSession.conf
+    number, unit = re.match(r"(\d+)([kmgtp]?)", settings.get(ARROW_BATCH_SETTING).strip().lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") > ARROW_BATCH_BYTES:
+        settings.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+    return rows
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that an operator may hand to one task before it splits the group."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))

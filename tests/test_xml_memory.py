@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.adapters import WEB_XML
 from riskloom.ingest.core import Ingest
 from riskloom.plans.screening import reconcile
+from riskloom.session import ARROW_BATCH_SETTING
 from riskloom.sources import xml_text
 from riskloom.sources.leaves import field_values
 from riskloom.sources.mapped_records import mapped_records
@@ -80,3 +81,17 @@ def test_uploads_are_reconciled_in_small_batches(uploads):
 def test_web_scans_alone_are_loaded_in_small_batches(uploads):
     findings = Ingest([WEB_XML]).run(uploads).where("table = 'findings'").select("upload_id", "risk", F.length("name"))
     assert_rows(findings, [(number, "HIGH", NAME_LENGTH) for number in range(FILES)])
+
+
+def test_reconciliation_keeps_batches_small_in_a_session_that_allows_large_ones(uploads, with_settings):
+    with_settings({ARROW_BATCH_SETTING: "64m"})
+    assert_rows(reconcile(Ingest().run(uploads)), [(number, "web_xml", 1, 1, 0, "loaded") for number in range(FILES)])
+
+
+def test_only_a_larger_bound_on_batches_is_lowered(spark, uploads, with_settings):
+    kept = {size: size for size in ("1000", "65536b", "512K", "4mb")}
+    lowered = dict.fromkeys(("4194305", "4097k", " 256MB ", "1g"), str(4 * MEGABYTE))
+    for chosen, expected in (kept | lowered).items():
+        with_settings({ARROW_BATCH_SETTING: chosen})
+        Ingest([WEB_XML]).screen(uploads)
+        assert spark.conf.get(ARROW_BATCH_SETTING) == expected
