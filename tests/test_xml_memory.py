@@ -95,3 +95,22 @@ def test_only_a_larger_bound_on_batches_is_lowered(spark, uploads, with_settings
         with_settings({ARROW_BATCH_SETTING: chosen})
         Ingest([WEB_XML]).screen(uploads)
         assert spark.conf.get(ARROW_BATCH_SETTING) == expected
+
+
+def test_web_scans_keep_batches_small_in_a_session_that_allows_large_ones(uploads, with_settings):
+    with_settings({ARROW_BATCH_SETTING: "64m"})
+    findings = Ingest([WEB_XML]).run(uploads).where("table = 'findings'").select("upload_id", "risk", F.length("name"))
+    assert_rows(findings, [(number, "HIGH", NAME_LENGTH) for number in range(FILES)])
+
+
+def test_unknown_files_keep_batches_small_in_a_session_that_allows_large_ones(files, with_settings):
+    with_settings({ARROW_BATCH_SETTING: "64m"})
+    names = field_values(files, ["id"]).where("path = 'issues/issue/name'").select("id", F.length("value"))
+    assert_rows(names, [(number, NAME_LENGTH) for number in range(FILES)])
+
+
+def test_mapped_files_keep_batches_small_in_a_session_that_allows_large_ones(files, with_settings):
+    with_settings({ARROW_BATCH_SETTING: "64m"})
+    mapped = files.selectExpr("*", "'issues/issue' AS record_path", "struct('issues/issue/name' name) AS source_paths")
+    records = mapped_records(mapped, ["id"], ["name"]).where("record_no > 0").select("id", F.length("name"))
+    assert_rows(records, [(number, NAME_LENGTH) for number in range(FILES)])
